@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -42,6 +43,11 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    system, path = _locate(spark, location)
+    system.mkdirs(path)
+
+
 def rename_folder(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished folder its final name, which must still be free."""
     system, source_path = _locate(spark, source)
@@ -75,6 +81,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """A new folder, in the scratch space by default, that is removed when the block ends."""
+    folder = f"{parent or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system, path = _locate(spark, folder)
+        system.delete(path, True)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the scratch space."""
     return output_dir or scratch_folder(spark, "output")

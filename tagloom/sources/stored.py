@@ -10,8 +10,10 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagloom.functions import status
 from tagloom.sources import storage
 
 
@@ -51,10 +53,18 @@ def numbered_folders(spark: SparkSession, location: str, name: str) -> list[int]
     return sorted(int(child.removeprefix(prefix)) for child in children if child.startswith(prefix))
 
 
+def _pending_folder(location: str) -> str:
+    return f"{location}/_pending-{uuid.uuid4().hex}"
+
+
+def _next_version(spark: SparkSession, location: str) -> str:
+    return f"version={max(numbered_folders(spark, location, 'version'), default=0) + 1}"
+
+
 def commit_folder(rows: DataFrame, location: str, folder: str) -> DataFrame:
     """Write rows under a hidden name, then rename, so the folder is seen whole or not at all."""
     spark = rows.sparkSession
-    pending = f"{location}/_pending-{uuid.uuid4().hex}"
+    pending = _pending_folder(location)
     rows.write.parquet(pending)
     storage.rename_folder(spark, pending, f"{location}/{folder}")
     return spark.read.schema(rows.schema).parquet(f"{location}/{folder}")
@@ -62,8 +72,26 @@ def commit_folder(rows: DataFrame, location: str, folder: str) -> DataFrame:
 
 def publish(rows: DataFrame, location: str) -> DataFrame:
     """Store rows as the table's next version and return them as stored."""
-    versions = numbered_folders(rows.sparkSession, location, "version")
-    return commit_folder(rows, location, f"version={max(versions, default=0) + 1}")
+    return commit_folder(rows, location, _next_version(rows.sparkSession, location))
+
+
+def publish_by_status(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Publish the rows with ``status`` ok as ``name`` and the rest as ``rejected_<name>``.
+
+    One pass writes both tables. Returns all rows as stored.
+    """
+    spark = rows.sparkSession
+    is_ok = F.col("status").eqNullSafe(status.OK)
+    folders = []
+    with storage.temporary_folder(spark, "_pending", output_dir) as pending:
+        rows.withColumn("is_ok", is_ok).write.partitionBy("is_ok").parquet(pending)
+        for part, table in (("is_ok=false", f"rejected_{name}"), ("is_ok=true", name)):
+            location = f"{output_dir}/{table}"
+            folders.append(f"{location}/{_next_version(spark, location)}")
+            storage.make_folder(spark, f"{pending}/{part}")
+            storage.make_folder(spark, location)
+            storage.rename_folder(spark, f"{pending}/{part}", folders[-1])
+    return spark.read.schema(rows.schema).parquet(*folders)
 
 
 def read_published(spark: SparkSession, location: str) -> DataFrame | None:
