@@ -34,15 +34,16 @@ def stripped_lines(text: Column) -> Column:
     return F.when(text == "", F.array()).otherwise(stripped)
 
 
-def word_edit_distance(left: Column, right: Column, vocabulary: Column) -> Column:
+def word_edit_distance(left: Column, right: Column) -> Column:
     """The fewest word insertions, deletions and substitutions that turn one list into another.
 
-    Each word of ``vocabulary``, which covers both lists, is spelled as one character of its
-    own, so that the built-in edit distance of strings does the work.
+    Each word is spelled as one character, chosen by its first place in the left list, so that
+    the built-in edit distance of strings does the work.
     """
 
     def character(word: Column) -> Column:
-        code_point = F.array_position(vocabulary, word) + 0xFFFF
+        code_point = F.array_position(left, word) + 0x10000
         return F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
 
-    return F.levenshtein(*(F.array_join(F.transform(side, character), "") for side in (left, right)))
+    spelled = (F.array_join(F.transform(side, character), "") for side in (left, right))
+    return F.levenshtein(*spelled)

@@ -1,6 +1,6 @@
 """K-means over a ``vector`` column."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,17 @@ def square_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return gaps
 
 
+def mean_vectors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The mean ``vector`` of each group. Tasks add up their own rows first, element by element."""
+    return (
+        rows.select(*keys, F.posexplode("vector").alias("pos", "value"))
+        .groupBy(*keys, "pos")
+        .agg(F.avg("value").alias("value"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).value.alias("vector"))
+    )
+
+
 def learn_centres(points: DataFrame, k: int, quick: bool = False) -> np.ndarray:
     """Up to ``k`` k-means centres. ``quick`` ones are good enough to split a search."""
     effort = {"initMode": "random", "maxIter": 5} if quick else {"maxIter": 30, "tol": 0.01}

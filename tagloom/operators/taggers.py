@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import logistic, vectors
 from tagloom.functions.logistic import SIGMOID, SOFTMAX
+from tagloom.operators.clustering import mean_vectors
 from tagloom.operators.curation import keep_all_labels
 from tagloom.session import ship_package
 from tagloom.sources.storage import materialize
@@ -167,19 +168,15 @@ def with_best_label(scored: DataFrame) -> DataFrame:
 
 def nearest_centroids(files: DataFrame, examples: DataFrame) -> DataFrame:
     """Give each file the ``tag_name`` whose mean ``features`` in its project lie closest."""
-    centroids = (
-        examples.select("project", "features", F.explode("tags").alias("tag_name"))
-        .select("project", "tag_name", F.posexplode("features").alias("pos", "value"))
-        .groupBy("project", "tag_name", "pos")
-        .agg(F.avg("value").alias("mean"))
-        .groupBy("project", "tag_name")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centroid"))
+    members = examples.select(
+        "project", F.explode("tags").alias("tag_name"), F.col("features").alias("vector")
     )
+    centroids = mean_vectors(members, ["project", "tag_name"])
     distance = F.col("distance")
     return (
         files.select("file_id", "project", "features")
         .join(materialize(centroids, "centroids"), "project")
-        .withColumn("distance", vectors.distance(F.col("features"), F.col("centroid")))
+        .withColumn("distance", vectors.distance(F.col("features"), F.col("vector")))
         .groupBy("file_id", "project")
         .agg(F.min(F.struct(F.round(distance, 9), "tag_name", distance)).alias("best"))
         .select("file_id", "project", "best.tag_name", "best.distance")

@@ -1,13 +1,15 @@
 """Image search over the catalog, and the labelled urls that it yields."""
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.text import words
 from tagloom.operators import curation, search, stages
 from tagloom.operators.curation import HITS_PER_TAG, TAG
 from tagloom.sources.storage import materialize
 from tagloom.sources.tables import read_table
+from tagloom.tasks import spread
 
 
 def _queries_and_catalog(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -87,6 +89,30 @@ def count_examples(spark: SparkSession, input_dir: str, *, cap: int = HITS_PER_T
     )
 
 
+def approx_photos_per_word(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate the distinct photos and hosts that each title word reaches, to within about 1%."""
+
+    def distinct_count(value: Column) -> Column:
+        # Sketches skip empty strings, so they are fed hashes.
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, 14))
+
+    photos = read_table(spark, input_dir, "image_index").where(
+        (F.col("image_type") == search.PHOTO) & F.isnotnull("url")
+    )
+    return (
+        spread(photos)
+        .select("url", F.lower("host").alias("host"), "title")
+        .withColumn("word", F.explode(F.array_distinct(words("title"))))
+        .groupBy("word")
+        .agg(
+            F.count("*").alias("n_rows"),
+            distinct_count(F.col("url")).alias("n_urls"),
+            distinct_count(F.col("host")).alias("n_hosts"),
+        )
+    )
+
+
 class CountTags(Transformer):
     """A caller's own stage: any ``Transformer`` joins the chain like the built-in ones."""
 

@@ -20,7 +20,9 @@ from tagloom.tasks import Batches, map_batches, map_rows_with, spread
 
 _UNFINISHED = "_temporary"
 _ENTRY = "path string, is_folder boolean, n_bytes bigint, modified_micros bigint"
-_ENTRY_TYPES = (pa.string(), pa.bool_(), pa.int64(), pa.int64())
+_ARROW_ENTRY = pa.schema(
+    {"path": "string", "is_folder": "bool", "n_bytes": "int64", "modified_micros": "int64"}
+)
 
 
 def _inside(root: str, path: str) -> str:
@@ -109,14 +111,13 @@ def _list_folder(uri: str, folder: str, recursive: bool) -> pa.RecordBatch:
     system, root = storage.open_location(uri)
     selector = pyarrow.fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
     infos = system.get_file_info(selector)
-    columns = (
+    columns = [
         [info.path.removeprefix(f"{root}/") for info in infos],
         [info.type == pyarrow.fs.FileType.Directory for info in infos],
         [info.size for info in infos],
         [(info.mtime_ns or 0) // 1000 for info in infos],
-    )
-    arrays = [pa.array(values, kind) for values, kind in zip(columns, _ENTRY_TYPES)]
-    return pa.record_batch(arrays, names=["path", "is_folder", "n_bytes", "modified_micros"])
+    ]
+    return pa.record_batch(columns, schema=_ARROW_ENTRY)
 
 
 def list_files(spark: SparkSession, folder: str, split_depth: int = 2) -> DataFrame:
@@ -129,7 +130,7 @@ def list_files(spark: SparkSession, folder: str, split_depth: int = 2) -> DataFr
     def opener(recursive: bool):
         def open_folders(batches: Batches) -> Batches:
             for entries in batches:
-                yield entries.filter(pc.invert(entries["is_folder"]))
+                yield entries.filter(pc.invert(entries["is_folder"])).cast(_ARROW_ENTRY)
                 for path in entries["path"].filter(entries["is_folder"]).to_pylist():
                     if path != _UNFINISHED:
                         yield _list_folder(uri, path, recursive)
