@@ -6,9 +6,8 @@ No tree is built: the page's tags are read in order while a stack tracks the ope
 import html
 import html.entities
 import re
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 
@@ -36,13 +35,13 @@ _ITEM_SCOPES = _BLOCKS - {"address", "div", "p"}
 
 # Start tags that end an open element: the elements they end, and those they do not reach past.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, _BLOCKS),
-    "li": ({"li"}, _ITEM_SCOPES),
-    "dd": ({"dd", "dt"}, _ITEM_SCOPES),
-    "dt": ({"dd", "dt"}, _ITEM_SCOPES),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
-    "tr": ({"tr"}, {"table"}),
+    "a": (["a"], _BLOCKS),
+    "li": (["li"], _ITEM_SCOPES),
+    "dd": (["dd", "dt"], _ITEM_SCOPES),
+    "dt": (["dd", "dt"], _ITEM_SCOPES),
+    "td": (["td", "th"], {"table"}),
+    "th": (["td", "th"], {"table"}),
+    "tr": (["tr"], {"table"}),
 }
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>=]++|=)*+"""
@@ -84,52 +83,61 @@ def _has_class(attributes: str, css_class: str | None) -> bool:
 
 
 class _OpenElements:
-    """The tags of the elements around the current position, outermost first."""
+    """The elements around the current position. No operation walks them, however deep they go."""
 
     def __init__(self):
-        self.tags: list[str] = []
-        self._counts = Counter()
-
-    def _close(self, wanted, barriers) -> None:
-        for depth in range(len(self.tags) - 1, -1, -1):
-            if self.tags[depth] in wanted:
-                while len(self.tags) > depth:
-                    self._counts[self.tags.pop()] -= 1
-                return
-            if self.tags[depth] in barriers:
+        self._tags: list[str] = []
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+
+    def _close(self, tag: str, barriers: Collection[str]) -> None:
+        """End the innermost open ``tag`` and all inside it, unless one of those is a barrier."""
+        if not self._depths[tag]:
+            return
+        depth = self._depths[tag][-1]
+        if depth + 1 < len(self._tags):
+            if any(depths and depths[-1] > depth for depths in map(self._depths.get, barriers)):
                 return
+        while len(self._tags) > depth:
+            self._depths[self._tags.pop()].pop()
 
     def start(self, tag: str) -> int:
         """Enter an element and return its depth."""
-        if tag in _IMPLIED_ENDS and any(map(self._counts.get, _IMPLIED_ENDS[tag][0])):
-            self._close(*_IMPLIED_ENDS[tag])
-        if tag in _BLOCKS and self._counts.get("p"):
-            self._close(("p",), _SCOPES)
-        depth = len(self.tags)
+        if tag in _IMPLIED_ENDS:
+            ended, barriers = _IMPLIED_ENDS[tag]
+            for other in ended:
+                self._close(other, barriers)
+        if tag in _BLOCKS:
+            self._close("p", _SCOPES)
+        depth = len(self._tags)
         if tag not in _VOID and tag not in _FRAME:
-            self.tags.append(tag)
-            self._counts[tag] += 1
+            self._tags.append(tag)
+            self._depths[tag].append(depth)
         return depth
 
     def end(self, tag: str) -> int:
         """Leave an element, unless the end tag is a stray one, and return the new depth."""
-        if self._counts.get(tag):
-            if tag in _TABLE_PARTS:
-                self._close((tag,), ("table",))
-            elif tag in _BLOCKS:
-                self._close((tag,), _LIST_SCOPES if tag == "li" else _SCOPES)
-            else:
-                self._close((tag,), _BLOCKS)
-        return len(self.tags)
-
+        if tag in _TABLE_PARTS:
+            self._close(tag, ("table",))
+        elif tag in _BLOCKS:
+            self._close(tag, _LIST_SCOPES if tag == "li" else _SCOPES)
+        else:
+            self._close(tag, _BLOCKS)
+        return len(self._tags)
 
-@dataclass
-class _Search:
-    """The search within one item: the step it looks for, below the element at ``depth``."""
 
-    item: int
-    step: int
-    depth: int
+def _start_tags(page: str, wanted: Collection[str]) -> Iterator[tuple[str, str, int, int]]:
+    """The wanted start tags: name, attributes, depth, and the least depth since the one before."""
+    elements = _OpenElements()
+    shallowest = 0
+    for _, slash, tag, attributes, complete in _MARKUP.findall(page):
+        if complete:
+            tag = tag.lower()
+            depth = elements.end(tag) if slash else elements.start(tag)
+            if depth < shallowest:
+                shallowest = depth
+            if not slash and tag in wanted:
+                yield tag, attributes, depth, shallowest
+                shallowest = depth + 1
 
 
 def select_values(page: str, steps: Sequence[Step], attribute: str) -> list[str | None]:
@@ -139,26 +147,23 @@ def select_values(page: str, steps: Sequence[Step], attribute: str) -> list[str
     the last element's attribute, or None if an element or the attribute is missing.
     """
     values: list[str | None] = []
-    searches: list[_Search] = []
-    elements = _OpenElements()
-    wanted_tags = {step.tag for step in steps}
-    for _, slash, tag, attributes, complete in _MARKUP.findall(page):
-        if not complete:
-            continue
-        tag = tag.lower()
-        depth = elements.end(tag) if slash else elements.start(tag)
-        if searches:
-            searches = [search for search in searches if search.depth < depth]
-        if slash or tag not in wanted_tags:
-            continue
-        matches = [tag == step.tag and _has_class(attributes, step.css_class) for step in steps]
-        if matches[0]:
-            searches.append(_Search(len(values), 0, depth))
-            values.append(None)
-        for search in searches:
-            if matches[search.step]:
-                search.step, search.depth = search.step + 1, depth
-                if search.step == len(steps):
-                    values[search.item] = _attribute(attributes, attribute)
-        searches = [search for search in searches if search.step < len(steps)]
+    # For each step, the items that wait for it and the depth of the element they search in.
+    waiting: list[list[tuple[int, int]]] = [[] for _ in steps]
+    last_to_first = list(enumerate(steps))[::-1]
+    for tag, attributes, depth, shallowest in _start_tags(page, {step.tag for step in steps}):
+        for number, step in last_to_first:
+            queue = waiting[number]
+            while queue and queue[-1][1] >= shallowest:
+                queue.pop()
+            if tag != step.tag or not _has_class(attributes, step.css_class):
+                continue
+            if number == 0:
+                queue.append((len(values), depth))
+                values.append(None)
+            for item, _ in queue:
+                if number + 1 < len(steps):
+                    waiting[number + 1].append((item, depth))
+                else:
+                    values[item] = _attribute(attributes, attribute)
+            queue.clear()
     return values

@@ -4,9 +4,11 @@ Spark's ``binaryFile`` source is not used here because it silently skips empty f
 that start with a dot or an underscore, and holds the whole listing in one process.
 """
 
+import functools
 import os
 import posixpath
 import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -16,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.sources import storage
-from tagloom.tasks import Batches, map_batches, map_rows_with, spread
+from tagloom.tasks import Batches, RowFunction, map_batches, map_rows_with, spread
 
-_UNFINISHED = "_temporary"
 _ENTRY = "path string, is_folder boolean, n_bytes bigint, modified_micros bigint"
 _ARROW_ENTRY = pa.schema(
     {"path": "string", "is_folder": "bool", "n_bytes": "int64", "modified_micros": "int64"}
@@ -31,6 +32,25 @@ def _inside(root: str, path: str) -> str:
     return f"{root}/{path}"
 
 
+@contextmanager
+def _open_writer(folder_uri: str, drafts_uri: str) -> Iterator[RowFunction]:
+    system, root = storage.open_location(folder_uri)
+    draft = f"{storage.open_location(drafts_uri)[1]}/{uuid.uuid4().hex}"
+    make_folder = functools.lru_cache(system.create_dir)
+
+    def write(path: str, content: bytes, micros: int | None) -> tuple:
+        target = _inside(root, path)
+        with system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        if micros is not None and system.type_name == "local":
+            os.utime(draft, ns=(micros * 1000, micros * 1000))
+        make_folder(posixpath.dirname(target))
+        system.move(draft, target)
+        return (len(content),)
+
+    yield write
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to its relative ``path`` in a folder that does not exist yet.
 
@@ -41,31 +61,15 @@ def write_files(files: DataFrame, folder: str) -> None:
     if storage.exists(spark, folder):
         raise FileExistsError(folder)
     uri = storage.qualified(spark, folder)
-    system, root = storage.open_location(uri)
-    system.create_dir(f"{root}/{_UNFINISHED}")
-
-    @contextmanager
-    def open_writer():
-        system, root = storage.open_location(uri)
-        draft = f"{root}/{_UNFINISHED}/{uuid.uuid4().hex}"
-
-        def write(path: str, content: bytes, micros: int | None) -> tuple:
-            target = _inside(root, path)
-            with system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content)
-            if micros is not None and system.type_name == "local":
-                os.utime(draft, ns=(micros * 1000, micros * 1000))
-            system.create_dir(posixpath.dirname(target))
-            system.move(draft, target)
-            return (len(content),)
-
-        yield write
-
     has_times = "modified_at" in files.columns
     micros = F.unix_micros("modified_at") if has_times else F.lit(None).cast("bigint")
     rows = spread(files.select("path", "content", micros.alias("micros")))
-    written = map_rows_with(rows, rows.columns, open_writer, "n_bytes bigint")
-    written.write.format("noop").mode("append").save()
+    with storage.temporary_folder(spark, "_drafts", posixpath.dirname(uri)) as drafts:
+        storage.make_folder(spark, drafts)
+        storage.make_folder(spark, uri)
+        open_writer = functools.partial(_open_writer, uri, drafts)
+        written = map_rows_with(rows, rows.columns, open_writer, "n_bytes bigint")
+        written.write.format("noop").mode("append").save()
 
 
 def unpack(files: DataFrame, purpose: str) -> str:
@@ -132,8 +136,7 @@ def list_files(spark: SparkSession, folder: str, split_depth: int = 2) -> DataFr
             for entries in batches:
                 yield entries.filter(pc.invert(entries["is_folder"])).cast(_ARROW_ENTRY)
                 for path in entries["path"].filter(entries["is_folder"]).to_pylist():
-                    if path != _UNFINISHED:
-                        yield _list_folder(uri, path, recursive)
+                    yield _list_folder(uri, path, recursive)
 
         return open_folders
 

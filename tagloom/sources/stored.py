@@ -88,7 +88,8 @@ def publish_by_status(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
         for part, table in (("is_ok=false", f"rejected_{name}"), ("is_ok=true", name)):
             location = f"{output_dir}/{table}"
             folders.append(f"{location}/{_next_version(spark, location)}")
-            storage.make_folder(spark, f"{pending}/{part}")
+            if not storage.exists(spark, f"{pending}/{part}"):
+                rows.limit(0).write.parquet(f"{pending}/{part}")
             storage.make_folder(spark, location)
             storage.rename_folder(spark, f"{pending}/{part}", folders[-1])
     return spark.read.schema(rows.schema).parquet(*folders)
