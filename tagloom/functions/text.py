@@ -4,23 +4,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_LANGUAGE = "en"
-WORD = r"[\p{L}\p{N}]+"
+WORD_CHARACTERS = r"\p{L}\p{N}"
 _LINE_END = r"\r\n|\r|\n"
 
 
 def words(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits in a text; null for null text."""
-    # Lower-casing comes after the split because it can add marks that would cut a word in two.
-    spaced = F.array_join(F.regexp_extract_all(text, F.lit(WORD), 0), " ")
+    # Lower-casing comes second because it can add marks that would cut a word in two.
+    spaced = F.regexp_replace(text, f"[^ {WORD_CHARACTERS}]+", " ")
     return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
-def word_runs(tokens: Column, length: int) -> Column:
-    """Every run of ``length`` consecutive words, joined by spaces, in order of its start."""
-    if length == 1:
-        return tokens
-    starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - length + 1, F.lit(0)))
-    return F.transform(starts, lambda _, at: F.array_join(F.slice(tokens, at + 1, length), " "))
+def word_pairs(tokens: Column) -> Column:
+    """Each word joined to the next by a space. The last word has none and stays alone."""
+    following = F.slice(tokens, 2, F.array_size(tokens))
+    return F.zip_with(tokens, following, lambda word, next_word: F.concat_ws(" ", word, next_word))
 
 
 def language_or_default(language: Column | str) -> Column:

@@ -49,10 +49,11 @@ def labelled_hits(queries: DataFrame, catalog: DataFrame, cap: int = HITS_PER_TA
 
 
 def keep_last_label(hits: DataFrame) -> DataFrame:
-    """One hit per project and url: that of the query given last."""
-    rest = [name for name in hits.columns if name not in ("project", "url")]
-    order = F.struct("query_id", "rank")
-    return hits.groupBy("project", "url").agg(*(F.max_by(name, order).alias(name) for name in rest))
+    """One hit per project and url, that of the query given last, and the url's ``n_hits``."""
+    rest = hits.drop("project", "url", "query_id").columns
+    last = F.max(F.struct("query_id", *rest))
+    merged = hits.groupBy("project", "url").agg(last.alias("last"), F.count("*").alias("n_hits"))
+    return merged.select("project", "url", "last.*", "n_hits")
 
 
 def keep_all_labels(hits: DataFrame) -> DataFrame:
@@ -69,5 +70,10 @@ def rewrite_urls(
 
 
 def hits_to_examples(hits: DataFrame) -> DataFrame:
-    """The distinct examples of labelled hits. Rewriting comes last and can merge two urls."""
-    return rewrite_urls(keep_last_label(hits)).select(*EXAMPLE).distinct()
+    """The distinct examples of labelled hits, each with the ``n_hits`` that went into it.
+
+    Rewriting follows deduplication, so it can merge two urls and leave both of their tags.
+    """
+    labels = hits.select(*EXAMPLE, "query_id", "shop_domain", "asset_domain")
+    rewritten = rewrite_urls(keep_last_label(labels))
+    return rewritten.groupBy(*EXAMPLE).agg(F.sum("n_hits").alias("n_hits"))

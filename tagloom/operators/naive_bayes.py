@@ -1,6 +1,8 @@
 """Multinomial naive Bayes (McCallum and Nigam, 1998), with the model held as a table."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tagloom.functions.vectors import softmax
@@ -8,7 +10,14 @@ from tagloom.sources.storage import materialize
 from tagloom.tasks import collect_at_most
 
 # The model has a row for every token under every label, which only makes sense for few labels.
-MAX_LABELS = 2_000
+MAX_LABELS = 1_000
+
+
+def _per_label(rows: DataFrame, extra_rows: int = 0) -> list[Row]:
+    found = collect_at_most(rows, MAX_LABELS + extra_rows)
+    if found is None:
+        raise ValueError(f"a model can have at most {MAX_LABELS} labels")
+    return found
 
 
 def fit(examples: DataFrame) -> DataFrame:
@@ -23,13 +32,8 @@ def fit(examples: DataFrame) -> DataFrame:
         .agg(F.count("token").alias("n"), F.count_if(is_first).alias("n_examples")),
         "token-counts",
     )
-    totals = collect_at_most(
-        counts.rollup("label").agg(F.sum("n"), F.sum("n_examples"), F.count_distinct("token")),
-        MAX_LABELS + 1,
-    )
-    if totals is None:
-        raise ValueError(f"the examples have more than {MAX_LABELS} labels")
-    by_label = {label: figures for label, *figures in totals}
+    totals = counts.rollup("label").agg(F.sum("n"), F.sum("n_examples"), F.count_distinct("token"))
+    by_label = {label: figures for label, *figures in _per_label(totals, extra_rows=1)}
     _, all_examples, vocabulary = by_label.pop(None, (0, 0, 0))
     labels = F.array(
         *(
@@ -37,22 +41,23 @@ def fit(examples: DataFrame) -> DataFrame:
             for label, (n_tokens, n_examples, _) in sorted(by_label.items())
         )
     ).cast("array<struct<label string, mass bigint, prior double>>")
-    n = F.coalesce(F.try_element_at("counts", "label"), F.lit(0))
     return (
         counts.where(F.isnotnull("token"))
         .groupBy("token")
         .agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("counts"))
         .select("*", F.inline(labels))
-        .select("label", "token", n.alias("n"), ((n + 1) / F.col("mass")).alias("likelihood"), "prior")
+        .withColumn("n", F.coalesce(F.try_element_at("counts", "label"), F.lit(0)))
+        .withColumn("likelihood", (F.col("n") + 1) / F.col("mass"))
+        .select("label", "token", "n", "likelihood", "prior")
     )
 
 
-def _ranked(evidence: Column) -> Column:
-    def sortable(label: Column, score: Column) -> Column:
-        return F.struct(-F.rint(score * 1e9), label.alias("label"), score.alias("score"))
+def _ranked(labels: Column, scores: Column) -> Column:
+    def entry(label: Column, score: Column) -> Column:
+        order = -F.rint(score * 1e9)
+        return F.struct(order.alias("order"), label.alias("label"), score.alias("score"))
 
-    ranked = F.sort_array(F.zip_with(evidence["label"], softmax(evidence["log_joint"]), sortable))
-    return F.transform(ranked, lambda entry: entry.dropFields("col1"))
+    return F.sort_array(F.zip_with(labels, scores, entry))
 
 
 def with_posteriors(rows: DataFrame, model: DataFrame) -> DataFrame:
@@ -61,18 +66,17 @@ def with_posteriors(rows: DataFrame, model: DataFrame) -> DataFrame:
     Scores equal to nine places rank by label. Unknown tokens are ignored, and a row without a
     known one gets null. The remaining columns must tell the rows apart.
     """
+    priors = dict(sorted(_per_label(model.select("label", "prior").distinct())))
+    by_label = F.sort_array(F.collect_list(F.struct("label", F.log("likelihood").alias("log"))))
+    evidence = model.groupBy("token").agg(by_label.log.alias("logs"))
+    joints = [F.sum(F.col("logs")[at]) + math.log(p) for at, p in enumerate(priors.values())]
+    labels = F.lit(list(priors)).cast("array<string>")
+    posteriors = F.when(F.get("joints", 0).isNotNull(), _ranked(labels, softmax(F.col("joints"))))
     keys = rows.drop("tokens").columns
-    logs = model.select(
-        "token", "label", F.log("likelihood").alias("log_likelihood"), F.log("prior").alias("log_prior")
-    )
-    known = F.when(F.isnotnull("label"), F.struct("label", "log_joint"))
-    evidence = F.col("evidence")
     return (
         rows.select(*keys, F.explode_outer("tokens").alias("token"))
-        .join(logs, "token", "left")
-        .groupBy(*keys, "label")
-        .agg((F.sum("log_likelihood") + F.max("log_prior")).alias("log_joint"))
+        .join(evidence, "token", "left")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(known)).alias("evidence"))
-        .select(*keys, F.when(F.size(evidence) > 0, _ranked(evidence)).alias("posteriors"))
+        .agg(F.array(*joints).cast("array<double>").alias("joints"))
+        .select(*keys, posteriors.alias("posteriors"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagloom.operators.clustering import learn_centres, square_distances, tiles
 from tagloom.operators.ranking import first_n, top_n
 from tagloom.sources.storage import materialize
-from tagloom.tasks import Batches, map_batches, spread, to_matrix
+from tagloom.tasks import Batches, map_batches, to_matrix
 
 # The most numbers (8 bytes each) that are broadcast, as candidates or as cell centres.
 BROADCAST_CAPACITY = 4_000_000
@@ -63,7 +63,7 @@ def _search_broadcast(probes: DataFrame, candidates: DataFrame, k: int, skip_sel
         for batch in batches:
             yield from _best_matches(batch, *shared.value, k, skip_self)
 
-    return map_batches(spread(probes), search, _PAIRS)
+    return map_batches(probes, search, _PAIRS)
 
 
 def _in_home_cells(rows: DataFrame, centres: Broadcast) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.text import words
+from tagloom.functions.text import WORD_CHARACTERS, words
 from tagloom.operators.lexicon import STOP, flag_listed
 from tagloom.operators.ranking import first_n
 from tagloom.tasks import Batches, map_batches
@@ -24,7 +24,7 @@ _DOCS_AT_ONCE = 32
 
 def _candidate_phrases(docs: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
     """Each document's distinct runs of words between punctuation and stop words, counted."""
-    marked = F.regexp_replace("text", r"(?U)[^\p{L}\p{N}\s]+", " , ")
+    marked = F.regexp_replace("text", rf"(?U)[^{WORD_CHARACTERS}\s]+", " , ")
     tokens = F.regexp_extract_all(F.lower(marked), F.lit(r"(?U)\S+"), 0)
     cut = F.zip_with("tokens", "is_stop", lambda token, stop: F.when(stop, ",").otherwise(token))
     phrases = F.regexp_extract_all(F.array_join(cut, " "), F.lit(r"[^, ](?:[^,]*[^, ])?"), 0)

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.sources.storage import materialize
+from tagloom.tasks import parallelism
 
-_SALTS = 64
+_CORES_PER_SALT = 32
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def first_n(
@@ -23,12 +25,16 @@ def top_n(
 ) -> DataFrame:
     """`first_n` for groups of any size. The order must leave no ties.
 
-    Each task keeps its own best rows, salted shares of the tasks merge theirs, and only the
-    winners of the shares meet in one place.
+    Spark has each task pass on only its own best rows. On a large cluster even those are too
+    many to meet in one place, so salted shares of the tasks merge theirs first.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    winners = first_n(salted, [*keys, "_salt"], order, n, name).drop("_salt", name)
-    return first_n(winners, keys, order, n, name)
+    width = parallelism(rows.sparkSession)
+    cut_in_tasks = n <= int(rows.sparkSession.conf.get(_GROUP_LIMIT))
+    salts = width // _CORES_PER_SALT if cut_in_tasks else width
+    if salts > 1:
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        rows = first_n(salted, [*keys, "_salt"], order, n, name).drop("_salt", name)
+    return first_n(rows, keys, order, n, name)
 
 
 def number_rows(

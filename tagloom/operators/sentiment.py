@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.scores import NEGATIVE, POSITIVE, POSITIVE_FROM, sentiment_of
-from tagloom.functions.text import word_runs, words
+from tagloom.functions.text import word_pairs, words
 from tagloom.functions.vectors import let
 from tagloom.operators import naive_bayes
 from tagloom.operators.lexicon import flag_listed
@@ -32,7 +32,7 @@ def with_sentiment(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _cues() -> Column:
     """A text's distinct words and word pairs, marked with its language. Pairs catch negation."""
-    cues = let(words("text"), lambda tokens: F.array_union(tokens, word_runs(tokens, 2)))
+    cues = let(words("text"), lambda tokens: F.array_union(tokens, word_pairs(tokens)))
     return F.transform(cues, lambda cue: F.concat_ws(":", "language", cue))
 
 

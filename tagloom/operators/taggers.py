@@ -5,13 +5,15 @@ per feature and then a bias) and ``activation``: softmax if a picture has one ta
 each tag applies by itself.
 """
 
+from collections import defaultdict
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import logistic, vectors
@@ -23,7 +25,7 @@ from tagloom.sources.storage import materialize
 from tagloom.tasks import to_matrix
 
 # A project whose examples hold more numbers than this is trained by the whole cluster.
-TASK_CAPACITY = 2_000_000
+TASK_CAPACITY = 4_000_000
 
 _TAGGER = "project string, labels array<string>, weights array<array<double>>"
 _CONCURRENT_FITS = 8
@@ -52,22 +54,44 @@ def _fit_in_tasks(examples: DataFrame, activation: str, penalty: float) -> DataF
     return examples.groupBy("project").applyInArrow(fit_project, _TAGGER)
 
 
+def _fit_with_spark_ml(
+    examples: DataFrame, target: Column, family: str, penalty: float
+) -> np.ndarray:
+    rows = examples.select(array_to_vector("features").alias("features"), target.alias("label"))
+    model = LogisticRegression(
+        family=family, regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-8
+    ).fit(rows)
+    # A tag that every example has comes back with an infinite bias.
+    biases = np.nan_to_num(model.interceptVector.toArray(), posinf=_CERTAIN_LOGIT)
+    return np.column_stack([model.coefficientMatrix.toArray(), biases])
+
+
 def _fit_on_cluster(
-    examples: DataFrame, labels: list[str], activation: str, penalty: float
-) -> list[list[float]]:
-    def fit(target: Column, family: str) -> np.ndarray:
-        rows = examples.select(array_to_vector("features").alias("features"), target.alias("label"))
-        model = LogisticRegression(
-            family=family, regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-9
-        ).fit(rows)
-        # A tag that every example has comes back with an infinite bias.
-        biases = np.nan_to_num(model.interceptVector.toArray(), posinf=_CERTAIN_LOGIT)
-        return np.column_stack([model.coefficientMatrix.toArray(), biases])
+    examples: DataFrame, labels: Mapping[str, list[str]], activation: str, penalty: float
+) -> DataFrame:
+    """Fit the projects whose ``labels`` are given, a few fits at a time, each by all executors."""
+    # Sorted ranges let each fit skip the files of other projects.
+    by_project = materialize(
+        examples.repartitionByRange("project", "file_id").sortWithinPartitions("project"),
+        "large-projects",
+    )
 
-    if activation == SOFTMAX:
-        return fit(F.array_position(F.lit(labels), F.col("tags")[0]) - 1, "multinomial").tolist()
-    targets = (F.array_contains("tags", label).cast("int") for label in labels)
-    return np.vstack([fit(target, "binomial") for target in targets]).tolist()
+    def targets(names: list[str]) -> list[tuple[Column, str]]:
+        if activation == SOFTMAX:
+            return [(F.array_position(F.lit(names), F.col("tags")[0]) - 1, "multinomial")]
+        return [(F.array_contains("tags", name).cast("int"), "binomial") for name in names]
+
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        fits = defaultdict(list)
+        for project, names in labels.items():
+            own = by_project.where(F.col("project") == project)
+            for target, family in targets(names):
+                fits[project].append(pool.submit(_fit_with_spark_ml, own, target, family, penalty))
+    taggers = [
+        (project, names, np.vstack([fit.result() for fit in fits[project]]).tolist())
+        for project, names in labels.items()
+    ]
+    return examples.sparkSession.createDataFrame(taggers, _TAGGER)
 
 
 def fit_taggers(
@@ -76,53 +100,32 @@ def fit_taggers(
     """Fit a logistic tagger to each project's ``file_id``, ``features`` and non-empty ``tags``.
 
     The weights minimise the mean cross-entropy plus ``penalty`` times their sum of squares.
-    Small projects, however many, are fitted side by side in one pass, each within a task. The
-    few beyond ``task_capacity`` are fitted by Spark ML, which reaches the same optimum.
+    Small projects, however many, are fitted side by side in one pass, each within a task. Those
+    beyond ``task_capacity`` are fitted by Spark ML, which reaches the same optimum.
 
     Under softmax an example counts once for each of its tags, and a project needs two tags.
     """
     if activation not in (SOFTMAX, SIGMOID):
         raise ValueError(f"unknown activation {activation!r}")
-    tag_lists = F.transform("tags", lambda tag: F.array(tag))
-    rows = materialize(
-        examples.select(
-            "project",
-            "file_id",
-            F.col("features").cast("array<double>"),
-            F.explode(tag_lists if activation == SOFTMAX else F.array("tags")).alias("tags"),
-        ),
-        "training-rows",
-    )
-    projects = (
-        rows.select("project", F.size("features").alias("width"), F.explode("tags").alias("tag"))
+    rows = examples.select("project", "file_id", F.col("features").cast("array<double>"), "tags")
+    if activation == SOFTMAX:
+        rows = rows.withColumn("tags", F.explode(F.transform("tags", lambda tag: F.array(tag))))
+
+    labels = F.collect_set("tag")
+    size = F.count_if(F.col("pos") == 0) * (F.max(F.size("features")) + F.size(labels))
+    projects = materialize(
+        rows.select("project", "features", F.posexplode("tags").alias("pos", "tag"))
         .groupBy("project")
-        .agg(
-            F.sort_array(F.collect_set("tag")).alias("labels"),
-            (F.sum("width") + F.count("*") * F.size(F.collect_set("tag"))).alias("size"),
-        )
-        .where(F.size("labels") >= (2 if activation == SOFTMAX else 1))
+        .agg(F.sort_array(labels).alias("labels"), (size > task_capacity).alias("is_large"))
+        .where(F.size("labels") >= (2 if activation == SOFTMAX else 1)),
+        "projects",
     )
-    is_large = F.col("size") > task_capacity
-    small = rows.join(projects.where(~is_large), "project", "left_semi")
-    taggers = _fit_in_tasks(small, activation, penalty)
-
-    if large := projects.where(is_large).collect():
-        # Sorted ranges let each fit skip the files of other projects.
-        by_project = materialize(
-            rows.join(projects.where(is_large), "project", "left_semi")
-            .repartitionByRange("project", "file_id")
-            .sortWithinPartitions("project", "file_id"),
-            "large-projects",
-        )
-
-        def fit_large(project: Row) -> tuple:
-            own = by_project.where(F.col("project") == project.project)
-            weights = _fit_on_cluster(own, project.labels, activation, penalty)
-            return project.project, project.labels, weights
-
-        with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-            fitted = list(pool.map(fit_large, large))
-        taggers = taggers.unionByName(rows.sparkSession.createDataFrame(fitted, _TAGGER))
+    small, large = projects.where("NOT is_large"), projects.where("is_large")
+    taggers = _fit_in_tasks(rows.join(small, "project", "left_semi"), activation, penalty)
+    if large_labels := dict(large.select("project", "labels").collect()):
+        large_rows = rows.join(large, "project", "left_semi")
+        fitted = _fit_on_cluster(large_rows, large_labels, activation, penalty)
+        taggers = taggers.unionByName(fitted)
     return taggers.withColumn("activation", F.lit(activation))
 
 

@@ -67,11 +67,8 @@ def add_new_examples(
     examples: DataFrame, uploads: DataFrame, registry: DataFrame, location: str
 ) -> DataFrame:
     """Store the examples that were never uploaded, and return all of them with ``is_new``."""
-    known = named_examples(uploads, registry).distinct().withColumn("is_known", F.lit(True))
-    marked = materialize(
-        examples.join(known, EXAMPLE, "left").select(*EXAMPLE, F.isnull("is_known").alias("is_new")),
-        "examples",
-    )
+    known = named_examples(uploads, registry).distinct().withColumn("is_new", F.lit(False))
+    marked = materialize(examples.join(known, EXAMPLE, "left").fillna({"is_new": True}), "examples")
     store_named_examples(marked.where("is_new"), registry, location)
     return marked
 

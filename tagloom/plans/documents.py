@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import status
 from tagloom.functions.scores import NEGATIVE, POSITIVE
-from tagloom.functions.text import WORD, language_or_default
+from tagloom.functions.text import WORD_CHARACTERS, language_or_default
 from tagloom.functions.times import HOLDOUT_START
 from tagloom.operators import phrases, sentiment
 from tagloom.operators.phrases import PHRASES_PER_DOC
@@ -54,7 +54,7 @@ def _enriched(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     has_text = F.isnotnull("text")
     outcome = (
         F.when(~has_text, status.INVALID_INPUT)
-        .when(F.col("is_supported") & F.col("text").rlike(WORD), status.OK)
+        .when(F.col("is_supported") & F.col("text").rlike(f"[{WORD_CHARACTERS}]"), status.OK)
         .otherwise(status.UNRECOGNIZED)
     )
     return (

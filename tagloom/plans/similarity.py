@@ -12,10 +12,11 @@ from tagloom.operators.neighbours import nearest
 from tagloom.plans.inputs import picture_contents, readable_pictures, usable_pictures
 from tagloom.sources.storage import materialize
 from tagloom.sources.tables import read_table
+from tagloom.tasks import spread
 
 
 def _directions(rows: DataFrame, key: str, features: str) -> DataFrame:
-    return rows.select(F.col(key).alias("id"), unit(F.col(features)).alias("vector"))
+    return spread(rows).select(F.col(key).alias("id"), unit(F.col(features)).alias("vector"))
 
 
 def _as_cosines(pairs: DataFrame, key: str) -> DataFrame:

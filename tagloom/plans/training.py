@@ -129,7 +129,7 @@ def fit_softmax_tagger(
     The models are published as ``softmax_taggers``.
     """
     files = usable_pictures(spark, input_dir)
-    examples = with_uploaded_tags(files, input_dir).where(F.size("tags") == 1)
+    examples = materialize(with_uploaded_tags(files, input_dir).where("size(tags) = 1"), "examples")
     models = stored.publish(
         taggers.fit_taggers(examples, SOFTMAX, penalty),
         f"{output_folder(spark, output_dir)}/softmax_taggers",

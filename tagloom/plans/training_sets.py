@@ -53,14 +53,11 @@ def search_to_training_set(
     Returns every example found, with ``is_new`` false for those already in the upload log.
     """
     queries = read_table(spark, input_dir, "search_queries")
-    hits = materialize(
-        curation.labelled_hits(queries, read_table(spark, input_dir, "image_index"), cap).select(
-            *EXAMPLE, "query_id", "rank", "shop_domain", "asset_domain"
-        ),
-        "hits",
-    )
-    _log.info("%d labelled rows before deduplication", hits.count())
-    return _add_examples(curation.hits_to_examples(hits), queries, input_dir, output_dir)
+    hits = curation.labelled_hits(queries, read_table(spark, input_dir, "image_index"), cap)
+    examples = _add_examples(curation.hits_to_examples(hits), queries, input_dir, output_dir)
+    n_labelled = examples.agg(F.sum("n_hits")).first()[0] or 0
+    _log.info("%d labelled rows before deduplication", n_labelled)
+    return examples.drop("n_hits")
 
 
 def listing_to_training_set(
@@ -86,7 +83,7 @@ def union_labelled(spark: SparkSession, input_dir: str) -> DataFrame:
     return curation.union_labelled(
         {
             "stored": training_set.named_examples(table("training_images"), table("project_tags")),
-            "search": curation.hits_to_examples(hits),
+            "search": curation.hits_to_examples(hits).select(*EXAMPLE),
             "listing": crawl.listing_examples(table("listing_paths"), table("http_responses")),
         },
         "source",

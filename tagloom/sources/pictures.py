@@ -10,17 +10,19 @@ ways to get them:
 """
 
 import base64
+import functools
 import importlib.util
 import io
 import itertools
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +39,9 @@ OpenMeasure = Callable[[], AbstractContextManager[RowFunction]]
 FILES_PER_FOLDER = 5_000
 FILES_PER_SCAN = 500_000
 
+_FILES_PER_TASK = 1_000
+_BYTES_PER_TASK = 16 * 1024 * 1024
+_MAX_LANES = 32
 _MAX_NAME_LENGTH = 240
 
 
@@ -110,7 +115,25 @@ def _measure(
     return map_rows_with(rows, [column, *inputs], open_function, outputs, rows_at_once=32)
 
 
-def _copy_to_scratch(files: DataFrame, uri: str) -> list[Row]:
+def _write_copies(uri: str, rows: Iterator[tuple[pa.Scalar, pa.Scalar]]) -> dict:
+    """Fill a new folder with the given contents, and return its name and size."""
+    system, root = storage.open_location(uri)
+    folder, n_files, n_bytes = uuid.uuid4().hex, 0, 0
+    system.create_dir(f"{root}/{folder}")
+    for n_files, (others, stored_content) in enumerate(rows, start=1):
+        content = stored_content.as_py()
+        header = read_header(content)
+        note = json.dumps([*(header or (None, None)), *others.as_py()], separators=(",", ":"))
+        name = f"{n_files}.{base64.urlsafe_b64encode(note.encode()).decode()}"
+        if len(name) > _MAX_NAME_LENGTH:
+            raise ValueError(f"pass only short ids along with pictures, not {note}")
+        with system.open_output_stream(f"{root}/{folder}/{name}", compression=None) as stream:
+            # The image source skips empty files, so unreadable ones leave a stub.
+            n_bytes += stream.write(content if header else b"?")
+    return {"name": folder, "n_files": n_files, "n_bytes": n_bytes}
+
+
+def _copy_to_scratch(files: DataFrame, uri: str, folder_size: int) -> list[Row]:
     """Write each content as a file whose name spells out its header and its row's other columns.
 
     The names make a join unnecessary. Every task attempt fills folders of its own and only
@@ -118,27 +141,14 @@ def _copy_to_scratch(files: DataFrame, uri: str) -> list[Row]:
     """
 
     def copy(batches: Batches) -> Batches:
-        system, root = storage.open_location(uri)
-        rows = (row for batch in batches for row in zip(batch["row"], batch["content"]))
-        for _, share in itertools.groupby(enumerate(rows), lambda item: item[0] // folder_size):
-            folder, n_files = uuid.uuid4().hex, 0
-            system.create_dir(f"{root}/{folder}")
-            for n_files, (_, (row, content)) in enumerate(share, start=1):
-                content = content.as_py()
-                header = read_header(content)
-                note = json.dumps([row.as_py(), *(header or ())], separators=(",", ":"))
-                name = f"{n_files}.{base64.urlsafe_b64encode(note.encode()).decode()}"
-                if len(name) > _MAX_NAME_LENGTH:
-                    raise ValueError(f"pass only short ids along with pictures, not {row}")
-                with system.open_output_stream(f"{root}/{folder}/{name}", None) as stream:
-                    # The image source skips empty files, so unreadable ones leave a stub.
-                    stream.write(content if header else b"?")
-            yield pa.record_batch([[folder], [n_files]], names=["folder", "n_files"])
-
-    folder_size = FILES_PER_FOLDER
-    others = [F.col(name).alias(f"c{at}") for at, name in enumerate(files.drop("content").columns)]
-    rows = files.select(F.to_json(F.struct(*others)).alias("row"), "content")
-    return map_batches(rows, copy, "folder string, n_files bigint").collect()
+        rows = (row for batch in batches for row in zip(batch["others"], batch["content"]))
+        for first in rows:
+            share = itertools.chain([first], itertools.islice(rows, folder_size - 1))
+            yield pa.RecordBatch.from_pylist([_write_copies(uri, share)])
+
+    others = F.array(*(F.col(name).cast("string") for name in files.drop("content").columns))
+    rows = files.select(others.cast("array<string>").alias("others"), "content")
+    return map_batches(rows, copy, "name string, n_files bigint, n_bytes bigint").collect()
 
 
 def _scans(folders: Sequence[Row]) -> Iterator[list[Row]]:
@@ -148,27 +158,33 @@ def _scans(folders: Sequence[Row]) -> Iterator[list[Row]]:
         yield [folder for _, folder in group]
 
 
-def _read_copies(files: DataFrame, uri: str, folders: Sequence[Row]) -> DataFrame:
-    """The rows that `_copy_to_scratch` wrote, with a decoded ``image`` in place of the content."""
-    others = files.drop("content").schema
-    short_names = StructType()
-    for at, field in enumerate(others):
-        short_names.add(f"c{at}", field.dataType)
+def _scan(spark: SparkSession, uri: str, folders: Sequence[Row]) -> DataFrame:
+    """The decoded pictures of some folders, in tasks of similar weight.
+
+    Left alone, Spark would start a task for every few dozen files and give the largest files
+    all to the first. Scanning in separate lanes deals those out.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    n_lanes = min(len(folders), cores, _MAX_LANES)
+    lanes = []
+    for lane in (folders[start::n_lanes] for start in range(n_lanes)):
+        weight = sum(f.n_files / _FILES_PER_TASK + f.n_bytes / _BYTES_PER_TASK for f in lane)
+        images = spark.read.format("image").load([f"{uri}/{folder.name}" for folder in lane])
+        lanes.append(images.coalesce(math.ceil(max(weight, cores / n_lanes))))
+    return functools.reduce(DataFrame.union, lanes)
+
+
+def _restore_rows(images: DataFrame, others: StructType) -> DataFrame:
+    """Read back from each picture's name what `_copy_to_scratch` spelled out there."""
     encoded = F.translate(F.substring_index("image.origin", ".", -1), "-_", "+/")
     note = F.from_json(F.unbase64(encoded).cast("string"), "array<string>")
     image = (
         F.col("image")
-        .withField("file_format", F.get("note", 1))
-        .withField("orientation", F.get("note", 2).cast("int"))
-    )
-    return (
-        files.sparkSession.read.format("image")
-        .load([f"{uri}/{folder.folder}" for folder in folders])
-        .withColumn("note", note)
-        .select(F.from_json(F.get("note", 0), short_names).alias("row"), image.alias("image"))
-        .select("row.*", "image")
-        .toDF(*others.names, "image")
+        .withField("file_format", F.get("note", 0))
+        .withField("orientation", F.get("note", 1).cast("int"))
     )
+    columns = (F.get("note", at).cast(f.dataType).alias(f.name) for at, f in enumerate(others, 2))
+    return images.withColumn("note", note).select(*columns, image.alias("image"))
 
 
 def _from_image_struct(image: dict) -> Picture | None:
@@ -182,12 +198,12 @@ def _from_image_struct(image: dict) -> Picture | None:
 def _measure_through_image_source(
     files: DataFrame, open_measure: OpenMeasure, outputs: str, inputs: Sequence[str]
 ) -> DataFrame:
-    spark = files.sparkSession
+    spark, others = files.sparkSession, files.drop("content")
     results = storage.scratch_folder(spark, "measured")
     with storage.temporary_folder(spark, "pictures") as uri:
-        for folders in _scans(_copy_to_scratch(files, uri)):
-            images = _read_copies(files, uri, folders)
+        for folders in _scans(_copy_to_scratch(files, uri, FILES_PER_FOLDER)):
+            images = _restore_rows(_scan(spark, uri, folders), others.schema)
             measured = _measure(images, "image", _from_image_struct, open_measure, outputs, inputs)
             measured.write.mode("append").parquet(results)
-    kept = files.drop("content", *inputs).schema.fields
-    return stored.read_or_empty(spark, results, StructType(kept + StructType.fromDDL(outputs).fields))
+    fields = others.drop(*inputs).schema.fields + StructType.fromDDL(outputs).fields
+    return stored.read_or_empty(spark, results, StructType(fields))

@@ -243,7 +243,7 @@ def stream_device_state(
         )
 
     def figures(commands: DataFrame) -> DataFrame:
-        actions = intents.device_actions(commands, model, lexicon)
+        actions = intents.device_actions(commands.repartition("utterance_id"), model, lexicon)
         states = actions.withColumnRenamed("action", "state")
         return states.select(*device, *command, _tally("n_commands"))
 

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,12 @@ Batches = Iterator[pa.RecordBatch]
 RowFunction = Callable[..., tuple | None]
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks may run at once. A cluster that scales up may not have its cores yet."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows that come from a few small files among the cores, ahead of heavy work.
 
