@@ -58,7 +58,7 @@ def _jpeg_header(content: bytes) -> Header | None:
 def read_header(content: bytes | None) -> Header | None:
     """The header of a complete JPEG, PNG or BMP file; None for anything else.
 
-    Decoders fill in what a cut-off file lacks, so completeness has to be judged here.
+    Decoders fill in what a cut-off file lacks, so completeness has to be checked here.
     """
     if not content:
         return None

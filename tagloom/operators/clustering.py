@@ -1,35 +1,23 @@
-"""K-means over a ``vector`` column."""
+"""Means and k-means clusters of a ``vector`` column."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagloom.functions.distances import nearest_centre
 from tagloom.sources.storage import materialize
-from tagloom.tasks import Batches, map_batches, to_matrix
+from tagloom.tasks import Batches, map_batches, tiles, to_matrix
 
-_DISTANCES_AT_ONCE = 500_000
 _MAX_SETTLING_STEPS = 100
-
-
-def tiles[T: (pa.Table, pa.RecordBatch)](rows: T, n_others: int) -> Iterator[T]:
-    """Slices of rows that are short enough to hold their distances to ``n_others`` points."""
-    length = max(8, _DISTANCES_AT_ONCE // n_others)
-    return (rows.slice(start, length) for start in range(0, rows.num_rows, length))
-
-
-def square_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The squared distance of each point to each other; rounding can leave it just below zero."""
-    gaps = (-2 * points) @ others.T
-    gaps += np.einsum("ij,ij->i", others, others)
-    gaps += np.einsum("ij,ij->i", points, points)[:, None]
-    return gaps
+# Points closer together than this are the same point.
+_SAME_POINT = 1e-5
 
 
 def mean_vectors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,7 +35,7 @@ def learn_centres(points: DataFrame, k: int, quick: bool = False) -> np.ndarray:
     """Up to ``k`` k-means centres. ``quick`` ones are good enough to split a search."""
     effort = {"initMode": "random", "maxIter": 5} if quick else {"maxIter": 30, "tol": 0.01}
     features = points.select(array_to_vector("vector").alias("features"))
-    return np.array(KMeans(k=max(k, 2), seed=0, **effort).fit(features).clusterCenters())
+    return np.array(KMeans(k=k, seed=0, **effort).fit(features).clusterCenters())
 
 
 def _assign(points: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
@@ -60,16 +48,27 @@ def _assign(points: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFr
         for batch in batches:
             for tile in tiles(batch, len(centres)):
                 matrix = to_matrix(tile["vector"])
-                cluster = square_distances(matrix, centres).round(12).argmin(axis=1)
-                added = {
-                    "cluster_id": cluster.astype(np.int32),
-                    "distance": np.linalg.norm(matrix - means[cluster], axis=1),
-                    "is_settled": square_distances(matrix, means).round(12).argmin(axis=1) == cluster,
-                }
-                yield pa.record_batch([*tile.columns, *added.values()], [*tile.schema.names, *added])
+                own = nearest_centre(matrix, centres).astype(np.int32)
+                distance = np.linalg.norm(matrix - means[own], axis=1)
+                is_settled = nearest_centre(matrix, means) == own
+                yield pa.record_batch([*tile.columns, own, distance, is_settled], schema.names)
 
     added = StructType.fromDDL("cluster_id int, distance double, is_settled boolean")
-    return map_batches(points, assign, StructType(points.schema.fields + added.fields))
+    schema = StructType(points.schema.fields + added.fields)
+    return map_batches(points, assign, schema)
+
+
+def _summarise(points: DataFrame, centres: np.ndarray) -> list[Row]:
+    """The ``mean`` and the ``farthest`` point of each centre that has points, in their order."""
+    clusters = (
+        _assign(points, centres, centres)
+        .groupBy("cluster_id")
+        .agg(
+            Summarizer.mean(array_to_vector("vector")).alias("mean"),
+            F.max(F.struct("distance", "vector")).alias("farthest"),
+        )
+    )
+    return sorted(clusters.collect(), key=lambda row: row.cluster_id)
 
 
 def cluster(points: DataFrame, k: int, settled_share: float = 0.99) -> DataFrame:
@@ -86,23 +85,13 @@ def cluster(points: DataFrame, k: int, settled_share: float = 0.99) -> DataFrame
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     centres = learn_centres(points, k)
     for _ in range(_MAX_SETTLING_STEPS + k):
-        clusters = (
-            _assign(points, centres, centres)
-            .groupBy("cluster_id")
-            .agg(
-                Summarizer.mean(array_to_vector("vector")).alias("mean"),
-                F.max(F.struct("distance", "vector")).alias("farthest"),
-            )
-            .collect()
-        )
-        clusters.sort(key=lambda row: row.cluster_id)
+        clusters = _summarise(points, centres)
         means = np.array([row.mean.toArray() for row in clusters])
         outliers = sorted((row.farthest for row in clusters), reverse=True)[: k - len(clusters)]
-        seeds = [outlier.vector for outlier in outliers if outlier.distance > 1e-5]
-        assigned = _assign(points, centres[[row.cluster_id for row in clusters]], means)
+        seeds = [outlier.vector for outlier in outliers if outlier.distance > _SAME_POINT]
         if not seeds:
-            share = assigned.agg(F.avg(F.col("is_settled").cast("int"))).first()[0]
-            if share >= settled_share:
+            assigned = _assign(points, centres[[row.cluster_id for row in clusters]], means)
+            if assigned.agg(F.avg(F.col("is_settled").cast("int"))).first()[0] >= settled_share:
                 return assigned.drop("is_settled")
         centres = np.vstack([means, *seeds])
     raise RuntimeError("the clusters did not settle")

@@ -11,7 +11,7 @@ from tagloom.functions.text import words
 
 DEVICE, OPERATION, ROOM = ENTITY_TYPES = ("Device", "Operation", "Room")
 
-# The tagger judges a word by these views of it, each a set of offsets from its position, and
+# The tagger looks at a word through these views, each a set of offsets from its position, and
 # trusts views that include the word itself more than those that only see its neighbours.
 _VIEW_WEIGHTS = {
     (0,): 3.0,
@@ -23,6 +23,16 @@ _VIEW_WEIGHTS = {
 }
 
 
+def _by_word(commands: DataFrame) -> DataFrame:
+    """Each command with all its ``tokens``, once for every ``token`` at a position ``pos``."""
+    # After a plain explode, Spark would add a filter that splits each text a second time.
+    return (
+        commands.withColumn("tokens", words("text"))
+        .select("*", F.posexplode_outer("tokens").alias("pos", "token"))
+        .where(F.isnotnull("pos"))
+    )
+
+
 def find_mentions(commands: DataFrame, lexicon: DataFrame, language: str = "en") -> DataFrame:
     """The runs of words that spell a listed term, except those inside a longer mention."""
     terms = (
@@ -31,15 +41,16 @@ def find_mentions(commands: DataFrame, lexicon: DataFrame, language: str = "en")
         .where(F.size("term") > 0)
     )
     lengths = [length for (length,) in terms.select(F.size("term")).distinct().collect()]
+    spellings = terms.select("entity_type", F.array_join("term", " ").alias("mention")).distinct()
     start, end = F.col("token_start"), F.col("token_end")
     found = (
-        commands.select("utterance_id", words("text").alias("tokens"))
-        .select("*", F.posexplode_outer("tokens").alias("token_start", "token"))
+        _by_word(commands)
+        .withColumnRenamed("pos", "token_start")
         .withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
         .withColumn("token_end", start + F.col("length"))
         .where(end <= F.size("tokens"))
         .withColumn("mention", F.array_join(F.slice("tokens", start + 1, F.col("length")), " "))
-        .join(terms.select("entity_type", F.array_join("term", " ").alias("mention")).distinct(), "mention")
+        .join(spellings, "mention")
     )
     by_start = Window.partitionBy("utterance_id").orderBy(start)
     reached_earlier = F.max(end).over(by_start.rangeBetween(Window.unboundedPreceding, -1))
@@ -52,21 +63,15 @@ def find_mentions(commands: DataFrame, lexicon: DataFrame, language: str = "en")
     )
 
 
-def _word_views(commands: DataFrame) -> DataFrame:
-    """The commands' ``tokens``, once per word position ``pos`` and ``view`` of that word."""
+def _views() -> Column:
+    """A generator of each ``view`` of the word at ``pos``, with its ``weight``."""
 
     def view(offsets: tuple[int, ...], weight: float) -> Column:
         seen = (F.coalesce(F.get("tokens", F.col("pos") + offset), F.lit("")) for offset in offsets)
         key = F.concat_ws(" ", F.lit(",".join(map(str, offsets))), *seen)
         return F.struct(key.alias("view"), F.lit(weight).alias("weight"))
 
-    views = F.array(*(view(offsets, weight) for offsets, weight in _VIEW_WEIGHTS.items()))
-    return (
-        commands.withColumn("tokens", words("text"))
-        .select("*", F.posexplode_outer("tokens").alias("pos", "token"))
-        .where(F.isnotnull("pos"))
-        .select("*", F.inline(views))
-    )
+    return F.inline(F.array(*(view(offsets, weight) for offsets, weight in _VIEW_WEIGHTS.items())))
 
 
 def learn_tagger(marked: DataFrame) -> DataFrame:
@@ -79,8 +84,9 @@ def learn_tagger(marked: DataFrame) -> DataFrame:
     span = F.get(F.filter("entities", lambda e: (e.token_start <= pos) & (pos < e.token_end)), 0)
     seen = F.sum("count").over(Window.partitionBy("view"))
     return (
-        _word_views(marked.select("text", "entities"))
+        _by_word(marked)
         .withColumn("span", span)
+        .select("pos", "span", _views())
         .groupBy(
             "view",
             "weight",
@@ -105,7 +111,8 @@ def tag_mentions(commands: DataFrame, tagger: DataFrame) -> DataFrame:
         & (F.lag("entity_type").over(in_order) == F.col("entity_type"))
     )
     return (
-        _word_views(commands.select("utterance_id", "text"))
+        _by_word(commands)
+        .select("utterance_id", "pos", "token", _views())
         .join(tagger, "view")
         .groupBy("utterance_id", "pos", "token", "entity_type", "continues")
         .agg(F.sum("vote").alias("votes"))

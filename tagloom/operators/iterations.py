@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tagloom.functions.logistic import SOFTMAX
 from tagloom.functions.pixels import N_CELL_MEANS
 from tagloom.functions.text import stripped_lines
-from tagloom.functions.vectors import is_finite
+from tagloom.functions.vectors import is_finite, let
 from tagloom.operators.ranking import number_rows
 from tagloom.sources.files import unpack
+from tagloom.tasks import as_lookup
 
 COMPLETED = "Completed"
 
@@ -36,7 +37,7 @@ def has_graph() -> Column:
 def newest_versions(iterations: DataFrame, condition: Column) -> DataFrame:
     """Each project's greatest ``iteration_id`` among the versions that meet a condition."""
     newest = F.max("iteration_id").alias("iteration_id")
-    return iterations.where(condition).groupBy("project").agg(newest)
+    return as_lookup(iterations.where(condition).groupBy("project").agg(newest))
 
 
 def choose_versions(iterations: DataFrame, iteration_id: int | None = None) -> DataFrame:
@@ -46,13 +47,12 @@ def choose_versions(iterations: DataFrame, iteration_id: int | None = None) -> D
 
 
 def ready_models(iterations: DataFrame) -> DataFrame:
-    """The ready versions in the form that `taggers.probabilities` scores with."""
-    return iterations.where(is_ready()).select(
-        "iteration_id",
-        F.coalesce("tag_names", stripped_lines(F.col("labels_txt"))).alias("labels"),
-        "weights",
-        F.coalesce("activation", F.lit(SOFTMAX)).alias("activation"),
-    )
+    """The ready versions as taggers. A class past the end of the label file has a null label."""
+    names = F.coalesce("tag_names", stripped_lines(F.col("labels_txt")))
+    labels = let(names, lambda lines: F.transform("weights", lambda _, at: F.get(lines, at)))
+    activation = F.coalesce("activation", F.lit(SOFTMAX)).alias("activation")
+    ready = iterations.where(is_ready())
+    return as_lookup(ready.select("iteration_id", labels.alias("labels"), "weights", activation))
 
 
 def as_new_versions(taggers: DataFrame, iterations: DataFrame, started_at: datetime) -> DataFrame:
@@ -61,14 +61,15 @@ def as_new_versions(taggers: DataFrame, iterations: DataFrame, started_at: datet
     A label file cannot hold line breaks or outer spaces, so ``tag_names`` keeps the exact names.
     """
     last_id = iterations.agg(F.max("iteration_id")).first()[0] or 0
-    lines = F.transform("labels", lambda name: F.concat(F.translate(name, "\r\n", "  "), F.lit("\n")))
-    numbered = number_rows(taggers.withColumn("status", F.lit(COMPLETED)), ["status"], ["project"], "n")
+    lines = F.transform("labels", lambda name: F.translate(name, "\r\n", "  "))
+    completed = taggers.withColumn("status", F.lit(COMPLETED))
+    numbered = number_rows(completed, ["status"], ["project"], "n")
     return numbered.select(
         (F.col("n") + last_id).alias("iteration_id"),
         "project",
         "status",
         F.lit(False).alias("is_default"),
-        F.array_join(lines, "").alias("labels_txt"),
+        F.concat(F.array_join(lines, "\n"), F.lit("\n")).alias("labels_txt"),
         F.col("weights").cast("array<array<float>>"),
         F.lit(None).cast("binary").alias("graph"),
         F.lit(started_at).alias("started_at"),

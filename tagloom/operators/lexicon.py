@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.tasks import collect_at_most
+from tagloom.tasks import as_lookup, collect_at_most
 
 STOP = "stop"
 
@@ -50,7 +50,7 @@ def _flag_by_join(docs: DataFrame, key: str, terms: DataFrame, kinds: Sequence[s
     flags = [F.array_contains("kinds", kind).eqNullSafe(True).alias(kind) for kind in kinds]
     flagged = (
         docs.select(key, "language", F.posexplode("tokens").alias("pos", "token"))
-        .join(kinds_of_term, ["language", "token"], "left")
+        .join(as_lookup(kinds_of_term), ["language", "token"], "left")
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("pos", *flags))).alias("flags"))
     )

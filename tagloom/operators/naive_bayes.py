@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.vectors import softmax
 from tagloom.sources.storage import materialize
-from tagloom.tasks import collect_at_most
+from tagloom.tasks import as_lookup, collect_at_most
 
 # The model has a row for every token under every label, which only makes sense for few labels.
 MAX_LABELS = 1_000
@@ -68,7 +68,7 @@ def with_posteriors(rows: DataFrame, model: DataFrame) -> DataFrame:
     """
     priors = dict(sorted(_per_label(model.select("label", "prior").distinct())))
     by_label = F.sort_array(F.collect_list(F.struct("label", F.log("likelihood").alias("log"))))
-    evidence = model.groupBy("token").agg(by_label.log.alias("logs"))
+    evidence = as_lookup(model.groupBy("token").agg(by_label.log.alias("logs")))
     joints = [F.sum(F.col("logs")[at]) + math.log(p) for at, p in enumerate(priors.values())]
     labels = F.lit(list(priors)).cast("array<string>")
     posteriors = F.when(F.get("joints", 0).isNotNull(), _ranked(labels, softmax(F.col("joints"))))

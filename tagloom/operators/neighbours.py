@@ -7,134 +7,134 @@ how far its neighbours can be, and after that only the cells whose border lies w
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagloom.operators.clustering import learn_centres, square_distances, tiles
+from tagloom.functions.distances import TIE_WIDTH, best_matches, border_distances, nearest_centre
+from tagloom.operators.clustering import learn_centres
 from tagloom.operators.ranking import first_n, top_n
 from tagloom.sources.storage import materialize
-from tagloom.tasks import Batches, map_batches, to_matrix
+from tagloom.tasks import Batches, map_batches, tiles, to_matrix
 
 # The most numbers (8 bytes each) that are broadcast, as candidates or as cell centres.
 BROADCAST_CAPACITY = 4_000_000
-ROWS_PER_CELL = 2_000
 # The most numbers that one task holds of either side of a cell; larger cells are sharded.
 SHARD_CAPACITY = 1_000_000
+ROWS_PER_CELL = 2_000
 
-_PAIRS = "probe_id bigint, match_id bigint, half_square double, closeness_key bigint, rank int"
-# Distances that agree to this many units are ties, which go to the smaller match_id.
-_TIE_UNITS = 1e9
-
-
-def _best_matches(
-    probes: pa.Table | pa.RecordBatch, ids: np.ndarray, matrix: np.ndarray, k: int, skip_self: bool
-) -> Iterator[pa.RecordBatch]:
-    """The ``k`` nearest of the given candidates for each probe, ranked."""
-    for tile in tiles(probes, len(ids)):
-        probe_ids = np.asarray(tile["id"])
-        gaps = square_distances(to_matrix(tile["vector"]), matrix)
-        last = min(k + skip_self, len(ids)) - 1
-        limits = np.partition(gaps, last, axis=1)[:, last] + 4 / _TIE_UNITS
-        rows, columns = np.divmod(np.flatnonzero(gaps <= limits[:, None]), len(ids))
-        if skip_self:
-            others = probe_ids[rows] != ids[columns]
-            rows, columns = rows[others], columns[others]
-        halves = np.maximum(gaps[rows, columns], 0) / 2
-        keys = np.rint(halves * _TIE_UNITS).astype(np.int64)
-        order = np.lexsort((ids[columns], keys, rows))
-        ranks = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
-        best = order[ranks <= k]
-        yield pa.record_batch(
-            [probe_ids[rows[best]], ids[columns[best]], halves[best], keys[best], ranks[ranks <= k]],
-            names=["probe_id", "match_id", "half_square", "closeness_key", "rank"],
-        )
+_TRAINING_ROWS_PER_CELL = 100
+_PAIRS = "probe_id bigint, rank int, match_id bigint, half_square double, tie_group double"
 
 
-def _search_broadcast(probes: DataFrame, candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:
-    table = candidates.toArrow()
-    context = probes.sparkSession.sparkContext
-    shared = context.broadcast((np.asarray(table["id"]), to_matrix(table["vector"])))
+@dataclass(frozen=True)
+class _Search:
+    """What to find for each probe, and the ways to bring it together with candidates."""
 
-    def search(batches: Batches) -> Batches:
-        for batch in batches:
-            yield from _best_matches(batch, *shared.value, k, skip_self)
+    k: int
+    skip_self: bool
+
+    def _matches(self, probes: pa.Table, candidates: pa.Table) -> Iterator[pa.RecordBatch]:
+        known = np.asarray(candidates["id"]), to_matrix(candidates["vector"])
+        for tile in tiles(probes, len(candidates)):
+            asked = np.asarray(tile["id"]), to_matrix(tile["vector"])
+            yield pa.record_batch(best_matches(*asked, *known, self.k, self.skip_self))
+
+    def by_broadcast(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
+        shared = probes.sparkSession.sparkContext.broadcast(candidates.toArrow().combine_chunks())
+
+        def search(batches: Batches) -> Batches:
+            for batch in batches:
+                yield from self._matches(pa.table(batch), shared.value)
 
-    return map_batches(probes, search, _PAIRS)
+        return map_batches(probes, search, _PAIRS)
+
+    def within_cells(self, probes: DataFrame, candidates: DataFrame, shard_rows: int) -> DataFrame:
+        """Each probe's best matches in every shard of its ``cell``.
+
+        Both sides of a crowded cell are hashed into shards, and each two shards meet in a task.
+        """
+
+        def shard_counts(rows: DataFrame, side: str) -> DataFrame:
+            return rows.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).alias(side))
+
+        def blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
+            return (
+                rows.join(shards, "cell")
+                .withColumn(own, F.pmod(F.xxhash64("id"), own))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .select(*(F.col(name).alias(name) for name in (*shards.columns, "id", "vector")))
+                .groupBy(*shards.columns)
+            )
+
+        def search(left: pa.Table, right: pa.Table) -> pa.Table:
+            if left.num_rows == 0 or right.num_rows == 0:
+                return pa.table({})
+            return pa.Table.from_batches(self._matches(left, right))
+
+        counts = shard_counts(probes, "probes").join(shard_counts(candidates, "matches"), "cell")
+        shards = materialize(counts, "shards")
+        return (
+            blocks(probes, "probes", "matches")
+            .cogroup(blocks(candidates, "matches", "probes"))
+            .applyInArrow(search, _PAIRS)
+        )
 
 
 def _in_home_cells(rows: DataFrame, centres: Broadcast) -> DataFrame:
     def assign(batches: Batches) -> Batches:
         for batch in batches:
             for tile in tiles(batch, len(centres.value)):
-                home = square_distances(to_matrix(tile["vector"]), centres.value).argmin(axis=1)
-                yield tile.append_column("cells", pa.array(home[:, None].tolist()))
-
-    return map_batches(rows, assign, "id bigint, vector array<double>, cells array<bigint>")
+                homes = nearest_centre(to_matrix(tile["vector"]), centres.value)
+                yield tile.append_column("cell", pa.array(homes))
 
+    schema = "id bigint, vector array<double>, cell bigint"
+    return materialize(map_batches(rows, assign, schema), "cells")
 
-def _in_reachable_cells(probes: DataFrame, centres: Broadcast) -> DataFrame:
-    """List the cells, other than its own, that each probe can enter within its ``reach``.
 
-    A cell lies behind the plane halfway between its centre and that of the probe's own cell.
-    """
+def _in_reached_cells(probes: DataFrame, centres: Broadcast) -> DataFrame:
+    """Each probe once for every cell, other than its own, that lies within its ``radius``."""
 
     def route(batches: Batches) -> Batches:
         for batch in batches:
             for tile in tiles(batch, len(centres.value)):
-                gaps = square_distances(to_matrix(tile["vector"]), centres.value)
-                home = gaps.argmin(axis=1)
-                apart = np.sqrt(np.abs(square_distances(centres.value[home], centres.value)))
-                to_border = (gaps - gaps.min(axis=1, keepdims=True)) / (2 * apart + 1e-6)
-                is_reached = to_border <= np.asarray(tile["reach"])[:, None]
-                is_reached[np.arange(len(home)), home] = False
+                homes = np.asarray(tile["cell"])
+                borders = border_distances(to_matrix(tile["vector"]), homes, centres.value)
+                is_reached = borders <= np.asarray(tile["radius"])[:, None]
+                is_reached[np.arange(len(homes)), homes] = False
                 starts = np.append(0, is_reached.sum(axis=1).cumsum()).astype(np.int32)
                 cells = pa.ListArray.from_arrays(starts, np.nonzero(is_reached)[1])
-                yield tile.drop_columns("reach").append_column("cells", cells)
+                yield tile.select(["id", "vector"]).append_column("cells", cells)
 
-    return map_batches(probes, route, "id bigint, vector array<double>, cells array<bigint>")
+    schema = "id bigint, vector array<double>, cells array<bigint>"
+    routes = materialize(map_batches(probes, route, schema), "routes")
+    return routes.select("id", "vector", F.explode("cells").alias("cell"))
 
 
-def _search_cells(
-    probes: DataFrame, candidates: DataFrame, k: int, skip_self: bool, shard_rows: int
+def _by_cells(
+    search: _Search, probes: DataFrame, candidates: DataFrame, count: int, width: int, reach: float
 ) -> DataFrame:
-    """Each probe's best matches in every shard of each of its ``cells``."""
-
-    def by_cell(rows: DataFrame) -> DataFrame:
-        return rows.select("id", "vector", F.explode("cells").alias("cell"))
-
-    def shard_counts(rows: DataFrame, side: str) -> DataFrame:
-        return by_cell(rows).groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).alias(side))
-
-    shards = materialize(
-        shard_counts(probes, "probe_shard").join(shard_counts(candidates, "match_shard"), "cell"),
-        "shards",
-    )
-
-    def blocks(rows: DataFrame, own: str, other: str):
-        return (
-            by_cell(rows)
-            .join(shards, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("id"), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .toDF("cell", "id", "vector", "probe_shard", "match_shard")
-            .groupBy("cell", "probe_shard", "match_shard")
-        )
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        if left.num_rows == 0 or right.num_rows == 0:
-            return pa.table({})
-        ids, matrix = np.asarray(right["id"]), to_matrix(right["vector"])
-        return pa.Table.from_batches(_best_matches(left, ids, matrix, k, skip_self))
-
-    return (
-        blocks(probes, "probe_shard", "match_shard")
-        .cogroup(blocks(candidates, "match_shard", "probe_shard"))
-        .applyInArrow(search, _PAIRS)
+    n_cells = max(2, min(count // ROWS_PER_CELL, BROADCAST_CAPACITY // width))
+    shard_rows = max(1, SHARD_CAPACITY // width)
+    # The centres only divide up the work, so a sample is enough to place them.
+    sample = candidates.sample(min(1.0, _TRAINING_ROWS_PER_CELL * n_cells / count), seed=0)
+    centres = probes.sparkSession.sparkContext.broadcast(learn_centres(sample, n_cells, quick=True))
+    probes, candidates = _in_home_cells(probes, centres), _in_home_cells(candidates, centres)
+
+    at_home = materialize(search.within_cells(probes, candidates, shard_rows), "home-matches")
+    radii = (
+        at_home.where(F.col("rank") == search.k)
+        .groupBy(F.col("probe_id").alias("id"))
+        .agg((F.sqrt(2 * F.min("half_square") + 4 * TIE_WIDTH) * reach).alias("radius"))
     )
+    bounded = probes.join(radii, "id", "left").fillna({"radius": math.inf})
+    elsewhere = search.within_cells(_in_reached_cells(bounded, centres), candidates, shard_rows)
+    found = at_home.unionByName(elsewhere)
+    return first_n(found, ["probe_id"], ["tie_group", "match_id"], search.k)
 
 
 def nearest(
@@ -152,7 +152,9 @@ def nearest(
     ``skip_self`` keeps a probe from matching its own id. The result is exact unless ``reach``
     is below 1, which leaves out the cells that a probe's bound only just touches.
     """
-    spark = probes.sparkSession
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    search = _Search(k, skip_self)
     probes, candidates = (
         side.select("id", F.col("vector").cast("array<double>")) for side in (probes, candidates)
     )
@@ -162,24 +164,9 @@ def nearest(
     )
     count, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count == 0:
-        pairs = spark.createDataFrame([], _PAIRS)
+        pairs = probes.sparkSession.createDataFrame([], _PAIRS)
     elif count * width <= BROADCAST_CAPACITY:
-        pairs = _search_broadcast(probes, candidates, k, skip_self)
+        pairs = search.by_broadcast(probes, candidates)
     else:
-        n_cells = max(2, min(count // ROWS_PER_CELL, BROADCAST_CAPACITY // width))
-        sample = candidates.sample(min(1.0, 100 * n_cells / count), seed=0)
-        centres = spark.sparkContext.broadcast(learn_centres(sample, n_cells, quick=True))
-        shard_rows = max(1, SHARD_CAPACITY // width)
-        candidates = materialize(_in_home_cells(candidates, centres), "candidate-cells")
-        probes = materialize(_in_home_cells(probes, centres), "probe-cells")
-        near = materialize(_search_cells(probes, candidates, k, skip_self, shard_rows), "near")
-
-        bound = F.sqrt(2 * F.min("half_square") + 4 / _TIE_UNITS) * reach
-        bounds = near.where(F.col("rank") == k).groupBy(F.col("probe_id").alias("id")).agg(
-            bound.alias("reach")
-        )
-        bounded = probes.drop("cells").join(bounds, "id", "left").fillna({"reach": math.inf})
-        visitors = materialize(_in_reachable_cells(bounded, centres), "visitors")
-        found = near.unionByName(_search_cells(visitors, candidates, k, skip_self, shard_rows))
-        pairs = first_n(found, ["probe_id"], ["closeness_key", "match_id"], k)
-    return pairs.select("probe_id", "rank", "match_id", "half_square")
+        pairs = _by_cells(search, probes, candidates, count, width, reach)
+    return pairs.drop("tie_group")

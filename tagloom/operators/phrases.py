@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.distances import first_per_group
 from tagloom.functions.text import WORD_CHARACTERS, words
 from tagloom.operators.lexicon import STOP, flag_listed
 from tagloom.operators.ranking import first_n
@@ -49,7 +50,8 @@ def best_phrases(docs: DataFrame, lexicon: DataFrame, n: int = PHRASES_PER_DOC)
     scored = (
         _candidate_phrases(docs, lexicon, keys)
         .withColumn("words", F.split("phrase", " "))
-        .select("*", F.size("words").alias("length"), F.posexplode_outer("words").alias("at", "word"))
+        .withColumn("length", F.size("words"))
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
         # Only a phrase's first word carries its text, or long phrases would grow quadratically.
         .withColumn("phrase", F.when(F.col("at") == 0, F.col("phrase")))
         .withColumn("word_score", degree / F.sum("n").over(same_word))
@@ -77,7 +79,8 @@ def _central_words(docs: pa.RecordBatch, n: int) -> pa.RecordBatch:
     tokens = docs["tokens"].flatten().dictionary_encode()
     n_words = max(len(tokens.dictionary), 1)
     doc_of_token = np.asarray(pc.list_parent_indices(docs["tokens"]))
-    nodes, path = np.unique(doc_of_token * n_words + np.asarray(tokens.indices), return_inverse=True)
+    word_in_doc = doc_of_token * n_words + np.asarray(tokens.indices)
+    nodes, path = np.unique(word_in_doc, return_inverse=True)
     is_link = (doc_of_token[:-1] == doc_of_token[1:]) & (path[:-1] != path[1:])
     left, right = path[:-1][is_link], path[1:][is_link]
     links = np.sort(np.concatenate([left << 32 | right, right << 32 | left]))
@@ -87,12 +90,10 @@ def _central_words(docs: pa.RecordBatch, n: int) -> pa.RecordBatch:
 
     scores = _centrality(sources, targets, degrees)[degrees > 0].round(10)
     doc, word = np.divmod(nodes[degrees > 0], n_words)
-    order = np.lexsort((np.asarray(pc.rank(tokens.dictionary))[word], -scores, doc))
-    ranks = (np.arange(len(doc)) - np.searchsorted(doc, doc) + 1).astype(np.int32)
-    best = order[ranks <= n]
+    best, ranks = first_per_group(doc, n, -scores, np.asarray(pc.rank(tokens.dictionary))[word])
     columns = {
         "doc_id": docs["doc_id"].take(doc[best]),
-        "rank": ranks[ranks <= n],
+        "rank": ranks,
         "word": tokens.dictionary.take(word[best]),
         "score": scores[best],
     }

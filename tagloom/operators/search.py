@@ -11,7 +11,7 @@ from tagloom.functions.text import words
 from tagloom.functions.urls import domains_of
 from tagloom.operators.ranking import top_n
 from tagloom.sources.storage import materialize
-from tagloom.tasks import spread
+from tagloom.tasks import as_lookup, spread
 
 PAGE_SIZE = 10
 DEFAULT_PAGES = 100
@@ -20,6 +20,7 @@ PHOTO = "photo"
 _SITE_PREFIX = r"(?U)^\s*[Ss][Ii][Tt][Ee]:(\S+)"
 _ANY_SITE = ""
 _MAX_RANK = 2**31 - 1
+_WORD_SAMPLE = 0.02
 
 
 def query_site(query: Column | str) -> Column:
@@ -54,27 +55,31 @@ def images_of_sites(catalog: DataFrame, sites: DataFrame, image_type: str = PHOT
     return (
         catalog.where(F.col("image_type") == image_type)
         .withColumn("site", F.explode(scopes))
-        .join(sites.select("site").distinct(), "site", "left_semi")
+        .join(as_lookup(sites.select("site").distinct()), "site", "left_semi")
     )
 
 
-def _plan_searches(queries: DataFrame, titled: DataFrame, max_pages: int | None) -> DataFrame:
-    """The distinct searches that can have hits, each with its rarest word as ``anchor``."""
-    searches = (
+def _anchored_searches(queries: DataFrame, images: DataFrame, max_pages: int | None) -> DataFrame:
+    """The distinct searches that have words, each with a rare one of them as ``anchor``.
+
+    Any word would give the same hits, only more slowly, so rarity is estimated from a sample.
+    """
+    frequencies = (
+        images.sample(_WORD_SAMPLE, seed=0)
+        .select(F.explode(words("title")).alias("word"))
+        .groupBy("word")
+        .count()
+    )
+    terms = F.regexp_extract_all("search", F.lit(" ([^ ]+)"), 1)
+    return (
         queries.groupBy("search")
         .agg((F.max(_page_count(max_pages)) * PAGE_SIZE).alias("depth"))
         .where(F.col("depth") > 0)
-        .withColumn("site", F.substring_index("search", " ", 1))
-        .withColumn("terms", F.regexp_extract_all("search", F.lit(" ([^ ]+)"), 1))
-        .withColumn("word", F.explode("terms"))
-    )
-    frequencies = titled.select(F.explode_outer("title_words").alias("word")).groupBy("word").count()
-    return (
-        searches.join(frequencies, "word")
-        .groupBy("search", "site", "terms", "depth")
-        .agg(F.min(F.struct("count", "word")).word.alias("anchor"), F.count("*").alias("n_known"))
-        .where(F.col("n_known") == F.size("terms"))
-        .drop("n_known")
+        .withColumn("word", F.explode(terms))
+        .join(as_lookup(frequencies), "word", "left")
+        .groupBy("search", "depth")
+        .agg(F.min(F.struct("count", "word")).word.alias("anchor"))
+        .withColumns({"site": F.substring_index("search", " ", 1), "terms": terms})
     )
 
 
@@ -86,10 +91,9 @@ def _result_pages(
     An image meets only the searches that share its site and are anchored on one of its words,
     so the work follows the number of near matches and not queries times images.
     """
-    titled = spread(catalog.where(F.col("image_type") == image_type)).withColumn(
-        "title_words", F.array_distinct(words("title"))
-    )
-    searches = materialize(_plan_searches(queries, titled, max_pages), "searches")
+    images = catalog.where(F.col("image_type") == image_type)
+    searches = materialize(_anchored_searches(queries, images, max_pages), "searches")
+    titled = spread(images).withColumn("title_words", F.array_distinct(words("title")))
     if max_pages is None:
         deepest = searches.agg(F.max("depth")).first()[0] or 0
     else:

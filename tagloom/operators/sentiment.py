@@ -32,7 +32,7 @@ def with_sentiment(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _cues() -> Column:
     """A text's distinct words and word pairs, marked with its language. Pairs catch negation."""
-    cues = let(words("text"), lambda tokens: F.array_union(tokens, word_pairs(tokens)))
+    cues = let(words(F.lower("text")), lambda tokens: F.array_union(tokens, word_pairs(tokens)))
     return F.transform(cues, lambda cue: F.concat_ws(":", "language", cue))
 
 
@@ -45,7 +45,7 @@ def with_learned_sentiment(docs: DataFrame, model: DataFrame) -> DataFrame:
     """Replace ``language`` and ``text`` by the ``score`` and ``sentiment`` of a learned model."""
     cued = docs.withColumns({"tokens": _cues(), "has_text": F.isnotnull("text")})
     positive = F.get(F.filter("posteriors", lambda entry: entry.label == POSITIVE), 0).score
-    score = F.when(F.isnull("posteriors"), POSITIVE_FROM).otherwise(F.coalesce(positive, F.lit(0.0)))
+    score = F.coalesce(positive, F.when(F.isnull("posteriors"), POSITIVE_FROM), F.lit(0.0))
     return (
         naive_bayes.with_posteriors(cued.drop("language", "text"), model)
         .withColumn("score", F.when(F.col("has_text"), score))

@@ -22,7 +22,7 @@ from tagloom.operators.clustering import mean_vectors
 from tagloom.operators.curation import keep_all_labels
 from tagloom.session import ship_package
 from tagloom.sources.storage import materialize
-from tagloom.tasks import to_matrix
+from tagloom.tasks import as_lookup, to_matrix
 
 # A project whose examples hold more numbers than this is trained by the whole cluster.
 TASK_CAPACITY = 4_000_000
@@ -35,7 +35,7 @@ _CERTAIN_LOGIT = 20.0
 def with_tags(files: DataFrame, examples: DataFrame) -> DataFrame:
     """Add the sorted ``tags`` that examples give each file's project and url, maybe none."""
     tags = F.coalesce("tag_names", F.array())
-    tagged = files.join(keep_all_labels(examples), ["project", "url"], "left")
+    tagged = files.join(as_lookup(keep_all_labels(examples)), ["project", "url"], "left")
     return tagged.select(*files.columns, tags.alias("tags"))
 
 

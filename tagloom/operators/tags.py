@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.curation import TAG
 from tagloom.sources import stored
+from tagloom.tasks import as_lookup
 
 
 def _new_tag_id() -> Column:
@@ -15,7 +16,7 @@ def _new_tag_id() -> Column:
 
 def tag_ids(registry: DataFrame) -> DataFrame:
     """One ``tag_id`` per project and name; the least, should a name be registered twice."""
-    return registry.groupBy(*TAG).agg(F.min("tag_id").alias("tag_id"))
+    return as_lookup(registry.groupBy(*TAG).agg(F.min("tag_id").alias("tag_id")))
 
 
 def listed_tags(listings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tagloom.operators.curation import EXAMPLE, TAG
 from tagloom.operators.tags import tag_ids
 from tagloom.sources import stored
 from tagloom.sources.storage import materialize
+from tagloom.tasks import as_lookup
 
 STORED_EXAMPLE = ["project", "url", "tag_id"]
 
@@ -87,7 +88,7 @@ def shared_urls(examples: DataFrame) -> DataFrame:
         "tag-sets",
     )
     members = tag_sets.select("*", F.posexplode("tags").alias("pos", "tag_a"))
-    sizes = members.groupBy("project", "tag_a").agg(F.sum("n_urls").alias("n_a"))
+    sizes = as_lookup(members.groupBy("project", "tag_a").agg(F.sum("n_urls").alias("n_a")))
     return (
         members.withColumn("tag_b", F.explode(F.slice("tags", F.col("pos") + 2, F.size("tags"))))
         .groupBy("project", "tag_a", "tag_b")

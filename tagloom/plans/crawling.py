@@ -11,7 +11,7 @@ from tagloom.operators import crawl
 from tagloom.sources import stored, web
 from tagloom.sources.storage import output_folder
 from tagloom.sources.tables import read_table
-from tagloom.tasks import spread
+from tagloom.tasks import as_lookup, spread
 
 PAGE_HEADERS = {"Accept": "text/html", "Accept-Language": "en", "User-Agent": "tagloom"}
 
@@ -30,7 +30,7 @@ def _listing_requests(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    return requests.join(answers, "url", "left").select(
+    return requests.join(as_lookup(answers), "url", "left").select(
         "listing_id",
         F.col("url").alias("request_url"),
         "status_code",
@@ -94,9 +94,8 @@ def land_media(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     )
     name = file_name("url").alias("name")
     downloads = crawl.keep_ok(crawl.newest_responses(responses, "status_code", "content"))
-    media = stored.append_missing(
-        downloads.select("url", name, _sha256(), "content"), f"{output_dir}/media", ["url", "sha256"]
-    )
+    files = downloads.select("url", name, _sha256(), "content")
+    media = stored.append_missing(files, f"{output_dir}/media", ["url", "sha256"])
 
     expected = F.when(F.col("status_code") == HTTP_OK, _sha256()).alias("expected")
     outcomes = crawl.newest_responses(responses, "status_code", expected)

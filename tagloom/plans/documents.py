@@ -34,7 +34,8 @@ def key_phrases(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, n: int = PHRASES_PER_DOC
 ) -> DataFrame:
     """List each post's key phrases and publish them as ``key_phrases``."""
-    best = phrases.best_phrases(_posts(spark, input_dir), read_table(spark, input_dir, "lexicon"), n)
+    lexicon = read_table(spark, input_dir, "lexicon")
+    best = phrases.best_phrases(_posts(spark, input_dir), lexicon, n)
     return stored.publish(best.drop("language"), f"{output_folder(spark, output_dir)}/key_phrases")
 
 
@@ -42,14 +43,15 @@ def sentiment_score(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score and label each post by the word lists and publish the result as ``sentiment``."""
-    scored = sentiment.with_sentiment(_posts(spark, input_dir), read_table(spark, input_dir, "lexicon"))
+    lexicon = read_table(spark, input_dir, "lexicon")
+    scored = sentiment.with_sentiment(_posts(spark, input_dir), lexicon)
     location = f"{output_folder(spark, output_dir)}/sentiment"
     return stored.publish(scored.drop("language", "text"), location)
 
 
 def _enriched(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "phrase"))).phrase
-    phrase_lists = phrases.best_phrases(posts, lexicon).groupBy("doc_id").agg(ranked.alias("phrases"))
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "phrase"))).phrase.alias("phrases")
+    phrase_lists = phrases.best_phrases(posts, lexicon).groupBy("doc_id").agg(ranked)
     languages = lexicon.select("language", F.lit(True).alias("is_supported")).distinct()
     has_text = F.isnotnull("text")
     outcome = (
@@ -79,7 +81,8 @@ def enrich_documents(
     Posts received before ``backfill_before`` go in as a load of their own, ahead of the rest.
     """
     location = f"{output_folder(spark, output_dir)}/enriched_documents"
-    posts, lexicon = read_table(spark, input_dir, "text_docs"), read_table(spark, input_dir, "lexicon")
+    posts = read_table(spark, input_dir, "text_docs")
+    lexicon = read_table(spark, input_dir, "lexicon")
 
     def load(arrived: DataFrame) -> DataFrame:
         new = stored.not_yet_stored(_once_each(arrived), location, ["doc_id"])
@@ -93,9 +96,10 @@ def enrich_documents(
 def brand_phrase_sentiment(spark: SparkSession, input_dir: str, *, n: int = 10) -> DataFrame:
     """Show each brand's most mentioned key phrases and how positive their posts are."""
     lexicon = read_table(spark, input_dir, "lexicon")
-    scored = sentiment.with_sentiment(_posts(spark, input_dir, "brand").fillna({"brand": ""}), lexicon)
+    posts = _posts(spark, input_dir, "brand").fillna({"brand": ""})
+    scored = sentiment.with_sentiment(posts, lexicon).withColumnRenamed("score", "post_score")
     mentions = (
-        phrases.best_phrases(scored.drop("n_hits").withColumnRenamed("score", "post_score"), lexicon)
+        phrases.best_phrases(scored.drop("n_hits"), lexicon)
         .groupBy("brand", "phrase")
         .agg(
             F.count("*").alias("n_docs"),
@@ -139,7 +143,7 @@ def rank_keywords(spark: SparkSession, input_dir: str, *, n: int = 10) -> DataFr
     docs = read_table(spark, input_dir, "documents").select(
         "doc_id", language_or_default("lang").alias("language"), "text"
     )
-    return phrases.central_words(spread(docs, "doc_id"), read_table(spark, input_dir, "lexicon"), n)
+    return phrases.central_words(spread(docs), read_table(spark, input_dir, "lexicon"), n)
 
 
 def train_sentiment(

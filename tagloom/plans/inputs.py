@@ -41,6 +41,11 @@ def with_uploaded_tags(files: DataFrame, input_dir: str) -> DataFrame:
     return with_tags(files, named_examples(uploads, registry))
 
 
+def publish_versions(iterations: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the output folder's copy of the model versions in one step."""
+    return stored.publish(iterations, f"{output_dir}/model_iterations")
+
+
 def current_versions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """The model versions: the output folder's copy, and any input versions that it lacks."""
     given = read_table(spark, input_dir, "model_iterations")

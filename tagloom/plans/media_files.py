@@ -34,7 +34,10 @@ def media_manifest(
         folder = folder or files.unpack(read_table(spark, input_dir, table), table)
         return files.list_files(spark, folder)
 
-    stores = {"image": listing(picture_dir, "image_files"), "audio": listing(clip_dir, "audio_clips")}
+    stores = {
+        "image": listing(picture_dir, "image_files"),
+        "audio": listing(clip_dir, "audio_clips"),
+    }
     listed = materialize(union_labelled(stores, "store"), "listing").withColumns(
         {"folder": folder_of("path"), "modified_at": F.date_trunc("second", "modified_at")}
     )
@@ -42,7 +45,9 @@ def media_manifest(
     return numbered.select("store", "path", "folder", "pos", "n_bytes", "modified_at")
 
 
-def scan_images(spark: SparkSession, input_dir: str, *, picture_dir: str | None = None) -> DataFrame:
+def scan_images(
+    spark: SparkSession, input_dir: str, *, picture_dir: str | None = None
+) -> DataFrame:
     """Decode a folder of picture files as stored, with their format and EXIF orientation."""
     contents = files.from_folder(read_table(spark, input_dir, "image_files"), picture_dir)
     scanned = edit_pictures(contents.select("file_id", "content"), lambda picture: picture.pixels)
@@ -51,7 +56,8 @@ def scan_images(spark: SparkSession, input_dir: str, *, picture_dir: str | None
 
 def orient_images(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn every picture upright by its EXIF orientation."""
-    applied = F.when(F.col("status") == status.OK, geometry.effective_orientation(F.col("orientation")))
+    is_ok = F.col("status") == status.OK
+    applied = F.when(is_ok, geometry.effective_orientation(F.col("orientation")))
     return _edited(spark, input_dir, pixels.upright).select(
         "file_id", "status", applied.alias("orientation"), *_RESULT
     )

@@ -7,7 +7,12 @@ from tagloom.functions import status
 from tagloom.functions.scores import round_score
 from tagloom.operators import crawl, inference, iterations, taggers
 from tagloom.operators.pictures import is_readable, with_cell_means
-from tagloom.plans.inputs import current_versions, picture_contents, with_uploaded_tags
+from tagloom.plans.inputs import (
+    current_versions,
+    picture_contents,
+    publish_versions,
+    with_uploaded_tags,
+)
 from tagloom.sources import files, stored
 from tagloom.sources.storage import output_folder
 from tagloom.sources.tables import read_table
@@ -54,7 +59,7 @@ def score_model_version(
     output_dir = output_folder(spark, output_dir)
     before = current_versions(spark, input_dir, output_dir)
     newest = iterations.newest_versions(before, iterations.is_ready())
-    after = stored.publish(iterations.with_defaults(before, newest), f"{output_dir}/model_iterations")
+    after = publish_versions(iterations.with_defaults(before, newest), output_dir)
 
     old = iterations.choose_versions(before).toDF("project", "old_iteration_id")
     new = iterations.choose_versions(after).toDF("project", "new_iteration_id")
@@ -70,7 +75,8 @@ def score_model_version(
             F.col("probability").alias(f"{age}_probability"),
         )
     facts = ("iteration_id", "label", "probability")
-    return compared.select("file_id", *(f"{age}_{fact}" for fact in facts for age in ("old", "new")))
+    columns = (f"{age}_{fact}" for fact in facts for age in ("old", "new"))
+    return compared.select("file_id", *columns)
 
 
 def score_exported_model(
@@ -139,7 +145,7 @@ def tagger_precision_recall(spark: SparkSession, input_dir: str) -> DataFrame:
         inference.predict(picture_contents(spark, input_dir, "project"), versions)
     ).select("file_id", "labels", F.col("label").alias("predicted"))
     is_tagged = F.array_contains("tags", F.col("label"))
-    is_predicted = F.col("predicted") == F.col("label")
+    is_predicted = F.col("predicted").eqNullSafe(F.col("label"))
     return (
         predicted.join(tagged, "file_id")
         .withColumn("label", F.explode(F.array_distinct("labels")))

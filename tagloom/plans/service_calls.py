@@ -63,10 +63,10 @@ def batch_documents(spark: SparkSession, input_dir: str, *, batch_size: int = 10
 def route_errors(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort service replies by status into ``replies`` and ``rejected_replies``."""
     logged = replies.service_replies(read_table(spark, input_dir, "http_responses"))
-    judged = drop_copies(logged, "response_id").select(
+    checked = drop_copies(logged, "response_id").select(
         "response_id", "service", replies.reply_status().alias("status"), "status_code", "content"
     )
-    routed = stored.publish_by_status(judged, output_folder(spark, output_dir), "replies")
+    routed = stored.publish_by_status(checked, output_folder(spark, output_dir), "replies")
     return routed.select("response_id", "service", "status")
 
 

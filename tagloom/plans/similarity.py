@@ -1,11 +1,13 @@
 """Finding and grouping pictures that look alike."""
 
 import functools
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.pixels import N_CELL_MEANS
+from tagloom.functions.pixels import N_CELL_MEANS, ModelInput, Picture
 from tagloom.functions.vectors import is_usable, unit
 from tagloom.operators import clustering, inference
 from tagloom.operators.neighbours import nearest
@@ -15,7 +17,7 @@ from tagloom.sources.tables import read_table
 from tagloom.tasks import spread
 
 
-def _directions(rows: DataFrame, key: str, features: str) -> DataFrame:
+def _directions(rows: DataFrame, key: str = "file_id", features: str = "features") -> DataFrame:
     return spread(rows).select(F.col(key).alias("id"), unit(F.col(features)).alias("vector"))
 
 
@@ -27,7 +29,7 @@ def _as_cosines(pairs: DataFrame, key: str) -> DataFrame:
 def _shop_matches(files: DataFrame, k: int) -> DataFrame:
     """For each file without a url, the ``k`` files with one whose features are most similar."""
     uploaded, from_shops = files.where(F.isnull("url")), files.where(F.isnotnull("url"))
-    pairs = nearest(*(_directions(side, "file_id", "features") for side in (uploaded, from_shops)), k)
+    pairs = nearest(_directions(uploaded), _directions(from_shops), k)
     urls = from_shops.select(F.col("file_id").alias("match_id"), F.col("url").alias("match_url"))
     return (
         _as_cosines(pairs, "file_id")
@@ -48,7 +50,7 @@ def similar_images_pretrained(
     network: str,
     input_name: str,
     output_name: str,
-    prepare=inference.GraphSignature.prepare,
+    prepare: Callable[[Picture], np.ndarray] = ModelInput(),
     k: int = 10,
 ) -> DataFrame:
     """Do as `similar_images`, with features that the caller's ONNX network makes of the files.
@@ -73,7 +75,7 @@ def similar_images_approx(
 
     A smaller ``reach``, down to 0, searches fewer cells of a large collection; 1 is exact.
     """
-    files = _directions(usable_pictures(spark, input_dir), "file_id", "features")
+    files = _directions(usable_pictures(spark, input_dir))
     matches = _as_cosines(nearest(files, files, k, skip_self=True, reach=reach), "file_id")
     return matches.withColumn("cosine", F.round("cosine", 9))
 
@@ -108,5 +110,5 @@ def similar_embeddings(spark: SparkSession, input_dir: str, *, k: int = 5) -> Da
 
 def cluster_similar_images(spark: SparkSession, input_dir: str, *, k: int = 16) -> DataFrame:
     """Group all pictures into sets of look-alikes by the direction of their features."""
-    points = _directions(usable_pictures(spark, input_dir), "file_id", "features")
-    return clustering.cluster(points, k).select(F.col("id").alias("file_id"), "cluster_id", "distance")
+    clusters = clustering.cluster(_directions(usable_pictures(spark, input_dir)), k)
+    return clusters.select(F.col("id").alias("file_id"), "cluster_id", "distance")

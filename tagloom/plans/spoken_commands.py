@@ -49,7 +49,7 @@ def train_recogniser(
     *,
     before: datetime = HOLDOUT_START,
 ) -> DataFrame:
-    """Learn each word's sound from the earlier transcribed clips; publish it as ``word_spectra``."""
+    """Learn each word's sound from the earlier transcribed clips, as ``word_spectra``."""
     clips = read_table(spark, input_dir, "audio_clips").where(
         F.isnotnull("transcript") & (F.col("modified_at") < before)
     )

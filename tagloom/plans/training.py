@@ -10,6 +10,7 @@ from tagloom.functions.times import HOLDOUT_START
 from tagloom.operators import iterations, taggers
 from tagloom.plans.inputs import (
     current_versions,
+    publish_versions,
     readable_pictures,
     usable_pictures,
     with_uploaded_tags,
@@ -32,13 +33,12 @@ def _train_and_predict(
     spark, started_at = examples.sparkSession, datetime.now(UTC)
     files = taggers.with_tags(readable_pictures(spark, input_dir), examples)
     files = materialize(files.withColumn("is_example", F.size("tags") > 0), "pictures")
-    trained = materialize(taggers.fit_pixel_taggers(files.where("is_example"), activation), "taggers")
+    trained = taggers.fit_pixel_taggers(files.where("is_example"), activation)
+    trained = materialize(trained, "taggers")
 
     known = current_versions(spark, input_dir, output_dir)
     new = iterations.as_new_versions(trained, known, started_at)
-    saved = stored.publish(
-        iterations.with_defaults(known.unionByName(new), new), f"{output_dir}/model_iterations"
-    )
+    saved = publish_versions(iterations.with_defaults(known.unionByName(new), new), output_dir)
     models = (
         iterations.choose_versions(saved)
         .join(trained, "project", "left_semi")

@@ -18,6 +18,7 @@ from tagloom.operators.training_set import STORED_EXAMPLE
 from tagloom.sources import stored
 from tagloom.sources.storage import materialize, output_folder
 from tagloom.sources.tables import read_table
+from tagloom.tasks import as_lookup
 
 _log = logging.getLogger(__name__)
 
@@ -102,7 +103,9 @@ def merge_training_sources(
         .agg(*(F.bool_or(F.col("source") == source).alias(source) for source in sources)),
         "examples",
     )
-    registry = _register(_all_wanted_tags(spark, input_dir), input_dir, output_dir)
+    # An upload may carry another project's tag, whose name its own project then needs as well.
+    wanted = _all_wanted_tags(spark, input_dir).unionByName(merged.select(*TAG))
+    registry = _register(wanted, input_dir, output_dir)
     training_set.store_named_examples(merged, registry, f"{output_dir}/training_set")
     return merged.groupBy(*TAG).agg(
         *(F.count_if(source).alias(f"n_{source}") for source in sources),
@@ -113,14 +116,15 @@ def merge_training_sources(
 
 def upsert_tags(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find or create every project and tag that the searches and listings need."""
+    output_dir = output_folder(spark, output_dir)
     before = read_table(spark, input_dir, "project_tags")
-    after = _register(_all_wanted_tags(spark, input_dir), input_dir, output_folder(spark, output_dir))
+    after = _register(_all_wanted_tags(spark, input_dir), input_dir, output_dir)
     old_tags = tags.tag_ids(before).withColumnRenamed("tag_id", "old_id")
     old_projects = before.select("project", F.lit(True).alias("is_old_project")).distinct()
     return (
         tags.tag_ids(after)
         .join(old_tags, TAG, "left")
-        .join(old_projects, "project", "left")
+        .join(as_lookup(old_projects), "project", "left")
         .select(
             *TAG,
             F.coalesce("old_id", "tag_id").alias("tag_id"),

@@ -26,6 +26,8 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         # Split a join's hot keys even where that costs the next step another shuffle.
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Rows of text and links are costly for their size, so even small shuffles use all cores.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         # Recording the call site of every column expression makes planning several times slower.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))

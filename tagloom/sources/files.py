@@ -5,6 +5,7 @@ that start with a dot or an underscore, and holds the whole listing in one proce
 """
 
 import functools
+import itertools
 import os
 import posixpath
 import uuid
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tagloom.sources import storage
 from tagloom.tasks import Batches, RowFunction, map_batches, map_rows_with, spread
 
+_ENTRIES_AT_ONCE = 10_000
 _ENTRY = "path string, is_folder boolean, n_bytes bigint, modified_micros bigint"
 _ARROW_ENTRY = pa.schema(
     {"path": "string", "is_folder": "bool", "n_bytes": "int64", "modified_micros": "int64"}
@@ -111,17 +113,39 @@ def from_folder(catalog: DataFrame, folder: str | None) -> DataFrame:
     return read_files(spread(catalog.drop("content")), folder)
 
 
-def _list_folder(uri: str, folder: str, recursive: bool) -> pa.RecordBatch:
+def _children(uri: str, folder: str) -> Iterator[tuple[str, bool, int | None, int]]:
+    """The entries of one folder. On a mounted file system they are never all held at once."""
     system, root = storage.open_location(uri)
-    selector = pyarrow.fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
-    infos = system.get_file_info(selector)
-    columns = [
-        [info.path.removeprefix(f"{root}/") for info in infos],
-        [info.type == pyarrow.fs.FileType.Directory for info in infos],
-        [info.size for info in infos],
-        [(info.mtime_ns or 0) // 1000 for info in infos],
-    ]
-    return pa.record_batch(columns, schema=_ARROW_ENTRY)
+    location = posixpath.join(root, folder).rstrip("/")
+    if system.type_name == "local":
+        for entry in os.scandir(location):
+            stat = entry.stat()
+            yield entry.name, entry.is_dir(), stat.st_size, stat.st_mtime_ns
+    else:
+        for info in system.get_file_info(pyarrow.fs.FileSelector(location)):
+            yield info.base_name, not info.is_file, info.size, info.mtime_ns or 0
+
+
+def _walk(uri: str, folder: str, recursive: bool) -> Iterator[tuple]:
+    for name, is_folder, n_bytes, nanoseconds in _children(uri, folder):
+        path = posixpath.join(folder, name)
+        if is_folder and recursive:
+            yield from _walk(uri, path, recursive)
+        else:
+            yield path, is_folder, n_bytes, nanoseconds // 1000
+
+
+def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
+    """Replace the folders among some entries by what they hold."""
+
+    def open_folders(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"])).cast(_ARROW_ENTRY)
+            for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
+                for found in itertools.batched(_walk(uri, folder, recursive), _ENTRIES_AT_ONCE):
+                    yield pa.record_batch(list(zip(*found)), schema=_ARROW_ENTRY)
+
+    return map_batches(entries, open_folders, _ENTRY)
 
 
 def list_files(spark: SparkSession, folder: str, split_depth: int = 2) -> DataFrame:
@@ -130,22 +154,10 @@ def list_files(spark: SparkSession, folder: str, split_depth: int = 2) -> DataFr
     The subfolders found at each of the first ``split_depth`` levels are shared among the tasks.
     """
     uri = storage.qualified(spark, folder)
-
-    def opener(recursive: bool):
-        def open_folders(batches: Batches) -> Batches:
-            for entries in batches:
-                yield entries.filter(pc.invert(entries["is_folder"])).cast(_ARROW_ENTRY)
-                for path in entries["path"].filter(entries["is_folder"]).to_pylist():
-                    yield _list_folder(uri, path, recursive)
-
-        return open_folders
-
+    cores = spark.sparkContext.defaultParallelism
     entries = spark.sql("SELECT '' path, true is_folder, 0L n_bytes, 0L modified_micros")
     for _ in range(split_depth):
-        entries = map_batches(entries, opener(recursive=False), _ENTRY)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-    return (
-        map_batches(entries, opener(recursive=True), _ENTRY)
-        .where(~F.col("is_folder"))
-        .select("path", "n_bytes", F.timestamp_micros("modified_micros").alias("modified_at"))
+        entries = _open_folders(entries, uri, recursive=False).repartition(cores, "path")
+    return _open_folders(entries, uri, recursive=True).select(
+        "path", "n_bytes", F.timestamp_micros("modified_micros").alias("modified_at")
     )

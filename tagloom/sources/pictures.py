@@ -170,7 +170,8 @@ def _scan(spark: SparkSession, uri: str, folders: Sequence[Row]) -> DataFrame:
     for lane in (folders[start::n_lanes] for start in range(n_lanes)):
         weight = sum(f.n_files / _FILES_PER_TASK + f.n_bytes / _BYTES_PER_TASK for f in lane)
         images = spark.read.format("image").load([f"{uri}/{folder.name}" for folder in lane])
-        lanes.append(images.coalesce(math.ceil(max(weight, cores / n_lanes))))
+        # At least two tasks each, because a union of single partitions becomes one partition.
+        lanes.append(images.coalesce(math.ceil(max(weight, cores / n_lanes, 2))))
     return functools.reduce(DataFrame.union, lanes)
 
 

@@ -270,9 +270,9 @@ def stream_reply_errors(
 ) -> DataFrame:
     """Keep ``reply_errors``, each service's replies per hour and status, current."""
 
-    def figures(judged: DataFrame) -> DataFrame:
+    def figures(checked: DataFrame) -> DataFrame:
         tallies = (_tally(f"n_{name}", F.col("status") == name) for name in _REPLY_STATUSES)
-        return judged.select("service", "hour_start", _tally("n_replies"), *tallies)
+        return checked.select("service", "hour_start", _tally("n_replies"), *tallies)
 
     counts = ", ".join(f"n_{name} bigint" for name in ("replies", *_REPLY_STATUSES))
     table = MergedTable(
@@ -281,13 +281,13 @@ def stream_reply_errors(
         _sums_by("service", "hour_start"),
     )
     responses = read_stream(spark, input_dir, "http_responses", files_per_batch)
-    judged = replies.service_replies(responses).select(
+    checked = replies.service_replies(responses).select(
         "response_id",
         "service",
         utc_hour("fetched_at").alias("hour_start"),
         replies.reply_status().alias("status"),
     )
-    return _keep_current(table, judged, "response_id", figures)
+    return _keep_current(table, checked, "response_id", figures)
 
 
 def stream_classify_images(

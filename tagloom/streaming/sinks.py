@@ -7,9 +7,11 @@ under the same number, and a folder that is already there is not written again.
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.sources import storage, stored
+from tagloom.tasks import Batches, map_batches
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,6 +28,16 @@ def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoin
         query.stop()
 
 
+def _thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a flood of one row is never shuffled."""
+
+    def thin_out(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return map_batches(stream, thin_out, stream.schema)
+
+
 def drain_once_each(
     stream: DataFrame, key: str, handle: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:
@@ -48,7 +60,7 @@ def drain_once_each(
     if use_default:
         settings.set(_STATE_STORE, _ROCKSDB)
     try:
-        drain(stream.dropDuplicates([key]), handle_whole, checkpoint)
+        drain(_thin_out_copies(stream, key).dropDuplicates([key]), handle_whole, checkpoint)
     finally:
         if use_default:
             settings.unset(_STATE_STORE)

@@ -1,4 +1,4 @@
-"""Handing work to tasks: spreading small inputs, and running Python over Arrow batches."""
+"""Handing work to tasks: sizing inputs and joins, and running Python over Arrow batches."""
 
 import math
 from collections.abc import Callable, Iterator, Sequence
@@ -15,7 +15,9 @@ from tagloom.session import ship_package
 from tagloom.sources import storage
 
 _MIN_TASK_BYTES = 32 * 1024
+_TINY_BYTES = 4 * 1024 * 1024
 _FULL_TASK_BYTES = 128 * 1024 * 1024
+_DISTANCES_AT_ONCE = 500_000
 
 Batches = Iterator[pa.RecordBatch]
 RowFunction = Callable[..., tuple | None]
@@ -27,19 +29,24 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
+def _few_input_bytes(rows: DataFrame) -> float:
+    """The size of the files behind some rows; infinity if they outnumber the cores."""
+    spark = rows.sparkSession
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(files) <= spark.sparkContext.defaultParallelism:
+        return math.inf
+    return sum(storage.size_in_bytes(spark, unquote(file)) for file in files)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows that come from a few small files among the cores, ahead of heavy work.
 
-    Such files hold too few row groups to keep the cores busy. Larger inputs are left alone,
-    so this never adds a big shuffle.
+    Such files hold too few row groups to keep the cores busy. Larger inputs are left alone. With
+    keys, that is anything that one task could not take, since one key may have most rows.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    size = sum(storage.size_in_bytes(spark, unquote(file)) for file in files)
-    if not _MIN_TASK_BYTES < size <= cores * _FULL_TASK_BYTES:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = _few_input_bytes(rows)
+    if not _MIN_TASK_BYTES < size <= _FULL_TASK_BYTES * (1 if keys else cores):
         return rows
     return rows.repartition(min(cores, math.ceil(size / _MIN_TASK_BYTES)), *keys)
 
@@ -47,11 +54,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def drop_copies(log: DataFrame, key: str) -> DataFrame:
     """One row per key of a log that may deliver a row several times.
 
-    The result is partitioned by the key, so later steps per key need no further shuffle.
+    In a large log each task drops its own copies before the shuffle. The result is partitioned
+    by the key, so later steps per key need no further shuffle.
     """
     return spread(log, key).dropDuplicates([key])
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Prepare an aggregated table for a join with many rows, most of which may share a key.
+
+    Spark broadcasts a side only if it knows it to be small, and splits a hot key only if no
+    aggregation stands between the shuffle and the join. Storing the table provides both. One
+    that comes from a few tiny files needs neither.
+    """
+    return table if _few_input_bytes(table) <= _TINY_BYTES else storage.materialize(table, "lookup")
+
+
 def collect_at_most(rows: DataFrame, limit: int) -> list[Row] | None:
     """All rows if there are at most ``limit``, else None."""
     found = rows.take(limit + 1)
@@ -107,6 +125,12 @@ def map_rows_with(
     return map_batches(rows, apply, StructType(kept + added))
 
 
+def tiles[T: (pa.Table, pa.RecordBatch)](rows: T, n_others: int) -> Iterator[T]:
+    """Slices of rows that are short enough to hold their distances to ``n_others`` points."""
+    length = max(8, _DISTANCES_AT_ONCE // n_others)
+    return (rows.slice(start, length) for start in range(0, rows.num_rows, length))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists, as a matrix with one row each."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -32,7 +32,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Tables with enough labelled rows to judge the quality of models."""
+    """Tables with enough labelled rows to measure the quality of models."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -25,7 +25,7 @@ def png(values: np.ndarray, exif_block: bytes = b"", palette: np.ndarray | None
     """An 8-bit PNG of grey, palette, RGB or RGBA values."""
 
     def chunk(kind: bytes, data: bytes) -> bytes:
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+        return len(data).to_bytes(4) + kind + data + zlib.crc32(kind + data).to_bytes(4)
 
     height, width, channels = np.atleast_3d(values).shape
     colour_type = 3 if palette is not None else {1: 0, 2: 4, 3: 2, 4: 6}[channels]

@@ -60,7 +60,8 @@ def test_any_markup_is_read_without_error(pieces):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<a ", "<!--", "<a b='", "<script ", "<b>", "<ul><li>", "<li><ul><b></li>", "<p><i><td>"]
+    "piece",
+    ["<a ", "<!--", "<a b='", "<script ", "<b>", "<ul><li>", "<li><ul><b></li>", "<p><i><td>"],
 )
 def test_time_stays_linear_on_hostile_pages(piece):
     started = time.process_time()

@@ -95,7 +95,7 @@ def test_percentages_round_as_python_formats_them(spark, tables):
     values = [0.03125, 0.02675, 0.00005, 0, 1, 12.5, *(n / 4000 for n in range(4000))]
     predictions = [{"tagName": "boots", "probability": value} for value in values]
     add_replies(tables, "prediction", {"predictions": [*predictions, {"tagName": "boots"}]})
-    lines = [line for _, line in rows_of(service_calls.format_results(spark, tables.dir), "pos", "line")]
+    lines = [row[-1] for row in rows_of(service_calls.format_results(spark, tables.dir))]
     assert lines[0] == "boots: 3.12%"
     assert lines == [f"boots: {value * 100:.2f}%" for value in values] + [None]
 
@@ -129,8 +129,8 @@ def test_request_urls(spark, tables):
 
 
 def test_batches_hold_every_document_once(spark, small_dir):
-    posts = load(small_dir, "text_docs").to_pylist()
-    expected = {(p["language"] or "en", p["doc_id"], p["text"]) for p in posts if p["text"] is not None}
+    posts = rows_of(load(small_dir, "text_docs"), "language", "doc_id", "text")
+    expected = {(language or "en", key, text) for language, key, text in posts if text is not None}
     batches = service_calls.batch_documents(spark, small_dir, batch_size=7).collect()
     sent = []
     for batch in batches:

@@ -76,7 +76,7 @@ def test_later_clips_are_transcribed_right(spark, large_dir):
         if row["transcript"] is not None and row["modified_at"] >= at(3)
     }
     readable = spoken_commands.transcribe_audio(spark, large_dir).where("is_readable")
-    heard = {clip: text or "" for clip, text in rows_of(readable, "clip_id", "text") if clip in said}
+    heard = {clip: text or "" for clip, *_, text in rows_of(readable) if clip in said}
     assert np.mean([text == said[clip] for clip, text in heard.items()]) >= 0.95
 
     errors = spoken_commands.transcription_error_rate(spark, large_dir).collect()
@@ -98,8 +98,10 @@ def plain_edit_distance(left, right):
 def test_word_edit_distance(spark):
     rng = np.random.default_rng(0)
     sentences = [rng.choice(["a", "ab", "b", "é"], rng.integers(6)).tolist() for _ in range(300)]
-    pairs = spark.createDataFrame(list(zip(sentences, sentences[1:])), "a array<string>, b array<string>")
-    for left, right, edits in pairs.select("*", word_edit_distance(F.col("a"), F.col("b"))).collect():
+    schema = "a array<string>, b array<string>"
+    pairs = spark.createDataFrame(list(zip(sentences, sentences[1:])), schema)
+    measured = pairs.withColumn("edits", word_edit_distance(F.col("a"), F.col("b")))
+    for left, right, edits in measured.collect():
         assert edits == plain_edit_distance(left, right)
 
 

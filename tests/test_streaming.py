@@ -89,9 +89,10 @@ def test_streamed_clips_get_the_intents_of_the_batch_job(spark, small_dir, outpu
 
 
 def test_small_batches_do_not_rewrite_the_table(spark, output_dir):
-    table = MergedTable(
-        output_dir, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
-    )
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = MergedTable(output_dir, "id bigint, n bigint", add_up)
     for batch_id, size in [(0, 20_000), (1, 5), (1, 5), (2, 15_000), (3, 2), (3, 2), (4, 1)]:
         table.add(spark.range(size).withColumn("n", F.lit(1)), batch_id)
     folders = sorted(path.name for path in Path(output_dir).iterdir())

@@ -15,7 +15,8 @@ from tests.support import load, rows_of, run_sql
 @pytest.fixture(scope="module")
 def true_tags(large_dir) -> dict[int, set[str]]:
     statement = f"""WITH {UPLOADED}
-        SELECT file_id, list(tag_name) FROM image_files JOIN named USING (project, url) GROUP BY 1"""
+        SELECT file_id, list(tag_name)
+        FROM image_files JOIN named USING (project, url) GROUP BY file_id"""
     return {file_id: set(tags) for file_id, tags in rows_of(run_sql(large_dir, statement))}
 
 
@@ -90,9 +91,9 @@ def test_softmax_fit_is_at_the_optimum(spark, large_dir, true_tags):
 def test_large_projects_get_the_same_model_from_the_cluster(spark, activation):
     rng = np.random.default_rng(0)
     extra = ["always"] if activation == SIGMOID else []
+    features = [[*rng.normal(n % 3, 1, 2).tolist(), 7.0] for n in range(100)]
     rows = [
-        ("large" if n < 90 else "small", n, [*(rng.normal(n % 3, 1, 2)).tolist(), 7.0], ["abc"[n % 3], *extra])
-        for n in range(100)
+        ("large" if n < 90 else "small", n, features[n], ["abc"[n % 3], *extra]) for n in range(100)
     ]
     schema = "project string, file_id bigint, features array<double>, tags array<string>"
     examples = spark.createDataFrame(rows, schema)
@@ -133,8 +134,8 @@ def two_colours(tables):
         (4, "4", "p", "u1", b""),
         (5, "5", "lone", "u2", flat(0, 0, 250)),
     )
-    versions = (7, "p"), (8, "lone")
-    tables.add("model_iterations", "iteration_id project", *versions, status="Failed", is_default=True)
+    versions = (7, "p", "Failed"), (8, "lone", "Failed")
+    tables.add("model_iterations", "iteration_id project status", *versions, is_default=True)
     return tables
 
 

@@ -1,5 +1,4 @@
 import logging
-from datetime import date
 
 import pytest
 
@@ -107,9 +106,7 @@ def test_upserting_tags_twice_changes_nothing(spark, shop, output_dir):
 
 @pytest.fixture
 def uploads(tables):
-    tables.add(
-        "project_tags", "tag_id tag_name", ("a", "A"), ("b", "B"), ("c", "B"), ("d", "é"), project="p"
-    )
+    tables.add("project_tags", "tag_id tag_name", *zip("abcd", "ABBé"), project="p")
     tables.add(
         "training_images",
         UPLOAD,
