@@ -22,10 +22,15 @@ def picture_contents(spark: SparkSession, input_dir: str, *columns: str) -> Data
     return spread(files.select("file_id", *columns, "content"))
 
 
-def readable_pictures(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The files that hold a complete picture, with its ``cell_means``."""
-    pooled = with_cell_means(picture_contents(spark, input_dir)).where(is_readable())
-    return read_table(spark, input_dir, "image_files").select(*_FILE_FACTS).join(pooled, "file_id")
+def picture_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What is known about the stored pictures without opening them."""
+    return read_table(spark, input_dir, "image_files").select(*_FILE_FACTS)
+
+
+def readable_pictures(catalog: DataFrame, contents: DataFrame) -> DataFrame:
+    """The catalog's files whose content is a complete picture, with its ``cell_means``."""
+    pooled = with_cell_means(contents.select("file_id", "content"))
+    return catalog.join(pooled.where(is_readable()), "file_id")
 
 
 def usable_pictures(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tagloom.operators import crawl, inference, iterations, taggers
 from tagloom.operators.pictures import is_readable, with_cell_means
 from tagloom.plans.inputs import (
     current_versions,
+    picture_catalog,
     picture_contents,
     publish_versions,
     with_uploaded_tags,
@@ -139,7 +140,7 @@ def predict_tags(
 def tagger_precision_recall(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure each default model's precision and recall per label against the stored tags."""
     versions = read_table(spark, input_dir, "model_iterations")
-    catalog = read_table(spark, input_dir, "image_files").select("file_id", "project", "url")
+    catalog = picture_catalog(spark, input_dir)
     tagged = with_uploaded_tags(catalog, input_dir).where(F.size("tags") > 0)
     predicted = taggers.with_best_label(
         inference.predict(picture_contents(spark, input_dir, "project"), versions)

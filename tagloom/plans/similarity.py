@@ -11,7 +11,12 @@ from tagloom.functions.pixels import N_CELL_MEANS, ModelInput, Picture
 from tagloom.functions.vectors import is_usable, unit
 from tagloom.operators import clustering, inference
 from tagloom.operators.neighbours import nearest
-from tagloom.plans.inputs import picture_contents, readable_pictures, usable_pictures
+from tagloom.plans.inputs import (
+    picture_catalog,
+    picture_contents,
+    readable_pictures,
+    usable_pictures,
+)
 from tagloom.sources.storage import materialize
 from tagloom.sources.tables import read_table
 from tagloom.tasks import spread
@@ -60,8 +65,7 @@ def similar_images_pretrained(
     signature = inference.GraphSignature(input_name, output_name, prepare)
     embedded = inference.run_network(picture_contents(spark, input_dir), network, signature)
     files = (
-        read_table(spark, input_dir, "image_files")
-        .select("file_id", "url")
+        picture_catalog(spark, input_dir)
         .join(embedded.withColumnRenamed("output", "features"), "file_id")
         .where(is_usable(F.col("features")))
     )
@@ -85,7 +89,8 @@ def similar_images_by_pixels(spark: SparkSession, input_dir: str, *, k: int = 10
 
     The distance is the root mean square difference of the cell means.
     """
-    files = materialize(readable_pictures(spark, input_dir), "pictures").select(
+    catalog, contents = picture_catalog(spark, input_dir), picture_contents(spark, input_dir)
+    files = readable_pictures(catalog, contents).select(
         F.col("file_id").alias("id"), F.col("cell_means").alias("vector"), "url"
     )
     return nearest(files.where(F.isnull("url")), files.where(F.isnotnull("url")), k).select(

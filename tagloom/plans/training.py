@@ -10,6 +10,8 @@ from tagloom.functions.times import HOLDOUT_START
 from tagloom.operators import iterations, taggers
 from tagloom.plans.inputs import (
     current_versions,
+    picture_catalog,
+    picture_contents,
     publish_versions,
     readable_pictures,
     usable_pictures,
@@ -18,10 +20,19 @@ from tagloom.plans.inputs import (
 from tagloom.plans.training_sets import listing_to_training_set, search_to_training_set
 from tagloom.sources import stored
 from tagloom.sources.storage import materialize, output_folder
+from tagloom.tasks import as_lookup
 
 FEATURE_PENALTY = 0.005
 
 
+def _with_pixels(catalog: DataFrame, is_example: str, input_dir: str) -> DataFrame:
+    """Decode the pictures of the projects that have an example. The others get no model."""
+    catalog = materialize(catalog, "catalog")
+    projects = as_lookup(catalog.where(is_example).select("project").distinct())
+    contents = picture_contents(catalog.sparkSession, input_dir, "project")
+    return readable_pictures(catalog, contents.join(projects, "project"))
+
+
 def _train_and_predict(
     examples: DataFrame, activation: str, input_dir: str, output_dir: str
 ) -> DataFrame:
@@ -31,8 +42,9 @@ def _train_and_predict(
     stops before then leaves the former defaults in place.
     """
     spark, started_at = examples.sparkSession, datetime.now(UTC)
-    files = taggers.with_tags(readable_pictures(spark, input_dir), examples)
-    files = materialize(files.withColumn("is_example", F.size("tags") > 0), "pictures")
+    catalog = taggers.with_tags(picture_catalog(spark, input_dir), examples)
+    catalog = catalog.withColumn("is_example", F.size("tags") > 0)
+    files = _with_pixels(catalog, "is_example", input_dir)
     trained = taggers.fit_pixel_taggers(files.where("is_example"), activation)
     trained = materialize(trained, "taggers")
 
@@ -79,8 +91,8 @@ def train_tagger(
     The models are published as ``pixel_taggers``, and the predictions use that copy.
     """
     is_training = (F.size("tags") == 1) & (F.col("modified_at") < before)
-    files = with_uploaded_tags(readable_pictures(spark, input_dir), input_dir)
-    files = materialize(files.withColumn("is_training", is_training), "pictures")
+    catalog = with_uploaded_tags(picture_catalog(spark, input_dir), input_dir)
+    files = _with_pixels(catalog.withColumn("is_training", is_training), "is_training", input_dir)
     models = stored.publish(
         taggers.fit_pixel_taggers(files.where("is_training"), SOFTMAX),
         f"{output_folder(spark, output_dir)}/pixel_taggers",

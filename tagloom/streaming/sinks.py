@@ -4,11 +4,13 @@ Each micro-batch commits one ``batch=N`` folder. After a stop Spark repeats the
 under the same number, and a folder that is already there is not written again.
 """
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagloom.sources import storage, stored
 from tagloom.tasks import Batches, map_batches
@@ -17,11 +19,26 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MAX_UNMERGED_BATCHES = 200
 
+_starting = threading.Lock()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with its state on disk, in RocksDB, unless the session names another store."""
+    with _starting:
+        if spark.conf.get(_STATE_STORE, None) is not None:
+            return writer.start()
+        # A query copies the session's settings as it starts.
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)
+
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Hand all batches that have arrived since the checkpoint to ``handle``, then return."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
+    query = _start(stream.sparkSession, writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:
@@ -43,8 +60,7 @@ def drain_once_each(
 ) -> None:
     """`drain` only the first delivery of each key, however late its copies come.
 
-    No watermark can bound that, so every key stays in the state. Unless the session names a
-    state store, it is RocksDB, which keeps the keys on disk and not on the heap.
+    No watermark can bound that, so every key stays in the state.
     """
 
     def handle_whole(batch: DataFrame, batch_id: int) -> None:
@@ -55,15 +71,7 @@ def drain_once_each(
         finally:
             batch.unpersist()
 
-    settings = stream.sparkSession.conf
-    use_default = settings.get(_STATE_STORE, None) is None
-    if use_default:
-        settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        drain(_thin_out_copies(stream, key).dropDuplicates([key]), handle_whole, checkpoint)
-    finally:
-        if use_default:
-            settings.unset(_STATE_STORE)
+    drain(_thin_out_copies(stream, key).dropDuplicates([key]), handle_whole, checkpoint)
 
 
 @dataclass(frozen=True)

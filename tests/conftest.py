@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,10 @@ from tests.support import Tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC and not by whole hours, to expose jobs that depend on the time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -36,6 +38,16 @@ def large_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Starts a function for every selected ``name`` of a module's tests, several at a time."""
+    items = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in items)
+    pool = ThreadPoolExecutor(4)
+    yield lambda function: {name: pool.submit(function, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def tables(spark, tmp_path) -> Tables:
     return Tables(tmp_path / "input")

@@ -1,13 +1,14 @@
 """Building input tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,18 @@ class Tables:
         pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def load(input_dir: str, name: str) -> pa.Table:
     return pq.read_table(f"{input_dir}/{name}.parquet")
 

@@ -33,6 +33,11 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, small_dir, run_ahead):
+    return run_ahead(lambda name: JOBS[name](spark, small_dir))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), small_dir, STATEMENTS[name])
+def test_job_matches_its_sql(results, small_dir, name):
+    assert_matches_sql(results[name].result(), small_dir, STATEMENTS[name])

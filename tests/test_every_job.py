@@ -1,12 +1,49 @@
 """What holds for all jobs."""
 
+import threading
+
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tagloom.cli import JOBS
+from tests.support import Tables
 
 NEEDS_CALLERS_MODEL = {"similar_images_pretrained", "transcribe_open_vocabulary"}
+NAMES = [name for name in JOBS if name not in NEEDS_CALLERS_MODEL]
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def runs(spark, tmp_path_factory, run_ahead):
+    """Each job's rows on empty tables, and the plans of its result and of all that it stored."""
+    empty = Tables(tmp_path_factory.mktemp("empty"))
+    current, write = threading.local(), DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments):
+        vars(current).setdefault("plans", []).append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    def run(name):
+        current.plans = []
+        result = JOBS[name](spark, empty.dir)
+        return result.collect(), "".join([*current.plans, plan_of(result)])
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield run_ahead(run)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_empty_tables_give_an_empty_result(runs, name):
+    rows, _ = runs[name].result()
+    assert rows == []
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEEDS_CALLERS_MODEL])
-def test_empty_tables_give_an_empty_result(spark, tables, name):
-    assert JOBS[name](spark, tables.dir).collect() == []
+@pytest.mark.parametrize("name", NAMES)
+def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(runs, name):
+    _, plans = runs[name].result()
+    for step in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
+        assert step not in plans

@@ -1,13 +1,16 @@
 import hashlib
 import os
 import struct
+import time
 from datetime import timedelta
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tagloom.functions import pixels
 from tagloom.functions.picture_headers import read_header
@@ -15,7 +18,7 @@ from tagloom.operators.pictures import edit_pictures
 from tagloom.plans import media_files, pictures_sql
 from tagloom.sources import files, pictures, stored
 from tests import media
-from tests.support import assert_matches_sql, assert_same_rows, at, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, session_settings
 
 RGB = media.random_rgb(7, 4)
 GREY = RGB[:, :, :1].repeat(3, axis=2)
@@ -141,6 +144,26 @@ def test_decoder_in_tasks_needs_no_copies_or_shuffle(spark):
     ]
 
 
+def test_retried_tasks_neither_repeat_nor_lose_files(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            time.sleep(1)
+            raise ConnectionError("made-up loss of an executor")
+
+    rows = spark.range(0, 300, 1, 2).select(
+        F.col("id").cast("string").alias("path"), F.lit(media.png(RGB)).alias("content")
+    )
+    flaky = rows.mapInArrow(fail_first_attempt, rows.schema)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        files.write_files(flaky, str(tmp_path / "files"))
+        decoded = edit_pictures(flaky, pixels.upright)
+    names = sorted(map(str, range(300)))
+    assert os.listdir(tmp_path) == ["files"]
+    assert sorted(os.listdir(tmp_path / "files")) == names
+    assert rows_of(decoded, "path", "status") == [(name, "ok") for name in names]
+
+
 def test_pillow_gives_the_same_pixels():
     pytest.importorskip("PIL")
     for content, _, _, rgb in READABLE:
