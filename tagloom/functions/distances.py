@@ -1,7 +1,10 @@
 """Distances between the vectors that one task holds, as matrices with one row per vector."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
+DISTANCES_AT_ONCE = 500_000
 # Half squared distances that round to the same multiple of this are ties.
 TIE_WIDTH = 1e-9
 
@@ -36,6 +39,24 @@ def first_per_group(groups: np.ndarray, n: int, *order: np.ndarray) -> tuple[np.
     return indexes[ranks <= n], ranks[ranks <= n].astype(np.int32)
 
 
+def _shortlists(probes: np.ndarray, matches: np.ndarray, n: int) -> Iterator[tuple]:
+    """Probe numbers, match numbers and squared distances that include each probe's ``n`` best."""
+    # One product gives each distance less the probe's own squared length, which orders nothing.
+    left = np.column_stack([-2 * probes, np.ones(len(probes))])
+    right = np.column_stack([matches, np.einsum("ij,ij->i", matches, matches)]).T
+    own_squares = np.einsum("ij,ij->i", probes, probes)
+    # The n-th least of some stretches' minima bounds the n-th least distance, without a sort.
+    stretches = np.arange(0, len(matches), max(1, len(matches) // (4 * n)))
+    last = min(n, len(stretches)) - 1
+    buffer = np.empty((max(32, DISTANCES_AT_ONCE // len(matches)), len(matches)))
+    for start in range(0, len(probes), len(buffer)):
+        tile = left[start : start + len(buffer)]
+        gaps = np.matmul(tile, right, out=buffer[: len(tile)])
+        limits = np.partition(np.minimum.reduceat(gaps, stretches, axis=1), last)[:, last, None]
+        rows, columns = np.divmod(np.flatnonzero(gaps <= limits + 4 * TIE_WIDTH), len(matches))
+        yield start + rows, columns, gaps[rows, columns] + own_squares[start + rows]
+
+
 def best_matches(
     probe_ids: np.ndarray,
     probes: np.ndarray,
@@ -43,22 +64,22 @@ def best_matches(
     matches: np.ndarray,
     k: int,
     skip_self: bool,
-) -> dict[str, np.ndarray]:
+) -> Iterator[dict[str, np.ndarray]]:
     """The ``k`` nearest matches of each probe as columns, ranked by ``tie_group`` and then id."""
-    gaps = square_distances(probes, matches)
-    last = min(k + skip_self, len(matches)) - 1
-    limits = np.partition(gaps, last, axis=1)[:, last] + 4 * TIE_WIDTH
-    rows, columns = np.divmod(np.flatnonzero(gaps <= limits[:, None]), len(matches))
-    if skip_self:
-        others = probe_ids[rows] != match_ids[columns]
-        rows, columns = rows[others], columns[others]
-    halves = np.maximum(gaps[rows, columns], 0) / 2
-    tie_groups = np.rint(halves / TIE_WIDTH)
-    best, ranks = first_per_group(rows, k, tie_groups, match_ids[columns])
-    return {
-        "probe_id": probe_ids[rows[best]],
-        "rank": ranks,
-        "match_id": match_ids[columns[best]],
-        "half_square": halves[best],
-        "tie_group": tie_groups[best],
-    }
+    # Shortlists are shortest when near matches are not stored together.
+    mixed = np.random.default_rng(0).permutation(len(matches))
+    match_ids = match_ids[mixed]
+    for rows, columns, squares in _shortlists(probes, matches[mixed], k + skip_self):
+        if skip_self:
+            others = probe_ids[rows] != match_ids[columns]
+            rows, columns, squares = rows[others], columns[others], squares[others]
+        halves = np.maximum(squares, 0) / 2
+        tie_groups = np.rint(halves / TIE_WIDTH)
+        best, ranks = first_per_group(rows, k, tie_groups, match_ids[columns])
+        yield {
+            "probe_id": probe_ids[rows[best]],
+            "rank": ranks,
+            "match_id": match_ids[columns[best]],
+            "half_square": halves[best],
+            "tie_group": tie_groups[best],
+        }

@@ -1,8 +1,9 @@
 """Nearest neighbours by Euclidean distance, without ever forming rows for all pairs.
 
-Few candidates are broadcast, and every task searches them for its own probes. Many candidates
-are split into cells around k-means centres. A probe then searches its own cell, which bounds
-how far its neighbours can be, and after that only the cells whose border lies within the bound.
+If the probes or the candidates are few, they are broadcast and the other side stays where it
+is. Otherwise both are split into cells around k-means centres. A probe then searches its own
+cell, which bounds how far its neighbours can be, and after that only the cells whose border lies
+within the bound. The less the vectors cluster, the fewer cells an exact search can skip.
 """
 
 import math
@@ -11,13 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagloom.functions.distances import TIE_WIDTH, best_matches, border_distances, nearest_centre
 from tagloom.operators.clustering import learn_centres
-from tagloom.operators.ranking import first_n, top_n
+from tagloom.operators.ranking import top_n
 from tagloom.sources.storage import materialize
 from tagloom.tasks import Batches, map_batches, tiles, to_matrix
 
@@ -28,6 +30,7 @@ SHARD_CAPACITY = 1_000_000
 ROWS_PER_CELL = 2_000
 
 _TRAINING_ROWS_PER_CELL = 100
+_TRIAL_PROBES = 400
 _PAIRS = "probe_id bigint, rank int, match_id bigint, half_square double, tie_group double"
 
 
@@ -40,12 +43,14 @@ class _Search:
 
     def _matches(self, probes: pa.Table, candidates: pa.Table) -> Iterator[pa.RecordBatch]:
         known = np.asarray(candidates["id"]), to_matrix(candidates["vector"])
-        for tile in tiles(probes, len(candidates)):
-            asked = np.asarray(tile["id"]), to_matrix(tile["vector"])
-            yield pa.record_batch(best_matches(*asked, *known, self.k, self.skip_self))
+        asked = np.asarray(probes["id"]), to_matrix(probes["vector"])
+        return map(pa.record_batch, best_matches(*asked, *known, self.k, self.skip_self))
 
-    def by_broadcast(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
-        shared = probes.sparkSession.sparkContext.broadcast(candidates.toArrow().combine_chunks())
+    def merged(self, partial_results: DataFrame) -> DataFrame:
+        return top_n(partial_results, ["probe_id"], ["tie_group", "match_id"], self.k)
+
+    def among_few(self, probes: DataFrame, candidates: pa.Table) -> DataFrame:
+        shared = probes.sparkSession.sparkContext.broadcast(candidates.combine_chunks())
 
         def search(batches: Batches) -> Batches:
             for batch in batches:
@@ -53,6 +58,15 @@ class _Search:
 
         return map_batches(probes, search, _PAIRS)
 
+    def for_few(self, probes: pa.Table, candidates: DataFrame) -> DataFrame:
+        shared = candidates.sparkSession.sparkContext.broadcast(probes.combine_chunks())
+
+        def search(batches: Batches) -> Batches:
+            for batch in batches:
+                yield from self._matches(shared.value, pa.table(batch))
+
+        return self.merged(map_batches(candidates, search, _PAIRS))
+
     def within_cells(self, probes: DataFrame, candidates: DataFrame, shard_rows: int) -> DataFrame:
         """Each probe's best matches in every shard of its ``cell``.
 
@@ -115,11 +129,29 @@ def _in_reached_cells(probes: DataFrame, centres: Broadcast) -> DataFrame:
     return routes.select("id", "vector", F.explode("cells").alias("cell"))
 
 
+def _needed_reach(
+    search: _Search, trial: pa.Table, candidates: DataFrame, centres: np.ndarray, recall: float
+) -> float:
+    """The share of its radius that a probe must cover, on average, to reach a given recall.
+
+    It is measured on some trial probes, by looking up where their true neighbours lie.
+    """
+    cells = candidates.select(F.col("id").alias("match_id"), "cell")
+    truth = materialize(search.for_few(trial, candidates), "trial").join(cells, "match_id")
+    found = truth.select("probe_id", "cell").toArrow()
+    rows = np.asarray(pc.index_in(found["probe_id"], trial["id"]))
+    borders = border_distances(to_matrix(trial["vector"]), np.asarray(trial["cell"]), centres)
+    shares = borders[rows, np.asarray(found["cell"])] / np.asarray(trial["radius"])[rows]
+    return float(np.clip(np.quantile(shares, recall), 0.01, 1))
+
+
 def _by_cells(
-    search: _Search, probes: DataFrame, candidates: DataFrame, count: int, width: int, reach: float
+    search: _Search, probes: DataFrame, candidates: DataFrame, width: int, recall: float
 ) -> DataFrame:
-    n_cells = max(2, min(count // ROWS_PER_CELL, BROADCAST_CAPACITY // width))
-    shard_rows = max(1, SHARD_CAPACITY // width)
+    count, shard_rows = candidates.count(), max(1, SHARD_CAPACITY // width)
+    # An exact search may send each probe to most cells, so it gets few and large ones.
+    cell_rows = math.ceil(shard_rows / 2) if recall == 1 else ROWS_PER_CELL
+    n_cells = max(2, min(count // cell_rows, BROADCAST_CAPACITY // width))
     # The centres only divide up the work, so a sample is enough to place them.
     sample = candidates.sample(min(1.0, _TRAINING_ROWS_PER_CELL * n_cells / count), seed=0)
     centres = probes.sparkSession.sparkContext.broadcast(learn_centres(sample, n_cells, quick=True))
@@ -129,12 +161,15 @@ def _by_cells(
     radii = (
         at_home.where(F.col("rank") == search.k)
         .groupBy(F.col("probe_id").alias("id"))
-        .agg((F.sqrt(2 * F.min("half_square") + 4 * TIE_WIDTH) * reach).alias("radius"))
+        .agg(F.sqrt(2 * F.min("half_square") + 4 * TIE_WIDTH).alias("radius"))
     )
     bounded = probes.join(radii, "id", "left").fillna({"radius": math.inf})
+    if recall < 1:
+        trial = bounded.orderBy(F.xxhash64("id")).limit(_TRIAL_PROBES).toArrow()
+        reach = _needed_reach(search, trial, candidates, centres.value, recall)
+        bounded = bounded.withColumn("radius", F.col("radius") * reach)
     elsewhere = search.within_cells(_in_reached_cells(bounded, centres), candidates, shard_rows)
-    found = at_home.unionByName(elsewhere)
-    return first_n(found, ["probe_id"], ["tie_group", "match_id"], search.k)
+    return search.merged(at_home.unionByName(elsewhere))
 
 
 def nearest(
@@ -143,17 +178,17 @@ def nearest(
     k: int,
     *,
     skip_self: bool = False,
-    reach: float = 1.0,
+    recall: float = 1.0,
 ) -> DataFrame:
     """The ``k`` nearest candidates of every probe. Both have an ``id`` and a finite ``vector``.
 
     Returns ``probe_id``, ``rank``, ``match_id`` and ``half_square``, half the squared distance,
     which for unit vectors is one minus the cosine. Values equal to nine places rank by id.
-    ``skip_self`` keeps a probe from matching its own id. The result is exact unless ``reach``
-    is below 1, which leaves out the cells that a probe's bound only just touches.
+    ``skip_self`` keeps a probe from matching its own id. The result is exact unless ``recall``
+    is below 1: a large search then does just enough to find that share of the true neighbours.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be at least 1, and recall above 0 and at most 1")
     search = _Search(k, skip_self)
     probes, candidates = (
         side.select("id", F.col("vector").cast("array<double>")) for side in (probes, candidates)
@@ -166,7 +201,9 @@ def nearest(
     if count == 0:
         pairs = probes.sparkSession.createDataFrame([], _PAIRS)
     elif count * width <= BROADCAST_CAPACITY:
-        pairs = search.by_broadcast(probes, candidates)
+        pairs = search.among_few(probes, candidates.toArrow())
+    elif probes.count() * width <= BROADCAST_CAPACITY:
+        pairs = search.for_few(probes.toArrow(), candidates)
     else:
-        pairs = _by_cells(search, probes, candidates, count, width, reach)
-    return pairs.drop("tie_group")
+        pairs = _by_cells(search, probes, candidates, width, recall)
+    return pairs.select("probe_id", "rank", "match_id", "half_square")

@@ -73,14 +73,14 @@ def similar_images_pretrained(
 
 
 def similar_images_approx(
-    spark: SparkSession, input_dir: str, *, k: int = 10, reach: float = 0.45
+    spark: SparkSession, input_dir: str, *, k: int = 10, recall: float = 0.98
 ) -> DataFrame:
     """Find about the most similar pictures for every picture in the collection.
 
-    A smaller ``reach``, down to 0, searches fewer cells of a large collection; 1 is exact.
+    In a large collection, ``recall`` is the share of the true neighbours to aim for.
     """
     files = _directions(usable_pictures(spark, input_dir))
-    matches = _as_cosines(nearest(files, files, k, skip_self=True, reach=reach), "file_id")
+    matches = _as_cosines(nearest(files, files, k, skip_self=True, recall=recall), "file_id")
     return matches.withColumn("cosine", F.round("cosine", 9))
 
 

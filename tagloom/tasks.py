@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tagloom.functions.distances import DISTANCES_AT_ONCE
 from tagloom.session import ship_package
 from tagloom.sources import storage
 
 _MIN_TASK_BYTES = 32 * 1024
 _TINY_BYTES = 4 * 1024 * 1024
 _FULL_TASK_BYTES = 128 * 1024 * 1024
-_DISTANCES_AT_ONCE = 500_000
 
 Batches = Iterator[pa.RecordBatch]
 RowFunction = Callable[..., tuple | None]
@@ -127,7 +127,7 @@ def map_rows_with(
 
 def tiles[T: (pa.Table, pa.RecordBatch)](rows: T, n_others: int) -> Iterator[T]:
     """Slices of rows that are short enough to hold their distances to ``n_others`` points."""
-    length = max(8, _DISTANCES_AT_ONCE // n_others)
+    length = max(8, DISTANCES_AT_ONCE // n_others)
     return (rows.slice(start, length) for start in range(0, rows.num_rows, length))
 
 

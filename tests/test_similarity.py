@@ -42,13 +42,18 @@ def test_search_by_cells_is_exact(spark, odd_vectors, no_broadcast, monkeypatch)
     assert_matches_sql(found, odd_vectors.dir, pictures_sql.SIMILAR_EMBEDDINGS)
 
 
+def test_few_probes_are_sent_to_many_candidates(spark, small_dir, no_broadcast):
+    found = similarity.similar_images(spark, small_dir)
+    assert_matches_sql(found, small_dir, pictures_sql.SIMILAR_IMAGES)
+
+
 def unit_features(input_dir) -> dict[int, np.ndarray]:
     rows = rows_of(load(input_dir, "image_files"), "file_id", "features")
     return {file_id: np.array(v) / np.linalg.norm(v) for file_id, v in rows if v and any(v)}
 
 
 @pytest.mark.parametrize("has_structure", [True, False])
-def test_shortened_reach_finds_nearly_all_neighbours(
+def test_approximate_search_comes_close_to_its_recall(
     spark, large_dir, tables, no_broadcast, has_structure
 ):
     noise = np.random.default_rng(0).normal(size=(2000, 32)).tolist()
