@@ -2,7 +2,6 @@
 
 import functools
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,7 @@ from tagloom.operators import taggers
 from tagloom.operators.iterations import GRAPH_SUFFIX, choose_versions, ready_models
 from tagloom.operators.pictures import is_readable, with_cell_means
 from tagloom.sources import storage
-from tagloom.sources.pictures import map_pictures_with
+from tagloom.sources.pictures import map_pictures
 
 _NETWORKS_PER_TASK = 16
 
@@ -83,9 +82,7 @@ def _load_network(uri: str, signature: GraphSignature) -> Callable[[Picture], tu
 def run_network(files: DataFrame, network: str, signature: GraphSignature) -> DataFrame:
     """Replace ``content`` by the flattened ``output`` of the ONNX file at ``network``."""
     uri = storage.qualified(files.sparkSession, network)
-    return map_pictures_with(
-        files, lambda: nullcontext(_load_network(uri, signature)), "output array<double>"
-    )
+    return map_pictures(files, lambda: _load_network(uri, signature), "output array<double>")
 
 
 def run_exported_graphs(files: DataFrame, model_dir: str, signature: GraphSignature) -> DataFrame:
@@ -95,12 +92,12 @@ def run_exported_graphs(files: DataFrame, model_dir: str, signature: GraphSignat
     """
     uri = storage.qualified(files.sparkSession, model_dir)
 
-    def open_measure():
+    def make_measure():
         @functools.lru_cache(_NETWORKS_PER_TASK)
         def network(iteration_id: int):
             return _load_network(f"{uri}/{iteration_id}{GRAPH_SUFFIX}", signature)
 
-        return nullcontext(lambda picture, version: (version, *network(version)(picture)))
+        return lambda picture, version: (version, *network(version)(picture))
 
     outputs = "iteration_id bigint, output array<double>"
-    return map_pictures_with(files, open_measure, outputs, inputs=["iteration_id"])
+    return map_pictures(files, make_measure, outputs, inputs=["iteration_id"])

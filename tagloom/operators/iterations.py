@@ -46,13 +46,13 @@ def choose_versions(iterations: DataFrame, iteration_id: int | None = None) -> D
     return newest_versions(iterations, wanted & is_ready())
 
 
-def ready_models(iterations: DataFrame) -> DataFrame:
+def ready_models(iterations: DataFrame, key: str = "iteration_id") -> DataFrame:
     """The ready versions as taggers. A class past the end of the label file has a null label."""
     names = F.coalesce("tag_names", stripped_lines(F.col("labels_txt")))
     labels = let(names, lambda lines: F.transform("weights", lambda _, at: F.get(lines, at)))
     activation = F.coalesce("activation", F.lit(SOFTMAX)).alias("activation")
     ready = iterations.where(is_ready())
-    return as_lookup(ready.select("iteration_id", labels.alias("labels"), "weights", activation))
+    return as_lookup(ready.select(key, labels.alias("labels"), "weights", activation))
 
 
 def as_new_versions(taggers: DataFrame, iterations: DataFrame, started_at: datetime) -> DataFrame:

@@ -19,7 +19,8 @@ MAX_INLINE_TERMS = 5_000
 def flag_listed(docs: DataFrame, key: str, lexicon: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Add, for each kind, a list ``is_<kind>`` that tells which ``tokens`` are terms of that kind.
 
-    Terms count in lower case and for their own ``language`` only. The key must be unique.
+    Terms count in lower case and for their own ``language`` only. Rows that share a key
+    must be copies.
     """
     terms = lexicon.where(F.col("kind").isin(*kinds)).select(
         "kind", "language", F.lower("term").alias("token")
@@ -52,10 +53,10 @@ def _flag_by_join(docs: DataFrame, key: str, terms: DataFrame, kinds: Sequence[s
         docs.select(key, "language", F.posexplode("tokens").alias("pos", "token"))
         .join(as_lookup(kinds_of_term), ["language", "token"], "left")
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("pos", *flags))).alias("flags"))
+        .agg(F.sort_array(F.collect_set(F.struct("pos", *flags))).alias("flags"))
     )
     no_flags = F.when(F.isnotnull("tokens"), F.array())
-    return docs.join(flagged, key, "left").select(
+    return docs.join(as_lookup(flagged), key, "left").select(
         *docs.columns,
         *(F.coalesce(F.col("flags")[kind], no_flags).alias(f"is_{kind}") for kind in kinds),
     )

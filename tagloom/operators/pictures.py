@@ -43,7 +43,7 @@ def edit_pictures(
             edited.tobytes() if keep_pixels else None,
         )
 
-    described = map_pictures(files, describe, _EDITED, decoder=decoder).withColumn(
+    described = map_pictures(files, lambda: describe, _EDITED, decoder=decoder).withColumn(
         "status", F.when(F.isnull("width"), status.INVALID_INPUT).otherwise(status.OK)
     )
     return described if keep_pixels else described.drop("pixels")
@@ -52,12 +52,11 @@ def edit_pictures(
 def with_cell_means(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """Replace ``content`` by the ``cell_means`` of its model input; null if it is unreadable."""
     prepare = pixels.ModelInput()
-    return map_pictures(
-        files,
-        lambda picture: (pixels.cell_means(prepare(picture)),),
-        "cell_means array<double>",
-        decoder=decoder,
-    )
+
+    def pool(picture: Picture) -> tuple:
+        return (pixels.cell_means(prepare(picture)),)
+
+    return map_pictures(files, lambda: pool, "cell_means array<double>", decoder=decoder)
 
 
 def is_readable() -> Column:

@@ -101,6 +101,8 @@ def _result_pages(
     matches = (
         images_of_sites(titled, searches, image_type)
         .withColumn("anchor", F.explode_outer("title_words"))
+        # Where the searches are too many to broadcast, this keeps most words out of the shuffle.
+        .join(as_lookup(searches.select("anchor").distinct()), "anchor", "left_semi")
         .join(searches, ["site", "anchor"])
         .where(F.size(F.array_except("terms", "title_words")) == 0)
         .select("search", "depth", "popularity", "image_id", "url")

@@ -20,10 +20,13 @@ from tagloom.tasks import drop_copies, spread
 _SKETCH_SHARES = 16
 
 
+def _texts(log: DataFrame, *columns: Column | str) -> DataFrame:
+    return log.select("doc_id", language_or_default("language").alias("language"), "text", *columns)
+
+
 def _once_each(log: DataFrame, *columns: Column | str) -> DataFrame:
     """Each post of a log once, with its id, language, text and the given columns."""
-    language = language_or_default("language").alias("language")
-    return drop_copies(log.select("doc_id", language, "text", *columns), "doc_id")
+    return drop_copies(_texts(log, *columns), "doc_id")
 
 
 def _posts(spark: SparkSession, input_dir: str, *columns: Column | str) -> DataFrame:
@@ -44,9 +47,10 @@ def sentiment_score(
 ) -> DataFrame:
     """Score and label each post by the word lists and publish the result as ``sentiment``."""
     lexicon = read_table(spark, input_dir, "lexicon")
-    scored = sentiment.with_sentiment(_posts(spark, input_dir), lexicon)
-    location = f"{output_folder(spark, output_dir)}/sentiment"
-    return stored.publish(scored.drop("language", "text"), location)
+    log = spread(_texts(read_table(spark, input_dir, "text_docs")))
+    # Copies are dropped after scoring, so that scores are shuffled and texts are not.
+    scores = sentiment.with_sentiment(log, lexicon).drop("language", "text").distinct()
+    return stored.publish(scores, f"{output_folder(spark, output_dir)}/sentiment")
 
 
 def _enriched(posts: DataFrame, lexicon: DataFrame) -> DataFrame:

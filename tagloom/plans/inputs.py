@@ -8,6 +8,7 @@ from tagloom.operators.pictures import is_readable, with_cell_means
 from tagloom.operators.taggers import with_tags
 from tagloom.operators.training_set import named_examples
 from tagloom.sources import stored
+from tagloom.sources.storage import materialize
 from tagloom.sources.tables import read_table
 from tagloom.tasks import spread
 
@@ -28,9 +29,12 @@ def picture_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def readable_pictures(catalog: DataFrame, contents: DataFrame) -> DataFrame:
-    """The catalog's files whose content is a complete picture, with its ``cell_means``."""
+    """The catalog's files whose content is a complete picture, with its ``cell_means``.
+
+    They are stored, so that each picture is decoded once however often it is used.
+    """
     pooled = with_cell_means(contents.select("file_id", "content"))
-    return catalog.join(pooled.where(is_readable()), "file_id")
+    return materialize(catalog.join(pooled.where(is_readable()), "file_id"), "pictures")
 
 
 def usable_pictures(spark: SparkSession, input_dir: str) -> DataFrame:

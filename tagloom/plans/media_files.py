@@ -49,8 +49,9 @@ def scan_images(
     spark: SparkSession, input_dir: str, *, picture_dir: str | None = None
 ) -> DataFrame:
     """Decode a folder of picture files as stored, with their format and EXIF orientation."""
-    contents = files.from_folder(read_table(spark, input_dir, "image_files"), picture_dir)
-    scanned = edit_pictures(contents.select("file_id", "content"), lambda picture: picture.pixels)
+    catalog = read_table(spark, input_dir, "image_files")
+    contents = files.from_folder(catalog, picture_dir, "file_id")
+    scanned = edit_pictures(contents, lambda picture: picture.pixels)
     return scanned.select("file_id", "status", "file_format", "orientation", *_RESULT)
 
 

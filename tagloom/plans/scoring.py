@@ -43,7 +43,8 @@ def classify_image_files(
     Results go to ``classifications``, and unreadable or unscored files, with their status, to
     ``rejected_classifications``.
     """
-    contents = files.from_folder(read_table(spark, input_dir, "image_files"), picture_dir)
+    catalog = read_table(spark, input_dir, "image_files")
+    contents = files.from_folder(catalog, picture_dir, "file_id", "project")
     output_dir = output_folder(spark, output_dir)
     versions = current_versions(spark, input_dir, output_dir)
     labelled = inference.classify(contents, versions, iteration_id)

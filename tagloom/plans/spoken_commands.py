@@ -22,7 +22,8 @@ WORD_MODEL = "word_spectra"
 
 
 def _from_folder(spark: SparkSession, input_dir: str, clip_dir: str | None) -> DataFrame:
-    return files.from_folder(read_table(spark, input_dir, "audio_clips"), clip_dir)
+    catalog = read_table(spark, input_dir, "audio_clips")
+    return files.from_folder(catalog, clip_dir, "clip_id", "transcript", "modified_at")
 
 
 def _sounds(clips: DataFrame, before: datetime) -> DataFrame:

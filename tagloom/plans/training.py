@@ -30,7 +30,7 @@ def _with_pixels(catalog: DataFrame, is_example: str, input_dir: str) -> DataFra
     catalog = materialize(catalog, "catalog")
     projects = as_lookup(catalog.where(is_example).select("project").distinct())
     contents = picture_contents(catalog.sparkSession, input_dir, "project")
-    return readable_pictures(catalog, contents.join(projects, "project"))
+    return readable_pictures(catalog, contents.join(projects, "project", "left_semi"))
 
 
 def _train_and_predict(
@@ -51,11 +51,8 @@ def _train_and_predict(
     known = current_versions(spark, input_dir, output_dir)
     new = iterations.as_new_versions(trained, known, started_at)
     saved = publish_versions(iterations.with_defaults(known.unionByName(new), new), output_dir)
-    models = (
-        iterations.choose_versions(saved)
-        .join(trained, "project", "left_semi")
-        .join(iterations.ready_models(saved), "iteration_id")
-    )
+    defaults = saved.where("is_default").join(trained, "project", "left_semi")
+    models = iterations.ready_models(defaults, key="project")
     return taggers.tag_probabilities(files, models, "cell_means").select(
         "file_id", "tag_name", "project", "is_example", "probability"
     )

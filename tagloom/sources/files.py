@@ -101,8 +101,8 @@ def read_files(paths: DataFrame, folder: str) -> DataFrame:
     return map_rows_with(paths, ["path"], open_reader, "content binary", rows_at_once=16)
 
 
-def from_folder(catalog: DataFrame, folder: str | None) -> DataFrame:
-    """A catalog's rows with the ``content`` of the files that lie at their ``path`` in a folder.
+def from_folder(catalog: DataFrame, folder: str | None, *columns: str) -> DataFrame:
+    """Some columns of a catalog, with the ``content`` found at each row's ``path`` in a folder.
 
     Without a folder, the contents that the catalog itself holds are unpacked into one first.
     """
@@ -110,7 +110,7 @@ def from_folder(catalog: DataFrame, folder: str | None) -> DataFrame:
         folder = unpack(catalog, "files")
     elif not storage.exists(catalog.sparkSession, folder):
         raise FileNotFoundError(folder)
-    return read_files(spread(catalog.drop("content")), folder)
+    return read_files(spread(catalog.select(*columns, "path")), folder)
 
 
 def _children(uri: str, folder: str) -> Iterator[tuple[str, bool, int | None, int]]:

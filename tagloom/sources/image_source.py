@@ -1,0 +1,131 @@
+"""Decoding a column of picture files with Spark's ``image`` source, which reads only files.
+
+Tasks copy the contents to scratch space, and the source scans them there a bounded number at a
+time, because Spark lists all files of a scan in one process.
+"""
+
+import base64
+import functools
+import itertools
+import json
+import math
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tagloom.functions.picture_headers import read_header
+from tagloom.functions.pixels import Picture
+from tagloom.sources import storage, stored
+from tagloom.tasks import Batches, map_batches
+
+# Bounds on the copies in one scratch folder, and on those that Spark lists for one scan.
+FILES_PER_FOLDER = 5_000
+FILES_PER_SCAN = 500_000
+
+_FILES_PER_TASK = 1_000
+_BYTES_PER_TASK = 16 * 1024 * 1024
+_MAX_LANES = 32
+_MAX_NAME_LENGTH = 240
+
+
+def _write_copies(uri: str, rows: Iterator[tuple[pa.Scalar, pa.Scalar]]) -> dict:
+    """Fill a new folder with the given contents, and return its name and size."""
+    system, root = storage.open_location(uri)
+    folder, n_files, n_bytes = uuid.uuid4().hex, 0, 0
+    system.create_dir(f"{root}/{folder}")
+    for n_files, (others, stored_content) in enumerate(rows, start=1):
+        content = stored_content.as_py()
+        header = read_header(content)
+        note = json.dumps([*(header or (None, None)), *others.as_py()], separators=(",", ":"))
+        name = f"{n_files}.{base64.urlsafe_b64encode(note.encode()).decode()}"
+        if len(name) > _MAX_NAME_LENGTH:
+            raise ValueError(f"pass only short ids along with pictures, not {note}")
+        with system.open_output_stream(f"{root}/{folder}/{name}", compression=None) as stream:
+            # The image source skips empty files, so unreadable ones leave a stub.
+            n_bytes += stream.write(content if header else b"?")
+    return {"name": folder, "n_files": n_files, "n_bytes": n_bytes}
+
+
+def _copy_to_scratch(files: DataFrame, uri: str, folder_size: int) -> list[Row]:
+    """Write each content as a file whose name spells out its header and its row's other columns.
+
+    The names make a join unnecessary. Every task attempt fills folders of its own and only
+    those of successful attempts are returned, so a retry cannot repeat or cut off a picture.
+    """
+
+    def copy(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in zip(batch["others"], batch["content"]))
+        for first in rows:
+            share = itertools.chain([first], itertools.islice(rows, folder_size - 1))
+            yield pa.RecordBatch.from_pylist([_write_copies(uri, share)])
+
+    others = F.array(*(F.col(name).cast("string") for name in files.drop("content").columns))
+    rows = files.select(others.cast("array<string>").alias("others"), "content")
+    return map_batches(rows, copy, "name string, n_files bigint, n_bytes bigint").collect()
+
+
+def _scans(folders: Sequence[Row]) -> Iterator[list[Row]]:
+    """The folders in groups of about `FILES_PER_SCAN` files."""
+    totals = itertools.accumulate(folder.n_files for folder in folders)
+    for _, group in itertools.groupby(zip(totals, folders), lambda item: item[0] // FILES_PER_SCAN):
+        yield [folder for _, folder in group]
+
+
+def _scan(spark: SparkSession, uri: str, folders: Sequence[Row]) -> DataFrame:
+    """The decoded pictures of some folders, in tasks of similar weight.
+
+    Left alone, Spark would start a task for every few dozen files and give the largest files
+    all to the first. Scanning in separate lanes deals those out.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    n_lanes = min(len(folders), cores, _MAX_LANES)
+    lanes = []
+    for lane in (folders[start::n_lanes] for start in range(n_lanes)):
+        weight = sum(f.n_files / _FILES_PER_TASK + f.n_bytes / _BYTES_PER_TASK for f in lane)
+        images = spark.read.format("image").load([f"{uri}/{folder.name}" for folder in lane])
+        # At least two tasks each, because a union of single partitions becomes one partition.
+        lanes.append(images.coalesce(math.ceil(max(weight, cores / n_lanes, 2))))
+    return functools.reduce(DataFrame.union, lanes)
+
+
+def _restore_rows(images: DataFrame, others: StructType) -> DataFrame:
+    """Read back from each picture's name what `_copy_to_scratch` spelled out there."""
+    encoded = F.translate(F.substring_index("image.origin", ".", -1), "-_", "+/")
+    note = F.from_json(F.unbase64(encoded).cast("string"), "array<string>")
+    image = (
+        F.col("image")
+        .withField("file_format", F.get("note", 0))
+        .withField("orientation", F.get("note", 1).cast("int"))
+    )
+    columns = (F.get("note", at).cast(f.dataType).alias(f.name) for at, f in enumerate(others, 2))
+    return images.withColumn("note", note).select(*columns, image.alias("image"))
+
+
+def to_picture(image: dict) -> Picture | None:
+    """The picture in a value of the ``image`` column; None if its file was unreadable."""
+    if image["width"] < 1:
+        return None
+    channels = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+    bgr = channels.repeat(3, axis=2) if image["nChannels"] == 1 else channels[:, :, :3]
+    return Picture(bgr, image["file_format"], image["orientation"])
+
+
+def decode_and_reduce(
+    files: DataFrame, reduce: Callable[[DataFrame], DataFrame], schema: StructType
+) -> DataFrame:
+    """Replace ``content`` by a decoded ``image``, and store what ``reduce`` makes of those rows.
+
+    The copies are removed before this returns.
+    """
+    spark, others = files.sparkSession, files.drop("content").schema
+    results = storage.scratch_folder(spark, "reduced")
+    with storage.temporary_folder(spark, "pictures") as uri:
+        for folders in _scans(_copy_to_scratch(files, uri, FILES_PER_FOLDER)):
+            images = _restore_rows(_scan(spark, uri, folders), others)
+            reduce(images).write.mode("append").parquet(results)
+    return stored.read_or_empty(spark, results, schema)

@@ -5,44 +5,26 @@ ways to get them:
 
 * with a `Decoder` (Pillow, if it is installed) each task decodes its own rows. This is a lazy,
   map-only step and the one to use for large tables;
-* without one, tasks copy the files to scratch space and Spark's ``image`` source, which reads
-  only files, decodes them there. This needs no further library but runs at once.
+* without one, `image_source` has Spark decode them. This needs no further library, but it runs
+  at once and writes a scratch file for every picture.
 """
 
-import base64
-import functools
 import importlib.util
 import io
-import itertools
-import json
-import math
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tagloom.functions.picture_headers import read_header
 from tagloom.functions.pixels import Picture, swap_channels
-from tagloom.sources import storage, stored
-from tagloom.tasks import Batches, RowFunction, map_batches, map_rows_with
+from tagloom.sources import image_source
+from tagloom.tasks import RowFunction, map_rows_with
 
 # Turns a complete file into height x width x 3 RGB bytes, or gives None if it cannot.
 Decoder = Callable[[bytes], np.ndarray | None]
-OpenMeasure = Callable[[], AbstractContextManager[RowFunction]]
-
-# Bounds on the copies in one scratch folder, and on those that Spark lists for one scan.
-FILES_PER_FOLDER = 5_000
-FILES_PER_SCAN = 500_000
-
-_FILES_PER_TASK = 1_000
-_BYTES_PER_TASK = 16 * 1024 * 1024
-_MAX_LANES = 32
-_MAX_NAME_LENGTH = 240
 
 
 def decode_with_pillow(content: bytes) -> np.ndarray | None:
@@ -61,150 +43,39 @@ def default_decoder() -> Decoder | None:
 
 def map_pictures(
     files: DataFrame,
-    measure: RowFunction,
+    make_measure: Callable[[], RowFunction],
     outputs: str,
     inputs: Sequence[str] = (),
     decoder: Decoder | None = None,
 ) -> DataFrame:
     """Replace ``content`` and ``inputs`` by the ``outputs`` of ``measure(picture, *inputs)``.
 
-    The outputs are null unless the content is a complete JPEG, PNG or BMP. Other columns pass
-    through; keep them and the inputs to a few ids, as they may have to fit in a file name.
+    Each task makes its own measure, which may thus hold a model. The outputs are null unless the
+    content is a complete JPEG, PNG or BMP. Other columns pass through; keep them and the inputs
+    to a few ids, as they may have to fit in a file name.
     """
-    return map_pictures_with(files, lambda: nullcontext(measure), outputs, inputs, decoder)
-
-
-def map_pictures_with(
-    files: DataFrame,
-    open_measure: OpenMeasure,
-    outputs: str,
-    inputs: Sequence[str] = (),
-    decoder: Decoder | None = None,
-) -> DataFrame:
-    """`map_pictures` for a measure that holds a model, opened once per task."""
     decoder = decoder or default_decoder()
-    if decoder is None:
-        return _measure_through_image_source(files, open_measure, outputs, inputs)
-
-    def decode(content: bytes | None) -> Picture | None:
-        header = read_header(content)
-        rgb = decoder(content) if header else None
-        return None if rgb is None else Picture(swap_channels(rgb), *header)
-
-    return _measure(files, "content", decode, open_measure, outputs, inputs)
 
+    def measured(rows: DataFrame, column: str, to_picture: Callable) -> DataFrame:
+        def open_function():
+            measure = make_measure()
 
-def _measure(
-    rows: DataFrame,
-    column: str,
-    to_picture: Callable[..., Picture | None],
-    open_measure: OpenMeasure,
-    outputs: str,
-    inputs: Sequence[str],
-) -> DataFrame:
-    @contextmanager
-    def open_function():
-        with open_measure() as measure:
-
-            def measure_row(source, *values):
+            def measure_row(source, *values) -> tuple | None:
                 picture = to_picture(source)
                 return None if picture is None else measure(picture, *values)
 
-            yield measure_row
+            return nullcontext(measure_row)
 
-    return map_rows_with(rows, [column, *inputs], open_function, outputs, rows_at_once=32)
+        return map_rows_with(rows, [column, *inputs], open_function, outputs, rows_at_once=32)
 
-
-def _write_copies(uri: str, rows: Iterator[tuple[pa.Scalar, pa.Scalar]]) -> dict:
-    """Fill a new folder with the given contents, and return its name and size."""
-    system, root = storage.open_location(uri)
-    folder, n_files, n_bytes = uuid.uuid4().hex, 0, 0
-    system.create_dir(f"{root}/{folder}")
-    for n_files, (others, stored_content) in enumerate(rows, start=1):
-        content = stored_content.as_py()
+    def decode(content: bytes | None) -> Picture | None:
         header = read_header(content)
-        note = json.dumps([*(header or (None, None)), *others.as_py()], separators=(",", ":"))
-        name = f"{n_files}.{base64.urlsafe_b64encode(note.encode()).decode()}"
-        if len(name) > _MAX_NAME_LENGTH:
-            raise ValueError(f"pass only short ids along with pictures, not {note}")
-        with system.open_output_stream(f"{root}/{folder}/{name}", compression=None) as stream:
-            # The image source skips empty files, so unreadable ones leave a stub.
-            n_bytes += stream.write(content if header else b"?")
-    return {"name": folder, "n_files": n_files, "n_bytes": n_bytes}
-
-
-def _copy_to_scratch(files: DataFrame, uri: str, folder_size: int) -> list[Row]:
-    """Write each content as a file whose name spells out its header and its row's other columns.
-
-    The names make a join unnecessary. Every task attempt fills folders of its own and only
-    those of successful attempts are returned, so a retry cannot repeat or cut off a picture.
-    """
-
-    def copy(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in zip(batch["others"], batch["content"]))
-        for first in rows:
-            share = itertools.chain([first], itertools.islice(rows, folder_size - 1))
-            yield pa.RecordBatch.from_pylist([_write_copies(uri, share)])
-
-    others = F.array(*(F.col(name).cast("string") for name in files.drop("content").columns))
-    rows = files.select(others.cast("array<string>").alias("others"), "content")
-    return map_batches(rows, copy, "name string, n_files bigint, n_bytes bigint").collect()
-
-
-def _scans(folders: Sequence[Row]) -> Iterator[list[Row]]:
-    """The folders in groups of about `FILES_PER_SCAN` files."""
-    totals = itertools.accumulate(folder.n_files for folder in folders)
-    for _, group in itertools.groupby(zip(totals, folders), lambda item: item[0] // FILES_PER_SCAN):
-        yield [folder for _, folder in group]
-
-
-def _scan(spark: SparkSession, uri: str, folders: Sequence[Row]) -> DataFrame:
-    """The decoded pictures of some folders, in tasks of similar weight.
+        rgb = decoder(content) if header else None
+        return None if rgb is None else Picture(swap_channels(rgb), *header)
 
-    Left alone, Spark would start a task for every few dozen files and give the largest files
-    all to the first. Scanning in separate lanes deals those out.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    n_lanes = min(len(folders), cores, _MAX_LANES)
-    lanes = []
-    for lane in (folders[start::n_lanes] for start in range(n_lanes)):
-        weight = sum(f.n_files / _FILES_PER_TASK + f.n_bytes / _BYTES_PER_TASK for f in lane)
-        images = spark.read.format("image").load([f"{uri}/{folder.name}" for folder in lane])
-        # At least two tasks each, because a union of single partitions becomes one partition.
-        lanes.append(images.coalesce(math.ceil(max(weight, cores / n_lanes, 2))))
-    return functools.reduce(DataFrame.union, lanes)
-
-
-def _restore_rows(images: DataFrame, others: StructType) -> DataFrame:
-    """Read back from each picture's name what `_copy_to_scratch` spelled out there."""
-    encoded = F.translate(F.substring_index("image.origin", ".", -1), "-_", "+/")
-    note = F.from_json(F.unbase64(encoded).cast("string"), "array<string>")
-    image = (
-        F.col("image")
-        .withField("file_format", F.get("note", 0))
-        .withField("orientation", F.get("note", 1).cast("int"))
+    if decoder is not None:
+        return measured(files, "content", decode)
+    fields = files.drop("content", *inputs).schema.fields + StructType.fromDDL(outputs).fields
+    return image_source.decode_and_reduce(
+        files, lambda images: measured(images, "image", image_source.to_picture), StructType(fields)
     )
-    columns = (F.get("note", at).cast(f.dataType).alias(f.name) for at, f in enumerate(others, 2))
-    return images.withColumn("note", note).select(*columns, image.alias("image"))
-
-
-def _from_image_struct(image: dict) -> Picture | None:
-    if image["width"] < 1:
-        return None
-    channels = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-    bgr = channels.repeat(3, axis=2) if image["nChannels"] == 1 else channels[:, :, :3]
-    return Picture(bgr, image["file_format"], image["orientation"])
-
-
-def _measure_through_image_source(
-    files: DataFrame, open_measure: OpenMeasure, outputs: str, inputs: Sequence[str]
-) -> DataFrame:
-    spark, others = files.sparkSession, files.drop("content")
-    results = storage.scratch_folder(spark, "measured")
-    with storage.temporary_folder(spark, "pictures") as uri:
-        for folders in _scans(_copy_to_scratch(files, uri, FILES_PER_FOLDER)):
-            images = _restore_rows(_scan(spark, uri, folders), others.schema)
-            measured = _measure(images, "image", _from_image_struct, open_measure, outputs, inputs)
-            measured.write.mode("append").parquet(results)
-    fields = others.drop(*inputs).schema.fields + StructType.fromDDL(outputs).fields
-    return stored.read_or_empty(spark, results, StructType(fields))

@@ -70,6 +70,8 @@ def test_long_word_lists_are_joined_with_the_same_result(spark, posts, monkeypat
     monkeypatch.setattr(lexicon, "MAX_INLINE_TERMS", 1)
     enriched = documents.enrich_documents(spark, posts.dir, backfill_before=None)
     assert_matches_sql(enriched, posts.dir, documents_sql.ENRICH_DOCUMENTS)
+    scores = documents.sentiment_score(spark, posts.dir)
+    assert_matches_sql(scores, posts.dir, documents_sql.SENTIMENT_SCORE)
 
 
 def test_frequent_phrases_are_all_found(spark, large_dir):

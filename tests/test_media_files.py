@@ -16,7 +16,7 @@ from tagloom.functions import pixels
 from tagloom.functions.picture_headers import read_header
 from tagloom.operators.pictures import edit_pictures
 from tagloom.plans import media_files, pictures_sql
-from tagloom.sources import files, pictures, stored
+from tagloom.sources import files, image_source, pictures, stored
 from tests import media
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, session_settings
 
@@ -93,8 +93,8 @@ def test_edits_agree_with_plain_versions(spark, gallery, name):
 
 
 def test_scan_reads_formats_and_raw_orientations_in_several_passes(spark, gallery, monkeypatch):
-    monkeypatch.setattr(pictures, "FILES_PER_FOLDER", 3)
-    monkeypatch.setattr(pictures, "FILES_PER_SCAN", 10)
+    monkeypatch.setattr(image_source, "FILES_PER_FOLDER", 3)
+    monkeypatch.setattr(image_source, "FILES_PER_SCAN", 10)
     scanned = media_files.scan_images(spark, gallery.dir)
     assert_edited(scanned, lambda bgr, _: bgr)
     headers = [row[1:] for row in rows_of(scanned, "file_id", "file_format", "orientation")]
