@@ -61,7 +61,7 @@ class Segmenter:
     frame: float = 0.004
     min_pause: float = 0.004
     min_word: float = 0.016
-    # A frame is sound if it reaches this share of the way from the quietest to the loudest.
+    # A frame is sound if it reaches this share of the way from the background to the loudest.
     loudness: float = 0.4
 
     def word_spectra(self, clip: Clip) -> list[np.ndarray]:
@@ -73,7 +73,9 @@ class Segmenter:
         samples = samples - np.median(samples, axis=0)
         frames = samples[: len(samples) // size * size].reshape(-1, size * clip.channels)
         levels = np.sqrt((frames**2).mean(axis=1))
-        loud = np.flatnonzero(levels > levels.min() + self.loudness * np.ptp(levels))
+        # In a clip without any pause, even the quietest frame is sound and not background.
+        background = min(levels.min(), levels.max() / 4)
+        loud = np.flatnonzero(levels > background + self.loudness * (levels.max() - background))
         pauses = np.flatnonzero(np.diff(loud) > max(1, round(self.min_pause / self.frame)))
         return [
             _spectrum(samples[run[0] * size : (run[-1] + 1) * size], clip.sample_rate)

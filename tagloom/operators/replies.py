@@ -46,16 +46,21 @@ def reply_status() -> Column:
     )
 
 
+def _answered(responses: DataFrame, service: str) -> DataFrame:
+    is_answer = (F.col("service") == service) & (F.col("status_code") == status.HTTP_OK)
+    return drop_copies(responses.where(is_answer), "response_id")
+
+
 def parse_replies(responses: DataFrame, service: str) -> DataFrame:
-    """A service's successful replies, once each, with ``is_readable`` and the parsed ``reply``.
+    """A service's successful and readable replies, once each, with the parsed ``reply``."""
+    readable = _answered(responses, service).where(is_json_object(F.col("content")))
+    return readable.withColumn("reply", _reply(service))
 
-    ``reply`` is null where the body is not one JSON object.
-    """
-    answered = responses.where(
-        (F.col("service") == service) & (F.col("status_code") == status.HTTP_OK)
-    )
+
+def check_and_parse_replies(responses: DataFrame, service: str) -> DataFrame:
+    """`parse_replies` that keeps the unreadable ones, with ``is_readable`` false and no reply."""
     return (
-        drop_copies(answered, "response_id")
+        _answered(responses, service)
         .withColumn("is_readable", is_json_object(F.col("content")))
         .withColumn("reply", F.when(F.col("is_readable"), _reply(service)))
     )

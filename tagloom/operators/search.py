@@ -134,6 +134,8 @@ def search_pages(
     pages = _result_pages(keyed, catalog, image_type, max_pages)
     return (
         page_requests(keyed, max_pages)
+        # Spark does not reckon with a query's many pages, and would broadcast the requests.
+        .hint("merge")
         .join(pages, ["search", "page_offset"], "left" if keep_empty else "inner")
         .select(*queries.columns, "page_offset", F.coalesce("hits", F.array()).alias("hits"))
     )

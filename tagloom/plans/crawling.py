@@ -1,5 +1,6 @@
 """Fetching listing pages and media, and extracting links from pages."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,13 +67,23 @@ def fetch_live_urls(
     policy: web.FetchPolicy = web.FetchPolicy(),
     transport: web.Transport = web.http_transport,
 ) -> DataFrame:
-    """Fetch the listing pages from the web and store status and bytes as ``fetched_pages``."""
-    requests = _listing_requests(spark, input_dir)
-    fetched = stored.publish(
-        web.fetch(requests, headers, policy, transport),
-        f"{output_folder(spark, output_dir)}/fetched_pages",
+    """Fetch the listing pages from the web and add status and bytes to a crawl log.
+
+    The log is ``http_responses.parquet`` in the output folder, ready to be the input of the
+    jobs that scrape pages. The result reports on this run's requests.
+    """
+    requests, crawl_id = _listing_requests(spark, input_dir), uuid.uuid4().hex
+    visits = web.fetch(requests, headers, policy, transport).withColumns(
+        {
+            "crawl_id": F.lit(crawl_id),
+            "response_id": F.xxhash64("url", F.lit(crawl_id)),
+            "service": F.lit(crawl.PAGE_SERVICE),
+        }
+    )
+    log = stored.append(visits, f"{output_folder(spark, output_dir)}/http_responses.parquet")
+    answers = log.where(F.col("crawl_id") == crawl_id).select(
+        "url", "status_code", _n_bytes(), _sha256(), "n_attempts"
     )
-    answers = fetched.select("url", "status_code", _n_bytes(), _sha256(), "n_attempts")
     return _outcomes(requests, answers)
 
 

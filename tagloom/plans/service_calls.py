@@ -28,8 +28,9 @@ def _reply_documents(
     spark: SparkSession, input_dir: str, output_dir: str | None, service: str
 ) -> DataFrame:
     """One row per document in a text service's replies. Unreadable replies are set aside."""
+    responses = read_table(spark, input_dir, "http_responses")
     parsed = materialize(
-        _parsed(spark, input_dir, service).select(
+        replies.check_and_parse_replies(responses, service).select(
             "response_id",
             "is_readable",
             "reply",
@@ -105,29 +106,21 @@ def sentiment_label(
 
 def parse_intent_replies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read the top-scoring intent from each intent reply."""
-    return (
-        _parsed(spark, input_dir, "intent")
-        .where("is_readable")
-        .select(
-            "response_id",
-            F.col("reply.query").alias("command"),
-            F.col("reply.topScoringIntent.intent").alias("top_intent"),
-            "reply.topScoringIntent.score",
-        )
+    return _parsed(spark, input_dir, "intent").select(
+        "response_id",
+        F.col("reply.query").alias("command"),
+        F.col("reply.topScoringIntent.intent").alias("top_intent"),
+        "reply.topScoringIntent.score",
     )
 
 
 def parse_speech_replies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read the transcript from each speech reply, telling unclear audio from success."""
     is_heard = F.col("reply.RecognitionStatus").eqNullSafe(replies.SPEECH_HEARD)
-    return (
-        _parsed(spark, input_dir, "speech")
-        .where("is_readable")
-        .select(
-            "response_id",
-            F.when(is_heard, status.OK).otherwise(status.UNRECOGNIZED).alias("status"),
-            F.when(is_heard, F.col("reply.DisplayText")).alias("transcript"),
-        )
+    return _parsed(spark, input_dir, "speech").select(
+        "response_id",
+        F.when(is_heard, status.OK).otherwise(status.UNRECOGNIZED).alias("status"),
+        F.when(is_heard, F.col("reply.DisplayText")).alias("transcript"),
     )
 
 
@@ -154,7 +147,7 @@ def _model_outputs(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     return (
         _parsed(spark, input_dir, "edge")
-        .select("response_id", "iteration_id", "is_readable", F.col("reply.loss").alias("output"))
+        .select("response_id", "iteration_id", F.col("reply.loss").alias("output"))
         .join(labels, "iteration_id", "left")
     )
 
@@ -163,12 +156,13 @@ def label_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pair each probability that an exported model reported with its label."""
     return (
         _model_outputs(spark, input_dir)
-        .select("response_id", "labels", F.posexplode("output").alias("label_idx", "probability"))
+        .select("response_id", "labels", F.posexplode_outer("output").alias("label_idx", "value"))
+        .where(F.isnotnull("label_idx"))
         .select(
             "response_id",
             "label_idx",
             F.get("labels", "label_idx").alias("label"),
-            scores.round_score(F.col("probability")).alias("probability"),
+            scores.round_score(F.col("value")).alias("probability"),
         )
     )
 
@@ -177,7 +171,6 @@ def top_label(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pick the most probable label from each output vector of an exported model."""
     return (
         _model_outputs(spark, input_dir)
-        .where("is_readable")
         .withColumn("label_idx", scores.best_index(F.col("output")))
         .select(
             "response_id",
@@ -196,7 +189,7 @@ def approx_score_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
         _parsed(spark, input_dir, "sentiment")
         .select(
             utc_week("fetched_at").alias("week_start"),
-            F.explode("reply.documents.score").alias("score"),
+            F.explode_outer("reply.documents.score").alias("score"),
         )
         .where(F.isnotnull("score"))
         .groupBy("week_start")

@@ -32,7 +32,8 @@ def parallelism(spark: SparkSession) -> int:
 def _few_input_bytes(rows: DataFrame) -> float:
     """The size of the files behind some rows; infinity if they outnumber the cores."""
     spark = rows.sparkSession
-    files = [] if rows.isStreaming else rows.inputFiles()
+    # The list stays in the JVM, as it may be long; the public call would copy it name by name.
+    files = [] if rows.isStreaming else rows._jdf.inputFiles()
     if not 0 < len(files) <= spark.sparkContext.defaultParallelism:
         return math.inf
     return sum(storage.size_in_bytes(spark, unquote(file)) for file in files)

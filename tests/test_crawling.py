@@ -90,7 +90,7 @@ def test_media_lands_once_and_follows_newer_downloads(spark, tables, output_dir)
     assert rows_of(stored.read_published(spark, f"{output_dir}/failed_media"), "url") == [("h/c/",)]
 
 
-def test_live_fetch_retries_only_what_may_get_better(spark, tables, output_dir):
+def test_live_fetch_retries_only_what_may_get_better(spark, tables):
     @contextmanager
     def made_up_site():
         visited = set()
@@ -112,8 +112,8 @@ def test_live_fetch_retries_only_what_may_get_better(spark, tables, output_dir):
     tables.add("listing_paths", "listing_id path", *enumerate(paths), base_url="s")
     report = crawling.fetch_live_urls(
         spark,
-        tables.dir,
-        output_dir,
+        input_dir=tables.dir,
+        output_dir=tables.dir,
         headers={"Accept": "x"},
         policy=web.FetchPolicy(timeout_seconds=2, max_attempts=4, backoff_seconds=0),
         transport=made_up_site,
@@ -127,7 +127,9 @@ def test_live_fetch_retries_only_what_may_get_better(spark, tables, output_dir):
         (5, None, 1, False),
     ]
     assert set(rows_of(report.where("is_ok"), "sha256")) == {(hashlib.sha256(b"x 2").hexdigest(),)}
-    assert stored.read_published(spark, f"{output_dir}/fetched_pages").count() == 5
+    assert len(load(tables.dir, "http_responses")) == 5
+    from_log = crawling.fetch_urls(spark, tables.dir)
+    assert rows_of(from_log.drop("n_attempts")) == rows_of(report.drop("n_attempts"))
 
 
 def test_http_transport_sends_headers_and_timeout(monkeypatch):

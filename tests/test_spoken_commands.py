@@ -50,7 +50,7 @@ def test_new_sentences_are_heard_and_noise_is_rejected(spark, tables, output_dir
     later = [
         wav(np.pad(spoken("fan on", 16000, pitch=1.02, volume=0.02), (0, 50_000)), 16000),
         wav(opposed, 11025, 1),
-        wav(spoken("fan")),
+        wav(spoken("fan")[:480]),
         *(wav(samples) for samples in ([], [0.5] * 900, hiss, np.pad(hiss[:500], 500))),
         BROKEN[2],
     ]
