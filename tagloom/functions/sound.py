@@ -3,6 +3,7 @@
 import io
 import struct
 import wave
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,6 +12,9 @@ import numpy as np
 # Spectra are sampled at these frequencies in Hz, evenly spaced in pitch within telephone range.
 _BAND_CENTRES = np.geomspace(200, 3800, 64)
 
+# A sound is a word if the cosine of their spectra reaches this; noise stays well below.
+MIN_SIMILARITY = 0.8
+
 
 class Clip(NamedTuple):
     sample_rate: int
@@ -82,3 +86,17 @@ class Segmenter:
             for run in np.split(loud, pauses + 1)
             if len(run) >= max(1, round(self.min_word / self.frame))
         ]
+
+
+class WordMatcher:
+    """A recogniser that takes each sound of a clip for the word with the closest spectrum."""
+
+    def __init__(self, spectra: Mapping[str, Sequence[float]], segmenter: Segmenter = Segmenter()):
+        self._words = sorted(spectra)
+        self._spectra = np.array([spectra[word] for word in self._words])
+        self._segmenter = segmenter
+
+    def __call__(self, clip: Clip) -> str:
+        sounds = self._segmenter.word_spectra(clip) if self._words else []
+        fits = (self._spectra @ sound for sound in sounds)
+        return " ".join(self._words[fit.argmax()] for fit in fits if fit.max() >= MIN_SIMILARITY)

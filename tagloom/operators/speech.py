@@ -14,25 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import status
-from tagloom.functions.sound import Clip, Segmenter, read_clip
+from tagloom.functions.sound import MIN_SIMILARITY, Clip, Segmenter, WordMatcher, read_clip
 from tagloom.functions.text import words
 from tagloom.functions.vectors import unit
+from tagloom.operators import neighbours
 from tagloom.operators.clustering import mean_vectors
-from tagloom.operators.neighbours import nearest
 from tagloom.sources.storage import materialize
-from tagloom.tasks import map_rows, map_rows_with
+from tagloom.tasks import collect_at_most, map_rows, map_rows_with
 
 # Gives a clip's text, or nothing if it hears no speech. It may raise if it fails.
 Recogniser = Callable[[Clip], str | None]
 
-# A sound is a word if the cosine of their spectra reaches this; noise stays well below.
-MIN_SIMILARITY = 0.8
+# A vocabulary up to this size, about 10 MB, is sent to the tasks that hold the clips.
+MAX_BROADCAST_WORDS = 20_000
 
 
 def describe_clips(clips: DataFrame) -> DataFrame:
     """Replace ``content`` by a ``status`` and the clip's format, length, checksum and peak."""
 
-    def describe(content: bytes | None) -> tuple:
+    def describe(content: bytes | None) -> tuple | None:
         clip = read_clip(content)
         if clip is None:
             return None
@@ -45,42 +45,46 @@ def describe_clips(clips: DataFrame) -> DataFrame:
     return map_rows(clips, ["content"], describe, outputs).fillna({"status": status.INVALID_INPUT})
 
 
-def split_sounds(clips: DataFrame, segmenter: Segmenter = Segmenter()) -> DataFrame:
-    """One row per stretch of sound, with its ``pos`` among the clip's ``n_sounds``.
-
-    Each has an ``id`` and its spectrum as ``vector``. A clip without sounds keeps one row, in
-    which ``n_sounds`` is null if it is unreadable. The rows are stored, as decoding is costly.
-    """
+def _with_spectra(clips: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """Replace ``content`` by the ``spectra`` of its stretches of sound; null if unreadable."""
 
     def spectra(content: bytes | None) -> tuple | None:
         clip = read_clip(content)
-        return clip and (segmenter.word_spectra(clip),)
-
-    sounds = (
-        map_rows(clips, ["content"], spectra, "spectra array<array<double>>")
-        .withColumn("n_sounds", F.array_size("spectra"))
-        .select("*", F.posexplode_outer("spectra").alias("pos", "vector"))
-        .drop("spectra")
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    return materialize(sounds, "sounds")
+        return None if clip is None else (segmenter.word_spectra(clip),)
+
+    return map_rows(clips, ["content"], spectra, "spectra array<array<double>>")
+
 
+def learn_words(clips: DataFrame, segmenter: Segmenter = Segmenter()) -> DataFrame:
+    """Each ``word`` with its mean spectrum as a unit ``vector``.
 
-def learn_words(sounds: DataFrame) -> DataFrame:
-    """The mean spectrum of each ``word``, from clips with one sound per ``transcript`` word."""
+    Only clips with exactly one sound for each word of their ``transcript`` can be learned from.
+    """
     aligned = (
-        sounds.withColumn("said", words("transcript"))
-        .where(F.array_size("said") == F.col("n_sounds"))
-        .select(F.get("said", "pos").alias("word"), "vector")
+        _with_spectra(clips.select(words("transcript").alias("said"), "content"), segmenter)
+        .where(F.array_size("said") == F.array_size("spectra"))
+        .select(F.inline(F.arrays_zip("said", "spectra")).alias("word", "vector"))
     )
     return mean_vectors(aligned, ["word"]).withColumn("vector", unit(F.col("vector")))
 
 
-def transcribe(sounds: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each clip's ``is_readable``, ``status`` and ``text``, from the words nearest its sounds."""
-    entries = vocabulary.withColumn("id", F.xxhash64("word"))
+def _transcribe_by_search(
+    clips: DataFrame, vocabulary: DataFrame, segmenter: Segmenter
+) -> DataFrame:
+    """Bring sounds and words together by a distributed search, for vocabularies of any size."""
+    sounds = materialize(
+        _with_spectra(clips, segmenter)
+        .select(
+            "clip_id",
+            F.isnotnull("spectra").alias("is_readable"),
+            F.posexplode_outer("spectra").alias("pos", "vector"),
+        )
+        .withColumn("id", F.monotonically_increasing_id()),
+        "sounds",
+    )
+    entries = materialize(vocabulary.withColumn("id", F.monotonically_increasing_id()), "words")
     heard = (
-        nearest(sounds.where(F.isnotnull("pos")), entries, 1)
+        neighbours.nearest(sounds.where(F.isnotnull("pos")), entries, 1)
         .where(1 - F.col("half_square") >= MIN_SIMILARITY)
         .join(entries.select(F.col("id").alias("match_id"), "word"), "match_id")
         .select(F.col("probe_id").alias("id"), "word")
@@ -93,12 +97,27 @@ def transcribe(sounds: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
     return (
         sounds.join(heard, "id", "left")
-        .groupBy("clip_id", F.isnotnull("n_sounds").alias("is_readable"))
+        .groupBy("clip_id", "is_readable")
         .agg(F.nullif(F.array_join(said, " "), F.lit("")).alias("text"))
-        .select("clip_id", "is_readable", outcome.alias("status"), "text")
+        .withColumn("status", outcome)
     )
 
 
+def transcribe(
+    clips: DataFrame, vocabulary: DataFrame, segmenter: Segmenter = Segmenter()
+) -> DataFrame:
+    """Each ``clip_id`` with ``is_readable``, ``status`` and the ``text`` that its sounds spell."""
+    clips = clips.select("clip_id", "content")
+    entries = collect_at_most(vocabulary.select("word", "vector"), MAX_BROADCAST_WORDS)
+    if entries is None:
+        heard = _transcribe_by_search(clips, vocabulary, segmenter)
+    else:
+        shared = clips.sparkSession.sparkContext.broadcast(WordMatcher(dict(entries), segmenter))
+        heard = transcribe_with(clips, lambda: shared.value)
+    is_readable = F.col("status") != status.INVALID_INPUT
+    return heard.select("clip_id", is_readable.alias("is_readable"), "status", "text")
+
+
 def transcribe_with(clips: DataFrame, load_recogniser: Callable[[], Recogniser]) -> DataFrame:
     """Replace ``content`` by the ``status``, ``text`` and ``error`` of the caller's recogniser.
 

@@ -6,7 +6,7 @@ Jobs with a ``clip_dir`` read the files that ``audio_clips`` lists from that fol
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import word_edit_distance, words
@@ -14,33 +14,30 @@ from tagloom.functions.times import HOLDOUT_START
 from tagloom.operators import intents, speech
 from tagloom.plans.commands import train_intents
 from tagloom.sources import files, stored
-from tagloom.sources.storage import materialize, output_folder
+from tagloom.sources.storage import output_folder
 from tagloom.sources.tables import read_table
 from tagloom.tasks import spread
 
 WORD_MODEL = "word_spectra"
 
 
-def _from_folder(spark: SparkSession, input_dir: str, clip_dir: str | None) -> DataFrame:
-    catalog = read_table(spark, input_dir, "audio_clips")
-    return files.from_folder(catalog, clip_dir, "clip_id", "transcript", "modified_at")
-
+def _is_lesson(before: datetime) -> Column:
+    return F.isnotnull("transcript") & (F.col("modified_at") < before)
 
-def _sounds(clips: DataFrame, before: datetime) -> DataFrame:
-    is_early = (F.col("modified_at") < before).alias("is_early")
-    return speech.split_sounds(clips.select("clip_id", "transcript", is_early, "content"))
 
-
-def _transcripts(clips: DataFrame, before: datetime, output_dir: str) -> DataFrame:
-    sounds = _sounds(clips, before)
-    vocabulary = speech.learn_words(sounds.where("is_early"))
-    return speech.transcribe(sounds, stored.publish(vocabulary, f"{output_dir}/{WORD_MODEL}"))
+def _learn_and_transcribe(
+    catalog: DataFrame, clip_dir: str | None, before: datetime, output_dir: str
+) -> DataFrame:
+    clip_dir = clip_dir or files.unpack(catalog, "clips")
+    lessons = files.from_folder(catalog.where(_is_lesson(before)), clip_dir, "transcript")
+    vocabulary = stored.publish(speech.learn_words(lessons), f"{output_dir}/{WORD_MODEL}")
+    return speech.transcribe(files.from_folder(catalog, clip_dir, "clip_id"), vocabulary)
 
 
 def scan_audio(spark: SparkSession, input_dir: str, *, clip_dir: str | None = None) -> DataFrame:
     """Read a folder of WAV files into whole clips with their format and length."""
-    clips = _from_folder(spark, input_dir, clip_dir)
-    return speech.describe_clips(clips.select("clip_id", "content"))
+    catalog = read_table(spark, input_dir, "audio_clips")
+    return speech.describe_clips(files.from_folder(catalog, clip_dir, "clip_id"))
 
 
 def train_recogniser(
@@ -51,10 +48,8 @@ def train_recogniser(
     before: datetime = HOLDOUT_START,
 ) -> DataFrame:
     """Learn each word's sound from the earlier transcribed clips, as ``word_spectra``."""
-    clips = read_table(spark, input_dir, "audio_clips").where(
-        F.isnotnull("transcript") & (F.col("modified_at") < before)
-    )
-    vocabulary = speech.learn_words(_sounds(spread(clips), before))
+    lessons = read_table(spark, input_dir, "audio_clips").where(_is_lesson(before))
+    vocabulary = speech.learn_words(spread(lessons))
     return stored.publish(vocabulary, f"{output_folder(spark, output_dir)}/{WORD_MODEL}")
 
 
@@ -71,7 +66,8 @@ def transcribe_audio(
     Results go to ``transcripts``, and unclear or broken clips to ``rejected_transcripts``.
     """
     output_dir = output_folder(spark, output_dir)
-    heard = _transcripts(_from_folder(spark, input_dir, clip_dir), before, output_dir)
+    catalog = read_table(spark, input_dir, "audio_clips")
+    heard = _learn_and_transcribe(catalog, clip_dir, before, output_dir)
     return stored.publish_by_status(heard, output_dir, "transcripts")
 
 
@@ -88,7 +84,8 @@ def speech_to_intent(
     Results go to ``spoken_intents``, and unclear or broken clips to ``rejected_spoken_intents``.
     """
     output_dir = output_folder(spark, output_dir)
-    heard = _transcripts(_from_folder(spark, input_dir, clip_dir), before, output_dir)
+    catalog = read_table(spark, input_dir, "audio_clips")
+    heard = _learn_and_transcribe(catalog, clip_dir, before, output_dir)
     interpreted = intents.interpret_transcripts(heard, train_intents(spark, input_dir, output_dir))
     return stored.publish_by_status(interpreted, output_dir, "spoken_intents")
 
@@ -98,15 +95,14 @@ def transcription_error_rate(
 ) -> DataFrame:
     """Compare the recogniser's text with people's transcripts of the later clips, word by word."""
     clips = read_table(spark, input_dir, "audio_clips").where(F.isnotnull("transcript"))
-    sounds = _sounds(spread(clips), before)
-    later = sounds.where(~F.col("is_early"))
-    vocabulary = materialize(speech.learn_words(sounds.where("is_early")), WORD_MODEL)
+    later = clips.where(~_is_lesson(before))
+    vocabulary = train_recogniser(spark, input_dir, before=before)
     said, heard = F.col("said"), F.col("heard")
     return (
-        speech.transcribe(later, vocabulary)
+        speech.transcribe(spread(later), vocabulary)
         .where("is_readable")
         .fillna({"text": ""})
-        .join(clips.select("clip_id", words("transcript").alias("said")), "clip_id")
+        .join(later.select("clip_id", words("transcript").alias("said")), "clip_id")
         .withColumn("heard", words("text"))
         .select(
             "clip_id",

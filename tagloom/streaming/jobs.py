@@ -22,6 +22,7 @@ from tagloom.sources import stored
 from tagloom.sources.storage import materialize, output_folder
 from tagloom.sources.tables import read_stream, read_table
 from tagloom.streaming.sinks import AppendedTable, MergedTable, drain, drain_once_each
+from tagloom.tasks import spread
 
 FILES_PER_BATCH = 1_000
 
@@ -243,7 +244,9 @@ def stream_device_state(
         )
 
     def figures(commands: DataFrame) -> DataFrame:
-        actions = intents.device_actions(commands.repartition("utterance_id"), model, lexicon)
+        # Partitioned by id once, the commands need no further shuffle on their way to actions.
+        by_id = spread(commands.repartition("utterance_id"), "utterance_id")
+        actions = intents.device_actions(by_id, model, lexicon)
         states = actions.withColumnRenamed("action", "state")
         return states.select(*device, *command, _tally("n_commands"))
 
@@ -329,7 +332,7 @@ def stream_speech_to_intent(
     rejected = AppendedTable(f"{output_dir}/rejected_clips", schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        heard = speech.transcribe(speech.split_sounds(_across_cores(batch)), vocabulary)
+        heard = speech.transcribe(_across_cores(batch), vocabulary)
         results = materialize(intents.interpret_transcripts(heard, model).drop("score"), "heard")
         accepted.add(results.where(F.col("status") == status.OK), batch_id)
         rejected.add(results.where(F.col("status") != status.OK), batch_id)

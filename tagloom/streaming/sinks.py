@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tagloom.sources import storage, stored
 from tagloom.tasks import Batches, map_batches
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MAX_UNMERGED_BATCHES = 200
 
@@ -23,16 +22,21 @@ _starting = threading.Lock()
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query with its state on disk, in RocksDB, unless the session names another store."""
+    """Start a query, with better defaults for its state where the session has no own settings."""
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition has a state store, and Spark's usual 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        if spark.conf.get(_STATE_STORE, None) is not None:
-            return writer.start()
-        # A query copies the session's settings as it starts.
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            # A query copies the session's settings as it starts.
             return writer.start()
         finally:
-            spark.conf.unset(_STATE_STORE)
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -60,18 +64,18 @@ def drain_once_each(
 ) -> None:
     """`drain` only the first delivery of each key, however late its copies come.
 
-    No watermark can bound that, so every key stays in the state.
+    No watermark can bound that, so every key stays in the state, which RocksDB keeps on disk.
     """
+    spark = stream.sparkSession
 
-    def handle_whole(batch: DataFrame, batch_id: int) -> None:
-        # The state of a batch is saved only by reading all of it, and should be saved once.
-        batch.persist().count()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def handle_stored(batch: DataFrame, batch_id: int) -> None:
+        # The state is saved only if the batch is read to its end, and should be saved once. Read
+        # back, the rows also get adaptive execution, which Spark turns off for stateful streams.
+        with storage.temporary_folder(spark, "batch") as folder:
+            batch.write.parquet(folder)
+            handle(spark.read.schema(batch.schema).parquet(folder), batch_id)
 
-    drain(_thin_out_copies(stream, key).dropDuplicates([key]), handle_whole, checkpoint)
+    drain(_thin_out_copies(stream, key).dropDuplicates([key]), handle_stored, checkpoint)
 
 
 @dataclass(frozen=True)

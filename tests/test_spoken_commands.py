@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import word_edit_distance
+from tagloom.operators import speech
 from tagloom.plans import spoken_commands
 from tagloom.sources import stored
 from tests.media import spoken, wav
@@ -40,7 +41,11 @@ def test_scan_describes_whole_clips(spark, tables):
     ]
 
 
-def test_new_sentences_are_heard_and_noise_is_rejected(spark, tables, output_dir):
+@pytest.mark.parametrize("max_words", [speech.MAX_BROADCAST_WORDS, 1])
+def test_new_sentences_are_heard_and_noise_is_rejected(
+    spark, tables, output_dir, monkeypatch, max_words
+):
+    monkeypatch.setattr(speech, "MAX_BROADCAST_WORDS", max_words)
     # Made-up commands.
     tables.add("utterances", "utterance_id text intent", (1, "on", "On"), (2, "off", "Off"))
     add_clips(tables, [wav(spoken("lamp on"))], 0, transcript="Lamp on.")
