@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import words
+from tagloom.functions.vectors import let
 
 DEVICE, OPERATION, ROOM = ENTITY_TYPES = ("Device", "Operation", "Room")
 
@@ -23,16 +24,6 @@ _VIEW_WEIGHTS = {
 }
 
 
-def _by_word(commands: DataFrame) -> DataFrame:
-    """Each command with all its ``tokens``, once for every ``token`` at a position ``pos``."""
-    # After a plain explode, Spark would add a filter that splits each text a second time.
-    return (
-        commands.withColumn("tokens", words("text"))
-        .select("*", F.posexplode_outer("tokens").alias("pos", "token"))
-        .where(F.isnotnull("pos"))
-    )
-
-
 def find_mentions(commands: DataFrame, lexicon: DataFrame, language: str = "en") -> DataFrame:
     """The runs of words that spell a listed term, except those inside a longer mention."""
     terms = (
@@ -44,8 +35,9 @@ def find_mentions(commands: DataFrame, lexicon: DataFrame, language: str = "en")
     spellings = terms.select("entity_type", F.array_join("term", " ").alias("mention")).distinct()
     start, end = F.col("token_start"), F.col("token_end")
     found = (
-        _by_word(commands)
-        .withColumnRenamed("pos", "token_start")
+        commands.select("utterance_id", words("text").alias("tokens"))
+        # Before a plain explode, Spark would add a filter that splits each text a second time.
+        .select("*", F.posexplode_outer("tokens").alias("token_start", "token"))
         .withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
         .withColumn("token_end", start + F.col("length"))
         .where(end <= F.size("tokens"))
@@ -63,36 +55,59 @@ def find_mentions(commands: DataFrame, lexicon: DataFrame, language: str = "en")
     )
 
 
+def _words_in_context(commands: DataFrame) -> DataFrame:
+    """One row per word position ``pos``, with the words ``around`` it by their offset."""
+    reach = max(abs(offset) for offsets in _VIEW_WEIGHTS for offset in offsets)
+
+    def contexts(padded: Column) -> Column:
+        n_words = F.array_size(padded) - 2 * reach
+        offsets = range(-reach, reach + 1)
+        shifted = (F.slice(padded, reach + offset + 1, n_words) for offset in offsets)
+        fields = ", ".join(f"`{offset}` string" for offset in offsets)
+        return F.arrays_zip(*shifted).cast(f"array<struct<{fields}>>")
+
+    margin = F.lit([""] * reach)
+    around = let(F.concat(margin, words("text"), margin), contexts)
+    return commands.select("utterance_id", F.posexplode(around).alias("pos", "around"))
+
+
 def _views() -> Column:
-    """A generator of each ``view`` of the word at ``pos``, with its ``weight``."""
+    """A generator of each ``view`` of a word in context, with its ``weight``."""
 
     def view(offsets: tuple[int, ...], weight: float) -> Column:
-        seen = (F.coalesce(F.get("tokens", F.col("pos") + offset), F.lit("")) for offset in offsets)
-        key = F.concat_ws(" ", F.lit(",".join(map(str, offsets))), *seen)
+        names = [str(offset) for offset in offsets]
+        key = F.concat_ws(" ", F.lit(",".join(names)), *(F.col("around")[name] for name in names))
         return F.struct(key.alias("view"), F.lit(weight).alias("weight"))
 
     return F.inline(F.array(*(view(offsets, weight) for offsets, weight in _VIEW_WEIGHTS.items())))
 
 
+def _marked_roles(marked: DataFrame) -> DataFrame:
+    """The role of every word position that lies in a marked span."""
+    start, end = F.col("token_start"), F.col("token_end")
+    return (
+        marked.select("utterance_id", F.size(words("text")).alias("n_words"), "entities")
+        .select("utterance_id", "n_words", F.inline("entities"))
+        .where((start >= 0) & (start < end) & (end <= F.col("n_words")))
+        .withColumn("pos", F.explode(F.sequence(start, end - 1)))
+        .withColumns({"entity_type": F.col("type"), "continues": F.col("pos") > start})
+        .select("utterance_id", "pos", "entity_type", "continues")
+    )
+
+
 def learn_tagger(marked: DataFrame) -> DataFrame:
     """From ``text`` and hand-marked ``entities``, learn how each view votes on a word's role.
 
     A role is an ``entity_type``, empty outside mentions, and whether the word ``continues`` a
     mention. Votes are the roles' shares, shrunk for views that were seldom seen.
     """
-    pos = F.col("pos")
-    span = F.get(F.filter("entities", lambda e: (e.token_start <= pos) & (pos < e.token_end)), 0)
     seen = F.sum("count").over(Window.partitionBy("view"))
     return (
-        _by_word(marked)
-        .withColumn("span", span)
-        .select("pos", "span", _views())
-        .groupBy(
-            "view",
-            "weight",
-            F.coalesce("span.type", F.lit("")).alias("entity_type"),
-            (F.col("span.token_start") < pos).eqNullSafe(True).alias("continues"),
-        )
+        _words_in_context(marked)
+        .join(_marked_roles(marked), ["utterance_id", "pos"], "left")
+        .fillna({"entity_type": "", "continues": False})
+        .select("entity_type", "continues", _views())
+        .groupBy("view", "weight", "entity_type", "continues")
         .count()
         .withColumn("vote", F.col("weight") * F.col("count") / (seen + 0.5))
         .select("view", "entity_type", "continues", "vote")
@@ -111,9 +126,9 @@ def tag_mentions(commands: DataFrame, tagger: DataFrame) -> DataFrame:
         & (F.lag("entity_type").over(in_order) == F.col("entity_type"))
     )
     return (
-        _by_word(commands)
-        .select("utterance_id", "pos", "token", _views())
-        .join(tagger, "view")
+        _words_in_context(commands)
+        .select("utterance_id", "pos", F.col("around")["0"].alias("token"), _views())
+        .join(tagger, "view", "left")
         .groupBy("utterance_id", "pos", "token", "entity_type", "continues")
         .agg(F.sum("vote").alias("votes"))
         .withColumn("choice", F.row_number().over(by_votes))

@@ -55,8 +55,8 @@ def best_phrases(docs: DataFrame, lexicon: DataFrame, n: int = PHRASES_PER_DOC)
         # Only a phrase's first word carries its text, or long phrases would grow quadratically.
         .withColumn("phrase", F.when(F.col("at") == 0, F.col("phrase")))
         .withColumn("word_score", degree / F.sum("n").over(same_word))
-        .groupBy(*keys, "phrase_id")
-        .agg(F.max("phrase").alias("phrase"), F.sum("word_score").alias("score"))
+        .withColumn("score", F.sum("word_score").over(Window.partitionBy("doc_id", "phrase_id")))
+        .where(F.isnotnull("phrase"))
     )
     best = first_n(scored, ["doc_id"], [F.desc(F.round("score", 6)), "phrase"], n)
     return best.select(*keys, "rank", "phrase", "score")

@@ -205,16 +205,20 @@ def head_per_label(spark: SparkSession, input_dir: str, *, n: int = 5) -> DataFr
 
 def dedupe_urls(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep one entry per project and url, with its last upload's tags and all tags ever given."""
+    # Of an upload's rows, one for each tag, the first stands for the upload itself.
+    is_upload = F.coalesce("pos", F.lit(0)) == 0
+    upload = F.when(is_upload, F.struct("added_at", "upload_id", "tag_ids"))
     return (
         read_table(spark, input_dir, "training_images")
-        .dropDuplicates(["upload_id"])
         .where(F.isnotnull("url"))
+        .dropDuplicates(["upload_id"])
         .select("*", F.posexplode_outer("tag_ids").alias("pos", "tag_id"))
+        .select("project", "url", "tag_id", upload.alias("upload"))
         .groupBy("project", "url")
         .agg(
-            F.max_by("tag_ids", F.struct("added_at", "upload_id")).alias("last_tag_ids"),
+            F.max("upload").tag_ids.alias("last_tag_ids"),
             F.sort_array(F.collect_set("tag_id")).alias("all_tag_ids"),
-            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_uploads"),
+            F.count("upload").alias("n_uploads"),
         )
     )
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tagloom.sources import storage
 from tagloom.tasks import Batches, RowFunction, map_batches, map_rows_with, spread
 
+_FILES_PER_TASK = 2_000
 _ENTRIES_AT_ONCE = 10_000
 _ENTRY = "path string, is_folder boolean, n_bytes bigint, modified_micros bigint"
 _ARROW_ENTRY = pa.schema(
@@ -110,7 +111,10 @@ def from_folder(catalog: DataFrame, folder: str | None, *columns: str) -> DataFr
         folder = unpack(catalog, "files")
     elif not storage.exists(catalog.sparkSession, folder):
         raise FileNotFoundError(folder)
-    return read_files(spread(catalog.select(*columns, "path")), folder)
+    # A catalog's size says nothing about that of its files, so tasks are sized by their number.
+    cores = catalog.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, catalog.count() // _FILES_PER_TASK)
+    return read_files(catalog.select(*columns, "path").repartition(n_tasks), folder)
 
 
 def _children(uri: str, folder: str) -> Iterator[tuple[str, bool, int | None, int]]:

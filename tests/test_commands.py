@@ -111,3 +111,10 @@ def test_learned_tagger_places_new_words_by_their_neighbours(spark, tables):
     )
     found = commands.train_entity_tagger(spark, tables.dir).where("utterance_id > 2")
     assert rows_of(found) == [(4, 2, 3, "Device", "kettle")]
+
+
+def test_learned_tagger_takes_a_very_long_command_whole(spark, tables):
+    spans = [{"type": "Device", "token_start": n, "token_end": n + 2} for n in range(0, 90_000, 3)]
+    tables.add("utterances", "utterance_id text entities", (1, "desk lamp and " * 30_000, spans))
+    found = commands.train_entity_tagger(spark, tables.dir)
+    assert rows_of(found.groupBy("mention").count()) == [("desk lamp", 30_000)]
