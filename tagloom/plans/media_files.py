@@ -49,8 +49,9 @@ def scan_images(
     spark: SparkSession, input_dir: str, *, picture_dir: str | None = None
 ) -> DataFrame:
     """Decode a folder of picture files as stored, with their format and EXIF orientation."""
-    catalog = read_table(spark, input_dir, "image_files")
-    contents = files.from_folder(catalog, picture_dir, "file_id")
+    table = read_table(spark, input_dir, "image_files")
+    catalog, folder = files.locate(table, "file_id", picture_dir)
+    contents = files.read_files(catalog.select("file_id", "path"), folder)
     scanned = edit_pictures(contents, lambda picture: picture.pixels)
     return scanned.select("file_id", "status", "file_format", "orientation", *_RESULT)
 

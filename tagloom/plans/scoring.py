@@ -43,8 +43,9 @@ def classify_image_files(
     Results go to ``classifications``, and unreadable or unscored files, with their status, to
     ``rejected_classifications``.
     """
-    catalog = read_table(spark, input_dir, "image_files")
-    contents = files.from_folder(catalog, picture_dir, "file_id", "project")
+    table = read_table(spark, input_dir, "image_files")
+    catalog, folder = files.locate(table, "file_id", picture_dir)
+    contents = files.read_files(catalog.select("file_id", "project", "path"), folder)
     output_dir = output_folder(spark, output_dir)
     versions = current_versions(spark, input_dir, output_dir)
     labelled = inference.classify(contents, versions, iteration_id)

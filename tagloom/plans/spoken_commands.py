@@ -25,19 +25,25 @@ def _is_lesson(before: datetime) -> Column:
     return F.isnotnull("transcript") & (F.col("modified_at") < before)
 
 
+def _clip_files(spark: SparkSession, input_dir: str, clip_dir: str | None) -> tuple[DataFrame, str]:
+    return files.locate(read_table(spark, input_dir, "audio_clips"), "clip_id", clip_dir)
+
+
 def _learn_and_transcribe(
-    catalog: DataFrame, clip_dir: str | None, before: datetime, output_dir: str
+    catalog: DataFrame, folder: str, before: datetime, output_dir: str
 ) -> DataFrame:
-    clip_dir = clip_dir or files.unpack(catalog, "clips")
-    lessons = files.from_folder(catalog.where(_is_lesson(before)), clip_dir, "transcript")
-    vocabulary = stored.publish(speech.learn_words(lessons), f"{output_dir}/{WORD_MODEL}")
-    return speech.transcribe(files.from_folder(catalog, clip_dir, "clip_id"), vocabulary)
+    lessons = catalog.where(_is_lesson(before)).select("transcript", "path")
+    vocabulary = stored.publish(
+        speech.learn_words(files.read_files(lessons, folder)), f"{output_dir}/{WORD_MODEL}"
+    )
+    clips = files.read_files(catalog.select("clip_id", "path"), folder)
+    return speech.transcribe(clips, vocabulary)
 
 
 def scan_audio(spark: SparkSession, input_dir: str, *, clip_dir: str | None = None) -> DataFrame:
     """Read a folder of WAV files into whole clips with their format and length."""
-    catalog = read_table(spark, input_dir, "audio_clips")
-    return speech.describe_clips(files.from_folder(catalog, clip_dir, "clip_id"))
+    catalog, folder = _clip_files(spark, input_dir, clip_dir)
+    return speech.describe_clips(files.read_files(catalog.select("clip_id", "path"), folder))
 
 
 def train_recogniser(
@@ -66,8 +72,7 @@ def transcribe_audio(
     Results go to ``transcripts``, and unclear or broken clips to ``rejected_transcripts``.
     """
     output_dir = output_folder(spark, output_dir)
-    catalog = read_table(spark, input_dir, "audio_clips")
-    heard = _learn_and_transcribe(catalog, clip_dir, before, output_dir)
+    heard = _learn_and_transcribe(*_clip_files(spark, input_dir, clip_dir), before, output_dir)
     return stored.publish_by_status(heard, output_dir, "transcripts")
 
 
@@ -84,8 +89,7 @@ def speech_to_intent(
     Results go to ``spoken_intents``, and unclear or broken clips to ``rejected_spoken_intents``.
     """
     output_dir = output_folder(spark, output_dir)
-    catalog = read_table(spark, input_dir, "audio_clips")
-    heard = _learn_and_transcribe(catalog, clip_dir, before, output_dir)
+    heard = _learn_and_transcribe(*_clip_files(spark, input_dir, clip_dir), before, output_dir)
     interpreted = intents.interpret_transcripts(heard, train_intents(spark, input_dir, output_dir))
     return stored.publish_by_status(interpreted, output_dir, "spoken_intents")
 

@@ -99,22 +99,27 @@ def read_files(paths: DataFrame, folder: str) -> DataFrame:
 
         yield read
 
-    return map_rows_with(paths, ["path"], open_reader, "content binary", rows_at_once=16)
+    # The size of the rows says nothing about that of the files, so tasks are sized by number.
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    shares = paths.repartition(max(cores, paths.count() // _FILES_PER_TASK))
+    return map_rows_with(shares, ["path"], open_reader, "content binary", rows_at_once=16)
 
 
-def from_folder(catalog: DataFrame, folder: str | None, *columns: str) -> DataFrame:
-    """Some columns of a catalog, with the ``content`` found at each row's ``path`` in a folder.
+def locate(catalog: DataFrame, key: str, folder: str | None) -> tuple[DataFrame, str]:
+    """A catalog of files, and the folder in which each lies at its ``path``.
 
-    Without a folder, the contents that the catalog itself holds are unpacked into one first.
+    Without a folder, the contents that the catalog itself holds are unpacked into one. Rows
+    whose path is shared, or names no file inside a folder, then get a path made of their key.
     """
-    if folder is None:
-        folder = unpack(catalog, "files")
-    elif not storage.exists(catalog.sparkSession, folder):
-        raise FileNotFoundError(folder)
-    # A catalog's size says nothing about that of its files, so tasks are sized by their number.
-    cores = catalog.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, catalog.count() // _FILES_PER_TASK)
-    return read_files(catalog.select(*columns, "path").repartition(n_tasks), folder)
+    if folder is not None:
+        if not storage.exists(catalog.sparkSession, folder):
+            raise FileNotFoundError(folder)
+        return catalog, folder
+    shared = as_lookup(catalog.groupBy("path").count().where(F.col("count") > 1))
+    is_own = F.isnull("count") & ~F.col("path").rlike(r"(^|/)\.{0,2}(/|\z)")
+    path = F.when(is_own, F.col("path")).otherwise(F.concat_ws("/", F.lit("_by_key"), key))
+    placed = catalog.join(shared, "path", "left").withColumn("path", path).drop("count")
+    return placed, unpack(placed, "files")
 
 
 def _children(uri: str, folder: str) -> Iterator[tuple[str, bool, int | None, int]]:

@@ -1,7 +1,7 @@
 """Running a stream into stored tables, exactly once.
 
-Each micro-batch commits one ``batch=N`` folder. After a stop Spark repeats the unfinished batch
-under the same number, and a folder that is already there is not written again.
+Each micro-batch commits one folder that bears its number. After a stop Spark repeats the
+unfinished batch under the same number, and a folder that is already there is not written again.
 """
 
 import threading
@@ -121,7 +121,8 @@ class MergedTable:
         if batch_id <= max(folders, default=-1):
             return
         sizes = [storage.size_in_bytes(spark, folder) for folder in folders.values()]
-        if 2 * sum(sizes[1:]) < sum(sizes[:1]) and len(sizes) <= _MAX_UNMERGED_BATCHES:
+        snapshot, *batches = sizes or [0]
+        if sum(batches) < snapshot / 2 and len(batches) < _MAX_UNMERGED_BATCHES:
             stored.commit_folder(self.merge(rows), self.location, f"batch={batch_id}")
         else:
             everything = spark.read.schema(self.schema).parquet(*folders.values()).unionByName(rows)

@@ -41,6 +41,14 @@ def test_scan_describes_whole_clips(spark, tables):
     ]
 
 
+def test_clips_with_shared_or_impossible_paths_keep_their_own_content(spark, tables):
+    paths = ["a.wav", "b/c.wav", "b/c.wav", "", "/d.wav", "../e.wav", "b/", "./a.wav"]
+    rows = [(n, path, wav(np.zeros(n))) for n, path in enumerate(paths)]
+    tables.add("audio_clips", "clip_id path content", *rows)
+    scanned = spoken_commands.scan_audio(spark, tables.dir)
+    assert rows_of(scanned, "clip_id", "n_frames") == [(n, n) for n in range(len(paths))]
+
+
 @pytest.mark.parametrize("max_words", [speech.MAX_BROADCAST_WORDS, 1])
 def test_new_sentences_are_heard_and_noise_is_rejected(
     spark, tables, output_dir, monkeypatch, max_words
