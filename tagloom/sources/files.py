@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.sources import storage
-from tagloom.tasks import Batches, RowFunction, map_batches, map_rows_with, spread
+from tagloom.tasks import Batches, RowFunction, as_lookup, map_batches, map_rows_with, spread
 
 _FILES_PER_TASK = 2_000
 _ENTRIES_AT_ONCE = 10_000
