@@ -14,7 +14,7 @@ from tagloom.tasks import map_rows, spread
 PAGE_SERVICE = "page"
 MEDIA_SERVICE = "media"
 
-# The way from a product card on a listing page to its picture.
+# The tags and classes that lead from a product card on a listing page to its picture.
 PRODUCT_CARD = (
     Step("li", "productThumbnailItem"),
     Step("div", "productThumbnailImage"),

@@ -81,6 +81,7 @@ class _Search:
                 rows.join(shards, "cell")
                 .withColumn(own, F.pmod(F.xxhash64("id"), own))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                # Both sides come from ``shards``; fresh aliases keep their columns apart.
                 .select(*(F.col(name).alias(name) for name in (*shards.columns, "id", "vector")))
                 .groupBy(*shards.columns)
             )

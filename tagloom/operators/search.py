@@ -100,6 +100,7 @@ def _result_pages(
         deepest = max_pages * PAGE_SIZE
     matches = (
         images_of_sites(titled, searches, image_type)
+        # Before a plain explode, Spark would add a filter that splits each title a second time.
         .withColumn("anchor", F.explode_outer("title_words"))
         # Where the searches are too many to broadcast, this keeps most words out of the shuffle.
         .join(as_lookup(searches.select("anchor").distinct()), "anchor", "left_semi")

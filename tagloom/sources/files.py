@@ -151,7 +151,8 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"])).cast(_ARROW_ENTRY)
             for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
-                for found in itertools.batched(_walk(uri, folder, recursive), _ENTRIES_AT_ONCE):
+                entries_below = _walk(uri, folder, recursive)
+                while found := list(itertools.islice(entries_below, _ENTRIES_AT_ONCE)):
                     yield pa.record_batch(list(zip(*found)), schema=_ARROW_ENTRY)
 
     return map_batches(entries, open_folders, _ENTRY)

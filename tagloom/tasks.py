@@ -126,7 +126,7 @@ def map_rows_with(
     return map_batches(rows, apply, StructType(kept + added))
 
 
-def tiles[T: (pa.Table, pa.RecordBatch)](rows: T, n_others: int) -> Iterator[T]:
+def tiles(rows: pa.RecordBatch, n_others: int) -> Iterator[pa.RecordBatch]:
     """Slices of rows that are short enough to hold their distances to ``n_others`` points."""
     length = max(8, DISTANCES_AT_ONCE // n_others)
     return (rows.slice(start, length) for start in range(0, rows.num_rows, length))

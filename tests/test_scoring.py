@@ -1,10 +1,12 @@
+import struct
+import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from tagloom.plans import scoring
-from tagloom.sources import stored
+from tagloom.sources import pictures, stored
 from tests import media
 from tests.support import assert_same_rows, at, rows_of
 
@@ -27,6 +29,19 @@ def content(picture: int) -> bytes:
     return media.png(PICTURES[picture], media.exif(6))
 
 
+@pytest.fixture(params=["image source", "decoder in tasks"])
+def either_decoding(request, monkeypatch):
+    def decode_unfiltered_png(content):
+        if not content.startswith(b"\x89PNG"):
+            return None
+        width, height = struct.unpack_from(">II", content, 16)
+        data = zlib.decompressobj().decompress(content[content.index(b"IDAT") + 4 :])
+        return np.frombuffer(data, np.uint8).reshape(height, -1)[:, 1:].reshape(height, width, 3)
+
+    decoder = None if request.param == "image source" else decode_unfiltered_png
+    monkeypatch.setattr(pictures, "default_decoder", lambda: decoder)
+
+
 @pytest.fixture
 def projects(tables):
     lines, whole = " a\r\n\r\nc\t\n", WEIGHTS[0].tolist()
@@ -56,6 +71,7 @@ def projects(tables):
     return tables
 
 
+@pytest.mark.usefixtures("either_decoding")
 def test_files_get_their_projects_newest_ready_default(spark, projects, output_dir):
     labelled = scoring.classify_image_files(spark, projects.dir, output_dir)
     rejected = [
@@ -68,6 +84,7 @@ def test_files_get_their_projects_newest_ready_default(spark, projects, output_d
     assert rows_of(set_aside) == rejected
 
 
+@pytest.mark.usefixtures("either_decoding")
 def test_newest_version_becomes_the_only_default(spark, projects, output_dir):
     def compared(picture):
         (old_label, old), (new_label, new) = best(picture, 1), best(picture, 2)
@@ -82,6 +99,7 @@ def test_newest_version_becomes_the_only_default(spark, projects, output_dir):
     assert rows_of(versions.where("is_default"), "iteration_id") == [(2,), (3,), (9,)]
 
 
+@pytest.mark.usefixtures("either_decoding")
 def test_urls_are_scored_with_a_version_named_by_number(spark, projects):
     projects.add(
         "http_responses",
