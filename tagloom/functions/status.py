@@ -1,4 +1,4 @@
-"""What became of a row. Bad data sets its row's status and never stops a job."""
+"""What became of a row. A broken file or reply sets its row's status instead of raising."""
 
 OK = "ok"
 UNRECOGNIZED = "unrecognized"
