@@ -1,4 +1,4 @@
-"""Picking attribute values out of one HTML page, tolerating sloppy markup as browsers do.
+"""Reading the tags of one HTML page and picking values out of it, as browsers would.
 
 No tree is built: the page's tags are read in order while a stack tracks the open elements.
 """
@@ -20,40 +20,50 @@ class Step(NamedTuple):
 
 # Element groups of the HTML standard's parsing rules.
 _RAW_TEXT = "iframe noembed noframes script style textarea title xmp".split()
+_HEADINGS = "h1 h2 h3 h4 h5 h6".split()
+_FOREIGN_ROOTS = {"math", "svg"}
+_HTML_INSIDE_FOREIGN = set("desc foreignobject mi mn mo ms mtext title".split())
+_ENDS_FOREIGN = set(
+    """b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img
+    li listing menu meta nobr ol p pre ruby s small span strike strong sub sup table tt u ul
+    var""".split()
+)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = set("body head html".split())
-_TABLE_PARTS = set("caption table tbody td tfoot th thead tr".split())
+_TABLE_PARTS = set("caption colgroup table tbody td tfoot th thead tr".split())
 _SCOPES = set("applet caption marquee object table td template th".split())
-_BLOCKS = _SCOPES | _TABLE_PARTS
-_BLOCKS |= set(
+BLOCKS = _SCOPES | _TABLE_PARTS
+BLOCKS |= set(
     """address article aside blockquote button center dd details dir div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section select
     summary ul""".split()
 )
 _LIST_SCOPES = _SCOPES | {"ol", "ul"}
-_ITEM_SCOPES = _BLOCKS - {"address", "div", "p"}
+_ITEM_SCOPES = BLOCKS - {"address", "div", "p"}
 
 # Start tags that end an open element: the elements they end, and those they do not reach past.
 _IMPLIED_ENDS = {
-    "a": (["a"], _BLOCKS),
+    "a": (["a"], BLOCKS),
     "li": (["li"], _ITEM_SCOPES),
     "dd": (["dd", "dt"], _ITEM_SCOPES),
     "dt": (["dd", "dt"], _ITEM_SCOPES),
-    "td": (["td", "th"], {"table"}),
-    "th": (["td", "th"], {"table"}),
-    "tr": (["tr"], {"table"}),
+    "td": (["td", "th"], {"table", "template"}),
+    "th": (["td", "th"], {"table", "template"}),
+    "tr": (["tr"], {"table", "template"}),
 }
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>=]++|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        (?P<raw>{"|".join(_RAW_TEXT)})(?=[\s/>]){_ATTRIBUTES}.*?(?:</(?P=raw)(?=[\s/>])|\Z)
-      | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<complete>>?)
+        (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<complete>>?)
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | [!?/][^>]*+
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT
+}
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\w+;?|([A-Za-z0-9]+[;=]?))")
@@ -68,7 +78,8 @@ def _decode_entity(found: re.Match) -> str:
         return "\N{REPLACEMENT CHARACTER}"
 
 
-def _attribute(attributes: str, wanted: str) -> str | None:
+def attribute_of(attributes: str, wanted: str) -> str | None:
+    """The decoded value of a tag's first attribute with this lower-case name."""
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
             value = "".join(spellings)
@@ -76,10 +87,17 @@ def _attribute(attributes: str, wanted: str) -> str | None:
     return None
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not the last character of an unquoted value."""
+    if not attributes.endswith("/"):
+        return False
+    return all(found.end() < len(attributes) for found in _ATTRIBUTE.finditer(attributes))
+
+
 def _has_class(attributes: str, css_class: str | None) -> bool:
     if css_class is None:
         return True
-    return css_class in _CLASS_NAME.findall(_attribute(attributes, "class") or "")
+    return css_class in _CLASS_NAME.findall(attribute_of(attributes, "class") or "")
 
 
 class _OpenElements:
@@ -88,6 +106,13 @@ class _OpenElements:
     def __init__(self):
         self._tags: list[str] = []
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
+        self.templates = self._depths["template"]
+        # For the page and each open element, whether its content is SVG or MathML.
+        self.holds_foreign = [False]
+
+    def _pop(self) -> None:
+        self._depths[self._tags.pop()].pop()
+        self.holds_foreign.pop()
 
     def _close(self, tag: str, barriers: Collection[str]) -> None:
         """End the innermost open ``tag`` and all inside it, unless one of those is a barrier."""
@@ -98,46 +123,88 @@ class _OpenElements:
             if any(depths and depths[-1] > depth for depths in map(self._depths.get, barriers)):
                 return
         while len(self._tags) > depth:
-            self._depths[self._tags.pop()].pop()
+            self._pop()
 
-    def start(self, tag: str) -> int:
-        """Enter an element and return its depth."""
+    def _make_way(self, tag: str) -> bool:
+        """End what an HTML start tag implies to be over, and tell whether it opens an element."""
+        if tag in _TABLE_PARTS and tag != "table" and not self._depths["table"]:
+            return False
         if tag in _IMPLIED_ENDS:
             ended, barriers = _IMPLIED_ENDS[tag]
             for other in ended:
                 self._close(other, barriers)
-        if tag in _BLOCKS:
+        if tag in BLOCKS:
             self._close("p", _SCOPES)
+            if tag in _HEADINGS and self._tags and self._tags[-1] in _HEADINGS:
+                self._pop()
+        return tag not in _VOID and tag not in _FRAME and tag not in _RAW_TEXT_ENDS
+
+    def start(self, tag: str, attributes: str) -> int:
+        """Enter an element and return its depth."""
+        while self.holds_foreign[-1] and tag in _ENDS_FOREIGN:
+            self._pop()
+        is_foreign = self.holds_foreign[-1] or tag in _FOREIGN_ROOTS
+        opens = not _closes_itself(attributes) if is_foreign else self._make_way(tag)
         depth = len(self._tags)
-        if tag not in _VOID and tag not in _FRAME:
+        if opens:
             self._tags.append(tag)
             self._depths[tag].append(depth)
+            self.holds_foreign.append(is_foreign and tag not in _HTML_INSIDE_FOREIGN)
         return depth
 
     def end(self, tag: str) -> int:
         """Leave an element, unless the end tag is a stray one, and return the new depth."""
-        if tag in _TABLE_PARTS:
-            self._close(tag, ("table",))
-        elif tag in _BLOCKS:
+        if self._tags and self._tags[-1] == tag:
+            self._pop()
+        elif tag == "template":
+            self._close(tag, ())
+        elif tag in _HEADINGS:
+            self._close(max(_HEADINGS, key=lambda heading: self._depths[heading][-1:]), _SCOPES)
+        elif tag in _TABLE_PARTS:
+            self._close(tag, ("table", "template"))
+        elif tag in BLOCKS:
             self._close(tag, _LIST_SCOPES if tag == "li" else _SCOPES)
         else:
-            self._close(tag, _BLOCKS)
+            self._close(tag, BLOCKS)
         return len(self._tags)
 
 
+def walk(page: str) -> Iterator[tuple[str, str, str, int, int]]:
+    """Each tag as: the text before it, its name, its attributes, its depth, and the depth after it.
+
+    The name of an end tag begins with a slash, and the page always ends with ``/html`` at depth 0.
+    Comments, and the content of templates, scripts, styles and the like, are left out.
+    """
+    elements = _OpenElements()
+    holds_foreign, templates = elements.holds_foreign, elements.templates
+    position, text = 0, ""
+    while found := _MARKUP.search(page, position):
+        is_inert = bool(templates)
+        if not is_inert:
+            text += page[position : found.start()]
+        position = found.end()
+        slash, tag, attributes, complete = found.groups()
+        if not complete:
+            continue
+        tag = tag.lower()
+        if tag in _RAW_TEXT_ENDS and not slash and not holds_foreign[-1]:
+            position = _RAW_TEXT_ENDS[tag].search(page, position).end()
+        depth = elements.end(tag) if slash else elements.start(tag, attributes)
+        if not is_inert:
+            yield text, slash + tag, attributes, depth, len(holds_foreign) - 1 - len(templates)
+            text = ""
+    yield text if templates else text + page[position:], "/html", "", 0, 0
+
+
 def _start_tags(page: str, wanted: Collection[str]) -> Iterator[tuple[str, str, int, int]]:
     """The wanted start tags: name, attributes, depth, and the least depth since the one before."""
-    elements = _OpenElements()
     shallowest = 0
-    for _, slash, tag, attributes, complete in _MARKUP.findall(page):
-        if complete:
-            tag = tag.lower()
-            depth = elements.end(tag) if slash else elements.start(tag)
-            if depth < shallowest:
-                shallowest = depth
-            if not slash and tag in wanted:
-                yield tag, attributes, depth, shallowest
-                shallowest = depth + 1
+    for _, tag, attributes, depth, _ in walk(page):
+        if depth < shallowest:
+            shallowest = depth
+        if tag in wanted:
+            yield tag, attributes, depth, shallowest
+            shallowest = depth + 1
 
 
 def select_values(page: str, steps: Sequence[Step], attribute: str) -> list[str | None]:
@@ -164,6 +231,6 @@ def select_values(page: str, steps: Sequence[Step], attribute: str) -> list[str
                 if number + 1 < len(steps):
                     waiting[number + 1].append((item, depth))
                 else:
-                    values[item] = _attribute(attributes, attribute)
+                    values[item] = attribute_of(attributes, attribute)
             queue.clear()
     return values

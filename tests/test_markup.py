@@ -37,6 +37,13 @@ CASES = {
     ),
     "entities": (card("a?b=1&amp;c=&#x32;&region=3&copy=4&copy;"), ["a?b=1&c=2&region=3&copy=4©"]),
     "cut off inside a tag": (card("a") + card("b")[:-13], ["a", None]),
+    "empty title of a drawing": (f"<svg><title/></svg>{card('a')}{card('b')}", ["a", "b"]),
+    "empty style of a drawing": (f"{card('a')}<svg><style/></svg>{card('b')}", ["a", "b"]),
+    "unclosed formula": (f"<math><script/><mspace a=b/>{card('a')}<style/>{card('b')}", ["a"]),
+    "any heading end tag": (f"{ITEM}<h2>x</h3>{card('b')}", [None, "b"]),
+    "table cell outside a table": (f"{ITEM}<td>{card('b')}", [None, "b"]),
+    "templates": (f"<template>{card('a')}<td></template>{card('b')}", ["b"]),
+    "image in a template": (f"{ITEM}{FRAME}<template>{image('a')}</template>{image('b')}", ["b"]),
 }
 
 
