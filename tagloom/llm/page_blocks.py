@@ -24,7 +24,8 @@ class Block(NamedTuple):
     text: str
 
 
-_BREAKS = markup.BLOCKS | {"body", "br", "hr", "html", "legend"}
+_BREAKS = markup.BLOCKS - {"applet", "button", "object", "select", "template"}
+_BREAKS |= {"body", "br", "hr", "html", "legend"}
 _BREAKS |= {f"/{tag}" for tag in _BREAKS}
 # Elements, ARIA roles and words of class names that mark a part as no content, or as content.
 _ASIDE_TAGS = set(

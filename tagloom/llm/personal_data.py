@@ -17,6 +17,8 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 _EMAIL = re.compile(rf"{_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # Starting only where a run of characters does finds the same matches, but in linear time.
 _NEXT_EMAIL = re.compile(rf"(?<!{_LOCAL}){_EMAIL.pattern}")
+# A disguised address must also end as real ones do, or "2 (at) 3.50" would be one.
+_TOP_DOMAIN = re.compile("[A-Za-z]{2}")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -72,6 +74,8 @@ def spans_in(text: str) -> list[Span]:
         plain = [Span(kind, *found.span()) for found in matches]
         spans += plain
         for found in revealed.get(kind, ()):
+            if kind == "email" and not _TOP_DOMAIN.match(found[0].rpartition(".")[2]):
+                continue
             start, end = source_span(*found.span())
             before = bisect_right(plain, start, key=lambda span: span.start)
             if not before or plain[before - 1].end < end:
