@@ -96,7 +96,7 @@ class _Shard:
         return batches.number_distinct(self._words.values)
 
     def _run_hashes(self) -> np.ndarray:
-        """For each token, a hash of the run that starts with it, which is the same in all shards."""
+        """For each token, a hash of the run that starts with it; the same in all shards."""
         numbers, distinct = self._numbered
         tokens = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         own = np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))[numbers]

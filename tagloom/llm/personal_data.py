@@ -56,7 +56,7 @@ def _is_card(candidate: str) -> bool:
 
 
 def _identifiers(text: str) -> dict[str, list[re.Match]]:
-    """The leftmost matches of each kind that pass its check. One that fails is not tried shorter."""
+    """The leftmost matches of each kind that pass its check. A failed one is not retried."""
     return {
         "email": list(_emails(text)),
         "ip": [found for found in _IP.finditer(text) if _is_ip(found[0])],
@@ -86,7 +86,7 @@ def spans_in(text: str) -> list[Span]:
 def redacted(text: str) -> str:
     """The text with a tag such as ``<EMAIL>`` for each span, and one for spans that overlap.
 
-    Taking one number away can set another free that ran into it, so this repeats until none is left.
+    Taking one number away can set another free that ran into it, so this repeats as needed.
     """
     while spans := spans_in(text):
         parts, position = [], 0

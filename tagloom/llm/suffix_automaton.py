@@ -97,7 +97,7 @@ class SuffixAutomaton:
         return self._targets[at] if at < end and self._words[at] == word else 0
 
     def longest_matches(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each word: the state and length of the longest run ending there that an item has."""
+        """For each word: the state and length of the longest run up to it that an item has."""
         state = matched = 0
         for word in words:
             while not (target := self._move(state, word)) and state:

@@ -30,7 +30,7 @@ MARKUP = {
     "a form around everything": ("<form>a<div id=content>b</div></form>", "b"),
     "hidden and inline parts": ("<p hidden>a<p><button>b</button>c <button>d</button>e", "c e"),
     "link lists": ("<ul><li><a href=/>a</a></ul><p>see <a href=/>b</a>", "see b"),
-    "drawings and templates": ("<p>a<svg><title/><text>b</text></svg><template>c</template>d", "ad"),
+    "unseen content": ("<p>a<svg><title/><text>b</text></svg><template>c</template>d", "ad"),
 }
 
 

@@ -120,4 +120,5 @@ def test_a_piece_that_cannot_be_packed_is_refused(spark, length):
 
 
 def test_empty_table(spark, tokenizer_file):
-    assert rows_of(packing.pack_pieces(packing.cut_pieces(docs_of(spark, []), tokenizer_file))) == []
+    pieces = packing.cut_pieces(docs_of(spark, []), tokenizer_file)
+    assert rows_of(packing.pack_pieces(pieces)) == []
