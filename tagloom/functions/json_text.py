@@ -30,3 +30,18 @@ def is_json_object(content: Column) -> Column:
 def read_fields(content: Column, schema: str) -> Column:
     """The declared fields of a body that `is_json_object`; missing or mistyped ones are null."""
     return F.from_json(content.cast("string"), schema, _STRICT)
+
+
+def read_list(content: Column, name: str, item_type: str) -> Column:
+    """The list of this name in such a body. A mistyped item is null and does not harm the rest."""
+    variants = read_fields(content, f"{name} array<variant>")[name]
+    # Variants tell text from JSON, but cannot hold objects that repeat a key.
+    items = F.coalesce(
+        F.transform(variants, lambda item: F.to_json(item)),
+        read_fields(content, f"{name} array<string>")[name],
+    )
+
+    def read(item: Column) -> Column:
+        return read_fields(F.concat(F.lit('{"item":'), item, F.lit("}")), f"item {item_type}").item
+
+    return F.transform(items, read)
