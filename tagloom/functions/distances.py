@@ -8,6 +8,9 @@ DISTANCES_AT_ONCE = 500_000
 # Half squared distances that round to the same multiple of this are ties.
 TIE_WIDTH = 1e-9
 
+_SCREENED_AT_ONCE = 8_000_000
+_GROUPS = 1_024
+
 
 def square_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The squared distance of each point to each other; rounding can leave it just below zero."""
@@ -22,16 +25,6 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return square_distances(points, centres).round(12).argmin(axis=1)
 
 
-def border_distances(points: np.ndarray, homes: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each point and centre, a distance within which the centre's cell has no point.
-
-    A cell lies behind the plane halfway between its centre and that of the point's home cell.
-    """
-    gaps = square_distances(points, centres)
-    apart = np.sqrt(np.abs(square_distances(centres[homes], centres)))
-    return (gaps - np.take_along_axis(gaps, homes[:, None], axis=1)) / (2 * apart + 1e-6)
-
-
 def first_per_group(groups: np.ndarray, n: int, *order: np.ndarray) -> tuple[np.ndarray, ...]:
     """The indexes and ranks of each group's first ``n`` items. ``groups`` must be ascending."""
     ranks = np.arange(len(groups)) - np.searchsorted(groups, groups) + 1
@@ -40,21 +33,37 @@ def first_per_group(groups: np.ndarray, n: int, *order: np.ndarray) -> tuple[np.
 
 
 def _shortlists(probes: np.ndarray, matches: np.ndarray, n: int) -> Iterator[tuple]:
-    """Probe numbers, match numbers and squared distances that include each probe's ``n`` best."""
+    """Probe numbers, match numbers and squared distances that include each probe's ``n`` best.
+
+    All pairs are screened in single precision. Only those that its rounding could keep from being
+    among the best are then measured in double precision.
+    """
+    middle = matches.mean(axis=0)
+    probes, matches = probes - middle, matches - middle
+    squares = np.einsum("ij,ij->i", matches, matches)
+    # The n-th least of the minima of some groups bounds the n-th least distance, without a sort.
+    n_groups = min(len(matches), max(_GROUPS, 4 * n))
+    last = min(n, n_groups) - 1
     # One product gives each distance less the probe's own squared length, which orders nothing.
-    left = np.column_stack([-2 * probes, np.ones(len(probes))])
-    right = np.column_stack([matches, np.einsum("ij,ij->i", matches, matches)]).T
-    own_squares = np.einsum("ij,ij->i", probes, probes)
-    # The n-th least of some stretches' minima bounds the n-th least distance, without a sort.
-    stretches = np.arange(0, len(matches), max(1, len(matches) // (4 * n)))
-    last = min(n, len(stretches)) - 1
-    buffer = np.empty((max(32, DISTANCES_AT_ONCE // len(matches)), len(matches)))
+    right = np.zeros((len(matches) + -len(matches) % n_groups, len(middle) + 1), np.float32)
+    right[: len(matches)] = np.column_stack([matches, squares])
+    buffer = np.empty((min(512, max(1, _SCREENED_AT_ONCE // len(right))), len(right)), np.float32)
     for start in range(0, len(probes), len(buffer)):
-        tile = left[start : start + len(buffer)]
-        gaps = np.matmul(tile, right, out=buffer[: len(tile)])
-        limits = np.partition(np.minimum.reduceat(gaps, stretches, axis=1), last)[:, last, None]
-        rows, columns = np.divmod(np.flatnonzero(gaps <= limits + 4 * TIE_WIDTH), len(matches))
-        yield start + rows, columns, gaps[rows, columns] + own_squares[start + rows]
+        tile = probes[start : start + len(buffer)]
+        left = np.column_stack([-2 * tile, np.ones(len(tile))]).astype(np.float32)
+        gaps = np.matmul(left, right.T, out=buffer[: len(tile)])
+        gaps[:, len(matches) :] = np.inf
+        gaps = gaps.reshape(len(tile), -1, n_groups)
+        minima = gaps.min(axis=1)
+        own_squares = np.einsum("ij,ij->i", tile, tile)
+        rounding = (len(middle) + 3) * np.finfo(np.float32).eps * (own_squares + 2 * squares.max())
+        limits = np.partition(minima, last)[:, last] + rounding + 4 * TIE_WIDTH
+        rows, groups = np.nonzero(minima <= limits[:, None])
+        hits, members = np.nonzero(gaps[rows, :, groups] <= limits[rows, None])
+        rows, columns = rows[hits], members * n_groups + groups[hits]
+        listed, places = np.unique(columns, return_inverse=True)
+        products = (tile @ matches[listed].T)[rows, places]
+        yield start + rows, columns, own_squares[rows] + squares[columns] - 2 * products
 
 
 def best_matches(
@@ -66,10 +75,7 @@ def best_matches(
     skip_self: bool,
 ) -> Iterator[dict[str, np.ndarray]]:
     """The ``k`` nearest matches of each probe as columns, ranked by ``tie_group`` and then id."""
-    # Shortlists are shortest when near matches are not stored together.
-    mixed = np.random.default_rng(0).permutation(len(matches))
-    match_ids = match_ids[mixed]
-    for rows, columns, squares in _shortlists(probes, matches[mixed], k + skip_self):
+    for rows, columns, squares in _shortlists(probes, matches, k + skip_self):
         if skip_self:
             others = probe_ids[rows] != match_ids[columns]
             rows, columns, squares = rows[others], columns[others], squares[others]

@@ -1,210 +1,147 @@
 """Nearest neighbours by Euclidean distance, without ever forming rows for all pairs.
 
-If the probes or the candidates are few, they are broadcast and the other side stays where it
-is. Otherwise both are split into cells around k-means centres. A probe then searches its own
-cell, which bounds how far its neighbours can be, and after that only the cells whose border lies
-within the bound. The less the vectors cluster, the fewer cells an exact search can skip.
+Probes and candidates are put into cells, and both sides of a cell are dealt into blocks of bounded
+size. Each two blocks meet in a task, which passes on only each probe's best matches. For the exact
+search a cell is all vectors of one length. For the approximate one it is those around a k-means
+centre, and a probe visits only its nearest few.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagloom.functions.distances import TIE_WIDTH, best_matches, border_distances, nearest_centre
+from tagloom.functions.distances import best_matches, square_distances
 from tagloom.operators.clustering import learn_centres
 from tagloom.operators.ranking import top_n
+from tagloom.session import ship_package
 from tagloom.sources.storage import materialize
 from tagloom.tasks import Batches, map_batches, tiles, to_matrix
 
-# The most numbers (8 bytes each) that are broadcast, as candidates or as cell centres.
-BROADCAST_CAPACITY = 4_000_000
-# The most numbers that one task holds of either side of a cell; larger cells are sharded.
-SHARD_CAPACITY = 1_000_000
-ROWS_PER_CELL = 2_000
+# The most numbers that a task holds of either side.
+BLOCK_CAPACITY = 2_000_000
 
+# The most numbers that are broadcast as centres.
+_CENTRE_CAPACITY = 8_000_000
 _TRAINING_ROWS_PER_CELL = 100
-_TRIAL_PROBES = 400
+_TRIAL_PROBES = 1_000
 _PAIRS = "probe_id bigint, rank int, match_id bigint, half_square double, tie_group double"
 
 
-@dataclass(frozen=True)
-class _Search:
-    """What to find for each probe, and the ways to bring it together with candidates."""
+def _within_cells(probes: DataFrame, candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:
+    """Each probe's ``k`` best matches among the candidates of all the cells that it is in."""
 
-    k: int
-    skip_self: bool
-
-    def _matches(self, probes: pa.Table, candidates: pa.Table) -> Iterator[pa.RecordBatch]:
-        known = np.asarray(candidates["id"]), to_matrix(candidates["vector"])
-        asked = np.asarray(probes["id"]), to_matrix(probes["vector"])
-        return map(pa.record_batch, best_matches(*asked, *known, self.k, self.skip_self))
-
-    def merged(self, partial_results: DataFrame) -> DataFrame:
-        return top_n(partial_results, ["probe_id"], ["tie_group", "match_id"], self.k)
-
-    def among_few(self, probes: DataFrame, candidates: pa.Table) -> DataFrame:
-        shared = probes.sparkSession.sparkContext.broadcast(candidates.combine_chunks())
-
-        def search(batches: Batches) -> Batches:
-            for batch in batches:
-                yield from self._matches(pa.table(batch), shared.value)
-
-        return map_batches(probes, search, _PAIRS)
-
-    def for_few(self, probes: pa.Table, candidates: DataFrame) -> DataFrame:
-        shared = candidates.sparkSession.sparkContext.broadcast(probes.combine_chunks())
-
-        def search(batches: Batches) -> Batches:
-            for batch in batches:
-                yield from self._matches(shared.value, pa.table(batch))
-
-        return self.merged(map_batches(candidates, search, _PAIRS))
+    def blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            rows.join(sizes, "cell")
+            .withColumn(own, F.pmod(F.xxhash64("id"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            # Both sides come from ``sizes``; fresh aliases keep their columns apart.
+            .select(*(F.col(name).alias(name) for name in (*sizes.columns, "id", "vector")))
+            .groupBy(*sizes.columns)
+        )
 
-    def within_cells(self, probes: DataFrame, candidates: DataFrame, shard_rows: int) -> DataFrame:
-        """Each probe's best matches in every shard of its ``cell``.
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        if left.num_rows == 0 or right.num_rows == 0:
+            return pa.table({})
+        asked, known = ((np.asarray(own["id"]), to_matrix(own["vector"])) for own in (left, right))
+        return pa.concat_tables(map(pa.table, best_matches(*asked, *known, k, skip_self)))
 
-        Both sides of a crowded cell are hashed into shards, and each two shards meet in a task.
-        """
+    ship_package(probes.sparkSession)
+    numbers = probes.select("cell", F.size("vector").alias("probes"), F.lit(0).alias("matches"))
+    numbers = numbers.union(candidates.select("cell", F.lit(0), F.size("vector")))
+    n_blocks = (F.ceil(F.sum(side) / BLOCK_CAPACITY).alias(side) for side in ("probes", "matches"))
+    sizes = numbers.groupBy("cell").agg(*n_blocks).where("probes > 0 AND matches > 0")
+    sizes = materialize(sizes, "cells")
+    meetings = blocks(probes, "probes", "matches").cogroup(blocks(candidates, "matches", "probes"))
+    best = top_n(meetings.applyInArrow(search, _PAIRS), ["probe_id"], ["tie_group", "match_id"], k)
+    return best.select("probe_id", "rank", "match_id", "half_square")
 
-        def shard_counts(rows: DataFrame, side: str) -> DataFrame:
-            return rows.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).alias(side))
 
-        def blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
-            return (
-                rows.join(shards, "cell")
-                .withColumn(own, F.pmod(F.xxhash64("id"), own))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-                # Both sides come from ``shards``; fresh aliases keep their columns apart.
-                .select(*(F.col(name).alias(name) for name in (*shards.columns, "id", "vector")))
-                .groupBy(*shards.columns)
-            )
+def _points(rows: DataFrame) -> DataFrame:
+    return rows.select("id", F.col("vector").cast("array<double>"), F.size("vector").alias("cell"))
 
-        def search(left: pa.Table, right: pa.Table) -> pa.Table:
-            if left.num_rows == 0 or right.num_rows == 0:
-                return pa.table({})
-            return pa.Table.from_batches(self._matches(left, right))
 
-        counts = shard_counts(probes, "probes").join(shard_counts(candidates, "matches"), "cell")
-        shards = materialize(counts, "shards")
-        return (
-            blocks(probes, "probes", "matches")
-            .cogroup(blocks(candidates, "matches", "probes"))
-            .applyInArrow(search, _PAIRS)
-        )
+def _possible_matches(candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:
+    """Among equal vectors only the smallest ids can ever rank, however many copies there are."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    firsts = top_n(_points(candidates), ["vector"], ["id"], k + skip_self)
+    return materialize(firsts.drop("rank"), "candidates")
 
 
-def _in_home_cells(rows: DataFrame, centres: Broadcast) -> DataFrame:
-    def assign(batches: Batches) -> Batches:
-        for batch in batches:
-            for tile in tiles(batch, len(centres.value)):
-                homes = nearest_centre(to_matrix(tile["vector"]), centres.value)
-                yield tile.append_column("cell", pa.array(homes))
+def nearest(
+    probes: DataFrame, candidates: DataFrame, k: int, *, skip_self: bool = False
+) -> DataFrame:
+    """The ``k`` nearest candidates of every probe, among those of its length.
 
-    schema = "id bigint, vector array<double>, cell bigint"
-    return materialize(map_batches(rows, assign, schema), "cells")
+    Both have an ``id`` and a finite ``vector``. Returns ``probe_id``, ``rank``, ``match_id`` and
+    ``half_square``, half the squared distance, which for unit vectors is one minus the cosine.
+    Values equal to nine places rank by id. ``skip_self`` keeps a probe from matching its own id.
+    """
+    return _within_cells(_points(probes), _possible_matches(candidates, k, skip_self), k, skip_self)
 
 
-def _in_reached_cells(probes: DataFrame, centres: Broadcast) -> DataFrame:
-    """Each probe once for every cell, other than its own, that lies within its ``radius``."""
+def _in_nearest_cells(
+    rows: DataFrame, centres: np.ndarray, sizes: np.ndarray, n_cells: int = 1, n_rows: int = 0
+) -> DataFrame:
+    """Each row in its ``n_cells`` nearest cells, and in more until they hold ``n_rows`` in all."""
+    shared = rows.sparkSession.sparkContext.broadcast((centres, sizes))
 
     def route(batches: Batches) -> Batches:
+        centres, sizes = shared.value
+        reach = min(max(n_cells, n_rows), len(centres))
         for batch in batches:
-            for tile in tiles(batch, len(centres.value)):
-                homes = np.asarray(tile["cell"])
-                borders = border_distances(to_matrix(tile["vector"]), homes, centres.value)
-                is_reached = borders <= np.asarray(tile["radius"])[:, None]
-                is_reached[np.arange(len(homes)), homes] = False
-                starts = np.append(0, is_reached.sum(axis=1).cumsum()).astype(np.int32)
-                cells = pa.ListArray.from_arrays(starts, np.nonzero(is_reached)[1])
-                yield tile.select(["id", "vector"]).append_column("cells", cells)
+            for tile in tiles(batch, len(centres)):
+                gaps = square_distances(to_matrix(tile["vector"]), centres)
+                gaps[:, sizes == 0] = np.inf
+                near = np.argpartition(gaps, reach - 1)[:, :reach]
+                near = np.take_along_axis(near, np.take_along_axis(gaps, near, 1).argsort(), 1)
+                before = sizes[near].cumsum(axis=1) - sizes[near]
+                is_visited = (np.arange(reach) < n_cells) | (before < n_rows)
+                starts = np.append(0, is_visited.sum(axis=1).cumsum()).astype(np.int32)
+                cells = pa.ListArray.from_arrays(starts, near[is_visited])
+                yield tile.append_column("cells", cells)
 
     schema = "id bigint, vector array<double>, cells array<bigint>"
-    routes = materialize(map_batches(probes, route, schema), "routes")
+    routes = materialize(map_batches(rows.drop("cell"), route, schema), "routes")
     return routes.select("id", "vector", F.explode("cells").alias("cell"))
 
 
-def _needed_reach(
-    search: _Search, trial: pa.Table, candidates: DataFrame, centres: np.ndarray, recall: float
-) -> float:
-    """The share of its radius that a probe must cover, on average, to reach a given recall.
+def _cells_needed(
+    points: DataFrame, members: DataFrame, centres: np.ndarray, k: int, recall: float
+) -> int:
+    """How many cells a probe must visit, by where some trial probes' true neighbours lie."""
+    trial = materialize(points.orderBy(F.xxhash64("id")).limit(_TRIAL_PROBES), "trial")
+    homes = members.select(F.col("id").alias("match_id"), "cell")
+    found = _within_cells(trial, _points(members), k, True).join(homes, "match_id").toArrow()
+    probes = trial.toArrow()
+    places = square_distances(to_matrix(probes["vector"]), centres).argsort().argsort()
+    needed = places[np.asarray(pc.index_in(found["probe_id"], probes["id"])), found["cell"]]
+    return 1 + int(np.quantile(needed, recall, method="higher")) if len(needed) else 1
 
-    It is measured on some trial probes, by looking up where their true neighbours lie.
-    """
-    cells = candidates.select(F.col("id").alias("match_id"), "cell")
-    truth = materialize(search.for_few(trial, candidates), "trial").join(cells, "match_id")
-    found = truth.select("probe_id", "cell").toArrow()
-    rows = np.asarray(pc.index_in(found["probe_id"], trial["id"]))
-    borders = border_distances(to_matrix(trial["vector"]), np.asarray(trial["cell"]), centres)
-    shares = borders[rows, np.asarray(found["cell"])] / np.asarray(trial["radius"])[rows]
-    return float(np.clip(np.quantile(shares, recall), 0.01, 1))
 
+def nearest_approx(points: DataFrame, k: int, recall: float) -> DataFrame:
+    """`nearest` among the other points, all of one length, finding about ``recall`` of the true.
 
-def _by_cells(
-    search: _Search, probes: DataFrame, candidates: DataFrame, width: int, recall: float
-) -> DataFrame:
-    count, shard_rows = candidates.count(), max(1, SHARD_CAPACITY // width)
-    # An exact search may send each probe to most cells, so it gets few and large ones.
-    cell_rows = math.ceil(shard_rows / 2) if recall == 1 else ROWS_PER_CELL
-    n_cells = max(2, min(count // cell_rows, BROADCAST_CAPACITY // width))
-    # The centres only divide up the work, so a sample is enough to place them.
-    sample = candidates.sample(min(1.0, _TRAINING_ROWS_PER_CELL * n_cells / count), seed=0)
-    centres = probes.sparkSession.sparkContext.broadcast(learn_centres(sample, n_cells, quick=True))
-    probes, candidates = _in_home_cells(probes, centres), _in_home_cells(candidates, centres)
-
-    at_home = materialize(search.within_cells(probes, candidates, shard_rows), "home-matches")
-    radii = (
-        at_home.where(F.col("rank") == search.k)
-        .groupBy(F.col("probe_id").alias("id"))
-        .agg(F.sqrt(2 * F.min("half_square") + 4 * TIE_WIDTH).alias("radius"))
-    )
-    bounded = probes.join(radii, "id", "left").fillna({"radius": math.inf})
-    if recall < 1:
-        trial = bounded.orderBy(F.xxhash64("id")).limit(_TRIAL_PROBES).toArrow()
-        reach = _needed_reach(search, trial, candidates, centres.value, recall)
-        bounded = bounded.withColumn("radius", F.col("radius") * reach)
-    elsewhere = search.within_cells(_in_reached_cells(bounded, centres), candidates, shard_rows)
-    return search.merged(at_home.unionByName(elsewhere))
-
-
-def nearest(
-    probes: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    *,
-    skip_self: bool = False,
-    recall: float = 1.0,
-) -> DataFrame:
-    """The ``k`` nearest candidates of every probe. Both have an ``id`` and a finite ``vector``.
-
-    Returns ``probe_id``, ``rank``, ``match_id`` and ``half_square``, half the squared distance,
-    which for unit vectors is one minus the cosine. Values equal to nine places rank by id.
-    ``skip_self`` keeps a probe from matching its own id. The result is exact unless ``recall``
-    is below 1: a large search then does just enough to find that share of the true neighbours.
+    A sample places the centres, and trial probes tell how many cells to visit. Both only steer the
+    work: every point is indexed, and gets ``k`` matches with their true distances.
     """
-    if k < 1 or not 0 < recall <= 1:
-        raise ValueError("k must be at least 1, and recall above 0 and at most 1")
-    search = _Search(k, skip_self)
-    probes, candidates = (
-        side.select("id", F.col("vector").cast("array<double>")) for side in (probes, candidates)
-    )
-    # Among equal vectors only the smallest ids can ever rank, however many copies there are.
-    candidates = materialize(
-        top_n(candidates, ["vector"], ["id"], k + skip_self).drop("rank"), "candidates"
-    )
-    count, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1")
+    points, candidates = _points(points), _possible_matches(points, k, True)
+    count, width = candidates.agg(F.count("*"), F.max("cell")).first()
     if count == 0:
-        pairs = probes.sparkSession.createDataFrame([], _PAIRS)
-    elif count * width <= BROADCAST_CAPACITY:
-        pairs = search.among_few(probes, candidates.toArrow())
-    elif probes.count() * width <= BROADCAST_CAPACITY:
-        pairs = search.for_few(probes.toArrow(), candidates)
-    else:
-        pairs = _by_cells(search, probes, candidates, width, recall)
-    return pairs.select("probe_id", "rank", "match_id", "half_square")
+        return _within_cells(points, candidates, k, True)
+    n_cells = max(2, min(math.isqrt(count), _CENTRE_CAPACITY // max(width, 256)))
+    sample = candidates.sample(min(1.0, _TRAINING_ROWS_PER_CELL * n_cells / count), seed=0)
+    centres = learn_centres(sample, n_cells, quick=True)
+    members = _in_nearest_cells(candidates, centres, np.ones(len(centres)))
+    filled, counts = zip(*members.groupBy("cell").count().collect())
+    sizes = np.bincount(filled, counts, len(centres))
+    n_visited = _cells_needed(points, members, centres, k, recall)
+    visits = _in_nearest_cells(points, centres, sizes, n_visited, k + 1)
+    return _within_cells(visits, members, k, True)

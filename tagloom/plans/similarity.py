@@ -1,6 +1,5 @@
 """Finding and grouping pictures that look alike."""
 
-import functools
 from collections.abc import Callable
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.pixels import N_CELL_MEANS, ModelInput, Picture
 from tagloom.functions.vectors import is_usable, unit
 from tagloom.operators import clustering, inference
-from tagloom.operators.neighbours import nearest
+from tagloom.operators.neighbours import nearest, nearest_approx
 from tagloom.plans.inputs import (
     picture_catalog,
     picture_contents,
@@ -77,10 +76,10 @@ def similar_images_approx(
 ) -> DataFrame:
     """Find about the most similar pictures for every picture in the collection.
 
-    In a large collection, ``recall`` is the share of the true neighbours to aim for.
+    ``recall`` is the share of the true neighbours to aim for.
     """
     files = _directions(usable_pictures(spark, input_dir))
-    matches = _as_cosines(nearest(files, files, k, skip_self=True, recall=recall), "file_id")
+    matches = _as_cosines(nearest_approx(files, k, recall), "file_id")
     return matches.withColumn("cosine", F.round("cosine", 9))
 
 
@@ -104,13 +103,8 @@ def similar_images_by_pixels(spark: SparkSession, input_dir: str, *, k: int = 10
 def similar_embeddings(spark: SparkSession, input_dir: str, *, k: int = 5) -> DataFrame:
     """Find the exact nearest neighbours by cosine of every vector, among those of its length."""
     usable = read_table(spark, input_dir, "embeddings").where(is_usable(F.col("embedding")))
-
-    def neighbours(length: int) -> DataFrame:
-        rows = _directions(usable.where(F.size("embedding") == length), "vec_id", "embedding")
-        return _as_cosines(nearest(rows, rows, k, skip_self=True), "vec_id")
-
-    lengths = [length for (length,) in usable.select(F.size("embedding")).distinct().collect()]
-    return functools.reduce(DataFrame.unionByName, map(neighbours, lengths or [0]))
+    rows = _directions(usable, "vec_id", "embedding")
+    return _as_cosines(nearest(rows, rows, k, skip_self=True), "vec_id")
 
 
 def cluster_similar_images(spark: SparkSession, input_dir: str, *, k: int = 16) -> DataFrame:

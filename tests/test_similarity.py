@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tagloom.functions.distances import best_matches
 from tagloom.operators import neighbours
 from tagloom.plans import media_files, pictures_sql, similarity
 from tests import media
@@ -8,11 +9,9 @@ from tests.support import assert_matches_sql, assert_same_rows, load, rows_of
 
 
 @pytest.fixture
-def no_broadcast(monkeypatch):
-    """Limits so low that small tables are split into cells, and the cells into shards."""
-    monkeypatch.setattr(neighbours, "BROADCAST_CAPACITY", 1_000)
-    monkeypatch.setattr(neighbours, "ROWS_PER_CELL", 8)
-    monkeypatch.setattr(neighbours, "SHARD_CAPACITY", 1_000)
+def small_blocks(monkeypatch):
+    """A limit so low that the cells of small tables are split into blocks."""
+    monkeypatch.setattr(neighbours, "BLOCK_CAPACITY", 700)
 
 
 @pytest.fixture
@@ -36,13 +35,21 @@ def test_neighbours_among_copies_and_odd_vectors(spark, odd_vectors):
     assert_matches_sql(found, odd_vectors.dir, pictures_sql.SIMILAR_EMBEDDINGS)
 
 
-def test_search_by_cells_is_exact(spark, odd_vectors, no_broadcast, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_CAPACITY", 28)
+def test_gaps_below_single_precision_still_order_matches():
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(0, 30, (3, 16)).repeat(1_000, axis=0) + rng.normal(0, 0.01, (3_000, 16))
+    ids = np.arange(3_000)
+    (found,) = best_matches(ids[::30], vectors[::30], ids, vectors, 3, True)
+    gaps = np.linalg.norm(vectors[::30, None] - vectors, axis=2)
+    assert found["match_id"].tolist() == gaps.argsort()[:, 1:4].ravel().tolist()
+
+
+def test_search_by_blocks_is_exact(spark, odd_vectors, small_blocks):
     found = similarity.similar_embeddings(spark, odd_vectors.dir)
     assert_matches_sql(found, odd_vectors.dir, pictures_sql.SIMILAR_EMBEDDINGS)
 
 
-def test_few_probes_are_sent_to_many_candidates(spark, small_dir, no_broadcast):
+def test_few_probes_meet_many_candidates(spark, small_dir, small_blocks):
     found = similarity.similar_images(spark, small_dir)
     assert_matches_sql(found, small_dir, pictures_sql.SIMILAR_IMAGES)
 
@@ -54,7 +61,7 @@ def unit_features(input_dir) -> dict[int, np.ndarray]:
 
 @pytest.mark.parametrize("has_structure", [True, False])
 def test_approximate_search_comes_close_to_its_recall(
-    spark, large_dir, tables, no_broadcast, has_structure
+    spark, large_dir, tables, small_blocks, has_structure
 ):
     noise = np.random.default_rng(0).normal(size=(2000, 32)).tolist()
     tables.add("image_files", "file_id features", *enumerate(noise))
