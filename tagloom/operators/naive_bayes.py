@@ -1,29 +1,18 @@
 """Multinomial naive Bayes (McCallum and Nigam, 1998), with the model held as a table."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.vectors import softmax
 from tagloom.sources.storage import materialize
-from tagloom.tasks import as_lookup, collect_at_most
-
-# The model has a row for every token under every label, which only makes sense for few labels.
-MAX_LABELS = 1_000
-
-
-def _per_label(rows: DataFrame, extra_rows: int = 0) -> list[Row]:
-    found = collect_at_most(rows, MAX_LABELS + extra_rows)
-    if found is None:
-        raise ValueError(f"a model can have at most {MAX_LABELS} labels")
-    return found
+from tagloom.tasks import as_lookup, parallelism
 
 
 def fit(examples: DataFrame) -> DataFrame:
     """Count the ``tokens`` of examples by their non-null ``label``, with add-one smoothing.
 
-    Returns ``label``, ``token``, its count ``n``, its ``likelihood`` and the label's ``prior``.
+    Returns a row for every ``label`` and ``token``: its count ``n``, its ``likelihood`` and the
+    label's ``prior``.
     """
     is_first = F.coalesce("pos", F.lit(0)) == 0
     counts = materialize(
@@ -32,21 +21,21 @@ def fit(examples: DataFrame) -> DataFrame:
         .agg(F.count("token").alias("n"), F.count_if(is_first).alias("n_examples")),
         "token-counts",
     )
-    totals = counts.rollup("label").agg(F.sum("n"), F.sum("n_examples"), F.count_distinct("token"))
-    by_label = {label: figures for label, *figures in _per_label(totals, extra_rows=1)}
-    _, all_examples, vocabulary = by_label.pop(None, (0, 0, 0))
-    labels = F.array(
-        *(
-            F.struct(F.lit(label), F.lit(n_tokens + vocabulary), F.lit(n_examples / all_examples))
-            for label, (n_tokens, n_examples, _) in sorted(by_label.items())
-        )
-    ).cast("array<struct<label string, mass bigint, prior double>>")
+    n_examples, n_tokens = counts.agg(F.sum("n_examples"), F.count_distinct("token")).first()
+    # Every label is copied to all shares of the tokens, so each task makes a like part of the rows.
+    n_shares = parallelism(examples.sparkSession)
+    labels = counts.groupBy("label").agg(
+        (F.sum("n") + n_tokens).alias("mass"),
+        (F.sum("n_examples") / (n_examples or 1)).alias("prior"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))).alias("share"),
+    )
     return (
-        counts.where(F.isnotnull("token"))
-        .groupBy("token")
-        .agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("counts"))
-        .select("*", F.inline(labels))
-        .withColumn("n", F.coalesce(F.try_element_at("counts", "label"), F.lit(0)))
+        counts.select("token", F.pmod(F.hash("token"), n_shares).alias("share"))
+        .dropna()
+        .distinct()
+        .join(labels, "share")
+        .join(counts, ["label", "token"], "left")
+        .fillna({"n": 0})
         .withColumn("likelihood", (F.col("n") + 1) / F.col("mass"))
         .select("label", "token", "n", "likelihood", "prior")
     )
@@ -66,17 +55,17 @@ def with_posteriors(rows: DataFrame, model: DataFrame) -> DataFrame:
     Scores equal to nine places rank by label. Unknown tokens are ignored, and a row without a
     known one gets null. The remaining columns must tell the rows apart.
     """
-    priors = dict(sorted(_per_label(model.select("label", "prior").distinct())))
-    by_label = F.sort_array(F.collect_list(F.struct("label", F.log("likelihood").alias("log"))))
-    evidence = as_lookup(model.groupBy("token").agg(by_label.log.alias("logs")))
-    joints = [F.sum(F.col("logs")[at]) + math.log(p) for at, p in enumerate(priors.values())]
-    labels = F.lit(list(priors)).cast("array<string>")
-    posteriors = F.when(F.get("joints", 0).isNotNull(), _ranked(labels, softmax(F.col("joints"))))
     keys = rows.drop("tokens").columns
+    evidence = as_lookup(model.select("token", "label", "prior", F.log("likelihood").alias("log")))
+    joint = (F.sum("log") + F.log(F.max("prior"))).alias("joint")
+    joints = F.sort_array(F.collect_list(F.when(F.isnotnull("label"), F.struct("label", "joint"))))
+    posteriors = _ranked(F.col("joints.label"), softmax(F.col("joints.joint")))
     return (
         rows.select(*keys, F.explode_outer("tokens").alias("token"))
         .join(evidence, "token", "left")
+        .groupBy(*keys, "label")
+        .agg(joint)
         .groupBy(*keys)
-        .agg(F.array(*joints).cast("array<double>").alias("joints"))
-        .select(*keys, posteriors.alias("posteriors"))
+        .agg(joints.alias("joints"))
+        .select(*keys, F.when(F.size("joints") > 0, posteriors).alias("posteriors"))
     )

@@ -118,3 +118,10 @@ def test_learned_tagger_takes_a_very_long_command_whole(spark, tables):
     tables.add("utterances", "utterance_id text entities", (1, "desk lamp and " * 30_000, spans))
     found = commands.train_entity_tagger(spark, tables.dir)
     assert rows_of(found.groupBy("mention").count()) == [("desk lamp", 30_000)]
+
+
+def test_over_a_thousand_intents_train_and_score(spark, tables):
+    rows = [(n, f"word{n % 40}", f"intent{n:04}") for n in range(1_001)]
+    tables.add("utterances", "utterance_id text intent", *rows)
+    found = rows_of(commands.command_to_intent(spark, tables.dir), "utterance_id", "top_intent")
+    assert found == [(n, f"intent{n % 40:04}") for n in range(1_001)]
