@@ -16,6 +16,7 @@ from tagloom.plans import (
     crawling,
     documents,
     media_files,
+    saved_models,
     scoring,
     searching,
     service_calls,
@@ -23,6 +24,7 @@ from tagloom.plans import (
     spoken_commands,
     training,
     training_sets,
+    url_training,
 )
 from tagloom.session import build_session
 from tagloom.sources import storage, stored
@@ -36,10 +38,12 @@ _JOB_MODULES = (
     media_files,
     scoring,
     training,
+    url_training,
     similarity,
     documents,
     commands,
     spoken_commands,
+    saved_models,
     streaming_jobs,
 )
 

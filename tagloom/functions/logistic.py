@@ -1,69 +1,71 @@
-"""Logistic regression on a matrix that fits in one task."""
+"""The arithmetic of logistic regression: sums over one block of examples, and one Newton step.
 
-from collections import deque
-from collections.abc import Callable
+Weights have a row per label. Inputs have a row per example, which ends in a 1 for the bias.
+"""
 
 import numpy as np
 
 SOFTMAX = "softmax"
 SIGMOID = "sigmoid"
 
-_GRADIENT_TOLERANCE = 1e-7
-_MAX_STEPS = 1000
+_MAX_REFINEMENTS = 100
+_LEAST_CURVATURE = 1e-10
 
 
-def _minimise(objective: Callable, point: np.ndarray) -> np.ndarray:
-    """L-BFGS with backtracking (Nocedal, 1980). The objective gives value and gradient."""
-    value, gradient = objective(point)
-    history = deque(maxlen=16)
-    for _ in range(_MAX_STEPS):
-        if np.abs(gradient).max() < _GRADIENT_TOLERANCE:
-            break
-        direction, factors = -gradient, []
-        for step, change in reversed(history):
-            factors.append(step @ direction / (step @ change))
-            direction = direction - factors[-1] * change
-        if history:
-            step, change = history[-1]
-            direction = direction * (step @ change) / (change @ change)
-        for (step, change), factor in zip(history, reversed(factors)):
-            direction = direction + (factor - change @ direction / (step @ change)) * step
+def _log_normaliser(logits: np.ndarray, activation: str) -> np.ndarray:
+    if activation == SOFTMAX:
+        return np.logaddexp.reduce(logits, axis=1, keepdims=True)
+    return np.logaddexp(0, logits)
 
-        for length in 0.5 ** np.arange(60):
-            step = length * direction
-            new_value, new_gradient = objective(point + step)
-            if new_value < value + 1e-4 * (gradient @ step):
-                break
-        else:
-            break
-        if step @ (new_gradient - gradient) > 0:
-            history.append((step, new_gradient - gradient))
-        point, value, gradient = point + step, new_value, new_gradient
-    return point
 
+def block_sums(
+    inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, activation: str
+) -> np.ndarray:
+    """One vector: the count, the cross-entropy, each label's variance, and the gradient."""
+    logits = inputs @ weights.T
+    normaliser = _log_normaliser(logits, activation)
+    predicted = np.exp(logits - normaliser)
+    loss = normaliser.sum() - (logits * targets).sum()
+    variances = (predicted * (1 - predicted)).sum(axis=0)
+    return np.hstack([len(inputs), loss, variances, ((predicted - targets).T @ inputs).ravel()])
 
-def fit(features: np.ndarray, targets: np.ndarray, activation: str, penalty: float) -> np.ndarray:
-    """One row of weights and then a bias for each column of the 0/1 ``targets``.
 
-    They minimise the mean cross-entropy plus ``penalty`` times the sum of the squared weights.
+def newton_step(
+    sample: np.ndarray,
+    weights: np.ndarray,
+    gradient: np.ndarray,
+    variances: np.ndarray,
+    ridge: np.ndarray,
+    activation: str,
+) -> np.ndarray:
+    """The step that cancels the gradient of all examples, given the curvature of a sample.
+
+    It is found by conjugate gradients, without forming the Hessian (Byrd, Chin, Neveitt and
+    Nocedal, 2011). The sample only steers: it does not move the point where the gradient is zero.
     """
-    # Centring changes only the unpenalised bias, and makes the search much shorter.
-    centre = features.mean(axis=0)
-    inputs = np.column_stack([features - centre, np.ones(len(features))])
-    penalties = np.append(np.full(len(centre), penalty), 0.0)
+    logits = sample @ weights.T
+    predicted = np.exp(logits - _log_normaliser(logits, activation))
+    moments = sample.T @ sample / len(sample)
+    # A label that the sample hardly shows gets the curvature that it has among all examples.
+    unseen = np.maximum(variances - 2 * (predicted * (1 - predicted)).mean(axis=0), 0)
+    diagonal = ridge + unseen[:, None] * np.trace(moments) + _LEAST_CURVATURE
 
-    def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = flat.reshape(targets.shape[1], -1)
-        logits = inputs @ weights.T
-        if activation == SOFTMAX:
-            normaliser = np.logaddexp.reduce(logits, axis=1, keepdims=True)
-        else:
-            normaliser = np.logaddexp(0, logits)
-        loss = (normaliser.sum() - (logits * targets).sum()) / len(inputs)
-        slope = (np.exp(logits - normaliser) - targets).T @ inputs / len(inputs)
-        return loss + (penalties * weights**2).sum(), (slope + 2 * penalties * weights).ravel()
+    def curvature_along(direction: np.ndarray) -> np.ndarray:
+        change = predicted * (sample @ direction.T)
+        rivals = change.sum(axis=1, keepdims=True) if activation == SOFTMAX else change
+        return (change - predicted * rivals).T @ sample / len(sample) + diagonal * direction
 
-    best = _minimise(objective, np.zeros(targets.shape[1] * inputs.shape[1]))
-    weights = best.reshape(targets.shape[1], -1)
-    weights[:, -1] -= weights[:, :-1] @ centre
-    return weights
+    rough_inverse = np.linalg.inv(variances.mean() * moments + np.diag(diagonal.mean(axis=0)))
+    step, residual = np.zeros_like(weights), -gradient
+    direction = residual @ rough_inverse
+    left = at_first = np.vdot(residual, direction)
+    for _ in range(_MAX_REFINEMENTS):
+        bent = curvature_along(direction)
+        length = left / np.vdot(direction, bent)
+        step, residual = step + length * direction, residual - length * bent
+        guess = residual @ rough_inverse
+        before, left = left, np.vdot(residual, guess)
+        if left < 1e-6 * at_first:
+            break
+        direction = guess + left / before * direction
+    return step

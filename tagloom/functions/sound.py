@@ -94,9 +94,15 @@ class WordMatcher:
     def __init__(self, spectra: Mapping[str, Sequence[float]], segmenter: Segmenter = Segmenter()):
         self._words = sorted(spectra)
         self._spectra = np.array([spectra[word] for word in self._words])
-        self._segmenter = segmenter
+        self.segmenter = segmenter
 
-    def __call__(self, clip: Clip) -> str:
-        sounds = self._segmenter.word_spectra(clip) if self._words else []
+    def closest(self, sounds: Sequence[Sequence[float]]) -> list[tuple[float, str]]:
+        """For each spectrum, one minus its cosine with the closest word, and that word."""
+        if not self._words:
+            return [(1.0, "")] * len(sounds)
         fits = (self._spectra @ sound for sound in sounds)
-        return " ".join(self._words[fit.argmax()] for fit in fits if fit.max() >= MIN_SIMILARITY)
+        return [(1 - fit.max(), self._words[fit.argmax()]) for fit in fits]
+
+    def __call__(self, clip: Clip) -> str:
+        guesses = self.closest(self.segmenter.word_spectra(clip))
+        return " ".join(word for misfit, word in guesses if misfit <= 1 - MIN_SIMILARITY)

@@ -26,6 +26,14 @@ def domains_of(host: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(host), F.lit(r"(?s)(?:^|(?<=\.))(?=(.+))"), 1)
 
 
+def url_parts(url: Column | str) -> Column:
+    """``scheme``, ``host`` and ``path`` of ``SCHEME://HOST/REST``, as they are; else null."""
+    pattern = r"(?s)^([^/]+)://([^/]+)(/.*)"
+    names = enumerate(("scheme", "host", "path"), 1)
+    parts = F.struct(*(F.regexp_extract(url, pattern, group).alias(name) for group, name in names))
+    return F.when(F.regexp_like(url, F.lit(pattern)), parts)
+
+
 def file_name(url: Column | str) -> Column:
     """The text after the last slash, without query string or fragment."""
     return F.substring_index(F.regexp_extract(url, r"^[^?#]*", 0), "/", -1)

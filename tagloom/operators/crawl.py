@@ -1,18 +1,23 @@
 """Working with a crawl log: the current response for each url, and the links on its pages."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.markup import Step, select_values
 from tagloom.functions.status import HTTP_OK
-from tagloom.functions.urls import join_url
+from tagloom.functions.urls import file_name, join_url
 from tagloom.operators.curation import EXAMPLE
+from tagloom.sources import stored
+from tagloom.sources.storage import materialize
 from tagloom.tasks import map_rows, spread
 
 PAGE_SERVICE = "page"
 MEDIA_SERVICE = "media"
+DOWNLOAD = ["url", "response_id"]
+# About 150 MB of keys.
+MAX_BROADCAST_DELIVERIES = 2_000_000
 
 # The tags and classes that lead from a product card on a listing page to its picture.
 PRODUCT_CARD = (
@@ -31,9 +36,35 @@ def newest(*columns: Column | str) -> Column:
     return F.max_by(F.struct(*columns), F.struct("fetched_at", "response_id"))
 
 
-def newest_responses(responses: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per url, with the given columns of its most recent response."""
-    return responses.groupBy("url").agg(newest(*columns).alias("newest")).select("url", "newest.*")
+def with_delivery(responses: DataFrame) -> DataFrame:
+    """Add to a log read from files each row's ``delivery``: where it lies, which no copy shares."""
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    return responses.withColumn("delivery", F.struct("response_id", file, "_metadata.row_index"))
+
+
+def newest_deliveries(responses: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """For all urls or the given ones: the ``delivery`` and ``status_code`` of the newest response.
+
+    No body is read for this.
+    """
+    found = responses.groupBy("url").agg(newest("delivery", "status_code").alias("newest"))
+    if urls is not None:
+        # An inner join stays above the aggregation, which has already reduced the hot urls.
+        found = found.join(urls.select("url").distinct(), "url")
+    return materialize(found.select("url", "newest.*"), "deliveries")
+
+
+def read_bodies(
+    responses: DataFrame, wanted: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``reduce`` makes of the ``content`` of each wanted ``delivery``, as it is read.
+
+    If the wanted ones are too many to broadcast, all bodies are reduced and the results joined.
+    """
+    wanted, bodies = wanted.select("delivery"), responses.select("delivery", "content")
+    if wanted.count() <= MAX_BROADCAST_DELIVERIES:
+        return reduce(bodies.join(F.broadcast(wanted), "delivery", "left_semi"))
+    return reduce(bodies).join(wanted, "delivery")
 
 
 def keep_ok(responses: DataFrame) -> DataFrame:
@@ -41,6 +72,20 @@ def keep_ok(responses: DataFrame) -> DataFrame:
     return responses.where((F.col("status_code") == HTTP_OK) & F.isnotnull("content"))
 
 
+def land_downloads(responses: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
+    """Add the newest download of each media url to a growing table, unless it is there or failed.
+
+    Returns the `DOWNLOAD` keys with their ``status_code``, and the table. Bodies are read once.
+    """
+    media = with_delivery(responses).where(F.col("service") == MEDIA_SERVICE)
+    current = newest_deliveries(media).select("*", "delivery.response_id")
+    missing = stored.not_yet_stored(current, location, DOWNLOAD).select("delivery")
+    missing = F.broadcast(missing) if missing.count() <= MAX_BROADCAST_DELIVERIES else missing
+    files = keep_ok(media).join(missing, "delivery", "left_semi")
+    files = files.select(*DOWNLOAD, file_name("url").alias("name"), "content")
+    return current.drop("delivery"), stored.append(files, location)
+
+
 def extract_values(
     pages: DataFrame,
     column: str = "content",
@@ -68,24 +113,21 @@ def card_links(pages: DataFrame) -> DataFrame:
 def tagged_links(listings: DataFrame, responses: DataFrame) -> DataFrame:
     """Each listing's columns, once per picture ``url`` on the current version of its page."""
     seeds = listings.withColumn("page_url", listing_url())
-    pages = (
-        keep_ok(newest_responses(responses, "status_code", "content"))
-        .select(F.col("url").alias("page_url"), "content")
-        # An inner join stays above the aggregation, which has already reduced the hot urls.
-        .join(seeds.select("page_url").distinct(), "page_url")
-    )
-    return seeds.join(card_links(spread(pages)), "page_url").select(
-        *listings.columns, F.explode("links").alias("url")
-    )
+    responses = with_delivery(responses)
+    current = newest_deliveries(responses, listings.select(listing_url().alias("url")))
+    current = current.where(F.col("status_code") == HTTP_OK).withColumnRenamed("url", "page_url")
+    links = read_bodies(keep_ok(responses), current, lambda bodies: card_links(spread(bodies)))
+    pages = current.join(links, "delivery")
+    return seeds.join(pages, "page_url").select(*listings.columns, F.explode("links").alias("url"))
 
 
 def listing_examples(listings: DataFrame, responses: DataFrame) -> DataFrame:
-    """The distinct examples that give each picture all tags of the pages that show it."""
+    """The distinct examples, with ``n_hits``, that give each picture all tags of its pages."""
     seeds = listings.select("project", "base_url", "path", "tag_names").distinct()
     return (
         tagged_links(seeds, responses)
         .withColumn("tag_name", F.explode("tag_names"))
         .where(F.isnotnull("tag_name"))
-        .select(*EXAMPLE)
-        .distinct()
+        .groupBy(*EXAMPLE)
+        .agg(F.count("*").alias("n_hits"))
     )

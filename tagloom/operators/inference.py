@@ -1,11 +1,12 @@
 """Scoring picture files with stored model versions and with ONNX networks."""
 
 import functools
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import status
@@ -14,7 +15,7 @@ from tagloom.operators import taggers
 from tagloom.operators.iterations import GRAPH_SUFFIX, choose_versions, ready_models
 from tagloom.operators.pictures import is_readable, with_cell_means
 from tagloom.sources import storage
-from tagloom.sources.pictures import map_pictures
+from tagloom.sources.pictures import map_picture_slices
 
 _NETWORKS_PER_TASK = 16
 
@@ -36,14 +37,16 @@ def score_with_versions(pictures: DataFrame, iterations: DataFrame) -> DataFrame
     return scored.drop("weights", "activation")
 
 
-def predict(files: DataFrame, iterations: DataFrame, iteration_id: int | None = None) -> DataFrame:
-    """Score ``content`` with the default model of its ``project``, or with a given version.
+def predict_pooled(
+    pictures: DataFrame, iterations: DataFrame, iteration_id: int | None = None
+) -> DataFrame:
+    """Score ``cell_means`` with the default model of their ``project``, or with a given version.
 
-    The two columns give way to ``status`` and, null unless that is ok, ``iteration_id``,
+    They give way to ``status`` and, null unless that is ok, ``iteration_id``,
     ``labels`` and ``probabilities``.
     """
-    assigned = files.join(choose_versions(iterations, iteration_id), "project", "left")
-    pictures = with_cell_means(assigned.drop("project")).withColumns(
+    assigned = pictures.join(choose_versions(iterations, iteration_id), "project", "left")
+    checked = assigned.withColumns(
         {
             "status": F.when(~is_readable(), status.INVALID_INPUT)
             .when(F.isnull("iteration_id"), status.NO_MODEL)
@@ -51,18 +54,23 @@ def predict(files: DataFrame, iterations: DataFrame, iteration_id: int | None =
             "iteration_id": F.when(is_readable(), F.col("iteration_id")),
         }
     )
-    return score_with_versions(pictures, iterations).drop("cell_means")
+    return score_with_versions(checked, iterations).drop("cell_means")
+
+
+def predict(files: DataFrame, iterations: DataFrame, iteration_id: int | None = None) -> DataFrame:
+    """`predict_pooled` for the picture files in ``content``, which are never shuffled."""
+    return predict_pooled(with_cell_means(files), iterations, iteration_id)
 
 
 def classify(files: DataFrame, iterations: DataFrame, iteration_id: int | None = None) -> DataFrame:
-    """The most probable label of `predict` for each ``file_id``."""
-    scored = predict(files.select("file_id", "project", "content"), iterations, iteration_id)
-    return taggers.with_best_label(scored).select(
-        "file_id", "status", "iteration_id", "label", "probability"
-    )
+    """`predict`, with only the most probable ``label`` and its ``probability``."""
+    names = files.drop("project", "content").columns
+    best = taggers.with_best_label(predict(files, iterations, iteration_id))
+    return best.select(*names, "status", "iteration_id", "label", "probability")
 
 
-def _load_network(uri: str, signature: GraphSignature) -> Callable[[Picture], tuple]:
+def _load_network(uri: str, signature: GraphSignature) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from a stack of inputs to a row of outputs for each."""
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
@@ -70,19 +78,41 @@ def _load_network(uri: str, signature: GraphSignature) -> Callable[[Picture], tu
     system, path = storage.open_location(uri)
     with system.open_input_file(path) as stream:
         session = onnxruntime.InferenceSession(stream.read(), options, ["CPUExecutionProvider"])
+    takes_only_one = any(declared.shape[:1] == [1] for declared in session.get_inputs())
 
-    def run(picture: Picture) -> tuple:
-        batch = signature.prepare(picture)[np.newaxis].astype(np.float32, order="C")
-        (output,) = session.run([signature.output_name], {signature.input_name: batch})
-        return (output.astype(np.float64).ravel(),)
+    def run(inputs: np.ndarray) -> np.ndarray:
+        batches = np.split(inputs, len(inputs) if takes_only_one else 1)
+        feeds = ({signature.input_name: batch} for batch in batches)
+        outputs = [session.run([signature.output_name], feed) for feed in feeds]
+        return np.array(outputs, np.float64).reshape(len(inputs), -1)
 
     return run
 
 
+def _run_networks(files: DataFrame, network: Column, signature: GraphSignature) -> DataFrame:
+    """Run each row's network, in batches of the pictures that share it and an input size."""
+
+    def make_measure():
+        load = functools.lru_cache(_NETWORKS_PER_TASK)(lambda uri: _load_network(uri, signature))
+
+        def measure(rows: list[tuple[Picture, str]]) -> list[tuple]:
+            batches, outputs = defaultdict(dict), {}
+            for number, (picture, uri) in enumerate(rows):
+                prepared = signature.prepare(picture)
+                batches[uri, prepared.shape][number] = prepared
+            for (uri, _), batch in batches.items():
+                outputs.update(zip(batch, load(uri)(np.array(list(batch.values()), np.float32))))
+            return [(outputs[number],) for number in range(len(rows))]
+
+        return measure
+
+    assigned = files.withColumn("network", network)
+    return map_picture_slices(assigned, make_measure, "output array<double>", ["network"])
+
+
 def run_network(files: DataFrame, network: str, signature: GraphSignature) -> DataFrame:
     """Replace ``content`` by the flattened ``output`` of the ONNX file at ``network``."""
-    uri = storage.qualified(files.sparkSession, network)
-    return map_pictures(files, lambda: _load_network(uri, signature), "output array<double>")
+    return _run_networks(files, F.lit(storage.qualified(files.sparkSession, network)), signature)
 
 
 def run_exported_graphs(files: DataFrame, model_dir: str, signature: GraphSignature) -> DataFrame:
@@ -90,14 +120,6 @@ def run_exported_graphs(files: DataFrame, model_dir: str, signature: GraphSignat
 
     Tasks load the graphs they meet from shared storage, so no set of models is broadcast.
     """
-    uri = storage.qualified(files.sparkSession, model_dir)
-
-    def make_measure():
-        @functools.lru_cache(_NETWORKS_PER_TASK)
-        def network(iteration_id: int):
-            return _load_network(f"{uri}/{iteration_id}{GRAPH_SUFFIX}", signature)
-
-        return lambda picture, version: (version, *network(version)(picture))
-
-    outputs = "iteration_id bigint, output array<double>"
-    return map_pictures(files, make_measure, outputs, inputs=["iteration_id"])
+    folder = F.lit(storage.qualified(files.sparkSession, model_dir))
+    network = F.format_string(f"%s/%s{GRAPH_SUFFIX}", folder, "iteration_id")
+    return _run_networks(files, network, signature)

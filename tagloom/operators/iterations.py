@@ -10,7 +10,8 @@ from tagloom.functions.pixels import N_CELL_MEANS
 from tagloom.functions.text import stripped_lines
 from tagloom.functions.vectors import is_finite, let
 from tagloom.operators.ranking import number_rows
-from tagloom.sources.files import unpack
+from tagloom.sources.files import write_files
+from tagloom.sources.storage import materialize, scratch_folder
 from tagloom.tasks import as_lookup
 
 COMPLETED = "Completed"
@@ -75,32 +76,74 @@ def as_new_versions(taggers: DataFrame, iterations: DataFrame, started_at: datet
         F.lit(started_at).alias("started_at"),
         F.col("labels").alias("tag_names"),
         "activation",
+        F.lit(False).alias("is_chosen_here"),
     )
 
 
 def with_defaults(iterations: DataFrame, chosen: DataFrame) -> DataFrame:
     """Make each chosen version its project's only default. Other projects stay as they are."""
     picks = chosen.select("project", F.col("iteration_id").alias("chosen_id"))
-    is_default = F.coalesce(F.col("iteration_id") == F.col("chosen_id"), "is_default")
-    marked = iterations.join(picks, "project", "left").withColumn("is_default", is_default)
-    return marked.select(*iterations.columns)
+    flags = {
+        "is_default": F.coalesce(F.col("iteration_id") == F.col("chosen_id"), "is_default"),
+        "is_chosen_here": F.isnotnull("chosen_id") | F.col("is_chosen_here"),
+    }
+    return iterations.join(picks, "project", "left").withColumns(flags).select(*iterations.columns)
 
 
-def export_versions(iterations: DataFrame) -> str:
+def is_trained_here() -> Column:
+    return F.isnotnull("activation")
+
+
+def overlay(given: DataFrame, written: DataFrame) -> DataFrame:
+    """The given versions as they are now, plus what the jobs added to their written copy.
+
+    That is the defaults they chose and the versions they trained. Should a given version have
+    taken the id of a trained one since, the trained ones are numbered anew, after all others.
+    """
+    identity = ["iteration_id", "project", "started_at"]
+    choices = written.where("is_chosen_here").select(*identity, F.col("is_default").alias("choice"))
+    flags = {
+        "is_default": F.coalesce("choice", "is_default"),
+        "is_chosen_here": F.isnotnull("choice"),
+    }
+    current = given.join(choices, identity, "left").withColumns(flags).select(*given.columns)
+    trained = written.where(is_trained_here()).join(given, identity, "left_anti")
+    if not trained.join(given, "iteration_id", "left_semi").isEmpty():
+        (last,) = given.agg(F.max("iteration_id")).first()
+        (first,) = trained.agg(F.min("iteration_id")).first()
+        trained = trained.withColumn("iteration_id", F.col("iteration_id") + (last + 1 - first))
+    return current.unionByName(trained)
+
+
+def export_versions(iterations: DataFrame, folder: str | None = None) -> str:
     """Write the versions' graphs and label files to a new folder, and return it."""
 
     def file(suffix: str, content: Column) -> Column:
         name = F.concat(F.col("iteration_id").cast("string"), F.lit(suffix))
         return F.struct(name.alias("path"), content.cast("binary").alias("content"))
 
+    folder = folder or scratch_folder(iterations.sparkSession, "models")
     pair = F.array(file(GRAPH_SUFFIX, F.col("graph")), file(LABELS_SUFFIX, F.col("labels_txt")))
-    return unpack(iterations.select(F.inline(pair)).where(F.isnotnull("content")), "models")
+    write_files(iterations.select(F.inline(pair)).where(F.isnotnull("content")), folder)
+    return folder
 
 
-def read_label_files(spark: SparkSession, model_dir: str) -> DataFrame:
-    """The ``labels`` of each exported ``iteration_id``, in class order."""
+def _label_files(spark: SparkSession, model_dir: str) -> DataFrame:
     files = spark.read.text(model_dir, wholetext=True, pathGlobFilter=f"*{LABELS_SUFFIX}")
     iteration_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
-    return files.select(
-        iteration_id.alias("iteration_id"), stripped_lines(F.col("value")).alias("labels")
-    ).where(F.isnotnull("iteration_id"))
+    return files.select(iteration_id.alias("iteration_id"), "value").dropna()
+
+
+def read_label_files(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The ``labels`` of each exported ``iteration_id``, in class order."""
+    labels = stripped_lines(F.col("value")).alias("labels")
+    return _label_files(spark, model_dir).select("iteration_id", labels)
+
+
+def with_label_files(iterations: DataFrame, model_dir: str) -> DataFrame:
+    """The versions with ``labels_txt`` as their exported file has it, which is null without one."""
+    # Spark does not read empty files.
+    text = F.coalesce("value", F.when(F.col("labels_txt") == "", ""))
+    files = _label_files(iterations.sparkSession, model_dir)
+    labelled = iterations.join(files, "iteration_id", "left").withColumn("labels_txt", text)
+    return materialize(labelled.drop("value"), "versions")

@@ -16,6 +16,11 @@ STOP = "stop"
 MAX_INLINE_TERMS = 5_000
 
 
+def is_inlined(lexicon: DataFrame, kinds: Sequence[str]) -> bool:
+    """Whether `flag_listed` needs no join for these kinds, and so also works on a stream."""
+    return collect_at_most(lexicon.where(F.col("kind").isin(*kinds)), MAX_INLINE_TERMS) is not None
+
+
 def flag_listed(docs: DataFrame, key: str, lexicon: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Add, for each kind, a list ``is_<kind>`` that tells which ``tokens`` are terms of that kind.
 

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import pixels, status
+from tagloom.functions.geometry import INPUT_SIDE
 from tagloom.functions.pixels import Picture
-from tagloom.sources.pictures import Decoder, map_pictures
+from tagloom.sources.pictures import map_pictures
+from tagloom.tasks import map_rows
 
 # Gives the edited pixels, or None if the edit does not apply to the picture.
 Edit = Callable[[Picture], np.ndarray | None]
@@ -18,9 +20,7 @@ _EDITED = """
     width int, height int, pixel_sha256 string, corner_mean double, pixels binary"""
 
 
-def edit_pictures(
-    files: DataFrame, edit: Edit, keep_pixels: bool = False, decoder: Decoder | None = None
-) -> DataFrame:
+def edit_pictures(files: DataFrame, edit: Edit, keep_pixels: bool = False) -> DataFrame:
     """Replace ``content`` by a ``status`` and the size and checksums of the edited picture.
 
     With ``keep_pixels`` the result also has ``pixels``: BGR bytes, top row first. JPEG files
@@ -43,20 +43,32 @@ def edit_pictures(
             edited.tobytes() if keep_pixels else None,
         )
 
-    described = map_pictures(files, lambda: describe, _EDITED, decoder=decoder).withColumn(
+    described = map_pictures(files, describe, _EDITED).withColumn(
         "status", F.when(F.isnull("width"), status.INVALID_INPUT).otherwise(status.OK)
     )
     return described if keep_pixels else described.drop("pixels")
 
 
-def with_cell_means(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+def with_cell_means(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the ``cell_means`` of its model input; null if it is unreadable."""
     prepare = pixels.ModelInput()
 
     def pool(picture: Picture) -> tuple:
         return (pixels.cell_means(prepare(picture)),)
 
-    return map_pictures(files, lambda: pool, "cell_means array<double>", decoder=decoder)
+    return map_pictures(files, pool, "cell_means array<double>")
+
+
+def pool_model_inputs(prepared: DataFrame) -> DataFrame:
+    """`with_cell_means` from the stored ``pixels`` of model inputs, without decoding again."""
+
+    def pool(stored: bytes | None) -> tuple | None:
+        if stored is None:
+            return None
+        shape = INPUT_SIDE, INPUT_SIDE, 3
+        return (pixels.cell_means(np.frombuffer(stored, np.uint8).reshape(shape)),)
+
+    return map_rows(prepared, ["pixels"], pool, "cell_means array<double>")
 
 
 def is_readable() -> Column:

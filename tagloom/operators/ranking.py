@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.sources.storage import materialize
@@ -12,6 +12,11 @@ _CORES_PER_SALT = 32
 _GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
+def deepest_cut_in_tasks(spark: SparkSession) -> int:
+    """The greatest ``n`` for which Spark has each task keep only its own first rows."""
+    return int(spark.conf.get(_GROUP_LIMIT))
+
+
 def first_n(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str = "rank"
 ) -> DataFrame:
@@ -29,7 +34,7 @@ def top_n(
     many to meet in one place, so salted shares of the tasks merge theirs first.
     """
     width = parallelism(rows.sparkSession)
-    cut_in_tasks = n <= int(rows.sparkSession.conf.get(_GROUP_LIMIT))
+    cut_in_tasks = n <= deepest_cut_in_tasks(rows.sparkSession)
     salts = width // _CORES_PER_SALT if cut_in_tasks else width
     if salts > 1:
         salted = rows.withColumn("_salt", F.spark_partition_id() % salts)

@@ -6,20 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions import status
-from tagloom.functions.json_text import is_json_object, read_fields
+from tagloom.functions.json_text import is_json_object, read_fields, read_list
 from tagloom.functions.text import language_or_default
 from tagloom.operators.crawl import MEDIA_SERVICE, PAGE_SERVICE
 from tagloom.tasks import drop_copies
 
-# The fields that are read from each service's replies.
-REPLY_SCHEMAS = {
-    "search": "value array<struct<contentUrl string>>",
-    "keyPhrases": "documents array<struct<id string, keyPhrases array<string>>>",
-    "sentiment": "documents array<struct<id string, score double>>",
+# What is read from each service's replies: some fields, or a list and the type of its items.
+REPLY_FIELDS = {
     "intent": "query string, topScoringIntent struct<intent string, score double>",
     "speech": "RecognitionStatus string, DisplayText string",
-    "prediction": "predictions array<struct<tagName string, probability double>>",
-    "edge": "loss array<double>",
+}
+REPLY_LISTS = {
+    "search": ("value", "struct<contentUrl string>"),
+    "keyPhrases": ("documents", "struct<id string, keyPhrases array<string>>"),
+    "sentiment": ("documents", "struct<id string, score double>"),
+    "prediction": ("predictions", "struct<tagName string, probability double>"),
+    "edge": ("loss", "double"),
 }
 SPEECH_HEARD = "Success"
 
@@ -30,7 +32,10 @@ def service_replies(responses: DataFrame) -> DataFrame:
 
 
 def _reply(service: str) -> Column:
-    return read_fields(F.col("content"), REPLY_SCHEMAS[service])
+    if service in REPLY_FIELDS:
+        return read_fields(F.col("content"), REPLY_FIELDS[service])
+    name, item_type = REPLY_LISTS[service]
+    return F.struct(read_list(F.col("content"), name, item_type).alias(name))
 
 
 def reply_status() -> Column:
@@ -91,5 +96,31 @@ def request_bodies(docs: DataFrame, batch_size: int, batches_per_bucket: int = 1
             F.concat_ws("-", "bucket", "batch").alias("batch_id"),
             F.size("documents").alias("n_docs"),
             F.to_json(F.struct("documents")).alias("body"),
+            F.col("documents.id").alias("doc_ids"),
         )
     )
+
+
+def answers_by_document(calls: DataFrame, operation: str) -> DataFrame:
+    """For each of the ``doc_ids`` that were sent: the service's ``answer``, or an ``error``."""
+    is_readable = (F.col("status_code") == status.HTTP_OK) & is_json_object(F.col("content"))
+    failure = F.coalesce(
+        "error",
+        F.when(F.col("status_code") != status.HTTP_OK, F.format_string("HTTP %s", "status_code")),
+        F.when(is_readable, "missing from the reply").otherwise("unreadable reply"),
+    )
+    errors = read_list(F.col("content"), "errors", "struct<id string, message string>")
+    replies = calls.where(F.col("operation") == operation).select(
+        "doc_ids",
+        failure.alias("failure"),
+        F.when(is_readable, _reply(operation).documents).alias("documents"),
+        F.when(is_readable, errors).alias("errors"),
+    )
+
+    def entry(name: str) -> Column:
+        return F.get(name, (F.array_position(F.col(name).id, F.col("doc_id")) - 1).cast("int"))
+
+    error = F.when(entry("documents").isNull(), F.coalesce(entry("errors").message, "failure"))
+    return replies.withColumn("doc_id", F.explode("doc_ids")).select(
+        "doc_id", entry("documents").alias("answer"), error.alias("error")
+    )

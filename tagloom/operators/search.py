@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.text import words
 from tagloom.functions.urls import domains_of
-from tagloom.operators.ranking import top_n
+from tagloom.operators.ranking import deepest_cut_in_tasks, top_n
 from tagloom.sources.storage import materialize
 from tagloom.tasks import as_lookup, spread
 
@@ -83,22 +83,14 @@ def _anchored_searches(queries: DataFrame, images: DataFrame, max_pages: int | N
     )
 
 
-def _result_pages(
-    queries: DataFrame, catalog: DataFrame, image_type: str, max_pages: int | None
-) -> DataFrame:
-    """The non-empty pages of every distinct search.
+def _matches(searches: DataFrame, images: DataFrame, image_type: str) -> DataFrame:
+    """The images that each search finds.
 
     An image meets only the searches that share its site and are anchored on one of its words,
     so the work follows the number of near matches and not queries times images.
     """
-    images = catalog.where(F.col("image_type") == image_type)
-    searches = materialize(_anchored_searches(queries, images, max_pages), "searches")
     titled = spread(images).withColumn("title_words", F.array_distinct(words("title")))
-    if max_pages is None:
-        deepest = searches.agg(F.max("depth")).first()[0] or 0
-    else:
-        deepest = max_pages * PAGE_SIZE
-    matches = (
+    return (
         images_of_sites(titled, searches, image_type)
         # Before a plain explode, Spark would add a filter that splits each title a second time.
         .withColumn("anchor", F.explode_outer("title_words"))
@@ -108,16 +100,47 @@ def _result_pages(
         .where(F.size(F.array_except("terms", "title_words")) == 0)
         .select("search", "depth", "popularity", "image_id", "url")
     )
-    order = [F.desc_nulls_last("popularity"), "image_id"]
+
+
+def _result_pages(
+    queries: DataFrame, catalog: DataFrame, image_type: str, max_pages: int | None
+) -> DataFrame:
+    """The non-empty pages of every distinct search."""
+
+    def ranked(some: DataFrame, depth: int) -> DataFrame:
+        order = [F.desc_nulls_last("popularity"), "image_id"]
+        return top_n(_matches(some, images, image_type), ["search"], order, min(depth, _MAX_RANK))
+
+    images = catalog.where(F.col("image_type") == image_type)
+    searches = materialize(_anchored_searches(queries, images, max_pages), "searches")
+    if max_pages is None:
+        deepest = searches.agg(F.max("depth")).first()[0] or 0
+    else:
+        deepest = max_pages * PAGE_SIZE
+    # Tasks cut their own hits only up to this depth, so deeper searches are ranked apart.
+    usual = min(deepest, deepest_cut_in_tasks(queries.sparkSession))
+    hits = ranked(searches.where(F.col("depth") <= usual), usual)
+    if deepest > usual:
+        hits = hits.union(ranked(searches.where(F.col("depth") > usual), deepest))
     return (
-        top_n(matches, ["search"], order, min(deepest, _MAX_RANK))
-        .where(F.col("rank") <= F.col("depth"))
+        hits.where(F.col("rank") <= F.col("depth"))
         .withColumn("page_offset", F.floor((F.col("rank") - 1) / PAGE_SIZE) * PAGE_SIZE)
         .groupBy("search", "page_offset")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "image_id", "url"))).alias("hits"))
     )
 
 
+def count_hits(queries: DataFrame, catalog: DataFrame, image_type: str = PHOTO) -> DataFrame:
+    """Add to each query the ``n_hits`` on all its pages, which takes no ranking."""
+    keyed = queries.withColumn("search", _search_key("query"))
+    images = catalog.where(F.col("image_type") == image_type)
+    searches = materialize(_anchored_searches(keyed, images, None), "searches")
+    counts = _matches(searches, images, image_type).groupBy("search").count()
+    n_hits = F.least(F.coalesce("count", F.lit(0)), _page_count(None) * PAGE_SIZE)
+    counted = keyed.join(as_lookup(counts), "search", "left")
+    return counted.select(*queries.columns, F.greatest(n_hits, F.lit(0)).alias("n_hits"))
+
+
 def search_pages(
     queries: DataFrame,
     catalog: DataFrame,

@@ -6,10 +6,12 @@ can hear new sentences but no new words. Free speech needs a recogniser from the
 """
 
 import hashlib
+import math
 from collections.abc import Callable
 from contextlib import contextmanager
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +19,17 @@ from tagloom.functions import status
 from tagloom.functions.sound import MIN_SIMILARITY, Clip, Segmenter, WordMatcher, read_clip
 from tagloom.functions.text import words
 from tagloom.functions.vectors import unit
-from tagloom.operators import neighbours
 from tagloom.operators.clustering import mean_vectors
 from tagloom.sources.storage import materialize
-from tagloom.tasks import collect_at_most, map_rows, map_rows_with
+from tagloom.tasks import map_rows, map_rows_with
 
 # Gives a clip's text, or nothing if it hears no speech. It may raise if it fails.
 Recogniser = Callable[[Clip], str | None]
 
-# A vocabulary up to this size, about 10 MB, is sent to the tasks that hold the clips.
-MAX_BROADCAST_WORDS = 20_000
+# About 10 MB of spectra.
+WORDS_PER_PASS = 20_000
+
+_GUESSES = "array<struct<misfit double, word string>>"
 
 
 def describe_clips(clips: DataFrame) -> DataFrame:
@@ -45,77 +48,75 @@ def describe_clips(clips: DataFrame) -> DataFrame:
     return map_rows(clips, ["content"], describe, outputs).fillna({"status": status.INVALID_INPUT})
 
 
-def _with_spectra(clips: DataFrame, segmenter: Segmenter) -> DataFrame:
-    """Replace ``content`` by the ``spectra`` of its stretches of sound; null if unreadable."""
+def sound_lessons(clips: DataFrame, segmenter: Segmenter = Segmenter()) -> DataFrame:
+    """Replace ``content`` and ``transcript`` by ``spectra``, the words ``said`` and a ``status``.
+
+    Only a clip with one sound for each word can be learned from. Others are ``unrecognized``.
+    """
 
     def spectra(content: bytes | None) -> tuple | None:
         clip = read_clip(content)
         return None if clip is None else (segmenter.word_spectra(clip),)
 
-    return map_rows(clips, ["content"], spectra, "spectra array<array<double>>")
-
+    outcome = (
+        F.when(F.isnull("spectra"), status.INVALID_INPUT)
+        .when(F.array_size("said") == F.array_size("spectra"), status.OK)
+        .otherwise(status.UNRECOGNIZED)
+    )
+    spoken = clips.withColumn("said", words("transcript")).drop("transcript")
+    lessons = map_rows(spoken, ["content"], spectra, "spectra array<array<double>>")
+    return lessons.withColumn("status", outcome)
 
-def learn_words(clips: DataFrame, segmenter: Segmenter = Segmenter()) -> DataFrame:
-    """Each ``word`` with its mean spectrum as a unit ``vector``.
 
-    Only clips with exactly one sound for each word of their ``transcript`` can be learned from.
-    """
-    aligned = (
-        _with_spectra(clips.select(words("transcript").alias("said"), "content"), segmenter)
-        .where(F.array_size("said") == F.array_size("spectra"))
-        .select(F.inline(F.arrays_zip("said", "spectra")).alias("word", "vector"))
+def learn_words(lessons: DataFrame) -> DataFrame:
+    """Each ``word`` of the usable `sound_lessons`, with its mean spectrum as a unit ``vector``."""
+    aligned = lessons.where(F.col("status") == status.OK).select(
+        F.inline(F.arrays_zip("said", "spectra")).alias("word", "vector")
     )
     return mean_vectors(aligned, ["word"]).withColumn("vector", unit(F.col("vector")))
 
 
-def _transcribe_by_search(
-    clips: DataFrame, vocabulary: DataFrame, segmenter: Segmenter
-) -> DataFrame:
-    """Bring sounds and words together by a distributed search, for vocabularies of any size."""
-    sounds = materialize(
-        _with_spectra(clips, segmenter)
-        .select(
-            "clip_id",
-            F.isnotnull("spectra").alias("is_readable"),
-            F.posexplode_outer("spectra").alias("pos", "vector"),
-        )
-        .withColumn("id", F.monotonically_increasing_id()),
-        "sounds",
-    )
-    entries = materialize(vocabulary.withColumn("id", F.monotonically_increasing_id()), "words")
-    heard = (
-        neighbours.nearest(sounds.where(F.isnotnull("pos")), entries, 1)
-        .where(1 - F.col("half_square") >= MIN_SIMILARITY)
-        .join(entries.select(F.col("id").alias("match_id"), "word"), "match_id")
-        .select(F.col("probe_id").alias("id"), "word")
-    )
-    said = F.sort_array(F.collect_list(F.struct("pos", "word"))).word
-    outcome = (
-        F.when(~F.col("is_readable"), status.INVALID_INPUT)
-        .when(F.isnull("text"), status.UNRECOGNIZED)
-        .otherwise(status.OK)
-    )
-    return (
-        sounds.join(heard, "id", "left")
-        .groupBy("clip_id", "is_readable")
-        .agg(F.nullif(F.array_join(said, " "), F.lit("")).alias("text"))
-        .withColumn("status", outcome)
-    )
+def _listen(rows: DataFrame, source: str, matcher: Broadcast, keep_spectra: bool) -> DataFrame:
+    """Improve the ``guesses`` for each sound of a file, or of its spectra, with some more words."""
+
+    def improve(sounds: bytes | list | None, guesses: list[dict] | None) -> tuple | None:
+        if isinstance(sounds, bytes):
+            clip = read_clip(sounds)
+            sounds = clip and matcher.value.segmenter.word_spectra(clip)
+        if sounds is None:
+            return None
+        found = matcher.value.closest(sounds)
+        if guesses:
+            found = list(map(min, found, ((own["misfit"], own["word"]) for own in guesses)))
+        return sounds if keep_spectra else None, found
+
+    outputs = f"spectra array<array<double>>, guesses {_GUESSES}"
+    return map_rows(rows, [source, "guesses"], improve, outputs)
 
 
 def transcribe(
-    clips: DataFrame, vocabulary: DataFrame, segmenter: Segmenter = Segmenter()
+    clips: DataFrame,
+    vocabulary: DataFrame,
+    column: str = "content",
+    segmenter: Segmenter = Segmenter(),
 ) -> DataFrame:
-    """Each ``clip_id`` with ``is_readable``, ``status`` and the ``text`` that its sounds spell."""
-    clips = clips.select("clip_id", "content")
-    entries = collect_at_most(vocabulary.select("word", "vector"), MAX_BROADCAST_WORDS)
-    if entries is None:
-        heard = _transcribe_by_search(clips, vocabulary, segmenter)
-    else:
-        shared = clips.sparkSession.sparkContext.broadcast(WordMatcher(dict(entries), segmenter))
-        heard = transcribe_with(clips, lambda: shared.value)
-    is_readable = F.col("status") != status.INVALID_INPUT
-    return heard.select("clip_id", is_readable.alias("is_readable"), "status", "text")
+    """Replace a column of files by ``is_readable``, ``status`` and the ``text`` of their sounds.
+
+    Tasks are sent about `WORDS_PER_PASS` words at a time, and each sound keeps the closest so far.
+    """
+    n_passes = math.ceil((vocabulary.count() or 1) / WORDS_PER_PASS)
+    rows = clips.withColumn("guesses", F.lit(None).cast(_GUESSES))
+    for passes_left in reversed(range(n_passes)):
+        share = vocabulary.where(F.pmod(F.xxhash64("word"), n_passes) == passes_left)
+        matcher = WordMatcher(dict(share.select("word", "vector").collect()), segmenter)
+        shared = clips.sparkSession.sparkContext.broadcast(matcher)
+        rows, column = _listen(rows, column, shared, passes_left > 0), "spectra"
+        rows = materialize(rows, "sounds") if passes_left else rows
+    heard = F.filter("guesses", lambda guess: guess.misfit <= 1 - MIN_SIMILARITY).word
+    text, is_readable = F.nullif(F.array_join(heard, " "), F.lit("")), F.isnotnull("guesses")
+    outcome = F.when(text.isNotNull(), status.OK).when(is_readable, status.UNRECOGNIZED)
+    columns = {"is_readable": is_readable, "status": outcome.otherwise(status.INVALID_INPUT)}
+    return rows.withColumns(columns | {"text": text}).drop("spectra", "guesses")
 
 
 def transcribe_with(clips: DataFrame, load_recogniser: Callable[[], Recogniser]) -> DataFrame:

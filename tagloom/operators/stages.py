@@ -10,7 +10,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators import curation, search
+from tagloom.operators import curation, search, tags, training_set
+from tagloom.sources.storage import materialize
 from tagloom.sources.tables import read_table
 
 
@@ -89,6 +90,21 @@ class RewriteUrls(Stage):
         return curation.rewrite_urls(hits, old, new)
 
 
+class StoreExamples(Stage):
+    """Adds the rows' examples and tags to the stored training set, and passes the rows on."""
+
+    inputDir = _param("inputDir", "folder that holds the project_tags table")
+    outputDir = _param("outputDir", "folder of the growing project_tags and training_set")
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        rows, output_dir = materialize(rows, "examples"), self.getOrDefault(self.outputDir)
+        known = read_table(rows.sparkSession, self.getOrDefault(self.inputDir), "project_tags")
+        examples = rows.select(*curation.EXAMPLE).dropna().distinct()
+        registry = tags.register_tags(examples, known, f"{output_dir}/project_tags")
+        training_set.store_named_examples(examples, registry, f"{output_dir}/training_set")
+        return rows
+
+
 class DedupeUrls(Stage):
     """Leaves one row per project and url, with its ``tag_names``."""
 

@@ -5,31 +5,16 @@ per feature and then a bias) and ``activation``: softmax if a picture has one ta
 each tag applies by itself.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
-
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions import logistic, vectors
+from tagloom.functions import vectors
 from tagloom.functions.logistic import SIGMOID, SOFTMAX
 from tagloom.operators.clustering import mean_vectors
 from tagloom.operators.curation import keep_all_labels
-from tagloom.session import ship_package
+from tagloom.operators.fitting import fit_weights
 from tagloom.sources.storage import materialize
-from tagloom.tasks import as_lookup, to_matrix
-
-# A project whose examples hold more numbers than this is trained by the whole cluster.
-TASK_CAPACITY = 4_000_000
-
-_TAGGER = "project string, labels array<string>, weights array<array<double>>"
-_CONCURRENT_FITS = 8
-_CERTAIN_LOGIT = 20.0
+from tagloom.tasks import as_lookup
 
 
 def with_tags(files: DataFrame, examples: DataFrame) -> DataFrame:
@@ -39,69 +24,13 @@ def with_tags(files: DataFrame, examples: DataFrame) -> DataFrame:
     return tagged.select(*files.columns, tags.alias("tags"))
 
 
-def _fit_in_tasks(examples: DataFrame, activation: str, penalty: float) -> DataFrame:
-    def fit_project(table: pa.Table) -> pa.Table:
-        table = table.sort_by("file_id")
-        tags = table["tags"].to_pylist()
-        labels = sorted(set().union(*tags))
-        targets = np.array([[label in own for label in labels] for own in tags], float)
-        weights = logistic.fit(to_matrix(table["features"]), targets, activation, penalty)
-        return pa.table(
-            {"project": table["project"][:1], "labels": [labels], "weights": [weights.tolist()]}
-        )
-
-    ship_package(examples.sparkSession)
-    return examples.groupBy("project").applyInArrow(fit_project, _TAGGER)
-
-
-def _fit_with_spark_ml(
-    examples: DataFrame, target: Column, family: str, penalty: float
-) -> np.ndarray:
-    rows = examples.select(array_to_vector("features").alias("features"), target.alias("label"))
-    model = LogisticRegression(
-        family=family, regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-8
-    ).fit(rows)
-    # A tag that every example has comes back with an infinite bias.
-    biases = np.nan_to_num(model.interceptVector.toArray(), posinf=_CERTAIN_LOGIT)
-    return np.column_stack([model.coefficientMatrix.toArray(), biases])
-
-
-def _fit_on_cluster(
-    examples: DataFrame, labels: Mapping[str, list[str]], activation: str, penalty: float
-) -> DataFrame:
-    """Fit the projects whose ``labels`` are given, a few fits at a time, each by all executors."""
-    # Sorted ranges let each fit skip the files of other projects.
-    by_project = materialize(
-        examples.repartitionByRange("project", "file_id").sortWithinPartitions("project"),
-        "large-projects",
-    )
-
-    def targets(names: list[str]) -> list[tuple[Column, str]]:
-        if activation == SOFTMAX:
-            return [(F.array_position(F.lit(names), F.col("tags")[0]) - 1, "multinomial")]
-        return [(F.array_contains("tags", name).cast("int"), "binomial") for name in names]
-
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        fits = defaultdict(list)
-        for project, names in labels.items():
-            own = by_project.where(F.col("project") == project)
-            for target, family in targets(names):
-                fits[project].append(pool.submit(_fit_with_spark_ml, own, target, family, penalty))
-    taggers = [
-        (project, names, np.vstack([fit.result() for fit in fits[project]]).tolist())
-        for project, names in labels.items()
-    ]
-    return examples.sparkSession.createDataFrame(taggers, _TAGGER)
-
-
 def fit_taggers(
-    examples: DataFrame, activation: str, penalty: float, task_capacity: int = TASK_CAPACITY
+    examples: DataFrame, activation: str, penalty: float, tolerance: float = 1e-7
 ) -> DataFrame:
     """Fit a logistic tagger to each project's ``file_id``, ``features`` and non-empty ``tags``.
 
-    The weights minimise the mean cross-entropy plus ``penalty`` times their sum of squares.
-    Small projects, however many, are fitted side by side in one pass, each within a task. Those
-    beyond ``task_capacity`` are fitted by Spark ML, which reaches the same optimum.
+    The weights minimise the mean cross-entropy plus ``penalty`` times their sum of squares, until
+    no derivative of that exceeds ``tolerance``. A fit that does not get there raises.
 
     Under softmax an example counts once for each of its tags, and a project needs two tags.
     """
@@ -110,22 +39,17 @@ def fit_taggers(
     rows = examples.select("project", "file_id", F.col("features").cast("array<double>"), "tags")
     if activation == SOFTMAX:
         rows = rows.withColumn("tags", F.explode(F.transform("tags", lambda tag: F.array(tag))))
-
-    labels = F.collect_set("tag")
-    size = F.count_if(F.col("pos") == 0) * (F.max(F.size("features")) + F.size(labels))
-    projects = materialize(
+    projects = (
         rows.select("project", "features", F.posexplode("tags").alias("pos", "tag"))
         .groupBy("project")
-        .agg(F.sort_array(labels).alias("labels"), (size > task_capacity).alias("is_large"))
-        .where(F.size("labels") >= (2 if activation == SOFTMAX else 1)),
-        "projects",
+        .agg(
+            F.sort_array(F.collect_set("tag")).alias("labels"),
+            F.count_if(F.col("pos") == 0).alias("n_examples"),
+            F.max(F.size("features")).alias("n_features"),
+        )
+        .where(F.size("labels") >= (2 if activation == SOFTMAX else 1))
     )
-    small, large = projects.where("NOT is_large"), projects.where("is_large")
-    taggers = _fit_in_tasks(rows.join(small, "project", "left_semi"), activation, penalty)
-    if large_labels := dict(large.select("project", "labels").collect()):
-        large_rows = rows.join(large, "project", "left_semi")
-        fitted = _fit_on_cluster(large_rows, large_labels, activation, penalty)
-        taggers = taggers.unionByName(fitted)
+    taggers = fit_weights(rows, materialize(projects, "projects"), activation, penalty, tolerance)
     return taggers.withColumn("activation", F.lit(activation))
 
 
@@ -137,7 +61,7 @@ def fit_pixel_taggers(examples: DataFrame, activation: str, penalty: float = 0.0
     def unscale(row: Column) -> Column:
         return F.transform(row, lambda w, at: F.when(at < F.size(row) - 1, w / scale).otherwise(w))
 
-    return fit_taggers(scaled, activation, penalty).withColumn(
+    return fit_taggers(scaled, activation, penalty, tolerance=2e-3).withColumn(
         "weights", F.transform("weights", unscale)
     )
 

@@ -7,12 +7,13 @@ from tagloom.operators.curation import EXAMPLE, TAG
 from tagloom.operators.tags import tag_ids
 from tagloom.sources import stored
 from tagloom.sources.storage import materialize
-from tagloom.tasks import as_lookup
+from tagloom.tasks import as_lookup, parallelism
 
 STORED_EXAMPLE = ["project", "url", "tag_id"]
 
 # Projects share a fixed number of folders: one each would give many tiny files.
 _PROJECT_BUCKETS = 8
+_TAGS_PER_TASK = 128
 
 
 def uploaded_examples(uploads: DataFrame) -> DataFrame:
@@ -64,14 +65,10 @@ def store_named_examples(examples: DataFrame, registry: DataFrame, location: str
     store_examples(examples.join(tag_ids(registry), TAG).select(*STORED_EXAMPLE), location)
 
 
-def add_new_examples(
-    examples: DataFrame, uploads: DataFrame, registry: DataFrame, location: str
-) -> DataFrame:
-    """Store the examples that were never uploaded, and return all of them with ``is_new``."""
+def mark_new(examples: DataFrame, uploads: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add ``is_new``, which is true for the examples that were never uploaded."""
     known = named_examples(uploads, registry).distinct().withColumn("is_new", F.lit(False))
-    marked = materialize(examples.join(known, EXAMPLE, "left").fillna({"is_new": True}), "examples")
-    store_named_examples(marked.where("is_new"), registry, location)
-    return marked
+    return examples.join(known, EXAMPLE, "left").fillna({"is_new": True})
 
 
 def shared_urls(examples: DataFrame) -> DataFrame:
@@ -89,8 +86,14 @@ def shared_urls(examples: DataFrame) -> DataFrame:
     )
     members = tag_sets.select("*", F.posexplode("tags").alias("pos", "tag_a"))
     sizes = as_lookup(members.groupBy("project", "tag_a").agg(F.sum("n_urls").alias("n_a")))
+    # A placeholder picture may carry every tag, so a long set is first shared among tasks.
+    firsts = F.explode(F.sequence(F.lit(0), F.size("tags") - 1, F.lit(_TAGS_PER_TASK)))
+    later_tags = F.slice("tags", F.col("first") + F.col("pos") + 2, F.size("tags"))
     return (
-        members.withColumn("tag_b", F.explode(F.slice("tags", F.col("pos") + 2, F.size("tags"))))
+        tag_sets.withColumn("first", firsts)
+        .repartition(parallelism(examples.sparkSession), "project", "tags", "first")
+        .select("*", F.posexplode(F.slice("tags", F.col("first") + 1, _TAGS_PER_TASK)))
+        .withColumns({"tag_a": F.col("col"), "tag_b": F.explode(later_tags)})
         .groupBy("project", "tag_a", "tag_b")
         .agg(F.sum("n_urls").alias("n_shared"))
         .join(sizes, ["project", "tag_a"])

@@ -24,14 +24,21 @@ def _is_labelled() -> Column:
     return F.isnotnull("intent") & F.isnotnull("text")
 
 
-def _intent_model(spark: SparkSession, input_dir: str) -> DataFrame:
-    return intents.learn_intents(_commands(spark, input_dir, _is_labelled()))
+def _intent_model(spark: SparkSession, input_dir: str, before: datetime | None = None) -> DataFrame:
+    wanted = _is_labelled() if before is None else _is_labelled() & (F.col("said_at") < before)
+    return intents.learn_intents(_commands(spark, input_dir, wanted))
 
 
-def train_intents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_intents(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    before: datetime | None = None,
+) -> DataFrame:
     """Train the naive Bayes model on the labelled commands and publish it as ``intent_model``."""
     location = f"{output_folder(spark, output_dir)}/{INTENT_MODEL}"
-    return stored.publish(_intent_model(spark, input_dir), location)
+    return stored.publish(_intent_model(spark, input_dir, before), location)
 
 
 def command_to_intent(
@@ -64,9 +71,8 @@ def intent_confusion(
     spark: SparkSession, input_dir: str, *, before: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Train on the earlier labelled commands and count what the later ones are taken for."""
-    is_early = F.col("said_at") < before
-    model = intents.learn_intents(_commands(spark, input_dir, _is_labelled() & is_early))
-    later = _commands(spark, input_dir, _is_labelled() & ~is_early)
+    model = _intent_model(spark, input_dir, before)
+    later = _commands(spark, input_dir, _is_labelled() & (F.col("said_at") >= before))
     return (
         intents.with_top_intent(later.select("utterance_id", "intent", "text"), model)
         .groupBy("intent", F.coalesce("top_intent", F.lit("")).alias("predicted"))

@@ -10,7 +10,7 @@ from tagloom.functions.status import HTTP_OK
 from tagloom.functions.urls import file_name
 from tagloom.operators import crawl
 from tagloom.sources import stored, web
-from tagloom.sources.storage import output_folder
+from tagloom.sources.storage import materialize, output_folder
 from tagloom.sources.tables import read_table
 from tagloom.tasks import as_lookup, spread
 
@@ -44,18 +44,18 @@ def _outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
 def fetch_urls(spark: SparkSession, input_dir: str) -> DataFrame:
     """Look up each listing's page in the crawl log and mark the usable ones."""
-    answers = (
-        read_table(spark, input_dir, "http_responses")
-        .select("url", "response_id", "fetched_at", "status_code", _n_bytes(), _sha256())
-        .distinct()
+    requests = _listing_requests(spark, input_dir)
+    responses = crawl.with_delivery(read_table(spark, input_dir, "http_responses"))
+    current = crawl.newest_deliveries(responses, requests)
+    described = crawl.read_bodies(
+        responses, current, lambda bodies: bodies.select("delivery", _n_bytes(), _sha256())
+    )
+    attempts = (
+        responses.join(current, "url", "left_semi")
         .groupBy("url")
-        .agg(
-            crawl.newest("status_code", "n_bytes", "sha256").alias("newest"),
-            F.count("*").alias("n_attempts"),
-        )
-        .select("url", "newest.*", "n_attempts")
+        .agg(F.count_distinct("response_id").alias("n_attempts"))
     )
-    return _outcomes(_listing_requests(spark, input_dir), answers)
+    return _outcomes(requests, current.join(described, "delivery").join(attempts, "url"))
 
 
 def fetch_live_urls(
@@ -73,7 +73,7 @@ def fetch_live_urls(
     jobs that scrape pages. The result reports on this run's requests.
     """
     requests, crawl_id = _listing_requests(spark, input_dir), uuid.uuid4().hex
-    visits = web.fetch(requests, headers, policy, transport).withColumns(
+    visits = web.fetch(requests, web.header_map(headers), policy, transport).withColumns(
         {
             "crawl_id": F.lit(crawl_id),
             "response_id": F.xxhash64("url", F.lit(crawl_id)),
@@ -96,28 +96,19 @@ def keep_ok_responses(spark: SparkSession, input_dir: str) -> DataFrame:
 def land_media(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the newest download of each image and audio url, and report what landed.
 
-    The bytes go to the growing table ``media``, once per url and content. ``failed_media``
-    lists the urls whose newest download failed. Sizes and checksums are those read back.
+    The bytes go to the growing table ``media``, once per download. ``failed_media`` lists the
+    urls whose newest download failed. Sizes and checksums are those read back.
     """
     output_dir = output_folder(spark, output_dir)
-    responses = read_table(spark, input_dir, "http_responses").where(
-        F.col("service") == crawl.MEDIA_SERVICE
-    )
-    name = file_name("url").alias("name")
-    downloads = crawl.keep_ok(crawl.newest_responses(responses, "status_code", "content"))
-    files = downloads.select("url", name, _sha256(), "content")
-    media = stored.append_missing(files, f"{output_dir}/media", ["url", "sha256"])
-
-    expected = F.when(F.col("status_code") == HTTP_OK, _sha256()).alias("expected")
-    outcomes = crawl.newest_responses(responses, "status_code", expected)
-    failed = outcomes.where(F.isnull("expected")).select("url", name, "status_code")
+    responses = read_table(spark, input_dir, "http_responses")
+    current, media = crawl.land_downloads(responses, f"{output_dir}/media")
+    read_back = media.select(*crawl.DOWNLOAD, _n_bytes(), _sha256())
+    report = current.join(read_back, crawl.DOWNLOAD, "left").withColumn("name", file_name("url"))
+    report = materialize(report, "landed")
+    failed = report.where(F.isnull("sha256")).select("url", "name", "status_code")
     stored.publish(failed, f"{output_dir}/failed_media")
-
-    read_back = media.select("url", F.col("sha256").alias("expected"), _n_bytes(), _sha256())
-    status = F.when(F.isnull("expected"), "failed").otherwise("landed")
-    return outcomes.join(read_back, ["url", "expected"], "left").select(
-        "url", name, status.alias("status"), "n_bytes", "sha256"
-    )
+    status = F.when(F.isnull("sha256"), "failed").otherwise("landed")
+    return report.select("url", "name", status.alias("status"), "n_bytes", "sha256")
 
 
 def extract_cards(spark: SparkSession, input_dir: str) -> DataFrame:

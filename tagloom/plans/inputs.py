@@ -1,15 +1,18 @@
-"""Views of the input tables that several picture jobs start from."""
+"""Views of the input tables that several jobs start from."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.vectors import is_usable
+from tagloom.operators import iterations
 from tagloom.operators.pictures import is_readable, with_cell_means
 from tagloom.operators.taggers import with_tags
 from tagloom.operators.training_set import named_examples
-from tagloom.sources import stored
+from tagloom.sources import files, stored
 from tagloom.sources.storage import materialize
-from tagloom.sources.tables import read_table
+from tagloom.sources.tables import SCHEMAS, read_table
 from tagloom.tasks import spread
 
 N_FEATURES = 32
@@ -56,9 +59,37 @@ def publish_versions(iterations: DataFrame, output_dir: str) -> DataFrame:
 
 
 def current_versions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """The model versions: the output folder's copy, and any input versions that it lacks."""
+    """The input's model versions, plus the output folder's trained ones and chosen defaults."""
     given = read_table(spark, input_dir, "model_iterations")
-    written = stored.read_published(spark, f"{output_dir}/model_iterations")
-    if written is None:
-        return given
-    return written.unionByName(given.join(written, "iteration_id", "left_anti"))
+    written = stored.read_published(spark, f"{output_dir}/model_iterations", given.schema)
+    return given if written is None else materialize(iterations.overlay(given, written), "versions")
+
+
+def publish_as_defaults(
+    taggers: DataFrame, started_at: datetime, input_dir: str, output_dir: str
+) -> DataFrame:
+    """Publish trained taggers as new versions and their projects' defaults; return them as saved.
+
+    The versions and their default flags appear in one step. A run that stops before then leaves
+    the former defaults in place.
+    """
+    known = current_versions(taggers.sparkSession, input_dir, output_dir)
+    new = iterations.as_new_versions(taggers, known, started_at)
+    saved = publish_versions(iterations.with_defaults(known.unionByName(new), new), output_dir)
+    return saved.where(iterations.is_trained_here() & (F.col("started_at") == started_at))
+
+
+def stored_files(
+    spark: SparkSession, input_dir: str, table: str, folder: str | None
+) -> tuple[DataFrame, str]:
+    """`files.locate` for the catalog in an input table, which a given folder can do without."""
+    if folder is None:
+        catalog = read_table(spark, input_dir, table)
+    else:
+        catalog = stored.read_or_empty(spark, f"{input_dir}/{table}.parquet", SCHEMAS[table])
+    return files.locate(catalog, catalog.columns[0], folder)
+
+
+def file_names(key: str, folder: str | None) -> list[str]:
+    """The columns that tell a result's file. In a folder of the caller's, some have only a path."""
+    return [key] if folder is None else [key, "path"]

@@ -9,9 +9,9 @@ from tagloom.functions.urls import folder_of
 from tagloom.operators.curation import union_labelled
 from tagloom.operators.pictures import Edit, edit_pictures, is_readable, with_cell_means
 from tagloom.operators.ranking import number_rows
-from tagloom.plans.inputs import picture_contents
+from tagloom.plans.inputs import file_names, picture_contents, stored_files
 from tagloom.sources import files, stored
-from tagloom.sources.storage import materialize
+from tagloom.sources.storage import materialize, output_folder
 from tagloom.sources.tables import read_table
 
 _RESULT = ("width", "height", "pixel_sha256", "corner_mean")
@@ -21,6 +21,11 @@ def _edited(spark: SparkSession, input_dir: str, edit: Edit) -> DataFrame:
     return edit_pictures(picture_contents(spark, input_dir), edit)
 
 
+def _published(spark: SparkSession, input_dir: str, edit: Edit, location: str) -> DataFrame:
+    edited = edit_pictures(picture_contents(spark, input_dir, "project"), edit, keep_pixels=True)
+    return stored.publish(edited, location).select("file_id", "status", *_RESULT)
+
+
 def media_manifest(
     spark: SparkSession,
     input_dir: str,
@@ -30,18 +35,24 @@ def media_manifest(
 ) -> DataFrame:
     """List the stored image and audio files with size and time, newest first in each folder."""
 
-    def listing(folder: str | None, table: str) -> DataFrame:
-        folder = folder or files.unpack(read_table(spark, input_dir, table), table)
-        return files.list_files(spark, folder)
+    def listing(folder: str | None, table: str, key: str) -> DataFrame:
+        if folder is None:
+            placed = files.place(read_table(spark, input_dir, table), key)
+            folder = files.unpack(placed.withColumn("path", F.col("location")), table)
+            names = placed.select("path", F.col(key).alias("key"), "location")
+        else:
+            names = files.list_files(spark, folder).withColumn("key", F.lit(0))
+        return files.describe_files(names, folder)
 
     stores = {
-        "image": listing(picture_dir, "image_files"),
-        "audio": listing(clip_dir, "audio_clips"),
+        "image": listing(picture_dir, "image_files", "file_id"),
+        "audio": listing(clip_dir, "audio_clips", "clip_id"),
     }
     listed = materialize(union_labelled(stores, "store"), "listing").withColumns(
         {"folder": folder_of("path"), "modified_at": F.date_trunc("second", "modified_at")}
     )
-    numbered = number_rows(listed, ["store", "folder"], [F.desc("modified_at"), "path"], "pos")
+    order = [F.desc("modified_at"), "path", "key"]
+    numbered = number_rows(listed, ["store", "folder"], order, "pos")
     return numbered.select("store", "path", "folder", "pos", "n_bytes", "modified_at")
 
 
@@ -49,11 +60,11 @@ def scan_images(
     spark: SparkSession, input_dir: str, *, picture_dir: str | None = None
 ) -> DataFrame:
     """Decode a folder of picture files as stored, with their format and EXIF orientation."""
-    table = read_table(spark, input_dir, "image_files")
-    catalog, folder = files.locate(table, "file_id", picture_dir)
-    contents = files.read_files(catalog.select("file_id", "path"), folder)
+    catalog, folder = stored_files(spark, input_dir, "image_files", picture_dir)
+    names = file_names("file_id", picture_dir)
+    contents = files.read_files(catalog.select(*names, "location"), folder)
     scanned = edit_pictures(contents, lambda picture: picture.pixels)
-    return scanned.select("file_id", "status", "file_format", "orientation", *_RESULT)
+    return scanned.select(*names, "status", "file_format", "orientation", *_RESULT)
 
 
 def orient_images(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -65,10 +76,15 @@ def orient_images(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def convert_channels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Reverse every picture's channels from BGR to RGB, for models that expect that order."""
-    swapped = _edited(spark, input_dir, lambda picture: pixels.swap_channels(picture.pixels))
-    return swapped.select("file_id", "status", *_RESULT)
+def convert_channels(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every picture as ``rgb_pixels``, for models that expect that order of channels."""
+
+    def to_rgb(picture: pixels.Picture):
+        return pixels.swap_channels(picture.pixels)
+
+    return _published(spark, input_dir, to_rgb, f"{output_folder(spark, output_dir)}/rgb_pixels")
 
 
 def cap_image_size(spark: SparkSession, input_dir: str, *, max_side: int = MAX_SIDE) -> DataFrame:
@@ -105,16 +121,10 @@ def preprocess_images(
 ) -> DataFrame:
     """Turn picture files into model inputs: upright, capped, squared, resized and cropped.
 
-    Given an output folder, the pixels are kept there as ``model_inputs`` for later steps.
+    The pixels are published as ``model_inputs`` for later steps.
     """
-    prepared = edit_pictures(
-        picture_contents(spark, input_dir),
-        pixels.ModelInput(max_side, square_side, input_side),
-        keep_pixels=output_dir is not None,
-    )
-    if output_dir is not None:
-        prepared = stored.publish(prepared, f"{output_dir}/model_inputs")
-    return prepared.select("file_id", "status", *_RESULT)
+    prepare = pixels.ModelInput(max_side, square_side, input_side)
+    return _published(spark, input_dir, prepare, f"{output_folder(spark, output_dir)}/model_inputs")
 
 
 def preprocess_geometry(

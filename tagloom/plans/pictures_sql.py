@@ -4,14 +4,15 @@ from tagloom.plans.shared_sql import LABEL_LINES, UPLOADED, USABLE_FILES, in_utc
 
 MEDIA_MANIFEST = f"""
 WITH files AS (
-    SELECT store, path, regexp_replace(path, '/?[^/]*$', '') AS folder,
+    SELECT store, file_id, path, regexp_replace(path, '/?[^/]*$', '') AS folder,
            octet_length(content) AS n_bytes,
            date_trunc('second', {in_utc("modified_at")}) AS modified_at
-    FROM (SELECT 'image' AS store, path, content, modified_at FROM image_files
-          UNION ALL SELECT 'audio', path, content, modified_at FROM audio_clips)
+    FROM (SELECT 'image' AS store, file_id, path, content, modified_at FROM image_files
+          UNION ALL SELECT 'audio', clip_id, path, content, modified_at FROM audio_clips)
 )
 SELECT store, path, folder,
-       row_number() OVER (PARTITION BY store, folder ORDER BY modified_at DESC, path) AS pos,
+       row_number() OVER (PARTITION BY store, folder ORDER BY modified_at DESC, path, file_id)
+           AS pos,
        n_bytes, modified_at
 FROM files"""
 

@@ -9,15 +9,16 @@ from tagloom.operators import crawl, inference, iterations, taggers
 from tagloom.operators.pictures import is_readable, with_cell_means
 from tagloom.plans.inputs import (
     current_versions,
+    file_names,
     picture_catalog,
     picture_contents,
     publish_versions,
+    stored_files,
     with_uploaded_tags,
 )
 from tagloom.sources import files, stored
 from tagloom.sources.storage import output_folder
 from tagloom.sources.tables import read_table
-from tagloom.tasks import spread
 
 
 def read_labels(spark: SparkSession, input_dir: str, *, model_dir: str | None = None) -> DataFrame:
@@ -36,19 +37,24 @@ def classify_image_files(
     output_dir: str | None = None,
     *,
     picture_dir: str | None = None,
+    model_dir: str | None = None,
+    project: str | None = None,
     iteration_id: int | None = None,
 ) -> DataFrame:
     """Classify a folder of pictures with each project's default model, or with one version.
 
+    ``model_dir`` has the label files, and ``project`` is that of files which no catalog lists.
     Results go to ``classifications``, and unreadable or unscored files, with their status, to
     ``rejected_classifications``.
     """
-    table = read_table(spark, input_dir, "image_files")
-    catalog, folder = files.locate(table, "file_id", picture_dir)
-    contents = files.read_files(catalog.select("file_id", "project", "path"), folder)
     output_dir = output_folder(spark, output_dir)
+    catalog, folder = stored_files(spark, input_dir, "image_files", picture_dir)
+    own_project = F.coalesce("project", F.lit(project)).alias("project")
+    wanted = catalog.select(*file_names("file_id", picture_dir), own_project, "location")
     versions = current_versions(spark, input_dir, output_dir)
-    labelled = inference.classify(contents, versions, iteration_id)
+    model_dir = model_dir or iterations.export_versions(versions)
+    versions = iterations.with_label_files(versions, model_dir)
+    labelled = inference.classify(files.read_files(wanted, folder), versions, iteration_id)
     return stored.publish_by_status(labelled, output_dir, "classifications")
 
 
@@ -117,31 +123,36 @@ def score_exported_model(
 def predict_tags(
     spark: SparkSession,
     input_dir: str,
+    output_dir: str | None = None,
     *,
     project: str = "stylefinder",
     iteration_id: int | None = None,
 ) -> DataFrame:
-    """Give each downloaded picture url all tags of a project's model, with probabilities."""
+    """Give each downloaded picture url all tags of a project's model, as ``predicted_tags``."""
+    output_dir = output_folder(spark, output_dir)
     responses = read_table(spark, input_dir, "http_responses")
-    media = responses.where(F.col("service") == crawl.MEDIA_SERVICE)
-    downloads = crawl.newest_responses(media, "response_id", "status_code")
-    contents = crawl.keep_ok(crawl.newest_responses(media, "response_id", "status_code", "content"))
-    predictions = inference.predict(
-        spread(contents).select("response_id", F.lit(project).alias("project"), "content"),
-        read_table(spark, input_dir, "model_iterations"),
+    media = crawl.with_delivery(responses).where(F.col("service") == crawl.MEDIA_SERVICE)
+    newest = crawl.newest_deliveries(media)
+    is_answered = F.col("status_code") == status.HTTP_OK
+    pooled = crawl.read_bodies(media, newest.where(is_answered), with_cell_means)
+    predictions = inference.predict_pooled(
+        newest.join(pooled, "delivery", "left").withColumn("project", F.lit(project)),
+        current_versions(spark, input_dir, output_dir),
         iteration_id,
     )
-    outcome = F.when(
-        F.col("status_code") == status.HTTP_OK, F.coalesce("status", F.lit(status.INVALID_INPUT))
-    ).otherwise(status.BACKEND_ERROR)
-    return downloads.join(predictions, "response_id", "left").select(
+    outcome = F.when(is_answered, F.col("status")).otherwise(status.BACKEND_ERROR)
+    tagged = predictions.select(
         "url", outcome.alias("status"), F.col("labels").alias("tag_names"), "probabilities"
     )
+    return stored.publish(tagged, f"{output_dir}/predicted_tags")
 
 
-def tagger_precision_recall(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure each default model's precision and recall per label against the stored tags."""
-    versions = read_table(spark, input_dir, "model_iterations")
+def tagger_precision_recall(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Measure each default model per label against the stored tags, as ``tagger_quality``."""
+    output_dir = output_folder(spark, output_dir)
+    versions = current_versions(spark, input_dir, output_dir)
     catalog = picture_catalog(spark, input_dir)
     tagged = with_uploaded_tags(catalog, input_dir).where(F.size("tags") > 0)
     predicted = taggers.with_best_label(
@@ -149,7 +160,7 @@ def tagger_precision_recall(spark: SparkSession, input_dir: str) -> DataFrame:
     ).select("file_id", "labels", F.col("label").alias("predicted"))
     is_tagged = F.array_contains("tags", F.col("label"))
     is_predicted = F.col("predicted").eqNullSafe(F.col("label"))
-    return (
+    quality = (
         predicted.join(tagged, "file_id")
         .withColumn("label", F.explode(F.array_distinct("labels")))
         .groupBy("project", "label")
@@ -162,3 +173,4 @@ def tagger_precision_recall(spark: SparkSession, input_dir: str) -> DataFrame:
         .withColumn("precision", F.try_divide("n_correct", "n_predicted"))
         .withColumn("recall", F.try_divide("n_correct", "n_tagged"))
     )
+    return stored.publish(quality, f"{output_dir}/tagger_quality")

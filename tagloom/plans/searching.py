@@ -62,16 +62,12 @@ def rewrite_urls(spark: SparkSession, input_dir: str, *, cap: int = HITS_PER_TAG
 def count_examples(spark: SparkSession, input_dir: str, *, cap: int = HITS_PER_TAG) -> DataFrame:
     """Count each tag's hits as found, capped, rid of null urls and deduplicated."""
     queries, catalog = _queries_and_catalog(spark, input_dir)
-    pages = materialize(
-        search.search_pages(queries, catalog).select(*TAG, "query_id", "page_offset", "hits"),
-        "pages",
+    labelled = materialize(
+        curation.labelled_hits(queries, catalog, cap).select(*TAG, "url", "query_id"), "hits"
     )
-    first_hits = search.flatten_hits(pages.where(F.col("page_offset") < cap))
-    labelled = curation.drop_incomplete(curation.cap_per_tag(first_hits, cap))
     tallies = curation.union_labelled(
         {
-            "asked": queries.select(*TAG, F.lit(0).alias("n")),
-            "found": pages.select(*TAG, F.size("hits.rank").alias("n")),
+            "found": search.count_hits(queries, catalog).select(*TAG, F.col("n_hits").alias("n")),
             "labelled": labelled.select(*TAG, F.lit(1).alias("n")),
             "kept": curation.keep_last_label(labelled).select(*TAG, F.lit(1).alias("n")),
         },

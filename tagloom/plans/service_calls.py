@@ -10,7 +10,7 @@ from tagloom.functions.text import stripped_lines
 from tagloom.functions.times import utc_week
 from tagloom.functions.urls import query_url
 from tagloom.operators import replies
-from tagloom.sources import stored
+from tagloom.sources import stored, web
 from tagloom.sources.storage import materialize, output_folder
 from tagloom.sources.tables import read_table
 from tagloom.tasks import drop_copies
@@ -58,7 +58,47 @@ def build_request_urls(
 
 def batch_documents(spark: SparkSession, input_dir: str, *, batch_size: int = 100) -> DataFrame:
     """Pack the documents into JSON request bodies of limited size for a text service."""
-    return replies.request_bodies(read_table(spark, input_dir, "text_docs"), batch_size)
+    docs = read_table(spark, input_dir, "text_docs")
+    return replies.request_bodies(docs, batch_size).drop("doc_ids")
+
+
+def call_text_service(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    service: web.Service,
+    batch_size: int = 100,
+    policy: web.FetchPolicy = web.FetchPolicy(),
+) -> DataFrame:
+    """Have the caller's service find key phrases and sentiment, and join them to each document.
+
+    The raw replies are published as ``service_replies``. Documents with both answers go to
+    ``analysed_documents``; those without text or with an ``error`` to the ``rejected_`` table.
+    """
+    output_dir = output_folder(spark, output_dir)
+    docs = read_table(spark, input_dir, "text_docs")
+    operations = F.explode(F.lit(["keyPhrases", "sentiment"])).alias("operation")
+    requests = replies.request_bodies(docs, batch_size).select("*", operations)
+    calls = stored.publish(web.call(requests, service, policy), f"{output_dir}/service_replies")
+    phrases = replies.answers_by_document(calls, "keyPhrases").toDF("doc_id", "phrases", "error")
+    moods = replies.answers_by_document(calls, "sentiment").toDF("doc_id", "mood", "mood_error")
+    error = F.coalesce("error", "mood_error")
+    outcome = (
+        F.when(error.isNotNull(), status.BACKEND_ERROR)
+        .when(F.isnull("phrases"), status.INVALID_INPUT)
+        .otherwise(status.OK)
+    )
+    doc_ids = docs.select("doc_id").distinct()
+    analysed = doc_ids.join(phrases.join(moods, "doc_id"), "doc_id", "left").select(
+        "doc_id",
+        outcome.alias("status"),
+        F.col("phrases.keyPhrases").alias("key_phrases"),
+        "mood.score",
+        scores.sentiment_of(F.col("mood.score")).alias("sentiment"),
+        error.alias("error"),
+    )
+    return stored.publish_by_status(analysed, output_dir, "analysed_documents")
 
 
 def route_errors(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

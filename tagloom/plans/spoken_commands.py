@@ -1,18 +1,22 @@
 """Reading, transcribing and interpreting spoken commands.
 
-Jobs with a ``clip_dir`` read the files that ``audio_clips`` lists from that folder.
+Jobs with a ``clip_dir`` read all files of that folder, whether or not ``audio_clips`` lists them.
+Given a ``model_dir``, they load their models from it and train nothing.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions import status
 from tagloom.functions.text import word_edit_distance, words
 from tagloom.functions.times import HOLDOUT_START
 from tagloom.operators import intents, speech
-from tagloom.plans.commands import train_intents
+from tagloom.plans.commands import INTENT_MODEL, train_intents
+from tagloom.plans.inputs import file_names, stored_files
 from tagloom.sources import files, stored
 from tagloom.sources.storage import output_folder
 from tagloom.sources.tables import read_table
@@ -20,30 +24,43 @@ from tagloom.tasks import spread
 
 WORD_MODEL = "word_spectra"
 
+_log = logging.getLogger(__name__)
+
 
 def _is_lesson(before: datetime) -> Column:
     return F.isnotnull("transcript") & (F.col("modified_at") < before)
 
 
-def _clip_files(spark: SparkSession, input_dir: str, clip_dir: str | None) -> tuple[DataFrame, str]:
-    return files.locate(read_table(spark, input_dir, "audio_clips"), "clip_id", clip_dir)
+def _learn(clips: DataFrame, output_dir: str) -> DataFrame:
+    lessons = stored.publish_by_status(speech.sound_lessons(clips), output_dir, "speech_lessons")
+    n_unused = lessons.where(F.col("status") != status.OK).count()
+    _log.info("%d clips in %s/rejected_speech_lessons taught nothing", n_unused, output_dir)
+    return stored.publish(speech.learn_words(lessons), f"{output_dir}/{WORD_MODEL}")
 
 
-def _learn_and_transcribe(
-    catalog: DataFrame, folder: str, before: datetime, output_dir: str
+def _transcribe_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    clip_dir: str | None,
+    model_dir: str | None,
+    before: datetime,
 ) -> DataFrame:
-    lessons = catalog.where(_is_lesson(before)).select("transcript", "path")
-    vocabulary = stored.publish(
-        speech.learn_words(files.read_files(lessons, folder)), f"{output_dir}/{WORD_MODEL}"
-    )
-    clips = files.read_files(catalog.select("clip_id", "path"), folder)
-    return speech.transcribe(clips, vocabulary)
+    catalog, folder = stored_files(spark, input_dir, "audio_clips", clip_dir)
+    if model_dir is None:
+        lessons = catalog.where(_is_lesson(before)).select("clip_id", "transcript", "location")
+        vocabulary = _learn(files.read_files(lessons, folder), output_dir)
+    else:
+        vocabulary = stored.require_published(spark, f"{model_dir}/{WORD_MODEL}")
+    wanted = catalog.select(*file_names("clip_id", clip_dir), "location")
+    return speech.transcribe(files.read_files(wanted, folder), vocabulary)
 
 
 def scan_audio(spark: SparkSession, input_dir: str, *, clip_dir: str | None = None) -> DataFrame:
     """Read a folder of WAV files into whole clips with their format and length."""
-    catalog, folder = _clip_files(spark, input_dir, clip_dir)
-    return speech.describe_clips(files.read_files(catalog.select("clip_id", "path"), folder))
+    catalog, folder = stored_files(spark, input_dir, "audio_clips", clip_dir)
+    wanted = catalog.select(*file_names("clip_id", clip_dir), "location")
+    return speech.describe_clips(files.read_files(wanted, folder))
 
 
 def train_recogniser(
@@ -53,10 +70,14 @@ def train_recogniser(
     *,
     before: datetime = HOLDOUT_START,
 ) -> DataFrame:
-    """Learn each word's sound from the earlier transcribed clips, as ``word_spectra``."""
-    lessons = read_table(spark, input_dir, "audio_clips").where(_is_lesson(before))
-    vocabulary = speech.learn_words(spread(lessons))
-    return stored.publish(vocabulary, f"{output_folder(spark, output_dir)}/{WORD_MODEL}")
+    """Learn each word's sound from the earlier transcribed clips, as ``word_spectra``.
+
+    Clips that are broken, or whose sounds and words differ in number, are counted in the log and
+    listed in ``rejected_speech_lessons``.
+    """
+    clips = read_table(spark, input_dir, "audio_clips").where(_is_lesson(before))
+    lessons = spread(clips.select("clip_id", "transcript", "content"))
+    return _learn(lessons, output_folder(spark, output_dir))
 
 
 def transcribe_audio(
@@ -65,6 +86,7 @@ def transcribe_audio(
     output_dir: str | None = None,
     *,
     clip_dir: str | None = None,
+    model_dir: str | None = None,
     before: datetime = HOLDOUT_START,
 ) -> DataFrame:
     """Learn words from the earlier transcribed clips of a folder, then transcribe all its clips.
@@ -72,7 +94,7 @@ def transcribe_audio(
     Results go to ``transcripts``, and unclear or broken clips to ``rejected_transcripts``.
     """
     output_dir = output_folder(spark, output_dir)
-    heard = _learn_and_transcribe(*_clip_files(spark, input_dir, clip_dir), before, output_dir)
+    heard = _transcribe_files(spark, input_dir, output_dir, clip_dir, model_dir, before)
     return stored.publish_by_status(heard, output_dir, "transcripts")
 
 
@@ -82,6 +104,7 @@ def speech_to_intent(
     output_dir: str | None = None,
     *,
     clip_dir: str | None = None,
+    model_dir: str | None = None,
     before: datetime = HOLDOUT_START,
 ) -> DataFrame:
     """Transcribe a folder of spoken commands and find the top intent of those understood.
@@ -89,8 +112,12 @@ def speech_to_intent(
     Results go to ``spoken_intents``, and unclear or broken clips to ``rejected_spoken_intents``.
     """
     output_dir = output_folder(spark, output_dir)
-    heard = _learn_and_transcribe(*_clip_files(spark, input_dir, clip_dir), before, output_dir)
-    interpreted = intents.interpret_transcripts(heard, train_intents(spark, input_dir, output_dir))
+    heard = _transcribe_files(spark, input_dir, output_dir, clip_dir, model_dir, before)
+    if model_dir is None:
+        model = train_intents(spark, input_dir, output_dir)
+    else:
+        model = stored.require_published(spark, f"{model_dir}/{INTENT_MODEL}")
+    interpreted = intents.interpret_transcripts(heard, model)
     return stored.publish_by_status(interpreted, output_dir, "spoken_intents")
 
 
@@ -103,7 +130,7 @@ def transcription_error_rate(
     vocabulary = train_recogniser(spark, input_dir, before=before)
     said, heard = F.col("said"), F.col("heard")
     return (
-        speech.transcribe(spread(later), vocabulary)
+        speech.transcribe(spread(later.select("clip_id", "content")), vocabulary)
         .where("is_readable")
         .fillna({"text": ""})
         .join(later.select("clip_id", words("transcript").alias("said")), "clip_id")

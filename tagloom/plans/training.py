@@ -9,10 +9,9 @@ from tagloom.functions.logistic import SIGMOID, SOFTMAX
 from tagloom.functions.times import HOLDOUT_START
 from tagloom.operators import iterations, taggers
 from tagloom.plans.inputs import (
-    current_versions,
     picture_catalog,
     picture_contents,
-    publish_versions,
+    publish_as_defaults,
     readable_pictures,
     usable_pictures,
     with_uploaded_tags,
@@ -36,23 +35,14 @@ def _with_pixels(catalog: DataFrame, is_example: str, input_dir: str) -> DataFra
 def _train_and_predict(
     examples: DataFrame, activation: str, input_dir: str, output_dir: str
 ) -> DataFrame:
-    """Train on the examples' pixels, publish the new defaults, and score with what was saved.
-
-    The new versions and their default flags appear in one step, after training. A run that
-    stops before then leaves the former defaults in place.
-    """
+    """Train on the examples' pixels, publish the new defaults, and score with what was saved."""
     spark, started_at = examples.sparkSession, datetime.now(UTC)
     catalog = taggers.with_tags(picture_catalog(spark, input_dir), examples)
     catalog = catalog.withColumn("is_example", F.size("tags") > 0)
     files = _with_pixels(catalog, "is_example", input_dir)
     trained = taggers.fit_pixel_taggers(files.where("is_example"), activation)
-    trained = materialize(trained, "taggers")
-
-    known = current_versions(spark, input_dir, output_dir)
-    new = iterations.as_new_versions(trained, known, started_at)
-    saved = publish_versions(iterations.with_defaults(known.unionByName(new), new), output_dir)
-    defaults = saved.where("is_default").join(trained, "project", "left_semi")
-    models = iterations.ready_models(defaults, key="project")
+    saved = publish_as_defaults(trained, started_at, input_dir, output_dir)
+    models = iterations.ready_models(saved, key="project")
     return taggers.tag_probabilities(files, models, "cell_means").select(
         "file_id", "tag_name", "project", "is_example", "probability"
     )
@@ -118,7 +108,7 @@ def train_multi_tagger(
     files = with_uploaded_tags(usable_pictures(spark, input_dir), input_dir)
     files = materialize(files.withColumn("is_training", is_training), "pictures")
     models = stored.publish(
-        taggers.fit_taggers(files.where("is_training"), SIGMOID, penalty),
+        taggers.fit_taggers(files.where("is_training"), SIGMOID, penalty, tolerance=1e-4),
         f"{output_folder(spark, output_dir)}/multi_taggers",
     )
     return taggers.tag_probabilities(files, models, "features").select(

@@ -7,7 +7,7 @@ folder share both.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.times import utc_month
@@ -31,14 +31,17 @@ def _register(wanted: DataFrame, input_dir: str, output_dir: str) -> DataFrame:
 def _add_examples(
     examples: DataFrame, wanted_tags: DataFrame, input_dir: str, output_dir: str | None
 ) -> DataFrame:
-    spark = examples.sparkSession
-    output_dir = output_folder(spark, output_dir)
-    return training_set.add_new_examples(
-        examples,
-        read_table(spark, input_dir, "training_images"),
-        _register(wanted_tags, input_dir, output_dir),
-        f"{output_dir}/training_set",
-    )
+    """Store the examples that were never uploaded, and log the ``n_hits`` that went into them."""
+    output_dir = output_folder(examples.sparkSession, output_dir)
+    uploads = read_table(examples.sparkSession, input_dir, "training_images")
+    registry, counts = _register(wanted_tags, input_dir, output_dir), Observation()
+    marked = training_set.mark_new(examples, uploads, registry)
+    marked = marked.observe(counts, F.sum("n_hits").alias("n_hits")).drop("n_hits")
+    marked = materialize(marked, "examples")
+    _log.info("%d labelled rows before deduplication", counts.get["n_hits"] or 0)
+    new = marked.where("is_new")
+    training_set.store_named_examples(new, registry, f"{output_dir}/training_set")
+    return marked
 
 
 def _all_wanted_tags(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -55,10 +58,7 @@ def search_to_training_set(
     """
     queries = read_table(spark, input_dir, "search_queries")
     hits = curation.labelled_hits(queries, read_table(spark, input_dir, "image_index"), cap)
-    examples = _add_examples(curation.hits_to_examples(hits), queries, input_dir, output_dir)
-    n_labelled = examples.agg(F.sum("n_hits")).first()[0] or 0
-    _log.info("%d labelled rows before deduplication", n_labelled)
-    return examples.drop("n_hits")
+    return _add_examples(curation.hits_to_examples(hits), queries, input_dir, output_dir)
 
 
 def listing_to_training_set(
@@ -81,11 +81,12 @@ def union_labelled(spark: SparkSession, input_dir: str) -> DataFrame:
         return read_table(spark, input_dir, name)
 
     hits = curation.labelled_hits(table("search_queries"), table("image_index"))
+    scraped = crawl.listing_examples(table("listing_paths"), table("http_responses"))
     return curation.union_labelled(
         {
             "stored": training_set.named_examples(table("training_images"), table("project_tags")),
             "search": curation.hits_to_examples(hits).select(*EXAMPLE),
-            "listing": crawl.listing_examples(table("listing_paths"), table("http_responses")),
+            "listing": scraped.select(*EXAMPLE),
         },
         "source",
     )

@@ -47,10 +47,6 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.write(module, module.relative_to(_PACKAGE.parent))
-        folder = storage.scratch_folder(spark, "code")
-        system, path = storage.open_location(folder)
-        system.create_dir(path)
-        with system.open_output_stream(f"{path}/{_PACKAGE.name}-modules.zip") as stream:
-            stream.write(packed.getvalue())
-        spark.sparkContext.addPyFile(f"{folder}/{_PACKAGE.name}-modules.zip")
+        uri = storage.scratch_file(spark, f"{_PACKAGE.name}-modules.zip", packed.getvalue())
+        spark.sparkContext.addPyFile(uri)
         _shipped_to.add(spark.sparkContext)

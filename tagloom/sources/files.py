@@ -17,12 +17,26 @@ import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tagloom.sources import storage
-from tagloom.tasks import Batches, RowFunction, as_lookup, map_batches, map_rows_with, spread
+from tagloom.sources.jvm import call_java
+from tagloom.tasks import (
+    Batches,
+    RowFunction,
+    as_lookup,
+    map_batches,
+    map_rows_with,
+    parallelism,
+    spread,
+)
 
 _FILES_PER_TASK = 2_000
 _ENTRIES_AT_ONCE = 10_000
+_MAX_NAME_BYTES = 255
+_BY_KEY = "_by_key"
+# Paths with an empty, "." or ".." part, a NUL, or a place among those by key.
+_NO_FILE_NAME = rf"(^|/)\.{{0,2}}(/|\z)|\x00|^{_BY_KEY}(/|\z)"
 _ENTRY = "path string, is_folder boolean, n_bytes bigint, modified_micros bigint"
 _ARROW_ENTRY = pa.schema(
     {"path": "string", "is_folder": "bool", "n_bytes": "int64", "modified_micros": "int64"}
@@ -40,16 +54,18 @@ def _open_writer(folder_uri: str, drafts_uri: str) -> Iterator[RowFunction]:
     system, root = storage.open_location(folder_uri)
     draft = f"{storage.open_location(drafts_uri)[1]}/{uuid.uuid4().hex}"
     make_folder = functools.lru_cache(system.create_dir)
+    is_mounted = system.type_name == "local"
 
-    def write(path: str, content: bytes, micros: int | None) -> tuple:
+    def write(path: str, content: bytes, micros: int | None) -> tuple | None:
+        """Returns the file and its time if that has yet to be set, which Arrow cannot do."""
         target = _inside(root, path)
         with system.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
-        if micros is not None and system.type_name == "local":
+        if micros is not None and is_mounted:
             os.utime(draft, ns=(micros * 1000, micros * 1000))
         make_folder(posixpath.dirname(target))
         system.move(draft, target)
-        return (len(content),)
+        return None if micros is None or is_mounted else (f"{folder_uri}/{path}", micros // 1000)
 
     yield write
 
@@ -57,8 +73,8 @@ def _open_writer(folder_uri: str, drafts_uri: str) -> Iterator[RowFunction]:
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to its relative ``path`` in a folder that does not exist yet.
 
-    A file gets its name only when complete, so a retried task does no harm. On mounted file
-    systems a ``modified_at`` column becomes the file's time; object stores keep their own.
+    A file gets its name only when complete, so a retried task does no harm. A ``modified_at``
+    column becomes the file's time; a store that cannot keep times then raises.
     """
     spark = files.sparkSession
     if storage.exists(spark, folder):
@@ -71,10 +87,17 @@ def write_files(files: DataFrame, folder: str) -> None:
         storage.make_folder(spark, drafts)
         storage.make_folder(spark, uri)
         open_writer = functools.partial(_open_writer, uri, drafts)
-        written = map_rows_with(rows, rows.columns, open_writer, "n_bytes bigint")
+        undated = map_rows_with(rows, rows.columns, open_writer, "uri string, millis bigint")
+        written = set_times(undated.dropna()) if has_times else undated
         written.write.format("noop").mode("append").save()
 
 
+def set_times(files: DataFrame) -> DataFrame:
+    """When evaluated, gives the file at each ``uri`` the time ``millis``, through Hadoop."""
+    arguments = F.col("uri"), F.col("millis")
+    return files.select(call_java(files.sparkSession, "SetFileTime", BooleanType(), *arguments))
+
+
 def unpack(files: DataFrame, purpose: str) -> str:
     """Lay out a table of paths and contents in a new scratch folder, and return the folder."""
     folder = storage.scratch_folder(files.sparkSession, purpose)
@@ -83,7 +106,7 @@ def unpack(files: DataFrame, purpose: str) -> str:
 
 
 def read_files(paths: DataFrame, folder: str) -> DataFrame:
-    """Replace each row's relative ``path`` by the file's ``content``; null if it is missing."""
+    """Replace each row's relative ``location`` by the file's ``content``; null if it is missing."""
     uri = storage.qualified(paths.sparkSession, folder)
 
     @contextmanager
@@ -102,46 +125,70 @@ def read_files(paths: DataFrame, folder: str) -> DataFrame:
     # The size of the rows says nothing about that of the files, so tasks are sized by number.
     cores = paths.sparkSession.sparkContext.defaultParallelism
     shares = paths.repartition(max(cores, paths.count() // _FILES_PER_TASK))
-    return map_rows_with(shares, ["path"], open_reader, "content binary", rows_at_once=16)
+    return map_rows_with(shares, ["location"], open_reader, "content binary", rows_at_once=16)
+
+
+def _in_folder(catalog: DataFrame, key: str, folder: str) -> DataFrame:
+    found = list_files(catalog.sparkSession, folder).select("path")
+    files = catalog.drop("content").join(found, "path", "full")
+    columns = {key: F.coalesce(key, F.xxhash64("path")), "location": F.col("path")}
+    return storage.materialize(files.withColumns(columns), "catalog")
+
+
+def place(catalog: DataFrame, key: str) -> DataFrame:
+    """Give each row a ``location`` that is a file of its own inside a folder.
+
+    That is its ``path``, unless this is shared, is another's folder or can name no such file.
+    """
+    parts = F.split("path", "/")
+    with_folders = F.transform(parts, lambda _, at: F.array_join(F.slice(parts, 1, at + 1), "/"))
+    is_short = F.forall(parts, lambda part: F.octet_length(part) <= _MAX_NAME_BYTES)
+    is_short &= F.octet_length("path") <= 3 * _MAX_NAME_BYTES
+    is_name = is_short & ~F.col("path").rlike(_NO_FILE_NAME)
+    contested = (
+        catalog.where(is_name)
+        .select(F.col("path").alias("file"), F.explode(with_folders).alias("path"))
+        .groupBy("path")
+        .agg((F.bool_or(F.col("file") == F.col("path")) & (F.count("*") > 1)).alias("is_contested"))
+        .where("is_contested")
+    )
+    by_key = F.concat_ws("/", F.lit(_BY_KEY), key)
+    location = F.when(is_name & F.isnull("is_contested"), F.col("path")).otherwise(by_key)
+    placed = catalog.join(as_lookup(contested), "path", "left")
+    return placed.select(*catalog.columns, location.alias("location"))
 
 
 def locate(catalog: DataFrame, key: str, folder: str | None) -> tuple[DataFrame, str]:
-    """A catalog of files, and the folder in which each lies at its ``path``.
+    """A catalog of files, and the folder in which each lies at its ``location``.
 
-    Without a folder, the contents that the catalog itself holds are unpacked into one. Rows
-    whose path is shared, or names no file inside a folder, then get a path made of their key.
+    Files of a given folder that the catalog lacks are added, with a key made of their path.
+    Without a folder, the contents that the catalog itself holds are unpacked into one.
     """
     if folder is not None:
-        if not storage.exists(catalog.sparkSession, folder):
-            raise FileNotFoundError(folder)
-        return catalog, folder
-    shared = as_lookup(catalog.groupBy("path").count().where(F.col("count") > 1))
-    is_own = F.isnull("count") & ~F.col("path").rlike(r"(^|/)\.{0,2}(/|\z)")
-    path = F.when(is_own, F.col("path")).otherwise(F.concat_ws("/", F.lit("_by_key"), key))
-    placed = catalog.join(shared, "path", "left").withColumn("path", path).drop("count")
-    return placed, unpack(placed, "files")
-
-
-def _children(uri: str, folder: str) -> Iterator[tuple[str, bool, int | None, int]]:
-    """The entries of one folder. On a mounted file system they are never all held at once."""
+        return _in_folder(catalog, key, folder), folder
+    placed = place(catalog, key)
+    return placed, unpack(placed.select(F.col("location").alias("path"), "content"), "files")
+
+
+def _children(uri: str, folder: str) -> Iterator[tuple[str, bool, int | None, int | None]]:
+    """The entries of one folder. On a mounted file system they stream, and only names are read."""
     system, root = storage.open_location(uri)
     location = posixpath.join(root, folder).rstrip("/")
     if system.type_name == "local":
         for entry in os.scandir(location):
-            stat = entry.stat()
-            yield entry.name, entry.is_dir(), stat.st_size, stat.st_mtime_ns
+            yield entry.name, entry.is_dir(), None, None
     else:
         for info in system.get_file_info(pyarrow.fs.FileSelector(location)):
-            yield info.base_name, not info.is_file, info.size, info.mtime_ns or 0
+            yield info.base_name, not info.is_file, info.size, (info.mtime_ns or 0) // 1000
 
 
 def _walk(uri: str, folder: str, recursive: bool) -> Iterator[tuple]:
-    for name, is_folder, n_bytes, nanoseconds in _children(uri, folder):
+    for name, is_folder, *details in _children(uri, folder):
         path = posixpath.join(folder, name)
         if is_folder and recursive:
             yield from _walk(uri, path, recursive)
         else:
-            yield path, is_folder, n_bytes, nanoseconds // 1000
+            yield path, is_folder, *details
 
 
 def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
@@ -158,16 +205,42 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
     return map_batches(entries, open_folders, _ENTRY)
 
 
+def describe_files(files: DataFrame, folder: str) -> DataFrame:
+    """Replace ``location`` by the file's ``n_bytes`` and ``modified_at``, asked for in all tasks.
+
+    Rows that have ``n_bytes`` and ``modified_micros`` from a listing need not ask.
+    """
+    uri = storage.qualified(files.sparkSession, folder)
+
+    @contextmanager
+    def open_folder():
+        system, root = storage.open_location(uri)
+
+        def describe(location: str, n_bytes: int | None = None, micros: int | None = None) -> tuple:
+            if n_bytes is not None:
+                return n_bytes, micros
+            info = system.get_file_info(_inside(root, location))
+            return info.size, info.mtime_ns and info.mtime_ns // 1000
+
+        yield describe
+
+    known = [name for name in ("location", "n_bytes", "modified_micros") if name in files.columns]
+    shares = files.repartition(parallelism(files.sparkSession), "location")
+    described = map_rows_with(shares, known, open_folder, "n_bytes long, modified_at long", 1_024)
+    return described.withColumn("modified_at", F.timestamp_micros("modified_at"))
+
+
 def list_files(spark: SparkSession, folder: str, split_depth: int = 2) -> DataFrame:
-    """The relative ``path``, ``n_bytes`` and ``modified_at`` of every file below a folder.
+    """The relative ``path`` of every file below a folder, ready for `describe_files`.
 
     The subfolders found at each of the first ``split_depth`` levels are shared among the tasks.
     """
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(folder)
     uri = storage.qualified(spark, folder)
     cores = spark.sparkContext.defaultParallelism
     entries = spark.sql("SELECT '' path, true is_folder, 0L n_bytes, 0L modified_micros")
     for _ in range(split_depth):
         entries = _open_folders(entries, uri, recursive=False).repartition(cores, "path")
-    return _open_folders(entries, uri, recursive=True).select(
-        "path", "n_bytes", F.timestamp_micros("modified_micros").alias("modified_at")
-    )
+    files = _open_folders(entries, uri, recursive=True).drop("is_folder")
+    return files.withColumn("location", F.col("path"))

@@ -1,81 +1,60 @@
 """Decoding a column of picture files and reducing each picture in the same task.
 
-Decoded pixels are many times larger than the files, so they are never shuffled. There are two
-ways to get them:
-
-* with a `Decoder` (Pillow, if it is installed) each task decodes its own rows. This is a lazy,
-  map-only step and the one to use for large tables;
-* without one, `image_source` has Spark decode them. This needs no further library, but it runs
-  at once and writes a scratch file for every picture.
+The JVM's image readers decode the bytes, and the pixels go straight on to Python. This is a lazy
+map over the rows: pixels, which are many times larger than the files, are not stored or shuffled.
 """
 
-import importlib.util
-import io
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import nullcontext
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tagloom.functions.picture_headers import read_header
-from tagloom.functions.pixels import Picture, swap_channels
-from tagloom.sources import image_source
-from tagloom.tasks import RowFunction, map_rows_with
-
-# Turns a complete file into height x width x 3 RGB bytes, or gives None if it cannot.
-Decoder = Callable[[bytes], np.ndarray | None]
+from tagloom.functions.pixels import Picture
+from tagloom.sources.jvm import call_java
+from tagloom.tasks import RowFunction, SliceFunction, each_row, map_slices_with
 
 
-def decode_with_pillow(content: bytes) -> np.ndarray | None:
-    from PIL import Image
-
-    try:
-        with Image.open(io.BytesIO(content)) as image:
-            return np.asarray(image.convert("RGB"))
-    except (OSError, SyntaxError, ValueError, Image.DecompressionBombError):
+def _to_picture(content: bytes | None, decoded: bytes | None) -> Picture | None:
+    header = read_header(content) if decoded else None
+    if header is None:
         return None
+    pixels = np.frombuffer(decoded, np.uint8, offset=4)
+    return Picture(pixels.reshape(-1, int.from_bytes(decoded[:4]), 3), *header)
 
 
-def default_decoder() -> Decoder | None:
-    return decode_with_pillow if importlib.util.find_spec("PIL") else None
-
-
-def map_pictures(
+def map_picture_slices(
     files: DataFrame,
-    make_measure: Callable[[], RowFunction],
+    make_measure: Callable[[], SliceFunction],
     outputs: str,
     inputs: Sequence[str] = (),
-    decoder: Decoder | None = None,
 ) -> DataFrame:
-    """Replace ``content`` and ``inputs`` by the ``outputs`` of ``measure(picture, *inputs)``.
+    """`map_pictures` for a measure that takes several rows of a picture and its ``inputs``.
 
-    Each task makes its own measure, which may thus hold a model. The outputs are null unless the
-    content is a complete JPEG, PNG or BMP. Other columns pass through; keep them and the inputs
-    to a few ids, as they may have to fit in a file name.
+    Each task makes its own measure, which may thus hold a model.
     """
-    decoder = decoder or default_decoder()
 
-    def measured(rows: DataFrame, column: str, to_picture: Callable) -> DataFrame:
-        def open_function():
-            measure = make_measure()
+    def open_function():
+        measure = make_measure()
+
+        def measure_slice(rows: list[tuple]) -> Iterable[tuple | None]:
+            pictures = [(_to_picture(*row[:2]), *row[2:]) for row in rows]
+            results = iter(measure([row for row in pictures if row[0]]))
+            return [row[0] and next(results) for row in pictures]
 
-            def measure_row(source, *values) -> tuple | None:
-                picture = to_picture(source)
-                return None if picture is None else measure(picture, *values)
+        return nullcontext(measure_slice)
 
-            return nullcontext(measure_row)
+    decoded = call_java(files.sparkSession, "DecodePicture", BinaryType(), F.col("content"))
+    rows, columns = files.withColumn("_decoded", decoded), ["content", "_decoded", *inputs]
+    return map_slices_with(rows, columns, open_function, outputs, rows_at_once=32)
 
-        return map_rows_with(rows, [column, *inputs], open_function, outputs, rows_at_once=32)
 
-    def decode(content: bytes | None) -> Picture | None:
-        header = read_header(content)
-        rgb = decoder(content) if header else None
-        return None if rgb is None else Picture(swap_channels(rgb), *header)
+def map_pictures(files: DataFrame, measure: RowFunction, outputs: str) -> DataFrame:
+    """Replace ``content`` by the ``outputs`` of ``measure(picture)``. Other columns pass through.
 
-    if decoder is not None:
-        return measured(files, "content", decode)
-    fields = files.drop("content", *inputs).schema.fields + StructType.fromDDL(outputs).fields
-    return image_source.decode_and_reduce(
-        files, lambda images: measured(images, "image", image_source.to_picture), StructType(fields)
-    )
+    The outputs are null unless the content is a complete JPEG, PNG or BMP.
+    """
+    return map_picture_slices(files, lambda: each_row(measure), outputs)

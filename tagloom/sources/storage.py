@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -81,6 +81,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a small file into a new scratch folder, and return its URI."""
+    uri = f"{scratch_folder(spark, 'code')}/{name}"
+    system, path = _locate(spark, uri)
+    with closing(system.create(path)) as stream:
+        stream.write(content)
+    return uri
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
     """A new folder, in the scratch space by default, that is removed when the block ends."""

@@ -53,7 +53,7 @@ def numbered_folders(spark: SparkSession, location: str, name: str) -> list[int]
     return sorted(int(child.removeprefix(prefix)) for child in children if child.startswith(prefix))
 
 
-def _next_version(spark: SparkSession, location: str) -> str:
+def next_version(spark: SparkSession, location: str) -> str:
     return f"version={max(numbered_folders(spark, location, 'version'), default=0) + 1}"
 
 
@@ -68,7 +68,7 @@ def commit_folder(rows: DataFrame, location: str, folder: str) -> DataFrame:
 
 def publish(rows: DataFrame, location: str) -> DataFrame:
     """Store rows as the table's next version and return them as stored."""
-    return commit_folder(rows, location, _next_version(rows.sparkSession, location))
+    return commit_folder(rows, location, next_version(rows.sparkSession, location))
 
 
 def publish_by_status(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -83,7 +83,7 @@ def publish_by_status(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
         rows.withColumn("is_ok", is_ok).write.partitionBy("is_ok").parquet(pending)
         for part, table in (("is_ok=false", f"rejected_{name}"), ("is_ok=true", name)):
             location = f"{output_dir}/{table}"
-            folders.append(f"{location}/{_next_version(spark, location)}")
+            folders.append(f"{location}/{next_version(spark, location)}")
             if not storage.exists(spark, f"{pending}/{part}"):
                 rows.limit(0).write.parquet(f"{pending}/{part}")
             storage.make_folder(spark, location)
@@ -91,7 +91,24 @@ def publish_by_status(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(*folders)
 
 
-def read_published(spark: SparkSession, location: str) -> DataFrame | None:
-    """The newest version of a published table, or None before the first."""
+def newest_version(spark: SparkSession, location: str) -> str | None:
+    """The folder of the newest version of what is published at a location, if there is one."""
     versions = numbered_folders(spark, location, "version")
-    return spark.read.parquet(f"{location}/version={versions[-1]}") if versions else None
+    return f"{location}/version={versions[-1]}" if versions else None
+
+
+def read_published(
+    spark: SparkSession, location: str, schema: StructType | str | None = None
+) -> DataFrame | None:
+    """The newest version of a published table, or None before the first."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    folder = newest_version(spark, location)
+    return reader.parquet(folder) if folder else None
+
+
+def require_published(spark: SparkSession, location: str) -> DataFrame:
+    """`read_published` for a table that an earlier job must have left."""
+    rows = read_published(spark, location)
+    if rows is None:
+        raise FileNotFoundError(f"nothing has been published at {location}")
+    return rows

@@ -24,11 +24,11 @@ SCHEMAS = {
     "image_files": """
         file_id bigint, path string, project string, site string, url string, content binary,
         features array<float>, modified_at timestamp""",
-    # Only versions trained here have the last two columns; elsewhere they read as null.
+    # Only copies written by the jobs have the last three columns; elsewhere they read as null.
     "model_iterations": """
         iteration_id bigint, project string, status string, is_default boolean,
         labels_txt string, weights array<array<float>>, graph binary, started_at timestamp,
-        tag_names array<string>, activation string""",
+        tag_names array<string>, activation string, is_chosen_here boolean""",
     "text_docs": """
         doc_id string, language string, text string, brand string, rating string,
         posted_at timestamp, received_at timestamp""",

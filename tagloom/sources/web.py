@@ -1,57 +1,71 @@
-"""Fetching URLs from inside tasks."""
+"""Fetching URLs and calling services from inside tasks."""
 
-import functools
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.urls import url_parts
 from tagloom.tasks import map_rows_with
 
 # get(url, headers, timeout in seconds) gives the status code and the body. It raises OSError if
 # no answer came and ValueError if the request cannot be made at all.
 Get = Callable[[str, Mapping[str, str], float], tuple[int, bytes | None]]
 Transport = Callable[[], AbstractContextManager[Get]]
+# post(operation, JSON body, timeout in seconds) answers and raises in the same way.
+Post = Callable[[str, str, float], tuple[int, bytes | None]]
+Service = Callable[[], AbstractContextManager[Post]]
+
+MAX_BODY_BYTES = 128 * 1024 * 1024
 
 # Answers that ask the client to come back later.
 _RETRY_CODES = frozenset({408, 429, 500, 502, 503, 504})
 
 
 @contextmanager
-def http_transport() -> Iterator[Get]:
-    """HTTP GET over one pool of connections."""
+def http_transport(max_bytes: int = MAX_BODY_BYTES) -> Iterator[Get]:
+    """HTTP GET over one pool of connections. A body over ``max_bytes`` fails its request."""
     import requests
 
     with requests.Session() as session:
 
         def get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
-            response = session.get(url, headers=headers, timeout=timeout)
-            return response.status_code, response.content
+            with session.get(url, headers=headers, timeout=timeout, stream=True) as response:
+                body = bytearray()
+                for part in response.iter_content(2**16):
+                    body += part
+                    if len(body) > max_bytes:
+                        raise ValueError(f"the body has more than {max_bytes} bytes")
+                return response.status_code, bytes(body)
 
         yield get
 
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How patiently to fetch. ``connections`` bounds the requests in flight on the cluster."""
+    """How patiently to fetch, and how many requests may be in flight, in all and to one host."""
 
     timeout_seconds: float = 10.0
     max_attempts: int = 3
     backoff_seconds: float = 0.5
     connections: int | None = None
+    connections_per_host: int = 32
 
     def __post_init__(self):
-        if self.max_attempts < 1:
-            raise ValueError("max_attempts must be at least 1")
+        if min(self.max_attempts, self.connections_per_host) < 1:
+            raise ValueError("max_attempts and connections_per_host must be at least 1")
+
+    def n_tasks(self, spark: SparkSession) -> int:
+        return self.connections or spark.sparkContext.defaultParallelism
 
 
-def _fetch_one(get: Get, headers: Mapping[str, str], policy: FetchPolicy, url: str) -> tuple:
+def _with_retries(send: Get | Post, policy: FetchPolicy, *request) -> tuple:
     for attempt in range(1, policy.max_attempts + 1):
         try:
-            (code, content), error = get(url, headers, policy.timeout_seconds), None
+            (code, content), error = send(*request, policy.timeout_seconds), None
             worth_retrying = code in _RETRY_CODES
         except (OSError, ValueError) as failure:
             code, content, error = None, None, f"{type(failure).__name__}: {failure}"
@@ -62,27 +76,51 @@ def _fetch_one(get: Get, headers: Mapping[str, str], policy: FetchPolicy, url: s
     return code, content, attempt, error, time.time()
 
 
+def _send_all(
+    requests: DataFrame, connect: Transport | Service, policy: FetchPolicy, convert: Callable
+) -> DataFrame:
+    """Replace each ``target`` and ``payload`` by the answer. A task has one request in flight."""
+
+    @contextmanager
+    def open_client():
+        with connect() as send:
+            yield lambda target, payload: _with_retries(send, policy, target, convert(payload))
+
+    outputs = "status_code int, content binary, n_attempts int, error string, fetched_at double"
+    answers = map_rows_with(requests, ["target", "payload"], open_client, outputs, rows_at_once=8)
+    return answers.withColumn("fetched_at", F.timestamp_seconds("fetched_at"))
+
+
+def header_map(headers: Mapping[str, str | Column]) -> Column:
+    """Headers as a column, without those that are null. A value may depend on the row's ``url``."""
+    pairs = F.create_map(*(F.lit(part) for pair in headers.items() for part in pair))
+    return F.map_filter(pairs.cast("map<string, string>"), lambda _, value: value.isNotNull())
+
+
 def fetch(
     urls: DataFrame,
-    headers: Mapping[str, str] | None = None,
+    headers: Column,
     policy: FetchPolicy = FetchPolicy(),
     transport: Transport = http_transport,
 ) -> DataFrame:
-    """Get each distinct non-null ``url``. Requests without an answer keep a row and an ``error``.
+    """Get each distinct non-null ``url`` with its own ``headers``, which the result keeps.
 
-    Every evaluation of the result fetches again, as does a retried task, so store it first.
+    Requests without an answer keep a row and an ``error``. Every evaluation of the result fetches
+    again, as does a retried task, so store it first.
     """
-    request_headers = dict(headers or {})
-    connections = policy.connections or urls.sparkSession.sparkContext.defaultParallelism
+    lane = F.xxhash64(url_parts("url").host, F.pmod(F.xxhash64("url"), policy.connections_per_host))
+    requests = (
+        urls.select("url")
+        .dropna()
+        .distinct()
+        .repartition(policy.n_tasks(urls.sparkSession), lane)
+        .withColumns({"headers": headers, "target": F.col("url"), "payload": headers})
+    )
+    return _send_all(requests, transport, policy, dict)
 
-    @contextmanager
-    def open_client():
-        with transport() as get:
-            yield functools.partial(_fetch_one, get, request_headers, policy)
 
-    requests = urls.select("url").dropna().distinct().repartition(connections, F.xxhash64("url"))
-    outputs = "status_code int, content binary, n_attempts int, error string, fetched_at double"
-    fetched = map_rows_with(
-        requests.withColumn("target", F.col("url")), ["target"], open_client, outputs, 8
-    )
-    return fetched.withColumn("fetched_at", F.timestamp_seconds("fetched_at"))
+def call(requests: DataFrame, service: Service, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Like `fetch`, but post each ``body`` to its ``operation`` of one service."""
+    n_tasks = min(policy.n_tasks(requests.sparkSession), policy.connections_per_host)
+    posts = requests.repartition(n_tasks).withColumnRenamed("body", "payload")
+    return _send_all(posts.withColumn("target", F.col("operation")), service, policy, str)

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import status
-from tagloom.functions.scores import POSITIVE
+from tagloom.functions.scores import NEGATIVE, POSITIVE
 from tagloom.functions.text import language_or_default
 from tagloom.functions.times import utc_date, utc_hour
 from tagloom.operators import crawl, inference, intents, replies, sentiment, speech, training_set
+from tagloom.operators.lexicon import is_inlined
 from tagloom.plans.commands import INTENT_MODEL, train_intents
 from tagloom.plans.inputs import current_versions
 from tagloom.plans.spoken_commands import WORD_MODEL, train_recogniser
@@ -113,6 +114,7 @@ def stream_listing_cards(
         .groupBy("project", crawl.listing_url().alias("url"))
         .agg(F.collect_set("tag_name").alias("tag_names"))
     )
+    seeds = materialize(seeds, "seeds")
 
     def merge(rows: DataFrame) -> DataFrame:
         is_first_name = F.coalesce("pos", F.lit(0)) == 0
@@ -127,16 +129,12 @@ def stream_listing_cards(
         )
 
     def figures(pages: DataFrame) -> DataFrame:
-        return (
-            crawl.card_links(pages)
-            .join(seeds, "url")
-            .select(
-                "project",
-                F.explode("links").alias("url"),
-                "tag_names",
-                _tally("n_visits"),
-                F.col("fetched_at").alias("first_seen_at"),
-            )
+        return pages.join(seeds, "url").select(
+            "project",
+            F.explode("links").alias("url"),
+            "tag_names",
+            _tally("n_visits"),
+            F.col("fetched_at").alias("first_seen_at"),
         )
 
     table = MergedTable(
@@ -150,7 +148,7 @@ def stream_listing_cards(
         .where(F.col("service") == crawl.PAGE_SERVICE)
         .select("response_id", "url", "fetched_at", "content")
     )
-    return _keep_current(table, pages, "response_id", figures)
+    return _keep_current(table, crawl.card_links(pages), "response_id", figures)
 
 
 def stream_brand_sentiment(
@@ -163,8 +161,9 @@ def stream_brand_sentiment(
     """Keep ``brand_sentiment``, each brand's daily sentiment figures, current."""
     lexicon = read_table(spark, input_dir, "lexicon")
 
-    def figures(posts: DataFrame) -> DataFrame:
+    def scored(posts: DataFrame) -> DataFrame:
         return sentiment.with_sentiment(posts, lexicon).select(
+            "doc_id",
             F.coalesce("brand", F.lit("")).alias("brand"),
             utc_date("posted_at").alias("posted_on"),
             _tally("n_docs"),
@@ -185,7 +184,11 @@ def stream_brand_sentiment(
         .withColumn("language", language_or_default("language"))
         .select("doc_id", "language", "text", "brand", "posted_at")
     )
-    days = _keep_current(table, posts, "doc_id", figures)
+    if is_inlined(lexicon, [POSITIVE, NEGATIVE]):
+        days = _keep_current(table, scored(posts), "doc_id", lambda rows: rows.drop("doc_id"))
+    else:
+        # Joining words to a long list and gathering them again takes a batch.
+        days = _keep_current(table, posts, "doc_id", lambda rows: scored(rows).drop("doc_id"))
     return days.withColumn("mean_score", F.col("total_score") / F.col("n_docs")).drop("total_score")
 
 

@@ -8,12 +8,10 @@ import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagloom.sources import storage, stored
-from tagloom.tasks import Batches, map_batches
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MAX_UNMERGED_BATCHES = 200
@@ -49,22 +47,13 @@ def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoin
         query.stop()
 
 
-def _thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Drop the copies within each Arrow batch, so that a flood of one row is never shuffled."""
-
-    def thin_out(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return map_batches(stream, thin_out, stream.schema)
-
-
 def drain_once_each(
     stream: DataFrame, key: str, handle: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:
     """`drain` only the first delivery of each key, however late its copies come.
 
     No watermark can bound that, so every key stays in the state, which RocksDB keeps on disk.
+    The rows are shuffled for this, so reduce them to what ``handle`` needs beforehand.
     """
     spark = stream.sparkSession
 
@@ -75,7 +64,7 @@ def drain_once_each(
             batch.write.parquet(folder)
             handle(spark.read.schema(batch.schema).parquet(folder), batch_id)
 
-    drain(_thin_out_copies(stream, key).dropDuplicates([key]), handle_stored, checkpoint)
+    drain(stream.dropDuplicates([key]), handle_stored, checkpoint)
 
 
 @dataclass(frozen=True)
@@ -107,13 +96,18 @@ class MergedTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame]
 
+    def _after(self, snapshot: int) -> str:
+        """Where the batches that follow a snapshot lie, so that older ones are never listed."""
+        return f"{self.location}/merged={snapshot}/_later"
+
     def _current_folders(self, spark: SparkSession) -> dict[int, str]:
         """The newest snapshot and then the batches after it, by batch number."""
         snapshots = stored.numbered_folders(spark, self.location, "merged")[-1:]
-        batches = stored.numbered_folders(spark, self.location, "batch")
-        folders = {number: f"{self.location}/merged={number}" for number in snapshots}
-        later = (number for number in batches if number > max(snapshots, default=-1))
-        return folders | {number: f"{self.location}/batch={number}" for number in later}
+        if not snapshots:
+            return {}
+        later = self._after(snapshots[0])
+        batches = {n: f"{later}/batch={n}" for n in stored.numbered_folders(spark, later, "batch")}
+        return {snapshots[0]: f"{self.location}/merged={snapshots[0]}"} | batches
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
@@ -123,7 +117,7 @@ class MergedTable:
         sizes = [storage.size_in_bytes(spark, folder) for folder in folders.values()]
         snapshot, *batches = sizes or [0]
         if sum(batches) < snapshot / 2 and len(batches) < _MAX_UNMERGED_BATCHES:
-            stored.commit_folder(self.merge(rows), self.location, f"batch={batch_id}")
+            stored.commit_folder(self.merge(rows), self._after(min(folders)), f"batch={batch_id}")
         else:
             everything = spark.read.schema(self.schema).parquet(*folders.values()).unionByName(rows)
             stored.commit_folder(self.merge(everything), self.location, f"merged={batch_id}")

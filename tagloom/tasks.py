@@ -1,8 +1,8 @@
 """Handing work to tasks: sizing inputs and joins, and running Python over Arrow batches."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from urllib.parse import unquote
 
 import numpy as np
@@ -21,6 +21,7 @@ _FULL_TASK_BYTES = 128 * 1024 * 1024
 
 Batches = Iterator[pa.RecordBatch]
 RowFunction = Callable[..., tuple | None]
+SliceFunction = Callable[[list[tuple]], Iterable[tuple | None]]
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -95,6 +96,10 @@ def map_rows(
     return map_rows_with(rows, inputs, lambda: nullcontext(function), outputs)
 
 
+def each_row(function: RowFunction) -> SliceFunction:
+    return lambda rows: (function(*values) for values in rows)
+
+
 def map_rows_with(
     rows: DataFrame,
     inputs: Sequence[str],
@@ -102,7 +107,24 @@ def map_rows_with(
     outputs: str,
     rows_at_once: int = 64,
 ) -> DataFrame:
-    """`map_rows` for a function that holds a client or model, opened once per task.
+    """`map_rows` for a function that holds a client or model, opened once per task."""
+
+    @contextmanager
+    def open_for_slices() -> Iterator[SliceFunction]:
+        with open_function() as function:
+            yield each_row(function)
+
+    return map_slices_with(rows, inputs, open_for_slices, outputs, rows_at_once)
+
+
+def map_slices_with(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    open_function: Callable[[], AbstractContextManager[SliceFunction]],
+    outputs: str,
+    rows_at_once: int,
+) -> DataFrame:
+    """`map_rows_with` for a function that takes several rows and gives a result for each.
 
     Results leave in slices of ``rows_at_once``, as one can be far larger than its input.
     """
@@ -117,8 +139,8 @@ def map_rows_with(
             for batch in batches:
                 for start in range(0, batch.num_rows, rows_at_once):
                     part = batch.slice(start, rows_at_once)
-                    arguments = zip(*(part[name].to_pylist() for name in inputs))
-                    results = zip(*(function(*values) or nulls for values in arguments))
+                    arguments = list(zip(*(part[name].to_pylist() for name in inputs)))
+                    results = zip(*(result or nulls for result in function(arguments)))
                     columns = [part[field.name] for field in kept]
                     columns += [pa.array(values, kind) for values, kind in zip(results, types)]
                     yield pa.record_batch(columns, names=names)

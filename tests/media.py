@@ -22,7 +22,7 @@ def exif(orientation: int, order: str = "<") -> bytes:
 
 
 def png(values: np.ndarray, exif_block: bytes = b"", palette: np.ndarray | None = None) -> bytes:
-    """An 8-bit PNG of grey, palette, RGB or RGBA values."""
+    """A PNG of grey, palette, RGB or RGBA values, which are bytes or big-endian 16-bit numbers."""
 
     def chunk(kind: bytes, data: bytes) -> bytes:
         return len(data).to_bytes(4) + kind + data + zlib.crc32(kind + data).to_bytes(4)
@@ -32,7 +32,7 @@ def png(values: np.ndarray, exif_block: bytes = b"", palette: np.ndarray | None
     return b"".join(
         [
             b"\x89PNG\r\n\x1a\n",
-            chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0)),
+            chunk(b"IHDR", struct.pack(">IIBB3x", width, height, 8 * values.itemsize, colour_type)),
             chunk(b"eXIf", exif_block) if exif_block else b"",
             chunk(b"PLTE", palette.tobytes()) if palette is not None else b"",
             chunk(b"IDAT", zlib.compress(b"".join(b"\0" + row.tobytes() for row in values))),

@@ -1,14 +1,15 @@
 """Building input tables and comparing results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -105,3 +106,41 @@ def assert_matches_sql(result: DataFrame, input_dir: str, statement: str) -> Non
     expected = run_sql(input_dir, statement)
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_writes():
+    """Collects every DataFrame that is stored within the block."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments):
+        written.append(writer._df)
+        write(writer, *arguments)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield written
+
+
+def steps_with(column: str, rows: DataFrame) -> list[str]:
+    """The names of the steps of a plan that pass a column on."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    pending, names = [plan.initialPlan() if "Adaptive" in plan.nodeName() else plan], []
+    while pending:
+        step = pending.pop()
+        pending += map(step.children().apply, range(step.children().size()))
+        if f" {column}#" in step.output().mkString(" ", " ", ""):
+            names.append(step.nodeName().split()[0])
+    return names
+
+
+def unreachable_web():
+    """A transport that gets no answer."""
+
+    def get(url, headers, timeout):
+        raise ConnectionError(url)
+
+    return lambda: nullcontext(get)

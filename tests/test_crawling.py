@@ -1,13 +1,27 @@
 import hashlib
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from io import BytesIO
 
+import pytest
 import requests
+from pyspark import TaskContext
 
+from tagloom import tasks
+from tagloom.operators import crawl
 from tagloom.operators.crawl import PRODUCT_CARD
 from tagloom.plans import crawling, crawling_sql
 from tagloom.sources import stored, web
-from tests.pages import card, page, plain_values
-from tests.support import assert_matches_sql, assert_same_rows, at, load, rows_of
+from tests.pages import ITEM, card, page, plain_values
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    load,
+    recorded_writes,
+    rows_of,
+    session_settings,
+    steps_with,
+)
 
 RESPONSE = "response_id url status_code content fetched_at"
 
@@ -35,6 +49,43 @@ def test_page_links_agree_with_a_full_parse(spark, small_dir):
     assert_same_rows(rows_of(crawling.extract_page_links(spark, small_dir)), expected)
 
 
+def test_sloppy_markup_neither_loses_nor_moves_links(spark, tables):
+    # Made-up pages. The first place takes an item that stays open, and the second a whole one.
+    cases = {
+        "<svg><title/></svg>{1}{1}": ["b", "b"],
+        "{1}<svg><style/></svg>{1}": ["b", "b"],
+        "{0}<h2>x</h3>{1}": [None, "b"],
+        "{0}<td>{1}": [None, "b"],
+        "<template>{1}</template>{1}": ["b"],
+    }
+    listings = (page(case.format(ITEM, card("b"))) for case in cases)
+    columns = "response_id content"
+    tables.add("http_responses", columns, *enumerate(listings), service="page", status_code=200)
+    lists = (case.format("<li>", "<li><a href=b></a></li>") for case in cases)
+    tables.add("pages", "page_id html", *enumerate(lists))
+    expected = [(n, *link) for n, links in enumerate(cases.values()) for link in enumerate(links)]
+    assert rows_of(crawling.extract_cards(spark, tables.dir)) == expected
+    assert rows_of(crawling.extract_page_links(spark, tables.dir)) == expected
+
+
+@pytest.mark.parametrize("name", ["fetch_urls", "inherit_page_tags", "land_media"])
+def test_bodies_are_read_once_and_never_sorted_or_shuffled(spark, small_dir, monkeypatch, name):
+    # The sample log is so small that its pages would else be dealt out among the cores.
+    monkeypatch.setattr(tasks, "_FULL_TASK_BYTES", 0)
+    results = []
+    for limit in (crawl.MAX_BROADCAST_DELIVERIES, 0)[: 1 if name == "land_media" else 2]:
+        monkeypatch.setattr(crawl, "MAX_BROADCAST_DELIVERIES", limit)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            with recorded_writes() as written:
+                result = getattr(crawling, name)(spark, small_dir)
+            of_log = (own for own in (*written, result) if "http_resp" in str(own.inputFiles()))
+            steps = [step for own in of_log for step in steps_with("content", own)]
+            results.append(rows_of(result))
+        assert steps.count("Scan") == 1
+        assert not [step for step in steps if "Sort" in step or "Exchange" in step]
+    assert results[0] == results[-1] != []
+
+
 def test_selectors_are_parameters(spark, tables):
     tables.add("pages", "page_id html", (1, "<p class=x><b id=1><p><b id=2>"), (2, None), (3, ""))
     steps = [("P", "x"), ("b", None)]
@@ -136,9 +187,21 @@ def test_http_transport_sends_headers_and_timeout(monkeypatch):
     def answer_without_network(_adapter, request, timeout, **_):
         response = requests.Response()
         response.status_code, response.request = 203, request
-        response._content = f"{request.method} {request.headers['Accept']} {timeout}".encode()
+        response.raw = BytesIO(f"{request.method} {request.headers['Accept']} {timeout}".encode())
         return response
 
     monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", answer_without_network)
     with web.http_transport() as get:
         assert get("https://shop.example/", {"Accept": "x"}, 3) == (203, b"GET x 3")
+    with web.http_transport(max_bytes=6) as get, pytest.raises(ValueError, match="more than 6"):
+        get("https://shop.example/", {"Accept": "x"}, 3)
+
+
+def test_one_host_is_asked_by_few_tasks(spark):
+    def which_task(*_):
+        return TaskContext.get().partitionId(), b""
+
+    urls = spark.range(200).selectExpr("concat('https://shop.example/', id) AS url")
+    policy = web.FetchPolicy(connections=8, connections_per_host=2)
+    answers = web.fetch(urls, web.header_map({}), policy, lambda: nullcontext(which_task))
+    assert len(set(rows_of(answers, "status_code"))) <= 2

@@ -7,7 +7,7 @@ import pytest
 
 from tagloom.operators import lexicon
 from tagloom.plans import documents, documents_sql
-from tests.support import assert_matches_sql, at, load, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, at, load, rows_of, run_sql
 
 
 @pytest.fixture
@@ -148,3 +148,21 @@ def test_learned_sentiment_ignores_case_and_later_ratings(spark, tables):
         (False, None),
     ]
     assert [row[2] for row in found[2:]] == [found[1][2], 0.5, None]
+
+
+def test_brands_count_each_post_once_per_phrase(spark, tables):
+    terms = ("is", "stop"), ("good", "positive"), ("bad", "negative")
+    tables.add("lexicon", "term kind", *terms, language="en")
+    # Made-up posts.
+    posts = [("1", "A", "Box is good"), ("2", "A", "box is bad. Box"), ("3", None, "box")]
+    tables.add("text_docs", "doc_id brand text", *posts, posts[0], ("4", "a", "box"))
+    assert_same_rows(
+        rows_of(documents.brand_phrase_sentiment(spark, tables.dir)),
+        [
+            ("", 1, "box", 1, 1, 0.5),
+            ("A", 1, "box", 2, 1, 0.5),
+            ("A", 2, "bad", 1, 0, 1 / 3),
+            ("A", 3, "good", 1, 1, 2 / 3),
+            ("a", 1, "box", 1, 1, 0.5),
+        ],
+    )

@@ -3,47 +3,62 @@
 import threading
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from tagloom.cli import JOBS
-from tests.support import Tables
+from tagloom.sources import web
+from tests.support import Tables, plan_of, unreachable_web
 
-NEEDS_CALLERS_MODEL = {"similar_images_pretrained", "transcribe_open_vocabulary"}
-NAMES = [name for name in JOBS if name not in NEEDS_CALLERS_MODEL]
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+NEEDS_CALLERS_MODEL = {
+    "call_text_service",
+    "process_media_folder",
+    "similar_images_pretrained",
+    "transcribe_open_vocabulary",
+}
+PART_OF_ANOTHER = {"learn_from_urls", "save_models", "tag_later_uploads"}
+FETCHING = {"download_training_images", "fetch_live_urls", "train_from_urls"}
+NAMES = [name for name in JOBS if name not in NEEDS_CALLERS_MODEL | PART_OF_ANOTHER]
 
 
 @pytest.fixture(scope="module")
-def runs(spark, tmp_path_factory, run_ahead):
-    """Each job's rows on empty tables, and the plans of its result and of all that it stored."""
-    empty = Tables(tmp_path_factory.mktemp("empty"))
+def run_all(spark, run_ahead):
+    """Gives each job's rows on some tables, and the plans of its result and all that it stored."""
     current, write = threading.local(), DataFrameWriter.parquet
+    offline = {"transport": unreachable_web(), "policy": web.FetchPolicy(max_attempts=1)}
 
     def record_and_write(writer, *arguments):
         vars(current).setdefault("plans", []).append(plan_of(writer._df))
         write(writer, *arguments)
 
-    def run(name):
+    def run(name, input_dir):
         current.plans = []
-        result = JOBS[name](spark, empty.dir)
+        result = JOBS[name](spark, input_dir, **(offline if name in FETCHING else {}))
         return result.collect(), "".join([*current.plans, plan_of(result)])
 
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(DataFrameWriter, "parquet", record_and_write)
-        yield run_ahead(run)
+        yield lambda input_dir: run_ahead(lambda name: run(name, input_dir))
+
+
+@pytest.fixture(scope="module")
+def on_nothing(run_all, tmp_path_factory):
+    return run_all(Tables(tmp_path_factory.mktemp("empty")).dir)
+
+
+@pytest.fixture(scope="module")
+def on_samples(run_all, small_dir):
+    return run_all(small_dir)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_empty_tables_give_an_empty_result(runs, name):
-    rows, _ = runs[name].result()
+def test_empty_tables_give_an_empty_result(on_nothing, name):
+    rows, _ = on_nothing[name].result()
     assert rows == []
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(runs, name):
-    _, plans = runs[name].result()
+def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(on_samples, name):
+    rows, plans = on_samples[name].result()
+    assert rows
     for step in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
         assert step not in plans

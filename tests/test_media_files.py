@@ -1,6 +1,5 @@
 import hashlib
 import os
-import struct
 import time
 from datetime import timedelta
 
@@ -16,12 +15,20 @@ from tagloom.functions import pixels
 from tagloom.functions.picture_headers import read_header
 from tagloom.operators.pictures import edit_pictures
 from tagloom.plans import media_files, pictures_sql
-from tagloom.sources import files, image_source, pictures, stored
+from tagloom.sources import files, stored
 from tests import media
-from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, session_settings
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    plan_of,
+    rows_of,
+    session_settings,
+)
 
 RGB = media.random_rgb(7, 4)
 GREY = RGB[:, :, :1].repeat(3, axis=2)
+DEEP = (RGB.astype(int) * 256 + 5).astype(">u2")
 PALETTE = media.random_rgb(256, 1)[0]
 BLOCKS = [[10, 250, 90], [128, 30, 200]]
 JPEG_RGB = np.kron(BLOCKS, np.ones((8, 8))).astype(np.uint8)[:, :, None].repeat(3, axis=2)
@@ -34,6 +41,9 @@ READABLE = [
     (media.png(np.dstack([RGB, RGB[:, :, 0]])), "png", None, RGB),
     (media.png(RGB[:, :, 0]), "png", None, GREY),
     (media.png(RGB[:, :, :2]), "png", None, GREY),
+    (media.png(DEEP), "png", None, RGB),
+    (media.png(DEEP[:, :, 0]), "png", None, GREY),
+    (media.png(DEEP[:, :, :2]), "png", None, GREY),
     (media.png(RGB[:, :, 0], palette=PALETTE), "png", None, PALETTE[RGB[:, :, 0]]),
     (media.png(RGB[:1, :1]), "png", None, RGB[:1, :1]),
     (media.png(WIDE), "png", None, WIDE),
@@ -92,9 +102,7 @@ def test_edits_agree_with_plain_versions(spark, gallery, name):
     assert_edited(getattr(media_files, name)(spark, gallery.dir), EDITS[name])
 
 
-def test_scan_reads_formats_and_raw_orientations_in_several_passes(spark, gallery, monkeypatch):
-    monkeypatch.setattr(image_source, "FILES_PER_FOLDER", 3)
-    monkeypatch.setattr(image_source, "FILES_PER_SCAN", 10)
+def test_scan_reads_formats_and_raw_orientations(spark, gallery):
     scanned = media_files.scan_images(spark, gallery.dir)
     assert_edited(scanned, lambda bgr, _: bgr)
     headers = [row[1:] for row in rows_of(scanned, "file_id", "file_format", "orientation")]
@@ -125,18 +133,11 @@ def test_prepared_pixels_are_kept_at_the_given_sizes(spark, gallery, output_dir)
         media_files.preprocess_images(spark, gallery.dir, input_side=300)
 
 
-def test_decoder_in_tasks_needs_no_copies_or_shuffle(spark):
-    def decode_bmp(content):
-        if not content.startswith(b"BM"):
-            return None
-        width, height = struct.unpack_from("<ii", content, 18)
-        rows = np.frombuffer(content, np.uint8, offset=54).reshape(height, -1)
-        return rows[::-1, : 3 * width].reshape(height, width, 3)[:, :, ::-1]
-
-    contents = [media.bmp(RGB), media.bmp(RGB[:1]), media.png(RGB), None]
+def test_decoding_needs_no_copies_or_shuffle(spark):
+    contents = [media.bmp(RGB), media.bmp(RGB[:1]), UNREADABLE[3], None]
     rows = spark.createDataFrame(list(enumerate(contents)), "file_id bigint, content binary")
-    cropped = edit_pictures(rows, lambda p: pixels.crop(p.pixels, 2, 2), True, decode_bmp)
-    assert "Exchange" not in cropped._jdf.queryExecution().executedPlan().toString()
+    cropped = edit_pictures(rows, lambda p: pixels.crop(p.pixels, 2, 2), keep_pixels=True)
+    assert "Exchange" not in plan_of(cropped)
     assert not cropped.inputFiles()
     assert rows_of(cropped, "file_id", "status", "pixels") == [
         (0, "ok", RGB[1:3, 2:4, ::-1].tobytes()),
@@ -157,17 +158,17 @@ def test_retried_tasks_neither_repeat_nor_lose_files(spark, tmp_path):
     flaky = rows.mapInArrow(fail_first_attempt, rows.schema)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         files.write_files(flaky, str(tmp_path / "files"))
-        decoded = edit_pictures(flaky, pixels.upright)
+        decoded = edit_pictures(flaky, pixels.upright).toArrow()
     names = sorted(map(str, range(300)))
     assert os.listdir(tmp_path) == ["files"]
     assert sorted(os.listdir(tmp_path / "files")) == names
     assert rows_of(decoded, "path", "status") == [(name, "ok") for name in names]
 
 
-def test_pillow_gives_the_same_pixels():
-    pytest.importorskip("PIL")
-    for content, _, _, rgb in READABLE:
-        assert np.array_equal(pictures.decode_with_pillow(content), rgb)
+def test_converted_pixels_are_kept(spark, gallery, output_dir):
+    media_files.convert_channels(spark, gallery.dir, output_dir)
+    first = stored.read_published(spark, f"{output_dir}/rgb_pixels").where("file_id = 0").first()
+    assert first.pixels == RGB.tobytes()
 
 
 @settings(deadline=None)
@@ -218,10 +219,46 @@ def test_manifest_lists_empty_hidden_and_deep_files(spark, tables):
     assert_matches_sql(manifest, tables.dir, pictures_sql.MEDIA_MANIFEST)
 
 
+def test_manifest_keeps_paths_that_name_no_file_of_their_own(spark, tables):
+    paths = ["a//b", "./c", "a", "a/b", "/d", "../e", "a/b", "_by_key/0", "é" * 200, "f\0", ""]
+    rows = [(-number, path, bytes(number)) for number, path in enumerate(paths)]
+    tables.add("audio_clips", "clip_id path content", *rows)
+    manifest = media_files.media_manifest(spark, tables.dir)
+    assert rows_of(manifest, "n_bytes", "path") == list(enumerate(paths))
+    assert rows_of(manifest.where("folder = 'a'"), "pos", "n_bytes") == [(1, 6), (2, 3)]
+    assert_matches_sql(manifest, tables.dir, pictures_sql.MEDIA_MANIFEST)
+
+
+def test_times_can_be_set_through_hadoop_and_are_checked(spark, tmp_path):
+    def set_time(millis: int):
+        rows = spark.createDataFrame([(f"file:{tmp_path}/a b", millis)], "uri string, millis long")
+        files.set_times(rows).collect()
+
+    (tmp_path / "a b").touch()
+    set_time(1_700_000_000_000)
+    assert (tmp_path / "a b").stat().st_mtime == 1_700_000_000
+    with pytest.raises(Exception, match="cannot keep the time"):
+        set_time(-5_000)
+
+
+def test_a_bare_folder_needs_no_catalog(spark, tmp_path):
+    folder = tmp_path / "pictures"
+    (folder / "a/b/c").mkdir(parents=True)
+    (folder / "a/b/c/_x.bmp").write_bytes(media.bmp(RGB))
+    (folder / "empty").touch()
+    os.utime(folder / "empty", (0, at(2).timestamp()))
+    scanned = media_files.scan_images(spark, str(tmp_path), picture_dir=str(folder))
+    assert rows_of(scanned, "path", "width") == [("a/b/c/_x.bmp", 7), ("empty", None)]
+    folders = {"picture_dir": str(folder), "clip_dir": str(folder / "a")}
+    manifest = media_files.media_manifest(spark, str(tmp_path), **folders)
+    assert rows_of(manifest)[2:] == [("image", "empty", "", 1, 0, at(2))]
+
+
 def test_files_are_read_from_the_given_folder(spark, tables, tmp_path):
     tables.add("image_files", "file_id path", (1, "here.bmp"), (2, "missing.bmp"), content=b"")
-    (tmp_path / "here.bmp").write_bytes(media.bmp(RGB))
-    scanned = media_files.scan_images(spark, tables.dir, picture_dir=str(tmp_path))
+    (tmp_path / "pictures").mkdir()
+    (tmp_path / "pictures/here.bmp").write_bytes(media.bmp(RGB))
+    scanned = media_files.scan_images(spark, tables.dir, picture_dir=str(tmp_path / "pictures"))
     assert rows_of(scanned, "file_id", "status") == [(1, "ok"), (2, "invalid_input")]
 
 

@@ -1,14 +1,14 @@
-import struct
-import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from tagloom.plans import scoring
-from tagloom.sources import pictures, stored
+from tagloom.operators import inference, pictures, taggers
+from tagloom.plans import media_files, scoring
+from tagloom.sources import stored
+from tagloom.sources.tables import read_table
 from tests import media
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import Tables, assert_same_rows, at, rows_of
 
 PICTURES = [media.random_rgb(9, 6, seed) for seed in range(2)]
 WEIGHTS = np.random.default_rng(0).normal(0, 0.001, (4, 3, 148)).astype(np.float32)
@@ -29,19 +29,6 @@ def content(picture: int) -> bytes:
     return media.png(PICTURES[picture], media.exif(6))
 
 
-@pytest.fixture(params=["image source", "decoder in tasks"])
-def either_decoding(request, monkeypatch):
-    def decode_unfiltered_png(content):
-        if not content.startswith(b"\x89PNG"):
-            return None
-        width, height = struct.unpack_from(">II", content, 16)
-        data = zlib.decompressobj().decompress(content[content.index(b"IDAT") + 4 :])
-        return np.frombuffer(data, np.uint8).reshape(height, -1)[:, 1:].reshape(height, width, 3)
-
-    decoder = None if request.param == "image source" else decode_unfiltered_png
-    monkeypatch.setattr(pictures, "default_decoder", lambda: decoder)
-
-
 @pytest.fixture
 def projects(tables):
     lines, whole = " a\r\n\r\nc\t\n", WEIGHTS[0].tolist()
@@ -71,7 +58,6 @@ def projects(tables):
     return tables
 
 
-@pytest.mark.usefixtures("either_decoding")
 def test_files_get_their_projects_newest_ready_default(spark, projects, output_dir):
     labelled = scoring.classify_image_files(spark, projects.dir, output_dir)
     rejected = [
@@ -84,7 +70,6 @@ def test_files_get_their_projects_newest_ready_default(spark, projects, output_d
     assert rows_of(set_aside) == rejected
 
 
-@pytest.mark.usefixtures("either_decoding")
 def test_newest_version_becomes_the_only_default(spark, projects, output_dir):
     def compared(picture):
         (old_label, old), (new_label, new) = best(picture, 1), best(picture, 2)
@@ -99,7 +84,45 @@ def test_newest_version_becomes_the_only_default(spark, projects, output_dir):
     assert rows_of(versions.where("is_default"), "iteration_id") == [(2,), (3,), (9,)]
 
 
-@pytest.mark.usefixtures("either_decoding")
+def test_a_version_that_completes_between_runs_is_picked(spark, tmp_path, output_dir):
+    chosen = []
+    for state in ("Training", "Completed"):
+        tables = Tables(tmp_path / state)
+        tables.add("image_files", "file_id project content", (0, "p", content(0)))
+        tables.add(
+            "model_iterations",
+            "iteration_id status is_default",
+            (1, "Completed", True),
+            (2, state, False),
+            project="p",
+            labels_txt="a",
+            weights=WEIGHTS[0].tolist(),
+        )
+        compared = scoring.score_model_version(spark, tables.dir, output_dir)
+        chosen += rows_of(compared, "old_iteration_id", "new_iteration_id")
+    assert chosen == [(1, 1), (1, 2)]
+
+
+def test_a_bare_folder_is_classified_with_the_given_label_files(spark, projects, tmp_path):
+    for name in ("new", "models"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "new/x").write_bytes(content(1))
+    (tmp_path / "models/1.txt").write_text("z\nz\nz")
+    folders = {"picture_dir": str(tmp_path / "new"), "model_dir": str(tmp_path / "models")}
+    labelled = scoring.classify_image_files(spark, projects.dir, project="p", **folders)
+    found = rows_of(labelled.where("status = 'ok'"), "path", "label", "probability")
+    assert_same_rows(found, [("x", "z", best(1, 1)[1])])
+
+
+def test_stored_model_inputs_can_be_scored(spark, projects, output_dir):
+    media_files.preprocess_images(spark, projects.dir, output_dir)
+    pooled = pictures.pool_model_inputs(stored.read_published(spark, f"{output_dir}/model_inputs"))
+    scored = inference.predict_pooled(pooled, read_table(spark, projects.dir, "model_iterations"))
+    labelled = taggers.with_best_label(scored.where("status = 'ok'"))
+    found = rows_of(labelled, "file_id", "label", "probability")
+    assert_same_rows(found, [(n, *best(n, 1)) for n in (0, 1)])
+
+
 def test_urls_are_scored_with_a_version_named_by_number(spark, projects):
     projects.add(
         "http_responses",

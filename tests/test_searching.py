@@ -5,7 +5,7 @@ from tagloom.operators import stages
 from tagloom.plans import searching, searching_sql
 from tagloom.plans.shared_sql import words
 from tagloom.sources.tables import read_table
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, plan_of, rows_of, run_sql
 
 QUERY = "query_id tag_name query pages"
 IMAGE = "image_id host title popularity url"
@@ -72,6 +72,67 @@ def test_deep_and_repeated_searches(spark, crowded, name):
     assert_matches_sql(result, crowded.dir, getattr(searching_sql, name.upper()))
 
 
+def test_one_deep_search_leaves_the_others_their_cut_within_tasks(spark, crowded):
+    assert "1000, Partial" in plan_of(searching.paged_search(spark, crowded.dir))
+
+
+@pytest.fixture
+def shop(tables):
+    images = [
+        (1, "shop.example", "red boots", 9, "shop.example/shop.example/1"),
+        (2, "WWW.Shop.example", "boots", 8, None),
+        (3, "myshop.example", "red boots", 7, ""),
+        (4, None, "red", 6, "u4"),
+    ]
+    tables.add("image_index", IMAGE, *images, image_type="photo")
+    tables.add("image_index", IMAGE, (5, "shop.example", "boots", 99, "u5"), image_type="line")
+    tables.add(
+        "search_queries",
+        f"{QUERY} asset_domain",
+        (1, "a", "boots", 2, "cdn"),
+        (2, "a", "red", 1, ""),
+        (3, "b", "site:shop.example red", 1, None),
+        (4, "c", "boots", 0, None),
+        project="p",
+        shop_domain="shop.example",
+    )
+    return tables
+
+
+def test_the_grid_has_a_request_per_page(spark, shop):
+    shop.add("search_queries", QUERY, (5, "d", "x", None), (6, "d", "x", -1), project="p")
+    grid = rows_of(searching.request_grid(spark, shop.dir), "query_id", "page_offset")
+    assert grid == [(1, 0), (1, 10), (2, 0), (3, 0), *((5, 10 * page) for page in range(100))]
+
+
+def test_a_site_takes_its_subdomains_photos_only(spark, shop):
+    photos = searching.filter_site_and_type(spark, shop.dir)
+    assert rows_of(photos, "site", "image_id") == [("shop.example", 1), ("shop.example", 2)]
+
+
+def test_hits_are_capped_before_null_urls_go(spark, shop):
+    hits = searching.labelled_search_urls(spark, shop.dir, cap=4)
+    assert rows_of(hits, "tag_name", "pos", "query_id", "image_id") == [
+        ("a", 1, 1, 1),
+        ("a", 3, 1, 3),
+        ("a", 4, 2, 1),
+        ("b", 1, 3, 1),
+    ]
+
+
+def test_every_occurrence_is_rewritten_unless_a_domain_is_missing(spark, shop):
+    urls = [row[-1] for row in rows_of(searching.rewrite_urls(spark, shop.dir, cap=4))]
+    assert urls == ["cdn/cdn/1", "", *["shop.example/shop.example/1"] * 2]
+
+
+def test_counts_shrink_step_by_step(spark, shop):
+    assert rows_of(searching.count_examples(spark, shop.dir, cap=4)) == [
+        ("p", "a", 6, 4, 3, 1),
+        ("p", "b", 1, 1, 1, 1),
+        ("p", "c", 0, 0, 0, 0),
+    ]
+
+
 def test_stages_keep_their_parameters_when_saved(spark, crowded, output_dir):
     stages.CapPerTag(cap=2).save(output_dir)
     chain = PipelineModel(

@@ -1,10 +1,11 @@
 import json
 import math
 from collections import defaultdict
+from contextlib import nullcontext
 from datetime import timedelta
 
 from tagloom.plans import service_calls, service_calls_sql
-from tagloom.sources import stored
+from tagloom.sources import stored, web
 from tests.support import load, rows_of, run_sql
 
 # Made-up replies, most of them broken on purpose.
@@ -91,6 +92,98 @@ def test_sentiment_turns_positive_at_one_half(spark, tables, output_dir):
     assert rows_of(unreadable) == [(-1, b'{"cut": ')]
 
 
+ODD_ITEMS = ["x", 7, [], '{"contentUrl": "x", "id": "x", "tagName": "x"}']
+
+
+def test_hits_keep_their_place_among_odd_items(spark, tables):
+    hits = [{"contentUrl": "a"}, *ODD_ITEMS, {"name": "b"}, {"contentUrl": "a"}]
+    add_replies(tables, "search", {"value": hits}, {"value": []}, {"value": 3}, {})
+    twice = b'{"value": [{"contentUrl": "c", "a": 1, "a": 2}, "x"]}'
+    columns = "response_id service status_code content"
+    tables.add("http_responses", columns, (9, "search", 200, twice))
+    assert rows_of(service_calls.explode_urls(spark, tables.dir)) == [
+        *((0, pos, url) for pos, url in enumerate(["a", *[None] * 5, "a"])),
+        (9, 0, "c"),
+        (9, 1, None),
+    ]
+
+
+def test_phrases_keep_their_place_among_odd_items(spark, tables):
+    documents = [*ODD_ITEMS, {"id": "1", "keyPhrases": [" É\n", " É\n", None]}, {"keyPhrases": 1}]
+    add_replies(tables, "keyPhrases", {"documents": documents, "errors": [{"id": "2"}]})
+    assert rows_of(service_calls.parse_key_phrase_replies(spark, tables.dir)) == [
+        (0, 4, 0, "1", " É\n"),
+        (0, 4, 1, "1", " É\n"),
+        (0, 4, 2, "1", None),
+    ]
+
+
+def test_scores_and_predictions_survive_odd_items(spark, tables):
+    add_replies(tables, "sentiment", {"documents": [*ODD_ITEMS, {"id": "1", "score": 1e-7}]})
+    certain = {"tagName": "a", "probability": 1}
+    add_replies(tables, "prediction", {"predictions": [*ODD_ITEMS, certain]})
+    add_replies(tables, "edge", {"loss": [*ODD_ITEMS, 0.5]})
+
+    def last_columns(job) -> list:
+        return [row[-1] for row in rows_of(job(spark, tables.dir))]
+
+    assert last_columns(service_calls.sentiment_label) == [*[None] * 4, "Document:1 = negative"]
+    assert last_columns(service_calls.format_results) == [*[None] * 4, "a: 100.00%"]
+    assert last_columns(service_calls.label_scores) == [None, 7, None, None, 0.5]
+    assert last_columns(service_calls.approx_score_quantiles) == [1e-7]
+
+
+def test_intent_and_speech_replies_keep_their_row(spark, tables):
+    top = {"score": 1, "intent": "None"}
+    add_replies(tables, "intent", {"topScoringIntent": top, "query": ' "é"'}, {"query": "x"})
+    heard = {"RecognitionStatus": "Success", "DisplayText": "On."}
+    add_replies(tables, "speech", heard, heard | {"RecognitionStatus": "NoMatch"}, {})
+    assert rows_of(service_calls.parse_intent_replies(spark, tables.dir)) == [
+        (0, ' "é"', "None", 1.0),
+        (1, "x", None, None),
+    ]
+    assert rows_of(service_calls.parse_speech_replies(spark, tables.dir)) == [
+        (0, "ok", "On."),
+        (1, "unrecognized", None),
+        (2, "unrecognized", None),
+    ]
+
+
+def test_each_document_gets_its_answer_or_its_failure(spark, tables, output_dir):
+    def made_up_service(operation, body, timeout):
+        (doc,) = json.loads(body)["documents"]
+        answer = {"id": doc["id"], "score": 0.25, "keyPhrases": [doc["language"]]}
+        if doc["text"] == "down":
+            raise TimeoutError("no answer")
+        code, reply = {
+            "fine": (200, {"documents": [{"id": "stranger"}, answer, answer]}),
+            "half": (400 if operation == "sentiment" else 200, {"documents": [answer]}),
+            "refused": (200, {"errors": [{"id": doc["id"], "message": "too odd"}]}),
+            "ignored": (200, {}),
+            "garbled": (200, []),
+        }[doc["text"]]
+        return code, json.dumps(reply).encode()
+
+    texts = ["fine", "half", "refused", "ignored", "garbled", "down", None]
+    tables.add("text_docs", "doc_id text", *zip("abcdefg", texts), ("a", "fine"))
+    analysed = service_calls.call_text_service(
+        spark,
+        tables.dir,
+        output_dir,
+        service=lambda: nullcontext(made_up_service),
+        batch_size=1,
+        policy=web.FetchPolicy(backoff_seconds=0),
+    )
+    errors = "too odd", "missing from the reply", "unreadable reply", "TimeoutError: no answer"
+    assert rows_of(analysed) == [
+        ("a", "ok", ["en"], 0.25, "negative", None),
+        ("b", "backend_error", ["en"], None, None, "HTTP 400"),
+        *((key, "backend_error", None, None, None, error) for key, error in zip("cdef", errors)),
+        ("g", "invalid_input", None, None, None, None),
+    ]
+    assert stored.read_published(spark, f"{output_dir}/service_replies").count() == 12
+
+
 def test_percentages_round_as_python_formats_them(spark, tables):
     values = [0.03125, 0.02675, 0.00005, 0, 1, 12.5, *(n / 4000 for n in range(4000))]
     predictions = [{"tagName": "boots", "probability": value} for value in values]

@@ -49,11 +49,11 @@ def test_clips_with_shared_or_impossible_paths_keep_their_own_content(spark, tab
     assert rows_of(scanned, "clip_id", "n_frames") == [(n, n) for n in range(len(paths))]
 
 
-@pytest.mark.parametrize("max_words", [speech.MAX_BROADCAST_WORDS, 1])
+@pytest.mark.parametrize("max_words", [speech.WORDS_PER_PASS, 1])
 def test_new_sentences_are_heard_and_noise_is_rejected(
     spark, tables, output_dir, monkeypatch, max_words
 ):
-    monkeypatch.setattr(speech, "MAX_BROADCAST_WORDS", max_words)
+    monkeypatch.setattr(speech, "WORDS_PER_PASS", max_words)
     # Made-up commands.
     tables.add("utterances", "utterance_id text intent", (1, "on", "On"), (2, "off", "Off"))
     add_clips(tables, [wav(spoken("lamp on"))], 0, transcript="Lamp on.")
@@ -82,6 +82,15 @@ def test_new_sentences_are_heard_and_noise_is_rejected(
     assert stored.read_published(spark, f"{output_dir}/rejected_spoken_intents").count() == 5
 
 
+def test_clips_that_teach_nothing_are_reported(spark, tables, output_dir):
+    contents = [wav(spoken("lamp on")), wav(spoken("lamp")), BROKEN[1]]
+    add_clips(tables, contents, transcript="lamp on")
+    words = spoken_commands.train_recogniser(spark, tables.dir, output_dir)
+    assert rows_of(words, "word") == [("lamp",), ("on",)]
+    unused = stored.read_published(spark, f"{output_dir}/rejected_speech_lessons")
+    assert rows_of(unused, "clip_id", "status") == [(1, "unrecognized"), (2, "invalid_input")]
+
+
 def test_later_clips_are_transcribed_right(spark, large_dir):
     said = {
         row["clip_id"]: " ".join(re.findall(r"\w+", row["transcript"].lower()))

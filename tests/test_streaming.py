@@ -5,9 +5,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tagloom.operators import lexicon
 from tagloom.plans import commands, crawling, scoring, spoken_commands
 from tagloom.sources import stored
-from tagloom.streaming import jobs, jobs_sql
+from tagloom.streaming import jobs, jobs_sql, sinks
 from tagloom.streaming.sinks import MergedTable
 from tests.support import assert_matches_sql, assert_same_rows, load, rows_of
 
@@ -61,6 +62,22 @@ def test_figures_survive_a_stop_late_rows_and_copies(
     assert_matches_sql(result, small_dir, getattr(jobs_sql, name.upper()))
 
 
+def test_posts_are_also_scored_with_word_lists_too_long_to_inline(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(lexicon, "MAX_INLINE_TERMS", 1)
+    days = jobs.stream_brand_sentiment(spark, small_dir)
+    assert_matches_sql(days, small_dir, jobs_sql.STREAM_BRAND_SENTIMENT)
+
+
+@pytest.mark.parametrize("name", ["brand_sentiment", "reply_errors", "listing_cards"])
+def test_copies_are_dropped_from_narrow_rows(spark, small_dir, monkeypatch, name):
+    streams = []
+    monkeypatch.setattr(sinks, "drain", lambda stream, *_: streams.append(stream))
+    getattr(jobs, f"stream_{name}")(spark, small_dir)
+    assert not {"text", "content"} & set(streams[0].columns)
+    has_python = "MapInArrow" in streams[0]._jdf.queryExecution().analyzed().toString()
+    assert has_python == (name == "listing_cards")
+
+
 def test_listing_cards_gather_every_visit(spark, small_dir, interrupted):
     listings = defaultdict(list)
     for row in load(small_dir, "listing_paths").to_pylist():
@@ -95,7 +112,7 @@ def test_small_batches_do_not_rewrite_the_table(spark, output_dir):
     table = MergedTable(output_dir, "id bigint, n bigint", add_up)
     for batch_id, size in [(0, 20_000), (1, 5), (1, 5), (2, 15_000), (3, 2), (3, 2), (4, 1)]:
         table.add(spark.range(size).withColumn("n", F.lit(1)), batch_id)
-    folders = sorted(path.name for path in Path(output_dir).iterdir())
+    folders = sorted(path.name for path in Path(output_dir).rglob("*=*"))
     assert folders == ["batch=1", "batch=2", "batch=4", "merged=0", "merged=3"]
     counts = rows_of(table.read(spark).groupBy("n").count())
     assert counts == [(1, 5_000), (2, 14_995), (3, 3), (4, 1), (5, 1)]

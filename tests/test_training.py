@@ -4,12 +4,15 @@ import numpy as np
 import pytest
 
 from tagloom.functions.logistic import SIGMOID, SOFTMAX
-from tagloom.operators import iterations, taggers
+from tagloom.operators import fitting, iterations, taggers
 from tagloom.plans import scoring, training
+from tagloom.plans.inputs import current_versions
 from tagloom.plans.shared_sql import UPLOADED
 from tagloom.sources import stored
 from tests import media
-from tests.support import load, rows_of, run_sql
+from tests.support import load, rows_of, run_sql, session_settings
+
+EXAMPLE = "project string, file_id bigint, features array<double>, tags array<string>"
 
 
 @pytest.fixture(scope="module")
@@ -87,25 +90,37 @@ def test_softmax_fit_is_at_the_optimum(spark, large_dir, true_tags):
         assert np.ptp(biases, axis=0).max() < 1e-3
 
 
-@pytest.mark.parametrize("activation", [SOFTMAX, SIGMOID])
-def test_large_projects_get_the_same_model_from_the_cluster(spark, activation):
+def made_up_examples(activation: str) -> list[tuple]:
+    """A large project, with one tag that a single example has, and a small one."""
     rng = np.random.default_rng(0)
     extra = ["always"] if activation == SIGMOID else []
-    features = [[*rng.normal(n % 3, 1, 2).tolist(), 7.0] for n in range(100)]
-    rows = [
-        ("large" if n < 90 else "small", n, features[n], ["abc"[n % 3], *extra]) for n in range(100)
+    tags = [["abc"[n % 3] if n else "rare", *extra] for n in range(6_010)]
+    return [
+        ("large" if n < 6_000 else "small", n, [*rng.normal(n % 3, 1, 2).tolist(), 7.0], own)
+        for n, own in enumerate(tags)
     ]
-    schema = "project string, file_id bigint, features array<double>, tags array<string>"
-    examples = spark.createDataFrame(rows, schema)
 
-    def scores(task_capacity):
-        models = taggers.fit_taggers(examples, activation, 0.005, task_capacity)
-        scored = taggers.tag_probabilities(examples, models, "features")
-        return [row[2] for row in rows_of(scored, "file_id", "tag_name", "probability")]
 
-    in_tasks = scores(taggers.TASK_CAPACITY)
-    assert len(in_tasks) == 100 * (3 + len(extra))
-    assert scores(300) == pytest.approx(in_tasks, rel=2e-3)
+@pytest.mark.parametrize("activation", [SOFTMAX, SIGMOID])
+def test_large_and_small_projects_reach_their_optimum_together(spark, activation):
+    rows = made_up_examples(activation)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        models = taggers.fit_taggers(spark.createDataFrame(rows, EXAMPLE), activation, 0.005, 1e-5)
+    assert rows_of(models, "project") == [("large",), ("small",)]
+    for project, labels, weights in rows_of(models, "project", "labels", "weights"):
+        inputs = np.array([[*row[2], 1] for row in rows if row[0] == project])
+        targets = np.array([[tag in row[3] for tag in labels] for row in rows if row[0] == project])
+        odds = np.exp(inputs @ np.transpose(weights))
+        fitted = odds / (odds.sum(axis=1, keepdims=True) if activation == SOFTMAX else 1 + odds)
+        pull = np.multiply(weights, [0.01, 0.01, 0.01, 0])
+        assert np.abs((fitted - targets).T @ inputs / len(inputs) + pull).max() < 1e-5
+
+
+def test_a_fit_that_has_not_converged_raises(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_STEPS", 2)
+    examples = spark.createDataFrame(made_up_examples(SOFTMAX)[:50], EXAMPLE)
+    with pytest.raises(RuntimeError, match="not converged"):
+        taggers.fit_taggers(examples, SOFTMAX, 0.005)
 
 
 @pytest.fixture
@@ -162,3 +177,25 @@ def test_default_changes_only_after_training(spark, two_colours, output_dir, mon
 
     labelled = scoring.classify_image_files(spark, two_colours.dir, output_dir)
     assert rows_of(labelled.where("file_id = 3"), "iteration_id", "label") == [(9, " red\n")]
+
+
+def test_all_scorers_use_the_new_default(spark, two_colours, output_dir):
+    blue = media.png(np.full((3, 3, 3), (9, 9, 220), np.uint8))
+    download = 1, "u", "media", 200, blue
+    two_colours.add("http_responses", "response_id url service status_code content", download)
+    two_colours.add("project_tags", "tag_id project tag_name", ("b", "p", "blue"))
+    two_colours.add("training_images", "upload_id project url tag_ids", (1, "p", "u2", ["b"]))
+    training.search_train_predict(spark, two_colours.dir, output_dir)
+
+    (tagged,) = scoring.predict_tags(spark, two_colours.dir, output_dir, project="p").collect()
+    assert tagged.tag_names == [" red\n", "blue"] and tagged.probabilities[1] > 0.9
+    quality = scoring.tagger_precision_recall(spark, two_colours.dir, output_dir)
+    assert rows_of(quality, "label", "n_correct") == [(" red\n", 0), ("blue", 1)]
+
+    # The next version of the input takes the id that the trained one has.
+    two_colours.add("model_iterations", "iteration_id project status", (9, "lone", "Training"))
+    versions = current_versions(spark, two_colours.dir, output_dir)
+    assert rows_of(versions.where("iteration_id > 8"), "iteration_id", "project", "is_default") == [
+        (9, "lone", None),
+        (10, "p", True),
+    ]
