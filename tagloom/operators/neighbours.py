@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.distances import best_matches, square_distances
 from tagloom.operators.clustering import learn_centres
-from tagloom.operators.ranking import top_n
+from tagloom.operators.ranking import sample_at_most, top_n
 from tagloom.session import ship_package
 from tagloom.sources.storage import materialize
 from tagloom.tasks import Batches, map_batches, tiles, to_matrix
@@ -115,7 +115,7 @@ def _cells_needed(
     points: DataFrame, members: DataFrame, centres: np.ndarray, k: int, recall: float
 ) -> int:
     """How many cells a probe must visit, by where some trial probes' true neighbours lie."""
-    trial = materialize(points.orderBy(F.xxhash64("id")).limit(_TRIAL_PROBES), "trial")
+    trial = materialize(sample_at_most(points, "id", _TRIAL_PROBES), "trial")
     homes = members.select(F.col("id").alias("match_id"), "cell")
     found = _within_cells(trial, _points(members), k, True).join(homes, "match_id").toArrow()
     probes = trial.toArrow()

@@ -42,6 +42,16 @@ def top_n(
     return first_n(rows, keys, order, n, name)
 
 
+def sample_at_most(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows whose key has the least hash: a random choice that is the same in every run.
+
+    About twice as many are let through first, so the tasks do not each pass on ``n``.
+    """
+    ticket = F.xxhash64(key)
+    few = rows.where(ticket / 2.0**64 + 0.5 <= (2 * n + 30) / max(rows.count(), 1))
+    return few.orderBy(ticket).limit(n)
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
