@@ -26,19 +26,19 @@ def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for both ends of all links (``left``, ``right``).
 
-    A component is named after one of its nodes. Every round merges neighbours and keeps only the
+    A component is named after one of its nodes. Every pass merges neighbours and keeps only the
     links that are left between the merged nodes, so even a chain takes a logarithmic number of
-    ever smaller rounds. Only minimums and joins of stored tables are used: no task gathers the
+    ever smaller passes. Only minimums and joins of stored tables are used: no task gathers the
     neighbours of a node, and Spark can split the join of a hub.
     """
     links = materialize(links, "links")
-    rounds = []
+    merges = []
     while not links.isEmpty():
-        # One order serves two rounds, which is what a star needs to become a single node.
-        rounds.append(materialize(_merge_neighbours(links, len(rounds) // 2), "merged"))
-        links = materialize(_contract(links, rounds[-1]), "links")
-    components = rounds.pop() if rounds else links.toDF("node", "component")
-    for merged in reversed(rounds):
+        # One order serves two passes, which is what a star needs to become a single node.
+        merges.append(materialize(_merge_neighbours(links, len(merges) // 2), "merged"))
+        links = materialize(_contract(links, merges[-1]), "links")
+    components = merges.pop() if merges else links.toDF("node", "component")
+    for merged in reversed(merges):
         later = components.toDF("component", "final")
         components = merged.join(later, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")

@@ -6,7 +6,7 @@ import numpy as np
 def suffix_array(tokens: np.ndarray, depth: int) -> np.ndarray:
     """The starts of all suffixes of non-negative tokens, sorted by at least ``depth`` tokens.
 
-    Prefix doubling: each round sorts only the suffixes that still tie, by the rank of what follows
+    Prefix doubling: each pass sorts only the suffixes that still tie, by the rank of what follows
     the part that is known to be equal.
     """
     n = len(tokens)

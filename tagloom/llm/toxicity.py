@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm import batches
+from tagloom.operators.ranking import sample_at_most
 from tagloom.sources.storage import materialize
 
 MAX_POSITIVES = 20_000
@@ -167,7 +168,7 @@ def _collect_features(docs: DataFrame, cues: pa.Array) -> Features:
 
 def _sample(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
     """One text each for at most ``limit`` of the ids, which are chosen by their hash."""
-    chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(limit)
+    chosen = sample_at_most(ids.select("doc_id").distinct(), "doc_id", limit)
     texts = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
     return texts.groupBy("doc_id").agg(F.max("text").alias("text")).select("text")
 
