@@ -1,15 +1,26 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return them with the
-columns that they came with.
+columns that they came with, whatever those are named.
+
+Null and empty texts go in the first stage, and repeated rows in the second. Given such rows, the
+later stages leave them as they are, and packing makes each text without words a lone end token.
+Nulls in other columns change nothing, but languages are learnt only from rows that name one.
+Texts of any length are processed whole, and an empty table stays empty.
+
+As a program: ``spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import decontamination, language, packing, personal_data, simhash
 from tagloom.llm.queries import default_tokenizer_file, read_corpus_table
-from tagloom.sources.storage import materialize
+from tagloom.session import build_session
+from tagloom.sources import stored
+from tagloom.sources.storage import clear_scratch, materialize
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -41,8 +52,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each tokenised document its place in a training sequence."""
-    return packing.pack_pieces(packing.cut_pieces(docs, default_tokenizer_file(), with_ids=False))
+    """The token ids of each piece of each document, and its place in a training sequence."""
+    return packing.pack_pieces(packing.cut_pieces(docs, default_tokenizer_file()))
 
 
 STAGES = [
@@ -60,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(input_dir: str, output_dir: str) -> None:
+    """Publish the assembled ``sequences`` of a corpus."""
+    with build_session() as spark:
+        try:
+            sequences = packing.assemble_sequences(run(spark, input_dir))
+            stored.publish(sequences, f"{output_dir}/sequences")
+        finally:
+            clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])
