@@ -98,7 +98,7 @@ class MergedTable:
 
     def _after(self, snapshot: int) -> str:
         """Where the batches that follow a snapshot lie, so that older ones are never listed."""
-        return f"{self.location}/merged={snapshot}/_later"
+        return f"{self.location}/after={snapshot}"
 
     def _current_folders(self, spark: SparkSession) -> dict[int, str]:
         """The newest snapshot and then the batches after it, by batch number."""

@@ -112,7 +112,7 @@ def test_small_batches_do_not_rewrite_the_table(spark, output_dir):
     table = MergedTable(output_dir, "id bigint, n bigint", add_up)
     for batch_id, size in [(0, 20_000), (1, 5), (1, 5), (2, 15_000), (3, 2), (3, 2), (4, 1)]:
         table.add(spark.range(size).withColumn("n", F.lit(1)), batch_id)
-    folders = sorted(path.name for path in Path(output_dir).rglob("*=*"))
+    folders = sorted(path.parent.name for path in Path(output_dir).rglob("_SUCCESS"))
     assert folders == ["batch=1", "batch=2", "batch=4", "merged=0", "merged=3"]
     counts = rows_of(table.read(spark).groupBy("n").count())
     assert counts == [(1, 5_000), (2, 14_995), (3, 3), (4, 1), (5, 1)]
