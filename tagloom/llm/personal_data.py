@@ -98,9 +98,9 @@ def redacted(text: str) -> str:
     return text
 
 
-def _suspects(texts: pa.Array) -> list[str | None]:
-    """The texts that may hold an identifier, and None for the others."""
-    return pc.if_else(pc.match_substring_regex(texts, transducers.CUE), texts, None).to_pylist()
+def _screened(texts: pa.Array) -> Iterator[tuple[str | None, bool | None]]:
+    """Each text, and whether it may hold an identifier at all."""
+    return zip(texts.to_pylist(), pc.match_substring_regex(texts, transducers.CUE).to_pylist())
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
 
     def find(texts: pa.Array):
-        return ([spans_in(text) if text else [] for text in _suspects(texts)],)
+        return ([spans_in(text) if is_suspect else [] for text, is_suspect in _screened(texts)],)
 
     spans = "spans array<struct<kind string, start long, end long, disguised boolean>>"
     return batches.add_columns(docs, ["text"], find, spans)
@@ -125,7 +125,6 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     """All rows with their ``text`` `redacted`. Null texts and other columns stay as they are."""
 
     def redact(texts: pa.Array):
-        changed = pa.array([text and redacted(text) for text in _suspects(texts)], texts.type)
-        return (pc.coalesce(changed, texts),)
+        return ([redacted(text) if is_suspect else text for text, is_suspect in _screened(texts)],)
 
     return batches.unwrap(batches.add_columns(batches.wrap(docs), ["text"], redact, "text string"))
