@@ -3,10 +3,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from tagloom.session import build_session
 from tests.support import Tables
 
+# The first example of a test also pays for lazy imports, so its time says nothing.
+settings.register_profile("untimed", deadline=None)
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
