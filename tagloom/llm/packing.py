@@ -22,6 +22,7 @@ from tagloom.llm.genetic import Island, Packing, cost
 from tagloom.llm.tokens import encoder_for
 from tagloom.session import ship_package
 from tagloom.sources.storage import materialize
+from tagloom.tasks import parallelism
 
 MAX_TOKENS = 1_024
 END_ID = 2
@@ -75,7 +76,7 @@ def cut_pieces(
 
     schema = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return batches.map_slices(texts, cut, schema, slice_bytes=batches.TALLY_BYTES)
+    return batches.map_slices(texts, cut, schema)
 
 
 def _bin_numbers(packing: Packing, n_items: int) -> list[int]:
@@ -117,7 +118,9 @@ def _best_packings(pools: DataFrame, max_tokens: int, search: Search) -> DataFra
 
     def run_epoch(individuals: DataFrame, epoch: int) -> DataFrame:
         breed = partial(_breed, epoch=epoch, max_tokens=max_tokens, search=search)
-        return individuals.groupBy("pool", "island").applyInArrow(
+        # Islands are small for the work that they take, so Spark would give a task too many.
+        dealt = individuals.repartition(parallelism(pools.sparkSession), "pool", "island")
+        return dealt.groupBy("pool", "island").applyInArrow(
             lambda settlers: pa.table(make(list(zip(*breed(settlers))))), schema
         )
 
@@ -164,11 +167,10 @@ def pack_pieces(
         F.first("row").over(sequence).alias("sequence_id"),
         (F.sum("length").over(sequence) - F.col("length")).alias("offset"),
     )
-    return numbered.join(places, "row", "left").select(
-        "piece.*",
-        F.coalesce("sequence_id", "row").alias("sequence_id"),
-        F.coalesce("offset", F.lit(0)).alias("offset"),
-    )
+    is_full = F.col("piece.length") == max_tokens
+    alone = numbered.where(is_full).select("piece.*", "row", F.lit(0))
+    shared = numbered.where(~is_full).join(places, "row").select("piece.*", "sequence_id", "offset")
+    return shared.union(alone)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import functools
 import json
-import os
+import re
 import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ from tokenizers import Tokenizer
 
 from tagloom.llm import batches
 
-_MAX_REMEMBERED = 2_000_000
-_ENCODED_AT_ONCE = 4_096
+# About 200 MB of words and ids.
+_MAX_REMEMBERED = 1_300_000
+_MAX_WORD_BYTES = 40
 
 
 def _table(members: bytes) -> bytes:
@@ -24,20 +26,23 @@ _IS_LETTER = _table(_LETTERS)
 _IS_VISIBLE = _table(bytes(range(0x21, 0x7F)))
 # All of Unicode's white space beyond ASCII begins with the bytes C2 and E1 to E3.
 _BEGINS_WORD = _table(_LETTERS + bytes(range(0xC3, 0xE1)) + bytes(range(0xE4, 0xF5)))
+# Latin, Greek or Cyrillic letters, which the byte-level pattern never splits.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
+# Byte-level vocabularies spell the bytes that print as nothing with the characters from 256 on.
+_UNPRINTED = (byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable())
+_SPELLING = {byte: 256 + number for number, byte in enumerate(_UNPRINTED)}
 
 
 def _splits_before_spaces(settings: dict) -> bool:
     """Whether a tokenizer does nothing to a text but split it by the byte-level BPE pattern."""
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in settings["added_tokens"]
-        )
+        and not any(own["lstrip"] or own["rstrip"] or own["single_word"] for own in added)
+        and not any(" " in own["content"] or own["content"].isalpha() for own in added)
     )
 
 
@@ -49,8 +54,6 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -58,11 +61,8 @@ class Encoder:
         self._cuts_known = _splits_before_spaces(settings)
         reserved = "".join(token["content"] for token in settings["added_tokens"])
         self._ends_word = _table("".join(set(string.punctuation + "\n") - set(reserved)).encode())
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._merge = self._tokenizer.model.tokenize
+        self._remembered: dict[bytes, bytes] = {}
 
     def _cuts(self, data: bytes) -> np.ndarray:
         """For each place between two bytes, whether no token can span it."""
@@ -72,24 +72,35 @@ class Encoder:
 
         cuts = np.zeros(len(data) + 1, bool)
         if self._cuts_known:
-            space = where(_table(b" "))
-            cuts[1:-1] = where(_IS_VISIBLE)[:-1] & space[1:]
+            space, visible, begins_word = map(where, (_table(b" "), _IS_VISIBLE, _BEGINS_WORD))
+            cuts[1:-1] = visible[:-1] & space[1:]
             cuts[1:-1] |= where(_IS_LETTER)[:-1] & where(self._ends_word)[1:]
-            cuts[:-2] |= space[:-1] & where(_BEGINS_WORD)[1:]
+            cuts[:-2] |= space[:-1] & begins_word[1:]
+            cuts[2:-1] |= visible[:-2] & where(_table(b"\n"))[1:-1] & begins_word[2:]
         return cuts
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > _MAX_REMEMBERED or self._ids.nbytes > 32 * _MAX_REMEMBERED:
-            self._forget()
-        n_known = len(self._words)
-        numbers, distinct = batches.number_distinct(pa.concat_arrays([self._words, words]))
-        parts = [self._ids]
-        for start in range(n_known, len(distinct), _ENCODED_AT_ONCE):
-            new = distinct.slice(start, _ENCODED_AT_ONCE).to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            parts.append(pa.array([word.ids for word in encoded], self._ids.type))
-        self._words, self._ids = distinct, pa.concat_arrays(parts)
-        return self._ids.take(numbers[n_known:])
+    def _learn(self, word: bytes) -> bytes:
+        """The packed ids of a word. A plain one can skip the tokenizer's slow splitting."""
+        text = word.decode()
+        if self._cuts_known and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_SPELLING))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("i", ids).tobytes()
+        if len(self._remembered) >= _MAX_REMEMBERED:
+            self._remembered.clear()
+        if len(word) <= _MAX_WORD_BYTES:
+            self._remembered[word] = packed
+        return packed
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and the offsets around each."""
+        numbers, distinct = batches.number_distinct(words.cast(pa.binary()))
+        known, learn = self._remembered.get, self._learn
+        packed = [known(word) or learn(word) for word in distinct.to_numpy(zero_copy_only=False)]
+        _, offsets, data = pa.array(packed, pa.binary()).take(numbers).buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(words) + 1) // 4
+        return np.frombuffer(data, np.int32, offsets[-1]), offsets
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by ``end_id``, and the offsets around each."""
@@ -99,10 +110,10 @@ class Encoder:
         edges = np.flatnonzero(cuts)
         bounds = np.searchsorted(edges, offsets)
         in_text = np.delete(np.arange(len(edges) - 1), bounds[1:] - 1)
-        encoded = self._look_up(batches.cut_at(data, edges).take(in_text))
+        ids, word_offsets = self._look_up(batches.cut_at(data, edges).take(in_text))
         before = np.arange(len(bounds))
-        ends = encoded.offsets.to_numpy()[bounds - before]
-        return np.insert(encoded.values.to_numpy(), ends[1:], end_id), ends + before
+        ends = word_offsets[bounds - before]
+        return np.insert(ids, ends[1:], end_id), ends + before
 
 
 @functools.lru_cache(maxsize=1)
