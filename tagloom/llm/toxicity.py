@@ -26,7 +26,9 @@ MAX_CUES = 4_096
 # A term is a word or its first few letters, which also covers inflections never seen in training.
 _STEM_LENGTHS = (4, 5, 6, 7)
 _CANDIDATES_PER_CUE = 32
-_MIN_EVIDENCE = 5.0
+_MIN_EVIDENCE = 4.0
+# So that no single text makes a term a cue, it adds at most this to the term's count.
+_COUNTED_PER_TEXT = 3
 _USUAL_WORDS = 400
 _STEPS = 400
 _LEARNING_RATE = 0.1
@@ -116,40 +118,38 @@ def train_weights(
     return weights
 
 
-def choose_cues(
-    in_positives: np.ndarray, in_all: np.ndarray, positive_share: float, max_cues: int
-) -> np.ndarray:
-    """The terms that more positives have than chance explains, by a Poisson likelihood ratio."""
-    expected = np.maximum(in_all, in_positives) * positive_share
-    evidence = in_positives * np.log(in_positives / expected) - in_positives + expected
-    evidence[in_positives <= expected] = 0
-    best = np.argsort(-evidence, kind="stable")[:max_cues]
-    return best[evidence[best] >= _MIN_EVIDENCE]
-
-
-def _texts_with_terms(docs: DataFrame, terms: pa.Array | None) -> DataFrame:
-    """``term`` and ``n_texts`` for the given terms, or for all."""
+def _tally_terms(docs: DataFrame, terms: pa.Array | None) -> DataFrame:
+    """Each of the given terms, or of all, with its count ``n`` and the ``n_texts`` that have it."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def count(texts: pa.Array):
         counts, counted, _ = _term_counts(texts, shared.value)
         places, n_texts = np.unique(counts.columns, return_counts=True)
-        return counted.take(places), n_texts
+        totals = np.bincount(counts.columns, np.minimum(counts.values, _COUNTED_PER_TEXT))
+        return counted.take(places), totals[places], n_texts
 
-    schema = "term string, n_texts long"
+    schema = "term string, n long, n_texts long"
     counts = batches.map_slices(docs.select("text"), count, schema, slice_bytes=batches.TALLY_BYTES)
-    return counts.groupBy("term").agg(F.sum("n_texts").alias("n_texts"))
+    return counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_texts").alias("n_texts"))
 
 
-def _find_cues(positives: DataFrame, docs: DataFrame, share: float, max_cues: int) -> pa.Array:
-    """Compare the terms that most positives have with their counts in the whole corpus."""
-    repeated = _texts_with_terms(positives, None).where("n_texts > 1").toDF("term", "in_positives")
-    by_count = repeated.orderBy(F.desc("in_positives"), "term")
-    candidates = by_count.limit(_CANDIDATES_PER_CUE * max_cues).toArrow()
-    in_all = _texts_with_terms(docs, candidates["term"].combine_chunks()).toArrow()
-    both = candidates.join(in_all, "term").sort_by("term")
-    counts = both["in_positives"].to_numpy(), both["n_texts"].fill_null(0).to_numpy()
-    return both["term"].take(choose_cues(*counts, share, max_cues)).combine_chunks()
+def _find_cues(
+    positives: DataFrame, docs: DataFrame, share: float, prior: float, max_cues: int
+) -> pa.Array:
+    """The terms that the positives have far more often than their ``share`` of the corpus would.
+
+    The excess must be more than chance, by a Poisson likelihood ratio. It must also be large: a cue
+    takes the chance of toxicity at least halfway, in logarithm, from the prior to certainty.
+    """
+    repeated = _tally_terms(positives, None).where("n_texts > 1").select("term", "n")
+    candidates = repeated.orderBy(F.desc("n"), "term").limit(_CANDIDATES_PER_CUE * max_cues)
+    terms, observed = (own.combine_chunks() for own in candidates.toArrow().columns)
+    in_all, observed = _tally_terms(docs, terms).toArrow(), observed.to_numpy()
+    expected = share * in_all["n"].take(pc.index_in(terms, in_all["term"])).to_numpy()
+    evidence = observed * np.log(observed / expected) - observed + expected
+    evidence[observed * prior**0.5 < expected] = 0
+    best = np.argsort(-evidence, kind="stable")[:max_cues]
+    return terms.take(best[evidence[best] >= _MIN_EVIDENCE])
 
 
 def _collect_features(docs: DataFrame, cues: pa.Array) -> Features:
@@ -202,7 +202,7 @@ def fit_toxicity(
     positives = materialize(positives, "positives")
     if not (n_positives := positives.count()):
         return ToxicityModel(pa.array([], pa.string()), np.array([-np.inf]))
-    cues = _find_cues(positives, docs, n_positives / docs.count(), max_cues)
+    cues = _find_cues(positives, docs, n_positives / docs.count(), prior, max_cues)
     samples = positives, _sample(docs, docs, max_unlabelled)
     features = (_collect_features(sample, cues) for sample in samples)
     return ToxicityModel(cues, train_weights(*features, len(cues), prior))
