@@ -11,13 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tagloom.functions import logistic
-from tagloom.sources.storage import materialize
+from tagloom.sources.storage import materialize, materialize_and_measure
 from tagloom.tasks import Batches, map_batches, to_matrix
 
 BLOCK_ROWS = 256
@@ -115,11 +115,9 @@ def fit_weights(
     rows = F.transform("labels", lambda _, at: F.slice("weights", at * row_length + 1, row_length))
     finished = []
     for _ in range(MAX_STEPS):
-        progress = Observation()
         states = _one_step(blocks, states, activation, penalty=penalty, tolerance=tolerance)
-        counts = F.count_if("is_done").alias("n_done"), F.count("*").alias("n")
-        states = materialize(states.observe(progress, *counts), "models")
-        n_done, n_open = progress.get["n_done"], progress.get["n"] - progress.get["n_done"]
+        counts = F.count_if("is_done"), F.count_if(~F.col("is_done"))
+        states, n_done, n_open = materialize_and_measure(states, "models", *counts)
         if n_done or not n_open:
             finished.append(states.where("is_done"))
         if not n_open:

@@ -19,7 +19,7 @@ from tagloom.operators.clustering import learn_centres
 from tagloom.operators.ranking import sample_at_most, top_n
 from tagloom.session import ship_package
 from tagloom.sources.storage import materialize
-from tagloom.tasks import Batches, map_batches, tiles, to_matrix
+from tagloom.tasks import Batches, as_lookup, map_batches, tiles, to_matrix
 
 # The most numbers that a task holds of either side.
 BLOCK_CAPACITY = 2_000_000
@@ -54,8 +54,7 @@ def _within_cells(probes: DataFrame, candidates: DataFrame, k: int, skip_self: b
     numbers = probes.select("cell", F.size("vector").alias("probes"), F.lit(0).alias("matches"))
     numbers = numbers.union(candidates.select("cell", F.lit(0), F.size("vector")))
     n_blocks = (F.ceil(F.sum(side) / BLOCK_CAPACITY).alias(side) for side in ("probes", "matches"))
-    sizes = numbers.groupBy("cell").agg(*n_blocks).where("probes > 0 AND matches > 0")
-    sizes = materialize(sizes, "cells")
+    sizes = as_lookup(numbers.groupBy("cell").agg(*n_blocks).where("probes > 0 AND matches > 0"))
     meetings = blocks(probes, "probes", "matches").cogroup(blocks(candidates, "matches", "probes"))
     best = top_n(meetings.applyInArrow(search, _PAIRS), ["probe_id"], ["tie_group", "match_id"], k)
     return best.select("probe_id", "rank", "match_id", "half_square")

@@ -15,7 +15,7 @@ from tagloom.plans.spoken_commands import WORD_MODEL, train_recogniser
 from tagloom.sources import files, storage, stored
 from tagloom.sources.storage import output_folder
 from tagloom.sources.tables import read_table
-from tagloom.tasks import spread
+from tagloom.tasks import side_by_side, spread
 
 _EXPORTS = "exported_models"
 
@@ -32,8 +32,11 @@ def save_models(
     Returns the versions of the picture models.
     """
     output_dir = output_folder(spark, output_dir)
-    train_recogniser(spark, input_dir, output_dir, before=before)
-    train_intents(spark, input_dir, output_dir, before=before)
+    side_by_side(
+        spark,
+        lambda: train_recogniser(spark, input_dir, output_dir, before=before),
+        lambda: train_intents(spark, input_dir, output_dir, before=before),
+    )
     versions, exports = current_versions(spark, input_dir, output_dir), f"{output_dir}/{_EXPORTS}"
     with storage.temporary_folder(spark, "_pending", exports) as pending:
         iterations.export_versions(versions, pending)

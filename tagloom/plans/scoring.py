@@ -134,9 +134,13 @@ def predict_tags(
     media = crawl.with_delivery(responses).where(F.col("service") == crawl.MEDIA_SERVICE)
     newest = crawl.newest_deliveries(media)
     is_answered = F.col("status_code") == status.HTTP_OK
-    pooled = crawl.read_bodies(media, newest.where(is_answered), with_cell_means)
+    pooled = crawl.read_bodies(
+        media,
+        newest.where(is_answered),
+        lambda bodies: with_cell_means(bodies.withColumn("project", F.lit(project))),
+    )
     predictions = inference.predict_pooled(
-        newest.join(pooled, "delivery", "left").withColumn("project", F.lit(project)),
+        newest.join(pooled, "delivery", "left"),
         current_versions(spark, input_dir, output_dir),
         iteration_id,
     )

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import status
@@ -20,7 +20,7 @@ from tagloom.plans.inputs import file_names, stored_files
 from tagloom.sources import files, stored
 from tagloom.sources.storage import output_folder
 from tagloom.sources.tables import read_table
-from tagloom.tasks import spread
+from tagloom.tasks import side_by_side, spread
 
 WORD_MODEL = "word_spectra"
 
@@ -32,9 +32,10 @@ def _is_lesson(before: datetime) -> Column:
 
 
 def _learn(clips: DataFrame, output_dir: str) -> DataFrame:
-    lessons = stored.publish_by_status(speech.sound_lessons(clips), output_dir, "speech_lessons")
-    n_unused = lessons.where(F.col("status") != status.OK).count()
-    _log.info("%d clips in %s/rejected_speech_lessons taught nothing", n_unused, output_dir)
+    unused = Observation()
+    lessons = speech.sound_lessons(clips).observe(unused, F.count_if(F.col("status") != status.OK))
+    lessons = stored.publish_by_status(lessons, output_dir, "speech_lessons")
+    _log.info("%d clips taught nothing; see rejected_speech_lessons", *unused.get.values())
     return stored.publish(speech.learn_words(lessons), f"{output_dir}/{WORD_MODEL}")
 
 
@@ -112,11 +113,16 @@ def speech_to_intent(
     Results go to ``spoken_intents``, and unclear or broken clips to ``rejected_spoken_intents``.
     """
     output_dir = output_folder(spark, output_dir)
-    heard = _transcribe_files(spark, input_dir, output_dir, clip_dir, model_dir, before)
-    if model_dir is None:
-        model = train_intents(spark, input_dir, output_dir)
-    else:
-        model = stored.require_published(spark, f"{model_dir}/{INTENT_MODEL}")
+
+    def hear() -> DataFrame:
+        return _transcribe_files(spark, input_dir, output_dir, clip_dir, model_dir, before)
+
+    def load_or_train() -> DataFrame:
+        if model_dir is None:
+            return train_intents(spark, input_dir, output_dir)
+        return stored.require_published(spark, f"{model_dir}/{INTENT_MODEL}")
+
+    heard, model = side_by_side(spark, hear, load_or_train)
     interpreted = intents.interpret_transcripts(heard, model)
     return stored.publish_by_status(interpreted, output_dir, "spoken_intents")
 

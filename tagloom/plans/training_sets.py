@@ -5,9 +5,11 @@ registry, and ``training_set``, the distinct examples by tag id. Jobs that are g
 folder share both.
 """
 
+import functools
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.times import utc_month
@@ -16,9 +18,9 @@ from tagloom.operators.curation import EXAMPLE, HITS_PER_TAG, TAG
 from tagloom.operators.ranking import top_n
 from tagloom.operators.training_set import STORED_EXAMPLE
 from tagloom.sources import stored
-from tagloom.sources.storage import materialize, output_folder
+from tagloom.sources.storage import materialize, materialize_and_measure, output_folder
 from tagloom.sources.tables import read_table
-from tagloom.tasks import as_lookup
+from tagloom.tasks import as_lookup, side_by_side
 
 _log = logging.getLogger(__name__)
 
@@ -29,19 +31,20 @@ def _register(wanted: DataFrame, input_dir: str, output_dir: str) -> DataFrame:
 
 
 def _add_examples(
-    examples: DataFrame, wanted_tags: DataFrame, input_dir: str, output_dir: str | None
+    collect: Callable[[], DataFrame], wanted_tags: DataFrame, input_dir: str, output_dir: str | None
 ) -> DataFrame:
     """Store the examples that were never uploaded, and log the ``n_hits`` that went into them."""
-    output_dir = output_folder(examples.sparkSession, output_dir)
-    uploads = read_table(examples.sparkSession, input_dir, "training_images")
-    registry, counts = _register(wanted_tags, input_dir, output_dir), Observation()
+    spark = wanted_tags.sparkSession
+    output_dir = output_folder(spark, output_dir)
+    register = functools.partial(_register, wanted_tags, input_dir, output_dir)
+    examples, registry = side_by_side(spark, collect, register)
+    uploads = read_table(spark, input_dir, "training_images")
     marked = training_set.mark_new(examples, uploads, registry)
-    marked = marked.observe(counts, F.sum("n_hits").alias("n_hits")).drop("n_hits")
-    marked = materialize(marked, "examples")
-    _log.info("%d labelled rows before deduplication", counts.get["n_hits"] or 0)
+    marked, n_hits = materialize_and_measure(marked, "examples", F.sum("n_hits"))
+    _log.info("%d labelled rows before deduplication", n_hits or 0)
     new = marked.where("is_new")
     training_set.store_named_examples(new, registry, f"{output_dir}/training_set")
-    return marked
+    return marked.drop("n_hits")
 
 
 def _all_wanted_tags(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -57,8 +60,12 @@ def search_to_training_set(
     Returns every example found, with ``is_new`` false for those already in the upload log.
     """
     queries = read_table(spark, input_dir, "search_queries")
-    hits = curation.labelled_hits(queries, read_table(spark, input_dir, "image_index"), cap)
-    return _add_examples(curation.hits_to_examples(hits), queries, input_dir, output_dir)
+    catalog = read_table(spark, input_dir, "image_index")
+
+    def search() -> DataFrame:
+        return curation.hits_to_examples(curation.labelled_hits(queries, catalog, cap))
+
+    return _add_examples(search, queries, input_dir, output_dir)
 
 
 def listing_to_training_set(
@@ -70,8 +77,9 @@ def listing_to_training_set(
     ``is_new`` false for those already in the upload log.
     """
     listings = read_table(spark, input_dir, "listing_paths")
-    examples = crawl.listing_examples(listings, read_table(spark, input_dir, "http_responses"))
-    return _add_examples(examples, tags.listed_tags(listings), input_dir, output_dir)
+    responses = read_table(spark, input_dir, "http_responses")
+    scrape = functools.partial(crawl.listing_examples, listings, responses)
+    return _add_examples(scrape, tags.listed_tags(listings), input_dir, output_dir)
 
 
 def union_labelled(spark: SparkSession, input_dir: str) -> DataFrame:

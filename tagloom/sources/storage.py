@@ -7,7 +7,7 @@ from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # URI schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -122,3 +122,10 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     location = scratch_folder(spark, purpose)
     rows.write.partitionBy(*partition_by).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialize_and_measure(rows: DataFrame, purpose: str, *figures: Column) -> tuple:
+    """`materialize`, followed by some aggregates of the rows, which cost no further pass."""
+    seen = Observation()
+    named = (figure.alias(str(at)) for at, figure in enumerate(figures))
+    return materialize(rows.observe(seen, *named), purpose), *seen.get.values()

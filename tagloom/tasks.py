@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -72,6 +74,13 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return table if _few_input_bytes(table) <= _TINY_BYTES else storage.materialize(table, "lookup")
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of steps that do not depend on each other. Their jobs share the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def collect_at_most(rows: DataFrame, limit: int) -> list[Row] | None:
     """All rows if there are at most ``limit``, else None."""
     found = rows.take(limit + 1)
