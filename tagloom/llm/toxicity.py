@@ -36,21 +36,25 @@ _SPARSITY = 0.012
 
 
 class Features(NamedTuple):
-    """A sparse matrix with a row for each text."""
+    """A sparse matrix with a row for each text, which stands for so many ``copies``."""
 
-    n_rows: int
+    copies: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """The last weight is the bias."""
-        sums = np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
+        sums = np.bincount(self.rows, self.values * weights[self.columns], len(self.copies))
         return sums + weights[-1]
 
+    def mean(self, values: np.ndarray) -> float:
+        return np.average(values, weights=self.copies)
+
     def mean_gradient(self, slopes: np.ndarray, n_columns: int) -> np.ndarray:
+        slopes = slopes * self.copies / self.copies.sum()
         sums = np.bincount(self.columns, self.values * slopes[self.rows], n_columns)
-        return np.append(sums, slopes.sum()) / self.n_rows
+        return np.append(sums, slopes.sum())
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,8 @@ def _term_counts(texts: pa.Array, terms: pa.Array | None) -> tuple[Features, pa.
     cells, counts = np.unique(
         (words.owners[relevant] << 32 | columns)[columns >= 0], return_counts=True
     )
-    return Features(len(texts), cells >> 32, cells & 2**32 - 1, counts), terms, words.counts
+    once = np.ones(len(texts))
+    return Features(once, cells >> 32, cells & 2**32 - 1, counts), terms, words.counts
 
 
 def cue_features(texts: pa.Array, cues: pa.Array) -> Features:
@@ -98,13 +103,14 @@ def train_weights(
     weights = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
     momentum, energy = np.zeros((2, n_cues + 1))
     # A cue has to win back this much risk per unit of weight.
-    price = np.append(np.full(n_cues, _SPARSITY * prior / positives.n_rows**0.5), 0)
+    price = _SPARSITY * len(positives.copies) ** 0.5 * prior / positives.copies.sum()
+    price = np.append(np.full(n_cues, price), 0)
     for step in range(1, _STEPS + 1):
         on_positives = _sigmoid(positives.margins(weights))
         on_unlabelled = _sigmoid(unlabelled.margins(weights))
         toward_positives = positives.mean_gradient(on_positives * (1 - on_positives), n_cues)
         toward_unlabelled = unlabelled.mean_gradient(on_unlabelled * (1 - on_unlabelled), n_cues)
-        clean_risk = on_unlabelled.mean() - prior * on_positives.mean()
+        clean_risk = unlabelled.mean(on_unlabelled) - prior * positives.mean(on_positives)
         clean_gradient = toward_unlabelled - prior * toward_positives
         if clean_risk >= 0:
             gradient = clean_gradient - prior * toward_positives + price
@@ -153,17 +159,17 @@ def _find_cues(
 
 
 def _collect_features(docs: DataFrame, cues: pa.Array) -> Features:
-    def describe(hashes: pa.Array, texts: pa.Array):
+    def describe(hashes: pa.Array, copies: pa.Array, texts: pa.Array):
         found = cue_features(texts, cues)
         bounds = np.searchsorted(found.rows, np.arange(len(texts) + 1)).astype(np.int32)
-        return hashes, *(pa.ListArray.from_arrays(bounds, part) for part in found[2:])
+        return hashes, copies, *(pa.ListArray.from_arrays(bounds, part) for part in found[2:])
 
-    schema = "hash long, columns array<long>, values array<double>"
-    rows = batches.map_slices(docs.select(F.xxhash64("text"), "text"), describe, schema)
-    table = rows.toArrow().sort_by("hash")
+    distinct = docs.groupBy("text").count().select(F.xxhash64("text"), "count", "text")
+    schema = "hash long, copies long, columns array<long>, values array<double>"
+    table = batches.map_slices(distinct, describe, schema).toArrow().sort_by("hash")
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    parts = columns.value_parent_indices(), columns.flatten(), values.flatten()
-    return Features(len(table), *(part.to_numpy() for part in parts))
+    parts = table["copies"], columns.value_parent_indices(), columns.flatten(), values.flatten()
+    return Features(*(part.to_numpy() for part in parts))
 
 
 def _sample(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
@@ -189,7 +195,7 @@ def fit_toxicity(
     weights are fitted on at most ``max_positives`` and ``max_unlabelled`` texts, each reduced to
     its cues, of which there are at most ``max_cues``.
 
-    Copies of a positive count once. Null labels are ignored, null texts are empty, and rows
+    Copies count as often as they come. Null labels are ignored, null texts are empty, and rows
     without an id are in no sample. Without any positive the model scores all texts 0.
     """
     if prior is None:
@@ -198,8 +204,7 @@ def fit_toxicity(
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
     docs = docs.select("doc_id", "text")
-    positives = _sample(docs, labels.where("toxic = 1"), max_positives).distinct()
-    positives = materialize(positives, "positives")
+    positives = materialize(_sample(docs, labels.where("toxic = 1"), max_positives), "positives")
     if not (n_positives := positives.count()):
         return ToxicityModel(pa.array([], pa.string()), np.array([-np.inf]))
     cues = _find_cues(positives, docs, n_positives / docs.count(), prior, max_cues)

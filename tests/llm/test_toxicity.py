@@ -30,11 +30,20 @@ def test_unlabelled_toxic_texts_are_found(spark, model):
     assert all((score > 0.5) == (n % 5 == 0) for n, score in rows_of(scored, "doc_id", "score"))
 
 
+@pytest.mark.parametrize("copied", [100, 101])
+def test_a_third_of_all_rows_may_be_copies_of_a_toxic_or_a_clean_text(spark, copied):
+    rows = [*ROWS, *((5 * n + copied, dict(ROWS)[copied]) for n in range(200, 600))]
+    labels = labels_of(spark, [(n, int(n % 5 == 0)) for n, _ in rows if n % 3 == 0])
+    docs = docs_of(spark, rows)
+    scores = rows_of(score_toxicity(docs, fit_toxicity(docs, labels)), "doc_id", "score")
+    assert np.mean([(score >= 0.3) == (n % 5 == 0) for n, score in scores]) > 0.99
+
+
 def test_the_risk_on_clean_texts_is_kept_from_going_negative():
     # Each positive has a cue of its own, so all could be learnt by heart at no visible cost.
     each = np.arange(50)
-    positives = Features(50, each, each, np.ones(50))
-    unlabelled = Features(1_000, each, each, np.ones(50))
+    positives = Features(np.ones(50), each, each, np.ones(50))
+    unlabelled = Features(np.ones(1_000), each, each, np.ones(50))
     weights = train_weights(positives, unlabelled, 50, 0.3)
     on_positives, on_all = (1 / (1 + np.exp(-f.margins(weights))) for f in (positives, unlabelled))
     assert on_all.mean() - 0.3 * on_positives.mean() > -0.01
