@@ -234,6 +234,10 @@ def near_duplicate_groups(
     )
 
 
+def _row_key(doc_id: Column, text_hash: Column) -> list[Column]:
+    return [F.coalesce(doc_id.cast("string"), F.lit("")).alias("id"), text_hash.alias("text_hash")]
+
+
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -244,10 +248,8 @@ def drop_near_duplicates(
     """
     _, members = _grouped(docs, shingle_words, max_distance)
     firsts = members.groupBy("component").agg(F.min("first").alias("first"))
-    keepers = firsts.select(F.struct("first.doc_id", "first.text_hash").alias("key"))
-    key = F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(materialize(keepers, "keepers"), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    keepers = firsts.select(*_row_key(F.col("first.doc_id"), F.col("first.text_hash")))
+    keyed = docs.select(*_row_key(F.col("doc_id"), F.xxhash64("text")), F.struct("*").alias("row"))
+    # Unlike a semi join, an inner one leaves the rows partitioned for the next step.
+    kept = keyed.join(materialize(keepers, "keepers"), keepers.columns)
+    return kept.dropDuplicates(keepers.columns).select("row.*")
