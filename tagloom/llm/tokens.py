@@ -12,8 +12,10 @@ from tokenizers import Tokenizer
 
 from tagloom.llm import batches
 
-# About 200 MB of words and ids.
-_MAX_REMEMBERED = 1_300_000
+# About 60 MB of words and ids. Frequent words turn up early, so the first ones are worth keeping.
+_MAX_REMEMBERED = 400_000
+# After this many others, the texts may well have changed their language.
+_FORGET_AFTER = 20_000_000
 _MAX_WORD_BYTES = 40
 
 
@@ -63,6 +65,7 @@ class Encoder:
         self._ends_word = _table("".join(set(string.punctuation + "\n") - set(reserved)).encode())
         self._merge = self._tokenizer.model.tokenize
         self._remembered: dict[bytes, bytes] = {}
+        self._n_learnt = 0
 
     def _cuts(self, data: bytes) -> np.ndarray:
         """For each place between two bytes, whether no token can span it."""
@@ -87,9 +90,10 @@ class Encoder:
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         packed = array("i", ids).tobytes()
-        if len(self._remembered) >= _MAX_REMEMBERED:
+        self._n_learnt += 1
+        if self._n_learnt % _FORGET_AFTER == 0:
             self._remembered.clear()
-        if len(word) <= _MAX_WORD_BYTES:
+        if len(word) <= _MAX_WORD_BYTES and len(self._remembered) < _MAX_REMEMBERED:
             self._remembered[word] = packed
         return packed
 

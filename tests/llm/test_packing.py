@@ -64,7 +64,8 @@ def test_forgetting_words_changes_no_id(encoders, monkeypatch):
     encoder, texts = encoders[0], pa.array(["some words to forget, and some more"])
     before = encoder.encode(texts, 2)[0].tolist()
     monkeypatch.setattr(tokens, "_MAX_REMEMBERED", 2)
-    encoder.encode(pa.array(["quite different ones"]), 2)
+    monkeypatch.setattr(tokens, "_FORGET_AFTER", 3)
+    encoder.encode(pa.array(["quite", "different", "ones"]), 2)
     assert encoder.encode(texts, 2)[0].tolist() == before
 
 
