@@ -22,7 +22,7 @@ AUTOMATON_BYTES = 2 * 1024 * 1024
 _GAP = "\N{HORIZONTAL ELLIPSIS}".encode()
 _FOUND = """
     n_words long, n_hit long, hit_spans array<array<long>>, item_ids array<string>,
-    cut_text string"""
+    longest_match long, cut_text string"""
 
 Spans = list[list[int]]
 
@@ -60,11 +60,11 @@ class _Matcher:
         wanted = (owners[starts] >= 0) & (ends - starts >= self._narrowest)
         return zip(*(values[wanted].tolist() for values in (owners[starts], starts, ends)))
 
-    def find(self, words: Words) -> dict[int, tuple[Spans, set[str]]]:
-        """For each text with a hit: the word spans of occurring windows, and their items' ids."""
+    def find(self, words: Words) -> dict[int, tuple[Spans, set[str], int]]:
+        """For each text with a hit: its windows' spans and item ids, and its longest match."""
         automaton = self._automaton
         numbers = batches.places_in(words.values, self._vocabulary)
-        spans, windows = defaultdict(list), defaultdict(set)
+        spans, windows, longest = defaultdict(list), defaultdict(set), defaultdict(int)
         for text, start, end in self._runs(words, numbers):
             matches = automaton.longest_matches(numbers[start:end].data)
             for n_read, (state, matched) in enumerate(matches, start + 1 - int(words.bounds[text])):
@@ -72,10 +72,11 @@ class _Matcher:
                     for width, found in automaton.windows_ending(state, matched):
                         spans[text].append([n_read - width, n_read])
                         windows[text].add(found)
+                        longest[text] = max(longest[text], matched)
         hits = {}
         for text, found in windows.items():
             ids = {self._item_ids[item] for some in found for item in automaton.items_of(some)}
-            hits[text] = spans[text], ids - {None}
+            hits[text] = spans[text], ids - {None}, longest[text]
         return hits
 
 
@@ -90,17 +91,19 @@ def _without(text: str, spans: Spans) -> str:
 def _scan(rows: DataFrame, matcher: Broadcast) -> DataFrame:
     """Add the hits of one automaton to those that the rows have."""
 
-    def scan(texts: pa.Array, earlier_spans: pa.Array, earlier_ids: pa.Array):
+    def scan(texts: pa.Array, *earlier: pa.Array):
         words = batches.split_words(texts, NOT_PUNCTUATION)
-        spans, item_ids = earlier_spans.to_pylist(), earlier_ids.to_pylist()
-        for text, (more_spans, more_ids) in matcher.value.find(words).items():
+        spans, item_ids, longest = (column.to_pylist() for column in earlier)
+        for text, (more_spans, more_ids, matched) in matcher.value.find(words).items():
             spans[text] = _merged(spans[text] + more_spans)
             item_ids[text] = sorted(more_ids.union(item_ids[text]))
+            longest[text] = max(longest[text], matched)
         n_hit = [sum(end - start for start, end in own) for own in spans]
         rests = [_without(text.as_py(), own) if own else None for text, own in zip(texts, spans)]
-        return words.counts, n_hit, spans, item_ids, rests
+        return words.counts, n_hit, spans, item_ids, longest, rests
 
-    return batches.add_columns(rows, ["text", "hit_spans", "item_ids"], scan, _FOUND)
+    inputs = ["text", "hit_spans", "item_ids", "longest_match"]
+    return batches.add_columns(rows, inputs, scan, _FOUND)
 
 
 def find_contamination(
@@ -111,12 +114,13 @@ def find_contamination(
     item_coverage: float = 1.0,
     automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` and ``cut_text`` to each row.
+    """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids``, ``longest_match`` and ``cut_text``.
 
     Words are compared without ASCII punctuation and case. A match with an item (``item_id``,
     ``text``) is a hit once it has ``window_words`` words or covers ``item_coverage`` of the item.
     The spans are [first, past the last] in words, and the ids are distinct, sorted strings.
-    ``cut_text`` is the text with an ellipsis for each span, or null if there is none.
+    ``longest_match`` is the most words in a row, up to a hit, that one item has too. ``cut_text``
+    is the text with an ellipsis for each span. Without a hit, they are 0 and null.
 
     Documents stream through the items' suffix automaton and are never shuffled. Only about
     ``automaton_bytes`` of item text are held at once; a larger benchmark takes several passes,
@@ -135,6 +139,7 @@ def find_contamination(
         {
             "hit_spans": F.array().cast("array<array<long>>"),
             "item_ids": F.array().cast("array<string>"),
+            "longest_match": F.lit(0),
         }
     )
     for number in range(n_passes):

@@ -92,7 +92,7 @@ def test_odd_rows_and_odd_items(spark):
 def test_coverage_of_an_item_makes_a_shorter_match_a_hit(spark):
     docs = docs_of(spark, [(1, "so, which of these twelve small green"), (2, "which of these")])
     found = find_contamination(docs, benchmark_of(spark, [(1, ITEM)]), item_coverage=0.5)
-    assert rows_of(found, "doc_id", "hit_spans") == [(1, [[1, 7]]), (2, [])]
+    assert rows_of(found, "doc_id", "hit_spans", "longest_match") == [(1, [[1, 7]], 6), (2, [], 0)]
 
 
 def test_passages_are_cut_and_clean_documents_left_alone(spark):
