@@ -22,7 +22,8 @@ from tagloom.llm.warc_format import REVISIT, Chunk
 from tagloom.sources import storage
 from tagloom.tasks import Batches, map_batches, spread
 
-CHUNK_BYTES = 1024 * 1024
+# Spark reads a stored table 4,096 rows at a time, which at this size is 128 MB.
+CHUNK_BYTES = 32 * 1024
 ARCHIVE_BYTES = 128 * 1024 * 1024
 
 _CHUNKS = """
@@ -30,6 +31,7 @@ _CHUNKS = """
     refers_to string, http_header string, payload_bytes long, payload_digest string,
     chunk_number int, is_last boolean, digest string, data binary"""
 _ROW_BYTES = 512
+_BUFFER_BYTES = 1024 * 1024
 _HTTP_HEADER = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
@@ -143,7 +145,7 @@ def _write_archive(first: Chunk, following: Iterator[Chunk], uri: str, archive_b
     """Write records until the archive is full or they end, and count them."""
     system, path = storage.open_location(uri)
     n_records = 0
-    with system.open_output_stream(f"{path}.open", None, CHUNK_BYTES) as stream:
+    with system.open_output_stream(f"{path}.open", None, _BUFFER_BYTES) as stream:
         while first:
             warc_format.write_record(first, following, stream)
             n_records += 1
@@ -191,7 +193,7 @@ def read_archives(archives: DataFrame, *, chunk_bytes: int = CHUNK_BYTES) -> Dat
     def chunks_of(given: Batches) -> Iterator[Chunk]:
         for uri in (uri for batch in given for uri in batch[0].to_pylist()):
             system, path = storage.open_location(uri)
-            with io.BufferedReader(system.open_input_stream(path, None), CHUNK_BYTES) as stream:
+            with io.BufferedReader(system.open_input_stream(path, None), _BUFFER_BYTES) as stream:
                 is_gzipped = stream.peek(2)[:2] == b"\x1f\x8b"
                 plain = gzip.GzipFile(fileobj=stream) if is_gzipped else stream
                 yield from warc_format.read_records(plain, chunk_bytes)
