@@ -19,7 +19,7 @@ from tagloom.operators.clustering import learn_centres
 from tagloom.operators.ranking import sample_at_most, top_n
 from tagloom.session import ship_package
 from tagloom.sources.storage import materialize
-from tagloom.tasks import Batches, as_lookup, map_batches, tiles, to_matrix
+from tagloom.tasks import Batches, as_lookup, map_batches, parallelism, tiles, to_matrix
 
 # The most numbers that a task holds of either side.
 BLOCK_CAPACITY = 2_000_000
@@ -31,7 +31,20 @@ _TRIAL_PROBES = 1_000
 _PAIRS = "probe_id bigint, rank int, match_id bigint, half_square double, tie_group double"
 
 
-def _within_cells(probes: DataFrame, candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:
+def _block_counts(probes: DataFrame, candidates: DataFrame, tasks_per_cell: int) -> DataFrame:
+    """For each cell, into how many blocks its ``probes`` and its ``matches`` are dealt."""
+    numbers = probes.select("cell", F.size("vector").alias("probes"), F.lit(0).alias("matches"))
+    numbers = numbers.union(candidates.select("cell", F.lit(0), F.size("vector")))
+    matches = F.ceil(F.sum("matches") / BLOCK_CAPACITY)
+    to_fill_cores = F.least(F.try_divide(F.lit(tasks_per_cell), matches), F.sum("probes") / 10_000)
+    own = F.ceil(F.greatest(F.sum("probes") / BLOCK_CAPACITY, to_fill_cores))
+    counts = numbers.groupBy("cell").agg(own.alias("probes"), matches.alias("matches"))
+    return as_lookup(counts.where("probes > 0 AND matches > 0"))
+
+
+def _within_cells(
+    probes: DataFrame, candidates: DataFrame, k: int, skip_self: bool, tasks_per_cell: int = 1
+) -> DataFrame:
     """Each probe's ``k`` best matches among the candidates of all the cells that it is in."""
 
     def blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
@@ -41,6 +54,8 @@ def _within_cells(probes: DataFrame, candidates: DataFrame, k: int, skip_self: b
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             # Both sides come from ``sizes``; fresh aliases keep their columns apart.
             .select(*(F.col(name).alias(name) for name in (*sizes.columns, "id", "vector")))
+            # Blocks are small for the work that they take, so Spark would give a task too many.
+            .repartition(parallelism(rows.sparkSession), *sizes.columns)
             .groupBy(*sizes.columns)
         )
 
@@ -51,10 +66,7 @@ def _within_cells(probes: DataFrame, candidates: DataFrame, k: int, skip_self: b
         return pa.concat_tables(map(pa.table, best_matches(*asked, *known, k, skip_self)))
 
     ship_package(probes.sparkSession)
-    numbers = probes.select("cell", F.size("vector").alias("probes"), F.lit(0).alias("matches"))
-    numbers = numbers.union(candidates.select("cell", F.lit(0), F.size("vector")))
-    n_blocks = (F.ceil(F.sum(side) / BLOCK_CAPACITY).alias(side) for side in ("probes", "matches"))
-    sizes = as_lookup(numbers.groupBy("cell").agg(*n_blocks).where("probes > 0 AND matches > 0"))
+    sizes = _block_counts(probes, candidates, tasks_per_cell)
     meetings = blocks(probes, "probes", "matches").cogroup(blocks(candidates, "matches", "probes"))
     best = top_n(meetings.applyInArrow(search, _PAIRS), ["probe_id"], ["tie_group", "match_id"], k)
     return best.select("probe_id", "rank", "match_id", "half_square")
@@ -81,7 +93,8 @@ def nearest(
     ``half_square``, half the squared distance, which for unit vectors is one minus the cosine.
     Values equal to nine places rank by id. ``skip_self`` keeps a probe from matching its own id.
     """
-    return _within_cells(_points(probes), _possible_matches(candidates, k, skip_self), k, skip_self)
+    matches = _possible_matches(candidates, k, skip_self)
+    return _within_cells(_points(probes), matches, k, skip_self, parallelism(probes.sparkSession))
 
 
 def _in_nearest_cells(
