@@ -40,9 +40,14 @@ _ASIDE_WORDS = set(
     pager pagination popup promo related replies reply share sharing sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split()
 )
-_CONTENT_WORDS = set("article content entry main post story".split())
+_CONTENT_NAME = re.compile(
+    r"(?<!\S)(?:article|content|entry|main|post|story)(?:[-_]*(?:body|content|text))?(?!\S)",
+    re.IGNORECASE,
+)
 # Class names like "has-sidebar" describe a page rather than name a part of it.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:\w+-)?(?:category|has|is|no|tag|with)[-_]\S*")
+# The ids of headings are made of their words.
+_HEADING = re.compile("h[1-6]")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile("(?<=&#)0*([0-9]{1,8})[0-9]*")
@@ -65,7 +70,8 @@ def _enter(outer: _Place, tag: str, attributes: str) -> tuple[_Place, str]:
         return markup.attribute_of(attributes, name) if name in attributes.lower() else None
 
     classes, role = value("class") or "", value("role")
-    names = _DESCRIPTIVE_NAME.sub("", f"{classes} {value('id') or ''}")
+    own_id = "" if _HEADING.fullmatch(tag) else value("id") or ""
+    names = _DESCRIPTIVE_NAME.sub("", f"{classes} {own_id}")
     words = {word.lower() for word in _WORD.findall(names)}
     is_hidden = value("hidden") is not None or _NOT_SHOWN.search(value("style") or "")
     is_page_header = (tag == "header" or "header" in words) and outer.zone < Zone.MAIN
@@ -77,7 +83,7 @@ def _enter(outer: _Place, tag: str, attributes: str) -> tuple[_Place, str]:
         place = outer._replace(zone=Zone.ASIDE)
     elif "article" in (tag, role):
         place = _Place(Zone.ARTICLE)
-    elif words & _CONTENT_WORDS and tag in ("div", "section", "td"):
+    elif _CONTENT_NAME.search(names) and tag in ("div", "section", "td"):
         place = _Place(max(outer.zone, Zone.MAIN))
     else:
         place = _Place(
@@ -135,7 +141,7 @@ def split_blocks(page: str) -> list[Block]:
         else:
             tags.append(f"<{tag}>")
     content = max((block.zone for block in blocks), default=Zone.BODY)
-    return [
-        block._replace(zone=Zone.ASIDE) if 0 < block.zone < content and at not in titles else block
-        for at, block in enumerate(blocks)
-    ]
+    for at, block in enumerate(blocks):
+        if Zone.ASIDE < block.zone < content and at not in titles:
+            blocks[at] = block._replace(zone=Zone.ASIDE)
+    return blocks

@@ -24,6 +24,8 @@ MARKUP = {
     "parts of the frame": ("<header>a</header><nav>b</nav>c<aside>d</aside><footer>e", "c"),
     "class names": ("<div class='top-ad'>a</div><div id=cookieNotice>b</div><p class=bad>c", "c"),
     "a describing class": ("<div class='has-sidebar'><p>a</p><div class=sidebar>b", "a"),
+    "a describing wrapper": ("<div class='page-with-menu'>a", "a"),
+    "words of a heading's id": ("<h2 id=related-work>a</h2>b<div class=post-date>c", "a|b|c"),
     "comments": ("<article><p>a<div id=comments><article>b</article></div></article>", "a"),
     "outside the article": ("<h1>t</h1><p>a<article><header>b</header>c<footer>d", "t|b|c"),
     "forms": ("<main>a<form>b<input><label>c</label></form></main>", "a"),
