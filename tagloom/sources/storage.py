@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 # URI schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_known_shared: set[str] = set()
+
 
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, under the cluster's own settings."""
@@ -65,15 +67,29 @@ def open_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
+def check_shared(spark: SparkSession, folder: str) -> None:
+    """Raise unless what tasks write to a folder can be read back. Spark would just lose it."""
+    n_tasks = spark.sparkContext.defaultParallelism
+    with temporary_folder(spark, "probe", folder) as probe:
+        spark.range(0, n_tasks, 1, n_tasks).write.parquet(probe)
+        if spark.read.schema("id bigint").parquet(probe).count() != n_tasks:
+            raise RuntimeError(f"the executors do not share {folder}")
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    on_one_machine = context.master.partition("[")[0] == "local"
     if not shared:
-        if not context.master.startswith("local"):
+        if not on_one_machine:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tagloom-"))
         shared = context.getCheckpointDir()
-    return qualified(spark, f"{shared}/tagloom-{context.applicationId}-{context.startTime}")
+    root = qualified(spark, f"{shared}/tagloom-{context.applicationId}-{context.startTime}")
+    if root.startswith("file:") and not on_one_machine and root not in _known_shared:
+        check_shared(spark, root)
+        _known_shared.add(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
