@@ -42,11 +42,18 @@ def train_intents(
 
 
 def command_to_intent(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Train and save the intent model, then publish every command's top intent as ``intents``."""
+    """Train the intent model, or load it, and publish every command's top intent as ``intents``."""
     output_dir = output_folder(spark, output_dir)
-    model = train_intents(spark, input_dir, output_dir)
+    if model_dir is None:
+        model = train_intents(spark, input_dir, output_dir)
+    else:
+        model = stored.require_published(spark, f"{model_dir}/{INTENT_MODEL}")
     commands = _commands(spark, input_dir).select("utterance_id", "text")
     return stored.publish(intents.with_top_intent(commands, model), f"{output_dir}/intents")
 

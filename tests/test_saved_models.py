@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tagloom.plans import saved_models, spoken_commands
+from tagloom.plans import commands, saved_models, spoken_commands
 from tagloom.sources import stored
 from tests import media
 from tests.media import spoken, wav
@@ -87,6 +87,12 @@ def test_a_bare_folder_is_heard_with_saved_models(spark, mixed_folder, model_dir
     assert (understood, heard.count()) == ([("more/.clip.png", "Off")], 4)
 
 
+def test_typed_commands_are_scored_with_the_saved_model(spark, tables, model_dir):
+    tables.add("utterances", "utterance_id text intent", (1, "on", "Other"))
+    found = commands.command_to_intent(spark, tables.dir, model_dir=model_dir)
+    assert_same_rows(rows_of(found), [(1, "On", 2 / 3)])
+
+
 def test_missing_models_are_an_error(spark, tables):
     with pytest.raises(FileNotFoundError, match="word_spectra"):
         saved_models.interpret_with_saved_models(spark, tables.dir, model_dir=tables.dir)
