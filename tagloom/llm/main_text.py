@@ -27,11 +27,11 @@ from tagloom.llm.page_blocks import Zone, split_blocks
 from tagloom.llm.suffix_array import shared_runs
 from tagloom.sources.storage import materialize
 
-SHARD_BYTES = 2 * 1024 * 1024
+SHARD_BYTES = 512 * 1024
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 # In a shard of very few pages, nearly every run would be proposed.
-_MIN_SHARD_PAGES = 16
+_MIN_SHARD_PAGES = 64
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _RUNS = "host string, n_shards long, host_pages long, run long"
 

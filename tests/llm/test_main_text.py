@@ -83,9 +83,9 @@ def test_time_stays_linear_on_hostile_pages(piece):
 def test_repetition_shows_the_template_in_one_shard_or_many(spark, shard_bytes):
     # A third of the host's pages are copies of one article, and every tenth quotes a saying.
     saying = "</div><div>A stitch in time saves nine as they say"
-    articles = [prose(n if n % 3 else 0, 20) + saying * (n % 10 == 1) for n in range(120)]
+    articles = [prose(n if n % 3 else 0, 20) + saying * (n % 10 == 1) for n in range(400)]
     rows = [(n, f"HTTP://A.example:80/{n}", unmarked_page(a, n)) for n, a in enumerate(articles)]
-    rows.append((120, "https://b.example/", "<div>All our news and weather</div>"))
+    rows.append((400, "https://b.example/", "<div>All our news and weather</div>"))
     texts = extract_main_text(pages_of(spark, rows), shard_bytes=shard_bytes)
     expected = [*(a.replace("</div><div>", "\n") for a in articles), "All our news and weather"]
     assert rows_of(texts, "page_id", "text") == list(enumerate(expected))
