@@ -4,7 +4,7 @@ Each stage takes the documents that the one before it kept. All but the last ret
 columns that they came with, whatever those are named.
 
 Null and empty texts go in the first stage, and repeated rows in the second. Given such rows, the
-later stages leave them as they are, and packing makes each text without words a lone end token.
+later stages leave them as they are, and packing makes a null or empty text a lone end token.
 Nulls in other columns change nothing, but languages are learnt only from rows that name one.
 Texts of any length are processed whole, and an empty table stays empty.
 
