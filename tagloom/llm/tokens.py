@@ -1,5 +1,6 @@
 """Token ids of texts, encoding each distinct word only once."""
 
+import codecs
 import functools
 import json
 import re
@@ -12,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tagloom.llm import batches
 
-# About 60 MB of words and ids. Frequent words turn up early, so the first ones are worth keeping.
-_MAX_REMEMBERED = 400_000
+# About 120 MB of words and ids. Frequent words turn up early, so the first ones are kept.
+_MAX_REMEMBERED = 800_000
 # After this many others, the texts may well have changed their language.
 _FORGET_AFTER = 20_000_000
 _MAX_WORD_BYTES = 40
@@ -31,8 +32,8 @@ _BEGINS_WORD = _table(_LETTERS + bytes(range(0xC3, 0xE1)) + bytes(range(0xE4, 0x
 # Latin, Greek or Cyrillic letters, which the byte-level pattern never splits.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
 # Byte-level vocabularies spell the bytes that print as nothing with the characters from 256 on.
-_UNPRINTED = (byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable())
-_SPELLING = {byte: 256 + number for number, byte in enumerate(_UNPRINTED)}
+_UNPRINTED = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _UNPRINTED.index(n) if n in _UNPRINTED else n) for n in range(256))
 
 
 def _splits_before_spaces(settings: dict) -> bool:
@@ -86,7 +87,8 @@ class Encoder:
         """The packed ids of a word. A plain one can skip the tokenizer's slow splitting."""
         text = word.decode()
         if self._cuts_known and _PLAIN_WORD.fullmatch(text):
-            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_SPELLING))]
+            spelled, _ = codecs.charmap_decode(word, "strict", _SPELLING)
+            ids = [token.id for token in self._merge(spelled)]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         packed = array("i", ids).tobytes()
