@@ -1,6 +1,7 @@
 """Working on the texts of a task a few megabytes at a time, without a Python object per word."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from tagloom.sources.storage import scratch_folder, temporary_folder
 from tagloom.tasks import Batches, map_batches, spread
 
 SLICE_BYTES = 2 * 1024 * 1024
@@ -23,6 +25,8 @@ TALLY_BYTES = 4 * SLICE_BYTES
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 NOT_PUNCTUATION = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
 
@@ -92,6 +96,25 @@ def add_columns(
     return map_slices(given, extend, numbered, wanted[0]).toDF(*(field.name for field in fields))
 
 
+def store(rows: DataFrame, purpose: str, until: ExitStack | None = None) -> DataFrame:
+    """Compute rows into a new scratch table, and have Spark free their shuffles at once.
+
+    With ``until``, the table is removed when that stack closes.
+    """
+    spark = rows.sparkSession
+    if until is None:
+        location = scratch_folder(spark, purpose)
+    else:
+        location = until.enter_context(temporary_folder(spark, purpose))
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(location)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def wrap(docs: DataFrame) -> DataFrame:
     """``text``, and all other columns out of the way of any name in a struct ``others``."""
     others = F.struct("*").withField("text", F.lit(""))

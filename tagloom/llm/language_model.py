@@ -1,171 +1,186 @@
 """Scoring texts by a probabilistic suffix tree of the words of a corpus.
 
-The root of the tree is the whole vocabulary, a table that grows with the corpus and stays in Spark.
-Below it are only runs of words that make up ``min_share`` of all tokens. There cannot be more than
-1 / ``min_share`` of them per length, so that part is sent to the tasks. Frequent words, which would
-be the hot keys of a join, are scored there; only rare ones are joined with the vocabulary.
+The root of the tree is the whole vocabulary, and below it are all runs of words that occur
+``min_count`` times. Both grow with the corpus and stay in Spark. Only frequent words are sent to
+the tasks; rare words and all runs are looked up in their tables.
 """
 
-import math
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm import batches
-from tagloom.llm.batches import TALLY_BYTES, Words
-from tagloom.llm.suffix_tree import BOUNDARY, Stream, SuffixTree, number_runs, walk
-from tagloom.sources.storage import materialize
+from tagloom.llm import batches, runs
+from tagloom.llm.batches import TALLY_BYTES
+from tagloom.llm.suffix_tree import BOUNDARY, SuffixTree, grow_tree
 
 MAX_CONTEXT = 4
-MIN_SHARE = 4e-6
 MIN_COUNT = 4
 SMOOTHING = 0.1
 
 # No word has white space, so this stands for the end of a text.
 _END = " "
-# Words down to this share of all tokens, so at most two million, are counted in the tasks.
+# Words down to this share of all tokens, so at most two million, are numbered in the tasks.
+# The others are joined, with equal results.
 _COMMON_SHARE = 5e-7
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """``common`` tokens with their counts, the ``rare`` ones as a table, and the contexts."""
+class Vocabulary:
+    """``common`` tokens, which are numbered by their place, and the ``rare`` ones as a table.
+
+    Both have the ``token``, its count ``n`` and its ``log_escape`` as a context. The number of a
+    rare token is its ``node``, or -1 if it is too rare to be in any run.
+    """
 
     n_tokens: int
     n_distinct: int
-    common: pa.Array
-    common_counts: np.ndarray
+    common: pa.Table
     rare: DataFrame
-    tree: SuffixTree
 
 
-def _root_probabilities(counts: np.ndarray, n_tokens: int, n_distinct: int) -> np.ndarray:
-    return (counts + SMOOTHING) / (n_tokens + SMOOTHING * (n_distinct + 1))
+@dataclass(frozen=True)
+class LanguageModel:
+    """The tokens of a corpus, and the contexts in which they occur."""
 
+    vocabulary: Vocabulary
+    tree: SuffixTree
 
-def _stream(words: Words, numbers: np.ndarray) -> Stream:
-    n_texts = len(words.counts)
-    tokens = np.full(len(numbers) + 2 * n_texts, BOUNDARY)
-    tokens[np.arange(len(numbers)) + 2 * words.owners + 1] = numbers
-    is_start = np.zeros(len(tokens), bool)
-    is_start[words.bounds[:-1] + 2 * np.arange(n_texts)] = True
-    return Stream(tokens, is_start)
+    @property
+    def n_tokens(self) -> int:
+        return self.vocabulary.n_tokens
 
 
-def _read(texts: pa.Array, known: pa.Array) -> Stream:
-    words = batches.split_words(texts)
-    return _stream(words, batches.places_in(words.values, known))
+def _root_probabilities(counts: np.ndarray | Column, n_tokens: int, n_distinct: int):
+    return (counts + SMOOTHING) / (n_tokens + SMOOTHING * (n_distinct + 1))
 
 
-def _vocabulary(texts: DataFrame) -> DataFrame:
+def _vocabulary(texts: DataFrame, min_count: int) -> Vocabulary:
     def count(some: pa.Array):
         tokens, counts = batches.split_words(some).values.value_counts().flatten()
         return pa.concat_arrays([tokens, pa.array([_END])]), np.append(counts, len(some))
 
     counts = batches.map_slices(texts, count, "token string, n long", slice_bytes=TALLY_BYTES)
-    return materialize(counts.groupBy("token").agg(F.sum("n").alias("n")), "vocabulary")
+    counts = counts.groupBy("token").agg(F.sum("n").alias("n"))
+    counts = batches.store(counts.withColumn("row", F.monotonically_increasing_id()), "vocabulary")
+    n_tokens, n_distinct, n_texts = counts.agg(
+        F.sum("n"), F.count("*"), F.sum(F.when(F.col("token") == _END, F.col("n")))
+    ).first()
+    n_tokens = n_tokens or 0
+    words = counts.where(F.col("token") != _END)
+    is_common = F.col("n") >= max(min_count, _COMMON_SHARE * n_tokens)
+    table = words.where(is_common).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+    common = {
+        "token": pa.concat_arrays([pa.array([_END]), *table["token"].chunks]),
+        "n": np.append(n_texts or 0, table["n"].to_numpy()),
+        "log_escape": np.zeros(len(table) + 1),
+    }
+    node = F.when(F.col("n") >= min_count, F.col("row") + len(table) + 1).otherwise(-1)
+    rare = words.where(~is_common).select(
+        "token", "n", node.alias("node"), F.lit(0.0).alias("log_escape")
+    )
+    return Vocabulary(n_tokens, n_distinct, pa.table(common), rare)
 
 
-def _candidate_runs(
-    texts: DataFrame, frequent: Broadcast, depth: int, min_count: int, n_tokens: int
-) -> list[np.ndarray]:
-    """A matrix of runs for each length, among which are all that occur ``min_count`` times.
+def _root(vocabulary: Vocabulary) -> DataFrame:
+    common = pa.table({"node": np.arange(len(vocabulary.common)), "n": vocabulary.common["n"]})
+    rare = vocabulary.rare.where("node >= 0").select("node", "n")
+    probability = _root_probabilities(F.col("n"), vocabulary.n_tokens, vocabulary.n_distinct)
+    tokens = rare.unionByName(rare.sparkSession.createDataFrame(common))
+    return tokens.withColumn("probability", probability)
 
-    Each slice reports by how much a run exceeds half the count that would be its part. Those
-    excesses add up to half of ``min_count`` for every frequent run, and for few others. Most runs
-    occur once or twice in a slice, and are thus never shuffled.
-    """
 
-    def excesses(some: pa.Array):
-        stream = _read(some, frequent.value)
-        floor = min_count * (len(stream.tokens) - len(some)) // (2 * n_tokens)
-
-        def number(_, keys: np.ndarray) -> np.ndarray:
-            distinct, counts = np.unique(keys, return_counts=True)
-            return batches.places_in(keys, distinct[counts > floor])
-
-        runs, counts = [], []
-        for length, nodes in enumerate(walk(stream, depth, number), 1):
-            at = np.flatnonzero(nodes >= 0) if length > 1 else np.arange(0)
-            counts.append(np.bincount(nodes[at]) - floor)
-            ends = np.empty(len(counts[-1]), np.int64)
-            ends[nodes[at]] = at
-            tokens = stream.tokens[ends[:, None] + np.arange(1 - length, 1)].astype(np.int32)
-            offsets = np.arange(len(ends) + 1, dtype=np.int32) * length
-            runs.append(pa.ListArray.from_arrays(offsets, tokens.ravel()))
-        return pa.concat_arrays(runs), np.concatenate(counts)
-
-    found = batches.map_slices(texts, excesses, "run array<int>, n long", slice_bytes=TALLY_BYTES)
-    found = found.groupBy("run").agg(F.sum("n").alias("n")).where(2 * F.col("n") >= min_count)
-    runs = found.select("run").toArrow()["run"].combine_chunks()
-    by_length = {n: runs.filter(pc.equal(runs.value_lengths(), n)) for n in range(2, depth + 2)}
-    matrices = (own.flatten().to_numpy().reshape(-1, n) for n, own in by_length.items())
-    return [matrix[np.lexsort(matrix.T)].astype(np.int64) for matrix in matrices]
-
-
-def _exact_counts(texts: DataFrame, frequent: Broadcast, runs: list[np.ndarray]):
-    known = texts.sparkSession.sparkContext.broadcast(number_runs(runs)[0])
-    firsts = np.cumsum([0, *map(len, runs)])
+def _with_escapes(vocabulary: Vocabulary, contexts: DataFrame) -> Vocabulary:
+    escapes = np.zeros(len(vocabulary.common))
+    found = contexts.where(F.col("node") < len(escapes)).toArrow()
+    escapes[found["node"].to_numpy()] = found["log_escape"].to_numpy()
+    common = vocabulary.common.drop_columns("log_escape").append_column("log_escape", [escapes])
+    rare = vocabulary.rare
+    numbered = rare.where("node >= 0").drop("log_escape").join(contexts, "node", "left")
+    rare = rare.where("node < 0").unionByName(numbered.fillna({"log_escape": 0.0}))
+    return replace(vocabulary, common=common, rare=rare)
 
-    def count(some: pa.Array):
-        def number(level: int, keys: np.ndarray) -> np.ndarray:
-            return batches.places_in(keys, known.value[level - 1])
 
-        _, *levels = walk(_read(some, frequent.value), len(known.value), number)
-        found = [first + nodes[nodes >= 0] for first, nodes in zip(firsts, levels)]
-        counts = np.bincount(np.concatenate(found))
-        return np.flatnonzero(counts), counts[counts > 0]
+def _blocks(docs: DataFrame, vocabulary: Vocabulary, scratch: ExitStack) -> DataFrame:
+    """The texts as blocks of token numbers, scored by the root and by one-token escapes."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.common)
+    sizes = vocabulary.n_tokens, vocabulary.n_distinct
 
-    counts = batches.map_slices(texts, count, "node long, n long", slice_bytes=TALLY_BYTES)
-    table = counts.groupBy("node").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(firsts[-1], np.int64)
-    totals[table["node"].to_numpy()] = table["n"].to_numpy()
-    return np.split(totals, firsts[1:-1])
+    def number_common(doc_ids: pa.Array, texts: pa.Array):
+        words = batches.split_words(texts)
+        numbers = batches.places_in(words.values, shared.value["token"].combine_chunks())
+        others = np.flatnonzero(numbers < 0)
+        places, uncommon = batches.number_distinct(words.values.take(others))
+        numbers[others] = len(shared.value) + places
+        tokens = np.full(len(numbers) + 2 * len(texts), BOUNDARY)
+        tokens[np.arange(len(numbers)) + 2 * words.owners + 1] = numbers
+        lists = uncommon, doc_ids, pa.array(words.counts + 1)
+        lists = (pa.ListArray.from_arrays([0, len(own)], own) for own in lists)
+        return [runs.pack(tokens)], *lists, [[]], [[]], [[]]
+
+    def number_rare(block: pa.Table, found: pa.Table) -> dict:
+        common, tokens = shared.value, runs.unpack(block["nodes"][0])
+        size = max(len(common), tokens.max() + 1)
+        nodes, counts, escapes = np.full(size, -1), np.zeros(size), np.zeros(size)
+        at = np.append(np.arange(len(common)), len(common) + found["place"].to_numpy())
+        nodes[at] = np.append(np.arange(len(common)), found["node"].to_numpy())
+        counts[at] = np.append(common["n"].to_numpy(), found["n"].to_numpy())
+        escapes[at] = np.append(common["log_escape"].to_numpy(), found["log_escape"].to_numpy())
+        starts = runs.text_starts(block["n_tokens"][0].values.to_numpy())
+
+        # A text's two boundaries count once: its start as a context, and its end as a token.
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values[tokens], starts) - values[BOUNDARY]
+
+        base = per_text(np.log10(_root_probabilities(counts, *sizes)))
+        return {
+            "nodes": runs.pack(nodes[tokens]),
+            "n_known": per_text((counts > 0).astype(np.int64)),
+            "base_score": base,
+            "score": base + per_text(escapes),
+        }
+
+    blocks = batches.map_slices(
+        docs,
+        number_common,
+        "nodes binary, uncommon array<string>, doc_id array<long>, n_tokens array<long>, "
+        "n_known array<long>, base_score array<double>, score array<double>",
+        slice_bytes=TALLY_BYTES,
+    )
+    blocks = blocks.select(F.monotonically_increasing_id().alias("block"), "*")
+    with ExitStack() as briefly:
+        # Storing the blocks fixes their numbers.
+        blocks = batches.store(blocks, "words", briefly)
+        wanted = blocks.selectExpr("block as block", "posexplode(uncommon) as (place, token)")
+        found = wanted.join(vocabulary.rare, "token").drop("token")
+        blocks = runs.update_blocks(blocks.drop("uncommon"), found, number_rare)
+        return batches.store(blocks, "blocks", scratch)
 
 
 def fit_language_model(
-    docs: DataFrame,
-    *,
-    max_context: int = MAX_CONTEXT,
-    min_share: float = MIN_SHARE,
-    min_count: int = MIN_COUNT,
+    docs: DataFrame, *, max_context: int = MAX_CONTEXT, min_count: int = MIN_COUNT
 ) -> LanguageModel:
     """Count the tokens of every whole ``text``: its words with A to Z in lower case, then an end.
 
     A context has up to ``max_context`` tokens, of which the start of the text can be the first.
-    It lists a token after it if the two occur ``min_count`` times and make up ``min_share`` of the
-    corpus. All counts are exact, whatever the partitioning.
+    It lists a token after it if the two occur ``min_count`` times, however large the corpus is.
+    All counts are exact, whatever the partitioning.
 
     A null text is empty, and repeated rows count as often as they come. A model of an empty table
     knows no token, and gives the unknown one probability 1.
     """
-    if max_context < 1 or min_count < 1 or min_share < _COMMON_SHARE:
-        raise ValueError(f"max_context and min_count start at 1, and min_share at {_COMMON_SHARE}")
-    texts = docs.select("text")
-    vocabulary = _vocabulary(texts)
-    n_tokens, n_distinct, n_texts = vocabulary.agg(
-        F.sum("n"), F.count("*"), F.sum(F.when(F.col("token") == _END, F.col("n")))
-    ).first()
-    n_tokens = n_tokens or 0
-    words = vocabulary.where(F.col("token") != _END)
-    is_common = F.col("n") >= max(min_count, _COMMON_SHARE * n_tokens)
-    table = words.where(is_common).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-    common = pa.concat_arrays([pa.array([_END]), *table["token"].chunks])
-    counts = np.append(n_texts or 0, table["n"].to_numpy())
-
-    min_count = max(min_count, math.ceil(min_share * n_tokens))
-    frequent = pa.concat_arrays([common[: 1 + np.count_nonzero(counts[1:] >= min_count)]])
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent)
-    runs = _candidate_runs(texts, frequent, max_context, min_count, n_tokens)
-    root = _root_probabilities(counts, n_tokens, n_distinct)
-    run_counts = _exact_counts(texts, frequent, runs)
-    tree = SuffixTree(root, runs, [counts, *run_counts], min_count, n_tokens)
-    return LanguageModel(n_tokens, n_distinct, common, counts, words.where(~is_common), tree)
+    if max_context < 1 or min_count < 1:
+        raise ValueError("max_context and min_count start at 1")
+    vocabulary = _vocabulary(docs.select("text"), min_count)
+    texts = docs.select(F.lit(None).cast("long").alias("doc_id"), "text")
+    with ExitStack() as scratch:
+        blocks = _blocks(texts, vocabulary, scratch)
+        root = batches.store(_root(vocabulary), "root", scratch)
+        tree = grow_tree(blocks, root, max_context, min_count, vocabulary.n_tokens, scratch)
+    return LanguageModel(_with_escapes(vocabulary, tree.contexts[0]), tree)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -177,52 +192,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text is empty and has the end as its one token. Repeated rows and rows without id are
     each scored, an empty table gives no rows, and other columns are ignored.
     """
-    # The last entry is that of tokens without a number, which count as unknown at first.
-    counts = np.append(model.common_counts, 0)
-    log_root = np.log10(_root_probabilities(counts, model.n_tokens, model.n_distinct))
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.common, counts > 0, log_root, model.tree)
-    )
-
-    def score(doc_ids: pa.Array, texts: pa.Array):
-        common, is_known, log_root, tree = shared.value
-        words = batches.split_words(texts)
-        numbers = batches.places_in(words.values, common)
-        stream = _stream(words, numbers)
-        at_root = log_root[stream.tokens]
-        sums = (
-            np.add.reduceat(np.where(stream.is_start, 0, values), np.flatnonzero(stream.is_start))
-            for values in (is_known[stream.tokens], at_root, tree.refine(stream, at_root))
-        )
-        others = np.flatnonzero(numbers < 0)
-        bounds = np.searchsorted(others, words.bounds).astype(np.int32)
-        uncommon = pa.ListArray.from_arrays(bounds, words.values.take(others))
-        return doc_ids, words.counts + 1, *sums, uncommon
-
-    scored = batches.map_slices(
-        docs.select(F.col("doc_id").cast("long"), "text"),
-        score,
-        "doc_id long, n_tokens long, n_known long, base_score double, score double, "
-        "uncommon array<string>",
-        slice_bytes=TALLY_BYTES,
-    )
-    # Storing the rows fixes their numbers, which then tell repeated rows apart.
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    # No context lists a rare word, so its count raises its probability alike in all of them.
-    gains = (
-        scored.select("row", F.explode("uncommon").alias("token"))
-        .join(model.rare, "token")
-        .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain"))
-    )
-    return (
-        scored.join(gains, "row", "left")
-        .fillna({"found": 0, "gain": 0.0})
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.col("found")).alias("n_known"),
-            (F.col("base_score") + F.col("gain")).alias("base_score"),
-            (F.col("score") + F.col("gain")).alias("score"),
-        )
-    )
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    with ExitStack() as scratch:
+        blocks = _blocks(docs, model.vocabulary, scratch)
+        (n_tokens,) = blocks.select(F.explode("n_tokens").alias("n")).agg(F.sum("n")).first()
+        n_buckets = runs.count_buckets(max(n_tokens or 0, model.n_tokens))
+        blocks = model.tree.refine(blocks, n_buckets, scratch)
+        columns = F.arrays_zip("doc_id", "n_tokens", "n_known", "base_score", "score")
+        return batches.store(blocks.select(F.inline(columns)), "scores")

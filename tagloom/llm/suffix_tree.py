@@ -1,129 +1,109 @@
-"""A probabilistic suffix tree over numbered tokens, held as one set of arrays per depth.
+"""A probabilistic suffix tree over numbered tokens, held as two Spark tables per depth.
 
 A node is a run of tokens. As a context, its parent is the run without its oldest token. A context
 is retained if what follows it diverges from what its parent predicts by more than its extra
 parameters cost under the Bayesian information criterion. Other contexts predict as their parent.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple
 
-import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tagloom.llm.batches import places_in
+from tagloom.llm.batches import store
+from tagloom.llm.runs import count_buckets, count_longer, lengthen, look_up_longer
 
 # The number of the token that ends a text. It also stands before the first, as its context.
 BOUNDARY = 0
 DISCOUNT = 0.75
 
 
-class Stream(NamedTuple):
-    """Texts as token numbers, each between two boundaries. A token without number is -1."""
-
-    tokens: np.ndarray
-    is_start: np.ndarray
-
-
-def run_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return contexts << 32 | tokens
-
-
-def walk(
-    stream: Stream, depth: int, number: Callable[[int, np.ndarray], np.ndarray]
-) -> Iterator[np.ndarray]:
-    """For contexts of 0 to ``depth`` tokens: the node of the run that ends at each token, or -1.
-
-    ``number`` gives the nodes for `run_keys` at a depth. It is only asked about a run if both its
-    shorter parts are nodes.
-    """
-    nodes = stream.tokens
-    yield nodes
-    for level in range(1, depth + 1):
-        at = np.flatnonzero((nodes[:-1] >= 0) & (nodes[1:] >= 0) & ~stream.is_start[1:]) + 1
-        keys = run_keys(nodes[at - 1], stream.tokens[at])
-        nodes = np.full(len(nodes), -1)
-        nodes[at] = number(level, keys)
-        yield nodes
-
-
-def number_runs(runs: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The keys and the parents of runs, given as a matrix of tokens for each length from 2 on."""
-    keys, parents = [], []
-
-    def find(some: np.ndarray) -> np.ndarray:
-        nodes = some[:, 0]
-        for known, tokens in zip(keys, some.T[1:]):
-            nodes = places_in(run_keys(nodes, tokens), known)
-        return nodes
-
-    for own in runs:
-        parents.append(find(own[:, 1:]))
-        keys.append(run_keys(find(own[:, :-1]), own[:, -1]))
-    return keys, parents
-
-
 @dataclass(frozen=True)
-class _Level:
-    """The contexts of one length, and the probabilities of the tokens listed after them."""
-
-    retained: np.ndarray
-    log_escape: np.ndarray
-    keys: np.ndarray
-    is_listed: np.ndarray
-    log_probability: np.ndarray
-
-
 class SuffixTree:
     """Next-token distributions for contexts of varying length.
 
     A context lists the tokens that follow it at least ``min_count`` times, with their counts less
     a discount. The rest of its mass goes to all other tokens in the proportions of its parent.
+
+    So each of the retained ``contexts`` adds its ``log_escape`` to the log10 probability of any
+    token after it, and each of the listed ``runs`` adds its ``gain`` to that of its last token.
     """
 
-    def __init__(
-        self,
-        root: np.ndarray,
-        runs: list[np.ndarray],
-        counts: list[np.ndarray],
-        min_count: int,
-        n_tokens: int,
-    ):
-        """``root`` has the probability of each token, and ``counts`` begins with their counts."""
-        self._levels = []
-        predicted = root
-        for (keys, parents), (totals, own) in zip(zip(*number_runs(runs)), pairwise(counts)):
-            is_listed = own >= min_count
-            contexts = keys[is_listed] >> 32
-            listed = (own[is_listed] - DISCOUNT) / totals[contexts]
-            predicted = predicted[parents]
-            inherited = predicted[is_listed]
-            rest = 1 - np.bincount(contexts, listed, len(totals))
-            escape = rest / (1 - np.bincount(contexts, inherited, len(totals)))
-            gains = np.bincount(contexts, listed * np.log(listed / inherited), len(totals))
-            divergence = gains + rest * np.log(escape)
-            penalty = np.bincount(contexts, minlength=len(totals)) * np.log(n_tokens or 1) / 2
-            retained = totals * divergence > penalty
-            predicted[is_listed] = np.where(retained[contexts], listed, inherited)
-            level = _Level(retained, np.log10(escape), keys, is_listed, np.log10(predicted))
-            self._levels.append(level)
+    contexts: list[DataFrame]
+    runs: list[DataFrame]
 
     @property
     def n_contexts(self) -> list[int]:
         """How many contexts of each length are retained."""
-        return [int(level.retained.sum()) for level in self._levels]
-
-    def refine(self, stream: Stream, at_root: np.ndarray) -> np.ndarray:
-        """Each token's log10 probability in the state of its longest retained context."""
-        scores = at_root.copy()
-        levels = self._levels
-        nodes = walk(stream, len(levels), lambda at, keys: places_in(keys, levels[at - 1].keys))
-        for level, (contexts, runs) in zip(levels, pairwise(nodes)):
-            at = np.flatnonzero((contexts[:-1] >= 0) & ~stream.is_start[1:]) + 1
-            at = at[level.retained[contexts[at - 1]]]
-            scores[at] += level.log_escape[contexts[at - 1]]
-            at = at[runs[at] >= 0]
-            at = at[level.is_listed[runs[at]]]
-            scores[at] = level.log_probability[runs[at]]
-        return scores
+        return [level.count() for level in self.contexts]
+
+    def refine(self, blocks: DataFrame, n_buckets: int, scratch: ExitStack) -> DataFrame:
+        """Add to the scores in blocks of tokens what all their runs of two or more contribute."""
+        for length, runs in enumerate(self.runs, 1):
+            weight = F.col("gain")
+            if length < len(self.contexts):
+                runs = runs.join(self.contexts[length], "node", "left")
+                weight += F.coalesce("log_escape", F.lit(0.0))
+            answers = look_up_longer(blocks, runs.withColumn("weight", weight), n_buckets)
+            blocks = store(lengthen(blocks, answers, n_buckets), "blocks", scratch)
+        return blocks
+
+
+def _test_contexts(
+    runs: DataFrame, shorter: DataFrame, n_tokens: int
+) -> tuple[DataFrame, DataFrame]:
+    """The contexts retained among the ``shorter`` runs, and the runs with their probabilities."""
+    parents = shorter.selectExpr("node as parent", "probability as inherited")
+    runs = runs.join(parents, "parent")
+    own, total = F.col("n") - DISCOUNT, F.col("total")
+    sums = runs.groupBy(F.col("context").alias("node")).agg(
+        F.count("*").alias("n_listed"),
+        F.sum(own).alias("listed"),
+        F.sum("inherited").alias("inherited"),
+        F.sum(own * F.log(own / F.col("inherited"))).alias("gains"),
+    )
+    rest = total - F.col("listed")
+    escape = rest / total / (1 - F.col("inherited"))
+    divergence = F.col("gains") - F.col("listed") * F.log(total) + rest * F.log(escape)
+    contexts = store(
+        sums.join(shorter.selectExpr("node", "n as total"), "node")
+        .where(divergence > F.col("n_listed") * math.log(n_tokens or 1) / 2)
+        .select("node", "total", F.log10(escape).alias("log_escape")),
+        "contexts",
+    )
+    gain = F.log10(own / total / F.col("inherited")) - F.col("log_escape")
+    runs = runs.join(contexts.withColumnRenamed("node", "context"), "context", "left").select(
+        "node",
+        "context",
+        "parent",
+        "n",
+        F.coalesce(own / total, "inherited").alias("probability"),
+        F.coalesce(gain, F.lit(0.0)).alias("gain"),
+    )
+    return contexts.drop("total"), store(runs, "probabilities")
+
+
+def grow_tree(
+    blocks: DataFrame,
+    root: DataFrame,
+    depth: int,
+    min_count: int,
+    n_tokens: int,
+    scratch: ExitStack,
+) -> SuffixTree:
+    """The tree of blocks of tokens. ``root`` has the ``node``, ``n`` and ``probability`` of each.
+
+    A run is no more frequent than its parts, so only those of two listed parts need counting.
+    """
+    n_buckets = count_buckets(n_tokens)
+    contexts, levels = [], [root]
+    for length in range(1, depth + 1):
+        counted, answers = count_longer(blocks, min_count, n_buckets, scratch)
+        retained, runs = _test_contexts(counted, levels[-1], n_tokens)
+        contexts.append(retained)
+        levels.append(runs)
+        if length < depth:
+            blocks = store(lengthen(blocks, answers, n_buckets), "blocks", scratch)
+    return SuffixTree(contexts, levels[1:])

@@ -75,6 +75,27 @@ def test_scores_equal_a_plain_tree_however_texts_are_dealt(spark, n_partitions,
     assert_same_rows(rows_of(found), [plain.report(*row) for row in scored])
 
 
+def test_a_phrase_seen_four_times_is_learnt_among_a_million_tokens(spark):
+    texts = ["a b " * 500] * 1_050 + ["quite seldom said"] * 4
+    model = fit_language_model(docs_of(spark, enumerate(texts)), max_context=1)
+    plain = PlainTree(texts, 1, 4)
+    assert ("seldom",) in plain.states and model.tree.n_contexts == [len(plain.states)]
+    scored = [(1, "quite seldom said"), (2, "seldom a b")]
+    found = score_texts(docs_of(spark, scored), model)
+    assert_same_rows(rows_of(found), [plain.report(*row) for row in scored])
+
+
+def test_joined_words_and_many_buckets_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr("tagloom.llm.language_model._COMMON_SHARE", 0.1)
+    monkeypatch.setattr("tagloom.llm.runs._TOKENS_PER_BUCKET", 200)
+    model = fit_language_model(docs_of(spark, TRAINING).repartition(5), min_count=2)
+    plain = PlainTree((text for _, text in TRAINING), 4, 2)
+    assert model.tree.n_contexts == [sum(len(c) == n for c in plain.states) for n in (1, 2, 3, 4)]
+    scored = [(n, chatter(n)) for n in range(280, 330)]
+    found = score_texts(docs_of(spark, scored), model)
+    assert_same_rows(rows_of(found), [plain.report(*row) for row in scored])
+
+
 def test_only_telling_contexts_are_retained_and_each_sums_to_one():
     plain = PlainTree((text for _, text in TRAINING), 3, 3)
     assert ("top", "of", "the") in plain.states and ("hill", "x", "y") not in plain.states
