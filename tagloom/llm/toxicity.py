@@ -21,11 +21,10 @@ from tagloom.sources.storage import materialize
 
 MAX_POSITIVES = 20_000
 MAX_UNLABELLED = 50_000
-MAX_CUES = 4_096
 
 # A term is a word or its first few letters, which also covers inflections never seen in training.
 _STEM_LENGTHS = (4, 5, 6, 7)
-_CANDIDATES_PER_CUE = 32
+_MAX_CANDIDATES = 131_072
 _MIN_EVIDENCE = 4.0
 # So that no single text makes a term a cue, it adds at most this to the term's count.
 _COUNTED_PER_TEXT = 3
@@ -139,22 +138,33 @@ def _tally_terms(docs: DataFrame, terms: pa.Array | None) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_texts").alias("n_texts"))
 
 
-def _find_cues(
-    positives: DataFrame, docs: DataFrame, share: float, prior: float, max_cues: int
-) -> pa.Array:
-    """The terms that the positives have far more often than their ``share`` of the corpus would.
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each text once, how many there are, and in how many rows they come."""
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    n_texts, n_rows = texts.agg(F.count_distinct(F.sha2("text", 256)), F.count("*")).first()
+    return texts.distinct(), n_texts, n_rows
+
+
+def _find_cues(positives: DataFrame, docs: DataFrame, prior: float) -> pa.Array:
+    """All terms that the positives have far more often than their share of the corpus would.
 
     The excess must be more than chance, by a Poisson likelihood ratio. It must also be large: a cue
     takes the chance of toxicity at least halfway, in logarithm, from the prior to certainty.
+    Copies of a text are no further evidence, so each text counts once.
     """
+    positives, n_positives, n_positive_rows = _distinct_texts(positives)
+    docs, n_texts, n_rows = _distinct_texts(docs)
+    share = n_positives / n_texts
+    # The prior is a share of rows. Without copies it changes as that of the positives does.
+    prior = min(prior * share / (n_positive_rows / n_rows), 1)
     repeated = _tally_terms(positives, None).where("n_texts > 1").select("term", "n")
-    candidates = repeated.orderBy(F.desc("n"), "term").limit(_CANDIDATES_PER_CUE * max_cues)
+    candidates = repeated.orderBy(F.desc("n"), "term").limit(_MAX_CANDIDATES)
     terms, observed = (own.combine_chunks() for own in candidates.toArrow().columns)
     in_all, observed = _tally_terms(docs, terms).toArrow(), observed.to_numpy()
     expected = share * in_all["n"].take(pc.index_in(terms, in_all["term"])).to_numpy()
     evidence = observed * np.log(observed / expected) - observed + expected
     evidence[observed * prior**0.5 < expected] = 0
-    best = np.argsort(-evidence, kind="stable")[:max_cues]
+    best = np.argsort(-evidence, kind="stable")
     return terms.take(best[evidence[best] >= _MIN_EVIDENCE])
 
 
@@ -186,17 +196,17 @@ def fit_toxicity(
     prior: float | None = None,
     max_positives: int = MAX_POSITIVES,
     max_unlabelled: int = MAX_UNLABELLED,
-    max_cues: int = MAX_CUES,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` and from all as unlabelled text.
 
     ``prior`` is the share of toxic documents. By default it is that among the labels, which is
-    their only use besides naming the positives. Cues are chosen by counts over all documents. The
-    weights are fitted on at most ``max_positives`` and ``max_unlabelled`` texts, each reduced to
-    its cues, of which there are at most ``max_cues``.
+    their only use besides naming the positives. At most ``max_positives`` of those are compared
+    with all documents, and every term that stands out is a cue. The weights are fitted on these
+    positives and at most ``max_unlabelled`` texts, each reduced to its cues.
 
-    Copies count as often as they come. Null labels are ignored, null texts are empty, and rows
-    without an id are in no sample. Without any positive the model scores all texts 0.
+    Copies count once in choosing cues, and as often as they come in fitting weights. Null labels
+    are ignored, null texts are empty, and rows without an id are in no sample. Without any
+    positive the model scores all texts 0.
     """
     if prior is None:
         n_toxic, n_labelled = labels.agg(F.count_if(F.expr("toxic = 1")), F.count("toxic")).first()
@@ -205,9 +215,9 @@ def fit_toxicity(
         raise ValueError("prior must lie between 0 and 1")
     docs = docs.select("doc_id", "text")
     positives = materialize(_sample(docs, labels.where("toxic = 1"), max_positives), "positives")
-    if not (n_positives := positives.count()):
+    if positives.isEmpty():
         return ToxicityModel(pa.array([], pa.string()), np.array([-np.inf]))
-    cues = _find_cues(positives, docs, n_positives / docs.count(), prior, max_cues)
+    cues = _find_cues(positives, docs, prior)
     samples = positives, _sample(docs, docs, max_unlabelled)
     features = (_collect_features(sample, cues) for sample in samples)
     return ToxicityModel(cues, train_weights(*features, len(cues), prior))

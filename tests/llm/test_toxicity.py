@@ -39,6 +39,26 @@ def test_a_third_of_all_rows_may_be_copies_of_a_toxic_or_a_clean_text(spark, cop
     assert np.mean([(score >= 0.3) == (n % 5 == 0) for n, score in scores]) > 0.99
 
 
+def test_copies_of_a_long_toxic_text_push_out_no_cue(spark):
+    long = " ".join(f"{n:04}filler" for n in range(5_000)) + " grumbok" * 20
+    rows = [*ROWS, *((5 * n, long) for n in range(200, 600))]
+    labels = labels_of(spark, [(n, int(n % 5 == 0)) for n, _ in rows if n % 3 == 0])
+    docs = docs_of(spark, rows)
+    model = fit_toxicity(docs, labels)
+    cues = set(model.cues.to_pylist())
+    assert {f"{word.lower()} " for word in INSULTS} <= cues and "0000filler " not in cues
+    scores = rows_of(score_toxicity(docs, model), "doc_id", "score")
+    assert np.mean([(score >= 0.3) == (n % 5 == 0) for n, score in scores]) > 0.99
+
+
+def test_every_term_that_stands_out_is_a_cue(spark):
+    rude = [f"{n:04}grumbok" for n in range(5_000)]
+    toxic = [(n, " ".join([*rude, prose(n, 5)])) for n in range(6)]
+    labels = labels_of(spark, [(n, 1) for n, _ in toxic])
+    model = fit_toxicity(docs_of(spark, toxic + ROWS), labels, prior=0.01)
+    assert {f"{word} " for word in rude} <= set(model.cues.to_pylist())
+
+
 def test_the_risk_on_clean_texts_is_kept_from_going_negative():
     # Each positive has a cue of its own, so all could be learnt by heart at no visible cost.
     each = np.arange(50)
