@@ -24,7 +24,9 @@ MAX_UNLABELLED = 50_000
 
 # A term is a word or its first few letters, which also covers inflections never seen in training.
 _STEM_LENGTHS = (4, 5, 6, 7)
-_MAX_CANDIDATES = 131_072
+# Up to so many candidates are sent to the tasks, which then count no other term. With more, they
+# count all terms, with equal results.
+_MAX_SENT_TERMS = 1_000_000
 _MIN_EVIDENCE = 4.0
 # So that no single text makes a term a cue, it adds at most this to the term's count.
 _COUNTED_PER_TEXT = 3
@@ -157,15 +159,19 @@ def _find_cues(positives: DataFrame, docs: DataFrame, prior: float) -> pa.Array:
     share = n_positives / n_texts
     # The prior is a share of rows. Without copies it changes as that of the positives does.
     prior = min(prior * share / (n_positive_rows / n_rows), 1)
-    repeated = _tally_terms(positives, None).where("n_texts > 1").select("term", "n")
-    candidates = repeated.orderBy(F.desc("n"), "term").limit(_MAX_CANDIDATES)
-    terms, observed = (own.combine_chunks() for own in candidates.toArrow().columns)
-    in_all, observed = _tally_terms(docs, terms).toArrow(), observed.to_numpy()
-    expected = share * in_all["n"].take(pc.index_in(terms, in_all["term"])).to_numpy()
-    evidence = observed * np.log(observed / expected) - observed + expected
-    evidence[observed * prior**0.5 < expected] = 0
-    best = np.argsort(-evidence, kind="stable")
-    return terms.take(best[evidence[best] >= _MIN_EVIDENCE])
+    repeated = _tally_terms(positives, None).where("n_texts > 1")
+    candidates = batches.store(repeated.selectExpr("term", "n as observed"), "candidates")
+    terms = None
+    if candidates.count() <= _MAX_SENT_TERMS:
+        terms = candidates.select("term").toArrow()["term"].combine_chunks()
+    observed, expected = F.col("observed"), share * F.col("n")
+    evidence = observed * F.log(observed / expected) - observed + expected
+    cues = (
+        candidates.join(_tally_terms(docs, terms), "term")
+        .where((evidence >= _MIN_EVIDENCE) & (observed * prior**0.5 >= expected))
+        .select("term")
+    )
+    return batches.store(cues, "cues").toArrow()["term"].combine_chunks().sort()
 
 
 def _collect_features(docs: DataFrame, cues: pa.Array) -> Features:

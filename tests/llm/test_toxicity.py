@@ -59,6 +59,21 @@ def test_every_term_that_stands_out_is_a_cue(spark):
     assert {f"{word} " for word in rude} <= set(model.cues.to_pylist())
 
 
+def test_a_rare_cue_is_found_among_many_more_frequent_terms(spark):
+    common = " ".join(f"{n:05}filler" for n in range(40_000))
+    rows = [(n, f"{common} w{n}") for n in range(20)]
+    rows += [(n, f"{prose(n, 40)} {'grumbok' * (n < 23)}") for n in range(20, 400)]
+    labels = labels_of(spark, [(n, 1) for n in (0, 1, 2, 3, 20, 21, 22)])
+    assert "grumbok " in fit_toxicity(docs_of(spark, rows), labels, prior=0.002).cues.to_pylist()
+
+
+def test_candidates_too_many_to_send_give_the_same_cues(spark, monkeypatch):
+    docs, labels = docs_of(spark, ROWS), labels_of(spark, [(n, 1) for n in range(105, 900, 15)])
+    sent = fit_toxicity(docs, labels, prior=0.2).cues
+    monkeypatch.setattr("tagloom.llm.toxicity._MAX_SENT_TERMS", 0)
+    assert len(sent) and fit_toxicity(docs, labels, prior=0.2).cues == sent
+
+
 def test_the_risk_on_clean_texts_is_kept_from_going_negative():
     # Each positive has a cue of its own, so all could be learnt by heart at no visible cost.
     each = np.arange(50)
