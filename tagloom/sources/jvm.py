@@ -31,12 +31,33 @@ def _compile_and_ship(spark: SparkSession, name: str):
     return compiler.getClassLoader().loadClass(f"tagloom.{name}").newInstance()
 
 
+def _as_udf(spark: SparkSession, function, n_arguments: int, result: DataType):
+    """``functions.udf`` of a Java function, with the overload named by its signature.
+
+    The arguments also fit the overload for untyped Scala closures, which Spark refuses, and Py4J
+    would pick whichever the JVM happens to list first.
+    """
+    java = spark._jvm.java.lang
+
+    def array(kind, *items):
+        filled = spark.sparkContext._gateway.new_array(kind, len(items))
+        filled[:] = items
+        return filled
+
+    def spark_class(name: str):
+        return java.Class.forName(f"org.apache.spark.sql.{name}")
+
+    signature = spark_class(f"api.java.UDF{n_arguments}"), spark_class("types.DataType")
+    overload = spark_class("functions").getMethod("udf", array(java.Class, *signature))
+    result_type = spark._jsparkSession.parseDataType(result.json())
+    return overload.invoke(None, array(java.Object, function, result_type))
+
+
 def call_java(spark: SparkSession, name: str, result: DataType, *arguments: Column) -> Column:
     """Apply the Java function of this name to each row."""
     with _loading:
         functions = _loaded.setdefault(spark.sparkContext, {})
         if name not in functions:
             functions[name] = _compile_and_ship(spark, name)
-    result_type = spark._jsparkSession.parseDataType(result.json())
-    function = spark._jvm.org.apache.spark.sql.functions.udf(functions[name], result_type)
+    function = _as_udf(spark, functions[name], len(arguments), result)
     return Column(function.apply(_to_seq(spark.sparkContext, [one._jc for one in arguments])))
