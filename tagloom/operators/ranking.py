@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tagloom.sources.storage import materialize
 from tagloom.tasks import parallelism
 
+MAX_RANK = 2**31 - 1
+
 _CORES_PER_SALT = 32
 _GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -42,6 +44,21 @@ def top_n(
     return first_n(rows, keys, order, n, name)
 
 
+def top_to_depth(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], deepest: int
+) -> DataFrame:
+    """`top_n` where each group has its own n, as a ``depth`` of at most ``deepest``.
+
+    Groups that are too deep for tasks to cut are ranked apart, so that the others still are cut.
+    """
+    usual = min(deepest, deepest_cut_in_tasks(rows.sparkSession))
+    ranked = top_n(rows.where(F.col("depth") <= usual), keys, order, usual)
+    if deepest > usual:
+        deep = rows.where(F.col("depth") > usual)
+        ranked = ranked.union(top_n(deep, keys, order, min(deepest, MAX_RANK)))
+    return ranked.where("rank <= depth")
+
+
 def sample_at_most(rows: DataFrame, key: str, n: int) -> DataFrame:
     """The ``n`` rows whose key has the least hash: a random choice that is the same in every run.
 

@@ -142,6 +142,12 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
 
 def materialize_and_measure(rows: DataFrame, purpose: str, *figures: Column) -> tuple:
     """`materialize`, followed by some aggregates of the rows, which cost no further pass."""
+    return write_and_measure(rows, scratch_folder(rows.sparkSession, purpose), *figures)
+
+
+def write_and_measure(rows: DataFrame, location: str, *figures: Column) -> tuple:
+    """`materialize_and_measure` at a location that the caller has chosen."""
     seen = Observation()
     named = (figure.alias(str(at)) for at, figure in enumerate(figures))
-    return materialize(rows.observe(seen, *named), purpose), *seen.get.values()
+    rows.observe(seen, *named).write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location), *seen.get.values()

@@ -7,7 +7,8 @@ There are two kinds of table, both plain Parquet, and each expects one writer at
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,20 @@ def next_version(spark: SparkSession, location: str) -> str:
     return f"version={max(numbered_folders(spark, location, 'version'), default=0) + 1}"
 
 
+def load_folders(spark: SparkSession, location: str, up_to: int | None = None) -> dict[int, str]:
+    """The ``load=N`` folders of an index by their numbers; all, or those up to some number."""
+    numbers = numbered_folders(spark, location, "load")
+    return {n: f"{location}/load={n}" for n in numbers if up_to is None or n <= up_to}
+
+
+@contextmanager
+def committing(spark: SparkSession, location: str, folder: str) -> Iterator[str]:
+    """A hidden folder to write to, which gets its final name if the block ends without failure."""
+    with storage.temporary_folder(spark, "_pending", location) as pending:
+        yield pending
+        storage.rename_folder(spark, pending, f"{location}/{folder}")
+
+
 def commit_folder(rows: DataFrame, location: str, folder: str) -> DataFrame:
     """Write rows under a hidden name, then rename, so the folder is seen whole or not at all."""
     spark = rows.sparkSession
@@ -106,9 +121,14 @@ def read_published(
     return reader.parquet(folder) if folder else None
 
 
+def require_version(spark: SparkSession, location: str) -> str:
+    """`newest_version` of something that an earlier job must have left."""
+    folder = newest_version(spark, location)
+    if folder is None:
+        raise FileNotFoundError(f"nothing has been published at {location}")
+    return folder
+
+
 def require_published(spark: SparkSession, location: str) -> DataFrame:
     """`read_published` for a table that an earlier job must have left."""
-    rows = read_published(spark, location)
-    if rows is None:
-        raise FileNotFoundError(f"nothing has been published at {location}")
-    return rows
+    return spark.read.parquet(require_version(spark, location))
