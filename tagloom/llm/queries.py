@@ -1,4 +1,4 @@
-"""Reports on a corpus: each applies one operator to whole tables in ``input_dir``.
+"""Reports on a corpus: each applies one operator to whole tables, most to those in ``input_dir``.
 
 The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html), ``benchmark``
 (item_id, text) and ``labels`` (doc_id, toxic).
@@ -13,8 +13,11 @@ from tagloom.llm import (
     decontamination,
     language,
     language_model,
+    length_buckets,
     main_text,
+    merkle,
     packing,
+    periodic_runs,
     personal_data,
     simhash,
     toxicity,
@@ -147,3 +150,43 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def manifest_report(recorded: DataFrame, received: DataFrame) -> DataFrame:
+    """Record a corpus in a manifest, and tell for each row of a received copy if it is intact."""
+    checked = merkle.verify_documents(received, merkle.build_manifest(recorded))
+    siblings = F.transform("proof", lambda step: F.concat_ws("", step.left, step.right))
+    digest = F.sha2(F.array_join(siblings, ""), 256)
+    return checked.withColumn("proof", digest).withColumnRenamed("proof", "proof_sha256")
+
+
+def bucketed_sequences(
+    spark: SparkSession, input_dir: str, *, tokenizer_file: str | None = None
+) -> DataFrame:
+    """The pieces of each document whose lengths are powers of two. Each fills a sequence alone."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    tokenizer_file = tokenizer_file or default_tokenizer_file()
+    pieces = length_buckets.decompose(docs, tokenizer_file, with_ids=False)
+    offset = F.lit(0).cast("long").alias("offset")
+    return pieces.select(*pieces.drop("place").columns, offset, "place")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: how many, the first that repeats most often, and digests."""
+
+    def stronger(best: Column, run: Column) -> Column:
+        stays = best.length * run.period >= run.length * best.period
+        return F.when(stays, best).otherwise(run)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("best", F.aggregate("runs", F.get("runs", 0), stronger)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
