@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tagloom.functions import status
 from tagloom.functions.text import word_edit_distance, words
 from tagloom.functions.times import HOLDOUT_START
-from tagloom.operators import intents, speech
+from tagloom.functions.warping import Framing
+from tagloom.operators import connected_speech, intents, speech
 from tagloom.plans.commands import INTENT_MODEL, train_intents
 from tagloom.plans.inputs import file_names, stored_files
 from tagloom.sources import files, stored
@@ -23,6 +24,7 @@ from tagloom.sources.tables import read_table
 from tagloom.tasks import side_by_side, spread
 
 WORD_MODEL = "word_spectra"
+TEMPLATE_MODEL = "word_templates"
 
 _log = logging.getLogger(__name__)
 
@@ -127,6 +129,61 @@ def speech_to_intent(
     return stored.publish_by_status(interpreted, output_dir, "spoken_intents")
 
 
+def _clips(
+    spark: SparkSession, input_dir: str, clip_dir: str | None, is_wanted: Column, *columns: str
+) -> DataFrame:
+    """Some clips with their ``content``, from a folder or else from the table itself."""
+    columns = *file_names("clip_id", clip_dir), *columns
+    if clip_dir is None:
+        clips = read_table(spark, input_dir, "audio_clips").where(is_wanted)
+        return spread(clips.select(*columns, "content"))
+    catalog, folder = stored_files(spark, input_dir, "audio_clips", clip_dir)
+    return files.read_files(catalog.where(is_wanted).select(*columns, "location"), folder)
+
+
+def train_connected_recogniser(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    clip_dir: str | None = None,
+    before: datetime = HOLDOUT_START,
+    framing: Framing = Framing(),
+) -> DataFrame:
+    """Learn ``word_templates`` from the earlier transcribed clips, which need have no pauses.
+
+    Clips that are broken, or too short for their words, go to ``rejected_framed_lessons``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    clips = _clips(spark, input_dir, clip_dir, _is_lesson(before), "transcript")
+    lessons = connected_speech.cut_lessons(clips, framing)
+    lessons = stored.publish_by_status(lessons, output_dir, "framed_lessons")
+    templates = connected_speech.learn_templates(lessons, framing)
+    return stored.publish(templates, f"{output_dir}/{TEMPLATE_MODEL}")
+
+
+def transcribe_connected_speech(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    clip_dir: str | None = None,
+    model_dir: str | None = None,
+    before: datetime = HOLDOUT_START,
+) -> DataFrame:
+    """Transcribe clips whose words run into each other, and find where each word starts.
+
+    Results go to ``timed_transcripts``, and unclear or broken clips to its ``rejected_`` table.
+    """
+    output_dir = output_folder(spark, output_dir)
+    if model_dir is None:
+        model_dir = output_dir
+        train_connected_recogniser(spark, input_dir, model_dir, clip_dir=clip_dir, before=before)
+    recogniser = stored.require_version(spark, f"{model_dir}/{TEMPLATE_MODEL}")
+    heard = connected_speech.transcribe(_clips(spark, input_dir, clip_dir, F.lit(True)), recogniser)
+    return stored.publish_by_status(heard, output_dir, "timed_transcripts")
+
+
 def transcription_error_rate(
     spark: SparkSession, input_dir: str, *, before: datetime = HOLDOUT_START
 ) -> DataFrame:

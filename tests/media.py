@@ -139,7 +139,7 @@ def wav(samples: np.ndarray, rate: int = 8000, width: int = 2) -> bytes:
     return packed.getvalue()
 
 
-_TONES = {"lamp": (400, 1500), "fan": (700, 1500), "on": (400, 2400), "off": (1000, 2900)}
+TONES = {"lamp": (400, 1500), "fan": (700, 1500), "on": (400, 2400), "off": (1000, 2900)}
 
 
 def spoken(text: str, rate: int = 8000, pitch: float = 1.0, volume: float = 0.3) -> np.ndarray:
@@ -147,7 +147,7 @@ def spoken(text: str, rate: int = 8000, pitch: float = 1.0, volume: float = 0.3)
     times = np.arange(int(0.06 * rate)) / rate
     pause = np.zeros(int(0.02 * rate))
     sounds = (
-        sum(np.sin(2 * np.pi * pitch * tone * times) for tone in _TONES[word]) * volume / 2
+        sum(np.sin(2 * np.pi * pitch * tone * times) for tone in TONES[word]) * volume / 2
         for word in text.split()
     )
     return np.concatenate([part for sound in sounds for part in (sound, pause)])
