@@ -1,23 +1,27 @@
 """Nearest neighbours by Euclidean distance, without ever forming rows for all pairs.
 
-Probes and candidates are put into cells, and both sides of a cell are dealt into blocks of bounded
-size. Each two blocks meet in a task, which passes on only each probe's best matches. For the exact
-search a cell is all vectors of one length. For the approximate one it is those around a k-means
-centre, and a probe visits only its nearest few.
+Probes are dealt into blocks of bounded size, and a task passes on only each probe's best matches.
+For the exact search, the stored candidates stream past each block, so no vector is shuffled more
+often as the tables grow. For the approximate one, both sides are put into the cells around k-means
+centres, a probe visits only its nearest few, and the blocks of a cell meet in tasks.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagloom.functions.distances import best_matches, square_distances
+from tagloom.functions.distances import best_matches, first_per_group, square_distances
 from tagloom.operators.clustering import learn_centres
 from tagloom.operators.ranking import sample_at_most, top_n
 from tagloom.session import ship_package
+from tagloom.sources import storage
 from tagloom.sources.storage import materialize
 from tagloom.tasks import Batches, as_lookup, map_batches, parallelism, tiles, to_matrix
 
@@ -31,21 +35,16 @@ _TRIAL_PROBES = 1_000
 _PAIRS = "probe_id bigint, rank int, match_id bigint, half_square double, tie_group double"
 
 
-def _block_counts(probes: DataFrame, candidates: DataFrame, tasks_per_cell: int) -> DataFrame:
+def _block_counts(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each cell, into how many blocks its ``probes`` and its ``matches`` are dealt."""
     numbers = probes.select("cell", F.size("vector").alias("probes"), F.lit(0).alias("matches"))
     numbers = numbers.union(candidates.select("cell", F.lit(0), F.size("vector")))
-    matches = F.ceil(F.sum("matches") / BLOCK_CAPACITY)
-    to_fill_cores = F.least(F.try_divide(F.lit(tasks_per_cell), matches), F.sum("probes") / 10_000)
-    own = F.ceil(F.greatest(F.sum("probes") / BLOCK_CAPACITY, to_fill_cores))
-    counts = numbers.groupBy("cell").agg(own.alias("probes"), matches.alias("matches"))
-    return as_lookup(counts.where("probes > 0 AND matches > 0"))
+    n_blocks = (F.ceil(F.sum(side) / BLOCK_CAPACITY).alias(side) for side in ("probes", "matches"))
+    return as_lookup(numbers.groupBy("cell").agg(*n_blocks).where("probes > 0 AND matches > 0"))
 
 
-def _within_cells(
-    probes: DataFrame, candidates: DataFrame, k: int, skip_self: bool, tasks_per_cell: int = 1
-) -> DataFrame:
-    """Each probe's ``k`` best matches among the candidates of all the cells that it is in."""
+def best_in_cells(probes: DataFrame, candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:
+    """Each probe's ``k`` best matches in every block of candidates of the cells that it is in."""
 
     def blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
@@ -66,9 +65,18 @@ def _within_cells(
         return pa.concat_tables(map(pa.table, best_matches(*asked, *known, k, skip_self)))
 
     ship_package(probes.sparkSession)
-    sizes = _block_counts(probes, candidates, tasks_per_cell)
+    sizes = _block_counts(probes, candidates)
     meetings = blocks(probes, "probes", "matches").cogroup(blocks(candidates, "matches", "probes"))
-    best = top_n(meetings.applyInArrow(search, _PAIRS), ["probe_id"], ["tie_group", "match_id"], k)
+    return meetings.applyInArrow(search, _PAIRS)
+
+
+def _within_cells(probes: DataFrame, candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:
+    """Each probe's ``k`` best matches among the candidates of all the cells that it is in."""
+    return _ranked(best_in_cells(probes, candidates, k, skip_self), k)
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    best = top_n(pairs, ["probe_id"], ["tie_group", "match_id"], k)
     return best.select("probe_id", "rank", "match_id", "half_square")
 
 
@@ -80,8 +88,33 @@ def _possible_matches(candidates: DataFrame, k: int, skip_self: bool) -> DataFra
     """Among equal vectors only the smallest ids can ever rank, however many copies there are."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    firsts = top_n(_points(candidates), ["vector"], ["id"], k + skip_self)
-    return materialize(firsts.drop("rank"), "candidates")
+    return top_n(_points(candidates), ["vector"], ["id"], k + skip_self).drop("rank")
+
+
+def _stored_blocks(folder: str, share: slice, length: int, capacity: int) -> Iterator[pa.Table]:
+    """The vectors of one length in a share of a table's files, in blocks of about this capacity."""
+    system, path = storage.open_location(folder)
+    files = sorted(ds.dataset(path, filesystem=system).files)[share]
+    n_rows, held = capacity // length + 1, []
+    for file in files:
+        for batch in pq.ParquetFile(file, filesystem=system).iter_batches(n_rows, use_threads=False):
+            held.append(batch.filter(pc.equal(batch["cell"], length)))
+            if sum(map(len, held)) >= n_rows:
+                yield pa.Table.from_batches(held)
+                held = []
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
+def _running_best(probes: pa.Table, blocks: Iterator[pa.Table], k: int, skip_self: bool):
+    asked, best = (np.asarray(probes["id"]), to_matrix(probes["vector"])), []
+    for block in blocks:
+        known = np.asarray(block["id"]), to_matrix(block["vector"])
+        found = map(pa.table, best_matches(*asked, *known, k, skip_self))
+        pairs = pa.concat_tables([*best, *found]).sort_by("probe_id")
+        ids, *order = (np.asarray(pairs[name]) for name in ("probe_id", "tie_group", "match_id"))
+        best = [pairs.take(first_per_group(ids, k, *order)[0])]
+    return best[0] if best else pa.table({})
 
 
 def nearest(
@@ -93,8 +126,29 @@ def nearest(
     ``half_square``, half the squared distance, which for unit vectors is one minus the cosine.
     Values equal to nine places rank by id. ``skip_self`` keeps a probe from matching its own id.
     """
-    matches = _possible_matches(candidates, k, skip_self)
-    return _within_cells(_points(probes), matches, k, skip_self, parallelism(probes.sparkSession))
+    spark, capacity = probes.sparkSession, BLOCK_CAPACITY
+    folder, n_tasks = storage.scratch_folder(spark, "candidates"), parallelism(spark)
+    _possible_matches(candidates, k, skip_self).write.parquet(folder)
+
+    def search(block: pa.Table) -> pa.Table:
+        length, share, n_shares = (block[name][0].as_py() for name in ("cell", "share", "n_shares"))
+        known = _stored_blocks(folder, slice(share, None, n_shares), length, capacity)
+        return _running_best(block, known, k, skip_self)
+
+    # Few probes still fill the cores: with smaller blocks, and then with shares of the candidates.
+    numbers = F.sum("cell")
+    n_blocks = F.ceil(F.greatest(numbers / capacity, F.least(numbers / 10_000, F.lit(n_tasks))))
+    n_shares = F.ceil(n_tasks / n_blocks).alias("n_shares")
+    sizes = _points(probes).groupBy("cell").agg(n_blocks.alias("n_blocks"), n_shares)
+    blocks = (
+        _points(probes)
+        .join(as_lookup(sizes), "cell")
+        .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+        .repartition(n_tasks, "cell", "block", "share")
+    )
+    ship_package(spark)
+    return _ranked(blocks.groupBy("cell", "block", "share").applyInArrow(search, _PAIRS), k)
 
 
 def _in_nearest_cells(
@@ -144,7 +198,8 @@ def nearest_approx(points: DataFrame, k: int, recall: float) -> DataFrame:
     """
     if not 0 < recall <= 1:
         raise ValueError("recall must be above 0 and at most 1")
-    points, candidates = _points(points), _possible_matches(points, k, True)
+    candidates = materialize(_possible_matches(points, k, True), "candidates")
+    points = _points(points)
     count, width = candidates.agg(F.count("*"), F.max("cell")).first()
     if count == 0:
         return _within_cells(points, candidates, k, True)
