@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.text import words
 from tagloom.functions.urls import domains_of
-from tagloom.operators.ranking import deepest_cut_in_tasks, top_n
+from tagloom.operators.ranking import MAX_RANK, deepest_cut_in_tasks, top_n
 from tagloom.sources.storage import materialize
 from tagloom.tasks import as_lookup, spread
 
@@ -19,7 +19,6 @@ PHOTO = "photo"
 
 _SITE_PREFIX = r"(?U)^\s*[Ss][Ii][Tt][Ee]:(\S+)"
 _ANY_SITE = ""
-_MAX_RANK = 2**31 - 1
 _WORD_SAMPLE = 0.02
 
 
@@ -28,20 +27,29 @@ def query_site(query: Column | str) -> Column:
     return F.lower(F.regexp_extract(query, _SITE_PREFIX, 1))
 
 
-def _search_key(query: Column | str) -> Column:
+def search_key(query: Column | str) -> Column:
     """A query's site and sorted words, separated by spaces: equal for equivalent queries."""
     terms = F.sort_array(F.array_distinct(words(F.regexp_replace(query, _SITE_PREFIX, ""))))
     return F.concat_ws(" ", query_site(query), terms)
 
 
-def _page_count(max_pages: int | None) -> Column:
+def search_words() -> Column:
+    """The words of the `search_key` in the column ``search``."""
+    return F.regexp_extract_all("search", F.lit(" ([^ ]+)"), 1)
+
+
+def hit_order() -> list[Column]:
+    return [F.desc_nulls_last("popularity"), F.asc("image_id")]
+
+
+def page_count(max_pages: int | None = None) -> Column:
     pages = F.coalesce("pages", F.lit(DEFAULT_PAGES)).cast("bigint")
     return pages if max_pages is None else F.least(pages, F.lit(max_pages))
 
 
 def page_requests(queries: DataFrame, max_pages: int | None = None) -> DataFrame:
     """One row per query and ``page_offset`` 0, 10, 20 and so on, for its number of ``pages``."""
-    pages = _page_count(max_pages)
+    pages = page_count(max_pages)
     offsets = F.when(pages > 0, F.sequence(F.lit(0), (pages - 1) * PAGE_SIZE, F.lit(PAGE_SIZE)))
     return queries.withColumn("page_offset", F.explode(offsets))
 
@@ -70,10 +78,10 @@ def _anchored_searches(queries: DataFrame, images: DataFrame, max_pages: int | N
         .groupBy("word")
         .count()
     )
-    terms = F.regexp_extract_all("search", F.lit(" ([^ ]+)"), 1)
+    terms = search_words()
     return (
         queries.groupBy("search")
-        .agg((F.max(_page_count(max_pages)) * PAGE_SIZE).alias("depth"))
+        .agg((F.max(page_count(max_pages)) * PAGE_SIZE).alias("depth"))
         .where(F.col("depth") > 0)
         .withColumn("word", F.explode(terms))
         .join(as_lookup(frequencies), "word", "left")
@@ -108,8 +116,8 @@ def _result_pages(
     """The non-empty pages of every distinct search."""
 
     def ranked(some: DataFrame, depth: int) -> DataFrame:
-        order = [F.desc_nulls_last("popularity"), "image_id"]
-        return top_n(_matches(some, images, image_type), ["search"], order, min(depth, _MAX_RANK))
+        matches = _matches(some, images, image_type)
+        return top_n(matches, ["search"], hit_order(), min(depth, MAX_RANK))
 
     images = catalog.where(F.col("image_type") == image_type)
     searches = materialize(_anchored_searches(queries, images, max_pages), "searches")
@@ -132,11 +140,11 @@ def _result_pages(
 
 def count_hits(queries: DataFrame, catalog: DataFrame, image_type: str = PHOTO) -> DataFrame:
     """Add to each query the ``n_hits`` on all its pages, which takes no ranking."""
-    keyed = queries.withColumn("search", _search_key("query"))
+    keyed = queries.withColumn("search", search_key("query"))
     images = catalog.where(F.col("image_type") == image_type)
     searches = materialize(_anchored_searches(keyed, images, None), "searches")
     counts = _matches(searches, images, image_type).groupBy("search").count()
-    n_hits = F.least(F.coalesce("count", F.lit(0)), _page_count(None) * PAGE_SIZE)
+    n_hits = F.least(F.coalesce("count", F.lit(0)), page_count() * PAGE_SIZE)
     counted = keyed.join(as_lookup(counts), "search", "left")
     return counted.select(*queries.columns, F.greatest(n_hits, F.lit(0)).alias("n_hits"))
 
@@ -154,7 +162,7 @@ def search_pages(
     ``max_pages`` stops each query early, for callers that use only its first hits. Pages past
     the last hit appear only with ``keep_empty``.
     """
-    keyed = queries.withColumn("search", _search_key("query"))
+    keyed = queries.withColumn("search", search_key("query"))
     pages = _result_pages(keyed, catalog, image_type, max_pages)
     return (
         page_requests(keyed, max_pages)

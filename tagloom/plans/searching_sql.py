@@ -5,7 +5,7 @@ from tagloom.plans.shared_sql import SPACE, words
 _SITE = f"'(?i)^[{SPACE}]*site:([^{SPACE}]+)'"
 _ON_SITE = "(lower(host) = site OR ends_with(lower(host), '.' || site))"
 
-HITS = f"""
+ASKED_AND_PHOTOS = f"""
 asked AS (
     SELECT *, lower(regexp_extract(query, {_SITE}, 1)) AS site,
            {words(f"regexp_replace(query, {_SITE}, '')")} AS terms
@@ -13,13 +13,17 @@ asked AS (
 ),
 photos AS MATERIALIZED (
     SELECT *, {words("title")} AS title_words FROM image_index WHERE image_type = 'photo'
-),
+)"""
+
+IS_HIT = f"len(terms) > 0 AND (site = '' OR {_ON_SITE}) AND list_has_all(title_words, terms)"
+
+HITS = f"""
+{ASKED_AND_PHOTOS},
 hits AS (
     SELECT asked.*, image_id, url,
            row_number() OVER (
                PARTITION BY query_id ORDER BY popularity DESC NULLS LAST, image_id) AS place
-    FROM asked JOIN photos ON (site = '' OR {_ON_SITE}) AND list_has_all(title_words, terms)
-    WHERE len(terms) > 0
+    FROM asked JOIN photos ON {IS_HIT}
     QUALIFY place <= 10 * coalesce(pages, 100)
 ),
 labelled AS (
