@@ -27,12 +27,25 @@ _CORRECTIONS = {
 }
 
 
+class Summary(NamedTuple):
+    """The size of some pixels, with their `checksum` and `corner_mean`."""
+
+    width: int
+    height: int
+    checksum: str
+    corner_mean: float
+
+
 class Picture(NamedTuple):
-    """A decoded file. The pixels are as stored, not yet turned by the orientation."""
+    """A decoded file. The pixels are as stored, not yet turned by the orientation.
+
+    If they were resized while being decoded, ``original`` tells what they were before.
+    """
 
     pixels: np.ndarray
     file_format: str
     orientation: int | None
+    original: Summary | None = None
 
 
 def swap_channels(pixels: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from tagloom.operators import taggers
 from tagloom.operators.iterations import GRAPH_SUFFIX, choose_versions, ready_models
 from tagloom.operators.pictures import is_readable, with_cell_means
 from tagloom.sources import storage
-from tagloom.sources.pictures import map_picture_slices
+from tagloom.sources.pictures import Decoding, map_picture_slices
 
 _NETWORKS_PER_TASK = 16
 
@@ -69,7 +69,7 @@ def classify(files: DataFrame, iterations: DataFrame, iteration_id: int | None =
     return best.select(*names, "status", "iteration_id", "label", "probability")
 
 
-def _load_network(uri: str, signature: GraphSignature) -> Callable[[np.ndarray], np.ndarray]:
+def load_network(uri: str, signature: GraphSignature) -> Callable[[np.ndarray], np.ndarray]:
     """A function from a stack of inputs to a row of outputs for each."""
     import onnxruntime
 
@@ -93,7 +93,7 @@ def _run_networks(files: DataFrame, network: Column, signature: GraphSignature)
     """Run each row's network, in batches of the pictures that share it and an input size."""
 
     def make_measure():
-        load = functools.lru_cache(_NETWORKS_PER_TASK)(lambda uri: _load_network(uri, signature))
+        load = functools.lru_cache(_NETWORKS_PER_TASK)(lambda uri: load_network(uri, signature))
 
         def measure(rows: list[tuple[Picture, str]]) -> list[tuple]:
             batches, outputs = defaultdict(dict), {}
@@ -107,7 +107,9 @@ def _run_networks(files: DataFrame, network: Column, signature: GraphSignature)
         return measure
 
     assigned = files.withColumn("network", network)
-    return map_picture_slices(assigned, make_measure, "output array<double>", ["network"])
+    # A preparation of the caller's may need every pixel.
+    decoding = Decoding(signature.prepare.max_side if type(signature.prepare) is ModelInput else 0)
+    return map_picture_slices(assigned, make_measure, "output array<double>", ["network"], decoding)
 
 
 def run_network(files: DataFrame, network: str, signature: GraphSignature) -> DataFrame:

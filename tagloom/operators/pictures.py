@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagloom.functions import pixels, status
 from tagloom.functions.geometry import INPUT_SIDE
 from tagloom.functions.pixels import Picture
-from tagloom.sources.pictures import map_pictures
+from tagloom.sources.pictures import Decoding, map_pictures
 from tagloom.tasks import map_rows
 
 # Gives the edited pixels, or None if the edit does not apply to the picture.
@@ -20,7 +20,31 @@ _EDITED = """
     width int, height int, pixel_sha256 string, corner_mean double, pixels binary"""
 
 
-def edit_pictures(files: DataFrame, edit: Edit, keep_pixels: bool = False) -> DataFrame:
+def _with_status(described: DataFrame) -> DataFrame:
+    outcome = F.when(F.isnull("width"), status.INVALID_INPUT).otherwise(status.OK)
+    return described.withColumn("status", outcome)
+
+
+def describe_pictures(files: DataFrame, strip_pixels: int = Decoding.strip_pixels) -> DataFrame:
+    """`edit_pictures` without an edit, for pictures of any size."""
+
+    def describe(picture: Picture) -> tuple:
+        own = picture.pixels
+        width, height, checksum, corner_mean = picture.original or pixels.Summary(
+            own.shape[1], own.shape[0], pixels.checksum(own), pixels.corner_mean(own)
+        )
+        checksum = None if picture.file_format == "jpeg" else checksum
+        return picture.file_format, picture.orientation, width, height, checksum, corner_mean
+
+    outputs = """file_format string, orientation int, width int, height int, pixel_sha256 string,
+        corner_mean double"""
+    decoding = Decoding(side=1, strip_pixels=strip_pixels)
+    return _with_status(map_pictures(files, describe, outputs, decoding))
+
+
+def edit_pictures(
+    files: DataFrame, edit: Edit, keep_pixels: bool = False, decoding: Decoding = Decoding(side=0)
+) -> DataFrame:
     """Replace ``content`` by a ``status`` and the size and checksums of the edited picture.
 
     With ``keep_pixels`` the result also has ``pixels``: BGR bytes, top row first. JPEG files
@@ -34,8 +58,7 @@ def edit_pictures(files: DataFrame, edit: Edit, keep_pixels: bool = False) -> Da
         return (
             picture.file_format,
             picture.orientation,
-            picture.pixels.shape[1],
-            picture.pixels.shape[0],
+            *(picture.original or picture.pixels.shape[1::-1])[:2],
             edited.shape[1],
             edited.shape[0],
             None if picture.file_format == "jpeg" else pixels.checksum(edited),
@@ -43,9 +66,7 @@ def edit_pictures(files: DataFrame, edit: Edit, keep_pixels: bool = False) -> Da
             edited.tobytes() if keep_pixels else None,
         )
 
-    described = map_pictures(files, describe, _EDITED).withColumn(
-        "status", F.when(F.isnull("width"), status.INVALID_INPUT).otherwise(status.OK)
-    )
+    described = _with_status(map_pictures(files, describe, _EDITED, decoding))
     return described if keep_pixels else described.drop("pixels")
 
 

@@ -1,4 +1,8 @@
-"""Listing media files, and decoding and preparing pictures."""
+"""Listing media files, and decoding and preparing pictures.
+
+Pictures may have any size, except in the jobs whose result is about as large as the picture. These
+have a ``max_pixels`` option, beyond which a picture counts as unreadable.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,22 +11,32 @@ from tagloom.functions import geometry, pixels, status
 from tagloom.functions.geometry import INPUT_SIDE, MAX_SIDE, SQUARE_SIDE
 from tagloom.functions.urls import folder_of
 from tagloom.operators.curation import union_labelled
-from tagloom.operators.pictures import Edit, edit_pictures, is_readable, with_cell_means
+from tagloom.operators.pictures import (
+    Edit,
+    describe_pictures,
+    edit_pictures,
+    is_readable,
+    with_cell_means,
+)
 from tagloom.operators.ranking import number_rows
 from tagloom.plans.inputs import file_names, picture_contents, stored_files
 from tagloom.sources import files, stored
+from tagloom.sources.pictures import MAX_PIXELS, Decoding
 from tagloom.sources.storage import materialize, output_folder
 from tagloom.sources.tables import read_table
 
 _RESULT = ("width", "height", "pixel_sha256", "corner_mean")
 
 
-def _edited(spark: SparkSession, input_dir: str, edit: Edit) -> DataFrame:
-    return edit_pictures(picture_contents(spark, input_dir), edit)
+def _edited(spark: SparkSession, input_dir: str, edit: Edit, decoding: Decoding) -> DataFrame:
+    return edit_pictures(picture_contents(spark, input_dir), edit, decoding=decoding)
 
 
-def _published(spark: SparkSession, input_dir: str, edit: Edit, location: str) -> DataFrame:
-    edited = edit_pictures(picture_contents(spark, input_dir, "project"), edit, keep_pixels=True)
+def _published(
+    spark: SparkSession, input_dir: str, edit: Edit, decoding: Decoding, location: str
+) -> DataFrame:
+    contents = picture_contents(spark, input_dir, "project")
+    edited = edit_pictures(contents, edit, keep_pixels=True, decoding=decoding)
     return stored.publish(edited, location).select("file_id", "status", *_RESULT)
 
 
@@ -63,39 +77,53 @@ def scan_images(
     catalog, folder = stored_files(spark, input_dir, "image_files", picture_dir)
     names = file_names("file_id", picture_dir)
     contents = files.read_files(catalog.select(*names, "location"), folder)
-    scanned = edit_pictures(contents, lambda picture: picture.pixels)
+    scanned = describe_pictures(contents)
     return scanned.select(*names, "status", "file_format", "orientation", *_RESULT)
 
 
-def orient_images(spark: SparkSession, input_dir: str) -> DataFrame:
+def orient_images(
+    spark: SparkSession, input_dir: str, *, max_pixels: int = MAX_PIXELS
+) -> DataFrame:
     """Turn every picture upright by its EXIF orientation."""
     is_ok = F.col("status") == status.OK
     applied = F.when(is_ok, geometry.effective_orientation(F.col("orientation")))
-    return _edited(spark, input_dir, pixels.upright).select(
+    return _edited(spark, input_dir, pixels.upright, Decoding(0, max_pixels=max_pixels)).select(
         "file_id", "status", applied.alias("orientation"), *_RESULT
     )
 
 
 def convert_channels(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_pixels: int = MAX_PIXELS,
 ) -> DataFrame:
     """Publish every picture as ``rgb_pixels``, for models that expect that order of channels."""
 
     def to_rgb(picture: pixels.Picture):
         return pixels.swap_channels(picture.pixels)
 
-    return _published(spark, input_dir, to_rgb, f"{output_folder(spark, output_dir)}/rgb_pixels")
+    location = f"{output_folder(spark, output_dir)}/rgb_pixels"
+    return _published(spark, input_dir, to_rgb, Decoding(0, max_pixels=max_pixels), location)
 
 
 def cap_image_size(spark: SparkSession, input_dir: str, *, max_side: int = MAX_SIDE) -> DataFrame:
     """Shrink large pictures to a longer side of ``max_side``, keeping their shape."""
-    capped = _edited(spark, input_dir, lambda picture: pixels.cap(picture.pixels, max_side))
-    return capped.select("file_id", "status", *_RESULT)
 
+    def cap(picture: pixels.Picture):
+        return pixels.cap(picture.pixels, max_side)
 
-def center_crop(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _edited(spark, input_dir, cap, Decoding(max_side)).select("file_id", "status", *_RESULT)
+
+
+def center_crop(spark: SparkSession, input_dir: str, *, max_pixels: int = MAX_PIXELS) -> DataFrame:
     """Cut the largest centred square out of every picture."""
-    return _edited(spark, input_dir, lambda picture: pixels.largest_square(picture.pixels)).select(
+
+    def crop(picture: pixels.Picture):
+        return pixels.largest_square(picture.pixels)
+
+    return _edited(spark, input_dir, crop, Decoding(0, max_pixels=max_pixels)).select(
         "file_id",
         "status",
         geometry.crop_origin(F.col("source_width"), F.col("width")).alias("crop_x"),
@@ -106,7 +134,11 @@ def center_crop(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def resize_images(spark: SparkSession, input_dir: str, *, side: int = SQUARE_SIDE) -> DataFrame:
     """Resize every picture to a square by bilinear interpolation."""
-    resized = _edited(spark, input_dir, lambda picture: pixels.resize(picture.pixels, side, side))
+
+    def resize(picture: pixels.Picture):
+        return pixels.resize(picture.pixels, side, side)
+
+    resized = _edited(spark, input_dir, resize, Decoding(side, keep_shape=False))
     return resized.select("file_id", "status", *_RESULT)
 
 
@@ -124,7 +156,8 @@ def preprocess_images(
     The pixels are published as ``model_inputs`` for later steps.
     """
     prepare = pixels.ModelInput(max_side, square_side, input_side)
-    return _published(spark, input_dir, prepare, f"{output_folder(spark, output_dir)}/model_inputs")
+    location = f"{output_folder(spark, output_dir)}/model_inputs"
+    return _published(spark, input_dir, prepare, Decoding(max_side), location)
 
 
 def preprocess_geometry(

@@ -4,26 +4,63 @@ The JVM's image readers decode the bytes, and the pixels go straight on to Pytho
 map over the rows: pixels, which are many times larger than the files, are not stored or shuffled.
 """
 
+import dataclasses
+import struct
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import nullcontext
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tagloom.functions.geometry import MAX_SIDE
 from tagloom.functions.picture_headers import read_header
-from tagloom.functions.pixels import Picture
+from tagloom.functions.pixels import Picture, Summary
 from tagloom.sources.jvm import call_java
 from tagloom.tasks import RowFunction, SliceFunction, each_row, map_slices_with
 
+STRIP_PIXELS = 32_000_000
+MAX_PIXELS = 180_000_000
+
+_HEADER = struct.Struct(">iii32sq")
+
+
+@dataclasses.dataclass(frozen=True)
+class Decoding:
+    """How to decode a picture of more than ``strip_pixels``, which is read a strip at a time.
+
+    Given a ``side``, it is resized as the strips pass, so its own size does not matter. The pixels
+    are exactly those of `pixels.cap`, or without ``keep_shape`` of a square `pixels.resize`, so
+    this suits work that begins with that step. With a side of 0 all pixels are kept, and a picture
+    of more than ``max_pixels`` counts as unreadable.
+    """
+
+    side: int = MAX_SIDE
+    keep_shape: bool = True
+    strip_pixels: int = STRIP_PIXELS
+    max_pixels: int = MAX_PIXELS
+
+    def __post_init__(self):
+        if self.side < 0 or self.strip_pixels < 1 or not 0 < self.max_pixels <= 700_000_000:
+            raise ValueError("sizes must be positive, and a row holds 700 million pixels at most")
+
 
 def _to_picture(content: bytes | None, decoded: bytes | None) -> Picture | None:
     header = read_header(content) if decoded else None
     if header is None:
         return None
-    pixels = np.frombuffer(decoded, np.uint8, offset=4)
-    return Picture(pixels.reshape(-1, int.from_bytes(decoded[:4]), 3), *header)
+    row_width, width, height, digest, corner_sum = _HEADER.unpack_from(decoded)
+    pixels = np.frombuffer(decoded, np.uint8, offset=_HEADER.size).reshape(-1, row_width, 3)
+    if pixels.shape[:2] == (height, width):
+        return Picture(pixels, *header)
+    corner_mean = corner_sum / (3 * ((width + 1) // 2) * ((height + 1) // 2))
+    return Picture(pixels, *header, Summary(width, height, digest.hex(), corner_mean))
+
+
+def decode(spark: SparkSession, content: Column, decoding: Decoding = Decoding()) -> Column:
+    settings = map(F.lit, dataclasses.astuple(decoding))
+    return call_java(spark, "DecodePicture", BinaryType(), content, *settings)
 
 
 def map_picture_slices(
@@ -31,6 +68,7 @@ def map_picture_slices(
     make_measure: Callable[[], SliceFunction],
     outputs: str,
     inputs: Sequence[str] = (),
+    decoding: Decoding = Decoding(),
 ) -> DataFrame:
     """`map_pictures` for a measure that takes several rows of a picture and its ``inputs``.
 
@@ -47,14 +85,16 @@ def map_picture_slices(
 
         return nullcontext(measure_slice)
 
-    decoded = call_java(files.sparkSession, "DecodePicture", BinaryType(), F.col("content"))
+    decoded = decode(files.sparkSession, F.col("content"), decoding)
     rows, columns = files.withColumn("_decoded", decoded), ["content", "_decoded", *inputs]
     return map_slices_with(rows, columns, open_function, outputs, rows_at_once=32)
 
 
-def map_pictures(files: DataFrame, measure: RowFunction, outputs: str) -> DataFrame:
+def map_pictures(
+    files: DataFrame, measure: RowFunction, outputs: str, decoding: Decoding = Decoding()
+) -> DataFrame:
     """Replace ``content`` by the ``outputs`` of ``measure(picture)``. Other columns pass through.
 
     The outputs are null unless the content is a complete JPEG, PNG or BMP.
     """
-    return map_picture_slices(files, lambda: each_row(measure), outputs)
+    return map_picture_slices(files, lambda: each_row(measure), outputs, decoding=decoding)
