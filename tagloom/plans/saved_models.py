@@ -20,6 +20,40 @@ from tagloom.tasks import side_by_side, spread
 _EXPORTS = "exported_models"
 
 
+class MediaModels:
+    """The saved recogniser, and the default picture model of one project with its label file."""
+
+    def __init__(self, spark: SparkSession, model_dir: str, project: str):
+        self._project = project
+        self._vocabulary = stored.require_published(spark, f"{model_dir}/{WORD_MODEL}")
+        self._versions = iterations.with_label_files(
+            stored.require_published(spark, f"{model_dir}/model_iterations"),
+            stored.newest_version(spark, f"{model_dir}/{_EXPORTS}"),
+        )
+
+    def describe(self, contents: DataFrame) -> DataFrame:
+        """Tell what the ``content`` at each ``path`` is, and classify or transcribe it."""
+        contents = contents.withColumns(
+            {
+                "n_bytes": F.octet_length("content").cast("bigint"),
+                "sound": F.col("content"),
+                "project": F.lit(self._project),
+            }
+        )
+        heard = speech.transcribe(contents, self._vocabulary, "sound")
+        is_audio, is_image = F.col("is_readable"), F.col("status") != status.INVALID_INPUT
+        heard = heard.withColumnRenamed("status", "heard")
+        return inference.classify(heard, self._versions).select(
+            "path",
+            "n_bytes",
+            F.when(is_audio, "audio").when(is_image, "image").otherwise("other").alias("kind"),
+            F.when(is_audio, F.col("heard")).otherwise(F.col("status")).alias("status"),
+            "label",
+            "probability",
+            "text",
+        )
+
+
 def save_models(
     spark: SparkSession,
     input_dir: str,
@@ -102,28 +136,7 @@ def process_media_folder(
     Pictures get the default model of one project. Results go to ``media_files``, and files that
     are unreadable, unclear or of another kind to ``rejected_media_files``.
     """
-    vocabulary = stored.require_published(spark, f"{model_dir}/{WORD_MODEL}")
-    versions = iterations.with_label_files(
-        stored.require_published(spark, f"{model_dir}/model_iterations"),
-        stored.newest_version(spark, f"{model_dir}/{_EXPORTS}"),
-    )
+    models = MediaModels(spark, model_dir, project)
     found = files.list_files(spark, input_dir).select("path", "location")
-    contents = files.read_files(storage.materialize(found, "listing"), input_dir).withColumns(
-        {
-            "n_bytes": F.octet_length("content").cast("bigint"),
-            "sound": F.col("content"),
-            "project": F.lit(project),
-        }
-    )
-    heard = speech.transcribe(contents, vocabulary, "sound").withColumnRenamed("status", "heard")
-    is_audio, is_image = F.col("is_readable"), F.col("status") != status.INVALID_INPUT
-    results = inference.classify(heard, versions).select(
-        "path",
-        "n_bytes",
-        F.when(is_audio, "audio").when(is_image, "image").otherwise("other").alias("kind"),
-        F.when(is_audio, F.col("heard")).otherwise(F.col("status")).alias("status"),
-        "label",
-        "probability",
-        "text",
-    )
+    results = models.describe(files.read_files(storage.materialize(found, "listing"), input_dir))
     return stored.publish_by_status(results, output_folder(spark, output_dir), "media_files")

@@ -70,14 +70,14 @@ def _open_writer(folder_uri: str, drafts_uri: str) -> Iterator[RowFunction]:
     yield write
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to its relative ``path`` in a folder that does not exist yet.
+def write_files(files: DataFrame, folder: str, exist_ok: bool = False) -> None:
+    """Write each row's ``content`` to its relative ``path`` in a folder, by default a new one.
 
     A file gets its name only when complete, so a retried task does no harm. A ``modified_at``
     column becomes the file's time; a store that cannot keep times then raises.
     """
     spark = files.sparkSession
-    if storage.exists(spark, folder):
+    if not exist_ok and storage.exists(spark, folder):
         raise FileExistsError(folder)
     uri = storage.qualified(spark, folder)
     has_times = "modified_at" in files.columns

@@ -1,6 +1,6 @@
 """The streaming jobs.
 
-Each reads the files that have been added to its input table since the last run with the same
+Each reads the files that have been added to its input since the last run with the same
 ``output_dir``, updates its stored table there and returns it. Late rows always count, and the
 result does not depend on how the stream is cut into batches.
 """
@@ -18,10 +18,12 @@ from tagloom.operators import crawl, inference, intents, replies, sentiment, spe
 from tagloom.operators.lexicon import is_inlined
 from tagloom.plans.commands import INTENT_MODEL, train_intents
 from tagloom.plans.inputs import current_versions
+from tagloom.plans.saved_models import MediaModels
 from tagloom.plans.spoken_commands import WORD_MODEL, train_recogniser
-from tagloom.sources import stored
+from tagloom.sources import storage, stored
 from tagloom.sources.storage import materialize, output_folder
 from tagloom.sources.tables import read_stream, read_table
+from tagloom.streaming import folders
 from tagloom.streaming.sinks import AppendedTable, MergedTable, drain, drain_once_each
 from tagloom.tasks import spread
 
@@ -343,3 +345,47 @@ def stream_speech_to_intent(
     clips = read_stream(spark, input_dir, "audio_clips", files_per_batch)
     drain(clips.select("clip_id", "content"), handle, f"{accepted.location}/_checkpoint")
     return accepted.read(spark).unionByName(rejected.read(spark))
+
+
+def stream_media_folder(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str,
+    project: str,
+    state_dir: str | None = None,
+    files_per_batch: int = folders.FILES_PER_BATCH,
+    watch_seconds: float = 0.0,
+) -> DataFrame:
+    """Classify each picture and transcribe each clip that arrives below a plain folder, once.
+
+    Results are appended to ``arrived_media``, and unreadable or unclear files to its ``rejected_``
+    table. The stream's state lies beside them, or in ``state_dir``. ``run_no`` is the run that
+    processed a file; after the first, only runs that find work are counted.
+    """
+    output_dir = output_folder(spark, output_dir)
+    state_dir = state_dir or f"{output_dir}/arrived_media_state"
+    folder = folders.WatchedFolder(spark, input_dir, state_dir)
+    models = MediaModels(spark, model_dir, project)
+    schema = """path string, run_no int, n_bytes bigint, kind string, status string, label string,
+        probability double, text string"""
+    accepted = AppendedTable(folder.outside(f"{output_dir}/arrived_media"), schema)
+    rejected = AppendedTable(f"{output_dir}/rejected_arrived_media", schema)
+    run_no = len(stored.numbered_folders(spark, f"{state_dir}/runs", "run")) + 1
+
+    def count_run() -> None:
+        storage.make_folder(spark, f"{state_dir}/runs/run={run_no}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        count_run()
+        with storage.temporary_folder(spark, "described") as described:
+            models.describe(batch).withColumn("run_no", F.lit(run_no)).write.parquet(described)
+            results = spark.read.schema(schema).parquet(described)
+            accepted.add(results.where(F.col("status") == status.OK), batch_id)
+            rejected.add(results.where(F.col("status") != status.OK), batch_id)
+
+    if run_no == 1:
+        count_run()
+    folder.drain(handle, files_per_batch, watch_seconds)
+    return accepted.read(spark).unionByName(rejected.read(spark))

@@ -19,7 +19,7 @@ _MAX_UNMERGED_BATCHES = 200
 _starting = threading.Lock()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+def start_query(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a query, with better defaults for its state where the session has no own settings."""
     defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
     if spark.sparkContext.master.startswith("local"):
@@ -40,7 +40,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Hand all batches that have arrived since the checkpoint to ``handle``, then return."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    query = _start(stream.sparkSession, writer.trigger(availableNow=True))
+    query = start_query(stream.sparkSession, writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:

@@ -3,9 +3,11 @@ import pytest
 
 from tagloom.plans import commands, saved_models, spoken_commands
 from tagloom.sources import stored
+from tagloom.streaming import jobs
 from tests import media
 from tests.media import spoken, wav
 from tests.support import Tables, assert_same_rows, at, rows_of
+from tests.test_watched_folder import put
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +98,18 @@ def test_typed_commands_are_scored_with_the_saved_model(spark, tables, model_dir
 def test_missing_models_are_an_error(spark, tables):
     with pytest.raises(FileNotFoundError, match="word_spectra"):
         saved_models.interpret_with_saved_models(spark, tables.dir, model_dir=tables.dir)
+
+
+def test_arriving_files_are_processed_once_in_numbered_runs(spark, model_dir, tmp_path, output_dir):
+    def run(contents: dict[str, bytes]) -> list[tuple]:
+        put(tmp_path / "inbox", contents)
+        options = {"model_dir": model_dir, "project": "p"}
+        found = jobs.stream_media_folder(spark, f"{tmp_path}/inbox", output_dir, **options)
+        return rows_of(found, "path", "run_no", "kind", "status", "label", "text")
+
+    picture = media.bmp(np.zeros((1, 4, 3), np.uint8))
+    first = [("a", 1, "image", "ok", "b", None), ("b", 1, "other", "invalid_input", None, None)]
+    assert run({"a": picture, "b": b""}) == first == run({"b": picture})
+    late = ("_more/.c", 2, "audio", "ok", None, "fan on")
+    assert run({late[0]: wav(spoken("fan on"))}) == [late, *first]
+    assert rows_of(spark.read.parquet(f"{output_dir}/rejected_arrived_media"), "path") == [("b",)]
