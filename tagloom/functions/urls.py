@@ -34,6 +34,11 @@ def url_parts(url: Column | str) -> Column:
     return F.when(F.regexp_like(url, F.lit(pattern)), parts)
 
 
+def host_of(url: Column | str) -> Column:
+    """The lower-cased text from the first ``://`` up to any slash; empty without a ``://``."""
+    return F.lower(F.regexp_extract(url, "://([^/]*)", 1))
+
+
 def file_name(url: Column | str) -> Column:
     """The text after the last slash, without query string or fragment."""
     return F.substring_index(F.regexp_extract(url, r"^[^?#]*", 0), "/", -1)

@@ -9,9 +9,9 @@ from tagloom.functions.markup import Step, select_values
 from tagloom.functions.status import HTTP_OK
 from tagloom.functions.urls import file_name, join_url
 from tagloom.operators.curation import EXAMPLE
-from tagloom.sources import stored
+from tagloom.sources import addresses, stored
 from tagloom.sources.storage import materialize
-from tagloom.tasks import map_rows, spread
+from tagloom.tasks import as_lookup, map_rows, spread
 
 PAGE_SERVICE = "page"
 MEDIA_SERVICE = "media"
@@ -59,12 +59,15 @@ def read_bodies(
 ) -> DataFrame:
     """What ``reduce`` makes of the ``content`` of each wanted ``delivery``, as it is read.
 
-    If the wanted ones are too many to broadcast, all bodies are reduced and the results joined.
+    If the wanted ones are too many to broadcast, tasks fetch them from where they lie. Either way
+    no other body reaches ``reduce``, and none is shuffled.
     """
     wanted, bodies = wanted.select("delivery"), responses.select("delivery", "content")
     if wanted.count() <= MAX_BROADCAST_DELIVERIES:
         return reduce(bodies.join(F.broadcast(wanted), "delivery", "left_semi"))
-    return reduce(bodies).join(wanted, "delivery")
+    paths = as_lookup(responses.select("delivery.file", "_metadata.file_path").distinct())
+    places = wanted.select("delivery", "delivery.file", "delivery.row_index").join(paths, "file")
+    return reduce(addresses.read_at(places.drop("file"), "content"))
 
 
 def keep_ok(responses: DataFrame) -> DataFrame:
@@ -116,7 +119,7 @@ def tagged_links(listings: DataFrame, responses: DataFrame) -> DataFrame:
     responses = with_delivery(responses)
     current = newest_deliveries(responses, listings.select(listing_url().alias("url")))
     current = current.where(F.col("status_code") == HTTP_OK).withColumnRenamed("url", "page_url")
-    links = read_bodies(keep_ok(responses), current, lambda bodies: card_links(spread(bodies)))
+    links = read_bodies(responses, current, lambda bodies: card_links(spread(bodies)))
     pages = current.join(links, "delivery")
     return seeds.join(pages, "page_url").select(*listings.columns, F.explode("links").alias("url"))
 

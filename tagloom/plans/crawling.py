@@ -1,7 +1,7 @@
 """Fetching listing pages and media, and extracting links from pages."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from tagloom.functions.status import HTTP_OK
 from tagloom.functions.urls import file_name
 from tagloom.operators import crawl
-from tagloom.sources import stored, web
+from tagloom.sources import pacing, storage, stored, web
+from tagloom.sources.bucketed import N_BUCKETS, BucketedTable
 from tagloom.sources.storage import materialize, output_folder
 from tagloom.sources.tables import read_table
 from tagloom.tasks import as_lookup, spread
 
 PAGE_HEADERS = {"Accept": "text/html", "Accept-Language": "en", "User-Agent": "tagloom"}
+CRAWL_HEADERS = PAGE_HEADERS | {"Accept": "*/*"}
+
+_CRAWLED = "url string, status_code int, error string, content binary, crawl_id string"
 
 
 def _n_bytes() -> Column:
@@ -87,6 +91,74 @@ def fetch_live_urls(
     return _outcomes(requests, answers)
 
 
+def _pages_and_media(spark: SparkSession, input_dir: str) -> DataFrame:
+    responses = read_table(spark, input_dir, "http_responses")
+    media = responses.where(F.col("service") == crawl.MEDIA_SERVICE).select("url")
+    pages = _listing_requests(spark, input_dir).select("url")
+    return materialize(pages.union(media).dropna().distinct(), "urls")
+
+
+def _crawl_table(spark: SparkSession, crawl_dir: str, n_buckets: int = N_BUCKETS) -> BucketedTable:
+    return BucketedTable(spark, f"{crawl_dir}/crawl_table", _CRAWLED, "url", n_buckets)
+
+
+def _look_up(urls: DataFrame, table: BucketedTable) -> DataFrame:
+    content = F.when(F.col("status_code") == HTTP_OK, F.col("content"))
+    found = table.look_up(urls).withColumn("content", content)
+    found = found.select("url", "status_code", "error", _n_bytes(), _sha256(), "crawl_id")
+    return urls.join(found, "url", "left")
+
+
+def look_up_crawl(spark: SparkSession, input_dir: str, *, crawl_dir: str) -> DataFrame:
+    """Look up each listing page and media url in the table that `crawl_with_pacing` has stored."""
+    if not storage.exists(spark, f"{crawl_dir}/crawl_table"):
+        raise FileNotFoundError(f"nothing has been crawled into {crawl_dir}")
+    return _look_up(_pages_and_media(spark, input_dir), _crawl_table(spark, crawl_dir))
+
+
+def crawl_with_pacing(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    headers: Mapping[str, str] = CRAWL_HEADERS,
+    pace: pacing.Pace = pacing.Pace(),
+    policy: web.FetchPolicy = web.FetchPolicy(),
+    transport: web.Transport = web.http_transport,
+    clock: Callable[[], pacing.Clock] = pacing.SystemClock,
+    n_buckets: int = N_BUCKETS,
+) -> DataFrame:
+    """Crawl all listing pages and media at a limited rate per host, and list the attempts.
+
+    Each url's last answer goes to ``crawl_table``, and urls that are there are not asked for again.
+    ``crawl_attempts`` logs all requests, and ``failed_urls`` lists the urls that have no content,
+    with those that a halted host has left to a later run. Checksums are of the stored contents.
+    """
+    output_dir = output_folder(spark, output_dir)
+    urls, table = _pages_and_media(spark, input_dir), _crawl_table(spark, output_dir, n_buckets)
+    attempts = pacing.fetch_paced(table.lacking(urls), headers, pace, policy, transport, clock)
+    attempts = attempts.withColumn("crawl_id", F.lit(uuid.uuid4().hex))
+    with storage.temporary_folder(spark, "answers") as answers:
+        attempts.write.parquet(answers)
+        attempts = spark.read.schema(attempts.schema).parquet(answers)
+        # The log comes first, so that a stop leaves no stored url without its attempts.
+        log = stored.append(attempts.drop("content"), f"{output_dir}/crawl_attempts")
+        table.append(attempts.where("is_final"))
+    found = materialize(_look_up(urls, table), "crawled")
+    failed = found.where(F.isnull("sha256")).select("url", "status_code", "error")
+    stored.publish(failed, f"{output_dir}/failed_urls")
+    return log.join(found.select("url", "crawl_id", "sha256"), ["url", "crawl_id"]).select(
+        "url",
+        "attempt",
+        "host",
+        "seq",
+        F.floor("sent_at").alias("sent_second"),
+        "status_code",
+        "is_final",
+        F.when(F.col("is_final"), F.col("sha256")).alias("sha256"),
+    )
+
+
 def keep_ok_responses(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the logged responses that can be used: status exactly 200, with content."""
     usable = crawl.keep_ok(read_table(spark, input_dir, "http_responses"))

@@ -1,9 +1,11 @@
 """Fetching URLs and calling services from inside tasks."""
 
+import functools
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,14 @@ from pyspark.sql import functions as F
 from tagloom.functions.urls import url_parts
 from tagloom.tasks import map_rows_with
 
-# get(url, headers, timeout in seconds) gives the status code and the body. It raises OSError if
-# no answer came and ValueError if the request cannot be made at all.
-Get = Callable[[str, Mapping[str, str], float], tuple[int, bytes | None]]
+# The status code and the body, which the answer's headers may follow.
+Reply = tuple[int, bytes | None] | tuple[int, bytes | None, Mapping[str, str]]
+# get(url, headers, timeout in seconds) gives a reply. It raises OSError if no answer came and
+# ValueError if the request cannot be made at all.
+Get = Callable[[str, Mapping[str, str], float], Reply]
 Transport = Callable[[], AbstractContextManager[Get]]
 # post(operation, JSON body, timeout in seconds) answers and raises in the same way.
-Post = Callable[[str, str, float], tuple[int, bytes | None]]
+Post = Callable[[str, str, float], Reply]
 Service = Callable[[], AbstractContextManager[Post]]
 
 MAX_BODY_BYTES = 128 * 1024 * 1024
@@ -32,27 +36,31 @@ def http_transport(max_bytes: int = MAX_BODY_BYTES) -> Iterator[Get]:
 
     with requests.Session() as session:
 
-        def get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
+        def get(url: str, headers: Mapping[str, str], timeout: float) -> Reply:
             with session.get(url, headers=headers, timeout=timeout, stream=True) as response:
                 body = bytearray()
                 for part in response.iter_content(2**16):
                     body += part
                     if len(body) > max_bytes:
                         raise ValueError(f"the body has more than {max_bytes} bytes")
-                return response.status_code, bytes(body)
+                return response.status_code, bytes(body), response.headers
 
         yield get
 
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How patiently to fetch, and how many requests may be in flight, in all and to one host."""
+    """How patiently to fetch, and how many requests may be in flight, in all and to one host.
+
+    A body of over ``max_body_bytes`` fails its request, with an error that says so.
+    """
 
     timeout_seconds: float = 10.0
     max_attempts: int = 3
     backoff_seconds: float = 0.5
     connections: int | None = None
     connections_per_host: int = 32
+    max_body_bytes: int = MAX_BODY_BYTES
 
     def __post_init__(self):
         if min(self.max_attempts, self.connections_per_host) < 1:
@@ -61,15 +69,37 @@ class FetchPolicy:
     def n_tasks(self, spark: SparkSession) -> int:
         return self.connections or spark.sparkContext.defaultParallelism
 
+    def limit(self, transport: Transport) -> Transport:
+        """The transport, which if it is the built-in one stops reading a body that is too large."""
+        is_built_in = transport is http_transport
+        return functools.partial(transport, self.max_body_bytes) if is_built_in else transport
+
+
+class Answer(NamedTuple):
+    """What came of one request. One that ``was_sent`` in vain may succeed another time."""
+
+    status_code: int | None
+    content: bytes | None
+    headers: Mapping[str, str]
+    error: str | None = None
+    was_sent: bool = True
+
+
+def send_once(send: Get | Post, policy: FetchPolicy, *request) -> Answer:
+    try:
+        code, content, *headers = send(*request, policy.timeout_seconds)
+        if len(content or b"") > policy.max_body_bytes:
+            raise ValueError(f"the body has more than {policy.max_body_bytes} bytes")
+    except (OSError, ValueError) as failure:
+        error = f"{type(failure).__name__}: {failure}"
+        return Answer(None, None, {}, error, not isinstance(failure, ValueError))
+    return Answer(code, content, dict(*headers))
+
 
 def _with_retries(send: Get | Post, policy: FetchPolicy, *request) -> tuple:
     for attempt in range(1, policy.max_attempts + 1):
-        try:
-            (code, content), error = send(*request, policy.timeout_seconds), None
-            worth_retrying = code in _RETRY_CODES
-        except (OSError, ValueError) as failure:
-            code, content, error = None, None, f"{type(failure).__name__}: {failure}"
-            worth_retrying = not isinstance(failure, ValueError)
+        code, content, _, error, was_sent = send_once(send, policy, *request)
+        worth_retrying = was_sent if error else code in _RETRY_CODES
         if not worth_retrying or attempt == policy.max_attempts:
             break
         time.sleep(policy.backoff_seconds * 2 ** (attempt - 1))
@@ -116,7 +146,7 @@ def fetch(
         .repartition(policy.n_tasks(urls.sparkSession), lane)
         .withColumns({"headers": headers, "target": F.col("url"), "payload": headers})
     )
-    return _send_all(requests, transport, policy, dict)
+    return _send_all(requests, policy.limit(transport), policy, dict)
 
 
 def call(requests: DataFrame, service: Service, policy: FetchPolicy = FetchPolicy()) -> DataFrame:

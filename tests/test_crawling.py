@@ -2,9 +2,12 @@ import hashlib
 from contextlib import contextmanager, nullcontext
 from io import BytesIO
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import requests
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tagloom import tasks
 from tagloom.operators import crawl
@@ -81,11 +84,39 @@ def test_bodies_are_read_once_and_never_sorted_or_shuffled(spark, small_dir, mon
             of_log = (own for own in (*written, result) if "http_resp" in str(own.inputFiles()))
             steps = [step for own in of_log for step in steps_with("content", own)]
             results.append(rows_of(result))
-        assert steps.count("Scan") == 1
+        # Beyond the limit, tasks fetch the wanted bodies themselves.
+        assert steps.count("Scan") == (1 if limit else 0)
         assert not [step for step in steps if "Sort" in step or "Exchange" in step]
     assert results[0] == results[-1] != []
 
 
+@pytest.mark.parametrize("limit", [crawl.MAX_BROADCAST_DELIVERIES, 0])
+def test_only_the_wanted_bodies_are_processed(spark, tmp_path, monkeypatch, limit):
+    def refuse_others(bodies):
+        is_wanted = bodies.content.isNull() | bodies.content.cast("string").endswith("7")
+        return bodies.where(F.assert_true(is_wanted).isNull())
+
+    monkeypatch.setattr(crawl, "MAX_BROADCAST_DELIVERIES", limit)
+    folder = tmp_path / "a 100% log"
+    folder.mkdir()
+    for first in (0, 200):
+        ids = range(first, first + 200)
+        log = {"response_id": ids, "content": [None if n == 7 else b"%d" % n for n in ids]}
+        pq.write_table(pa.table(log), folder / f"{first}.parquet", row_group_size=45)
+    log = crawl.with_delivery(spark.read.parquet(str(folder)))
+    wanted = log.where("response_id IN (7, 17, 37, 187, 207, 397)")
+    bodies = rows_of(crawl.read_bodies(log, wanted, refuse_others), "content")
+    assert bodies == [(None,), (b"17",), (b"187",), (b"207",), (b"37",), (b"397",)]
+
+
+def test_only_status_200_with_content_is_usable(spark, tables):
+    rows = [(1, "a", 200, b"abc"), (2, "a", 200, b""), (3, "b", 201, b"x"), (4, "c", 200, None)]
+    rows += [(5, "d", None, b"x"), rows[0]]
+    tables.add("http_responses", "response_id url status_code content", *rows, service="page")
+    usable = crawling.keep_ok_responses(spark, tables.dir)
+    assert rows_of(usable) == [(1, "page", "a", None, 3), (2, "page", "a", None, 0)]
+
+
 def test_selectors_are_parameters(spark, tables):
     tables.add("pages", "page_id html", (1, "<p class=x><b id=1><p><b id=2>"), (2, None), (3, ""))
     steps = [("P", "x"), ("b", None)]
@@ -188,12 +219,15 @@ def test_http_transport_sends_headers_and_timeout(monkeypatch):
         response = requests.Response()
         response.status_code, response.request = 203, request
         response.raw = BytesIO(f"{request.method} {request.headers['Accept']} {timeout}".encode())
+        response.headers["Retry-After"] = "1"
         return response
 
     monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", answer_without_network)
     with web.http_transport() as get:
-        assert get("https://shop.example/", {"Accept": "x"}, 3) == (203, b"GET x 3")
-    with web.http_transport(max_bytes=6) as get, pytest.raises(ValueError, match="more than 6"):
+        reply = get("https://shop.example/", {"Accept": "x"}, 3)
+        assert reply == (203, b"GET x 3", {"Retry-After": "1"})
+    limited = web.FetchPolicy(max_body_bytes=6).limit(web.http_transport)
+    with limited() as get, pytest.raises(ValueError, match="more than 6"):
         get("https://shop.example/", {"Accept": "x"}, 3)
 
 
