@@ -15,7 +15,7 @@ from tagloom.sources.storage import materialize
 from tagloom.sources.tables import read_table
 
 
-def _param(name: str, doc: str, converter=TypeConverters.toString) -> Param:
+def param(name: str, doc: str, converter=TypeConverters.toString) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
 
@@ -33,9 +33,9 @@ class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 class SearchCatalog(Stage):
     """Queries in, result pages out."""
 
-    inputDir = _param("inputDir", "folder that holds the image_index table")
-    imageType = _param("imageType", "the type of image to find")
-    maxPages = _param("maxPages", "most pages to ask of one query", TypeConverters.toInt)
+    inputDir = param("inputDir", "folder that holds the image_index table")
+    imageType = param("imageType", "the type of image to find")
+    maxPages = param("maxPages", "most pages to ask of one query", TypeConverters.toInt)
     defaults = {"imageType": search.PHOTO, "maxPages": None}
 
     def _transform(self, queries: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ class SearchCatalog(Stage):
 class LabelHits(Stage):
     """Result pages in, one labelled row per hit out."""
 
-    label = _param("label", "one tag for all hits, in place of each query's own")
+    label = param("label", "one tag for all hits, in place of each query's own")
     defaults = {"label": None}
 
     def _transform(self, pages: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ class LabelHits(Stage):
 class CapPerTag(Stage):
     """Keeps the first hits of each tag."""
 
-    cap = _param("cap", "most hits to keep per tag", TypeConverters.toInt)
+    cap = param("cap", "most hits to keep per tag", TypeConverters.toInt)
     defaults = {"cap": curation.HITS_PER_TAG}
 
     def _transform(self, hits: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ class CapPerTag(Stage):
 class DropIncomplete(Stage):
     """Drops rows that lack a required value."""
 
-    columns = _param("columns", "columns that must not be null", TypeConverters.toListString)
+    columns = param("columns", "columns that must not be null", TypeConverters.toListString)
     defaults = {"columns": ["url"]}
 
     def _transform(self, hits: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ class DropIncomplete(Stage):
 class RewriteUrls(Stage):
     """Replaces one domain by another in each url."""
 
-    oldCol = _param("oldCol", "column with the text to replace")
-    newCol = _param("newCol", "column with its replacement")
+    oldCol = param("oldCol", "column with the text to replace")
+    newCol = param("newCol", "column with its replacement")
     defaults = {"oldCol": "shop_domain", "newCol": "asset_domain"}
 
     def _transform(self, hits: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ class RewriteUrls(Stage):
 class StoreExamples(Stage):
     """Adds the rows' examples and tags to the stored training set, and passes the rows on."""
 
-    inputDir = _param("inputDir", "folder that holds the project_tags table")
-    outputDir = _param("outputDir", "folder of the growing project_tags and training_set")
+    inputDir = param("inputDir", "folder that holds the project_tags table")
+    outputDir = param("outputDir", "folder of the growing project_tags and training_set")
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         rows, output_dir = materialize(rows, "examples"), self.getOrDefault(self.outputDir)
@@ -108,7 +108,7 @@ class StoreExamples(Stage):
 class DedupeUrls(Stage):
     """Leaves one row per project and url, with its ``tag_names``."""
 
-    keep = _param("keep", "'last' for the tag of the last query, 'all' for every tag")
+    keep = param("keep", "'last' for the tag of the last query, 'all' for every tag")
     defaults = {"keep": "last"}
 
     def _transform(self, hits: DataFrame) -> DataFrame:

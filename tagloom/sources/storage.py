@@ -58,6 +58,15 @@ def rename_folder(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}; is another writer running?")
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a location that is still free."""
+    (system, source_path), (target_system, target_path) = (
+        _locate(spark, location) for location in (source, target)
+    )
+    streams = system.open(source_path), target_system.create(target_path, False)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, 2**20, True)
+
+
 def open_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and path of a `qualified` URI, for use inside tasks."""
     scheme, _, rest = uri.partition(":")
