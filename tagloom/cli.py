@@ -16,6 +16,8 @@ from tagloom.plans import (
     crawling,
     documents,
     media_files,
+    network_training,
+    saved_indexes,
     saved_models,
     scoring,
     searching,
@@ -39,7 +41,9 @@ _JOB_MODULES = (
     scoring,
     training,
     url_training,
+    network_training,
     similarity,
+    saved_indexes,
     documents,
     commands,
     spoken_commands,

@@ -8,6 +8,7 @@ from tagloom.plans import (
     crawling_sql,
     documents_sql,
     pictures_sql,
+    saved_indexes_sql,
     searching_sql,
     service_calls_sql,
     training_sets_sql,
@@ -21,6 +22,7 @@ SQL_MODULES = (
     documents_sql,
     jobs_sql,
     pictures_sql,
+    saved_indexes_sql,
     searching_sql,
     service_calls_sql,
     training_sets_sql,

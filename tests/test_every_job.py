@@ -6,16 +6,29 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tagloom.cli import JOBS
-from tagloom.sources import web
+from tagloom.sources import pacing, web
 from tests.support import Tables, plan_of, unreachable_web
 
 NEEDS_CALLERS_MODEL = {
     "call_text_service",
     "process_media_folder",
     "similar_images_pretrained",
+    "stream_media_folder",
+    "train_on_network_outputs",
     "transcribe_open_vocabulary",
 }
-PART_OF_ANOTHER = {"learn_from_urls", "save_models", "tag_later_uploads"}
+PART_OF_ANOTHER = {
+    "index_photos",
+    "index_pictures",
+    "learn_from_urls",
+    "look_up_crawl",
+    "save_models",
+    "search_photo_index",
+    "search_picture_index",
+    "tag_later_uploads",
+    "tag_with_saved_chain",
+    "train_connected_recogniser",
+}
 FETCHING = {"download_training_images", "fetch_live_urls", "train_from_urls"}
 NAMES = [name for name in JOBS if name not in NEEDS_CALLERS_MODEL | PART_OF_ANOTHER]
 
@@ -25,6 +38,8 @@ def run_all(spark, run_ahead):
     """Gives each job's rows on some tables, and the plans of its result and all that it stored."""
     current, write = threading.local(), DataFrameWriter.parquet
     offline = {"transport": unreachable_web(), "policy": web.FetchPolicy(max_attempts=1)}
+    options = dict.fromkeys(FETCHING, offline)
+    options["crawl_with_pacing"] = offline | {"pace": pacing.Pace(per_second=1_000)}
 
     def record_and_write(writer, *arguments):
         vars(current).setdefault("plans", []).append(plan_of(writer._df))
@@ -32,7 +47,7 @@ def run_all(spark, run_ahead):
 
     def run(name, input_dir):
         current.plans = []
-        result = JOBS[name](spark, input_dir, **(offline if name in FETCHING else {}))
+        result = JOBS[name](spark, input_dir, **options.get(name, {}))
         return result.collect(), "".join([*current.plans, plan_of(result)])
 
     with pytest.MonkeyPatch.context() as patched:
