@@ -17,13 +17,13 @@ from tagloom.tasks import spread
 
 MIN_IDF = math.log(20)
 MAX_IDF = math.log(10_000)
+MIN_TEXTS = 2
 MAX_SHIPPED_TERMS = 1_000_000
 
 N_DRAWS = 12
 SHARES = (1 / 2, 1 / 8, 1 / 32, 1 / 128, 1 / 512, 1 / 2048)
-# A text that the lexicon covers less than this is signed with all its terms.
-MIN_TERMS = 5
-MIN_COVERAGE = 0.1
+# Begins the fingerprint of a text that has no term of the lexicon.
+UNCOVERED = "~"
 
 _TERMS_PER_SLOT = 4
 
@@ -44,16 +44,22 @@ def terms_of(text: Column) -> Column:
 
 
 def fit_lexicon(
-    docs: DataFrame, *, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF
+    docs: DataFrame,
+    *,
+    min_idf: float = MIN_IDF,
+    max_idf: float = MAX_IDF,
+    min_texts: int = MIN_TEXTS,
 ) -> DataFrame:
     """Each ``term`` whose ``idf``, ln(rows / rows with the term), lies within the band.
 
     The upper end bounds the lexicon however large the corpus is: it has at most exp(``max_idf``)
-    times as many terms as the mean text. All rows count, also null texts and repeated rows.
+    times as many terms as the mean text. In a small corpus it is lowered, so that a term must still
+    be in ``min_texts`` rows and a stray one changes nothing. Null texts and repeated rows count.
     """
     texts = docs.select("text")
     counts = spread(texts).select(F.explode(terms_of(texts["text"])).alias("term"))
-    idfs = counts.groupBy("term").agg(F.log(texts.count() / F.count("*")).alias("idf"))
+    counts = counts.groupBy("term").count().where(F.col("count") >= min_texts)
+    idfs = counts.select("term", F.log(texts.count() / F.col("count")).alias("idf"))
     return materialize(idfs.where(F.col("idf").between(min_idf, max_idf)), "lexicon")
 
 
@@ -70,17 +76,15 @@ def _signatures(terms: Column, draw: Column, shares: tuple[float, ...]) -> Colum
     return _let(F.filter(terms, lambda term: F.xxhash64(draw, term) < bound), sign)
 
 
-def _fingerprint(terms: Column, in_lexicon: Column) -> Column:
-    def choose(known: Column) -> Column:
-        enough = F.greatest(F.lit(MIN_TERMS), MIN_COVERAGE * F.size(terms))
-        return F.sort_array(F.when(F.size(known) >= enough, known).otherwise(terms))
-
+def _fingerprint(text: Column, in_lexicon: Column) -> Column:
     def sign(own: Column) -> Column:
         draws = F.lit(list(range(N_DRAWS)))
         subsets = F.flatten(F.transform(draws, lambda draw: _signatures(own, draw, SHARES)))
-        return F.concat_ws(".", F.hex(F.xxhash64(own)), subsets)
+        return F.when(F.size(own) > 0, F.concat_ws(".", F.hex(F.xxhash64(own)), subsets))
 
-    return _let(_let(in_lexicon, choose), sign)
+    whole_text = F.hex(F.xxhash64(F.coalesce(text, F.lit(""))))
+    marked = F.concat(F.lit(UNCOVERED), whole_text, F.lit("." * N_DRAWS * len(SHARES)))
+    return F.coalesce(_let(F.sort_array(in_lexicon), sign), marked)
 
 
 def _slots(lexicon: DataFrame, n_slots: int) -> Column:
@@ -97,7 +101,7 @@ def _by_lookup(rows: DataFrame, lexicon: DataFrame, n_terms: int) -> DataFrame:
     def is_known(term: Column) -> Column:
         return F.array_contains(F.get("slots", F.pmod(term, n_slots).cast("int")), term)
 
-    signed = _let(terms_of(F.col("text")), lambda own: _fingerprint(own, F.filter(own, is_known)))
+    signed = _fingerprint(F.col("text"), F.filter(terms_of(F.col("text")), is_known))
     return rows.withColumn("slots", _slots(lexicon, n_slots)).select("row", signed.alias("print"))
 
 
@@ -109,7 +113,7 @@ def _by_join(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_set("term").alias("known"))
     )
-    signed = _let(terms_of(F.col("text")), lambda own: _fingerprint(own, F.col("known")))
+    signed = _fingerprint(F.col("text"), F.col("known"))
     return keyed.join(materialize(known, "terms"), "key", "left").select(
         "row", signed.alias("print")
     )
@@ -128,9 +132,10 @@ def add_fingerprint(
     A lexicon of up to ``max_shipped_terms`` is sent to the tasks, so no document is shuffled. A
     larger one is joined, with the same result.
 
-    Equal texts have equal fingerprints, and a null text counts as empty. Texts with few terms from
-    the lexicon, which are all if it is empty, are signed with all their terms rather than be taken
-    for each other. Every row is returned, and an input column named as the output is replaced.
+    Equal texts have equal fingerprints, and a null text counts as empty. A text without any term
+    of the lexicon has only a hash of its whole text after `UNCOVERED`, and so matches just its
+    copies. Texts may have any length. Every row is returned, repeated ones too, an empty table
+    gives none, and an input column named as the output is replaced.
     """
     rows = docs.drop(output).select(F.col(text).alias("text"), F.struct("*").alias("row"))
     n_terms = lexicon.count()

@@ -31,9 +31,9 @@ def plain_terms(text: str | None) -> set[int]:
 
 
 def plain_fingerprint(text: str | None, lexicon: set[int]) -> str:
-    terms = plain_terms(text)
-    known = terms & lexicon
-    terms = sorted(known if len(known) >= max(5, 0.1 * len(terms)) else terms)
+    terms = sorted(plain_terms(text) & lexicon)
+    if not terms:
+        return f"~{xxhash.xxh64_intdigest((text or '').encode(), 42):X}" + "." * 72
     signatures = [f"{hashed(*terms):X}"]
     for draw in range(imatch.N_DRAWS):
         seed = xxhash.xxh64_intdigest(struct.pack("<i", draw), 42)
@@ -65,6 +65,13 @@ def test_fingerprints_equal_a_plain_version_shipped_or_joined(spark, lexicon, ma
     assert_same_rows(rows_of(found, "doc_id", "fingerprint"), expected)
 
 
+def test_a_stray_term_changes_no_fingerprint_in_a_small_corpus(spark):
+    docs = docs_of(spark, [*ROWS, (1, f"{ROWS[0][1]} stray")])
+    found = imatch.add_fingerprint(docs.where("doc_id IN (1, 100)"), imatch.fit_lexicon(docs))
+    ((fingerprint,),) = set(rows_of(found, "fingerprint"))
+    assert not fingerprint.startswith(imatch.UNCOVERED)
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     pairs = []
     for (_, text), (_, other) in zip(ROWS[:60], ROWS[1:]):
