@@ -12,24 +12,30 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm import batches
 from tagloom.operators.ranking import sample_at_most
-from tagloom.sources.storage import materialize
+from tagloom.sources.storage import materialize, materialize_and_measure
+from tagloom.tasks import Batches, map_batches
 
 MAX_POSITIVES = 20_000
-MAX_UNLABELLED = 50_000
+# So that no single text makes a term a cue, it adds at most this to the term's evidence.
+EVIDENCE_PER_TEXT = 3
+# About 100 MB of cues and weights.
+MAX_CUES = 4_000_000
 
 # A term is a word or its first few letters, which also covers inflections never seen in training.
 _STEM_LENGTHS = (4, 5, 6, 7)
 # Up to so many candidates are sent to the tasks, which then count no other term. With more, they
 # count all terms, with equal results.
 _MAX_SENT_TERMS = 1_000_000
+# Features of up to so many numbers, about 50 MB, are held in one process. Larger ones stay in their
+# table and tasks sum each gradient, with equal results.
+_MAX_HELD_VALUES = 2_000_000
 _MIN_EVIDENCE = 4.0
-# So that no single text makes a term a cue, it adds at most this to the term's count.
-_COUNTED_PER_TEXT = 3
 _USUAL_WORDS = 400
 _STEPS = 400
 _LEARNING_RATE = 0.1
@@ -44,18 +50,51 @@ class Features(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, table: pa.RecordBatch) -> "Features":
+        columns = table["columns"]
+        lists = columns.value_parent_indices(), columns.flatten(), table["values"].flatten()
+        return cls(*(part.to_numpy() for part in (table["copies"], *lists)))
+
+    @property
+    def n_rows(self) -> int:
+        return len(self.copies)
+
+    @property
+    def n_texts(self) -> int:
+        return self.copies.sum()
+
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """The last weight is the bias."""
         sums = np.bincount(self.rows, self.values * weights[self.columns], len(self.copies))
         return sums + weights[-1]
 
-    def mean(self, values: np.ndarray) -> float:
-        return np.average(values, weights=self.copies)
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """The gradient of the sum of all texts' scores, and then that sum."""
+        scores = _sigmoid(self.margins(weights))
+        slopes = scores * (1 - scores) * self.copies
+        by_cue = np.bincount(self.columns, self.values * slopes[self.rows], len(weights) - 1)
+        return np.append(by_cue, [slopes.sum(), (scores * self.copies).sum()])
+
+
+class StoredFeatures(NamedTuple):
+    """`Features` in a table, for any number of texts."""
 
-    def mean_gradient(self, slopes: np.ndarray, n_columns: int) -> np.ndarray:
-        slopes = slopes * self.copies / self.copies.sum()
-        sums = np.bincount(self.columns, self.values * slopes[self.rows], n_columns)
-        return np.append(sums, slopes.sum())
+    table: DataFrame
+    n_rows: int
+    n_texts: int
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        def add_up(some: Batches) -> Batches:
+            parts = (Features.of(batch).sums(shared.value) for batch in some)
+            total = sum(parts, np.zeros(len(shared.value) + 1))
+            yield pa.record_batch({"at": np.flatnonzero(total), "value": total[total != 0]})
+
+        shared = self.table.sparkSession.sparkContext.broadcast(weights)
+        parts = map_batches(self.table, add_up, "at long, value double")
+        places, values = parts.groupBy("at").sum("value").toArrow().columns
+        shared.destroy()
+        return np.bincount(places.to_numpy(), values.to_numpy(), len(weights) + 1)
 
 
 @dataclass(frozen=True)
@@ -98,23 +137,23 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def train_weights(
-    positives: Features, unlabelled: Features, n_cues: int, prior: float
+    positives: Features | StoredFeatures,
+    unlabelled: Features | StoredFeatures,
+    n_cues: int,
+    prior: float,
 ) -> np.ndarray:
     """Minimise the non-negative risk under the sigmoid loss, by Adam steps on all examples."""
     weights = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
     momentum, energy = np.zeros((2, n_cues + 1))
     # A cue has to win back this much risk per unit of weight.
-    price = _SPARSITY * len(positives.copies) ** 0.5 * prior / positives.copies.sum()
+    price = _SPARSITY * positives.n_rows**0.5 * prior / positives.n_texts
     price = np.append(np.full(n_cues, price), 0)
     for step in range(1, _STEPS + 1):
-        on_positives = _sigmoid(positives.margins(weights))
-        on_unlabelled = _sigmoid(unlabelled.margins(weights))
-        toward_positives = positives.mean_gradient(on_positives * (1 - on_positives), n_cues)
-        toward_unlabelled = unlabelled.mean_gradient(on_unlabelled * (1 - on_unlabelled), n_cues)
-        clean_risk = unlabelled.mean(on_unlabelled) - prior * positives.mean(on_positives)
-        clean_gradient = toward_unlabelled - prior * toward_positives
+        on_toxic = prior * positives.sums(weights) / positives.n_texts
+        on_clean = unlabelled.sums(weights) / unlabelled.n_texts - on_toxic
+        clean_gradient, clean_risk = on_clean[:-1], on_clean[-1]
         if clean_risk >= 0:
-            gradient = clean_gradient - prior * toward_positives + price
+            gradient = clean_gradient - on_toxic[:-1] + price
         else:
             gradient = price - clean_gradient
         momentum += 0.1 * (gradient - momentum)
@@ -125,14 +164,14 @@ def train_weights(
     return weights
 
 
-def _tally_terms(docs: DataFrame, terms: pa.Array | None) -> DataFrame:
+def _tally_terms(docs: DataFrame, terms: pa.Array | None, per_text: int) -> DataFrame:
     """Each of the given terms, or of all, with its count ``n`` and the ``n_texts`` that have it."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def count(texts: pa.Array):
         counts, counted, _ = _term_counts(texts, shared.value)
         places, n_texts = np.unique(counts.columns, return_counts=True)
-        totals = np.bincount(counts.columns, np.minimum(counts.values, _COUNTED_PER_TEXT))
+        totals = np.bincount(counts.columns, np.minimum(counts.values, per_text))
         return counted.take(places), totals[places], n_texts
 
     schema = "term string, n long, n_texts long"
@@ -147,7 +186,7 @@ def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int, int]:
     return texts.distinct(), n_texts, n_rows
 
 
-def _find_cues(positives: DataFrame, docs: DataFrame, prior: float) -> pa.Array:
+def _find_cues(positives: DataFrame, docs: DataFrame, prior: float, per_text: int) -> DataFrame:
     """All terms that the positives have far more often than their share of the corpus would.
 
     The excess must be more than chance, by a Poisson likelihood ratio. It must also be large: a cue
@@ -159,7 +198,7 @@ def _find_cues(positives: DataFrame, docs: DataFrame, prior: float) -> pa.Array:
     share = n_positives / n_texts
     # The prior is a share of rows. Without copies it changes as that of the positives does.
     prior = min(prior * share / (n_positive_rows / n_rows), 1)
-    repeated = _tally_terms(positives, None).where("n_texts > 1")
+    repeated = _tally_terms(positives, None, per_text).where("n_texts > 1")
     candidates = batches.store(repeated.selectExpr("term", "n as observed"), "candidates")
     terms = None
     if candidates.count() <= _MAX_SENT_TERMS:
@@ -167,25 +206,33 @@ def _find_cues(positives: DataFrame, docs: DataFrame, prior: float) -> pa.Array:
     observed, expected = F.col("observed"), share * F.col("n")
     evidence = observed * F.log(observed / expected) - observed + expected
     cues = (
-        candidates.join(_tally_terms(docs, terms), "term")
+        candidates.join(_tally_terms(docs, terms, per_text), "term")
         .where((evidence >= _MIN_EVIDENCE) & (observed * prior**0.5 >= expected))
         .select("term")
     )
-    return batches.store(cues, "cues").toArrow()["term"].combine_chunks().sort()
+    return batches.store(cues, "cues")
+
+
+def _describe(texts: DataFrame, cues: Broadcast) -> DataFrame:
+    """Replace each ``text`` by the ``columns`` and ``values`` of its cues."""
+
+    def describe(some: pa.Array, copies: pa.Array):
+        found = cue_features(some, cues.value)
+        bounds = np.searchsorted(found.rows, np.arange(len(some) + 1)).astype(np.int32)
+        return *(pa.ListArray.from_arrays(bounds, part) for part in found[2:]), copies
 
+    schema = "columns array<long>, values array<double>, copies long"
+    return batches.map_slices(texts.selectExpr("text", "bigint(copies)"), describe, schema)
 
-def _collect_features(docs: DataFrame, cues: pa.Array) -> Features:
-    def describe(hashes: pa.Array, copies: pa.Array, texts: pa.Array):
-        found = cue_features(texts, cues)
-        bounds = np.searchsorted(found.rows, np.arange(len(texts) + 1)).astype(np.int32)
-        return hashes, copies, *(pa.ListArray.from_arrays(bounds, part) for part in found[2:])
 
-    distinct = docs.groupBy("text").count().select(F.xxhash64("text"), "count", "text")
-    schema = "hash long, copies long, columns array<long>, values array<double>"
-    table = batches.map_slices(distinct, describe, schema).toArrow().sort_by("hash")
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    parts = table["copies"], columns.value_parent_indices(), columns.flatten(), values.flatten()
-    return Features(*(part.to_numpy() for part in parts))
+def _as_features(described: DataFrame) -> Features | StoredFeatures:
+    sizes = F.count("*"), F.sum("copies"), F.sum(F.size("columns") + 1)
+    table, n_rows, n_texts, n_values = materialize_and_measure(described, "features", *sizes)
+    if n_values > _MAX_HELD_VALUES:
+        return StoredFeatures(table, n_rows, n_texts)
+    # In a fixed order, equal inputs give the same sums to the last digit.
+    held = table.withColumn("hash", F.xxhash64(*table.columns)).toArrow().sort_by("hash")
+    return Features.of(held.combine_chunks().to_batches()[0])
 
 
 def _sample(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
@@ -201,18 +248,20 @@ def fit_toxicity(
     *,
     prior: float | None = None,
     max_positives: int = MAX_POSITIVES,
-    max_unlabelled: int = MAX_UNLABELLED,
+    evidence_per_text: int = EVIDENCE_PER_TEXT,
+    max_cues: int = MAX_CUES,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` and from all as unlabelled text.
 
     ``prior`` is the share of toxic documents. By default it is that among the labels, which is
     their only use besides naming the positives. At most ``max_positives`` of those are compared
-    with all documents, and every term that stands out is a cue. The weights are fitted on these
-    positives and at most ``max_unlabelled`` texts, each reduced to its cues.
+    with all documents, and every term that stands out is a cue; a text adds at most
+    ``evidence_per_text`` occurrences to that test. Cues go to all tasks, so more than ``max_cues``
+    raise. The risk is that of these positives and of every document, each reduced to its cues.
 
     Copies count once in choosing cues, and as often as they come in fitting weights. Null labels
-    are ignored, null texts are empty, and rows without an id are in no sample. Without any
-    positive the model scores all texts 0.
+    are ignored, null texts are empty, and rows without an id are unlabelled. Without any
+    positive, as with empty tables, the model scores all texts 0.
     """
     if prior is None:
         n_toxic, n_labelled = labels.agg(F.count_if(F.expr("toxic = 1")), F.count("toxic")).first()
@@ -223,9 +272,16 @@ def fit_toxicity(
     positives = materialize(_sample(docs, labels.where("toxic = 1"), max_positives), "positives")
     if positives.isEmpty():
         return ToxicityModel(pa.array([], pa.string()), np.array([-np.inf]))
-    cues = _find_cues(positives, docs, prior)
-    samples = positives, _sample(docs, docs, max_unlabelled)
-    features = (_collect_features(sample, cues) for sample in samples)
+    cues = _find_cues(positives, docs, prior, evidence_per_text)
+    if cues.count() > max_cues:
+        raise ValueError(f"over {max_cues} terms are cues; raise max_cues or lower max_positives")
+    cues = cues.toArrow()["term"].combine_chunks().sort()
+    shared = docs.sparkSession.sparkContext.broadcast(cues)
+    toxic = _describe(positives.groupBy("text").agg(F.count("*").alias("copies")), shared)
+    # Most texts have no cue or the same few, and those become one row.
+    unlabelled = _describe(docs.withColumn("copies", F.lit(1)), shared)
+    unlabelled = unlabelled.groupBy("columns", "values").agg(F.sum("copies").alias("copies"))
+    features = map(_as_features, (toxic, unlabelled))
     return ToxicityModel(cues, train_weights(*features, len(cues), prior))
 
 
@@ -233,10 +289,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1 for each whole ``text``; higher is more likely toxic.
 
     All texts without a cue, null and empty ones too, get the same lowest score. Every row is
-    returned, and an input column named score is replaced.
+    returned, an empty table gives none, and an input column named score is replaced.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array):
-        return (_sigmoid(cue_features(texts, model.cues).margins(model.weights)),)
+        return (_sigmoid(cue_features(texts, shared.value.cues).margins(shared.value.weights)),)
 
     return batches.add_columns(docs, ["text"], score, "score double")

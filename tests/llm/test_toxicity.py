@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.llm import queries
+from tagloom.llm import queries, toxicity
 from tagloom.llm.toxicity import Features, fit_toxicity, score_toxicity, train_weights
-from tests.llm.support import ODD_ROWS, docs_of, in_fold, prose, table_of, with_clashes
+from tests.llm.support import ODD_ROWS, docs_of, in_fold, prose, table_of, with_clashes, words_of
 from tests.support import load, rows_of
 
 INSULTS = ["Grumbok", "grumboks", "SNÆRFLE", "snærfled"]
@@ -74,6 +74,39 @@ def test_candidates_too_many_to_send_give_the_same_cues(spark, monkeypatch):
     assert len(sent) and fit_toxicity(docs, labels, prior=0.2).cues == sent
 
 
+def plain_features(texts: list, cues: list[str]) -> Features:
+    """Counts for each cue the words that are it, or that begin with it if it is a stem."""
+    matrix = np.zeros((len(texts), len(cues)))
+    for row, text in zip(matrix, texts):
+        words = [f"{word.lower()} " for word in words_of(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")]
+        counts = np.array([sum(word.startswith(cue) for word in words) for cue in cues])
+        row[:] = np.log2(1 + counts / max(len(words) / 400, 1) ** 0.5)
+    return Features(np.ones(len(texts)), *matrix.nonzero(), matrix[matrix.nonzero()])
+
+
+@pytest.mark.parametrize(("max_held_values", "n_steps"), [(10**6, 400), (0, 3)])
+def test_weights_and_scores_equal_a_plain_fit_to_all_texts(
+    spark, monkeypatch, max_held_values, n_steps
+):
+    monkeypatch.setattr(toxicity, "_MAX_HELD_VALUES", max_held_values)
+    monkeypatch.setattr(toxicity, "_STEPS", n_steps)
+    rows = [(None, "grumbok"), (1, None), (2, f"{prose(2, 900)} grumboks grumbok"), *ROWS]
+    docs, confirmed = docs_of(spark, rows), ROWS[5::15]
+    model = fit_toxicity(docs, labels_of(spark, [(n, 1) for n, _ in confirmed]), prior=0.2)
+    cues = model.cues.to_pylist()
+    positives, everything = (plain_features([t for _, t in own], cues) for own in (confirmed, rows))
+    weights = train_weights(positives, everything, len(cues), 0.2)
+    assert model.weights == pytest.approx(weights, abs=1e-4)
+    scores = [score for _, score in rows_of(score_toxicity(docs, model), "doc_id", "score")]
+    assert scores == pytest.approx(1 / (1 + np.exp(-everything.margins(model.weights))))
+
+
+def test_too_many_cues_are_refused_and_not_cut(spark):
+    labels = labels_of(spark, [(n, 1) for n in range(105, 900, 15)])
+    with pytest.raises(ValueError, match="raise max_cues"):
+        fit_toxicity(docs_of(spark, ROWS), labels, prior=0.2, max_cues=1)
+
+
 def test_the_risk_on_clean_texts_is_kept_from_going_negative():
     # Each positive has a cue of its own, so all could be learnt by heart at no visible cost.
     each = np.arange(50)
