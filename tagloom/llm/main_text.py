@@ -42,7 +42,8 @@ class Template:
 
     ``coverage`` of its words must lie in runs of ``run_tokens`` that a ``share`` of the host's
     pages has, and at least ``min_pages``. Articles quote and copy each other, so inside content
-    that the page marks as such, the stricter ``marked_`` bounds hold.
+    that the page marks as such, the stricter ``marked_`` bounds hold. A page that would still keep
+    less than ``own_share`` of those words is a near copy of others, and keeps what it shares.
     """
 
     run_tokens: int = 6
@@ -51,6 +52,7 @@ class Template:
     min_pages: int = 2
     marked_share: float = 0.8
     marked_min_pages: int = 5
+    own_share: float = 0.3
 
     def pages_needed(self, host_pages: int, is_marked: bool = False) -> int:
         needed = max(self.min_pages, math.ceil(self.share * host_pages))
@@ -149,13 +151,23 @@ class _Shard:
         covered = block_means(repetition >= np.repeat(needed.repeat(2), self._words.counts))
         may_stay = self._zones > Zone.ASIDE
         kept = may_stay & (covered < self._template.coverage)
-        # A page with nothing of its own is a copy, and keeps what the fewest pages share.
-        spread = np.where(may_stay, block_means(repetition), np.inf)
+        spread, n_words = block_means(repetition), self._words.counts[1::2]
+        # A page with little marked content of its own is a near copy, and one with nothing a copy.
+        marked = self._zones > Zone.BODY
+        own, lost = (self._page_sums(n_words * (marked & some)) for some in (kept, ~kept))
+        is_near_copy = own < self._template.own_share * (own + lost)
+        kept |= is_near_copy & self._least_shared(marked & ~kept, spread)
+        return kept | (self._page_sums(kept) == 0) & self._least_shared(may_stay, spread)
+
+    def _page_sums(self, values: np.ndarray) -> np.ndarray:
+        """For each block, the sum over all blocks of its page."""
+        return np.bincount(self._block_pages, values)[self._block_pages]
+
+    def _least_shared(self, among: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """Those of some blocks that are nearer to their page's rarest than to being on all pages."""
         least = np.full(len(self.pages), np.inf)
-        np.minimum.at(least, self._block_pages, spread)
-        is_copy = np.bincount(self._block_pages[kept], minlength=len(self.pages)) == 0
-        midway = (least + self.host_pages) / 2
-        return kept | may_stay & is_copy[self._block_pages] & (spread <= midway[self._block_pages])
+        np.minimum.at(least, self._block_pages[among], spread[among])
+        return among & (spread <= (least[self._block_pages] + self.host_pages) / 2)
 
     def extract(self, runs: pa.Table) -> pa.Table:
         kept = np.flatnonzero(self._kept_blocks(runs))

@@ -40,6 +40,13 @@ _ASIDE_WORDS = set(
     pager pagination popup promo related replies reply share sharing sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split()
 )
+_COMMENT_WORDS = {"comment", "comments", "replies", "reply"}
+# Words that only tell a part's place or shape. With one of the above, they still name that part.
+_LAYOUT_WORDS = set(
+    """area articles bar block body bottom box btn button buttons container content form icons inline
+    inner item left link links list main outer panel post posts right section site slot stories top
+    unit wrap wrapper""".split()
+)
 _CONTENT_NAME = re.compile(
     r"(?<!\S)(?:article|content|entry|main|post|story)(?:[-_]*(?:body|content|text))?(?!\S)",
     re.IGNORECASE,
@@ -54,17 +61,29 @@ _LONG_NUMBER = re.compile("(?<=&#)0*([0-9]{1,8})[0-9]*")
 
 
 class _Place(NamedTuple):
-    """What holds inside an open element."""
+    """What holds inside an open element. It ``is_doubted`` if only a name speaks against it."""
 
     zone: Zone = Zone.BODY
     in_form: bool = False
     in_link: bool = False
     in_title: bool = False
+    is_doubted: bool = False
+    in_named_span: bool = False
+
+
+def _plain_cues(names: str) -> set[str]:
+    """The cue words of names like "share-buttons", but not of those like "share-price"."""
+    each = ({word.lower() for word in _WORD.findall(name)} - _LAYOUT_WORDS for name in names.split())
+    return set().union(*(words for words in each if words <= _ASIDE_WORDS))
 
 
 @functools.lru_cache(maxsize=4_096)
-def _enter(outer: _Place, tag: str, attributes: str) -> tuple[_Place, str]:
-    """The place inside a start tag, and the tag as a token: its name and classes."""
+def _enter(outer: _Place, tag: str, attributes: str, has_article: bool) -> tuple[_Place, str]:
+    """The place inside a start tag, and the tag as a token: its name and classes.
+
+    Class names and ids are weak cues. They never remove a page's first article, nor words from the
+    middle of a block, and inside an article only a name that can mean nothing else removes a part.
+    """
 
     def value(name: str) -> str | None:
         return markup.attribute_of(attributes, name) if name in attributes.lower() else None
@@ -75,22 +94,32 @@ def _enter(outer: _Place, tag: str, attributes: str) -> tuple[_Place, str]:
     words = {word.lower() for word in _WORD.findall(names)}
     is_hidden = value("hidden") is not None or _NOT_SHOWN.search(value("style") or "")
     is_page_header = (tag == "header" or "header" in words) and outer.zone < Zone.MAIN
+    is_article, is_block = "article" in (tag, role), tag in _BREAKS
+    is_cued = bool(words & _ASIDE_WORDS) and tag not in ("body", "html")
+    plain_cues = _plain_cues(names) if is_cued else set()
     if is_hidden or is_page_header or tag in _ASIDE_TAGS or role in _ASIDE_ROLES:
-        place = outer._replace(zone=Zone.ASIDE)
+        place = outer._replace(zone=Zone.ASIDE, is_doubted=False)
     elif "main" in (tag, role):
         place = _Place(max(outer.zone, Zone.MAIN))
-    elif outer.zone == Zone.ASIDE or words & _ASIDE_WORDS:
-        place = outer._replace(zone=Zone.ASIDE)
-    elif "article" in (tag, role):
+    elif outer.zone == Zone.ASIDE and not outer.is_doubted:
+        place = outer
+    elif is_block and plain_cues & _COMMENT_WORDS:
+        place = outer._replace(zone=Zone.ASIDE, is_doubted=False)
+    elif is_article and not (has_article and (plain_cues or outer.zone == Zone.ASIDE)):
         place = _Place(Zone.ARTICLE)
+    elif outer.zone == Zone.ASIDE:
+        place = outer
+    elif is_cued and is_block:
+        may_stay = outer.zone == Zone.ARTICLE and not plain_cues
+        place = outer._replace(zone=outer.zone if may_stay else Zone.ASIDE, is_doubted=True)
     elif _CONTENT_NAME.search(names) and tag in ("div", "section", "td"):
         place = _Place(max(outer.zone, Zone.MAIN))
     else:
-        place = _Place(
-            outer.zone,
-            outer.in_form or tag == "form",
-            outer.in_link or tag == "a" and "href" in attributes.lower(),
-            outer.in_title or tag == "h1",
+        place = outer._replace(
+            in_form=outer.in_form or tag == "form",
+            in_link=outer.in_link or tag == "a" and "href" in attributes.lower(),
+            in_title=outer.in_title or tag == "h1",
+            in_named_span=outer.in_named_span or bool(plain_cues),
         )
     return place, f"<{'.'.join([tag, *classes.split()])}>"
 
@@ -104,15 +133,27 @@ def _zone_of(places: list[_Place]) -> Zone:
     """The zone of a block from the places of its words. One of only links is a menu entry."""
     first = places[0]
     is_menu = first.zone < Zone.ARTICLE and all(p.in_link and not p.in_title for p in places)
-    return Zone.ASIDE if first.in_form or is_menu else first.zone
+    is_aside = first.in_form or is_menu or all(place.in_named_span for place in places)
+    return Zone.ASIDE if is_aside else first.zone
+
+
+def _content_zone(blocks: list[Block], titles: set[int]) -> Zone:
+    """The most closely marked zone, unless its articles are mere teasers beside the main text."""
+    sizes = dict.fromkeys(Zone, 0)
+    for at, block in enumerate(blocks):
+        sizes[block.zone] += len(block.text) * (at not in titles)
+    if sizes[Zone.MAIN] > sizes[Zone.ARTICLE]:
+        return Zone.MAIN
+    return max((block.zone for block in blocks), default=Zone.BODY)
 
 
 def split_blocks(page: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed.
 
-    Where a page marks its content, all else but the title is `Zone.ASIDE`.
+    Where a page marks its content, all else but the title is `Zone.ASIDE`. Parts of an article whose
+    name casts doubt on them count as unmarked, so that less repetition is enough to remove them.
     """
-    blocks, titles = [], set()
+    blocks, titles, doubted, has_article = [], set(), set(), False
     open_places = [_Place()]
     tags, parts, places = [], [], []
     for text, tag, attributes, depth, depth_after in markup.walk(page):
@@ -129,19 +170,24 @@ def split_blocks(page: str) -> list[Block]:
             if places:
                 if places[0].in_title:
                     titles.add(len(blocks))
+                if places[0].is_doubted:
+                    doubted.add(len(blocks))
                 text = " ".join("".join(parts).split())
                 blocks.append(Block(_zone_of(places), " ".join(tags), text))
                 tags = []
             parts, places = [], []
         del open_places[depth + 1 :]
         if depth_after > depth:
-            place, token = _enter(open_places[-1], tag, attributes)
+            place, token = _enter(open_places[-1], tag, attributes, has_article)
+            has_article |= place.zone == Zone.ARTICLE
             open_places.append(place)
             tags.append(token)
         else:
             tags.append(f"<{tag}>")
-    content = max((block.zone for block in blocks), default=Zone.BODY)
+    content = _content_zone(blocks, titles)
     for at, block in enumerate(blocks):
         if Zone.ASIDE < block.zone < content and at not in titles:
             blocks[at] = block._replace(zone=Zone.ASIDE)
+        elif at in doubted:
+            blocks[at] = block._replace(zone=min(block.zone, Zone.BODY))
     return blocks

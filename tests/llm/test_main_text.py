@@ -1,8 +1,11 @@
 """All pages here are made up."""
 
 import html
+import random
 import re
 import time
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -32,6 +35,16 @@ MARKUP = {
     "a form around everything": ("<form>a<div id=content>b</div></form>", "b"),
     "hidden and inline parts": ("<p hidden>a<p><button>b</button>c <button>d</button>e", "c e"),
     "link lists": ("<ul><li><a href=/>a</a></ul><p>see <a href=/>b</a>", "see b"),
+    "a cue on the article": ("<article class='post comments-open'><p>a<p>b", "a|b"),
+    "a cue on its wrapper": ("<div class=content-sidebar-wrap><article>a</article>b", "a"),
+    "a cue on the body": ("<body class='sidebar-left comments'><p>a", "a"),
+    "a teaser": ("<main><h1>t</h1><p>long text<section><article>b", "t|long text|b"),
+    "teasers under a cue": ("<article>a</article><div class=related-posts><article>b", "a"),
+    "comments as the only articles": ("<p>a<div id=comments><article>b</article></div>", "a"),
+    "a cue inside a sentence": ("<p>at <span class=share-price>42</span> today", "at 42 today"),
+    "a cue that is a whole line": ("<p>a <i class=ad>b</i><p><i class=ad>c</i>", "a b"),
+    "a cue as a topic": ("<article><section id=social-history>a</section><p>b", "a|b"),
+    "a plain cue in an article": ("<article><div class='wide share-buttons'>a</div><p>b", "b"),
     "unseen content": ("<p>a<svg><title/><text>b</text></svg><template>c</template>d", "ad"),
 }
 
@@ -99,6 +112,38 @@ def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
     assert rows_of(texts, "page_id", "text") == list(enumerate(map("\n".join, articles)))
 
 
+def test_near_copies_keep_their_article(spark):
+    rows = [(n, "//a", f"<article><p>{prose(0, 9)}<p>{prose(1, 9)}<p>Updated {n}") for n in range(5)]
+    expected = [(n, f"{prose(0, 9)}\n{prose(1, 9)}\nUpdated {n}") for n in range(5)]
+    assert rows_of(extract_main_text(pages_of(spark, rows)), "page_id", "text") == expected
+
+
+def test_repetition_decides_on_parts_with_a_doubtful_name(spark):
+    parts = ["Follow us for more stories like this" if n < 5 else prose(f"p{n}", 9) for n in range(10)]
+    page = "<article><p>{}<div class=social-life>{}</div></article>"
+    rows = [(n, "//a", page.format(prose(n, 30), part)) for n, part in enumerate(parts)]
+    expected = [(n, prose(n, 30) + f"\n{part}" * (n >= 5)) for n, part in enumerate(parts)]
+    assert rows_of(extract_main_text(pages_of(spark, rows)), "page_id", "text") == expected
+
+
+def test_unmarked_pages_equal_a_plain_count_of_all_their_runs(spark):
+    draw, shared = random.Random(0), [prose(-n - 1, 3 + n) for n in range(9)]
+    pages = [[own for at, own in enumerate(shared) if draw.random() < at / 9] for _ in range(200)]
+    for number, blocks in enumerate(pages):
+        blocks.insert(draw.randint(0, len(blocks)), prose(f"own {number}", 12))
+    streams = [" ".join(f"<p> {block}" for block in blocks).split() for blocks in pages]
+    runs = [[tuple(own[at : at + 6]) for at in range(len(own) - 5)] for own in streams]
+    n_pages, expected = Counter(run for own in runs for run in set(own)), []
+    for blocks, own in zip(pages, runs):
+        covered = {at + n for at, run in enumerate(own) if n_pages[run] >= 80 for n in range(6)}
+        ends = np.cumsum([len(block.split()) + 1 for block in blocks])
+        shares = (np.mean([at in covered for at in range(a + 1, b)]) for a, b in pairwise([0, *ends]))
+        expected.append("\n".join(block for block, share in zip(blocks, shares) if share < 0.8))
+    rows = [(n, "//a", "<p>" + "<p>".join(blocks)) for n, blocks in enumerate(pages)]
+    texts = extract_main_text(pages_of(spark, rows), shard_bytes=1)
+    assert rows_of(texts, "page_id", "text") == list(enumerate(expected))
+
+
 def test_copies_do_not_empty_each_other(spark):
     articles = [prose(0, 30)] * 3 + [prose(1, 30)]
     rows = [(n, "//a.example", unmarked_page(own, 0)) for n, own in enumerate(articles)]
