@@ -1,19 +1,21 @@
 """Finding passages of benchmark items in training documents, and cutting them out."""
 
 import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm import batches
 from tagloom.llm.batches import NOT_PUNCTUATION, Words
 from tagloom.llm.suffix_automaton import SuffixAutomaton
-from tagloom.sources.storage import materialize
+from tagloom.session import ship_package
+from tagloom.sources import storage
 
 WINDOW_WORDS = 10
 AUTOMATON_BYTES = 2 * 1024 * 1024
@@ -88,22 +90,43 @@ def _without(text: str, spans: Spans) -> str:
     return _GAP.join(data[start:end] for start, end in zip(kept_from, kept_to)).decode()
 
 
-def _scan(rows: DataFrame, matcher: Broadcast) -> DataFrame:
-    """Add the hits of one automaton to those that the rows have."""
+def _matchers(items: DataFrame, n_parts: int, *limits) -> Callable[[], Iterable[_Matcher]]:
+    """What gives a task the automata of all items, one after the other.
 
-    def scan(texts: pa.Array, *earlier: pa.Array):
-        words = batches.split_words(texts, NOT_PUNCTUATION)
-        spans, item_ids, longest = (column.to_pylist() for column in earlier)
-        for text, (more_spans, more_ids, matched) in matcher.value.find(words).items():
+    A single one is sent to the tasks. Several are built by tasks, stored, and read when needed.
+    """
+    spark = items.sparkSession
+    if n_parts == 1:
+        shared = spark.sparkContext.broadcast(_Matcher(items.toArrow(), *limits))
+        return lambda: [shared.value]
+
+    def build(part: pa.Table) -> pa.Table:
+        return pa.table({"matcher": [pickle.dumps(_Matcher(part, *limits))]})
+
+    def read() -> Iterable[_Matcher]:
+        system, path = storage.open_location(folder)
+        for file in ds.dataset(path, filesystem=system).get_fragments():
+            yield from (pickle.loads(own.as_buffer()) for own in file.to_table()["matcher"])
+
+    ship_package(spark)
+    folder = storage.scratch_folder(spark, "automata")
+    parts = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), n_parts))
+    built = parts.repartition(n_parts, "part").groupBy("part").applyInArrow(build, "matcher binary")
+    built.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return read
+
+
+def _scan(texts: pa.Array, matchers: Iterable[_Matcher]) -> batches.Columns:
+    words = batches.split_words(texts, NOT_PUNCTUATION)
+    spans, item_ids, longest = [[]] * len(texts), [[]] * len(texts), [0] * len(texts)
+    for matcher in matchers:
+        for text, (more_spans, more_ids, matched) in matcher.find(words).items():
             spans[text] = _merged(spans[text] + more_spans)
             item_ids[text] = sorted(more_ids.union(item_ids[text]))
             longest[text] = max(longest[text], matched)
-        n_hit = [sum(end - start for start, end in own) for own in spans]
-        rests = [_without(text.as_py(), own) if own else None for text, own in zip(texts, spans)]
-        return words.counts, n_hit, spans, item_ids, longest, rests
-
-    inputs = ["text", "hit_spans", "item_ids", "longest_match"]
-    return batches.add_columns(rows, inputs, scan, _FOUND)
+    n_hit = [sum(end - start for start, end in own) for own in spans]
+    rests = [_without(text.as_py(), own) if own else None for text, own in zip(texts, spans)]
+    return words.counts, n_hit, spans, item_ids, longest, rests
 
 
 def find_contamination(
@@ -122,9 +145,9 @@ def find_contamination(
     ``longest_match`` is the most words in a row, up to a hit, that one item has too. ``cut_text``
     is the text with an ellipsis for each span. Without a hit, they are 0 and null.
 
-    Documents stream through the items' suffix automaton and are never shuffled. Only about
-    ``automaton_bytes`` of item text are held at once; a larger benchmark takes several passes,
-    with the same result.
+    Whole documents of any length stream through the items' suffix automaton, and are read once and
+    never stored or shuffled. An automaton holds about ``automaton_bytes`` of item text; with a
+    larger benchmark, each batch of documents meets several in turn, with the same result.
 
     Null texts have no words. An item without words matches nothing, a repeated one counts once,
     and one without id hits but is not listed. Repeated documents are each returned, empty tables
@@ -134,20 +157,9 @@ def find_contamination(
         raise ValueError("window_words must be positive, and item_coverage above 0 and at most 1")
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     n_bytes = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
-    n_passes = math.ceil((n_bytes or 1) / automaton_bytes)
-    rows = docs.withColumns(
-        {
-            "hit_spans": F.array().cast("array<array<long>>"),
-            "item_ids": F.array().cast("array<string>"),
-            "longest_match": F.lit(0),
-        }
-    )
-    for number in range(n_passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), n_passes) == number)
-        matcher = _Matcher(share.toArrow(), window_words, item_coverage)
-        rows = materialize(rows, "hits") if number else rows
-        rows = _scan(rows, docs.sparkSession.sparkContext.broadcast(matcher))
-    return rows
+    n_parts = math.ceil((n_bytes or 1) / automaton_bytes)
+    matchers = _matchers(items, n_parts, window_words, item_coverage)
+    return batches.add_columns(docs, ["text"], lambda texts: _scan(texts, matchers()), _FOUND)
 
 
 def remove_contamination(

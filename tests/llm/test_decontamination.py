@@ -9,7 +9,7 @@ from tagloom.llm import queries, queries_sql
 from tagloom.llm.decontamination import find_contamination, remove_contamination
 from tagloom.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.support import ODD_ROWS, docs_of, prose, table_of, with_clashes, words_of
-from tests.support import assert_same_rows, load, rows_of
+from tests.support import assert_same_rows, load, recorded_writes, rows_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 COLUMNS = "doc_id", "n_words", "n_hit", "item_ids"
@@ -69,6 +69,15 @@ def test_hits_equal_a_plain_search_in_one_pass_or_several(spark, automaton_bytes
     assert rows_of(found, *COLUMNS) == plain_hits(rows, items, 5)
 
 
+def test_a_large_benchmark_stores_its_automata_and_no_document(spark):
+    items = [(n, prose(n, 12)) for n in range(9)]
+    docs = docs_of(spark, [(1, " ".join(text for _, text in items))])
+    with recorded_writes() as written:
+        found = find_contamination(docs, benchmark_of(spark, items), automaton_bytes=200)
+    assert rows_of(found, "n_hit") == [(9 * 12,)]
+    assert [rows.columns for rows in written] == [["matcher"]]
+
+
 def test_the_sample_corpus_against_sql(spark, small_dir):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
