@@ -11,8 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-_INJECTED_BINS = 8
-_DISSOLVED_BINS = 24
+# The shares of a packing's bins that a child changes. Large changes gain most while the packing is
+# still poor, and small ones settle its last few bins.
+_INJECTED_SHARE = 1 / 64
+_DISSOLVED_SHARES = (0, 1 / 16, 1 / 4)
+_FEWEST_INJECTED = 8
+_FEWEST_DISSOLVED = 24
 
 
 class Bin(NamedTuple):
@@ -112,7 +116,8 @@ class Island:
         loose = {item for _, items in receiver[_n_full(receiver) :] for item in items}
         well_filled = donor[: max(_n_full(donor), len(donor) // 2)]
         useful = [one for one in well_filled if not loose.isdisjoint(one.items)]
-        injected = self._random.sample(useful, min(len(useful), _INJECTED_BINS))
+        n_injected = max(_FEWEST_INJECTED, int(_INJECTED_SHARE * len(donor)))
+        injected = self._random.sample(useful, min(len(useful), n_injected))
         taken = {item for _, items in injected for item in items}
         child, displaced = [], []
         for one in receiver:
@@ -125,12 +130,19 @@ class Island:
         return self.best_fit(child, displaced)
 
     def mutate(self, packing: Packing) -> Packing:
-        """Repack some bins that have room together with some others."""
+        """Repack some bins that have room together with some others.
+
+        Filling up the largest items can use up the small ones, so a random share of them waits.
+        """
         child, freed = list(packing), []
+        n_bins = max(_FEWEST_DISSOLVED, int(self._random.choice(_DISSOLVED_SHARES) * len(child)))
         for first in (_n_full(packing), 0):
-            for _ in range(min(_DISSOLVED_BINS, len(child) - first)):
+            for _ in range(min(n_bins, len(child) - first)):
                 freed += child.pop(self._random.randrange(first, len(child))).items
-        return self._refill(child, freed)
+        freed.sort(key=self._sizes.__getitem__)
+        n_first = int(len(freed) * min(self._random.uniform(0.5, 1.15), 1))
+        full, left = self._full_bins(freed[:n_first])
+        return self.best_fit(sorted(child + full), left + freed[n_first:])
 
     def evolve(self, population: Sequence[Packing], generations: int, size: int) -> list[Packing]:
         """The best ``size`` packings after some generations, the elite first."""

@@ -96,6 +96,31 @@ def test_breeding_beats_its_founders(spark):
     assert count_sequences(packed, 1_000) <= min(map(len, founders)) - 3
 
 
+def test_the_default_search_beats_best_fit_on_a_full_pool(spark):
+    sizes = random.Random(1).choices(range(250, 501), k=packing.Search().pool_size)
+    packed = packing.pack_pieces(table_of(spark, "length int", zip(sizes)), max_tokens=1_000)
+    best_fit = Island(sizes, 1_000, "").best_fit([], range(len(sizes)))
+    assert count_sequences(packed, 1_000) <= 0.98 * len(best_fit)
+
+
+def fewest_bins(sizes: list[int], rooms: tuple[int, ...], capacity: int) -> int:
+    """Tries every bin for every item."""
+    if not sizes:
+        return len(rooms)
+    ways = ((*rooms[:at], room - sizes[0], *rooms[at + 1 :]) for at, room in enumerate(rooms))
+    ways = [*(way for way in ways if min(way) >= 0), (*rooms, capacity - sizes[0])]
+    return min(fewest_bins(sizes[1:], way, capacity) for way in ways)
+
+
+def test_small_pools_come_within_a_bin_of_the_optimum_and_mostly_reach_it():
+    excess = []
+    for seed in range(100):
+        sizes = random.Random(seed).choices(range(4, 12), k=8)
+        island = Island(sizes, 20, "")
+        excess.append(len(island.evolve(island.founders(3), 20, 3)[0]) - fewest_bins(sizes, (), 20))
+    assert set(excess) <= {0, 1} and sum(excess) <= 5
+
+
 def test_the_sample_corpus(spark, small_dir, tokenizer_file):
     packed = queries.packed_pieces(spark, small_dir).toArrow()
     texts = rows_of(load(small_dir, "documents"), "doc_id", "text")
