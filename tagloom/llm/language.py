@@ -14,13 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import batches
 from tagloom.sources.storage import materialize
+from tagloom.tasks import to_matrix
 
 UNDETERMINED = "und"
+# The code for several languages at once.
+MIXED = "mul"
 DIMENSIONS = 1_024
 MAX_LANGUAGES = 10_000
 
@@ -36,6 +39,17 @@ class LanguageProfiles:
     languages: list[str]
     prototypes: np.ndarray
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        if not self.languages:
+            raise ValueError("no language was learnt")
+        table = pa.table({"lang": self.languages, "prototype": list(self.prototypes)})
+        spark.createDataFrame(table).write.parquet(location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "LanguageProfiles":
+        table = spark.read.parquet(location).toArrow().sort_by("lang")
+        return cls(table["lang"].to_pylist(), to_matrix(table["prototype"]))
+
 
 @functools.cache
 def _letter_table() -> np.ndarray:
@@ -137,6 +151,16 @@ def fit_profiles(
     return LanguageProfiles(table["lang"].to_pylist()[::dimensions], prototypes)
 
 
+def fit_corpus_profiles(docs: DataFrame) -> LanguageProfiles:
+    """`fit_profiles` for a corpus of which any part, or all, may lack a ``lang``.
+
+    The texts without one form a prototype of their own, `MIXED`. So a language that is common
+    among them is known even if no label names it.
+    """
+    given = F.col("lang").cast("string") if "lang" in map(str.lower, docs.columns) else F.lit(None)
+    return fit_profiles(docs.select("text", F.coalesce(given, F.lit(MIXED)).alias("lang")))
+
+
 def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add ``lang_pred``, the prototype nearest to each whole ``text``, and its cosine as ``score``.
 

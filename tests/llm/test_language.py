@@ -37,6 +37,20 @@ def test_a_profile_is_the_sum_of_products_of_permuted_letter_vectors():
     assert language.profile("Ab, 12 ab\nÉe!", 128).tolist() == expected.tolist()
 
 
+def test_predictions_equal_plain_cosines_with_all_prototypes(spark, small_dir):
+    rows = rows_of(load(small_dir, "documents"), "doc_id", "lang", "text")[:150]
+    bundles = np.array([language.profile(text) for *_, text in rows], float)
+    names, labels = np.unique([lang for _, lang, _ in rows[:100]], return_inverse=True)
+    prototypes = np.array([bundles[:100][labels == n].sum(axis=0) for n in range(len(names))])
+    lengths = np.outer(*(np.linalg.norm(own, axis=1) for own in (bundles, prototypes)))
+    cosines = (bundles @ prototypes.T / lengths).clip(0)
+    profiles = language.fit_profiles(lessons_of(spark, [row[1:] for row in rows[:100]]))
+    found = language.identify_language(docs_of(spark, [row[::2] for row in rows]), profiles)
+    _, predicted, scores = zip(*rows_of(found, "doc_id", "lang_pred", "score"))
+    assert list(predicted) == names[cosines.argmax(axis=1)].tolist()
+    assert scores == pytest.approx(cosines.max(axis=1))
+
+
 def test_new_sentences_get_their_language(spark, profiles):
     rows = [(1, "THE FRIENDS ARE THERE"), (2, "die Kinder sind im Garten"), (3, "τα καλά παιδιά")]
     found = language.identify_language(docs_of(spark, rows), profiles)
