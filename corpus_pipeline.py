@@ -5,7 +5,8 @@ columns that they came with, whatever those are named.
 
 Null and empty texts go in the first stage, and repeated rows in the second. Given such rows, the
 later stages leave them as they are, and packing makes a null or empty text a lone end token.
-Nulls in other columns change nothing, but languages are learnt only from rows that name one.
+Nulls in other columns change nothing, and ``lang`` may be null or absent. Of near copies the least
+id stays, and pieces of equal length are packed in an arbitrary order.
 Texts of any length are processed whole, and an empty table stays empty.
 
 As a program: ``spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR``.
@@ -20,7 +21,7 @@ from tagloom.llm import decontamination, language, packing, personal_data, simha
 from tagloom.llm.queries import default_tokenizer_file, read_corpus_table
 from tagloom.session import build_session
 from tagloom.sources import stored
-from tagloom.sources.storage import clear_scratch, materialize
+from tagloom.sources.storage import clear_scratch, exists, materialize
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -31,8 +32,14 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter, or resemble none of the corpus's languages."""
-    return language.keep_known_languages(docs, language.fit_profiles(docs))
+    """Drop documents that have no letter, or resemble no known language.
+
+    Known are the saved ``language_profiles.parquet`` if the input has them, or else the corpus's own.
+    """
+    saved = f"{sf_dir}/language_profiles.parquet"
+    if exists(spark, saved):
+        return language.keep_known_languages(docs, language.LanguageProfiles.load(spark, saved))
+    return language.keep_known_languages(docs, language.fit_corpus_profiles(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 import random
+from itertools import compress
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tagloom.llm import language
 from tagloom.sources.storage import materialize
 from tests.llm.support import ODD_ROWS, table_of, with_clashes
 from tests.llm.test_packing import PIECE, count_sequences, plain_pieces
@@ -55,6 +59,48 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, small_dir, tmp
     assert count_sequences(packed, 1_024) > 0
 
 
+@pytest.mark.parametrize("labels", ["nullif(lang, lang)", "if(lang = 'en', lang, NULL)", None])
+def test_documents_are_not_dropped_for_lack_of_labels(spark, small_dir, labels):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    docs = docs.withColumn("lang", F.expr(labels)) if labels else docs.drop("lang")
+    assert corpus_pipeline.keep_identified(spark, docs, small_dir).count() >= 0.995 * docs.count()
+
+
+def test_saved_profiles_name_the_languages_to_keep(spark, tmp_path):
+    rows = [(1, "the cat and the dog"), (2, "кот и собака")]
+    docs = write_corpus(spark, tmp_path, rows, [])
+    profiles = language.fit_profiles(docs.where("doc_id = 2"))
+    profiles.save(spark, f"{tmp_path}/language_profiles.parquet")
+    assert rows_of(corpus_pipeline.keep_identified(spark, docs, str(tmp_path)), "doc_id") == [(2,)]
+
+
+def plain_identified(rows: list[tuple]) -> list[tuple]:
+    """The rows that resemble the labelled or the unlabelled texts more than chance would have it."""
+    bundles = np.array([language.profile(text) for _, text in rows], float)
+    is_labelled = np.array([bool(doc_id) for doc_id, _ in rows])
+    sums = (bundles[some].sum(axis=0) for some in (is_labelled, ~is_labelled))
+    fits = np.max([bundles @ own / np.linalg.norm(own) for own in sums], axis=0)
+    return list(compress(rows, fits > 3 / 32 * np.linalg.norm(bundles, axis=1)))
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_by_itself_on_odd_rows(spark, tmp_path, name):
+    docs = write_corpus(spark, tmp_path, ODD_ROWS, [None, "", "quite another"])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    if name == "packing":
+        expected = plain_pieces(ODD_ROWS, corpus_pipeline.default_tokenizer_file(), 1_024)
+        assert_same_rows(rows_of(result, *PIECE), expected)
+        return
+    kept = {
+        "language_id": plain_identified(ODD_ROWS),
+        "simhash_near_dedup": [ODD_ROWS[0], *ODD_ROWS[3:8], *ODD_ROWS[9:]],
+        "decontamination": [*ODD_ROWS[:10], *ODD_ROWS[11:]],
+        "pii": ODD_ROWS,
+    }
+    assert result.dtypes == docs.dtypes
+    assert_same_rows(rows_of(result, "doc_id", "text"), kept[name])
+
+
 def test_odd_rows(spark, tmp_path):
     write_corpus(spark, tmp_path, ODD_ROWS, [None, ""])
     assert count_sequences(corpus_pipeline.run(spark, str(tmp_path)), 1_024) > 100
