@@ -1,14 +1,16 @@
 """Working on the texts of a task a few megabytes at a time, without a Python object per word."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+import threading
+import weakref
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -26,6 +28,8 @@ NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 NOT_PUNCTUATION = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_found = weakref.WeakKeyDictionary()
+_setting = threading.Lock()
 
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
@@ -96,6 +100,19 @@ def add_columns(
     return map_slices(given, extend, numbered, wanted[0]).toDF(*(field.name for field in fields))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is one for all threads, so the last to leave restores what the first found."""
+    with _setting:
+        _found.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _setting:
+            spark.conf.set(_FREE_SHUFFLES, _found[spark].pop())
+
+
 def store(rows: DataFrame, purpose: str, until: ExitStack | None = None) -> DataFrame:
     """Compute rows into a new scratch table, and have Spark free their shuffles at once.
 
@@ -106,12 +123,8 @@ def store(rows: DataFrame, purpose: str, until: ExitStack | None = None) -> Data
         location = scratch_folder(spark, purpose)
     else:
         location = until.enter_context(temporary_folder(spark, purpose))
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(spark):
         rows.write.parquet(location)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(location)
 
 

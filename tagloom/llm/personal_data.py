@@ -111,7 +111,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spans of the text as it stands. Spans are ordered as `KINDS`, then by start and end.
 
     Null and empty texts have no spans, and time is linear in a text's length. Every row is
-    returned without a shuffle, and an input column named spans is replaced.
+    returned without a shuffle, an empty table gives none, and a column named spans is replaced.
     """
 
     def find(texts: pa.Array):

@@ -222,9 +222,10 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most ``max_distance`` bits. A group is all that
     links can reach, and is named after its least doc_id.
 
-    A text shorter than a shingle is one shingle. Null and blank texts have fingerprint zero and
-    are linked like any other. Repeated rows are each returned, a group with only null ids has a
-    null name, and an empty table gives no rows. Only ``doc_id`` and ``text`` are read.
+    A text shorter than a shingle is one shingle, and all shingles of a very long one count. Null
+    and blank texts have fingerprint zero and are linked like any other. Repeated rows are each
+    returned, a group with only null ids has a null name, and an empty table gives no rows. Only
+    ``doc_id`` and ``text`` are read.
     """
     printed, members = _grouped(docs, shingle_words, max_distance)
     names = members.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
