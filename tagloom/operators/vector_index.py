@@ -67,9 +67,8 @@ def add_load(points: DataFrame, index_dir: str, load_no: int | None = None) -> i
     Of earlier loads only the ids are read.
     """
     spark = points.sparkSession
-    loads = stored.load_folders(spark, index_dir)
-    load_no = max(loads, default=0) + 1 if load_no is None else load_no
-    if load_no in loads:
+    load_no, is_new = stored.number_load(spark, index_dir, load_no)
+    if not is_new:
         return load_no
     planes = _read_planes(spark, index_dir)
 
@@ -78,8 +77,7 @@ def add_load(points: DataFrame, index_dir: str, load_no: int | None = None) -> i
             codes = hyperplanes.codes_of(hyperplanes.sides_of(to_matrix(tile["vector"]), planes))
             yield tile.append_column("codes", pa.array(list(codes)))
 
-    if loads:
-        points = points.join(indexed_ids(spark, index_dir), "id", "left_anti")
+    points = points.join(indexed_ids(spark, index_dir), "id", "left_anti")
     # Of equal vectors only the least ids can ever rank, so a search skips the later copies.
     numbered = number_rows(points.select("id", "vector"), ["vector"], ["id"], "copy_no")
     schema = "id bigint, vector array<double>, copy_no bigint, codes array<bigint>"

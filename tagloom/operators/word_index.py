@@ -9,9 +9,12 @@ the best are the lowest bits. Only those are looked up for their ids and urls.
     load=N/images/part=P               the images with the P-th range of numbers
 
 A load appears whole or not at all, and is never changed. A search opens only the shards of its
-terms and the parts of its best hits.
+terms and the parts of its best hits. It does so in every load, so now and then `merge_loads` adds
+a folder ``merged=N`` of the same layout, which stands in for all loads up to N.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,20 +52,46 @@ def _site_term(domain: Column) -> Column:
     return F.concat(F.lit(_SITE_MARK), domain)
 
 
+def _numbers() -> Column:
+    """The numbers that the ``bits`` of a ``block`` stand for."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit("bits", place) == 1)
+    return F.transform(places, lambda place: 64 * F.col("block") + place)
+
+
+def _segments(spark: SparkSession, index_dir: str, up_to: int | None = None) -> dict[int, str]:
+    """The fewest folders that hold the loads, each under the number of its last one."""
+    loads = stored.load_folders(spark, index_dir, up_to)
+    for n in sorted(loads.keys() & stored.numbered_folders(spark, index_dir, "merged"))[-1:]:
+        loads = {n: f"{index_dir}/merged={n}"} | {k: own for k, own in loads.items() if k > n}
+    return loads
+
+
+def _read_all(spark: SparkSession, folders: Iterable[str], table: str, schema: str) -> DataFrame:
+    tables = (f"{folder}/{table}" for folder in folders)
+    return spark.read.schema(schema).parquet(*tables, recursiveFileLookup=True)
+
+
 def indexed_images(spark: SparkSession, index_dir: str) -> DataFrame:
     """The ``image_id``, ``url`` and ``popularity`` of every indexed image, and its ``load_no``."""
-    folders = [f"{folder}/images" for folder in stored.load_folders(spark, index_dir).values()]
-    return spark.read.schema(_IMAGES).parquet(*folders, recursiveFileLookup=True).drop("number")
+    loads = stored.load_folders(spark, index_dir).values()
+    return _read_all(spark, loads, "images", _IMAGES).drop("number")
 
 
-def _postings(numbered: DataFrame) -> DataFrame:
-    sites = F.transform(domains_of("host"), _site_term)
-    terms = F.concat(*(F.coalesce(some, F.array()) for some in (words("title"), sites)))
-    return (
-        numbered.select(F.explode(terms).alias("term"), "load_no", "number")
-        .groupBy("term", "load_no", F.shiftright("number", 6).alias("block"))
+def _write_segment(numbered: DataFrame, occurrences: DataFrame, index_dir: str, name: str) -> None:
+    """Store numbered images, and as postings the rows of ``term``, ``load_no`` and ``number``."""
+    n_shards = min(MAX_SHARDS, 1 << (numbered.count() // IMAGES_PER_SHARD).bit_length())
+    postings = (
+        occurrences.groupBy("term", "load_no", F.shiftright("number", 6).alias("block"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(number & 63))")).alias("bits"))
+        .select("*", _shard(n_shards))
+        # This gives a shard one file, or several if a frequent term makes it large.
+        .hint("rebalance", "shard")
+        .sortWithinPartitions("shard", "term", "block")
     )
+    listed = numbered.select("load_no", "number", "popularity", "image_id", "url", _part())
+    with stored.committing(numbered.sparkSession, index_dir, name) as pending:
+        postings.write.partitionBy("shard").parquet(f"{pending}/postings/shards={n_shards}")
+        listed.write.partitionBy("part").parquet(f"{pending}/images")
 
 
 def add_load(images: DataFrame, index_dir: str, load_no: int | None = None) -> int:
@@ -72,33 +101,43 @@ def add_load(images: DataFrame, index_dir: str, load_no: int | None = None) -> i
     Of earlier loads only the ids are read.
     """
     spark = images.sparkSession
-    loads = stored.load_folders(spark, index_dir)
-    load_no = max(loads, default=0) + 1 if load_no is None else load_no
-    if load_no in loads:
-        return load_no
-    if loads:
-        images = images.join(indexed_images(spark, index_dir), "image_id", "left_anti")
-    new = images.select(
-        F.lit(load_no).alias("load_no"), "popularity", "image_id", "url", "host", "title"
-    )
-    numbered = number_rows(new, ["load_no"], search.hit_order(), "number")
-    n_shards = min(MAX_SHARDS, 1 << (numbered.count() // IMAGES_PER_SHARD).bit_length())
-    # Rebalancing gives a shard one file, or several if a frequent term makes it large.
-    postings = _postings(numbered).select("*", _shard(n_shards)).hint("rebalance", "shard")
-    postings = postings.sortWithinPartitions("shard", "term", "block")
-    listed = numbered.drop("host", "title").select("*", _part())
-    with stored.committing(spark, index_dir, f"load={load_no}") as pending:
-        postings.write.partitionBy("shard").parquet(f"{pending}/postings/shards={n_shards}")
-        listed.write.partitionBy("part").parquet(f"{pending}/images")
+    load_no, is_new = stored.number_load(spark, index_dir, load_no)
+    if is_new:
+        new = images.join(indexed_images(spark, index_dir), "image_id", "left_anti").select(
+            F.lit(load_no).alias("load_no"), "popularity", "image_id", "url", "host", "title"
+        )
+        numbered = number_rows(new, ["load_no"], search.hit_order(), "number")
+        sites = F.transform(domains_of("host"), _site_term)
+        terms = F.concat(*(F.coalesce(some, F.array()) for some in (words("title"), sites)))
+        occurrences = numbered.withColumn("term", F.explode(terms))
+        _write_segment(numbered, occurrences, index_dir, f"load={load_no}")
     return load_no
 
 
-def read_postings(terms: DataFrame, index_dir: str, up_to: int | None = None) -> DataFrame:
+def merge_loads(spark: SparkSession, index_dir: str) -> None:
+    """Merge all loads into one segment, from their postings alone. No answer changes by this."""
+    segments = _segments(spark, index_dir)
+    if len(segments) < 2:
+        return
+    former = {"load_no": "former_load", "number": "former_number"}
+    images = _read_all(spark, segments.values(), "images", _IMAGES).withColumnsRenamed(former)
+    images = images.withColumn("load_no", F.lit(max(segments)))
+    numbered = number_rows(images, ["load_no"], search.hit_order(), "number")
+    occurrences = (
+        _read_all(spark, segments.values(), "postings", _POSTINGS)
+        .withColumn("number", F.explode(_numbers()))
+        .withColumnsRenamed(former)
+        .join(numbered, list(former.values()))
+    )
+    _write_segment(numbered, occurrences, index_dir, f"merged={max(segments)}")
+
+
+def _read_postings(terms: DataFrame, segments: dict[int, str]) -> DataFrame:
     """The postings of each ``term``, from just the shards that can hold them."""
     spark, terms = terms.sparkSession, materialize(terms.select("term").distinct(), "terms")
     hashes = [row.shard for row in terms.select(_shard(MAX_SHARDS)).distinct().collect()]
     wanted = []
-    for load in stored.load_folders(spark, index_dir, up_to).values():
+    for load in segments.values():
         (n_shards,) = stored.numbered_folders(spark, f"{load}/postings", "shards")
         folder = f"{load}/postings/shards={n_shards}"
         filled = set(stored.numbered_folders(spark, folder, "shard"))
@@ -110,7 +149,7 @@ def read_postings(terms: DataFrame, index_dir: str, up_to: int | None = None) ->
 
 
 def _distinct_searches(keyed: DataFrame) -> DataFrame:
-    """Each ``search`` that has words, with its ``terms`` and the ``depth`` to which it is listed."""
+    """Each ``search`` that has words, with its ``terms`` and the ``depth`` that it lists."""
     site = F.nullif(F.substring_index("search", " ", 1), F.lit(""))
     terms = F.array_compact(F.array_append(search.search_words(), _site_term(site)))
     return (
@@ -121,13 +160,13 @@ def _distinct_searches(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _intersections(searches: DataFrame, index_dir: str, up_to: int | None) -> DataFrame:
+def _intersections(searches: DataFrame, segments: dict[int, str]) -> DataFrame:
     """The blocks in which each search has hits, with their ``bits``.
 
     Only the blocks of a search's rarest term are tried, so a frequent term adds little work.
     """
     asked = searches.select("*", F.explode("terms").alias("term"))
-    postings = materialize(read_postings(asked, index_dir, up_to), "postings")
+    postings = materialize(_read_postings(asked, segments), "postings")
     rarest = (
         asked.join(materialize(postings.groupBy("term").count(), "lengths"), "term", "left")
         .groupBy(*searches.columns)
@@ -150,20 +189,18 @@ def _first_numbers(blocks: DataFrame, deepest: int) -> DataFrame:
     own = ["search", "load_no"]
     n_bits = F.bit_count("bits")
     n_before = F.sum(n_bits).over(Window.partitionBy(*own).orderBy("block")) - n_bits
-    places = F.filter(F.lit(list(range(64))), lambda place: F.getbit("bits", place) == 1)
     return (
         top_to_depth(blocks, own, ["block"], deepest)
         .withColumn("n_before", n_before)
         .where("n_before < depth")
-        .select(*own, "depth", "block", F.explode(places).alias("place"))
-        .selectExpr(*own, "depth", "64 * block + place AS number")
+        .select(*own, "depth", F.explode(_numbers()).alias("number"))
     )
 
 
-def _best_hits(numbers: DataFrame, index_dir: str, deepest: int) -> DataFrame:
+def _best_hits(numbers: DataFrame, segments: dict[int, str], deepest: int) -> DataFrame:
     numbers = materialize(numbers, "hits")
     parts = numbers.select("load_no", _part()).distinct().collect()
-    folders = [f"{index_dir}/load={load_no}/images/part={part}" for load_no, part in parts]
+    folders = [f"{segments[load_no]}/images/part={part}" for load_no, part in parts]
     images = numbers.sparkSession.read.schema(_IMAGES).parquet(*folders)
     hits = numbers.join(images, ["load_no", "number"])
     listed = F.sort_array(F.collect_list(F.struct("rank", "image_id", "url"))).alias("hits")
@@ -178,10 +215,10 @@ def answer(queries: DataFrame, index_dir: str, up_to: int | None = None) -> Data
     """
     keyed = queries.withColumn("search", search.search_key("query"))
     searches, deepest = materialize_and_measure(_distinct_searches(keyed), "terms", F.max("depth"))
-    deepest = max(deepest or 0, 0)
-    blocks = materialize(_intersections(searches, index_dir, up_to), "blocks")
+    deepest, segments = max(deepest or 0, 0), _segments(queries.sparkSession, index_dir, up_to)
+    blocks = materialize(_intersections(searches, segments), "blocks")
     counts = blocks.groupBy("search").agg(F.sum(F.bit_count("bits")).alias("n_hits"))
-    best = _best_hits(_first_numbers(blocks, deepest), index_dir, deepest)
+    best = _best_hits(_first_numbers(blocks, deepest), segments, deepest)
     answers = materialize(counts.join(best, "search", "left"), "answers")
     listed = F.filter("hits", lambda hit: hit.rank <= search.page_count() * search.PAGE_SIZE)
     return keyed.join(answers, "search", "left").select(

@@ -1,4 +1,4 @@
-"""Indexes that are stored in an ``index_dir``, grow load by load, and are searched by later runs."""
+"""Indexes that lie in an ``index_dir``, grow load by load, and are searched by later runs."""
 
 import functools
 from datetime import UTC, datetime
@@ -45,6 +45,12 @@ def index_photos(
     return _load_sizes(word_index.indexed_images(spark, index_dir))
 
 
+def merge_photo_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merge the loads of the word index in the input folder, so that searches open fewer files."""
+    word_index.merge_loads(spark, input_dir)
+    return _load_sizes(word_index.indexed_images(spark, input_dir))
+
+
 def search_photo_index(
     spark: SparkSession,
     input_dir: str,
@@ -141,7 +147,7 @@ def match_saved_index(
     third_load: datetime = HOLDOUT_START,
     k: int = 10,
 ) -> DataFrame:
-    """Index the pictures in three loads, as ``picture_index``; each first finds its matches there."""
+    """Index the pictures in three loads, as ``picture_index``, which each load searches first."""
     output_dir, results = output_folder(spark, output_dir), []
     for load_no, (since, before) in enumerate(pairwise([None, second_load, third_load, None]), 1):
         load = {"index_dir": f"{output_dir}/picture_index", "since": since, "before": before}

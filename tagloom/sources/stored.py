@@ -64,6 +64,16 @@ def load_folders(spark: SparkSession, location: str, up_to: int | None = None) -
     return {n: f"{location}/load={n}" for n in numbers if up_to is None or n <= up_to}
 
 
+def number_load(spark: SparkSession, location: str, load_no: int | None) -> tuple[int, bool]:
+    """The given number of a load, or else the next, and whether the index has yet to get it."""
+    numbers = numbered_folders(spark, location, "load")
+    if load_no is None:
+        return max(numbers, default=0) + 1, True
+    if load_no not in numbers and load_no < max(numbers, default=load_no):
+        raise ValueError(f"load {load_no} would change what was stored up to load {numbers[-1]}")
+    return load_no, load_no not in numbers
+
+
 @contextmanager
 def committing(spark: SparkSession, location: str, folder: str) -> Iterator[str]:
     """A hidden folder to write to, which gets its final name if the block ends without failure."""

@@ -22,6 +22,7 @@ PART_OF_ANOTHER = {
     "index_pictures",
     "learn_from_urls",
     "look_up_crawl",
+    "merge_photo_index",
     "save_models",
     "search_photo_index",
     "search_picture_index",

@@ -1,4 +1,5 @@
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -51,7 +52,8 @@ def test_odd_photos_and_queries_in_many_shards(spark, tables, small_files, monke
 
 def test_a_load_is_added_once_even_after_a_stop(spark, tables, output_dir, monkeypatch):
     def load(**options) -> list[tuple]:
-        return rows_of(saved_indexes.index_photos(spark, tables.dir, index_dir=output_dir, **options))
+        sizes = saved_indexes.index_photos(spark, tables.dir, index_dir=output_dir, **options)
+        return rows_of(sizes)
 
     def stop(*_):
         raise KeyboardInterrupt
@@ -66,6 +68,27 @@ def test_a_load_is_added_once_even_after_a_stop(spark, tables, output_dir, monke
     assert files_below(output_dir) == first
     assert load() == [(1, 1), (2, 2)]
     assert files_below(output_dir).items() > first.items()
+    with pytest.raises(ValueError, match="would change"):
+        load(load_no=0)
+
+
+def test_merged_loads_give_the_same_answers_from_fewer_files(spark, tables, output_dir):
+    def answer(up_to: int | None) -> tuple:
+        with recorded_writes() as written:
+            found = word_index.answer(queries, output_dir, up_to).first()
+        opened = " ".join(file for rows in written for file in rows.inputFiles())
+        segments = set(re.findall(r"(?:load|merged)=\d", opened))
+        return found.n_hits, [hit.image_id for hit in found.hits], segments
+
+    photos = [(n, "red boots" if n % 2 else "red", n, at(1 + n % 3)) for n in range(300)]
+    tables.add("image_index", "image_id title popularity indexed_at", *photos, image_type="photo")
+    queries = spark.createDataFrame([("boots red", 1)], "query string, pages int")
+    for month in (2, 3):
+        saved_indexes.index_photos(spark, tables.dir, index_dir=output_dir, before=at(month))
+    assert rows_of(saved_indexes.merge_photo_index(spark, output_dir)) == [(1, 100), (2, 100)]
+    saved_indexes.index_photos(spark, tables.dir, index_dir=output_dir)
+    assert answer(None) == (150, list(range(299, 279, -2)), {"merged=2", "load=3"})
+    assert answer(1) == (50, list(range(297, 237, -6)), {"load=1"})
 
 
 def test_a_search_opens_only_what_it_needs(spark, tables, tmp_path, output_dir, small_files):
