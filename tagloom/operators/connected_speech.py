@@ -77,7 +77,7 @@ def _aligned_sums(lessons: DataFrame, recogniser: str | None) -> DataFrame:
                 is_said = ds.field("word").isin(batch["said"].flatten().unique())
                 templates = dict(zip(*_unpacked(known.to_table(filter=is_said))))
             for said, packed in zip(batch["said"].to_pylist(), batch["spectra"]):
-                spectra = np.frombuffer(packed.as_buffer(), "<f2").reshape(-1, N_BANDS).astype(float)
+                spectra = np.frombuffer(packed.as_py(), "<f2").reshape(-1, N_BANDS).astype(float)
                 if templates:
                     states = np.concatenate([templates[word] for word in said])
                     firsts = warping.forced_alignment(spectra, states)
@@ -148,8 +148,10 @@ def _outcome(clip: Clip | None, hearing: Hearing | None) -> tuple:
     return True, clip.n_frames, status.OK, " ".join(heard), starts
 
 
-def transcribe(clips: DataFrame, recogniser: str, words_at_once: int = WORDS_AT_ONCE) -> DataFrame:
-    """Replace ``content`` by what the recogniser that is stored in a folder hears in it.
+def transcribe(
+    clips: DataFrame, recogniser: str, column: str = "content", words_at_once: int = WORDS_AT_ONCE
+) -> DataFrame:
+    """Replace a column of files by what the recogniser that is stored in a folder hears in them.
 
     That is ``is_readable``, ``n_frames``, ``status``, ``text`` and ``word_starts``, which has the
     number of each word's first sample. Any sequence of learnt words can be heard, with pauses or
@@ -179,4 +181,4 @@ def transcribe(clips: DataFrame, recogniser: str, words_at_once: int = WORDS_AT_
 
     outputs = """is_readable boolean, n_frames bigint, status string, text string,
         word_starts array<bigint>"""
-    return map_slices_with(clips, ["content"], open_function, outputs, _CLIPS_AT_ONCE)
+    return map_slices_with(clips, [column], open_function, outputs, _CLIPS_AT_ONCE)

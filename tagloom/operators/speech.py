@@ -21,7 +21,7 @@ from tagloom.functions.text import words
 from tagloom.functions.vectors import unit
 from tagloom.operators.clustering import mean_vectors
 from tagloom.sources.storage import materialize
-from tagloom.tasks import map_rows, map_rows_with
+from tagloom.tasks import collect_at_most, map_rows, map_rows_with
 
 # Gives a clip's text, or nothing if it hears no speech. It may raise if it fails.
 Recogniser = Callable[[Clip], str | None]
@@ -104,11 +104,13 @@ def transcribe(
 
     Tasks are sent about `WORDS_PER_PASS` words at a time, and each sound keeps the closest so far.
     """
-    n_passes = math.ceil((vocabulary.count() or 1) / WORDS_PER_PASS)
+    vocabulary = vocabulary.select("word", "vector")
+    whole = collect_at_most(vocabulary, WORDS_PER_PASS)
+    n_passes = math.ceil(vocabulary.count() / WORDS_PER_PASS) if whole is None else 1
     rows = clips.withColumn("guesses", F.lit(None).cast(_GUESSES))
     for passes_left in reversed(range(n_passes)):
         share = vocabulary.where(F.pmod(F.xxhash64("word"), n_passes) == passes_left)
-        matcher = WordMatcher(dict(share.select("word", "vector").collect()), segmenter)
+        matcher = WordMatcher(dict(share.collect() if whole is None else whole), segmenter)
         shared = clips.sparkSession.sparkContext.broadcast(matcher)
         rows, column = _listen(rows, column, shared, passes_left > 0), "spectra"
         rows = materialize(rows, "sounds") if passes_left else rows

@@ -1,4 +1,7 @@
-"""Saving the models once, and jobs that load them from that ``model_dir`` and train nothing."""
+"""Saving the models once, and jobs that load them from that ``model_dir`` and train nothing.
+
+With ``connected``, the recogniser is the one that needs no pauses between words.
+"""
 
 from datetime import datetime
 
@@ -7,11 +10,15 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import status
 from tagloom.functions.times import HOLDOUT_START
-from tagloom.operators import crawl, inference, intents, iterations, speech
+from tagloom.operators import crawl, inference, intents, iterations
 from tagloom.operators.curation import union_labelled
 from tagloom.plans.commands import INTENT_MODEL, train_intents
 from tagloom.plans.inputs import current_versions, publish_versions
-from tagloom.plans.spoken_commands import WORD_MODEL, train_recogniser
+from tagloom.plans.spoken_commands import (
+    SavedRecogniser,
+    train_connected_recogniser,
+    train_recogniser,
+)
 from tagloom.sources import files, storage, stored
 from tagloom.sources.storage import output_folder
 from tagloom.sources.tables import read_table
@@ -23,9 +30,9 @@ _EXPORTS = "exported_models"
 class MediaModels:
     """The saved recogniser, and the default picture model of one project with its label file."""
 
-    def __init__(self, spark: SparkSession, model_dir: str, project: str):
+    def __init__(self, spark: SparkSession, model_dir: str, project: str, connected: bool):
         self._project = project
-        self._vocabulary = stored.require_published(spark, f"{model_dir}/{WORD_MODEL}")
+        self._recogniser = SavedRecogniser(spark, model_dir, connected)
         self._versions = iterations.with_label_files(
             stored.require_published(spark, f"{model_dir}/model_iterations"),
             stored.newest_version(spark, f"{model_dir}/{_EXPORTS}"),
@@ -40,7 +47,7 @@ class MediaModels:
                 "project": F.lit(self._project),
             }
         )
-        heard = speech.transcribe(contents, self._vocabulary, "sound")
+        heard = self._recogniser.transcribe(contents, "sound")
         is_audio, is_image = F.col("is_readable"), F.col("status") != status.INVALID_INPUT
         heard = heard.withColumnRenamed("status", "heard")
         return inference.classify(heard, self._versions).select(
@@ -60,15 +67,17 @@ def save_models(
     output_dir: str | None = None,
     *,
     before: datetime = HOLDOUT_START,
+    connected: bool = False,
 ) -> DataFrame:
     """Publish speech and intent models of the earlier rows, and export the picture models.
 
     Returns the versions of the picture models.
     """
     output_dir = output_folder(spark, output_dir)
+    train = train_connected_recogniser if connected else train_recogniser
     side_by_side(
         spark,
-        lambda: train_recogniser(spark, input_dir, output_dir, before=before),
+        lambda: train(spark, input_dir, output_dir, before=before),
         lambda: train_intents(spark, input_dir, output_dir, before=before),
     )
     versions, exports = current_versions(spark, input_dir, output_dir), f"{output_dir}/{_EXPORTS}"
@@ -85,6 +94,7 @@ def interpret_with_saved_models(
     *,
     model_dir: str | None = None,
     since: datetime = HOLDOUT_START,
+    connected: bool = False,
 ) -> DataFrame:
     """Find the intents of later typed commands, later clips and downloaded audio.
 
@@ -93,8 +103,8 @@ def interpret_with_saved_models(
     """
     output_dir = output_folder(spark, output_dir)
     if model_dir is None:
-        save_models(spark, input_dir, model_dir := output_dir, before=since)
-    vocabulary = stored.require_published(spark, f"{model_dir}/{WORD_MODEL}")
+        save_models(spark, input_dir, model_dir := output_dir, before=since, connected=connected)
+    recogniser = SavedRecogniser(spark, model_dir, connected)
     model = stored.require_published(spark, f"{model_dir}/{INTENT_MODEL}")
 
     def later(table: str, key: str, time: str, value: str) -> DataFrame:
@@ -113,11 +123,11 @@ def interpret_with_saved_models(
     responses = read_table(spark, input_dir, "http_responses")
     current, media = crawl.land_downloads(responses, f"{output_dir}/media")
     downloads = (
-        current.join(speech.transcribe(media.drop("name"), vocabulary), crawl.DOWNLOAD, "left")
+        current.join(recogniser.transcribe(media.drop("name")), crawl.DOWNLOAD, "left")
         .fillna({"is_readable": False, "status": status.BACKEND_ERROR})
         .select(F.col("url").alias("item"), "is_readable", "status", "text")
     )
-    sources = {"typed": typed, "clip": speech.transcribe(clips, vocabulary), "url": downloads}
+    sources = {"typed": typed, "clip": recogniser.transcribe(clips), "url": downloads}
     texts = union_labelled(sources, "source").select("source", *downloads.columns)
     interpreted = intents.interpret_transcripts(texts, model)
     return stored.publish_by_status(interpreted, output_dir, "interpretations")
@@ -130,13 +140,14 @@ def process_media_folder(
     *,
     model_dir: str,
     project: str,
+    connected: bool = False,
 ) -> DataFrame:
     """Classify each picture and transcribe each clip below a plain folder, whatever its name.
 
     Pictures get the default model of one project. Results go to ``media_files``, and files that
     are unreadable, unclear or of another kind to ``rejected_media_files``.
     """
-    models = MediaModels(spark, model_dir, project)
+    models = MediaModels(spark, model_dir, project, connected)
     found = files.list_files(spark, input_dir).select("path", "location")
     results = models.describe(files.read_files(storage.materialize(found, "listing"), input_dir))
     return stored.publish_by_status(results, output_folder(spark, output_dir), "media_files")

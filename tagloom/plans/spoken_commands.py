@@ -1,7 +1,8 @@
 """Reading, transcribing and interpreting spoken commands.
 
 Jobs with a ``clip_dir`` read all files of that folder, whether or not ``audio_clips`` lists them.
-Given a ``model_dir``, they load their models from it and train nothing.
+Given a ``model_dir``, they load their models from it and train nothing. With ``connected``, they
+use the slower recogniser that needs no pauses between words.
 """
 
 import logging
@@ -29,6 +30,22 @@ TEMPLATE_MODEL = "word_templates"
 _log = logging.getLogger(__name__)
 
 
+class SavedRecogniser:
+    """The published recogniser for words with pauses, or the one for ``connected`` words."""
+
+    def __init__(self, spark: SparkSession, model_dir: str, connected: bool = False):
+        self._is_connected, name = connected, TEMPLATE_MODEL if connected else WORD_MODEL
+        self._folder = stored.require_version(spark, f"{model_dir}/{name}")
+
+    def transcribe(self, clips: DataFrame, column: str = "content") -> DataFrame:
+        """Replace a column of files by ``is_readable``, ``status`` and ``text``."""
+        if self._is_connected:
+            heard = connected_speech.transcribe(clips, self._folder, column)
+            return heard.drop("n_frames", "word_starts")
+        reader = clips.sparkSession.read.schema("word string, vector array<double>")
+        return speech.transcribe(clips, reader.parquet(self._folder), column)
+
+
 def _is_lesson(before: datetime) -> Column:
     return F.isnotnull("transcript") & (F.col("modified_at") < before)
 
@@ -41,6 +58,13 @@ def _learn(clips: DataFrame, output_dir: str) -> DataFrame:
     return stored.publish(speech.learn_words(lessons), f"{output_dir}/{WORD_MODEL}")
 
 
+def _learn_connected(clips: DataFrame, output_dir: str, framing: Framing = Framing()) -> DataFrame:
+    lessons = connected_speech.cut_lessons(clips, framing)
+    lessons = stored.publish_by_status(lessons, output_dir, "framed_lessons")
+    templates = connected_speech.learn_templates(lessons, framing)
+    return stored.publish(templates, f"{output_dir}/{TEMPLATE_MODEL}")
+
+
 def _transcribe_files(
     spark: SparkSession,
     input_dir: str,
@@ -48,15 +72,16 @@ def _transcribe_files(
     clip_dir: str | None,
     model_dir: str | None,
     before: datetime,
+    connected: bool,
 ) -> DataFrame:
     catalog, folder = stored_files(spark, input_dir, "audio_clips", clip_dir)
     if model_dir is None:
         lessons = catalog.where(_is_lesson(before)).select("clip_id", "transcript", "location")
-        vocabulary = _learn(files.read_files(lessons, folder), output_dir)
-    else:
-        vocabulary = stored.require_published(spark, f"{model_dir}/{WORD_MODEL}")
+        learn = _learn_connected if connected else _learn
+        learn(files.read_files(lessons, folder), output_dir)
+    recogniser = SavedRecogniser(spark, model_dir or output_dir, connected)
     wanted = catalog.select(*file_names("clip_id", clip_dir), "location")
-    return speech.transcribe(files.read_files(wanted, folder), vocabulary)
+    return recogniser.transcribe(files.read_files(wanted, folder))
 
 
 def scan_audio(spark: SparkSession, input_dir: str, *, clip_dir: str | None = None) -> DataFrame:
@@ -91,13 +116,14 @@ def transcribe_audio(
     clip_dir: str | None = None,
     model_dir: str | None = None,
     before: datetime = HOLDOUT_START,
+    connected: bool = False,
 ) -> DataFrame:
     """Learn words from the earlier transcribed clips of a folder, then transcribe all its clips.
 
     Results go to ``transcripts``, and unclear or broken clips to ``rejected_transcripts``.
     """
     output_dir = output_folder(spark, output_dir)
-    heard = _transcribe_files(spark, input_dir, output_dir, clip_dir, model_dir, before)
+    heard = _transcribe_files(spark, input_dir, output_dir, clip_dir, model_dir, before, connected)
     return stored.publish_by_status(heard, output_dir, "transcripts")
 
 
@@ -109,6 +135,7 @@ def speech_to_intent(
     clip_dir: str | None = None,
     model_dir: str | None = None,
     before: datetime = HOLDOUT_START,
+    connected: bool = False,
 ) -> DataFrame:
     """Transcribe a folder of spoken commands and find the top intent of those understood.
 
@@ -117,7 +144,8 @@ def speech_to_intent(
     output_dir = output_folder(spark, output_dir)
 
     def hear() -> DataFrame:
-        return _transcribe_files(spark, input_dir, output_dir, clip_dir, model_dir, before)
+        options = clip_dir, model_dir, before, connected
+        return _transcribe_files(spark, input_dir, output_dir, *options)
 
     def load_or_train() -> DataFrame:
         if model_dir is None:
@@ -154,12 +182,8 @@ def train_connected_recogniser(
 
     Clips that are broken, or too short for their words, go to ``rejected_framed_lessons``.
     """
-    output_dir = output_folder(spark, output_dir)
     clips = _clips(spark, input_dir, clip_dir, _is_lesson(before), "transcript")
-    lessons = connected_speech.cut_lessons(clips, framing)
-    lessons = stored.publish_by_status(lessons, output_dir, "framed_lessons")
-    templates = connected_speech.learn_templates(lessons, framing)
-    return stored.publish(templates, f"{output_dir}/{TEMPLATE_MODEL}")
+    return _learn_connected(clips, output_folder(spark, output_dir), framing)
 
 
 def transcribe_connected_speech(

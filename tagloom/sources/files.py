@@ -24,7 +24,6 @@ from tagloom.sources.jvm import call_java
 from tagloom.tasks import (
     Batches,
     RowFunction,
-    as_lookup,
     map_batches,
     map_rows_with,
     parallelism,
@@ -154,7 +153,11 @@ def place(catalog: DataFrame, key: str) -> DataFrame:
     )
     by_key = F.concat_ws("/", F.lit(_BY_KEY), key)
     location = F.when(is_name & F.isnull("is_contested"), F.col("path")).otherwise(by_key)
-    placed = catalog.join(as_lookup(contested), "path", "left")
+    contested, n_contested = storage.materialize_and_measure(contested, "paths", F.count("*"))
+    if n_contested:
+        placed = catalog.join(contested, "path", "left")
+    else:
+        placed = catalog.withColumn("is_contested", F.lit(None))
     return placed.select(*catalog.columns, location.alias("location"))
 
 

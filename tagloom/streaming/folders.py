@@ -73,7 +73,7 @@ class WatchedFolder:
         return len(stored.numbered_folders(self._spark, self._journal, "entry"))
 
     def admit(self, files_per_batch: int = FILES_PER_BATCH) -> Iterator[int]:
-        """Enter the new files in the journal, about so many at a time, and yield each entry's number."""
+        """Enter new files in the journal, about so many at a time; yields each entry number."""
         spark = self._spark
         found = files.list_files(spark, self._folder).select("path")
         with storage.temporary_folder(spark, "_pending", self._state) as pending:
@@ -83,12 +83,13 @@ class WatchedFolder:
                 return
             n_entries = math.ceil(n_new / files_per_batch)
             n_pages = n_new // n_entries // _FILES_PER_PAGE + spark.sparkContext.defaultParallelism
-            dealt = new.withColumn("entry", F.pmod(F.xxhash64("path"), n_entries))
-            dealt.repartition(n_pages, "path").write.partitionBy("entry").parquet(f"{pending}/dealt")
+            entry = F.pmod(F.xxhash64("path"), n_entries)
+            dealt = new.repartition(n_pages, "path").withColumn("entry", entry)
+            dealt.write.partitionBy("entry").parquet(f"{pending}/dealt")
             drafts = stored.numbered_folders(spark, f"{pending}/dealt", "entry")
             for number, draft in enumerate(drafts, self._n_entries() + 1):
-                entry = f"{self._journal}/entry={number}"
-                storage.rename_folder(spark, f"{pending}/dealt/entry={draft}", entry)
+                target = f"{self._journal}/entry={number}"
+                storage.rename_folder(spark, f"{pending}/dealt/entry={draft}", target)
                 yield number
 
     def drain(

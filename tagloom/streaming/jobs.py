@@ -354,6 +354,7 @@ def stream_media_folder(
     *,
     model_dir: str,
     project: str,
+    connected: bool = False,
     state_dir: str | None = None,
     files_per_batch: int = folders.FILES_PER_BATCH,
     watch_seconds: float = 0.0,
@@ -367,7 +368,7 @@ def stream_media_folder(
     output_dir = output_folder(spark, output_dir)
     state_dir = state_dir or f"{output_dir}/arrived_media_state"
     folder = folders.WatchedFolder(spark, input_dir, state_dir)
-    models = MediaModels(spark, model_dir, project)
+    models = MediaModels(spark, model_dir, project, connected)
     schema = """path string, run_no int, n_bytes bigint, kind string, status string, label string,
         probability double, text string"""
     accepted = AppendedTable(folder.outside(f"{output_dir}/arrived_media"), schema)

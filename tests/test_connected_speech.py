@@ -131,6 +131,16 @@ def test_new_sentences_are_heard_with_their_word_starts(spark, tables, model_dir
     assert rows_of(connected_speech.transcribe(clips, recogniser, words_at_once=1)) == rows
 
 
+def test_commands_without_pauses_get_their_intents(spark, tables):
+    clips = [(str(n), wav(run_together(text, n)[0]), text) for n, text in enumerate(LESSONS * 2)]
+    clips.append(("new", wav(run_together("lamp off", 50)[0]), None))
+    rows = ((n, *clip) for n, clip in enumerate(clips))
+    tables.add("audio_clips", "clip_id path content transcript", *rows)
+    tables.add("utterances", "utterance_id text intent", (1, "on", "On"), (2, "off", "Off"))
+    found = spoken_commands.speech_to_intent(spark, tables.dir, connected=True)
+    assert rows_of(found.where("clip_id = 12"), "text", "top_intent") == [("lamp off", "Off")]
+
+
 def test_a_bare_folder_is_transcribed(spark, model_dir, tmp_path):
     (tmp_path / "clips").mkdir()
     (tmp_path / "clips" / "a.wav").write_bytes(wav(run_together("on off", 7)[0]))

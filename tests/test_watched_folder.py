@@ -40,7 +40,8 @@ def test_each_file_is_streamed_once_across_a_failure(spark, tmp_path):
     late = {"_more/.late": b"3"}
     put(folder, late)
     run()
-    assert sorted(row for rows in batches.values() for row in rows) == sorted((early | late).items())
+    streamed = [row for rows in batches.values() for row in rows]
+    assert sorted(streamed) == sorted((early | late).items())
 
 
 def test_a_file_that_arrives_during_the_watch_is_seen(spark, tmp_path):
