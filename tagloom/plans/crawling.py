@@ -10,7 +10,7 @@ from tagloom.functions.status import HTTP_OK
 from tagloom.functions.urls import file_name
 from tagloom.operators import crawl
 from tagloom.sources import pacing, storage, stored, web
-from tagloom.sources.bucketed import N_BUCKETS, BucketedTable
+from tagloom.sources.bucketed import MAX_BUCKETS, N_BUCKETS, BucketedTable
 from tagloom.sources.storage import materialize, output_folder
 from tagloom.sources.tables import read_table
 from tagloom.tasks import as_lookup, spread
@@ -19,6 +19,7 @@ PAGE_HEADERS = {"Accept": "text/html", "Accept-Language": "en", "User-Agent": "t
 CRAWL_HEADERS = PAGE_HEADERS | {"Accept": "*/*"}
 
 _CRAWLED = "url string, status_code int, error string, content binary, crawl_id string"
+_URLS_PER_BUCKET = 10_000
 
 
 def _n_bytes() -> Column:
@@ -126,16 +127,19 @@ def crawl_with_pacing(
     policy: web.FetchPolicy = web.FetchPolicy(),
     transport: web.Transport = web.http_transport,
     clock: Callable[[], pacing.Clock] = pacing.SystemClock,
-    n_buckets: int = N_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Crawl all listing pages and media at a limited rate per host, and list the attempts.
 
     Each url's last answer goes to ``crawl_table``, and urls that are there are not asked for again.
     ``crawl_attempts`` logs all requests, and ``failed_urls`` lists the urls that have no content,
     with those that a halted host has left to a later run. Checksums are of the stored contents.
+    The table gets its ``n_buckets`` in the first run, by default as many as suit that crawl.
     """
     output_dir = output_folder(spark, output_dir)
-    urls, table = _pages_and_media(spark, input_dir), _crawl_table(spark, output_dir, n_buckets)
+    urls = _pages_and_media(spark, input_dir)
+    n_buckets = n_buckets or min(N_BUCKETS + urls.count() // _URLS_PER_BUCKET, MAX_BUCKETS)
+    table = _crawl_table(spark, output_dir, n_buckets)
     attempts = pacing.fetch_paced(table.lacking(urls), headers, pace, policy, transport, clock)
     attempts = attempts.withColumn("crawl_id", F.lit(uuid.uuid4().hex))
     with storage.temporary_folder(spark, "answers") as answers:

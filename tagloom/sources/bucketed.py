@@ -4,9 +4,11 @@ Its Parquet files are bucketed and sorted by the key, as Spark does for its own
 sends the wanted keys to the buckets, and each task passes on just the rows that were asked for.
 
 The folder ``buckets=N`` describes the table, so it needs no metastore. Spark takes bucketing only
-from its catalog, where the table thus has a name for as long as it takes to plan a read or to write.
+from its catalog, so the table has a name there while a read is planned or rows are written.
 """
 
+import functools
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,9 +20,13 @@ from tagloom.sources import storage, stored
 from tagloom.tasks import collect_at_most
 
 N_BUCKETS = 32
+# Spark's own limit.
+MAX_BUCKETS = 100_000
 
 # Up to so many keys are named to the scan, which then opens only their buckets.
 MAX_NAMED_KEYS = 200
+# A task holds about 200 MB of wanted keys at most. With more, a bucket is read several times.
+KEYS_PER_TASK = 1_000_000
 
 
 class BucketedTable:
@@ -68,5 +74,8 @@ class BucketedTable:
         keys = wanted.select(self._key).dropna().distinct()
         if (few := collect_at_most(keys, MAX_NAMED_KEYS)) is not None:
             return self.read().where(F.col(self._key).isin([key for (key,) in few]))
-        dealt = keys.repartition(self._n_buckets, self._key).hint("shuffle_hash")
-        return self.read().join(dealt, self._key, "left_semi")
+        rows, n_shares = self.read(), math.ceil(keys.count() / self._n_buckets / KEYS_PER_TASK)
+        shares = (keys.where(F.pmod(F.xxhash64(self._key), n_shares) == n) for n in range(n_shares))
+        dealt = (own.repartition(self._n_buckets, self._key).hint("shuffle_hash") for own in shares)
+        found = (rows.join(own, self._key, "left_semi") for own in dealt)
+        return functools.reduce(DataFrame.union, found)

@@ -149,7 +149,7 @@ def fetch_paced(
 ) -> DataFrame:
     """One row for each ``attempt`` to get each distinct non-null ``url``.
 
-    It has the ``host``, the request's number ``seq`` there, ``sent_at``, ``status_code``, ``error``,
+    It has the ``host``, its number ``seq`` there, ``sent_at``, ``status_code``, ``error``,
     and the ``content`` if the attempt ``is_final``. No answer, 429 and 5xx are tried again, with no
     wait but the host's. Every evaluation of the result fetches again, so store it first.
     """

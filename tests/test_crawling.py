@@ -94,7 +94,8 @@ def test_bodies_are_read_once_and_never_sorted_or_shuffled(spark, small_dir, mon
 def test_only_the_wanted_bodies_are_processed(spark, tmp_path, monkeypatch, limit):
     def refuse_others(bodies):
         is_wanted = bodies.content.isNull() | bodies.content.cast("string").endswith("7")
-        return bodies.where(F.assert_true(is_wanted).isNull())
+        checked = F.when(is_wanted, bodies.content).otherwise(F.raise_error("not wanted"))
+        return bodies.withColumn("content", checked)
 
     monkeypatch.setattr(crawl, "MAX_BROADCAST_DELIVERIES", limit)
     folder = tmp_path / "a 100% log"

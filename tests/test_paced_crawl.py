@@ -127,8 +127,9 @@ def test_retry_after_is_a_number_or_a_date(headers, seconds):
     assert pacing.retry_after(headers, now=100) == seconds
 
 
-@pytest.mark.parametrize("max_named_keys", [200, 0])
-def test_a_lookup_moves_no_body_at_any_size(spark, tmp_path, monkeypatch, max_named_keys):
+@pytest.mark.parametrize(("max_named_keys", "per_task"), [(200, 1), (0, 1), (0, 0.3)])
+def test_a_lookup_moves_no_body_at_any_size(spark, tmp_path, monkeypatch, max_named_keys, per_task):
+    monkeypatch.setattr(bucketed, "KEYS_PER_TASK", per_task)
     monkeypatch.setattr(bucketed, "MAX_NAMED_KEYS", max_named_keys)
     layout = f"{tmp_path}/it's here", "url string, content binary", "url"
     pages = spark.range(60).selectExpr("string(id) AS url", "binary(string(-id)) AS content")
