@@ -62,7 +62,7 @@ class _StageWithData(Stage):
 
 
 class PreparePictures(Stage):
-    """Replaces ``content`` by the BGR ``pixels`` of a square model input; null if it is unreadable."""
+    """Replaces ``content`` by the BGR ``pixels`` of a square model input, or by null."""
 
     maxSide = param("maxSide", "longer side that large pictures shrink to", TypeConverters.toInt)
     squareSide = param("squareSide", "side that the centre is resized to", TypeConverters.toInt)
@@ -121,7 +121,7 @@ class _TaggerInputs(Params):
     )
 
     def _features(self) -> Column:
-        """A softmax squeezes most of what a network saw into values near 0; logarithms restore it."""
+        """A softmax squeezes most of what a network saw to near 0, and logarithms restore it."""
         if not self.getOrDefault(self.fromProbabilities):
             return F.col("outputs")
 
@@ -164,18 +164,23 @@ class TaggerModel(_StageWithData, Model, _TaggerInputs):
 class Tagger(Estimator, _TaggerInputs, DefaultParamsReadable, DefaultParamsWritable):
     """Fits a `TaggerModel` to ``file_id``, ``project``, ``outputs`` and ``tags``, for all projects.
 
-    Rows without tags or finite outputs teach nothing.
+    Rows without tags or finite outputs teach nothing. Tags that are given as ``examples`` are
+    joined to the outputs here, which spares shuffling the far larger files to meet them.
     """
 
     activation = param("activation", "'sigmoid' if each tag applies by itself, or 'softmax'")
+    examples = param("examples", "Parquet table of file_id and tags, for rows that have no tags")
     penalty = param("penalty", "weight of the sum of squared weights", TypeConverters.toFloat)
 
     def __init__(self, **params):
         super().__init__()
-        self._setDefault(activation=SIGMOID, penalty=1e-3, fromProbabilities=True)
+        self._setDefault(activation=SIGMOID, penalty=1e-3, fromProbabilities=True, examples=None)
         self._set(**params)
 
     def _fit(self, pictures: DataFrame) -> TaggerModel:
+        if location := self.getOrDefault(self.examples):
+            tags = pictures.sparkSession.read.parquet(location).select("file_id", "tags")
+            pictures = pictures.join(tags, "file_id")
         usable = pictures.where((F.size("tags") > 0) & vectors.is_finite(F.col("outputs")))
         examples = usable.select("file_id", "project", "tags", self._features().alias("features"))
         fitted = taggers.fit_taggers(

@@ -11,7 +11,7 @@ from tagloom.operators.inference import GraphSignature
 from tagloom.operators.tagger_stages import PreparePictures, RunNetwork, Tagger
 from tagloom.plans.inputs import picture_catalog, picture_contents, with_uploaded_tags
 from tagloom.sources import stored
-from tagloom.sources.storage import materialize, output_folder
+from tagloom.sources.storage import output_folder, scratch_folder
 
 CHAIN = "tagging_chain"
 
@@ -42,20 +42,21 @@ def train_on_network_outputs(
     """
     output_dir = output_folder(spark, output_dir)
     model_dir = model_dir or output_dir
-    earlier = picture_catalog(spark, input_dir).where(F.col("modified_at") < before)
+    is_earlier, tags = F.col("modified_at") < before, scratch_folder(spark, "examples")
+    earlier = picture_catalog(spark, input_dir).where(is_earlier)
     examples = with_uploaded_tags(earlier, input_dir).where(F.size("tags") > 0)
-    examples = materialize(examples.select("file_id", "tags"), "examples")
+    examples.select("file_id", "tags").write.parquet(tags)
     stages = [
         PreparePictures(),
         RunNetwork(network=network, inputName=input_name, outputName=output_name),
-        Tagger(fromProbabilities=gives_probabilities),
+        Tagger(examples=tags, fromProbabilities=gives_probabilities),
     ]
-    files = picture_contents(spark, input_dir, "project").join(examples, "file_id")
+    files = picture_contents(spark, input_dir, "project", "modified_at").where(is_earlier)
     chain, location = Pipeline(stages=stages).fit(files), f"{model_dir}/{CHAIN}"
     with stored.committing(spark, location, stored.next_version(spark, location)) as pending:
         chain.save(pending)
     tagged = tag_with_saved_chain(spark, input_dir, model_dir=model_dir)
-    results = tagged.join(examples, "file_id", "left").select(
+    results = tagged.join(spark.read.parquet(tags), "file_id", "left").select(
         "file_id",
         "project",
         F.isnotnull("tags").alias("is_training"),

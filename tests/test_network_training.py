@@ -72,7 +72,8 @@ def test_the_tagger_stage_fits_plain_features_and_survives_saving(spark, tmp_pat
     rows += [(8, "p", None, ["x"]), (9, "p", [np.nan, 0.0], ["x"]), (10, "q", [1.0, 0.0], [])]
     schema = "file_id long, project string, outputs array<double>, tags array<string>"
     pictures = spark.createDataFrame(rows, schema)
-    Pipeline(stages=[Tagger(fromProbabilities=False, activation="softmax")]).save(f"{tmp_path}/plan")
+    tagger = Tagger(fromProbabilities=False, activation="softmax")
+    Pipeline(stages=[tagger]).save(f"{tmp_path}/plan")
     Pipeline.load(f"{tmp_path}/plan").fit(pictures).save(f"{tmp_path}/fitted")
     tagged = PipelineModel.load(f"{tmp_path}/fitted").transform(pictures.drop("tags"))
     found = rows_of(tagged, "file_id", "tag_names", "probabilities")
