@@ -97,7 +97,7 @@ def _stored_blocks(folder: str, share: slice, length: int, capacity: int) -> Ite
     files = sorted(ds.dataset(path, filesystem=system).files)[share]
     n_rows, held = capacity // length + 1, []
     for file in files:
-        for batch in pq.ParquetFile(file, filesystem=system).iter_batches(n_rows, use_threads=False):
+        for batch in pq.ParquetFile(file, filesystem=system).iter_batches(n_rows):
             held.append(batch.filter(pc.equal(batch["cell"], length)))
             if sum(map(len, held)) >= n_rows:
                 yield pa.Table.from_batches(held)
