@@ -34,7 +34,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letter, or resemble no known language.
 
-    Known are the saved ``language_profiles.parquet`` if the input has them, or else the corpus's own.
+    Known are those of ``language_profiles.parquet`` if the input has it, or else the corpus's own.
     """
     saved = f"{sf_dir}/language_profiles.parquet"
     if exists(spark, saved):

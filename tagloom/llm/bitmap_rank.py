@@ -47,7 +47,7 @@ def _with_rows_before(entries: DataFrame, key_bits: int) -> DataFrame:
 
 
 def build_index(rows: DataFrame, ids: str) -> DataFrame:
-    """For each ``group``, never null, and ``word``: its ``bits``, ``n_rows`` and the rows ``before``.
+    """For each non-null ``group`` and ``word``: its ``bits``, ``n_rows`` and the rows ``before``.
 
     A word ``is_crowded`` if it stands for more rows than it has bits, by repeated or null ids.
     """
@@ -62,7 +62,7 @@ def build_index(rows: DataFrame, ids: str) -> DataFrame:
 
 
 def with_ranks(rows: DataFrame, ids: str, index: DataFrame) -> DataFrame:
-    """Add each id's ``position`` from 0. It is null if the id is not indexed, or its word crowded."""
+    """Add each id's ``position`` from 0; null if the id is not indexed or its word is crowded."""
     bit = _bit_of(ids)
     # All bits below the id's own. Subtracting 1 from the top bit would overflow.
     lower = F.when(bit < 0, F.bitwise_not(bit)).otherwise(bit - 1)

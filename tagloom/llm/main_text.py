@@ -164,7 +164,7 @@ class _Shard:
         return np.bincount(self._block_pages, values)[self._block_pages]
 
     def _least_shared(self, among: np.ndarray, spread: np.ndarray) -> np.ndarray:
-        """Those of some blocks that are nearer to their page's rarest than to being on all pages."""
+        """Of some blocks, those nearer to their page's rarest than to being on all pages."""
         least = np.full(len(self.pages), np.inf)
         np.minimum.at(least, self._block_pages[among], spread[among])
         return among & (spread <= (least[self._block_pages] + self.host_pages) / 2)

@@ -105,7 +105,7 @@ def _reduce(nodes: DataFrame, n_nodes: int, fan_out: int) -> tuple[list[DataFram
 
 
 def _proof_of_slot() -> Column:
-    """The ``proof`` of a run, after the step from the node in its ``slot`` to the run's own hash."""
+    """The ``proof`` of a run, after the step from the node in its ``slot`` to its own hash."""
     left = F.slice("slots", 1, F.col("slot"))
     right = F.slice("slots", F.col("slot") + 2, F.size("slots"))
     step = F.array(F.struct(left.alias("left"), right.alias("right")))

@@ -43,9 +43,9 @@ _ASIDE_WORDS = set(
 _COMMENT_WORDS = {"comment", "comments", "replies", "reply"}
 # Words that only tell a part's place or shape. With one of the above, they still name that part.
 _LAYOUT_WORDS = set(
-    """area articles bar block body bottom box btn button buttons container content form icons inline
-    inner item left link links list main outer panel post posts right section site slot stories top
-    unit wrap wrapper""".split()
+    """area articles bar block body bottom box btn button buttons container content form icons
+    inline inner item left link links list main outer panel post posts right section site slot
+    stories top unit wrap wrapper""".split()
 )
 _CONTENT_NAME = re.compile(
     r"(?<!\S)(?:article|content|entry|main|post|story)(?:[-_]*(?:body|content|text))?(?!\S)",
@@ -73,7 +73,7 @@ class _Place(NamedTuple):
 
 def _plain_cues(names: str) -> set[str]:
     """The cue words of names like "share-buttons", but not of those like "share-price"."""
-    each = ({word.lower() for word in _WORD.findall(name)} - _LAYOUT_WORDS for name in names.split())
+    each = ({word.lower() for word in _WORD.findall(own)} - _LAYOUT_WORDS for own in names.split())
     return set().union(*(words for words in each if words <= _ASIDE_WORDS))
 
 
@@ -150,8 +150,8 @@ def _content_zone(blocks: list[Block], titles: set[int]) -> Zone:
 def split_blocks(page: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed.
 
-    Where a page marks its content, all else but the title is `Zone.ASIDE`. Parts of an article whose
-    name casts doubt on them count as unmarked, so that less repetition is enough to remove them.
+    Where a page marks its content, all else but the title is `Zone.ASIDE`. Parts of an article
+    with a doubtful name count as unmarked, so that less repetition is enough to remove them.
     """
     blocks, titles, doubted, has_article = [], set(), set(), False
     open_places = [_Place()]

@@ -113,13 +113,14 @@ def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
 
 
 def test_near_copies_keep_their_article(spark):
-    rows = [(n, "//a", f"<article><p>{prose(0, 9)}<p>{prose(1, 9)}<p>Updated {n}") for n in range(5)]
+    page = f"<article><p>{prose(0, 9)}<p>{prose(1, 9)}<p>Updated"
+    rows = [(n, "//a", f"{page} {n}") for n in range(5)]
     expected = [(n, f"{prose(0, 9)}\n{prose(1, 9)}\nUpdated {n}") for n in range(5)]
     assert rows_of(extract_main_text(pages_of(spark, rows)), "page_id", "text") == expected
 
 
 def test_repetition_decides_on_parts_with_a_doubtful_name(spark):
-    parts = ["Follow us for more stories like this" if n < 5 else prose(f"p{n}", 9) for n in range(10)]
+    parts = ["Follow us for more stories like this"] * 5 + [prose(f"p{n}", 9) for n in range(5)]
     page = "<article><p>{}<div class=social-life>{}</div></article>"
     rows = [(n, "//a", page.format(prose(n, 30), part)) for n, part in enumerate(parts)]
     expected = [(n, prose(n, 30) + f"\n{part}" * (n >= 5)) for n, part in enumerate(parts)]
@@ -137,7 +138,8 @@ def test_unmarked_pages_equal_a_plain_count_of_all_their_runs(spark):
     for blocks, own in zip(pages, runs):
         covered = {at + n for at, run in enumerate(own) if n_pages[run] >= 80 for n in range(6)}
         ends = np.cumsum([len(block.split()) + 1 for block in blocks])
-        shares = (np.mean([at in covered for at in range(a + 1, b)]) for a, b in pairwise([0, *ends]))
+        places = (range(start + 1, end) for start, end in pairwise([0, *ends]))
+        shares = (np.mean([at in covered for at in some]) for some in places)
         expected.append("\n".join(block for block, share in zip(blocks, shares) if share < 0.8))
     rows = [(n, "//a", "<p>" + "<p>".join(blocks)) for n, blocks in enumerate(pages)]
     texts = extract_main_text(pages_of(spark, rows), shard_bytes=1)

@@ -75,7 +75,7 @@ def test_saved_profiles_name_the_languages_to_keep(spark, tmp_path):
 
 
 def plain_identified(rows: list[tuple]) -> list[tuple]:
-    """The rows that resemble the labelled or the unlabelled texts more than chance would have it."""
+    """The rows that resemble the labelled or the unlabelled texts more than by chance."""
     bundles = np.array([language.profile(text) for _, text in rows], float)
     is_labelled = np.array([bool(doc_id) for doc_id, _ in rows])
     sums = (bundles[some].sum(axis=0) for some in (is_labelled, ~is_labelled))
