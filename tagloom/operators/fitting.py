@@ -7,6 +7,7 @@ and need hundreds of passes for each.
 
 import functools
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ BLOCK_ROWS = 256
 # The examples of a project's first blocks show the curvature of its loss.
 SAMPLE_BLOCKS = 16
 MAX_STEPS = 200
+# The sums of more tasks than this are merged in groups before a project gets them.
+MAX_DIRECT_SUMS = 64
 
 # ``weights`` were reached by ``step`` from a point with this ``loss``.
 _STATE = "project string, weights array<double>, step array<double>, loss double, is_done boolean"
@@ -70,7 +73,9 @@ def _advance(parts: pa.Table, activation: str, penalty: float, tolerance: float)
     return state | {"weights": weights.ravel() + step, "step": step, "loss": loss}
 
 
-def _one_step(blocks: DataFrame, states: DataFrame, activation: str, **goal: float) -> DataFrame:
+def _one_step(
+    blocks: DataFrame, n_tasks: int, states: DataFrame, activation: str, **goal: float
+) -> DataFrame:
     sums_schema, state_schema = (to_arrow_schema(StructType.fromDDL(s)) for s in (_SUMS, _STATE))
 
     def add_up(batches: Batches) -> Batches:
@@ -78,10 +83,19 @@ def _one_step(blocks: DataFrame, states: DataFrame, activation: str, **goal: flo
         for _, own in itertools.groupby(rows, lambda row: row["project"][0].as_py()):
             yield pa.RecordBatch.from_pylist([_sum_blocks(own, activation)], sums_schema)
 
+    def merge(parts: pa.Table) -> pa.Table:
+        (merged,) = parts[:1].to_pylist()
+        merged["sums"] = to_matrix(parts["sums"]).sum(axis=0)
+        merged["sample"] = parts["sample"].combine_chunks().flatten().to_pylist()
+        return pa.Table.from_pylist([merged], sums_schema)
+
     def advance(parts: pa.Table) -> pa.Table:
         return pa.Table.from_pylist([_advance(parts, activation, **goal)], state_schema)
 
     sums = map_batches(blocks.join(states, "project"), add_up, _SUMS)
+    if n_tasks > MAX_DIRECT_SUMS:
+        salted = sums.withColumn("salt", F.spark_partition_id() % math.isqrt(n_tasks))
+        sums = salted.groupBy("project", "salt").applyInArrow(merge, _SUMS)
     return sums.groupBy("project").applyInArrow(advance, _STATE)
 
 
@@ -108,14 +122,15 @@ def fit_weights(
     converged takes no part in later steps. If any has not after `MAX_STEPS`, this raises.
     """
     blocks = _in_blocks(examples, projects)
+    n_tasks = len(blocks.inputFiles())
     row_length = F.col("n_features") + 1
     zeros = F.array_repeat(F.lit(0.0), F.size("labels") * row_length)
     states = projects.select("project", zeros, zeros, F.lit(np.inf), F.lit(False))
     states = states.toDF(*StructType.fromDDL(_STATE).names)
     rows = F.transform("labels", lambda _, at: F.slice("weights", at * row_length + 1, row_length))
-    finished = []
+    finished, goal = [], {"penalty": penalty, "tolerance": tolerance}
     for _ in range(MAX_STEPS):
-        states = _one_step(blocks, states, activation, penalty=penalty, tolerance=tolerance)
+        states = _one_step(blocks, n_tasks, states, activation, **goal)
         counts = F.count_if("is_done"), F.count_if(~F.col("is_done"))
         states, n_done, n_open = materialize_and_measure(states, "models", *counts)
         if n_done or not n_open:

@@ -102,7 +102,11 @@ def made_up_examples(activation: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("activation", [SOFTMAX, SIGMOID])
-def test_large_and_small_projects_reach_their_optimum_together(spark, activation):
+@pytest.mark.parametrize("max_direct_sums", [fitting.MAX_DIRECT_SUMS, 0])
+def test_large_and_small_projects_reach_their_optimum_together(
+    spark, monkeypatch, activation, max_direct_sums
+):
+    monkeypatch.setattr(fitting, "MAX_DIRECT_SUMS", max_direct_sums)
     rows = made_up_examples(activation)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         models = taggers.fit_taggers(spark.createDataFrame(rows, EXAMPLE), activation, 0.005, 1e-5)
