@@ -137,23 +137,9 @@ def _zone_of(places: list[_Place]) -> Zone:
     return Zone.ASIDE if is_aside else first.zone
 
 
-def _content_zone(blocks: list[Block], titles: set[int]) -> Zone:
-    """The most closely marked zone, unless its articles are mere teasers beside the main text."""
-    sizes = dict.fromkeys(Zone, 0)
-    for at, block in enumerate(blocks):
-        sizes[block.zone] += len(block.text) * (at not in titles)
-    if sizes[Zone.MAIN] > sizes[Zone.ARTICLE]:
-        return Zone.MAIN
-    return max((block.zone for block in blocks), default=Zone.BODY)
-
-
-def split_blocks(page: str) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and white space collapsed.
-
-    Where a page marks its content, all else but the title is `Zone.ASIDE`. Parts of an article
-    with a doubtful name count as unmarked, so that less repetition is enough to remove them.
-    """
-    blocks, titles, doubted, has_article = [], set(), set(), False
+def _read_blocks(page: str, has_article: bool) -> tuple[list[Block], set[int], set[int]]:
+    """The blocks of a page, and the numbers of those that are titles and that are doubted."""
+    blocks, titles, doubted = [], set(), set()
     open_places = [_Place()]
     tags, parts, places = [], [], []
     for text, tag, attributes, depth, depth_after in markup.walk(page):
@@ -184,7 +170,27 @@ def split_blocks(page: str) -> list[Block]:
             tags.append(token)
         else:
             tags.append(f"<{tag}>")
-    content = _content_zone(blocks, titles)
+    return blocks, titles, doubted
+
+
+def split_blocks(page: str) -> list[Block]:
+    """The non-empty blocks in page order, with references decoded and white space collapsed.
+
+    Where a page marks its content, all else but the title is `Zone.ASIDE`. Articles with less text
+    than the rest may be mere teasers, and do not displace the marked main part. Parts of an article
+    with a doubtful name count as unmarked, so that less repetition is enough to remove them.
+    """
+
+    def size(zone: Zone) -> int:
+        others = (block for at, block in enumerate(blocks) if at not in titles)
+        return sum(len(block.text) for block in others if block.zone == zone)
+
+    blocks, titles, doubted = _read_blocks(page, has_article=False)
+    if 0 < size(Zone.ARTICLE) < size(Zone.BODY) + size(Zone.MAIN):
+        blocks, titles, doubted = _read_blocks(page, has_article=True)
+    content = max((block.zone for block in blocks), default=Zone.BODY)
+    if size(Zone.MAIN) > size(Zone.ARTICLE):
+        content = Zone.MAIN
     for at, block in enumerate(blocks):
         if Zone.ASIDE < block.zone < content and at not in titles:
             blocks[at] = block._replace(zone=Zone.ASIDE)

@@ -40,6 +40,7 @@ MARKUP = {
     "a cue on the body": ("<body class='sidebar-left comments'><p>a", "a"),
     "a teaser": ("<main><h1>t</h1><p>long text<section><article>b", "t|long text|b"),
     "teasers under a cue": ("<article>a</article><div class=related-posts><article>b", "a"),
+    "a teaser as the only article": ("<div class=sidebar><article>a</article></div>text", "text"),
     "comments as the only articles": ("<p>a<div id=comments><article>b</article></div>", "a"),
     "a cue inside a sentence": ("<p>at <span class=share-price>42</span> today", "at 42 today"),
     "a cue that is a whole line": ("<p>a <i class=ad>b</i><p><i class=ad>c</i>", "a b"),
