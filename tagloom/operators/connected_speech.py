@@ -11,13 +11,13 @@ is collected or broadcast, and neither sound nor frames are shuffled: only each
 import dataclasses
 import itertools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import status, vectors, warping
@@ -66,17 +66,22 @@ def _unpacked(entries: pa.Table) -> tuple[list[str], np.ndarray]:
     return entries["word"].to_pylist(), templates
 
 
+def _templates_of(recogniser: ds.Dataset, said: Iterable[list[str]]) -> dict[str, np.ndarray]:
+    """The templates of just the words of some transcripts, as far as they are known."""
+    wanted = pa.array(set().union(*said), pa.string())
+    entries = recogniser.to_table(filter=ds.field("word").isin(wanted))
+    return dict(zip(*_unpacked(entries))) if len(entries) else {}
+
+
 def _aligned_sums(lessons: DataFrame, recogniser: str | None) -> DataFrame:
     """For each ``word`` of each batch of lessons, the ``sums`` of the frames of its states."""
 
     def add_up(batches: Batches) -> Batches:
         known = recogniser and _open_recogniser(recogniser)
         for batch in filter(len, batches):
-            templates, sums = None, defaultdict(float)
-            if known:
-                is_said = ds.field("word").isin(batch["said"].flatten().unique())
-                templates = dict(zip(*_unpacked(known.to_table(filter=is_said))))
-            for said, packed in zip(batch["said"].to_pylist(), batch["spectra"]):
+            transcripts, sums = batch["said"].to_pylist(), defaultdict(float)
+            templates = known and _templates_of(known, transcripts)
+            for said, packed in zip(transcripts, batch["spectra"]):
                 spectra = np.frombuffer(packed.as_py(), "<f2").reshape(-1, N_BANDS).astype(float)
                 if templates:
                     states = np.concatenate([templates[word] for word in said])
@@ -139,6 +144,12 @@ def _vocabulary_parts(uri: str, n_words: int) -> Iterator[tuple[list[str], np.nd
         yield _unpacked(pa.Table.from_batches(held))
 
 
+def _describe_recogniser(spark: SparkSession, folder: str) -> tuple[str, int, Framing]:
+    """The URI of a stored recogniser, its number of words, and how it needs clips to be framed."""
+    n_words, settings = spark.read.parquet(folder).agg(F.count("*"), F.first("framing")).first()
+    return storage.qualified(spark, folder), n_words, Framing(*settings or ())
+
+
 def _outcome(clip: Clip | None, hearing: Hearing | None) -> tuple:
     if clip is None:
         return False, None, status.INVALID_INPUT, None, None
@@ -157,9 +168,7 @@ def transcribe(
     number of each word's first sample. Any sequence of learnt words can be heard, with pauses or
     without. A vocabulary of over ``words_at_once`` is read in parts, with the same results.
     """
-    entries = clips.sparkSession.read.parquet(recogniser)
-    n_words, settings = entries.agg(F.count("*"), F.first("framing")).first()
-    framing, uri = Framing(*settings or ()), storage.qualified(clips.sparkSession, recogniser)
+    uri, n_words, framing = _describe_recogniser(clips.sparkSession, recogniser)
 
     def open_function():
         is_held_whole = n_words <= words_at_once
@@ -182,3 +191,41 @@ def transcribe(
     outputs = """is_readable boolean, n_frames bigint, status string, text string,
         word_starts array<bigint>"""
     return map_slices_with(clips, [column], open_function, outputs, _CLIPS_AT_ONCE)
+
+
+def align(clips: DataFrame, recogniser: str) -> DataFrame:
+    """Replace ``content`` and ``transcript`` by a ``status`` and the transcript's timed ``words``.
+
+    Each has its first sample ``start_frame``, its ``end_frame`` past the last, and its ``fit``: the
+    mean cosine of its sound with its template, which is low if something else was said. A clip is
+    ``unrecognized`` if its transcript has no word or an unknown one, or more than it has room for.
+    """
+    uri, _, framing = _describe_recogniser(clips.sparkSession, recogniser)
+
+    def timed(content: bytes | None, said: list[str], templates: dict[str, np.ndarray]) -> tuple:
+        if (clip := read_clip(content)) is None:
+            return status.INVALID_INPUT, None
+        starts, spectra = framing(clip)
+        if not 0 < N_STATES * len(said) <= len(spectra) or not templates.keys() >= set(said):
+            return status.UNRECOGNIZED, None
+        states = np.concatenate([templates[word] for word in said])
+        bounds = np.append(warping.forced_alignment(spectra, states), len(spectra))
+        cosines = (spectra * states.repeat(np.diff(bounds), axis=0)).sum(axis=1)
+        ends = starts + max(1, int(framing.step * clip.sample_rate))
+        spans = zip(said, itertools.pairwise(bounds[::N_STATES]))
+        return status.OK, [(w, starts[a], ends[b - 1], cosines[a:b].mean()) for w, (a, b) in spans]
+
+    def open_function():
+        known = _open_recogniser(uri)
+
+        def align_all(rows: list[tuple]) -> list[tuple]:
+            templates = _templates_of(known, (said for _, said in rows))
+            return [timed(*row, templates) for row in rows]
+
+        return nullcontext(align_all)
+
+    spoken = clips.withColumn("transcript", F.coalesce(words("transcript"), F.array()))
+    outputs = """status string,
+        words array<struct<word string, start_frame bigint, end_frame bigint, fit double>>"""
+    inputs = ["content", "transcript"]
+    return map_slices_with(spoken, inputs, open_function, outputs, _CLIPS_AT_ONCE)

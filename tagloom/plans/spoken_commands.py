@@ -186,6 +186,20 @@ def train_connected_recogniser(
     return _learn_connected(clips, output_folder(spark, output_dir), framing)
 
 
+def _templates(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    model_dir: str | None,
+    clip_dir: str | None,
+    before: datetime,
+) -> str:
+    """The folder of the given connected recogniser, or of one that is trained now."""
+    if model_dir is None:
+        train_connected_recogniser(spark, input_dir, output_dir, clip_dir=clip_dir, before=before)
+    return stored.require_version(spark, f"{model_dir or output_dir}/{TEMPLATE_MODEL}")
+
+
 def transcribe_connected_speech(
     spark: SparkSession,
     input_dir: str,
@@ -200,14 +214,34 @@ def transcribe_connected_speech(
     Results go to ``timed_transcripts``, and unclear or broken clips to its ``rejected_`` table.
     """
     output_dir = output_folder(spark, output_dir)
-    if model_dir is None:
-        model_dir = output_dir
-        train_connected_recogniser(spark, input_dir, model_dir, clip_dir=clip_dir, before=before)
-    recogniser = stored.require_version(spark, f"{model_dir}/{TEMPLATE_MODEL}")
+    recogniser = _templates(spark, input_dir, output_dir, model_dir, clip_dir, before)
     heard = connected_speech.transcribe(_clips(spark, input_dir, clip_dir, F.lit(True)), recogniser)
     return stored.publish_by_status(heard, output_dir, "timed_transcripts")
 
 
+def align_transcripts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    clip_dir: str | None = None,
+    model_dir: str | None = None,
+    before: datetime = HOLDOUT_START,
+) -> DataFrame:
+    """Find where each word of people's transcripts lies in its clip, and how well it fits there.
+
+    A low ``fit`` points to a wrong transcript. Results go to ``aligned_words``, and clips that
+    cannot be aligned to its ``rejected_`` table, with one row each.
+    """
+    output_dir = output_folder(spark, output_dir)
+    recogniser = _templates(spark, input_dir, output_dir, model_dir, clip_dir, before)
+    clips = _clips(spark, input_dir, clip_dir, F.isnotnull("transcript"), "transcript")
+    aligned = connected_speech.align(clips, recogniser)
+    aligned = aligned.select("*", F.posexplode_outer("words").alias("pos", "timed"))
+    results = aligned.select(*file_names("clip_id", clip_dir), "status", "pos", "timed.*")
+    return stored.publish_by_status(results, output_dir, "aligned_words")
+
+
 def transcription_error_rate(
     spark: SparkSession, input_dir: str, *, before: datetime = HOLDOUT_START
 ) -> DataFrame:

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and not by whole hours, to expose jobs that depend on the time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",

@@ -131,6 +131,24 @@ def test_new_sentences_are_heard_with_their_word_starts(spark, tables, model_dir
     assert rows_of(connected_speech.transcribe(clips, recogniser, words_at_once=1)) == rows
 
 
+def test_transcripts_are_timed_and_a_wrong_word_fits_badly(spark, tables, model_dir):
+    # Each word has 480 samples, and a pause of 160 follows it.
+    sound = wav(spoken("fan on lamp"))
+    clips = [(sound, "Fan, on; lamp"), (sound, "fan off lamp"), (sound, "fan on radio")]
+    clips += [(sound, ""), (b"", "on"), (sound, None)]
+    tables.add("audio_clips", "clip_id content transcript", *((n, *c) for n, c in enumerate(clips)))
+    rows = rows_of(spoken_commands.align_transcripts(spark, tables.dir, model_dir=model_dir))
+    for pos, (row, word) in enumerate(zip(rows, ["fan", "on", "lamp"])):
+        assert row[:4] == (0, "ok", pos, word) and row[6] > 0.9
+        assert row[4:6] == pytest.approx((640 * pos, 640 * pos + 480), abs=40)
+    assert rows[4][3] == "off" and rows[4][6] < 0.7
+    assert [row[:3] for row in rows[6:]] == [
+        (2, "unrecognized", None),
+        (3, "unrecognized", None),
+        (4, "invalid_input", None),
+    ]
+
+
 def test_commands_without_pauses_get_their_intents(spark, tables):
     clips = [(str(n), wav(run_together(text, n)[0]), text) for n, text in enumerate(LESSONS * 2)]
     clips.append(("new", wav(run_together("lamp off", 50)[0]), None))
