@@ -6,7 +6,7 @@ the tasks; rare words and all runs are looked up in their tables.
 """
 
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tagloom.llm import batches, runs
 from tagloom.llm.batches import TALLY_BYTES
-from tagloom.llm.suffix_tree import BOUNDARY, SuffixTree, grow_tree
+from tagloom.llm.routing import pack, unpack
+from tagloom.llm.suffix_tree import BOUNDARY, Blocks, SuffixTree, grow_tree
+from tagloom.tasks import parallelism
 
 MAX_CONTEXT = 4
 MIN_COUNT = 4
@@ -26,14 +28,15 @@ _END = " "
 # Words down to this share of all tokens, so at most two million, are numbered in the tasks.
 # The others are joined, with equal results.
 _COMMON_SHARE = 5e-7
+_WORDS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """``common`` tokens, which are numbered by their place, and the ``rare`` ones as a table.
 
-    Both have the ``token``, its count ``n`` and its ``log_escape`` as a context. The number of a
-    rare token is its ``node``, or -1 if it is too rare to be in any run.
+    Both have the ``token`` and its count ``n``. The number of a rare token is its ``node``, or -1
+    if it is too rare to be in any run.
     """
 
     n_tokens: int
@@ -66,8 +69,9 @@ def _vocabulary(texts: DataFrame, min_count: int) -> Vocabulary:
     counts = batches.map_slices(texts, count, "token string, n long", slice_bytes=TALLY_BYTES)
     counts = counts.groupBy("token").agg(F.sum("n").alias("n"))
     counts = batches.store(counts.withColumn("row", F.monotonically_increasing_id()), "vocabulary")
-    n_tokens, n_distinct, n_texts = counts.agg(
-        F.sum("n"), F.count("*"), F.sum(F.when(F.col("token") == _END, F.col("n")))
+    task, place = F.shiftright("row", 33), F.col("row") % 2**33
+    n_tokens, n_distinct, n_texts, last_task = counts.agg(
+        F.sum("n"), F.count("*"), F.sum(F.when(F.col("token") == _END, F.col("n"))), F.max(task)
     ).first()
     n_tokens = n_tokens or 0
     words = counts.where(F.col("token") != _END)
@@ -76,12 +80,11 @@ def _vocabulary(texts: DataFrame, min_count: int) -> Vocabulary:
     common = {
         "token": pa.concat_arrays([pa.array([_END]), *table["token"].chunks]),
         "n": np.append(n_texts or 0, table["n"].to_numpy()),
-        "log_escape": np.zeros(len(table) + 1),
     }
-    node = F.when(F.col("n") >= min_count, F.col("row") + len(table) + 1).otherwise(-1)
-    rare = words.where(~is_common).select(
-        "token", "n", node.alias("node"), F.lit(0.0).alias("log_escape")
-    )
+    # Interleaving the tasks' rows keeps the numbers small, so that they pack well.
+    node = len(table) + 1 + place * ((last_task or 0) + 1) + task
+    node = F.when(F.col("n") >= min_count, node).otherwise(-1)
+    rare = words.where(~is_common).select("token", "n", node.alias("node"))
     return Vocabulary(n_tokens, n_distinct, pa.table(common), rare)
 
 
@@ -93,23 +96,12 @@ def _root(vocabulary: Vocabulary) -> DataFrame:
     return tokens.withColumn("probability", probability)
 
 
-def _with_escapes(vocabulary: Vocabulary, contexts: DataFrame) -> Vocabulary:
-    escapes = np.zeros(len(vocabulary.common))
-    found = contexts.where(F.col("node") < len(escapes)).toArrow()
-    escapes[found["node"].to_numpy()] = found["log_escape"].to_numpy()
-    common = vocabulary.common.drop_columns("log_escape").append_column("log_escape", [escapes])
-    rare = vocabulary.rare
-    numbered = rare.where("node >= 0").drop("log_escape").join(contexts, "node", "left")
-    rare = rare.where("node < 0").unionByName(numbered.fillna({"log_escape": 0.0}))
-    return replace(vocabulary, common=common, rare=rare)
-
-
-def _blocks(docs: DataFrame, vocabulary: Vocabulary, scratch: ExitStack) -> DataFrame:
-    """The texts as blocks of token numbers, scored by the root and by one-token escapes."""
+def _fill(blocks: Blocks, docs: DataFrame, vocabulary: Vocabulary) -> None:
+    """Store the texts as token numbers, scored by the root."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.common)
     sizes = vocabulary.n_tokens, vocabulary.n_distinct
 
-    def number_common(doc_ids: pa.Array, texts: pa.Array):
+    def number_common(doc_ids: pa.Array, texts: pa.Array, is_training: pa.Array):
         words = batches.split_words(texts)
         numbers = batches.places_in(words.values, shared.value["token"].combine_chunks())
         others = np.flatnonzero(numbers < 0)
@@ -117,47 +109,70 @@ def _blocks(docs: DataFrame, vocabulary: Vocabulary, scratch: ExitStack) -> Data
         numbers[others] = len(shared.value) + places
         tokens = np.full(len(numbers) + 2 * len(texts), BOUNDARY)
         tokens[np.arange(len(numbers)) + 2 * words.owners + 1] = numbers
-        lists = uncommon, doc_ids, pa.array(words.counts + 1)
+        lists = uncommon, doc_ids, is_training, pa.array(words.counts + 1)
         lists = (pa.ListArray.from_arrays([0, len(own)], own) for own in lists)
-        return [runs.pack(tokens)], *lists, [[]], [[]], [[]]
+        return [pack(tokens)], *lists, [[]], [[]], [[]]
 
     def number_rare(block: pa.Table, found: pa.Table) -> dict:
-        common, tokens = shared.value, runs.unpack(block["nodes"][0])
+        common, tokens = shared.value, unpack(block["nodes"][0])
         size = max(len(common), tokens.max() + 1)
-        nodes, counts, escapes = np.full(size, -1), np.zeros(size), np.zeros(size)
+        nodes, counts = np.full(size, -1), np.zeros(size)
         at = np.append(np.arange(len(common)), len(common) + found["place"].to_numpy())
         nodes[at] = np.append(np.arange(len(common)), found["node"].to_numpy())
         counts[at] = np.append(common["n"].to_numpy(), found["n"].to_numpy())
-        escapes[at] = np.append(common["log_escape"].to_numpy(), found["log_escape"].to_numpy())
         starts = runs.text_starts(block["n_tokens"][0].values.to_numpy())
 
-        # A text's two boundaries count once: its start as a context, and its end as a token.
+        # Of a text's two boundaries, only the end is a token.
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values[tokens], starts) - values[BOUNDARY]
 
         base = per_text(np.log10(_root_probabilities(counts, *sizes)))
         return {
-            "nodes": runs.pack(nodes[tokens]),
+            "nodes": pack(nodes[tokens]),
             "n_known": per_text((counts > 0).astype(np.int64)),
             "base_score": base,
-            "score": base + per_text(escapes),
+            "score": base,
         }
 
-    blocks = batches.map_slices(
-        docs,
-        number_common,
-        "nodes binary, uncommon array<string>, doc_id array<long>, n_tokens array<long>, "
-        "n_known array<long>, base_score array<double>, score array<double>",
-        slice_bytes=TALLY_BYTES,
-    )
-    blocks = blocks.select(F.monotonically_increasing_id().alias("block"), "*")
+    schema = """nodes binary, uncommon array<string>, doc_id array<long>,
+        is_training array<boolean>, n_tokens array<long>, n_known array<long>,
+        base_score array<double>, score array<double>"""
+    rows = batches.map_slices(docs, number_common, schema, slice_bytes=TALLY_BYTES)
+    rows = rows.select(F.monotonically_increasing_id().alias("block"), "*")
     with ExitStack() as briefly:
         # Storing the blocks fixes their numbers.
-        blocks = batches.store(blocks, "words", briefly)
-        wanted = blocks.selectExpr("block as block", "posexplode(uncommon) as (place, token)")
-        found = wanted.join(vocabulary.rare, "token").drop("token")
-        blocks = runs.update_blocks(blocks.drop("uncommon"), found, number_rare)
-        return batches.store(blocks, "blocks", scratch)
+        rows = batches.store(rows, "words", briefly)
+        wanted = rows.selectExpr("block as block", "posexplode(uncommon) as (place, token)")
+        # A hash join spares sorting the words, and these partitions keep its tables small.
+        n_parts = max(parallelism(docs.sparkSession), vocabulary.n_distinct // _WORDS_PER_TASK)
+        rare = vocabulary.rare.repartition(n_parts, "token").hint("shuffle_hash")
+        found = wanted.repartition(n_parts, "token").join(rare, "token").drop("token")
+        blocks.replace(runs.update_blocks(rows.drop("uncommon"), found, number_rare))
+    (n_tokens,) = blocks.rows.select(F.explode("n_tokens").alias("n")).agg(F.sum("n")).first()
+    blocks.n_tokens = n_tokens or 0
+
+
+def _flagged(docs: DataFrame, doc_id: Column, is_training: Column | bool) -> DataFrame:
+    flag = F.coalesce(F.lit(is_training), F.lit(False)).alias("is_training")
+    return docs.select(doc_id.cast("long").alias("doc_id"), "text", flag)
+
+
+def _fit(blocks: Blocks, docs: DataFrame, max_context: int, min_count: int) -> LanguageModel:
+    if max_context < 1 or min_count < 1:
+        raise ValueError("max_context and min_count start at 1")
+    vocabulary = _vocabulary(docs.where("is_training").select("text"), min_count)
+    _fill(blocks, docs, vocabulary)
+    with ExitStack() as scratch:
+        root = batches.store(_root(vocabulary), "root", scratch)
+        tree = grow_tree(blocks, root, max_context, min_count, vocabulary.n_tokens)
+    return LanguageModel(vocabulary, tree)
+
+
+def _scores(blocks: Blocks, model: LanguageModel) -> DataFrame:
+    with ExitStack() as scratch:
+        scored = model.tree.score(blocks, scratch)
+        columns = F.arrays_zip("doc_id", "n_tokens", "n_known", "base_score", "score")
+        return batches.store(scored.select(F.inline(columns)), "scores")
 
 
 def fit_language_model(
@@ -172,15 +187,8 @@ def fit_language_model(
     A null text is empty, and repeated rows count as often as they come. A model of an empty table
     knows no token, and gives the unknown one probability 1.
     """
-    if max_context < 1 or min_count < 1:
-        raise ValueError("max_context and min_count start at 1")
-    vocabulary = _vocabulary(docs.select("text"), min_count)
-    texts = docs.select(F.lit(None).cast("long").alias("doc_id"), "text")
-    with ExitStack() as scratch:
-        blocks = _blocks(texts, vocabulary, scratch)
-        root = batches.store(_root(vocabulary), "root", scratch)
-        tree = grow_tree(blocks, root, max_context, min_count, vocabulary.n_tokens, scratch)
-    return LanguageModel(_with_escapes(vocabulary, tree.contexts[0]), tree)
+    with Blocks() as blocks:
+        return _fit(blocks, _flagged(docs, F.lit(None), True), max_context, min_count)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -192,11 +200,24 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text is empty and has the end as its one token. Repeated rows and rows without id are
     each scored, an empty table gives no rows, and other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    with ExitStack() as scratch:
-        blocks = _blocks(docs, model.vocabulary, scratch)
-        (n_tokens,) = blocks.select(F.explode("n_tokens").alias("n")).agg(F.sum("n")).first()
-        n_buckets = runs.count_buckets(max(n_tokens or 0, model.n_tokens))
-        blocks = model.tree.refine(blocks, n_buckets, scratch)
-        columns = F.arrays_zip("doc_id", "n_tokens", "n_known", "base_score", "score")
-        return batches.store(blocks.select(F.inline(columns)), "scores")
+    with Blocks() as blocks:
+        _fill(blocks, _flagged(docs, F.col("doc_id"), False), model.vocabulary)
+        model.tree.follow(blocks)
+        return _scores(blocks, model)
+
+
+def fit_and_score(
+    docs: DataFrame,
+    is_training: Column,
+    *,
+    max_context: int = MAX_CONTEXT,
+    min_count: int = MIN_COUNT,
+) -> tuple[LanguageModel, DataFrame]:
+    """`fit_language_model` on some of the documents and `score_texts` on all, for half the work.
+
+    The other texts take part in the counting with a weight of 0, and so learn their runs from it.
+    """
+    with Blocks() as blocks:
+        flagged = _flagged(docs, F.col("doc_id"), is_training)
+        model = _fit(blocks, flagged, max_context, min_count)
+        return model, _scores(blocks, model)

@@ -140,8 +140,8 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn a language model from nine tenths of the documents, and score all."""
     docs = read_corpus_table(spark, input_dir, "documents")
     held_out = _in_fold(0, 10)
-    model = language_model.fit_language_model(docs.where(~held_out))
-    return language_model.score_texts(docs, model).select(
+    model, scores = language_model.fit_and_score(docs, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -1,50 +1,26 @@
 """Counting and looking up all runs of tokens in a corpus, one length after the other.
 
-Texts are held in blocks, a row each. A block has its number ``block``, the ``n_tokens`` and the
-``score`` of its texts, and in ``nodes`` the number of the run that ends at each token, or -1. Two
-neighbouring nodes make a run that is one token longer: they are its context and its parent.
+Texts are held in blocks, a row each. A block has its number ``block``, and for its texts their
+``n_tokens``, their ``score`` and whether each ``is_training``. Its ``nodes`` have for each token
+the number of the longest listed run that ends there, which at first is the token's own, or -1.
 
-Runs are dealt into buckets, as many as the size of the corpus calls for. A block asks about each of
-its runs once, so a frequent run is no hot key. What passes between a block and a bucket is packed
-into one row, as a row for each run would take several times the disk space of the texts.
+Two neighbouring nodes of one length make a run that is one token longer: they are its context and
+its parent. Longer runs get greater numbers, so the nodes of the present length are those from some
+``least`` on.
 """
 
 from collections.abc import Callable
 from contextlib import ExitStack
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tagloom.llm import batches
+from tagloom.llm.routing import ANSWERS, QUESTIONS, Inbox, Outbox, Routes, pack, unpack
 from tagloom.tasks import Batches, map_batches
 
-_TOKENS_PER_BUCKET = 500_000
-_PRIME = 2**31 - 1
-
-
-def pack(values: np.ndarray) -> bytes:
-    """64-bit integers, compressed. Those from -1 to a few million take the least space."""
-    raised = (values + 1).view("<u8")
-    width = max(1, -(-int(raised.max(initial=0)).bit_length() // 8))
-    planes = np.stack([raised.view(np.uint8)[at::8] for at in range(width)])
-    shape = np.array(planes.shape, "<i8").tobytes()
-    return shape + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def unpack(packed: pa.Scalar) -> np.ndarray:
-    """The integers that `pack` was given."""
-    data = packed.as_buffer()
-    width, size = np.frombuffer(data, "<i8", 2).tolist()
-    planes = np.frombuffer(pa.decompress(data[16:], width * size, "zstd"), np.uint8)
-    raised = np.zeros(8 * size, np.uint8)
-    for at, plane in enumerate(planes.reshape(width, size)):
-        raised[at::8] = plane
-    return raised.view("<i8") - 1
-
 
 def text_starts(n_tokens: np.ndarray) -> np.ndarray:
     """Where each text begins among the nodes, with one place before its first token."""
@@ -62,17 +38,8 @@ def update_blocks(
             block = block.set_column(at, name, pa.array([value], block.schema.types[at]))
         return block
 
-    together = blocks.groupBy("block").cogroup(news.groupBy("block"))
-    return together.applyInArrow(update, blocks.schema)
-
-
-def count_buckets(n_tokens: int) -> int:
-    return n_tokens // _TOKENS_PER_BUCKET + 1
-
-
-def _hash(contexts: np.ndarray | Column, parents: np.ndarray | Column):
-    """31 bits for each run. A bucket holds a range of them."""
-    return (contexts % _PRIME * 950_706_376 + parents % _PRIME * 742_938_285) % _PRIME
+    news = news.withColumnRenamed("sender", "block").groupBy("block")
+    return blocks.groupBy("block").cogroup(news).applyInArrow(update, blocks.schema)
 
 
 def _number_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,139 +53,133 @@ def _number_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.n
     return numbers, places
 
 
-class _Longer(NamedTuple):
-    """A block's runs in the order of their buckets, and the ``ends`` of one run after another."""
-
-    buckets: np.ndarray
-    contexts: np.ndarray
-    parents: np.ndarray
-    counts: np.ndarray
-    ends: np.ndarray
+def _opened(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return unpack(block["nodes"][0]), text_starts(block["n_tokens"][0].values.to_numpy())
 
 
-def _longer_runs(nodes: np.ndarray, starts: np.ndarray, n_buckets: int) -> _Longer:
-    is_end = np.append(False, (nodes[:-1] >= 0) & (nodes[1:] >= 0))
+def _longer_runs(nodes: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, Outbox]:
+    """Where a run of the next length may end, and its context and parent there."""
+    is_end = np.append(False, (nodes[:-1] >= least) & (nodes[1:] >= least))
     is_end[starts] = False
     ends = np.flatnonzero(is_end)
-    keys = _hash(nodes[ends - 1], nodes[ends]) << 32 | ends
-    keys.sort()
-    ends = keys & 2**32 - 1
-    contexts, parents = nodes[ends - 1], nodes[ends]
-    # Runs that share a hash may come in several parts, which their bucket puts together again.
-    is_first = np.ones(len(ends), bool)
-    is_first[1:] = (contexts[1:] != contexts[:-1]) | (parents[1:] != parents[:-1])
-    firsts = np.flatnonzero(is_first)
-    buckets = (keys[firsts] >> 32) * n_buckets >> 31
-    counts = np.diff(firsts, append=len(ends))
-    return _Longer(buckets, contexts[firsts], parents[firsts], counts, ends)
-
-
-def _questions(blocks: DataFrame, n_buckets: int) -> DataFrame:
-    schema = StructType.fromDDL("bucket long, block long, context binary, parent binary, n binary")
-    make = batches.batch_maker(schema)
+    return ends, Outbox(nodes[ends - 1], nodes[ends])
+
+
+def _distinct_nodes(nodes: np.ndarray) -> tuple[np.ndarray, Outbox]:
+    """A number for each node, and the distinct ones, each paired with 0."""
+    numbers, distinct = batches.number_distinct(nodes)
+    return numbers, Outbox(distinct.to_numpy(), np.zeros(len(distinct), np.int64))
+
+
+def _questions(blocks: DataFrame, least: int | None, routes: Routes) -> DataFrame:
+    """About the runs that are longer than the nodes from ``least`` on, or else about the nodes."""
 
     def ask(some: Batches) -> Batches:
-        for block, n_tokens, nodes in (row for batch in some for row in zip(*batch.columns)):
-            runs = _longer_runs(unpack(nodes), text_starts(n_tokens.values.to_numpy()), n_buckets)
-            firsts = np.flatnonzero(np.diff(runs.buckets, prepend=-1))
-            if len(firsts):
-                columns = runs.contexts, runs.parents, runs.counts
-                packed = ([pack(part) for part in np.split(own, firsts[1:])] for own in columns)
-                yield make([runs.buckets[firsts], [block.as_py()] * len(firsts), *packed])
+        for block in (batch.slice(at, 1) for batch in some for at in range(len(batch))):
+            (nodes, starts), counts = _opened(block), None
+            if least is None:
+                _, outbox = _distinct_nodes(nodes)
+            else:
+                ends, outbox = _longer_runs(nodes, starts, least)
+                is_training = block["is_training"][0].values.to_numpy(zero_copy_only=False)
+                counts = np.repeat(is_training, np.diff(starts, append=len(nodes)))[ends]
+            sender = block["block"][0].as_py()
+            yield from outbox.questions(sender, counts, routes.fan_out).to_batches()
 
-    return map_batches(blocks.select("block", "n_tokens", "nodes"), ask, schema)
+    return map_batches(blocks.select("block", "n_tokens", "is_training", "nodes"), ask, QUESTIONS)
 
 
-def _asked(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The contexts and parents of all questions in a row, and the cuts between the questions."""
-    contexts, parents = ([*map(unpack, questions[name])] for name in ("context", "parent"))
-    return np.concatenate(contexts), np.concatenate(parents), np.cumsum([*map(len, contexts)])[:-1]
+def _look_up(questions: DataFrame, known: DataFrame, routes: Routes, scratch: ExitStack):
+    """Answers from rows of two numbers and their ``value``, and 0 for the pairs that they lack."""
 
+    def look_up(own: pa.Table, listed: pa.Table) -> pa.Table:
+        if not own.num_rows:
+            return pa.table({})
+        inbox = Inbox(own)
+        numbers, places = _number_pairs(
+            np.append(inbox.lefts, listed["left"].to_numpy()),
+            np.append(inbox.rights, listed["right"].to_numpy()),
+        )
+        values = np.zeros(len(places), np.int64)
+        values[numbers[len(inbox.lefts) :]] = listed["value"].to_numpy().view(np.int64)
+        return inbox.answers(values[numbers[: len(inbox.lefts)]])
+
+    def answer(arrived: DataFrame) -> DataFrame:
+        together = arrived.drop("n").groupBy("bucket").cogroup(known.groupBy("bucket"))
+        return together.applyInArrow(look_up, ANSWERS)
+
+    known = known.toDF("left", "right", "value")
+    known = known.withColumn("bucket", routes.bucket_of(F.col("left"), F.col("right")))
+    return routes.exchange(questions, answer, scratch)
+
+
+def _lengthen(blocks: DataFrame, answers: DataFrame, least: int) -> DataFrame:
+    def changes(block: pa.Table, own: pa.Table) -> dict:
+        nodes, starts = _opened(block)
+        ends, outbox = _longer_runs(nodes, starts, least)
+        nodes[ends] = np.maximum(nodes[ends], outbox.read(own))
+        return {"nodes": pack(nodes)}
 
-def _answers(questions: pa.Table, **parts: list[np.ndarray]) -> pa.Table:
-    packed = {name: [*map(pack, own)] for name, own in parts.items()}
-    return pa.table({"bucket": questions["bucket"], "block": questions["block"], **packed})
+    return update_blocks(blocks, answers, changes)
 
 
 def count_longer(
-    blocks: DataFrame, min_count: int, n_buckets: int, scratch: ExitStack
+    blocks: DataFrame, least: int, first: int, min_count: int, routes: Routes, scratch: ExitStack
 ) -> tuple[DataFrame, DataFrame]:
-    """All runs of the next length that occur ``min_count`` times, and the answers for `lengthen`.
+    """The runs of the next length that training texts have ``min_count`` times, and the new blocks.
 
-    A run has its number ``node``, its ``context`` and ``parent``, and its count ``n``.
+    A run has its number ``node``, from ``first`` on, its ``context``, ``parent`` and count ``n``.
     """
 
-    def count(questions: pa.Table) -> pa.Table:
-        contexts, parents, cuts = _asked(questions)
-        numbers, places = _number_pairs(contexts, parents)
-        totals = np.bincount(numbers, np.concatenate([*map(unpack, questions["n"])]))
-        # Sorted, so that a task that runs again gives the same numbers.
-        kept = places[totals >= min_count]
-        kept = kept[np.lexsort((parents[kept], contexts[kept]))]
+    def count(own: pa.Table) -> pa.Table:
+        inbox, bucket = Inbox(own), own["bucket"][0].as_py()
+        numbers, places = _number_pairs(inbox.lefts, inbox.rights)
+        totals = np.bincount(numbers, inbox.counts())
+        kept = np.flatnonzero(totals >= min_count)
         nodes = np.full(len(places), -1)
-        nodes[numbers[kept]] = np.arange(len(kept)) * n_buckets + questions["bucket"][0].as_py()
+        nodes[kept] = first + np.arange(len(kept)) * routes.n_buckets + bucket
         runs = {
-            "node": nodes[numbers[kept]],
-            "context": contexts[kept],
-            "parent": parents[kept],
-            "n": totals[numbers[kept]].astype(np.int64),
+            "node": nodes[kept],
+            "context": inbox.lefts[places[kept]],
+            "parent": inbox.rights[places[kept]],
+            "n": totals[kept].astype(np.int64),
         }
-        answers = _answers(questions, nodes=np.split(nodes[numbers], cuts))
-        return pa.concat_tables([answers, pa.table(runs)], promote_options="default")
+        tables = inbox.answers(nodes[numbers]), pa.table(runs)
+        return pa.concat_tables(tables, promote_options="default")
 
-    schema = "bucket long, block long, nodes binary, node long, context long, parent long, n long"
-    both = _questions(blocks, n_buckets).groupBy("bucket").applyInArrow(count, schema)
-    both = batches.store(both, "runs", scratch)
-    return (
-        both.where("node is not null").select("node", "context", "parent", "n"),
-        both.where("node is null").select("bucket", "block", "nodes"),
-    )
+    def answer(arrived: DataFrame) -> DataFrame:
+        nonlocal counted
+        schema = f"{ANSWERS}, node long, context long, parent long, n long"
+        both = batches.store(arrived.groupBy("bucket").applyInArrow(count, schema), "runs", scratch)
+        counted = both.where("node is not null").select("node", "context", "parent", "n")
+        return both.where("node is null").select("bucket", "sender", "answers")
 
+    counted = None
+    answers = routes.exchange(_questions(blocks, least, routes), answer, scratch)
+    return counted, _lengthen(blocks, answers, least)
 
-def look_up_longer(blocks: DataFrame, runs: DataFrame, n_buckets: int) -> DataFrame:
-    """The answers for `lengthen`, from known runs of the next length that have a ``weight``."""
 
-    def look_up(questions: pa.Table, known: pa.Table) -> pa.Table:
-        if not questions.num_rows:
-            return pa.table({})
-        contexts, parents, cuts = _asked(questions)
-        numbers, places = _number_pairs(
-            np.append(contexts, known["context"].to_numpy()),
-            np.append(parents, known["parent"].to_numpy()),
-        )
-        asked, listed = np.split(numbers, [len(contexts)])
-        nodes, weights = np.full(len(places), -1), np.zeros(len(places))
-        nodes[listed], weights[listed] = known["node"].to_numpy(), known["weight"].to_numpy()
-        nodes = nodes[asked]
-        found = np.flatnonzero(nodes >= 0)
-        weights = np.split(weights[asked[found]].view(np.int64), np.searchsorted(found, cuts))
-        return _answers(questions, nodes=np.split(nodes, cuts), weights=weights)
-
-    bucket = F.shiftright(_hash(F.col("context"), F.col("parent")) * n_buckets, 31).alias("bucket")
-    known = runs.select(bucket, "node", "context", "parent", "weight").groupBy("bucket")
-    together = _questions(blocks, n_buckets).drop("n").groupBy("bucket").cogroup(known)
-    return together.applyInArrow(look_up, "bucket long, block long, nodes binary, weights binary")
+def look_up_longer(
+    blocks: DataFrame, least: int, runs: DataFrame, routes: Routes, scratch: ExitStack
+) -> DataFrame:
+    """The blocks with those runs of the next length that `count_longer` has found elsewhere."""
+    questions = _questions(blocks, least, routes)
+    answers = _look_up(questions, runs.select("context", "parent", "node"), routes, scratch)
+    return _lengthen(blocks, answers, least)
 
 
-def lengthen(blocks: DataFrame, answers: DataFrame, n_buckets: int) -> DataFrame:
-    """The blocks with the nodes of the next length, and any weights added to their scores."""
+def add_weights(blocks: DataFrame, weights: DataFrame, routes: Routes, scratch: ExitStack):
+    """Add to the score of each text the ``weight`` of the ``node`` at each token, if it has one."""
 
     def changes(block: pa.Table, own: pa.Table) -> dict:
-        shorter = unpack(block["nodes"][0])
-        nodes = np.full(len(shorter), -1)
-        scores = block["score"][0].values.to_numpy()
-        if own.num_rows:
-            own = own.sort_by("bucket")
-            starts = text_starts(block["n_tokens"][0].values.to_numpy())
-            runs = _longer_runs(shorter, starts, n_buckets)
-            found = np.concatenate([*map(unpack, own["nodes"])])
-            nodes[runs.ends] = np.repeat(found, runs.counts)
-            if "weights" in own.column_names:
-                weights = np.concatenate([*map(unpack, own["weights"])]).view(np.float64)
-                added = np.zeros(len(nodes))
-                ends = runs.ends[nodes[runs.ends] >= 0]
-                added[ends] = np.repeat(weights, runs.counts[found >= 0])
-                scores = scores + np.add.reduceat(added, starts)
-        return {"nodes": pack(nodes), "score": scores}
-
+        nodes, starts = _opened(block)
+        numbers, outbox = _distinct_nodes(nodes)
+        added = outbox.read(own).view(np.float64)[numbers]
+        # The boundary's weight as the first context comes with the end, which is the same token.
+        added[starts] = 0
+        scores = block["score"][0].values.to_numpy() + np.add.reduceat(added, starts)
+        return {"nodes": None, "score": scores}
+
+    known = weights.select("node", F.lit(0).cast("long"), "weight")
+    answers = _look_up(_questions(blocks, None, routes), known, routes, scratch)
     return update_blocks(blocks, answers, changes)

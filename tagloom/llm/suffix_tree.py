@@ -5,6 +5,7 @@ is retained if what follows it diverges from what its parent predicts by more th
 parameters cost under the Bayesian information criterion. Other contexts predict as their parent.
 """
 
+import functools
 import math
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -13,13 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.batches import store
-from tagloom.llm.runs import count_buckets, count_longer, lengthen, look_up_longer
+from tagloom.llm.routing import Routes
+from tagloom.llm.runs import add_weights, count_longer, look_up_longer
 
 # The number of the token that ends a text. It also stands before the first, as its context.
 BOUNDARY = 0
 DISCOUNT = 0.75
 
 
+class Blocks(ExitStack):
+    """The stored ``rows`` of some blocks of texts. Only their newest state is kept on disk."""
+
+    rows: DataFrame
+    n_tokens: int
+
+    def replace(self, rows: DataFrame) -> None:
+        with self.pop_all():
+            self.rows = store(rows, "blocks", self)
+
+
 @dataclass(frozen=True)
 class SuffixTree:
     """Next-token distributions for contexts of varying length.
@@ -29,26 +42,42 @@ class SuffixTree:
 
     So each of the retained ``contexts`` adds its ``log_escape`` to the log10 probability of any
     token after it, and each of the listed ``runs`` adds its ``gain`` to that of its last token.
+    ``least_nodes`` has the least number of a token, of a run of two, and so on.
     """
 
     contexts: list[DataFrame]
     runs: list[DataFrame]
+    least_nodes: list[int]
+    n_tokens: int
 
     @property
     def n_contexts(self) -> list[int]:
         """How many contexts of each length are retained."""
         return [level.count() for level in self.contexts]
 
-    def refine(self, blocks: DataFrame, n_buckets: int, scratch: ExitStack) -> DataFrame:
-        """Add to the scores in blocks of tokens what all their runs of two or more contribute."""
+    def _routes(self, blocks: Blocks) -> Routes:
+        return Routes.for_tokens(max(blocks.n_tokens, self.n_tokens))
+
+    def follow(self, blocks: Blocks) -> None:
+        """Find in blocks of tokens the longest listed run that ends at each."""
+        routes = self._routes(blocks)
+        for runs, least in zip(self.runs, self.least_nodes):
+            with ExitStack() as briefly:
+                blocks.replace(look_up_longer(blocks.rows, least, runs, routes, briefly))
+
+    def score(self, blocks: Blocks, scratch: ExitStack) -> DataFrame:
+        """Add to the scores in blocks what each longest run, with its suffixes, contributes."""
+        levels = [self.contexts[0].selectExpr("node", "log_escape AS weight")]
         for length, runs in enumerate(self.runs, 1):
             weight = F.col("gain")
             if length < len(self.contexts):
                 runs = runs.join(self.contexts[length], "node", "left")
                 weight += F.coalesce("log_escape", F.lit(0.0))
-            answers = look_up_longer(blocks, runs.withColumn("weight", weight), n_buckets)
-            blocks = store(lengthen(blocks, answers, n_buckets), "blocks", scratch)
-        return blocks
+            runs = runs.join(levels[-1].toDF("parent", "inherited"), "parent", "left")
+            weight += F.coalesce("inherited", F.lit(0.0))
+            levels.append(store(runs.select("node", weight.alias("weight")), "weights", scratch))
+        weights = functools.reduce(DataFrame.union, levels)
+        return add_weights(blocks.rows, weights, self._routes(blocks), scratch)
 
 
 def _test_contexts(
@@ -86,24 +115,24 @@ def _test_contexts(
 
 
 def grow_tree(
-    blocks: DataFrame,
-    root: DataFrame,
-    depth: int,
-    min_count: int,
-    n_tokens: int,
-    scratch: ExitStack,
+    blocks: Blocks, root: DataFrame, depth: int, min_count: int, n_tokens: int
 ) -> SuffixTree:
-    """The tree of blocks of tokens. ``root`` has the ``node``, ``n`` and ``probability`` of each.
+    """The tree of the training texts in blocks of tokens, which all `follow` it as it grows.
 
-    A run is no more frequent than its parts, so only those of two listed parts need counting.
+    ``root`` has the ``node``, ``n`` and ``probability`` of each token. A run is no more frequent
+    than its parts, so only those of two listed parts need counting.
     """
-    n_buckets = count_buckets(n_tokens)
-    contexts, levels = [], [root]
-    for length in range(1, depth + 1):
-        counted, answers = count_longer(blocks, min_count, n_buckets, scratch)
-        retained, runs = _test_contexts(counted, levels[-1], n_tokens)
+    contexts, levels, least_nodes = [], [root], [0]
+    for _ in range(depth):
+        last, n_ends = levels[-1].agg(F.max("node"), F.sum("n")).first()
+        least, first = least_nodes[-1], 1 + (last or least_nodes[-1])
+        # A longer run can end only where a listed one does, or in a text that was not counted.
+        routes = Routes.for_tokens((n_ends or 0) + blocks.n_tokens - n_tokens)
+        with ExitStack() as briefly:
+            counted, longer = count_longer(blocks.rows, least, first, min_count, routes, briefly)
+            retained, runs = _test_contexts(counted, levels[-1], n_tokens)
+            blocks.replace(longer)
         contexts.append(retained)
         levels.append(runs)
-        if length < depth:
-            blocks = store(lengthen(blocks, answers, n_buckets), "blocks", scratch)
-    return SuffixTree(contexts, levels[1:])
+        least_nodes.append(first)
+    return SuffixTree(contexts, levels[1:], least_nodes, n_tokens)

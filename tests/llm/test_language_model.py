@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tagloom.llm import queries
-from tagloom.llm.language_model import fit_language_model, score_texts
+from tagloom.llm.language_model import fit_and_score, fit_language_model, score_texts
+from tagloom.llm.routing import Routes
 from tests.llm.support import ODD_ROWS, docs_of, in_fold, with_clashes, words_of
 from tests.support import assert_same_rows, load, rows_of
 
@@ -87,7 +88,7 @@ def test_a_phrase_seen_four_times_is_learnt_among_a_million_tokens(spark):
 
 def test_joined_words_and_many_buckets_change_no_score(spark, monkeypatch):
     monkeypatch.setattr("tagloom.llm.language_model._COMMON_SHARE", 0.1)
-    monkeypatch.setattr("tagloom.llm.runs._TOKENS_PER_BUCKET", 200)
+    monkeypatch.setattr("tagloom.llm.routing._TOKENS_PER_BUCKET", 200)
     model = fit_language_model(docs_of(spark, TRAINING).repartition(5), min_count=2)
     plain = PlainTree((text for _, text in TRAINING), 4, 2)
     assert model.tree.n_contexts == [sum(len(c) == n for c in plain.states) for n in (1, 2, 3, 4)]
@@ -96,7 +97,24 @@ def test_joined_words_and_many_buckets_change_no_score(spark, monkeypatch):
     assert_same_rows(rows_of(found), [plain.report(*row) for row in scored])
 
 
-def test_only_telling_contexts_are_retained_and_each_sums_to_one():
+def test_relays_and_held_out_texts_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr("tagloom.llm.routing._TOKENS_PER_BUCKET", 1_500)
+    monkeypatch.setattr("tagloom.llm.routing._MAX_FAN_OUT", 2)
+    rows = [*TRAINING, *((n, chatter(n)) for n in range(300, 340)), (None, "of the")]
+    docs = docs_of(spark, rows).repartition(6)
+    model, scores = fit_and_score(docs, docs.doc_id < 300, max_context=2, min_count=2)
+    assert Routes.for_tokens(model.n_tokens) == Routes(fan_out=2, n_hops=3)
+    plain = PlainTree((text for _, text in TRAINING), 2, 2)
+    assert_same_rows(rows_of(scores), [plain.report(*row) for row in rows])
+
+
+def test_nobody_writes_to_more_than_512_receivers():
+    for n_tokens in (0, 10**6, 10**8, 10**10, 10**13):
+        routes = Routes.for_tokens(n_tokens)
+        assert routes.fan_out <= 512 and n_tokens / routes.n_buckets <= 1_000_000
+
+
+def test_the_plain_tree_keeps_only_telling_contexts_and_each_sums_to_one():
     plain = PlainTree((text for _, text in TRAINING), 3, 3)
     assert ("top", "of", "the") in plain.states and ("hill", "x", "y") not in plain.states
     for context in plain.states:
