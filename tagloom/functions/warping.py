@@ -103,6 +103,16 @@ def forced_alignment(spectra: np.ndarray, states: np.ndarray) -> np.ndarray:
     return np.array(firsts[:0:-1])
 
 
+def word_costs(spectra: np.ndarray, templates: np.ndarray) -> np.ndarray:
+    """For each template, the least cost of hearing all the frames as that one word."""
+    paths = np.full((len(templates), N_STATES + 1), np.inf)
+    paths[:, 0] = 0
+    for spectrum in spectra:
+        paths[:, 1:] = np.minimum(paths[:, :-1], paths[:, 1:]) + 1 - templates @ spectrum
+        paths[:, 0] = np.inf
+    return paths[:, -1]
+
+
 class Hearing:
     """For each number of a clip's first frames, the cheapest words found for them so far."""
 
@@ -136,11 +146,19 @@ class Hearing:
                 self._costs[at + 1], self._last[at + 1], has_helped = cost, last, True
         return has_helped
 
-    def words(self) -> list[tuple[str, int]]:
-        """The words of the whole clip, each with the sample at which it starts."""
-        found, at = [], len(self._frames.starts)
-        while at:
-            word, at = self._last[at]
+    def _spans(self) -> list[tuple[str, int, int]]:
+        found, end = [], len(self._frames.starts)
+        while end:
+            word, first = self._last[end]
             if word:
-                found.append((word, int(self._frames.starts[at])))
+                found.append((word, first, end))
+            end = first
         return found[::-1]
+
+    def words(self) -> list[tuple[str, int]]:
+        """The words of the whole clip, each with the sample at which it starts."""
+        return [(word, int(self._frames.starts[first])) for word, first, _ in self._spans()]
+
+    def sounds(self) -> list[np.ndarray]:
+        """The spectra in which each of the words was heard."""
+        return [self._frames.spectra[first:end] for _, first, end in self._spans()]

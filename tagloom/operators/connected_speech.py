@@ -33,6 +33,8 @@ WORDS_AT_ONCE = 20_000
 # Training ends when a pass raises the frames' mean cosine with their states by less than this.
 _LEAST_GAIN = 1e-3
 _CLIPS_AT_ONCE = 256
+# Makes a cost a negative log-likelihood: a frame is e times less likely per 1/4 of cosine it lacks.
+_SHARPNESS = 4.0
 
 
 def cut_lessons(clips: DataFrame, framing: Framing = Framing()) -> DataFrame:
@@ -159,14 +161,35 @@ def _outcome(clip: Clip | None, hearing: Hearing | None) -> tuple:
     return True, clip.n_frames, status.OK, " ".join(heard), starts
 
 
+def _closest_words(
+    hearings: list[Hearing | None], parts: Iterable[tuple[list[str], np.ndarray]], n_choices: int
+) -> list[list[list[tuple[str, float]]]]:
+    """For each word of each clip, the words of all parts that fit there best, with their costs."""
+    sounds = [own.sounds() if own else [] for own in hearings]
+    closest = [[[] for _ in own] for own in sounds]
+    for known, templates in parts:
+        for sound, best in zip(itertools.chain(*sounds), itertools.chain(*closest)):
+            costs = _SHARPNESS * warping.word_costs(sound, templates)
+            best += [(known[at], costs[at]) for at in costs.argsort(kind="stable")[:n_choices]]
+            best[:] = sorted(best, key=lambda choice: choice[::-1])[:n_choices]
+    return closest
+
+
 def transcribe(
-    clips: DataFrame, recogniser: str, column: str = "content", words_at_once: int = WORDS_AT_ONCE
+    clips: DataFrame,
+    recogniser: str,
+    column: str = "content",
+    words_at_once: int = WORDS_AT_ONCE,
+    n_choices: int = 0,
 ) -> DataFrame:
     """Replace a column of files by what the recogniser that is stored in a folder hears in them.
 
     That is ``is_readable``, ``n_frames``, ``status``, ``text`` and ``word_starts``, which has the
     number of each word's first sample. Any sequence of learnt words can be heard, with pauses or
     without. A vocabulary of over ``words_at_once`` is read in parts, with the same results.
+
+    With ``n_choices``, ``choices`` lists for each heard word so many that fit its sound best, each
+    as its ``word`` and its ``cost``, a negative log-likelihood.
     """
     uri, n_words, framing = _describe_recogniser(clips.sparkSession, recogniser)
 
@@ -174,9 +197,11 @@ def transcribe(
         is_held_whole = n_words <= words_at_once
         held = list(_vocabulary_parts(uri, words_at_once)) if is_held_whole else None
 
+        def all_parts() -> Iterable[tuple[list[str], np.ndarray]]:
+            return held if is_held_whole else _vocabulary_parts(uri, words_at_once)
+
         def offer_all_words(hearings: list[Hearing]) -> int:
-            parts = held if is_held_whole else _vocabulary_parts(uri, words_at_once)
-            return sum(own.consider(*part) for part in parts for own in hearings if own)
+            return sum(own.consider(*part) for part in all_parts() for own in hearings if own)
 
         def hear(rows: list[tuple]) -> Iterator[tuple]:
             sounds = list(itertools.starmap(read_clip, rows))
@@ -184,12 +209,18 @@ def transcribe(
             n_improved = offer_all_words(hearings)
             while n_improved and not is_held_whole:
                 n_improved = offer_all_words(hearings)
-            return map(_outcome, sounds, hearings)
+            outcomes = map(_outcome, sounds, hearings)
+            if not n_choices:
+                return outcomes
+            choices = _closest_words(hearings, all_parts(), n_choices)
+            return ((*outcome, own) for outcome, own in zip(outcomes, choices))
 
         return nullcontext(hear)
 
     outputs = """is_readable boolean, n_frames bigint, status string, text string,
         word_starts array<bigint>"""
+    if n_choices:
+        outputs += ", choices array<array<struct<word string, cost double>>>"
     return map_slices_with(clips, [column], open_function, outputs, _CLIPS_AT_ONCE)
 
 

@@ -16,16 +16,17 @@ from tagloom.functions import status
 from tagloom.functions.text import word_edit_distance, words
 from tagloom.functions.times import HOLDOUT_START
 from tagloom.functions.warping import Framing
-from tagloom.operators import connected_speech, intents, speech
+from tagloom.operators import connected_speech, intents, speech, word_order
 from tagloom.plans.commands import INTENT_MODEL, train_intents
 from tagloom.plans.inputs import file_names, stored_files
 from tagloom.sources import files, stored
 from tagloom.sources.storage import output_folder
 from tagloom.sources.tables import read_table
-from tagloom.tasks import side_by_side, spread
+from tagloom.tasks import drop_copies, side_by_side, spread
 
 WORD_MODEL = "word_spectra"
 TEMPLATE_MODEL = "word_templates"
+ORDER_MODEL = "word_order"
 
 _log = logging.getLogger(__name__)
 
@@ -219,6 +220,69 @@ def transcribe_connected_speech(
     return stored.publish_by_status(heard, output_dir, "timed_transcripts")
 
 
+def train_word_order(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    before: datetime = HOLDOUT_START,
+    discount: float = word_order.DISCOUNT,
+) -> DataFrame:
+    """Learn which word follows which in the earlier commands, as ``word_order``.
+
+    It needs no sound, so the many typed commands teach it along with people's transcripts.
+    """
+    typed = read_table(spark, input_dir, "utterances").where(F.col("said_at") < before)
+    typed = drop_copies(typed.select("utterance_id", "text"), "utterance_id").select("text")
+    spoken = read_table(spark, input_dir, "audio_clips").where(_is_lesson(before))
+    sentences = typed.union(spoken.select("transcript")).select(words("text").alias("tokens"))
+    location = f"{output_folder(spark, output_dir)}/{ORDER_MODEL}"
+    return stored.publish(word_order.fit(sentences, discount), location)
+
+
+def transcribe_in_context(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    clip_dir: str | None = None,
+    model_dir: str | None = None,
+    before: datetime = HOLDOUT_START,
+    n_choices: int = 3,
+) -> DataFrame:
+    """Transcribe connected speech, letting the neighbours decide among words that sound alike.
+
+    Each sound may be any of the ``n_choices`` words that fit it best. ``text`` is the likeliest
+    sentence of those, ``confidence`` its share of them all, and ``text_by_sound`` what is heard
+    without context. A ``model_dir`` must hold ``word_templates`` and ``word_order``. Results go to
+    ``context_transcripts``, and unclear or broken clips to its ``rejected_`` table.
+    """
+    if n_choices < 1:
+        raise ValueError("n_choices must be at least 1")
+    output_dir = output_folder(spark, output_dir)
+
+    def load_or_train_sounds() -> str:
+        return _templates(spark, input_dir, output_dir, model_dir, clip_dir, before)
+
+    def load_or_train_order() -> DataFrame:
+        if model_dir is None:
+            return train_word_order(spark, input_dir, output_dir, before=before)
+        return stored.require_published(spark, f"{model_dir}/{ORDER_MODEL}")
+
+    recogniser, order = side_by_side(spark, load_or_train_sounds, load_or_train_order)
+    clips = _clips(spark, input_dir, clip_dir, F.lit(True))
+    heard = connected_speech.transcribe(clips, recogniser, n_choices=n_choices)
+    results = word_order.with_best_sentence(heard, order).select(
+        *file_names("clip_id", clip_dir),
+        "status",
+        F.col("sentence").alias("text"),
+        "confidence",
+        F.col("text").alias("text_by_sound"),
+        "word_starts",
+    )
+    return stored.publish_by_status(results, output_dir, "context_transcripts")
+
+
 def align_transcripts(
     spark: SparkSession,
     input_dir: str,

@@ -11,6 +11,7 @@ from tagloom.plans import (
     saved_indexes_sql,
     searching_sql,
     service_calls_sql,
+    spoken_commands_sql,
     training_sets_sql,
 )
 from tagloom.streaming import jobs_sql
@@ -25,6 +26,7 @@ SQL_MODULES = (
     saved_indexes_sql,
     searching_sql,
     service_calls_sql,
+    spoken_commands_sql,
     training_sets_sql,
 )
 STATEMENTS = {
