@@ -7,13 +7,15 @@ the best are the lowest bits. Only those are looked up for their ids and urls.
 
     load=N/postings/shards=S/shard=K   the terms whose hash is K modulo S, sorted by term
     load=N/images/part=P               the images with the P-th range of numbers
+    load=N/removed                     the numbers that the load withdraws from earlier ones
 
 A load appears whole or not at all, and is never changed. A search opens only the shards of its
 terms and the parts of its best hits. It does so in every load, so now and then `merge_loads` adds
-a folder ``merged=N`` of the same layout, which stands in for all loads up to N.
+a folder ``merged=N`` of the same layout, which stands in for all loads up to N. Until then the
+bits of removed images are masked out of every answer; a merge leaves them out for good.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from tagloom.functions.text import words
 from tagloom.functions.urls import domains_of
 from tagloom.operators import search
 from tagloom.operators.ranking import number_rows, top_to_depth
-from tagloom.sources import stored
+from tagloom.sources import storage, stored
 from tagloom.sources.storage import materialize, materialize_and_measure
 from tagloom.tasks import collect_at_most, spread
 
@@ -36,7 +38,8 @@ _MAX_NAMED_TERMS = 200
 # No word has a colon.
 _SITE_MARK = "site:"
 _POSTINGS = "term string, load_no int, block bigint, bits bigint"
-_IMAGES = "load_no int, number bigint, popularity int, image_id bigint, url string"
+_IMAGES = "load_no int, number bigint, popularity int, image_id bigint, url string, digest bigint"
+_REMOVED = "load_no int, number bigint, image_id bigint, removed_in int"
 _BLOCK = ["load_no", "block"]
 
 
@@ -52,6 +55,17 @@ def _site_term(domain: Column) -> Column:
     return F.concat(F.lit(_SITE_MARK), domain)
 
 
+def _digest() -> Column:
+    """Changes with anything about an image that an answer depends on."""
+    return F.xxhash64(F.to_json(F.struct("popularity", "url", "host", "title")))
+
+
+def _bitmaps(numbered: DataFrame, *keys: str) -> DataFrame:
+    """Each ``number`` as one of the ``bits`` of its ``block``."""
+    blocks = numbered.groupBy(*keys, "load_no", F.shiftright("number", 6).alias("block"))
+    return blocks.agg(F.bit_or(F.expr("shiftleft(1L, int(number & 63))")).alias("bits"))
+
+
 def _numbers() -> Column:
     """The numbers that the ``bits`` of a ``block`` stand for."""
     places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit("bits", place) == 1)
@@ -71,27 +85,50 @@ def _read_all(spark: SparkSession, folders: Iterable[str], table: str, schema: s
     return spark.read.schema(schema).parquet(*tables, recursiveFileLookup=True)
 
 
+def _removals(spark: SparkSession, folders: Iterable[str]) -> DataFrame | None:
+    """What some loads remove, or None if they only add."""
+    removing = [folder for folder in folders if storage.exists(spark, f"{folder}/removed")]
+    return _read_all(spark, removing, "removed", _REMOVED) if removing else None
+
+
+def _live_images(spark: SparkSession, segments: Collection[str]) -> DataFrame:
+    """The images that searches can find, with the ``load_no`` of their segment."""
+    images, removed = _read_all(spark, segments, "images", _IMAGES), _removals(spark, segments)
+    return images if removed is None else images.join(removed, ["load_no", "number"], "left_anti")
+
+
 def indexed_images(spark: SparkSession, index_dir: str) -> DataFrame:
     """The ``image_id``, ``url`` and ``popularity`` of every indexed image, and its ``load_no``."""
     loads = stored.load_folders(spark, index_dir).values()
-    return _read_all(spark, loads, "images", _IMAGES).drop("number")
+    images = _read_all(spark, loads, "images", _IMAGES).drop("number", "digest")
+    if (removed := _removals(spark, loads)) is None:
+        return images
+    removed = removed.selectExpr("image_id AS removed_id", "removed_in")
+    return images.join(removed, F.expr("image_id = removed_id AND load_no < removed_in"), "anti")
 
 
-def _write_segment(numbered: DataFrame, occurrences: DataFrame, index_dir: str, name: str) -> None:
+def _write_segment(numbered: DataFrame, occurrences: DataFrame, folder: str) -> None:
     """Store numbered images, and as postings the rows of ``term``, ``load_no`` and ``number``."""
     n_shards = min(MAX_SHARDS, 1 << (numbered.count() // IMAGES_PER_SHARD).bit_length())
     postings = (
-        occurrences.groupBy("term", "load_no", F.shiftright("number", 6).alias("block"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(number & 63))")).alias("bits"))
+        _bitmaps(occurrences, "term")
         .select("*", _shard(n_shards))
         # This gives a shard one file, or several if a frequent term makes it large.
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard", "term", "block")
     )
-    listed = numbered.select("load_no", "number", "popularity", "image_id", "url", _part())
-    with stored.committing(numbered.sparkSession, index_dir, name) as pending:
-        postings.write.partitionBy("shard").parquet(f"{pending}/postings/shards={n_shards}")
-        listed.write.partitionBy("part").parquet(f"{pending}/images")
+    listed = numbered.select("load_no", "number", "popularity", "image_id", "url", "digest")
+    postings.write.partitionBy("shard").parquet(f"{folder}/postings/shards={n_shards}")
+    listed.select("*", _part()).write.partitionBy("part").parquet(f"{folder}/images")
+
+
+def _write_load(images: DataFrame, load_no: int, folder: str) -> None:
+    new = images.select("popularity", "image_id", "url", "host", "title")
+    new = new.withColumns({"load_no": F.lit(load_no), "digest": _digest()})
+    numbered = number_rows(new, ["load_no"], search.hit_order(), "number")
+    sites = F.transform(domains_of("host"), _site_term)
+    terms = F.concat(*(F.coalesce(some, F.array()) for some in (words("title"), sites)))
+    _write_segment(numbered, numbered.withColumn("term", F.explode(terms)), folder)
 
 
 def add_load(images: DataFrame, index_dir: str, load_no: int | None = None) -> int:
@@ -103,14 +140,29 @@ def add_load(images: DataFrame, index_dir: str, load_no: int | None = None) -> i
     spark = images.sparkSession
     load_no, is_new = stored.number_load(spark, index_dir, load_no)
     if is_new:
-        new = images.join(indexed_images(spark, index_dir), "image_id", "left_anti").select(
-            F.lit(load_no).alias("load_no"), "popularity", "image_id", "url", "host", "title"
-        )
-        numbered = number_rows(new, ["load_no"], search.hit_order(), "number")
-        sites = F.transform(domains_of("host"), _site_term)
-        terms = F.concat(*(F.coalesce(some, F.array()) for some in (words("title"), sites)))
-        occurrences = numbered.withColumn("term", F.explode(terms))
-        _write_segment(numbered, occurrences, index_dir, f"load={load_no}")
+        new = images.join(indexed_images(spark, index_dir), "image_id", "left_anti")
+        with stored.committing(spark, index_dir, f"load={load_no}") as pending:
+            _write_load(new, load_no, pending)
+    return load_no
+
+
+def update(images: DataFrame, index_dir: str, load_no: int | None = None) -> int:
+    """Add the load after which the index holds just these catalog rows, and return its number.
+
+    It removes the images that are gone, indexes the new ones, and does both for those whose title,
+    host, url or popularity has changed. The others are neither tokenised nor written again. A
+    search sees all of that or nothing. Loads are numbered as in `add_load`.
+    """
+    spark = images.sparkSession
+    load_no, is_new = stored.number_load(spark, index_dir, load_no)
+    if is_new:
+        version = ["image_id", "digest"]
+        wanted = images.withColumn("digest", _digest())
+        held = _live_images(spark, _segments(spark, index_dir).values())
+        stale = held.join(wanted, version, "left_anti").select("load_no", "number", "image_id")
+        with stored.committing(spark, index_dir, f"load={load_no}") as pending:
+            stale.withColumn("removed_in", F.lit(load_no)).write.parquet(f"{pending}/removed")
+            _write_load(wanted.join(held, version, "left_anti"), load_no, pending)
     return load_no
 
 
@@ -120,7 +172,7 @@ def merge_loads(spark: SparkSession, index_dir: str) -> None:
     if len(segments) < 2:
         return
     former = {"load_no": "former_load", "number": "former_number"}
-    images = _read_all(spark, segments.values(), "images", _IMAGES).withColumnsRenamed(former)
+    images = _live_images(spark, segments.values()).withColumnsRenamed(former)
     images = images.withColumn("load_no", F.lit(max(segments)))
     numbered = number_rows(images, ["load_no"], search.hit_order(), "number")
     occurrences = (
@@ -129,7 +181,8 @@ def merge_loads(spark: SparkSession, index_dir: str) -> None:
         .withColumnsRenamed(former)
         .join(numbered, list(former.values()))
     )
-    _write_segment(numbered, occurrences, index_dir, f"merged={max(segments)}")
+    with stored.committing(spark, index_dir, f"merged={max(segments)}") as pending:
+        _write_segment(numbered, occurrences, pending)
 
 
 def _read_postings(terms: DataFrame, segments: dict[int, str]) -> DataFrame:
@@ -184,6 +237,19 @@ def _intersections(searches: DataFrame, segments: dict[int, str]) -> DataFrame:
     )
 
 
+def _without_removed(blocks: DataFrame, segments: dict[int, str]) -> DataFrame:
+    """Clear the bits of removed images, so that they are not counted and take no hit's place."""
+    if (removed := _removals(blocks.sparkSession, segments.values())) is None:
+        return blocks
+    masks = materialize(_bitmaps(removed).withColumnRenamed("bits", "mask"), "masks")
+    return (
+        blocks.join(masks, _BLOCK, "left")
+        .withColumn("bits", F.expr("bits & ~coalesce(mask, 0)"))
+        .where("bits != 0")
+        .drop("mask")
+    )
+
+
 def _first_numbers(blocks: DataFrame, deepest: int) -> DataFrame:
     """The ``number`` of each hit in the blocks that hold a search's best hits of each load."""
     own = ["search", "load_no"]
@@ -216,7 +282,7 @@ def answer(queries: DataFrame, index_dir: str, up_to: int | None = None) -> Data
     keyed = queries.withColumn("search", search.search_key("query"))
     searches, deepest = materialize_and_measure(_distinct_searches(keyed), "terms", F.max("depth"))
     deepest, segments = max(deepest or 0, 0), _segments(queries.sparkSession, index_dir, up_to)
-    blocks = materialize(_intersections(searches, segments), "blocks")
+    blocks = materialize(_without_removed(_intersections(searches, segments), segments), "blocks")
     counts = blocks.groupBy("search").agg(F.sum(F.bit_count("bits")).alias("n_hits"))
     best = _best_hits(_first_numbers(blocks, deepest), segments, deepest)
     answers = materialize(counts.join(best, "search", "left"), "answers")

@@ -27,6 +27,13 @@ def _load_sizes(indexed: DataFrame) -> DataFrame:
     return indexed.groupBy("load_no").agg(F.count("*").alias("n_indexed"))
 
 
+def _photos(
+    spark: SparkSession, input_dir: str, since: datetime | None, before: datetime | None
+) -> DataFrame:
+    photos = read_table(spark, input_dir, "image_index").where(F.col("image_type") == search.PHOTO)
+    return photos.where(_during("indexed_at", since, before))
+
+
 def index_photos(
     spark: SparkSession,
     input_dir: str,
@@ -40,8 +47,25 @@ def index_photos(
 
     Photos that the index has are skipped, and so is a ``load_no`` that it has.
     """
-    photos = read_table(spark, input_dir, "image_index").where(F.col("image_type") == search.PHOTO)
-    word_index.add_load(photos.where(_during("indexed_at", since, before)), index_dir, load_no)
+    word_index.add_load(_photos(spark, input_dir, since, before), index_dir, load_no)
+    return _load_sizes(word_index.indexed_images(spark, index_dir))
+
+
+def update_photo_index(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    index_dir: str,
+    since: datetime | None = None,
+    before: datetime | None = None,
+    load_no: int | None = None,
+) -> DataFrame:
+    """Make a word index hold just the catalog's photos of some period, as they are now.
+
+    One load withdraws the deleted and expired photos, and indexes the new and changed ones.
+    Lists how many photos of each load can still be found.
+    """
+    word_index.update(_photos(spark, input_dir, since, before), index_dir, load_no)
     return _load_sizes(word_index.indexed_images(spark, index_dir))
 
 
@@ -91,6 +115,28 @@ def search_saved_index(
     return functools.reduce(DataFrame.union, results).select(*columns)
 
 
+def search_rolling_index(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    second_load: datetime = _FEBRUARY,
+    third_load: datetime = HOLDOUT_START,
+) -> DataFrame:
+    """Keep the last two of three periods in ``rolling_index``, and answer all searches from it.
+
+    The first two periods are loaded and merged. The third load withdraws the photos of the first,
+    which are then neither counted nor listed, although nothing was rebuilt.
+    """
+    output_dir = output_folder(spark, output_dir)
+    index_dir = f"{output_dir}/rolling_index"
+    for load_no, period in enumerate(pairwise([None, second_load, third_load]), 1):
+        word_index.add_load(_photos(spark, input_dir, *period), index_dir, load_no)
+    word_index.merge_loads(spark, index_dir)
+    word_index.update(_photos(spark, input_dir, second_load, None), index_dir, load_no=3)
+    return search_photo_index(spark, input_dir, output_dir, index_dir=index_dir)
+
+
 def _picture_directions(
     spark: SparkSession, input_dir: str, since: datetime | None, before: datetime | None
 ) -> DataFrame:

@@ -29,6 +29,7 @@ PART_OF_ANOTHER = {
     "tag_later_uploads",
     "tag_with_saved_chain",
     "train_connected_recogniser",
+    "update_photo_index",
 }
 FETCHING = {"download_training_images", "fetch_live_urls", "train_from_urls"}
 NAMES = [name for name in JOBS if name not in NEEDS_CALLERS_MODEL | PART_OF_ANOTHER]
