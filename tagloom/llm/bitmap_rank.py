@@ -70,3 +70,15 @@ def with_ranks(rows: DataFrame, ids: str, index: DataFrame) -> DataFrame:
     position = F.when(is_ranked, F.col("before") + F.bit_count(F.col("bits").bitwiseAND(lower)))
     found = rows.select("*", word_of(ids)).join(index, ["group", "word"], "left")
     return found.select(*rows.columns, position.alias("position"))
+
+
+def absent_ids(rows: DataFrame, ids: str, index: DataFrame) -> DataFrame:
+    """Each indexed ``group`` and id, null included, that none of the rows has."""
+    present = rows.groupBy("group", word_of(ids)).agg(F.bit_or(_bit_of(ids)).alias("present"))
+    gone = F.expr("bits & ~coalesce(present, 0)")
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(gone, place) == 1)
+    absent = F.when(gone != 0, F.transform(places, lambda place: 64 * F.col("word") + place))
+    # Only the word of null ids has no bit to lose.
+    absent = absent.when(F.isnull("present"), F.array(F.lit(None)))
+    words = index.join(present, ["group", "word"], "left")
+    return words.select("group", F.explode(absent).alias(ids))

@@ -224,3 +224,15 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
         )
         .withColumn("verified", F.coalesce(F.col("folded_root") == root, F.lit(False)))
     )
+
+
+def missing_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    """The recorded ``doc_id`` and ``source`` that no row has any more, which no proof can show.
+
+    Only bitmaps are compared, so no text is read. An id is listed once per source, however often
+    it was recorded, and only if all its rows are gone; null counts as an id and as a source. An
+    empty table lacks all of them. Rows that were never recorded, and other columns, are ignored.
+    """
+    absent = bitmap_rank.absent_ids(_leaves(docs, ["doc_id"]), "doc_id", manifest.index)
+    source = F.when(F.col("group") != "", F.substr("group", F.lit(2)))
+    return absent.select("doc_id", source.alias("source"))
