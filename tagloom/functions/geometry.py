@@ -8,6 +8,9 @@ MAX_SIDE = 1600
 SQUARE_SIDE = 256
 INPUT_SIDE = 227
 
+# A place or a size: across, then down.
+Pair = tuple[Column, Column]
+
 
 def effective_orientation(orientation: Column) -> Column:
     """An EXIF orientation, or 1 (upright) if it is absent or not one of the eight."""
@@ -19,6 +22,18 @@ def upright_side(side: Column, other_side: Column, orientation: Column) -> Colum
     return F.when(orientation.between(5, 8), other_side).otherwise(side)
 
 
+def stored_window(origin: Pair, size: Pair, source: Pair, orientation: Column) -> list[Column]:
+    """The left, top, width and height in the file of a window of the upright picture.
+
+    ``source`` is the size of the picture as stored.
+    """
+    x, y = (upright_side(*own, orientation) for own in (origin, origin[::-1]))
+    width, height = (upright_side(*own, orientation) for own in (size, size[::-1]))
+    left = F.when(orientation.isin(2, 3, 7, 8), source[0] - x - width).otherwise(x)
+    top = F.when(orientation.isin(3, 4, 6, 7), source[1] - y - height).otherwise(y)
+    return [left, top, width, height]
+
+
 def capped_side(side: Column, other_side: Column, max_side: int = MAX_SIDE) -> Column:
     """A side's length once the longer side is at most ``max_side``; never less than 1."""
     longer = F.greatest(side, other_side)

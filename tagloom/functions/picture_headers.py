@@ -8,6 +8,9 @@ _TIFF_BYTE_ORDERS = {b"II": "<", b"MM": ">"}
 # The struct codes of the TIFF field types BYTE, SHORT and LONG.
 _TIFF_NUMBERS = {1: "B", 3: "H", 4: "i"}
 _EXIF_PREFIX = b"Exif\0\0"
+_BMP_START = struct.Struct("<2xI4xIIii2xHI")
+# The BMP compressions that store plain rows: none, and bit fields.
+_BMP_PLAIN = (0, 3)
 
 
 class Header(NamedTuple):
@@ -55,6 +58,16 @@ def _jpeg_header(content: bytes) -> Header | None:
     return None
 
 
+def _bmp_header(content: bytes) -> Header | None:
+    start = content[: _BMP_START.size].ljust(_BMP_START.size, b"\0")
+    n_bytes, offset, info_bytes, width, height, bits, compression = _BMP_START.unpack(start)
+    if info_bytes >= 40 and compression in _BMP_PLAIN:
+        # The stated size may be wrong, and a decoder that reads a window overlooks missing rows.
+        padded_row, last_row = (width * bits + 31) // 32 * 4, (width * bits + 7) // 8
+        n_bytes = max(n_bytes, offset + padded_row * (abs(height) - 1) + last_row)
+    return Header("bmp", None) if n_bytes <= len(content) else None
+
+
 def read_header(content: bytes | None) -> Header | None:
     """The header of a complete JPEG, PNG or BMP file; None for anything else.
 
@@ -66,6 +79,6 @@ def read_header(content: bytes | None) -> Header | None:
         return _png_header(content)
     if content.startswith(b"\xff\xd8"):
         return _jpeg_header(content)
-    if content.startswith(b"BM") and int.from_bytes(content[2:6], "little") <= len(content):
-        return Header("bmp", None)
+    if content.startswith(b"BM"):
+        return _bmp_header(content)
     return None

@@ -53,9 +53,14 @@ def swap_channels(pixels: np.ndarray) -> np.ndarray:
     return pixels[:, :, ::-1]
 
 
+def turn(pixels: np.ndarray, orientation: int | None) -> np.ndarray:
+    """Undo an EXIF orientation."""
+    mirror, turns = _CORRECTIONS.get(orientation, _CORRECTIONS[1])
+    return np.rot90(np.fliplr(pixels) if mirror else pixels, turns)
+
+
 def upright(picture: Picture) -> np.ndarray:
-    mirror, turns = _CORRECTIONS.get(picture.orientation, _CORRECTIONS[1])
-    return np.rot90(np.fliplr(picture.pixels) if mirror else picture.pixels, turns)
+    return turn(picture.pixels, picture.orientation)
 
 
 def crop(pixels: np.ndarray, width: int, height: int) -> np.ndarray | None:

@@ -1,8 +1,4 @@
-"""Listing media files, and decoding and preparing pictures.
-
-Pictures may have any size, except in the jobs whose result is about as large as the picture. These
-have a ``max_pixels`` option, beyond which a picture counts as unreadable.
-"""
+"""Listing media files, and decoding and preparing pictures of any size."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.functions import geometry, pixels, status
 from tagloom.functions.geometry import INPUT_SIDE, MAX_SIDE, SQUARE_SIDE
 from tagloom.functions.urls import folder_of
+from tagloom.operators import strips
 from tagloom.operators.curation import union_labelled
 from tagloom.operators.pictures import (
     Edit,
@@ -21,7 +18,7 @@ from tagloom.operators.pictures import (
 from tagloom.operators.ranking import number_rows
 from tagloom.plans.inputs import file_names, picture_contents, stored_files
 from tagloom.sources import files, stored
-from tagloom.sources.pictures import MAX_PIXELS, Decoding
+from tagloom.sources.pictures import STRIP_PIXELS, Decoding
 from tagloom.sources.storage import materialize, output_folder
 from tagloom.sources.tables import read_table
 
@@ -32,14 +29,6 @@ def _edited(spark: SparkSession, input_dir: str, edit: Edit, decoding: Decoding)
     return edit_pictures(picture_contents(spark, input_dir), edit, decoding=decoding)
 
 
-def _published(
-    spark: SparkSession, input_dir: str, edit: Edit, decoding: Decoding, location: str
-) -> DataFrame:
-    contents = picture_contents(spark, input_dir, "project")
-    edited = edit_pictures(contents, edit, keep_pixels=True, decoding=decoding)
-    return stored.publish(edited, location).select("file_id", "status", *_RESULT)
-
-
 def media_manifest(
     spark: SparkSession,
     input_dir: str,
@@ -82,12 +71,12 @@ def scan_images(
 
 
 def orient_images(
-    spark: SparkSession, input_dir: str, *, max_pixels: int = MAX_PIXELS
+    spark: SparkSession, input_dir: str, *, strip_pixels: int = STRIP_PIXELS
 ) -> DataFrame:
     """Turn every picture upright by its EXIF orientation."""
-    is_ok = F.col("status") == status.OK
+    contents, is_ok = picture_contents(spark, input_dir), F.col("status") == status.OK
     applied = F.when(is_ok, geometry.effective_orientation(F.col("orientation")))
-    return _edited(spark, input_dir, pixels.upright, Decoding(0, max_pixels=max_pixels)).select(
+    return strips.describe_view(contents, strips.upright(), strip_pixels).select(
         "file_id", "status", applied.alias("orientation"), *_RESULT
     )
 
@@ -97,15 +86,35 @@ def convert_channels(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    max_pixels: int = MAX_PIXELS,
+    strip_pixels: int = STRIP_PIXELS,
 ) -> DataFrame:
-    """Publish every picture as ``rgb_pixels``, for models that expect that order of channels."""
+    """Publish every picture as ``rgb_pixels``, for models that expect that order of channels.
 
-    def to_rgb(picture: pixels.Picture):
-        return pixels.swap_channels(picture.pixels)
+    A picture of more than ``strip_pixels`` has several rows there, in the order of ``strip_no``.
+    """
+    contents = picture_contents(spark, input_dir, "project")
+    cut = strips.cut_strips(contents, strips.as_stored(), to_rgb=True, strip_pixels=strip_pixels)
+    published = stored.publish(cut, f"{output_folder(spark, output_dir)}/rgb_pixels")
+    return published.where("is_last").select("file_id", "status", *_RESULT)
+
+
+def tile_images(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    side: int = strips.TILE_SIDE,
+    strip_pixels: int = STRIP_PIXELS,
+) -> DataFrame:
+    """Cut every upright picture into square tiles, which keep the detail that shrinking loses.
 
-    location = f"{output_folder(spark, output_dir)}/rgb_pixels"
-    return _published(spark, input_dir, to_rgb, Decoding(0, max_pixels=max_pixels), location)
+    Their pixels are published as ``image_tiles``, and what cannot be decoded is listed in
+    ``rejected_image_tiles``. Tiles of one colour are marked, so that later steps can skip them.
+    """
+    contents = picture_contents(spark, input_dir, "project")
+    tiles = strips.cut_tiles(contents, strips.upright(), side, strip_pixels)
+    tiles = stored.publish_by_status(tiles, output_folder(spark, output_dir), "image_tiles")
+    return tiles.select("file_id", "tile_row", "tile_column", "status", *_RESULT, "is_blank")
 
 
 def cap_image_size(spark: SparkSession, input_dir: str, *, max_side: int = MAX_SIDE) -> DataFrame:
@@ -117,13 +126,12 @@ def cap_image_size(spark: SparkSession, input_dir: str, *, max_side: int = MAX_S
     return _edited(spark, input_dir, cap, Decoding(max_side)).select("file_id", "status", *_RESULT)
 
 
-def center_crop(spark: SparkSession, input_dir: str, *, max_pixels: int = MAX_PIXELS) -> DataFrame:
+def center_crop(
+    spark: SparkSession, input_dir: str, *, strip_pixels: int = STRIP_PIXELS
+) -> DataFrame:
     """Cut the largest centred square out of every picture."""
-
-    def crop(picture: pixels.Picture):
-        return pixels.largest_square(picture.pixels)
-
-    return _edited(spark, input_dir, crop, Decoding(0, max_pixels=max_pixels)).select(
+    contents = picture_contents(spark, input_dir)
+    return strips.describe_view(contents, strips.largest_square(), strip_pixels).select(
         "file_id",
         "status",
         geometry.crop_origin(F.col("source_width"), F.col("width")).alias("crop_x"),
@@ -156,8 +164,10 @@ def preprocess_images(
     The pixels are published as ``model_inputs`` for later steps.
     """
     prepare = pixels.ModelInput(max_side, square_side, input_side)
+    contents = picture_contents(spark, input_dir, "project")
+    prepared = edit_pictures(contents, prepare, keep_pixels=True, decoding=Decoding(max_side))
     location = f"{output_folder(spark, output_dir)}/model_inputs"
-    return _published(spark, input_dir, prepare, Decoding(max_side), location)
+    return stored.publish(prepared, location).select("file_id", "status", *_RESULT)
 
 
 def preprocess_geometry(

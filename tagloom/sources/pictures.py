@@ -12,13 +12,13 @@ from contextlib import nullcontext
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 from tagloom.functions.geometry import MAX_SIDE
 from tagloom.functions.picture_headers import read_header
 from tagloom.functions.pixels import Picture, Summary
 from tagloom.sources.jvm import call_java
-from tagloom.tasks import RowFunction, SliceFunction, each_row, map_slices_with
+from tagloom.tasks import RowFunction, SliceFunction, each_row, map_rows, map_slices_with
 
 STRIP_PIXELS = 32_000_000
 MAX_PIXELS = 180_000_000
@@ -63,6 +63,29 @@ def decode(spark: SparkSession, content: Column, decoding: Decoding = Decoding()
     return call_java(spark, "DecodePicture", BinaryType(), content, *settings)
 
 
+def decode_window(spark: SparkSession, content: Column, window: Sequence[Column]) -> Column:
+    """The BGR bytes within a left, top, width and height; null if they cannot be read."""
+    bounds = F.struct(*(part.cast("int") for part in window))
+    return call_java(spark, "DecodePicture", BinaryType(), content, bounds)
+
+
+def open_pictures(files: DataFrame) -> DataFrame:
+    """Add ``file_format``, ``orientation``, ``source_width`` and ``source_height``, undecoded.
+
+    They are null, and so becomes ``content``, unless that is a complete JPEG, PNG or BMP.
+    """
+
+    def describe(content: bytes | None, size: dict | None) -> tuple | None:
+        header = read_header(content) if size else None
+        return header and (content, *header, size["width"], size["height"])
+
+    size_type = StructType.fromDDL("width int, height int")
+    size = call_java(files.sparkSession, "DecodePicture", size_type, F.col("content"))
+    outputs = """content binary, file_format string, orientation int, source_width int,
+        source_height int"""
+    return map_rows(files.withColumn("_size", size), ["content", "_size"], describe, outputs)
+
+
 def map_picture_slices(
     files: DataFrame,
     make_measure: Callable[[], SliceFunction],

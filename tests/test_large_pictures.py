@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 
 from tagloom.functions import pixels
+from tagloom.operators import strips
 from tagloom.operators.pictures import describe_pictures, edit_pictures
 from tagloom.plans import media_files
+from tagloom.sources import stored
 from tagloom.sources.pictures import Decoding
 from tests import media
-from tests.support import assert_same_rows, load, rows_of
+from tests.support import assert_same_rows, load, plan_of, rows_of
 
 EDITS = {
     "all pixels": (pixels.upright, {"side": 0}),
@@ -42,10 +44,78 @@ def test_strips_give_the_checksums_of_a_whole_decode(files):
     assert_same_rows(rows_of(describe_pictures(files, strip_pixels=1_500)), rows_of(whole))
 
 
-def test_a_picture_too_large_to_hold_is_capped(spark, tables):
+@pytest.mark.parametrize(
+    ("view", "edit"),
+    [
+        (strips.upright, pixels.upright),
+        (strips.largest_square, lambda picture: pixels.largest_square(picture.pixels)),
+    ],
+)
+def test_views_in_strips_equal_edits_of_a_whole_decode(files, view, edit):
+    columns = "file_id", "status", "width", "height", "pixel_sha256", "corner_mean"
+    described = strips.describe_view(files, view(), strip_pixels=1_500)
+    assert "Exchange" not in plan_of(described)
+    assert rows_of(described, *columns) == rows_of(edit_pictures(files, edit), *columns)
+
+
+def test_strips_shorter_than_a_row_join_up_to_the_picture(spark, tables, output_dir):
+    rgb = np.random.default_rng(0).integers(0, 256, (5, 11, 3), np.uint8)
+    contents = (1, "a", media.png(rgb)), (2, "b", media.bmp(rgb)), (3, "c", None)
+    tables.add("image_files", "file_id path content", *contents)
+    converted = media_files.convert_channels(spark, tables.dir, output_dir, strip_pixels=4)
+    whole = "ok", 11, 5, hashlib.sha256(rgb).hexdigest(), rgb[:3, :6].mean()
+    assert rows_of(converted) == [(1, *whole), (2, *whole), (3, "invalid_input", *[None] * 4)]
+    published = stored.read_published(spark, f"{output_dir}/rgb_pixels").where("status = 'ok'")
+    parts = [part for *_, part in rows_of(published, "file_id", "strip_no", "pixels")]
+    assert b"".join(parts) == rgb.tobytes() * 2 and max(map(len, parts)) == 3 * 4
+
+
+def test_pictures_with_missing_rows_are_invalid_in_strips_too(spark):
+    bmp, png = (encode(np.zeros((8, 3, 3), np.uint8)) for encode in (media.bmp, media.png))
+    # Made up: the BMP is cut off, which its header hides, and the PNG has data for half its rows.
+    short_bmp = bmp[:2] + (len(bmp) - 20).to_bytes(4, "little") + bmp[6:-20]
+    short_png = png[:33] + media.png(np.zeros((4, 3, 3), np.uint8))[33:]
+    contents = [(1, short_bmp), (2, short_png), (3, bmp)]
+    files = spark.createDataFrame(contents, "id int, content binary").coalesce(1)
+    described = strips.describe_view(files, strips.as_stored(), strip_pixels=16)
+    invalid = "invalid_input"
+    assert rows_of(described, "id", "status") == [(1, invalid), (2, invalid), (3, "ok")]
+    tiles = strips.cut_tiles(files, strips.as_stored(), 4, strip_pixels=16)
+    expected = [(1, None, invalid), (2, 0, invalid), (2, 1, invalid), (3, 0, "ok"), (3, 1, "ok")]
+    assert rows_of(tiles, "id", "tile_row", "status") == expected
+
+
+@pytest.mark.parametrize("strip_pixels", [40, 10_000])
+def test_every_orientation_gives_the_same_tiles(spark, tables, output_dir, strip_pixels):
+    rgb = np.random.default_rng(1).integers(0, 256, (10, 13, 3), np.uint8)
+    rgb[4:8, 8:12] = 1, 2, 3
+    across = rgb.transpose(1, 0, 2)
+    as_stored = [rgb, rgb[:, ::-1], rgb[::-1, ::-1], rgb[::-1]]
+    as_stored += [across, across[::-1], across[::-1, ::-1], across[:, ::-1]]
+    files = [(n, media.png(own, media.exif(n))) for n, own in enumerate(as_stored, 1)]
+    tables.add("image_files", "file_id content", *files, (9, b""), (10, files[0][1][:-20]))
+    options = {"side": 4, "strip_pixels": strip_pixels}
+    tiles = media_files.tile_images(spark, tables.dir, output_dir, **options)
+    expected = [
+        (file_id, y // 4, x // 4, rgb[y : y + 4, x : x + 4, ::-1].tobytes(), (y, x) == (4, 8))
+        for file_id, _ in files
+        for y in range(0, 10, 4)
+        for x in range(0, 13, 4)
+    ]
+    published = stored.read_published(spark, f"{output_dir}/image_tiles")
+    place = "file_id", "tile_row", "tile_column"
+    assert rows_of(published, *place, "pixels", "is_blank") == expected
+    assert rows_of(tiles.where("status != 'ok'"), *place) == [(9, None, None), (10, None, None)]
+
+
+def test_a_picture_too_large_to_hold_is_turned_and_capped(spark, tables):
     grey = np.broadcast_to(np.uint8(77), (9_100, 20_000))
-    tables.add("image_files", "file_id path content", (1, "a", media.png(grey)))
-    assert rows_of(media_files.orient_images(spark, tables.dir), "status") == [("invalid_input",)]
+    tables.add("image_files", "file_id path content", (1, "a", media.png(grey, media.exif(6))))
+    digest = hashlib.sha256()
+    for _ in range(20_000):
+        digest.update(bytes([77]) * 9_100 * 3)
+    turned = media_files.orient_images(spark, tables.dir)
+    assert rows_of(turned) == [(1, "ok", 6, 9_100, 20_000, digest.hexdigest(), 77.0)]
     checksum = hashlib.sha256(bytes([77]) * 1_600 * 728 * 3).hexdigest()
     capped = media_files.cap_image_size(spark, tables.dir)
     assert rows_of(capped) == [(1, "ok", 1_600, 728, checksum, 77.0)]
