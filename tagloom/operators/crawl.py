@@ -55,19 +55,23 @@ def newest_deliveries(responses: DataFrame, urls: DataFrame | None = None) -> Da
 
 
 def read_bodies(
-    responses: DataFrame, wanted: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+    responses: DataFrame,
+    wanted: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    shared: Sequence[str] = (),
 ) -> DataFrame:
     """What ``reduce`` makes of the ``content`` of each wanted ``delivery``, as it is read.
 
     If the wanted ones are too many to broadcast, tasks fetch them from where they lie. Either way
-    no other body reaches ``reduce``, and none is shuffled.
+    no other body reaches ``reduce``, and none is shuffled. ``shared`` columns, which both tables
+    have, come along.
     """
-    wanted, bodies = wanted.select("delivery"), responses.select("delivery", "content")
     if wanted.count() <= MAX_BROADCAST_DELIVERIES:
-        return reduce(bodies.join(F.broadcast(wanted), "delivery", "left_semi"))
+        bodies = responses.select("delivery", *shared, "content")
+        return reduce(bodies.join(F.broadcast(wanted.select("delivery")), "delivery", "left_semi"))
     paths = as_lookup(responses.select("delivery.file", "_metadata.file_path").distinct())
-    places = wanted.select("delivery", "delivery.file", "delivery.row_index").join(paths, "file")
-    return reduce(addresses.read_at(places.drop("file"), "content"))
+    places = wanted.select("delivery", *shared, "delivery.file", "delivery.row_index")
+    return reduce(addresses.read_at(places.join(paths, "file").drop("file"), "content"))
 
 
 def keep_ok(responses: DataFrame) -> DataFrame:
@@ -78,14 +82,19 @@ def keep_ok(responses: DataFrame) -> DataFrame:
 def land_downloads(responses: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
     """Add the newest download of each media url to a growing table, unless it is there or failed.
 
-    Returns the `DOWNLOAD` keys with their ``status_code``, and the table. Bodies are read once.
+    Returns the `DOWNLOAD` keys with their ``status_code``, and the table. A body is written by the
+    task that reads it.
     """
+
+    def as_files(bodies: DataFrame) -> DataFrame:
+        columns = "url", "delivery.response_id", file_name("url").alias("name"), "content"
+        return bodies.where(F.isnotnull("content")).select(*columns)
+
     media = with_delivery(responses).where(F.col("service") == MEDIA_SERVICE)
     current = newest_deliveries(media).select("*", "delivery.response_id")
-    missing = stored.not_yet_stored(current, location, DOWNLOAD).select("delivery")
-    missing = F.broadcast(missing) if missing.count() <= MAX_BROADCAST_DELIVERIES else missing
-    files = keep_ok(media).join(missing, "delivery", "left_semi")
-    files = files.select(*DOWNLOAD, file_name("url").alias("name"), "content")
+    succeeded = current.where(F.col("status_code") == HTTP_OK)
+    missing = stored.not_yet_stored(succeeded, location, DOWNLOAD)
+    files = read_bodies(media, missing, as_files, shared=["url"])
     return current.drop("delivery"), stored.append(files, location)
 
 

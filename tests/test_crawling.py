@@ -76,7 +76,7 @@ def test_bodies_are_read_once_and_never_sorted_or_shuffled(spark, small_dir, mon
     # The sample log is so small that its pages would else be dealt out among the cores.
     monkeypatch.setattr(tasks, "_FULL_TASK_BYTES", 0)
     results = []
-    for limit in (crawl.MAX_BROADCAST_DELIVERIES, 0)[: 1 if name == "land_media" else 2]:
+    for limit in (crawl.MAX_BROADCAST_DELIVERIES, 0):
         monkeypatch.setattr(crawl, "MAX_BROADCAST_DELIVERIES", limit)
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             with recorded_writes() as written:
