@@ -1,7 +1,9 @@
 """Fetching listing pages and media, and extracting links from pages."""
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from tagloom.tasks import as_lookup, spread
 PAGE_HEADERS = {"Accept": "text/html", "Accept-Language": "en", "User-Agent": "tagloom"}
 CRAWL_HEADERS = PAGE_HEADERS | {"Accept": "*/*"}
 
-_CRAWLED = "url string, status_code int, error string, content binary, crawl_id string"
+_CRAWLED = """url string, status_code int, error string, content binary, crawl_id string,
+    etag string, digest string"""
 _URLS_PER_BUCKET = 10_000
 
 
@@ -103,6 +106,24 @@ def _crawl_table(spark: SparkSession, crawl_dir: str, n_buckets: int = N_BUCKETS
     return BucketedTable(spark, f"{crawl_dir}/crawl_table", _CRAWLED, "url", n_buckets)
 
 
+def _buckets_for(urls: DataFrame) -> int:
+    return min(N_BUCKETS + urls.count() // _URLS_PER_BUCKET, MAX_BUCKETS)
+
+
+@contextmanager
+def _sent(attempts: DataFrame, output_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Make the attempts, once. Gives each url's last answer, and the log of all runs' attempts."""
+    spark = attempts.sparkSession
+    digest = F.when(F.col("status_code") == HTTP_OK, F.sha2("content", 256))
+    attempts = attempts.withColumns({"crawl_id": F.lit(uuid.uuid4().hex), "digest": digest})
+    with storage.temporary_folder(spark, "answers") as answers:
+        attempts.write.parquet(answers)
+        attempts = spark.read.schema(attempts.schema).parquet(answers)
+        # The log comes first, so that a stop leaves no stored url without its attempts.
+        log = stored.append(attempts.drop("content"), f"{output_dir}/crawl_attempts")
+        yield attempts.where("is_final"), log
+
+
 def _look_up(urls: DataFrame, table: BucketedTable) -> DataFrame:
     content = F.when(F.col("status_code") == HTTP_OK, F.col("content"))
     found = table.look_up(urls).withColumn("content", content)
@@ -138,16 +159,10 @@ def crawl_with_pacing(
     """
     output_dir = output_folder(spark, output_dir)
     urls = _pages_and_media(spark, input_dir)
-    n_buckets = n_buckets or min(N_BUCKETS + urls.count() // _URLS_PER_BUCKET, MAX_BUCKETS)
-    table = _crawl_table(spark, output_dir, n_buckets)
+    table = _crawl_table(spark, output_dir, n_buckets or _buckets_for(urls))
     attempts = pacing.fetch_paced(table.lacking(urls), headers, pace, policy, transport, clock)
-    attempts = attempts.withColumn("crawl_id", F.lit(uuid.uuid4().hex))
-    with storage.temporary_folder(spark, "answers") as answers:
-        attempts.write.parquet(answers)
-        attempts = spark.read.schema(attempts.schema).parquet(answers)
-        # The log comes first, so that a stop leaves no stored url without its attempts.
-        log = stored.append(attempts.drop("content"), f"{output_dir}/crawl_attempts")
-        table.append(attempts.where("is_final"))
+    with _sent(attempts, output_dir) as (answers, log):
+        table.append(answers)
     found = materialize(_look_up(urls, table), "crawled")
     failed = found.where(F.isnull("sha256")).select("url", "status_code", "error")
     stored.publish(failed, f"{output_dir}/failed_urls")
@@ -163,6 +178,55 @@ def crawl_with_pacing(
     )
 
 
+def _change() -> Column:
+    code, digest, known = F.col("status_code"), F.col("digest"), F.col("known_digest")
+    return (
+        F.when(known.isNull(), F.when(digest.isNull(), "failed").otherwise("new"))
+        .when((code == HTTPStatus.NOT_MODIFIED.value) | (digest == known), "unchanged")
+        .when(digest.isNotNull(), "changed")
+        .when(code.isin(HTTPStatus.NOT_FOUND.value, HTTPStatus.GONE.value), "gone")
+        .otherwise("stale")
+    )
+
+
+def refresh_crawl(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    only_failed: bool = False,
+    headers: Mapping[str, str] = CRAWL_HEADERS,
+    pace: pacing.Pace = pacing.Pace(),
+    policy: web.FetchPolicy = web.FetchPolicy(),
+    transport: web.Transport = web.http_transport,
+    clock: Callable[[], pacing.Clock] = pacing.SystemClock,
+) -> DataFrame:
+    """Bring the table of `crawl_with_pacing` up to date, and list each url's ``outcome``.
+
+    All urls are asked for again, or with ``only_failed`` those without content. Requests name the
+    stored copy's ETag, and no stored body is read. The list is published as ``crawl_changes``.
+
+    A url without content is ``new`` or has ``failed`` again. One with content has ``changed``, is
+    ``gone`` (404 or 410), or keeps its copy: it is ``unchanged``, or ``stale`` after any other
+    failure. ``sha256`` is that of the content that the table now has.
+    """
+    output_dir = output_folder(spark, output_dir)
+    urls = _pages_and_media(spark, input_dir)
+    table = _crawl_table(spark, output_dir, _buckets_for(urls))
+    copies = table.current("etag", "digest").where(F.isnotnull("digest"))
+    requests = urls.join(copies.toDF("url", "known_etag", "known_digest"), "url", "left")
+    if only_failed:
+        requests = requests.where(F.isnull("known_digest"))
+    requests, keeps_copy = materialize(requests, "requests"), _change().isin("unchanged", "stale")
+    attempts = pacing.fetch_paced(requests, headers, pace, policy, transport, clock)
+    with _sent(attempts, output_dir) as (answers, _):
+        table.replace(answers.where(~keeps_copy))
+        answered = requests.join(answers.select("url", "status_code", "digest"), "url", "left")
+        digest = F.when(keeps_copy, F.col("known_digest")).otherwise(F.col("digest"))
+        columns = "url", _change().alias("outcome"), "status_code", digest.alias("sha256")
+        return stored.publish(answered.select(*columns), f"{output_dir}/crawl_changes")
+
+
 def keep_ok_responses(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the logged responses that can be used: status exactly 200, with content."""
     usable = crawl.keep_ok(read_table(spark, input_dir, "http_responses"))

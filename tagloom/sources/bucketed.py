@@ -2,6 +2,8 @@
 
 Its Parquet files are bucketed and sorted by the key, as Spark does for its own tables. A lookup
 sends the wanted keys to the buckets, and each task passes on just the rows that were asked for.
+A row is replaced by adding one with a higher ``revision``, which lands in the same bucket. So the
+task of a bucket can also tell by itself which rows are current.
 
 The folder ``buckets=N`` describes the table, so it needs no metastore. Spark takes bucketing only
 from its catalog, so the table has a name there while a read is planned or rows are written.
@@ -30,7 +32,7 @@ KEYS_PER_TASK = 1_000_000
 
 
 class BucketedTable:
-    """A table with one row per ``key``. ``n_buckets`` counts only when it is first made."""
+    """A table with one current row per ``key``. ``n_buckets`` counts only when it is first made."""
 
     def __init__(
         self, spark: SparkSession, location: str, schema: str, key: str, n_buckets: int = N_BUCKETS
@@ -45,7 +47,7 @@ class BucketedTable:
         name = f"tagloom_{uuid.uuid4().hex}"
         folder = self._folder.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
-            f"""CREATE TABLE {name} ({self._schema}) USING parquet
+            f"""CREATE TABLE {name} ({self._schema}, revision int) USING parquet
             CLUSTERED BY ({self._key}) SORTED BY ({self._key}) INTO {self._n_buckets} BUCKETS
             LOCATION '{folder}'"""
         )
@@ -56,26 +58,48 @@ class BucketedTable:
             self._spark.sql(f"DROP TABLE {name}")
 
     def read(self) -> DataFrame:
+        """All rows with their ``revision``, replaced ones too."""
         with self._in_catalog() as name:
-            return self._spark.table(name)
+            # Files of tables from before there were revisions lack the column.
+            return self._spark.table(name).fillna({"revision": 0})
 
     def lacking(self, rows: DataFrame) -> DataFrame:
         """The rows whose keys are not stored. Only the keys are read for this."""
         return rows.join(self.read().select(self._key), self._key, "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, revision: int = 0) -> None:
         """Add rows that the table is `lacking`, as one more file for each bucket."""
         with self._in_catalog() as name:
+            rows = rows.withColumn("revision", F.lit(revision))
             rows = rows.select(*self._spark.table(name).columns)
             rows.repartition(self._n_buckets, self._key).write.insertInto(name)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make rows, which have distinct keys, the current ones. No stored file changes."""
+        (newest,) = self.read().agg(F.max("revision")).first()
+        self.append(rows, (newest or 0) + 1)
+
+    def current(self, *columns: str) -> DataFrame:
+        """Each key with some small columns of its current row. No other column is read."""
+        newest = F.max_by(F.struct(*columns), "revision").alias("newest")
+        return self.read().groupBy(self._key).agg(newest).select(self._key, "newest.*")
+
+    def _newest_of(self, rows: DataFrame, wanted_rows: DataFrame, strategy: str) -> DataFrame:
+        key = F.col(self._key)
+        newest = wanted_rows.groupBy(key.alias("_key")).agg(F.max("revision").alias("_newest"))
+        # As an equality, the revision would become a join key, by which the rows are not bucketed.
+        is_newest = (key == F.col("_key")) & (F.col("revision") >= F.col("_newest"))
+        return rows.join(newest.hint(strategy), is_newest, "left_semi").drop("revision")
+
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The stored row of each distinct key among the wanted ones, however many those are."""
-        keys = wanted.select(self._key).dropna().distinct()
+        """The current row of each distinct key among the wanted ones, however many those are."""
+        keys, rows = wanted.select(self._key).dropna().distinct(), self.read()
         if (few := collect_at_most(keys, MAX_NAMED_KEYS)) is not None:
-            return self.read().where(F.col(self._key).isin([key for (key,) in few]))
-        rows, n_shares = self.read(), math.ceil(keys.count() / self._n_buckets / KEYS_PER_TASK)
+            named = rows.where(F.col(self._key).isin([key for (key,) in few]))
+            return self._newest_of(named, named, "broadcast")
+        n_shares = math.ceil(keys.count() / self._n_buckets / KEYS_PER_TASK)
         shares = (keys.where(F.pmod(F.xxhash64(self._key), n_shares) == n) for n in range(n_shares))
         dealt = (own.repartition(self._n_buckets, self._key).hint("shuffle_hash") for own in shares)
-        found = (rows.join(own, self._key, "left_semi") for own in dealt)
+        revisions = (rows.join(own, self._key, "left_semi") for own in dealt)
+        found = (self._newest_of(rows, own, "shuffle_hash") for own in revisions)
         return functools.reduce(DataFrame.union, found)

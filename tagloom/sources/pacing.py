@@ -17,6 +17,7 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,7 +26,8 @@ from tagloom.sources import web
 from tagloom.tasks import Batches, map_batches
 
 _ATTEMPTS = """url string, attempt int, host string, seq bigint, sent_at double, status_code int,
-    is_final boolean, error string, content binary"""
+    is_final boolean, error string, content binary, etag string, known_digest string"""
+_KNOWN = ("known_etag", "known_digest")
 _ANSWERS_AT_ONCE = 16
 
 
@@ -91,9 +93,13 @@ class TokenBucket:
         self._halted_until = self._clock.now() + seconds
 
 
+def _by_name(headers: Mapping[str, str]) -> dict[str, str]:
+    return {name.lower(): value.strip() for name, value in headers.items()}
+
+
 def retry_after(headers: Mapping[str, str], now: float) -> float:
     """The seconds that an answer asks to wait, given as a number or as a date; 0 if it does not."""
-    named = {name.lower(): value.strip() for name, value in headers.items()}
+    named = _by_name(headers)
     value = named.get("retry-after", "")
     if value.isascii() and value.isdigit():
         return float(value)
@@ -110,20 +116,22 @@ class _Host:
         self._numbers, self._is_left_alone = itertools.count(1), False
         self.bucket = TokenBucket(pace, clock)
 
-    def visit(self, urls: list[str], ask: Callable[[str], web.Answer]) -> Iterator[tuple]:
+    def visit(self, requests: list[dict], ask: Callable[[dict], web.Answer]) -> Iterator[tuple]:
         """Send the next request whenever the next attempt is asked for."""
-        for url in urls:
+        for request in requests:
             for attempt in range(1, self._policy.max_attempts + 1):
                 if self._is_left_alone:
                     return
                 sent = self._name, next(self._numbers), self.bucket.take()
-                code, content, headers, error, was_sent = ask(url)
+                code, content, headers, error, was_sent = ask(request)
                 pause = retry_after(headers, self._clock.now())
                 self.bucket.halt(pause)
                 self._is_left_alone = pause > self._pace.max_halt_seconds
                 may_pass = was_sent if code is None else code == 429 or 500 <= code < 600
                 is_final = not may_pass or attempt == self._policy.max_attempts
-                yield url, attempt, *sent, code, is_final, error, content if is_final else None
+                answer = code, is_final, error, content if is_final else None
+                versions = _by_name(headers).get("etag"), request["known_digest"]
+                yield request["url"], attempt, *sent, *answer, *versions
                 if is_final:
                     break
 
@@ -152,6 +160,9 @@ def fetch_paced(
     It has the ``host``, its number ``seq`` there, ``sent_at``, ``status_code``, ``error``,
     and the ``content`` if the attempt ``is_final``. No answer, 429 and 5xx are tried again, with no
     wait but the host's. Every evaluation of the result fetches again, so store it first.
+
+    For a copy that the caller has, a url may come with a ``known_etag``, the ``etag`` of an earlier
+    attempt, so that the host can answer 304 without a body. Its ``known_digest`` is passed along.
     """
     schema, connect = to_arrow_schema(StructType.fromDDL(_ATTEMPTS)), policy.limit(transport)
 
@@ -159,18 +170,23 @@ def fetch_paced(
         host = name = None
         with connect() as get:
 
-            def ask(url: str) -> web.Answer:
-                return web.send_once(get, policy, url, dict(headers))
+            def ask(request: dict) -> web.Answer:
+                etag = request["known_etag"]
+                condition = {"If-None-Match": etag} if etag else {}
+                return web.send_once(get, policy, request["url"], dict(headers) | condition)
 
             for batch in batches:
                 visits = []
                 for own_name, rows in itertools.groupby(batch.to_pylist(), lambda row: row["host"]):
                     if own_name != name:
                         host, name = _Host(own_name, pace, policy, clock()), own_name
-                    visits.append((host.bucket, host.visit([row["url"] for row in rows], ask)))
+                    visits.append((host.bucket, host.visit(list(rows), ask)))
                 for some in itertools.batched(_in_turn(visits), _ANSWERS_AT_ONCE):
                     yield pa.record_batch(list(zip(*some)), schema=schema)
 
-    requests = urls.select("url").dropna().distinct().withColumn("host", host_of("url"))
+    unknown = {name: F.lit(None).cast("string") for name in _KNOWN if name not in urls.columns}
+    requests = urls.select("url", *(name for name in _KNOWN if name not in unknown))
+    requests = requests.where(F.isnotnull("url")).dropDuplicates(["url"])
+    requests = requests.withColumns({"host": host_of("url"), **unknown})
     by_host = requests.repartition(policy.n_tasks(urls.sparkSession), "host")
     return map_batches(by_host.sortWithinPartitions("host", "url"), crawl, _ATTEMPTS)

@@ -38,6 +38,8 @@ def scripted(answers: dict[str, list]):
             answer = answers.get(url, [(200, url.encode())])[: turns[url]][-1]
             if answer is None:
                 raise TimeoutError(url)
+            if answer[2:] == ({"ETag": headers.get("If-None-Match")},):
+                return 304, b""
             return answer
 
         yield get
@@ -91,6 +93,40 @@ def test_hosts_are_paced_and_a_rerun_fetches_only_what_is_new(spark, tables, out
     assert crawling.look_up_crawl(spark, tables.dir, crawl_dir=output_dir).count() == len(urls) + 1
 
 
+def test_a_refresh_stores_what_changed_and_keeps_good_copies(spark, tables, output_dir):
+    def web_of(answers: dict[str, tuple | None]) -> dict:
+        transport = scripted({url: [answer] for url, answer in answers.items()})
+        return {"transport": transport, "clock": simulated_clock()}
+
+    def digest(content: bytes | None) -> str | None:
+        return content and hashlib.sha256(content).hexdigest()
+
+    one, two = {"ETag": '"1"'}, {"ETag": '"2"'}
+    # The first and second answer, and then the outcome, its status code and the content kept.
+    cases = {
+        "tagged": ((200, b"a", one), (200, b"not sent", one), "unchanged", 304, b"a"),
+        "untagged": ((200, b"b"), (200, b"b"), "unchanged", 200, b"b"),
+        "edited": ((200, b"c", one), (200, b"C", two), "changed", 200, b"C"),
+        "removed": ((200, b"d"), (410, b"sorry"), "gone", 410, None),
+        "down": ((200, b"e"), (500, b"sorry"), "stale", 500, b"e"),
+        "silent": ((200, b"f"), None, "stale", None, b"f"),
+        "back": ((503, b"sorry", one), (200, b"g", one), "new", 200, b"g"),
+        "never": ((404, b""), (404, b""), "failed", 404, None),
+    }
+    tables.add("http_responses", "response_id url", *enumerate(cases), service="media")
+    first, second = (web_of({url: own[n] for url, own in cases.items()}) for n in (0, 1))
+    crawling.crawl_with_pacing(spark, tables.dir, output_dir, n_buckets=2, **first)
+    expected = sorted((url, *own[2:4], digest(own[4])) for url, own in cases.items())
+    assert rows_of(crawling.refresh_crawl(spark, tables.dir, output_dir, **second)) == expected
+    found = crawling.look_up_crawl(spark, tables.dir, crawl_dir=output_dir)
+    assert rows_of(found, "url", "sha256") == [(row[0], row[3]) for row in expected]
+    added = spark.read.parquet(f"{output_dir}/crawl_table").where("revision = 1")
+    assert rows_of(added, "url") == [("back",), ("edited",), ("never",), ("removed",)]
+
+    retried = crawling.refresh_crawl(spark, tables.dir, output_dir, only_failed=True, **web_of({}))
+    assert rows_of(retried, "url", "outcome") == [("never", "new"), ("removed", "new")]
+
+
 def test_rate_burst_attempts_halts_and_sizes_are_parameters(spark):
     answers = {"//a": [(500, b"")], "//b": [(200, b"large")]}
     answers["x://h/1"] = [(429, b"", {"Retry-After": "61"})]
@@ -136,14 +172,16 @@ def test_a_lookup_moves_no_body_at_any_size(spark, tmp_path, monkeypatch, max_na
     table = bucketed.BucketedTable(spark, *layout, n_buckets=5)
     for some in (pages.where("url < '3'"), pages):
         table.append(table.lacking(some))
-    wanted = spark.createDataFrame(zip(["1", "1", "44", "none", None]), "url string")
+    for content in (b"second", b"third"):
+        table.replace(pages.where("url = '7'").withColumn("content", F.lit(content)))
+    wanted = spark.createDataFrame(zip(["1", "1", "44", "7", "none", None]), "url string")
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     if max_named_keys:
         # Only then does a plan without a join tell how many buckets it opens.
         settings["spark.sql.sources.bucketing.autoBucketedScan.enabled"] = "false"
     with session_settings(spark, settings):
         found = bucketed.BucketedTable(spark, *layout).look_up(wanted)
-        assert rows_of(found) == [("1", b"-1"), ("44", b"-44")]
+        assert rows_of(found) == [("1", b"-1"), ("44", b"-44"), ("7", b"third")]
         steps = steps_with("content", found.select("url", F.sha2("content", 256)))
     assert "Scan" in steps and not [step for step in steps if "Sort" in step or "Exchange" in step]
     assert ("out of 5" if max_named_keys else "Bucketed: true") in plan_of(found)
