@@ -4,8 +4,8 @@ Spark's own file source skips empty files, hidden names and files that arrive wi
 lists and remembers all names in one process. Here tasks list the folder, and a join with a journal
 of the paths seen so far tells which are new. Names, sizes and times play no part in that.
 
-A file must appear whole, for example by being moved into the folder. Its path counts only once, so
-a file that is written again is not streamed again.
+A path counts only once, so a file that is written again is not streamed again. Files must thus
+appear whole, for example by being moved into the folder, or else be given time to settle.
 """
 
 import functools
@@ -45,13 +45,17 @@ def _register_source(spark: SparkSession) -> None:
 
 
 class WatchedFolder:
-    """A folder, and in ``state_dir`` the journal of its arrivals and the stream's checkpoint."""
+    """A folder, and in ``state_dir`` the journal of its arrivals and the stream's checkpoint.
 
-    def __init__(self, spark: SparkSession, folder: str, state_dir: str):
+    With ``settle_seconds``, a new file counts only once its size and time have stayed the same for
+    that long. One that is still being written is left for a later look.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, state_dir: str, settle_seconds: float = 0):
         if not storage.exists(spark, folder):
             raise FileNotFoundError(folder)
         self._spark, self._folder = spark, storage.qualified(spark, folder)
-        self._state = self.outside(state_dir)
+        self._state, self._settle_seconds = self.outside(state_dir), settle_seconds
         self._journal = f"{self._state}/journal"
         storage.make_folder(spark, self._journal)
 
@@ -72,12 +76,25 @@ class WatchedFolder:
     def _n_entries(self) -> int:
         return len(stored.numbered_folders(self._spark, self._journal, "entry"))
 
+    def _settled(self, paths: DataFrame, pending: str) -> DataFrame:
+        """The files that two looks find the same. No clock has to agree with the store's."""
+
+        def look(at: DataFrame) -> DataFrame:
+            return files.describe_files(at.selectExpr("path", "path AS location"), self._folder)
+
+        first, n_files = storage.write_and_measure(look(paths), f"{pending}/seen", F.count("*"))
+        if n_files:
+            time.sleep(self._settle_seconds)
+        return look(first).join(first, first.columns, "left_semi").select("path")
+
     def admit(self, files_per_batch: int = FILES_PER_BATCH) -> Iterator[int]:
         """Enter new files in the journal, about so many at a time; yields each entry number."""
         spark = self._spark
         found = files.list_files(spark, self._folder).select("path")
         with storage.temporary_folder(spark, "_pending", self._state) as pending:
             new = stored.not_yet_stored(found, self._journal, ["path"])
+            if self._settle_seconds:
+                new = self._settled(new, pending)
             new, n_new = storage.write_and_measure(new, f"{pending}/new", F.count("*"))
             if not n_new:
                 return

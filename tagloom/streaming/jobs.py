@@ -358,16 +358,18 @@ def stream_media_folder(
     state_dir: str | None = None,
     files_per_batch: int = folders.FILES_PER_BATCH,
     watch_seconds: float = 0.0,
+    settle_seconds: float = 0.0,
 ) -> DataFrame:
     """Classify each picture and transcribe each clip that arrives below a plain folder, once.
 
     Results are appended to ``arrived_media``, and unreadable or unclear files to its ``rejected_``
     table. The stream's state lies beside them, or in ``state_dir``. ``run_no`` is the run that
-    processed a file; after the first, only runs that find work are counted.
+    processed a file; after the first, only runs that find work are counted. If files are written in
+    place, give ``settle_seconds``: how long one must stay the same to count as complete.
     """
     output_dir = output_folder(spark, output_dir)
     state_dir = state_dir or f"{output_dir}/arrived_media_state"
-    folder = folders.WatchedFolder(spark, input_dir, state_dir)
+    folder = folders.WatchedFolder(spark, input_dir, state_dir, settle_seconds)
     models = MediaModels(spark, model_dir, project, connected)
     schema = """path string, run_no int, n_bytes bigint, kind string, status string, label string,
         probability double, text string"""

@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tagloom.streaming import folders
 from tagloom.streaming.folders import WatchedFolder
 from tests.support import rows_of
 
@@ -59,6 +61,24 @@ def test_a_file_that_arrives_during_the_watch_is_seen(spark, tmp_path):
     assert seen == [("first",), ("second",)]
 
 
+def test_a_file_that_is_still_written_waits_for_a_later_look(spark, tmp_path, monkeypatch):
+    def upload(seconds: float) -> None:
+        assert seconds == 30
+        put(inbox, {"growing": b"first and second half"})
+        (inbox / "reserved").write_bytes(b"1234")
+        (inbox / "draft").rename(inbox / "final")
+
+    def admitted(meanwhile) -> set[str]:
+        monkeypatch.setattr(folders, "time", SimpleNamespace(sleep=meanwhile))
+        list(WatchedFolder(spark, str(inbox), f"{tmp_path}/state", settle_seconds=30).admit())
+        return {row.path for row in spark.read.parquet(f"{tmp_path}/state/journal").collect()}
+
+    inbox = tmp_path / "inbox"
+    put(inbox, {"empty": b"", "growing": b"first", "reserved": bytes(4), "draft": b"1"})
+    assert admitted(upload) == {"empty"}
+    assert admitted(lambda seconds: None) == {"empty", "growing", "reserved", "final"}
+
+
 def test_the_folder_must_exist_and_not_hold_the_state(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         WatchedFolder(spark, f"{tmp_path}/inbox", f"{tmp_path}/state")
