@@ -1,7 +1,9 @@
 """A stored similarity index of unit vectors: hash tables by random hyperplanes (Charikar, 2002).
 
     planes    the hyperplanes, drawn once; they depend on no data, so nothing is ever refitted
-    load=N    each vector of a load once per table, sorted by its code there
+    load=N    each vector of a load once per table, sorted by its code there, and a mark for each
+              id that the load withdraws from earlier ones
+    merged=N  all loads up to N in one, without what was withdrawn
 
 A bucket is a prefix of the code, as long as the index's present size calls for. A probe visits its
 own bucket in each table, and then as many neighbouring ones as `hyperplanes` says that it needs for
@@ -23,7 +25,7 @@ from tagloom.functions.hyperplanes import CODE_BITS
 from tagloom.operators.neighbours import best_in_cells
 from tagloom.operators.ranking import number_rows, top_n
 from tagloom.sources import storage, stored
-from tagloom.sources.storage import materialize_and_measure
+from tagloom.sources.storage import materialize, materialize_and_measure
 from tagloom.tasks import Batches, map_batches, spread, tiles, to_matrix
 
 N_TABLES = 8
@@ -32,18 +34,26 @@ BUCKET_ROWS = 256
 # A probe's worst match may still be far worse than need be, so it widens its search by steps.
 _BITS_PER_ROUND = 3
 _VISITS_AT_ONCE = 8_192
+# The table of the marks.
+_WITHDRAWN = -1
 _ENTRIES = "table int, code bigint, id bigint, vector array<double>, copy_no bigint, load_no int"
 _MATCHES = "array<struct<rank int, match_id bigint, cosine double>>"
 _PROBES = f"id bigint, vector array<double>, matches {_MATCHES}, n_freed bigint, is_open boolean"
 
 
 def _entries(spark: SparkSession, index_dir: str, up_to: int | None = None) -> DataFrame:
-    folders = stored.load_folders(spark, index_dir, up_to).values()
-    return spark.read.schema(_ENTRIES).parquet(*folders)
+    """The entries that no later load has withdrawn."""
+    rows = spark.read.schema(_ENTRIES).parquet(*stored.segments(spark, index_dir, up_to).values())
+    is_mark = F.col("table") == _WITHDRAWN
+    marks = rows.where(is_mark).selectExpr("id AS marked_id", "load_no AS marked_in")
+    if marks.isEmpty():
+        return rows
+    is_withdrawn = (F.col("id") == F.col("marked_id")) & (F.col("load_no") < F.col("marked_in"))
+    return rows.where(~is_mark).join(materialize(marks, "marks"), is_withdrawn, "left_anti")
 
 
 def indexed_ids(spark: SparkSession, index_dir: str) -> DataFrame:
-    """The ``id`` and ``load_no`` of every indexed vector."""
+    """The ``id`` and ``load_no`` of every vector that can be found."""
     return _entries(spark, index_dir).where(F.col("table") == 0).select("id", "load_no")
 
 
@@ -60,6 +70,25 @@ def create(spark: SparkSession, index_dir: str, length: int, n_tables: int = N_T
         stored.commit_folder(spark.createDataFrame(tables).coalesce(1), index_dir, "planes")
 
 
+def _hashed(points: DataFrame, index_dir: str) -> DataFrame:
+    planes = _read_planes(points.sparkSession, index_dir)
+
+    def hash_all(batches: Batches) -> Batches:
+        for tile in (tile for batch in batches for tile in tiles(batch, planes[..., 0].size)):
+            codes = hyperplanes.codes_of(hyperplanes.sides_of(to_matrix(tile["vector"]), planes))
+            yield tile.append_column("codes", pa.array(list(codes)))
+
+    # Of equal vectors only the least ids can ever rank, so a search skips the later copies.
+    numbered = number_rows(points.select("id", "vector"), ["vector"], ["id"], "copy_no")
+    schema = "id bigint, vector array<double>, copy_no bigint, codes array<bigint>"
+    hashed = map_batches(numbered, hash_all, schema)
+    return hashed.select(F.posexplode("codes").alias("table", "code"), *numbered.columns)
+
+
+def _commit(entries: DataFrame, index_dir: str, folder: str) -> None:
+    stored.commit_folder(entries.sort("table", "code", "id"), index_dir, folder)
+
+
 def add_load(points: DataFrame, index_dir: str, load_no: int | None = None) -> int:
     """Index each unit ``vector`` whose ``id`` is new, and return the number of their load.
 
@@ -68,28 +97,44 @@ def add_load(points: DataFrame, index_dir: str, load_no: int | None = None) -> i
     """
     spark = points.sparkSession
     load_no, is_new = stored.number_load(spark, index_dir, load_no)
-    if not is_new:
-        return load_no
-    planes = _read_planes(spark, index_dir)
+    if is_new:
+        entries = _hashed(points.join(indexed_ids(spark, index_dir), "id", "left_anti"), index_dir)
+        _commit(entries.withColumn("load_no", F.lit(load_no)), index_dir, f"load={load_no}")
+    return load_no
 
-    def hash_all(batches: Batches) -> Batches:
-        for tile in (tile for batch in batches for tile in tiles(batch, planes[..., 0].size)):
-            codes = hyperplanes.codes_of(hyperplanes.sides_of(to_matrix(tile["vector"]), planes))
-            yield tile.append_column("codes", pa.array(list(codes)))
 
-    points = points.join(indexed_ids(spark, index_dir), "id", "left_anti")
-    # Of equal vectors only the least ids can ever rank, so a search skips the later copies.
-    numbered = number_rows(points.select("id", "vector"), ["vector"], ["id"], "copy_no")
-    schema = "id bigint, vector array<double>, copy_no bigint, codes array<bigint>"
-    entries = map_batches(numbered, hash_all, schema).select(
-        F.posexplode("codes").alias("table", "code"),
-        *numbered.columns,
-        F.lit(load_no).alias("load_no"),
+def update(points: DataFrame, index_dir: str, load_no: int | None = None) -> int:
+    """Like `add_load`, but the load also withdraws the ids that are gone or have another vector.
+
+    Vectors are compared by 64-bit digests. The remaining copies of a withdrawn one move to the new
+    load, since those that searches have skipped so far may now rank.
+    """
+    spark, digest = points.sparkSession, F.xxhash64("vector").alias("digest")
+    load_no, is_new = stored.number_load(spark, index_dir, load_no)
+    if not is_new:
+        return load_no
+    held = _entries(spark, index_dir).where(F.col("table") == 0)
+    held = materialize(held.select("id", digest), "held")
+    outdated = held.join(points.select("id", digest), ["id", "digest"], "left_anti")
+    outdated = materialize(outdated.select("digest").distinct(), "outdated")
+    kept, withdrawn = (held.join(outdated, "digest", how) for how in ("left_anti", "left_semi"))
+    entries = _hashed(points.join(kept, "id", "left_anti"), index_dir).unionByName(
+        withdrawn.select("id", F.lit(_WITHDRAWN).alias("table")), allowMissingColumns=True
     )
-    stored.commit_folder(entries.sort("table", "code", "id"), index_dir, f"load={load_no}")
+    _commit(entries.withColumn("load_no", F.lit(load_no)), index_dir, f"load={load_no}")
     return load_no
 
 
+def merge_loads(spark: SparkSession, index_dir: str) -> None:
+    """Merge all loads into one, which spares searches the join with the withdrawn ids.
+
+    Nothing is hashed again, and no answer changes.
+    """
+    segments = stored.segments(spark, index_dir)
+    if len(segments) > 1:
+        _commit(_entries(spark, index_dir), index_dir, f"merged={max(segments)}")
+
+
 def _plan_round(probes: DataFrame, planes: np.ndarray, k: int, recall: float) -> DataFrame:
     """Whether each probe ``is_open`` to a wider search than it had, and with ``n_freed`` bits."""
     n_tables, n_bits, _ = planes.shape

@@ -72,14 +72,6 @@ def _numbers() -> Column:
     return F.transform(places, lambda place: 64 * F.col("block") + place)
 
 
-def _segments(spark: SparkSession, index_dir: str, up_to: int | None = None) -> dict[int, str]:
-    """The fewest folders that hold the loads, each under the number of its last one."""
-    loads = stored.load_folders(spark, index_dir, up_to)
-    for n in sorted(loads.keys() & stored.numbered_folders(spark, index_dir, "merged"))[-1:]:
-        loads = {n: f"{index_dir}/merged={n}"} | {k: own for k, own in loads.items() if k > n}
-    return loads
-
-
 def _read_all(spark: SparkSession, folders: Iterable[str], table: str, schema: str) -> DataFrame:
     tables = (f"{folder}/{table}" for folder in folders)
     return spark.read.schema(schema).parquet(*tables, recursiveFileLookup=True)
@@ -158,7 +150,7 @@ def update(images: DataFrame, index_dir: str, load_no: int | None = None) -> int
     if is_new:
         version = ["image_id", "digest"]
         wanted = images.withColumn("digest", _digest())
-        held = _live_images(spark, _segments(spark, index_dir).values())
+        held = _live_images(spark, stored.segments(spark, index_dir).values())
         stale = held.join(wanted, version, "left_anti").select("load_no", "number", "image_id")
         with stored.committing(spark, index_dir, f"load={load_no}") as pending:
             stale.withColumn("removed_in", F.lit(load_no)).write.parquet(f"{pending}/removed")
@@ -168,7 +160,7 @@ def update(images: DataFrame, index_dir: str, load_no: int | None = None) -> int
 
 def merge_loads(spark: SparkSession, index_dir: str) -> None:
     """Merge all loads into one segment, from their postings alone. No answer changes by this."""
-    segments = _segments(spark, index_dir)
+    segments = stored.segments(spark, index_dir)
     if len(segments) < 2:
         return
     former = {"load_no": "former_load", "number": "former_number"}
@@ -281,7 +273,8 @@ def answer(queries: DataFrame, index_dir: str, up_to: int | None = None) -> Data
     """
     keyed = queries.withColumn("search", search.search_key("query"))
     searches, deepest = materialize_and_measure(_distinct_searches(keyed), "terms", F.max("depth"))
-    deepest, segments = max(deepest or 0, 0), _segments(queries.sparkSession, index_dir, up_to)
+    deepest = max(deepest or 0, 0)
+    segments = stored.segments(queries.sparkSession, index_dir, up_to)
     blocks = materialize(_without_removed(_intersections(searches, segments), segments), "blocks")
     counts = blocks.groupBy("search").agg(F.sum(F.bit_count("bits")).alias("n_hits"))
     best = _best_hits(_first_numbers(blocks, deepest), segments, deepest)

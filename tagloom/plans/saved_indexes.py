@@ -162,6 +162,31 @@ def index_pictures(
     return _load_sizes(vector_index.indexed_ids(spark, index_dir))
 
 
+def update_picture_index(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    index_dir: str,
+    since: datetime | None = None,
+    before: datetime | None = None,
+    load_no: int | None = None,
+) -> DataFrame:
+    """Make a similarity index hold just the pictures of some period, with their present features.
+
+    One load withdraws the deleted and expired pictures, and indexes the new and changed ones.
+    Lists how many pictures of each load can still be found.
+    """
+    vector_index.create(spark, index_dir, N_FEATURES)
+    vector_index.update(_picture_directions(spark, input_dir, since, before), index_dir, load_no)
+    return _load_sizes(vector_index.indexed_ids(spark, index_dir))
+
+
+def merge_picture_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merge the loads of the similarity index in the input folder, less what was withdrawn."""
+    vector_index.merge_loads(spark, input_dir)
+    return _load_sizes(vector_index.indexed_ids(spark, input_dir))
+
+
 def search_picture_index(
     spark: SparkSession,
     input_dir: str,
@@ -204,3 +229,24 @@ def match_saved_index(
         index_pictures(spark, input_dir, load_no=load_no, **load)
     columns = "file_id", "rank", "load_no", "match_id", "cosine"
     return functools.reduce(DataFrame.union, results).select(*columns)
+
+
+def match_expired_pictures(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    keep_since: datetime = _FEBRUARY,
+    second_load: datetime = HOLDOUT_START,
+    k: int = 10,
+) -> DataFrame:
+    """Let old pictures expire from ``current_pictures``, and find look-alikes to show instead.
+
+    The second load of that similarity index adds the later pictures and withdraws those from before
+    ``keep_since``. Each of these then gets about its ``k`` best matches among the remaining ones.
+    """
+    output_dir = output_folder(spark, output_dir)
+    index = {"index_dir": f"{output_dir}/current_pictures"}
+    index_pictures(spark, input_dir, before=second_load, load_no=1, **index)
+    update_picture_index(spark, input_dir, since=keep_since, load_no=2, **index)
+    return search_picture_index(spark, input_dir, output_dir, before=keep_since, k=k, **index)

@@ -64,6 +64,14 @@ def load_folders(spark: SparkSession, location: str, up_to: int | None = None) -
     return {n: f"{location}/load={n}" for n in numbers if up_to is None or n <= up_to}
 
 
+def segments(spark: SparkSession, location: str, up_to: int | None = None) -> dict[int, str]:
+    """`load_folders`, where a folder ``merged=N`` stands in for all loads up to N."""
+    loads = load_folders(spark, location, up_to)
+    for n in sorted(loads.keys() & numbered_folders(spark, location, "merged"))[-1:]:
+        loads = {n: f"{location}/merged={n}"} | {k: own for k, own in loads.items() if k > n}
+    return loads
+
+
 def number_load(spark: SparkSession, location: str, load_no: int | None) -> tuple[int, bool]:
     """The given number of a load, or else the next, and whether the index has yet to get it."""
     numbers = numbered_folders(spark, location, "load")
