@@ -23,6 +23,7 @@ PART_OF_ANOTHER = {
     "learn_from_urls",
     "look_up_crawl",
     "merge_photo_index",
+    "merge_picture_index",
     "save_models",
     "search_photo_index",
     "search_picture_index",
@@ -30,8 +31,10 @@ PART_OF_ANOTHER = {
     "tag_with_saved_chain",
     "train_connected_recogniser",
     "update_photo_index",
+    "update_picture_index",
 }
 FETCHING = {"download_training_images", "fetch_live_urls", "train_from_urls"}
+PACED = {"crawl_with_pacing", "refresh_crawl"}
 NAMES = [name for name in JOBS if name not in NEEDS_CALLERS_MODEL | PART_OF_ANOTHER]
 
 
@@ -41,7 +44,7 @@ def run_all(spark, run_ahead):
     current, write = threading.local(), DataFrameWriter.parquet
     offline = {"transport": unreachable_web(), "policy": web.FetchPolicy(max_attempts=1)}
     options = dict.fromkeys(FETCHING, offline)
-    options["crawl_with_pacing"] = offline | {"pace": pacing.Pace(per_second=1_000)}
+    options |= dict.fromkeys(PACED, offline | {"pace": pacing.Pace(per_second=1_000)})
 
     def record_and_write(writer, *arguments):
         vars(current).setdefault("plans", []).append(plan_of(writer._df))
