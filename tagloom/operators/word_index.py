@@ -15,18 +15,22 @@ a folder ``merged=N`` of the same layout, which stands in for all loads up to N.
 bits of removed images are masked out of every answer; a merge leaves them out for good.
 """
 
+import functools
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import words
 from tagloom.functions.urls import domains_of
 from tagloom.operators import search
-from tagloom.operators.ranking import number_rows, top_to_depth
+from tagloom.operators.ranking import MAX_RANK, first_n, number_rows, top_to_depth
+from tagloom.session import ship_package
 from tagloom.sources import storage, stored
 from tagloom.sources.storage import materialize, materialize_and_measure
-from tagloom.tasks import collect_at_most, spread
+from tagloom.tasks import as_lookup, collect_at_most
 
 IMAGES_PER_SHARD = 16_384
 IMAGES_PER_PART = 1_048_576
@@ -35,11 +39,17 @@ MAX_SHARDS = 4_096
 
 # Up to so many terms are named to the scan, which then skips the pages that have none of them.
 _MAX_NAMED_TERMS = 200
+# The blocks of a term that has more than so many are shared among tasks.
+_BLOCKS_PER_SHARE = 65_536
+# A task keeps so many terms' bitmaps over those blocks.
+_CACHED_BITMAPS = 64
 # No word has a colon.
 _SITE_MARK = "site:"
 _POSTINGS = "term string, load_no int, block bigint, bits bigint"
 _IMAGES = "load_no int, number bigint, popularity int, image_id bigint, url string, digest bigint"
 _REMOVED = "load_no int, number bigint, image_id bigint, removed_in int"
+_FOUND = """search string, depth bigint, n_shares bigint, load_no int, n_hits bigint,
+    numbers array<bigint>"""
 _BLOCK = ["load_no", "block"]
 
 
@@ -205,30 +215,109 @@ def _distinct_searches(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _intersections(searches: DataFrame, segments: dict[int, str]) -> DataFrame:
-    """The blocks in which each search has hits, with their ``bits``.
+def _anchored(searches: DataFrame, postings: DataFrame) -> DataFrame:
+    """The searches whose terms all occur, with the rarest as ``anchor`` and its ``n_shares``."""
+    n_shares = F.ceil(F.col("rarest.count") / _BLOCKS_PER_SHARE)
+    return (
+        searches.withColumn("term", F.explode("terms"))
+        .join(materialize(postings.groupBy("term").count(), "lengths"), "term", "left")
+        .groupBy(*searches.columns)
+        .agg(F.min(F.struct("count", "term")).alias("rarest"))
+        .where(F.isnotnull("rarest.count"))
+        .select(*searches.columns, F.col("rarest.term").alias("anchor"), n_shares.alias("n_shares"))
+    )
 
-    Only the blocks of a search's rarest term are tried, so a frequent term adds little work.
+
+def _anchor_blocks(searches: DataFrame, postings: DataFrame) -> DataFrame:
+    """The blocks of each ``anchor``, with the ``bitmaps`` of the terms that its images have.
+
+    One such row answers, for its block, all searches with that anchor. The terms that they ask
+    for are hashed into the 64 bits of ``asked``, which keeps most others out of the row.
     """
-    asked = searches.select("*", F.explode("terms").alias("term"))
-    postings = materialize(_read_postings(asked, segments), "postings")
-    rarest = (
-        asked.join(materialize(postings.groupBy("term").count(), "lengths"), "term", "left")
-        .groupBy(*searches.columns)
-        .agg(F.min(F.struct("count", "term"))["term"].alias("term"))
+
+    def beside(anchor: Column) -> Column:
+        def is_met(own: Column) -> Column:
+            is_asked = own.mark.bitwiseAND(anchor.asked) != 0
+            return is_asked & (own.bits.bitwiseAND(anchor.bits) != 0)
+
+        def cut(own: Column) -> Column:
+            return F.struct(own.term.alias("term"), own.bits.bitwiseAND(anchor.bits).alias("bits"))
+
+        return F.struct(
+            anchor.term.alias("anchor"),
+            (F.col("block") % anchor.n_shares).alias("share"),
+            F.transform(F.filter("postings", is_met), cut).alias("bitmaps"),
+        )
+
+    mark = F.expr("shiftleft(1L, int(xxhash64(term) & 63))")
+    anchors = (
+        searches.withColumn("term", F.explode("terms"))
+        .groupBy("anchor", "n_shares")
+        .agg(F.bit_or(mark).alias("asked"))
+        .withColumnRenamed("anchor", "term")
     )
+    if_anchor = F.when(F.isnotnull("asked"), F.struct("term", "bits", "n_shares", "asked"))
     return (
-        spread(materialize(rarest, "searches"))
-        .join(postings.drop("bits"), "term")
-        .withColumn("term", F.explode("terms"))
-        .join(postings, ["term", *_BLOCK])
-        .groupBy("search", "depth", F.size("terms").alias("n_terms"), *_BLOCK)
-        .agg(F.bit_and("bits").alias("bits"), F.count("*").alias("n_found"))
-        .where("n_found = n_terms AND bits != 0")
-        .drop("n_terms", "n_found")
+        postings.join(as_lookup(anchors), "term", "left")
+        .repartition(*_BLOCK)
+        .groupBy(*_BLOCK)
+        .agg(
+            F.collect_list(F.struct("term", "bits", mark.alias("mark"))).alias("postings"),
+            F.collect_list(if_anchor).alias("anchors"),
+        )
+        .select(*_BLOCK, F.inline(F.transform("anchors", beside)))
     )
 
 
+def _lowest_numbers(blocks: np.ndarray, bits: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` numbers that the bits of ascending blocks stand for."""
+    filled = np.flatnonzero(bits)[:n]
+    places = np.flatnonzero(np.unpackbits(bits[filled].view(np.uint8), bitorder="little"))[:n]
+    return 64 * blocks[filled[places // 64]] + places % 64
+
+
+def _intersect(searches: pa.Table, share: pa.Table) -> pa.Table:
+    """AND the bitmaps in one share of an anchor's blocks, for each search with that anchor."""
+    if not len(searches) or not len(share):
+        return pa.table({})
+    share = share.sort_by([(name, "ascending") for name in _BLOCK])
+    blocks, bitmaps = np.asarray(share["block"]), share["bitmaps"].combine_chunks()
+    loads, starts = np.unique(share["load_no"], return_index=True)
+    spans = list(map(slice, starts, [*starts[1:], None]))
+    terms, all_bits = bitmaps.flatten().flatten()
+    terms, all_bits = terms.dictionary_encode(), np.asarray(all_bits)
+    rows, codes = np.asarray(bitmaps.value_parent_indices()), np.asarray(terms.indices)
+    by_term = np.split(codes.argsort(), np.bincount(codes).cumsum())
+    entries = dict(zip(terms.dictionary.to_pylist(), by_term))
+
+    @functools.lru_cache(_CACHED_BITMAPS)
+    def bitmap(term: str) -> np.ndarray:
+        bits, own = np.zeros(len(blocks), "<u8"), entries.get(term, [])
+        bits[rows[own]] = all_bits[own]
+        return bits
+
+    counts, numbers = [], []
+    for asked, depth in zip(searches["terms"].to_pylist(), searches["depth"].to_pylist()):
+        common = functools.reduce(np.bitwise_and, map(bitmap, asked))
+        counts += [int(np.bitwise_count(common[span]).sum()) for span in spans]
+        numbers += [_lowest_numbers(blocks[span], common[span], max(depth, 0)) for span in spans]
+    repeated = searches.take(np.arange(len(searches)).repeat(len(loads)))
+    found = {"load_no": np.tile(loads, len(searches)), "n_hits": counts, "numbers": numbers}
+    return pa.table({name: repeated[name] for name in ("search", "depth", "n_shares")} | found)
+
+
+def _intersections(searches: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``n_hits`` and best ``numbers`` of each search, in each load and share of its anchor.
+
+    Searches and blocks meet inside tasks. Their pairs, which grow with both, never become rows.
+    """
+    ship_package(searches.sparkSession)
+    searches = materialize(_anchored(searches, postings), "searches")
+    asking = searches.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+    shares = _anchor_blocks(searches, postings).groupBy("anchor", "share")
+    return asking.groupBy("anchor", "share").cogroup(shares).applyInArrow(_intersect, _FOUND)
+
+
 def _without_removed(blocks: DataFrame, segments: dict[int, str]) -> DataFrame:
     """Clear the bits of removed images, so that they are not counted and take no hit's place."""
     if (removed := _removals(blocks.sparkSession, segments.values())) is None:
@@ -242,17 +331,14 @@ def _without_removed(blocks: DataFrame, segments: dict[int, str]) -> DataFrame:
     )
 
 
-def _first_numbers(blocks: DataFrame, deepest: int) -> DataFrame:
-    """The ``number`` of each hit in the blocks that hold a search's best hits of each load."""
+def _first_numbers(found: DataFrame, deepest: int) -> DataFrame:
+    """The ``number`` of each of a search's best hits in each load."""
     own = ["search", "load_no"]
-    n_bits = F.bit_count("bits")
-    n_before = F.sum(n_bits).over(Window.partitionBy(*own).orderBy("block")) - n_bits
-    return (
-        top_to_depth(blocks, own, ["block"], deepest)
-        .withColumn("n_before", n_before)
-        .where("n_before < depth")
-        .select(*own, "depth", F.explode(_numbers()).alias("number"))
+    whole, shared = (
+        found.where(some).select(*own, "depth", F.explode("numbers").alias("number"))
+        for some in ("n_shares = 1", "n_shares > 1")
     )
+    return whole.union(top_to_depth(shared, own, ["number"], deepest).drop("rank"))
 
 
 def _best_hits(numbers: DataFrame, segments: dict[int, str], deepest: int) -> DataFrame:
@@ -262,7 +348,8 @@ def _best_hits(numbers: DataFrame, segments: dict[int, str], deepest: int) -> Da
     images = numbers.sparkSession.read.schema(_IMAGES).parquet(*folders)
     hits = numbers.join(images, ["load_no", "number"])
     listed = F.sort_array(F.collect_list(F.struct("rank", "image_id", "url"))).alias("hits")
-    return top_to_depth(hits, ["search"], search.hit_order(), deepest).groupBy("search").agg(listed)
+    ranked = first_n(hits, ["search"], search.hit_order(), min(deepest, MAX_RANK))
+    return ranked.where("rank <= depth").groupBy("search").agg(listed)
 
 
 def answer(queries: DataFrame, index_dir: str, up_to: int | None = None) -> DataFrame:
@@ -275,12 +362,15 @@ def answer(queries: DataFrame, index_dir: str, up_to: int | None = None) -> Data
     searches, deepest = materialize_and_measure(_distinct_searches(keyed), "terms", F.max("depth"))
     deepest = max(deepest or 0, 0)
     segments = stored.segments(queries.sparkSession, index_dir, up_to)
-    blocks = materialize(_without_removed(_intersections(searches, segments), segments), "blocks")
-    counts = blocks.groupBy("search").agg(F.sum(F.bit_count("bits")).alias("n_hits"))
-    best = _best_hits(_first_numbers(blocks, deepest), segments, deepest)
+    postings = _read_postings(searches.select(F.explode("terms").alias("term")), segments)
+    postings = materialize(_without_removed(postings, segments), "postings")
+    found = materialize(_intersections(searches, postings), "found")
+    counts = found.groupBy("search").agg(F.sum("n_hits").alias("n_hits"))
+    best = _best_hits(_first_numbers(found, deepest), segments, deepest)
     answers = materialize(counts.join(best, "search", "left"), "answers")
     listed = F.filter("hits", lambda hit: hit.rank <= search.page_count() * search.PAGE_SIZE)
-    return keyed.join(answers, "search", "left").select(
+    # A merge leaves equal searches next to each other, where their long lists compress well.
+    return keyed.join(answers.hint("merge"), "search", "left").select(
         *queries.columns,
         F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
         F.coalesce(listed, F.array()).alias("hits"),

@@ -93,7 +93,9 @@ def search_photo_index(
     results = answers.selectExpr(
         "query_id", "n_hits", "hits.image_id AS image_ids", "hits.url AS urls"
     )
-    return stored.publish(results, f"{output_folder(spark, output_dir)}/search_results")
+    location = f"{output_folder(spark, output_dir)}/search_results"
+    # Snappy does not look back far enough to notice that equal searches repeat a list of urls.
+    return stored.publish(results, location, compression="zstd")
 
 
 def search_saved_index(

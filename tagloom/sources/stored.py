@@ -90,18 +90,18 @@ def committing(spark: SparkSession, location: str, folder: str) -> Iterator[str]
         storage.rename_folder(spark, pending, f"{location}/{folder}")
 
 
-def commit_folder(rows: DataFrame, location: str, folder: str) -> DataFrame:
+def commit_folder(rows: DataFrame, location: str, folder: str, **options: str) -> DataFrame:
     """Write rows under a hidden name, then rename, so the folder is seen whole or not at all."""
     spark = rows.sparkSession
     pending = f"{location}/_pending-{uuid.uuid4().hex}"
-    rows.write.parquet(pending)
+    rows.write.options(**options).parquet(pending)
     storage.rename_folder(spark, pending, f"{location}/{folder}")
     return spark.read.schema(rows.schema).parquet(f"{location}/{folder}")
 
 
-def publish(rows: DataFrame, location: str) -> DataFrame:
-    """Store rows as the table's next version and return them as stored."""
-    return commit_folder(rows, location, next_version(rows.sparkSession, location))
+def publish(rows: DataFrame, location: str, **options: str) -> DataFrame:
+    """Store rows as the table's next version, with any writer options; return them as stored."""
+    return commit_folder(rows, location, next_version(rows.sparkSession, location), **options)
 
 
 def publish_by_status(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

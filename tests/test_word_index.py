@@ -1,7 +1,11 @@
+import itertools
 import random
 import re
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tagloom.operators import word_index
@@ -16,6 +20,20 @@ def files_below(folder: str) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
 
 
+@contextmanager
+def recorded_scratch_sizes():
+    """Collects the number of rows of every scratch table that a search stores within the block."""
+    sizes = []
+
+    def store_and_count(rows, purpose):
+        table = storage.materialize(rows, purpose)
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in table.inputFiles()))
+        return table
+
+    with mock.patch.object(word_index, "materialize", store_and_count):
+        yield sizes
+
+
 @pytest.fixture
 def small_files(monkeypatch):
     monkeypatch.setattr(word_index, "IMAGES_PER_SHARD", 64)
@@ -107,6 +125,27 @@ def test_a_search_opens_only_what_it_needs(spark, tables, tmp_path, output_dir,
     assert len({file.parent for file in files_below(output_dir)}) == 8 + 5
 
 
+def dense_searches(tables: Tables) -> int:
+    """Add many searches that hit in every block, and return the number of photos."""
+    common = [f"w{n}" for n in range(9)]
+    titles = [" ".join(common), *[None] * 30]
+    photos = [(n, titles[n % 31], at(1 + n % 3)) for n in range(12_000)]
+    tables.add("image_index", "image_id title indexed_at", *photos, image_type="photo")
+    texts = [" ".join(some) for n in range(1, 10) for some in itertools.combinations(common, n)]
+    tables.add("search_queries", "query_id query", *enumerate(texts[:-3]), pages=0)
+    tables.add("search_queries", "query_id query", *enumerate(texts[-3:], -3), pages=2)
+    return len(photos)
+
+
+def test_no_row_is_stored_per_search_and_block(spark, tables, monkeypatch):
+    monkeypatch.setattr(word_index, "_BLOCKS_PER_SHARE", 50)
+    n_photos = dense_searches(tables)
+    with recorded_scratch_sizes() as sizes:
+        found = saved_indexes.search_saved_index(spark, tables.dir)
+    assert max(sizes) <= n_photos
+    assert_matches_sql(found, tables.dir, saved_indexes_sql.SEARCH_SAVED_INDEX)
+
+
 def test_searching_needs_an_index(spark, tables, output_dir):
     with pytest.raises(FileNotFoundError):
         saved_indexes.search_photo_index(spark, tables.dir, index_dir=output_dir)
