@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.text import words
 from tagloom.functions.vectors import let
+from tagloom.tasks import count_tasks
 
 DEVICE, OPERATION, ROOM = ENTITY_TYPES = ("Device", "Operation", "Room")
+# A task holds several votes for each word that it tags.
+CHARACTERS_PER_TASK = 1_500_000
 
 # The tagger looks at a word through these views, each a set of offsets from its position, and
 # trusts views that include the word itself more than those that only see its neighbours.
@@ -125,10 +128,13 @@ def tag_mentions(commands: DataFrame, tagger: DataFrame) -> DataFrame:
         & (F.lag("pos").over(in_order) == F.col("pos") - 1)
         & (F.lag("entity_type").over(in_order) == F.col("entity_type"))
     )
+    n_tasks = count_tasks(commands, F.length("text"), CHARACTERS_PER_TASK)
     return (
-        _words_in_context(commands)
+        _words_in_context(commands.repartition(n_tasks, "utterance_id"))
         .select("utterance_id", "pos", F.col("around")["0"].alias("token"), _views())
         .join(tagger, "view", "left")
+        # This shuffles only if the tagger was too large to broadcast.
+        .repartition(n_tasks, "utterance_id")
         .groupBy("utterance_id", "pos", "token", "entity_type", "continues")
         .agg(F.sum("vote").alias("votes"))
         .withColumn("choice", F.row_number().over(by_votes))

@@ -9,7 +9,8 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(min(cores, math.ceil(size / _MIN_TASK_BYTES)), *keys)
 
 
+def count_tasks(rows: DataFrame, work: Column, per_task: int) -> int:
+    """How many tasks it takes to fill the cores and give none much over ``per_task`` of some work.
+
+    This is for rows that expand many times over, as Spark sizes tasks by the bytes that they read.
+    """
+    (total,) = rows.agg(F.sum(work)).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil((total or 0) / (per_task * cores)))
+
+
 def drop_copies(log: DataFrame, key: str) -> DataFrame:
     """One row per key of a log that may deliver a row several times.
 

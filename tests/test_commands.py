@@ -1,7 +1,8 @@
 import pytest
 
+from tagloom.operators import entities
 from tagloom.plans import commands, commands_sql
-from tests.support import assert_matches_sql, at, load, rows_of
+from tests.support import assert_matches_sql, at, load, rows_of, session_settings
 
 ON, OFF = "HomeAutomation.TurnOn", "HomeAutomation.TurnOff"
 
@@ -120,6 +121,20 @@ def test_learned_tagger_takes_a_very_long_command_whole(spark, tables):
     assert rows_of(found.groupBy("mention").count()) == [("desk lamp", 30_000)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_more_text_is_tagged_by_more_tasks(spark, tables, monkeypatch, broadcast_limit):
+    # A made-up command.
+    text, device = "turn the fan on", [{"type": "Device", "token_start": 2, "token_end": 3}]
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    ids = range(10 * n_tasks)
+    tables.add("utterances", "utterance_id", *zip(ids), text=text, entities=device)
+    monkeypatch.setattr(entities, "CHARACTERS_PER_TASK", 10 * len(text))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = commands.train_entity_tagger(spark, tables.dir)
+        assert rows_of(found) == [(n, 2, 3, "Device", "fan") for n in ids]
+        assert found.rdd.getNumPartitions() == n_tasks
+
+
 def test_over_a_thousand_intents_train_and_score(spark, tables):
     rows = [(n, f"word{n % 40}", f"intent{n:04}") for n in range(1_001)]
     tables.add("utterances", "utterance_id text intent", *rows)
