@@ -46,7 +46,7 @@ def _shortlists(probes: np.ndarray, matches: np.ndarray, n: int) -> Iterator[tup
     last = min(n, n_groups) - 1
     # One product gives each distance less the probe's own squared length, which orders nothing.
     right = np.zeros((len(matches) + -len(matches) % n_groups, len(middle) + 1), np.float32)
-    right[: len(matches)] = np.column_stack([matches, squares])
+    right[: len(matches), :-1], right[: len(matches), -1] = matches, squares
     buffer = np.empty((min(512, max(1, _SCREENED_AT_ONCE // len(right))), len(right)), np.float32)
     for start in range(0, len(probes), len(buffer)):
         tile = probes[start : start + len(buffer)]

@@ -28,6 +28,8 @@ from tagloom.tasks import Batches, as_lookup, map_batches, parallelism, tiles, t
 # The most numbers that a task holds of either side.
 BLOCK_CAPACITY = 2_000_000
 
+# How many numbers a task decodes from a file in one go.
+_READ_AT_ONCE = 65_536
 # The most numbers that are broadcast as centres.
 _CENTRE_CAPACITY = 8_000_000
 _TRAINING_ROWS_PER_CELL = 100
@@ -91,25 +93,35 @@ def _possible_matches(candidates: DataFrame, k: int, skip_self: bool) -> DataFra
     return top_n(_points(candidates), ["vector"], ["id"], k + skip_self).drop("rank")
 
 
-def _stored_blocks(folder: str, share: slice, length: int, capacity: int) -> Iterator[pa.Table]:
-    """The vectors of one length in a share of a table's files, in blocks of about this capacity."""
+def _stored_slices(folder: str, share: slice, length: int) -> Iterator[pa.RecordBatch]:
+    """The vectors of one length in a share of a table's files, a few at a time."""
     system, path = storage.open_location(folder)
-    files = sorted(ds.dataset(path, filesystem=system).files)[share]
-    n_rows, held = capacity // length + 1, []
-    for file in files:
-        for batch in pq.ParquetFile(file, filesystem=system).iter_batches(n_rows):
-            held.append(batch.filter(pc.equal(batch["cell"], length)))
-            if sum(map(len, held)) >= n_rows:
-                yield pa.Table.from_batches(held)
-                held = []
-    if any(map(len, held)):
-        yield pa.Table.from_batches(held)
-
-
-def _running_best(probes: pa.Table, blocks: Iterator[pa.Table], k: int, skip_self: bool):
+    for file in sorted(ds.dataset(path, filesystem=system).files)[share]:
+        # Left to itself, Arrow reads a whole row group or file before it gives the first rows.
+        with pq.ParquetFile(file, filesystem=system, buffer_size=2**20, pre_buffer=False) as stored:
+            for batch in stored.iter_batches(_READ_AT_ONCE // length + 1, use_threads=False):
+                yield batch.filter(pc.equal(batch["cell"], length))
+
+
+def _stored_blocks(folder: str, share: slice, length: int, capacity: int) -> Iterator[tuple]:
+    """Those vectors as ids and matrices of about this capacity. Each block overwrites the last."""
+    n_rows, filled = capacity // length + 1, 0
+    ids, matrix = np.empty(n_rows, np.int64), np.empty((n_rows, length))
+    for rest in _stored_slices(folder, share, length):
+        while len(rest):
+            taken, rest = rest[: n_rows - filled], rest[n_rows - filled :]
+            places = slice(filled, filled + len(taken))
+            ids[places], matrix[places] = np.asarray(taken["id"]), to_matrix(taken["vector"])
+            filled = places.stop % n_rows
+            if not filled:
+                yield ids, matrix
+    if filled:
+        yield ids[:filled], matrix[:filled]
+
+
+def _running_best(probes: pa.Table, blocks: Iterator[tuple], k: int, skip_self: bool):
     asked, best = (np.asarray(probes["id"]), to_matrix(probes["vector"])), []
-    for block in blocks:
-        known = np.asarray(block["id"]), to_matrix(block["vector"])
+    for known in blocks:
         found = map(pa.table, best_matches(*asked, *known, k, skip_self))
         pairs = pa.concat_tables([*best, *found]).sort_by("probe_id")
         ids, *order = (np.asarray(pairs[name]) for name in ("probe_id", "tie_group", "match_id"))

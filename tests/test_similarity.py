@@ -1,4 +1,6 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tagloom.functions.distances import best_matches
@@ -49,6 +51,19 @@ def test_search_by_blocks_is_exact(spark, odd_vectors, small_blocks):
     assert_matches_sql(found, odd_vectors.dir, pictures_sql.SIMILAR_EMBEDDINGS)
 
 
+def test_a_task_never_holds_a_whole_file_of_candidates(tmp_path):
+    vectors = np.random.default_rng(0).random((50_000, 64))
+    columns = {"id": range(len(vectors)), "vector": list(vectors), "cell": [64] * len(vectors)}
+    pq.write_table(pa.table(columns), tmp_path / "candidates.parquet")
+    before, seen = pa.total_allocated_bytes(), []
+    for block in neighbours._stored_blocks(f"file:{tmp_path}", slice(None), 64, 200_000):
+        assert pa.total_allocated_bytes() - before < vectors.nbytes / 2
+        ids, matrix = block
+        assert np.array_equal(matrix, vectors[ids])
+        seen += ids.tolist()
+    assert seen == list(range(len(vectors)))
+
+
 def test_few_probes_meet_many_candidates(spark, small_dir, small_blocks):
     found = similarity.similar_images(spark, small_dir)
     assert_matches_sql(found, small_dir, pictures_sql.SIMILAR_IMAGES)
