@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import status
+from tagloom.functions.picture_headers import read_header
 from tagloom.functions.urls import url_parts
 from tagloom.sources import stored, web
-from tagloom.sources.pictures import map_pictures
+from tagloom.sources.pictures import decode
 
 
 def picture_headers() -> Column:
@@ -24,6 +25,10 @@ def picture_headers() -> Column:
     )
 
 
+def _is_whole_picture(status_code: int | None, content: bytes | None) -> bool:
+    return status_code == status.HTTP_OK and read_header(content) is not None
+
+
 def download_pictures(
     urls: DataFrame, location: str, policy: web.FetchPolicy, transport: web.Transport
 ) -> DataFrame:
@@ -34,20 +39,17 @@ def download_pictures(
     """
     run_id = uuid.uuid4().hex
     missing = stored.not_yet_stored(urls, f"{location}/status={status.OK}", ["url"])
-    answers = web.fetch(missing, picture_headers(), policy, transport)
-    answers = answers.withColumn("body", F.col("content"))
-    checked = map_pictures(answers, lambda _: (True,), "whole boolean")
+    answers = web.fetch(missing, picture_headers(), policy, transport, _is_whole_picture)
+    # The pixels only show that the file can be decoded, so they never leave the JVM.
+    pixels = F.when(F.col("is_accepted"), decode(urls.sparkSession, F.col("content")))
     outcome = (
         F.when(~F.col("status_code").eqNullSafe(status.HTTP_OK), status.BACKEND_ERROR)
-        .when(F.isnull("whole"), status.INVALID_INPUT)
+        .when(F.isnull(pixels), status.INVALID_INPUT)
         .otherwise(status.OK)
     )
-    attempts = checked.withColumns(
-        {
-            "status": outcome,
-            "content": F.when(outcome == status.OK, F.col("body")),
-            "run_id": F.lit(run_id),
-        }
+    attempts = answers.withColumn("status", outcome).withColumn(
+        "content", F.when(F.col("status") == status.OK, F.col("content"))
     )
-    table = stored.append(attempts.drop("body", "whole"), location, ["status"])
+    attempts = attempts.withColumn("run_id", F.lit(run_id)).drop("is_accepted")
+    table = stored.append(attempts, location, ["status"])
     return table.where((F.col("status") == status.OK) | (F.col("run_id") == run_id))

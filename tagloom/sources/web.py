@@ -22,6 +22,8 @@ Transport = Callable[[], AbstractContextManager[Get]]
 # post(operation, JSON body, timeout in seconds) answers and raises in the same way.
 Post = Callable[[str, str, float], Reply]
 Service = Callable[[], AbstractContextManager[Post]]
+# accept(status code, body) tells whether an answer is of use. Both are None if none came.
+Accept = Callable[[int | None, bytes | None], bool]
 
 MAX_BODY_BYTES = 128 * 1024 * 1024
 
@@ -107,16 +109,25 @@ def _with_retries(send: Get | Post, policy: FetchPolicy, *request) -> tuple:
 
 
 def _send_all(
-    requests: DataFrame, connect: Transport | Service, policy: FetchPolicy, convert: Callable
+    requests: DataFrame,
+    connect: Transport | Service,
+    policy: FetchPolicy,
+    convert: Callable,
+    accept: Accept | None = None,
 ) -> DataFrame:
     """Replace each ``target`` and ``payload`` by the answer. A task has one request in flight."""
 
+    def ask(send: Get | Post, target: str, payload) -> tuple:
+        answer = _with_retries(send, policy, target, convert(payload))
+        return (*answer, accept(*answer[:2])) if accept else answer
+
     @contextmanager
     def open_client():
         with connect() as send:
-            yield lambda target, payload: _with_retries(send, policy, target, convert(payload))
+            yield functools.partial(ask, send)
 
     outputs = "status_code int, content binary, n_attempts int, error string, fetched_at double"
+    outputs += ", is_accepted boolean" if accept else ""
     answers = map_rows_with(requests, ["target", "payload"], open_client, outputs, rows_at_once=8)
     return answers.withColumn("fetched_at", F.timestamp_seconds("fetched_at"))
 
@@ -132,11 +143,13 @@ def fetch(
     headers: Column,
     policy: FetchPolicy = FetchPolicy(),
     transport: Transport = http_transport,
+    accept: Accept | None = None,
 ) -> DataFrame:
     """Get each distinct non-null ``url`` with its own ``headers``, which the result keeps.
 
     Requests without an answer keep a row and an ``error``. Every evaluation of the result fetches
-    again, as does a retried task, so store it first.
+    again, as does a retried task, so store it first. With ``accept``, the column ``is_accepted``
+    has its verdict, so that a body need not go to Python a second time for that.
     """
     lane = F.xxhash64(url_parts("url").host, F.pmod(F.xxhash64("url"), policy.connections_per_host))
     requests = (
@@ -146,7 +159,7 @@ def fetch(
         .repartition(policy.n_tasks(urls.sparkSession), lane)
         .withColumns({"headers": headers, "target": F.col("url"), "payload": headers})
     )
-    return _send_all(requests, policy.limit(transport), policy, dict)
+    return _send_all(requests, policy.limit(transport), policy, dict, accept)
 
 
 def call(requests: DataFrame, service: Service, policy: FetchPolicy = FetchPolicy()) -> DataFrame:

@@ -4,11 +4,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tagloom.operators import stages
+from tagloom.operators import downloads, stages
 from tagloom.plans import url_training
 from tagloom.sources import stored, web
 from tests import media
-from tests.support import at, rows_of
+from tests.support import at, plan_of, recorded_writes, rows_of
 
 SHOP = "https://shop.example"
 UPLOAD = "upload_id project url tag_ids added_at"
@@ -55,6 +55,23 @@ def test_each_picture_lands_once_with_its_own_headers(spark, tables, shop, outpu
     assert stored.read_published(spark, f"{output_dir}/rejected_example_pictures").count() == 3
 
 
+def test_no_body_or_pixel_goes_back_to_python(spark, shop, output_dir, tmp_path):
+    # Files damaged for this test: one is cut off, and one is whole but cannot be decoded.
+    whole = (tmp_path / "site/red").read_bytes()
+    (tmp_path / "site/cut").write_bytes(whole[:-12])
+    (tmp_path / "site/garbled").write_bytes(whole.replace(b"IDATx", b"IDAT\xff"))
+    names = "cut", "garbled", "red"
+    urls = spark.createDataFrame([(f"{SHOP}/{name}",) for name in names], "url string")
+    with recorded_writes() as written:
+        landed = downloads.download_pictures(urls, output_dir, **shop)
+    assert [plan_of(rows).count("MapInArrow") for rows in written] == [1]
+    assert rows_of(landed, "url", "status", "content") == [
+        (f"{SHOP}/cut", "invalid_input", None),
+        (f"{SHOP}/garbled", "invalid_input", None),
+        (f"{SHOP}/red", "ok", whole),
+    ]
+
+
 def test_from_a_search_to_the_tags_of_a_new_url(spark, tables, shop, output_dir):
     found = (1, "red", f"{SHOP}/red"), (2, "red", f"{SHOP}/gone")
     tables.add("image_index", "image_id title url", *found, image_type="photo")
