@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import geometry, pixels, status
-from tagloom.sources.pictures import STRIP_PIXELS, decode_window, open_pictures
-from tagloom.tasks import map_rows, map_rows_with
+from tagloom.sources.pictures import STRIP_PIXELS, decode_window, open_pictures, stated_size
+from tagloom.tasks import count_tasks, map_rows, map_rows_with
 
 TILE_SIDE = 256
+PIXELS_PER_TASK = 32_000_000
 
 # A window travels as one value, which Spark limits to 2 GB.
 _MAX_WINDOW_PIXELS = 500_000_000
@@ -56,6 +57,15 @@ def largest_square() -> Column:
     return _numbers(turn=1, x=x, y=y, width=side, height=side)
 
 
+def spread_by_pixels(files: DataFrame, key: str) -> DataFrame:
+    """Deal files to tasks by a unique key, for work that holds all the pixels of a task."""
+    size = stated_size(files.sparkSession, F.col("content"))
+    sizes = files.select(F.inline(F.array(size)))
+    # A picture stays in one task, however large it claims to be.
+    n_pixels = F.least(F.expr("coalesce(bigint(width) * height, 0)"), F.lit(PIXELS_PER_TASK))
+    return files.repartition(count_tasks(sizes, n_pixels, PIXELS_PER_TASK), key)
+
+
 def _decoded_windows(files: DataFrame, view: Column, unit: int, n_pixels: int) -> DataFrame:
     """A row for each window of each view, or a single one for a file that is no picture.
 

@@ -111,7 +111,8 @@ def tile_images(
     Their pixels are published as ``image_tiles``, and what cannot be decoded is listed in
     ``rejected_image_tiles``. Tiles of one colour are marked, so that later steps can skip them.
     """
-    contents = picture_contents(spark, input_dir, "project")
+    # Each task sorts its tiles by status before it writes any.
+    contents = strips.spread_by_pixels(picture_contents(spark, input_dir, "project"), "file_id")
     tiles = strips.cut_tiles(contents, strips.upright(), side, strip_pixels)
     tiles = stored.publish_by_status(tiles, output_folder(spark, output_dir), "image_tiles")
     return tiles.select("file_id", "tile_row", "tile_column", "status", *_RESULT, "is_blank")

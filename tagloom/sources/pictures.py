@@ -69,6 +69,11 @@ def decode_window(spark: SparkSession, content: Column, window: Sequence[Column]
     return call_java(spark, "DecodePicture", BinaryType(), content, bounds)
 
 
+def stated_size(spark: SparkSession, content: Column) -> Column:
+    """The ``width`` and ``height`` in a file's header; null if it has none that can be decoded."""
+    return call_java(spark, "DecodePicture", StructType.fromDDL("width int, height int"), content)
+
+
 def open_pictures(files: DataFrame) -> DataFrame:
     """Add ``file_format``, ``orientation``, ``source_width`` and ``source_height``, undecoded.
 
@@ -79,8 +84,7 @@ def open_pictures(files: DataFrame) -> DataFrame:
         header = read_header(content) if size else None
         return header and (content, *header, size["width"], size["height"])
 
-    size_type = StructType.fromDDL("width int, height int")
-    size = call_java(files.sparkSession, "DecodePicture", size_type, F.col("content"))
+    size = stated_size(files.sparkSession, F.col("content"))
     outputs = """content binary, file_format string, orientation int, source_width int,
         source_height int"""
     return map_rows(files.withColumn("_size", size), ["content", "_size"], describe, outputs)

@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime
 from pathlib import Path
@@ -125,6 +126,21 @@ def recorded_writes():
         yield written
 
 
+@contextmanager
+def recorded_task_counts(spark: SparkSession):
+    """After the block, lists how many tasks each of its stages had."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    counts += [stage.numTasks for stage in stages if stage]
+
+
 def steps_with(column: str, rows: DataFrame) -> list[str]:
     """The names of the steps of a plan that pass a column on."""
     plan = rows._jdf.queryExecution().executedPlan()

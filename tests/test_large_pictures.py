@@ -12,7 +12,7 @@ from tagloom.plans import media_files
 from tagloom.sources import stored
 from tagloom.sources.pictures import Decoding
 from tests import media
-from tests.support import assert_same_rows, load, plan_of, rows_of
+from tests.support import assert_same_rows, load, plan_of, recorded_task_counts, rows_of
 
 EDITS = {
     "all pixels": (pixels.upright, {"side": 0}),
@@ -108,6 +108,17 @@ def test_every_orientation_gives_the_same_tiles(spark, tables, output_dir, strip
     assert rows_of(tiles.where("status != 'ok'"), *place) == [(9, None, None), (10, None, None)]
 
 
+def test_more_pixels_are_tiled_by_more_tasks(spark, tables, monkeypatch):
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    ids, content = range(2 * n_tasks), media.png(np.zeros((20, 30, 3), np.uint8))
+    tables.add("image_files", "file_id", *zip(ids), content=content)
+    monkeypatch.setattr(strips, "PIXELS_PER_TASK", 2 * 20 * 30)
+    with recorded_task_counts(spark) as counts:
+        tiles = media_files.tile_images(spark, tables.dir)
+    assert max(counts) == n_tasks
+    assert rows_of(tiles, "file_id", "width", "height") == [(n, 30, 20) for n in ids]
+
+
 def test_a_picture_too_large_to_hold_is_turned_and_capped(spark, tables):
     grey = np.broadcast_to(np.uint8(77), (9_100, 20_000))
     tables.add("image_files", "file_id path content", (1, "a", media.png(grey, media.exif(6))))
