@@ -8,7 +8,7 @@ from tagloom.operators import word_index
 from tagloom.plans import saved_indexes, saved_indexes_sql
 from tagloom.sources import storage
 from tests.support import assert_matches_sql, at, rows_of
-from tests.test_word_index import files_below
+from tests.test_word_index import dense_searches, files_below, recorded_scratch_sizes
 
 CATALOG = "image_id bigint, host string, url string, title string, popularity int"
 QUERIES = ["red", "boots red", "clogs", "site:a.example boots"]
@@ -110,3 +110,11 @@ def test_the_rolling_index_answers_alike_when_run_again(spark, tables, output_di
         found = saved_indexes.search_rolling_index(spark, tables.dir, output_dir)
         assert_matches_sql(found, tables.dir, saved_indexes_sql.SEARCH_ROLLING_INDEX)
     assert rows_of(found, "n_hits") == [(100,), (200,)]
+
+
+def test_withdrawn_photos_are_masked_once_for_all_searches(spark, tables):
+    n_photos = dense_searches(tables)
+    with recorded_scratch_sizes() as sizes:
+        found = saved_indexes.search_rolling_index(spark, tables.dir)
+    assert max(sizes) <= n_photos
+    assert_matches_sql(found, tables.dir, saved_indexes_sql.SEARCH_ROLLING_INDEX)
