@@ -27,8 +27,14 @@ def _with_pixels(
     rows: DataFrame, output_dir: str, policy: web.FetchPolicy, transport: web.Transport
 ) -> DataFrame:
     """Add the download's ``status`` and the ``cell_means`` of what landed."""
+    rows = materialize(rows, "urls")
     downloads = download_pictures(rows, f"{output_dir}/downloads", policy, transport)
-    pooled = with_cell_means(downloads.select("url", "status", "content"))
+    is_ok = F.col("status") == status.OK
+    # The table also has the pictures of earlier runs, which need not be decoded again.
+    landed = downloads.where(is_ok).join(rows, "url", "left_semi")
+    pooled = with_cell_means(landed.select("url", "status", "content"))
+    failed = downloads.where(~is_ok).select("url", "status")
+    pooled = pooled.unionByName(failed, allowMissingColumns=True)
     return materialize(rows.join(pooled, "url"), "pictures")
 
 

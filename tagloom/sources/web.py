@@ -1,6 +1,7 @@
 """Fetching URLs and calling services from inside tasks."""
 
 import functools
+import json
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -29,6 +30,7 @@ MAX_BODY_BYTES = 128 * 1024 * 1024
 
 # Answers that ask the client to come back later.
 _RETRY_CODES = frozenset({408, 429, 500, 502, 503, 504})
+_ANSWERS_AT_ONCE = 1_024
 
 
 @contextmanager
@@ -128,7 +130,7 @@ def _send_all(
 
     outputs = "status_code int, content binary, n_attempts int, error string, fetched_at double"
     outputs += ", is_accepted boolean" if accept else ""
-    answers = map_rows_with(requests, ["target", "payload"], open_client, outputs, rows_at_once=8)
+    answers = map_rows_with(requests, ["target", "payload"], open_client, outputs, _ANSWERS_AT_ONCE)
     return answers.withColumn("fetched_at", F.timestamp_seconds("fetched_at"))
 
 
@@ -157,9 +159,11 @@ def fetch(
         .dropna()
         .distinct()
         .repartition(policy.n_tasks(urls.sparkSession), lane)
-        .withColumns({"headers": headers, "target": F.col("url"), "payload": headers})
+        .withColumn("headers", headers)
+        # Python reads a JSON text much faster than an Arrow map.
+        .withColumns({"target": F.col("url"), "payload": F.to_json("headers")})
     )
-    return _send_all(requests, policy.limit(transport), policy, dict, accept)
+    return _send_all(requests, policy.limit(transport), policy, json.loads, accept)
 
 
 def call(requests: DataFrame, service: Service, policy: FetchPolicy = FetchPolicy()) -> DataFrame:

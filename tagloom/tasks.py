@@ -21,6 +21,7 @@ from tagloom.sources import storage
 _MIN_TASK_BYTES = 32 * 1024
 _TINY_BYTES = 4 * 1024 * 1024
 _FULL_TASK_BYTES = 128 * 1024 * 1024
+_RESULT_BYTES_AT_ONCE = 4 * 1024 * 1024
 
 Batches = Iterator[pa.RecordBatch]
 RowFunction = Callable[..., tuple | None]
@@ -137,6 +138,19 @@ def map_rows_with(
     return map_slices_with(rows, inputs, open_for_slices, outputs, rows_at_once)
 
 
+def _portions(results: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Consecutive results, in lists that end as soon as their binary values add up to a batch."""
+    held, n_bytes = [], 0
+    for result in results:
+        held.append(result)
+        n_bytes += sum(len(value) for value in result if isinstance(value, (bytes, bytearray)))
+        if n_bytes >= _RESULT_BYTES_AT_ONCE:
+            yield held
+            held, n_bytes = [], 0
+    if held:
+        yield held
+
+
 def map_slices_with(
     rows: DataFrame,
     inputs: Sequence[str],
@@ -146,7 +160,8 @@ def map_slices_with(
 ) -> DataFrame:
     """`map_rows_with` for a function that takes several rows and gives a result for each.
 
-    Results leave in slices of ``rows_at_once``, as one can be far larger than its input.
+    Results leave in slices of ``rows_at_once``, as one can be far larger than its input, and in
+    shorter ones where they hold large binary values.
     """
     kept = [field for field in rows.schema if field.name not in inputs]
     added = StructType.fromDDL(outputs).fields
@@ -160,10 +175,11 @@ def map_slices_with(
                 for start in range(0, batch.num_rows, rows_at_once):
                     part = batch.slice(start, rows_at_once)
                     arguments = list(zip(*(part[name].to_pylist() for name in inputs)))
-                    results = zip(*(result or nulls for result in function(arguments)))
-                    columns = [part[field.name] for field in kept]
-                    columns += [pa.array(values, kind) for values, kind in zip(results, types)]
-                    yield pa.record_batch(columns, names=names)
+                    for results in _portions(result or nulls for result in function(arguments)):
+                        own, part = part[: len(results)], part[len(results) :]
+                        columns = [own[field.name] for field in kept]
+                        columns += map(pa.array, zip(*results), types)
+                        yield pa.record_batch(columns, names=names)
 
     return map_batches(rows, apply, StructType(kept + added))
 

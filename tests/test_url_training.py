@@ -2,9 +2,11 @@ from contextlib import nullcontext
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tagloom.operators import downloads, stages
+from tagloom import tasks
+from tagloom.operators import downloads, pictures, stages
 from tagloom.plans import url_training
 from tagloom.sources import stored, web
 from tests import media
@@ -100,6 +102,39 @@ def test_from_a_search_to_the_tags_of_a_new_url(spark, tables, shop, output_dir)
     assert rows_of(versions, "iteration_id", "is_default") == [(7, False), (8, True)]
 
 
+def test_only_wanted_pictures_that_landed_are_pooled(spark, tables, shop, output_dir, monkeypatch):
+    def record_and_pool(files):
+        pooled.extend(rows_of(files, "url"))
+        return pictures.with_cell_means(files)
+
+    uploads = (1, f"{SHOP}/red", at(1)), (2, f"{SHOP}/blue", at(3)), (3, f"{SHOP}/gone", at(3))
+    tables.add("training_images", "upload_id url added_at", *uploads, project="p")
+    url_training.download_training_images(spark, tables.dir, output_dir, **shop)
+    pooled = []
+    monkeypatch.setattr(url_training, "with_cell_means", record_and_pool)
+    tagged = url_training.tag_later_uploads(spark, tables.dir, output_dir, **shop)
+    assert pooled == [(f"{SHOP}/blue",)]
+    assert rows_of(tagged, "status") == [("backend_error",), ("no_model",)]
+
+
+@pytest.mark.parametrize(("n_bytes", "lengths"), [(10, [20]), (2**20, [4] * 5)])
+def test_answers_are_batched_by_their_size(spark, monkeypatch, n_bytes, lengths):
+    def run_here(rows, function, schema):
+        batches.extend(function(rows.toArrow().combine_chunks().to_batches()))
+        return spark.createDataFrame([], schema)
+
+    def get(url, headers, timeout):
+        return 200, url.encode().ljust(n_bytes)
+
+    batches = []
+    monkeypatch.setattr(tasks, "map_batches", run_here)
+    urls = spark.range(20).selectExpr("string(id) AS url")
+    web.fetch(urls, web.header_map({}), transport=lambda: nullcontext(get))
+    assert list(map(len, batches)) == lengths
+    answers = rows_of(pa.Table.from_batches(batches), "url", "content")
+    assert all(content.strip() == url.encode() for url, content in answers)
+
+
 def test_the_storing_stage_passes_its_rows_on_unchanged(spark, tables, output_dir):
     rows = [("p", None, "a", 1), ("p", "u", "a", 2), ("p", "u", "a", 2)]
     hits = spark.createDataFrame(rows, "project string, url string, tag_name string, pos int")
