@@ -70,12 +70,18 @@ def sample_at_most(rows: DataFrame, key: str, n: int) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    *,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Number all rows of each group from 1, without gathering a group in one task.
 
     The rows are sorted into ranges. A row's number is its place within its range plus the size
-    of its group's earlier ranges. Keys must not be null.
+    of its group's earlier ranges. Keys must not be null. With ``few_groups`` those sizes, about
+    one for each group and each range, are broadcast, so that using the result shuffles no row.
     """
     ranged = materialize(
         rows.repartitionByRange(*keys, *order)
@@ -89,6 +95,6 @@ def number_rows(
         .agg(F.count("*").alias("_size"), F.max("_row").alias("_last"))
         .select(*keys, "_range", (so_far - F.col("_last")).alias("_shift"))
     )
-    return ranged.join(shifts, [*keys, "_range"]).select(
+    return ranged.join(F.broadcast(shifts) if few_groups else shifts, [*keys, "_range"]).select(
         *rows.columns, (F.col("_row") + F.col("_shift")).alias(name)
     )

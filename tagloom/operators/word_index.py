@@ -16,6 +16,7 @@ bits of removed images are masked out of every answer; a merge leaves them out f
 """
 
 import functools
+import itertools
 from collections.abc import Collection, Iterable
 
 import numpy as np
@@ -30,7 +31,7 @@ from tagloom.operators.ranking import MAX_RANK, first_n, number_rows, top_to_dep
 from tagloom.session import ship_package
 from tagloom.sources import storage, stored
 from tagloom.sources.storage import materialize, materialize_and_measure
-from tagloom.tasks import as_lookup, collect_at_most
+from tagloom.tasks import Batches, as_lookup, collect_at_most, count_tasks, map_batches
 
 IMAGES_PER_SHARD = 16_384
 IMAGES_PER_PART = 1_048_576
@@ -43,6 +44,13 @@ _MAX_NAMED_TERMS = 200
 _BLOCKS_PER_SHARE = 65_536
 # A task keeps so many terms' bitmaps over those blocks.
 _CACHED_BITMAPS = 64
+# A task packs the bits of so many Arrow batches at a time.
+_BATCHES_AT_ONCE = 32
+# A task writes about the postings of so many images, and of one term at most so many blocks.
+_IMAGES_PER_TASK = 131_072
+_BLOCKS_PER_STRETCH = 1_048_576
+# A task of a merge gives new places to about so many bits.
+_BITS_PER_TASK = 2_000_000
 # No word has a colon.
 _SITE_MARK = "site:"
 _POSTINGS = "term string, load_no int, block bigint, bits bigint"
@@ -70,16 +78,32 @@ def _digest() -> Column:
     return F.xxhash64(F.to_json(F.struct("popularity", "url", "host", "title")))
 
 
-def _bitmaps(numbered: DataFrame, *keys: str) -> DataFrame:
+def _single_bits(numbered: DataFrame, *keys: str) -> DataFrame:
     """Each ``number`` as one of the ``bits`` of its ``block``."""
-    blocks = numbered.groupBy(*keys, "load_no", F.shiftright("number", 6).alias("block"))
-    return blocks.agg(F.bit_or(F.expr("shiftleft(1L, int(number & 63))")).alias("bits"))
+    block, bits = "shiftright(number, 6) AS block", "shiftleft(1L, int(number & 63)) AS bits"
+    return numbered.selectExpr(*keys, "load_no", block, bits)
 
 
-def _numbers() -> Column:
-    """The numbers that the ``bits`` of a ``block`` stand for."""
-    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit("bits", place) == 1)
-    return F.transform(places, lambda place: 64 * F.col("block") + place)
+def _bitmaps(pieces: DataFrame, *keys: str) -> DataFrame:
+    """All ``bits`` of each ``block`` in one row."""
+    return pieces.groupBy(*keys, *_BLOCK).agg(F.bit_or("bits").alias("bits"))
+
+
+def _pack(batches: Batches) -> Batches:
+    """Unite the single bits of a term and block that lie near each other in a task."""
+    keys = ["term", *_BLOCK]
+    for some in itertools.batched(batches, _BATCHES_AT_ONCE):
+        blocks = pa.Table.from_batches(some).group_by(keys, use_threads=False)
+        # No bit comes twice, so their sum is their union.
+        packed = blocks.aggregate([("bits", "sum")]).rename_columns({"bits_sum": "bits"})
+        # Equal terms side by side compress well in the shuffle.
+        yield from packed.sort_by("term").to_batches()
+
+
+def _numbered(images: DataFrame, load_no: int) -> DataFrame:
+    """The images of one segment, each with its ``number`` in the order in which hits rank."""
+    images = images.withColumn("load_no", F.lit(load_no))
+    return number_rows(images, ["load_no"], search.hit_order(), "number", few_groups=True)
 
 
 def _read_all(spark: SparkSession, folders: Iterable[str], table: str, schema: str) -> DataFrame:
@@ -110,27 +134,34 @@ def indexed_images(spark: SparkSession, index_dir: str) -> DataFrame:
 
 
 def _write_segment(numbered: DataFrame, occurrences: DataFrame, folder: str) -> None:
-    """Store numbered images, and as postings the rows of ``term``, ``load_no`` and ``number``."""
-    n_shards = min(MAX_SHARDS, 1 << (numbered.count() // IMAGES_PER_SHARD).bit_length())
-    postings = (
-        _bitmaps(occurrences, "term")
-        .select("*", _shard(n_shards))
-        # This gives a shard one file, or several if a frequent term makes it large.
-        .hint("rebalance", "shard")
-        .sortWithinPartitions("shard", "term", "block")
+    """Store numbered images, and as postings the distinct ``term``, ``load_no`` and ``number``."""
+
+    def write(rows: DataFrame, key: str, table: str) -> None:
+        rows.write.option("compression", "zstd").partitionBy(key).parquet(f"{folder}/{table}")
+
+    n_images, cores = numbered.count(), numbered.sparkSession.sparkContext.defaultParallelism
+    n_shards = min(MAX_SHARDS, 1 << (n_images // IMAGES_PER_SHARD).bit_length())
+    n_tasks = max(cores, n_images // _IMAGES_PER_TASK)
+    pieces = (
+        # An aggregation would shuffle the bitmaps once more before they go to their shards.
+        map_batches(_single_bits(occurrences, "term"), _pack, _POSTINGS)
+        .select("*", _shard(n_shards), F.expr(f"block div {_BLOCKS_PER_STRETCH} AS stretch"))
+        .repartition(n_tasks, "shard", "stretch")
     )
+    postings = _bitmaps(pieces, "shard", "stretch", "term").drop("stretch")
+    postings = postings.sortWithinPartitions("shard", "term", "block")
     listed = numbered.select("load_no", "number", "popularity", "image_id", "url", "digest")
-    postings.write.partitionBy("shard").parquet(f"{folder}/postings/shards={n_shards}")
-    listed.select("*", _part()).write.partitionBy("part").parquet(f"{folder}/images")
+    write(postings, "shard", f"postings/shards={n_shards}")
+    write(listed.select("*", _part()), "part", "images")
 
 
 def _write_load(images: DataFrame, load_no: int, folder: str) -> None:
     new = images.select("popularity", "image_id", "url", "host", "title")
-    new = new.withColumns({"load_no": F.lit(load_no), "digest": _digest()})
-    numbered = number_rows(new, ["load_no"], search.hit_order(), "number")
+    numbered = _numbered(new, load_no).withColumn("digest", _digest())
     sites = F.transform(domains_of("host"), _site_term)
     terms = F.concat(*(F.coalesce(some, F.array()) for some in (words("title"), sites)))
-    _write_segment(numbered, numbered.withColumn("term", F.explode(terms)), folder)
+    occurrences = numbered.withColumn("term", F.explode(F.array_distinct(terms)))
+    _write_segment(numbered, occurrences, folder)
 
 
 def add_load(images: DataFrame, index_dir: str, load_no: int | None = None) -> int:
@@ -168,6 +199,33 @@ def update(images: DataFrame, index_dir: str, load_no: int | None = None) -> int
     return load_no
 
 
+def _renumbered(postings: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The ``term`` and new ``number`` of each bit whose image is among the numbered ones.
+
+    A bitmap meets the new numbers of its whole block, and is taken apart only after that shuffle.
+    Neighbours in rank stay close, so the same task packs most of their bits together again.
+    """
+    n_tasks = count_tasks(postings, F.bit_count("bits"), _BITS_PER_TASK)
+    moves = (
+        numbered.selectExpr(
+            "former_load AS load_no",
+            "shiftright(former_number, 6) AS block",
+            "struct(int(former_number & 63) AS place, number) AS move",
+        )
+        .repartition(n_tasks, *_BLOCK)
+        .groupBy(*_BLOCK)
+        .agg(F.collect_list("move").alias("moves"))
+    )
+    return (
+        postings.repartition(n_tasks, *_BLOCK)
+        # Both sides are far larger in memory than the sizes by which Spark would broadcast them.
+        .join(moves.hint("merge"), _BLOCK)
+        .select("term", "bits", F.inline("moves"))
+        .where(F.getbit("bits", "place") == 1)
+        .select("term", "number")
+    )
+
+
 def merge_loads(spark: SparkSession, index_dir: str) -> None:
     """Merge all loads into one segment, from their postings alone. No answer changes by this."""
     segments = stored.segments(spark, index_dir)
@@ -175,14 +233,9 @@ def merge_loads(spark: SparkSession, index_dir: str) -> None:
         return
     former = {"load_no": "former_load", "number": "former_number"}
     images = _live_images(spark, segments.values()).withColumnsRenamed(former)
-    images = images.withColumn("load_no", F.lit(max(segments)))
-    numbered = number_rows(images, ["load_no"], search.hit_order(), "number")
-    occurrences = (
-        _read_all(spark, segments.values(), "postings", _POSTINGS)
-        .withColumn("number", F.explode(_numbers()))
-        .withColumnsRenamed(former)
-        .join(numbered, list(former.values()))
-    )
+    numbered = _numbered(images, max(segments))
+    postings = _read_all(spark, segments.values(), "postings", _POSTINGS)
+    occurrences = _renumbered(postings, numbered).withColumn("load_no", F.lit(max(segments)))
     with stored.committing(spark, index_dir, f"merged={max(segments)}") as pending:
         _write_segment(numbered, occurrences, pending)
 
@@ -322,7 +375,7 @@ def _without_removed(blocks: DataFrame, segments: dict[int, str]) -> DataFrame:
     """Clear the bits of removed images, so that they are not counted and take no hit's place."""
     if (removed := _removals(blocks.sparkSession, segments.values())) is None:
         return blocks
-    masks = materialize(_bitmaps(removed).withColumnRenamed("bits", "mask"), "masks")
+    masks = materialize(_bitmaps(_single_bits(removed)).withColumnRenamed("bits", "mask"), "masks")
     return (
         blocks.join(masks, _BLOCK, "left")
         .withColumn("bits", F.expr("bits & ~coalesce(mask, 0)"))

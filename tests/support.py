@@ -153,6 +153,22 @@ def steps_with(column: str, rows: DataFrame) -> list[str]:
     return names
 
 
+def shuffle_sizes(rows: DataFrame) -> list[int]:
+    """Compute some rows, and list how many records each shuffle of their plan wrote."""
+    rows.collect()
+    pending, sizes = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        step = pending.pop()
+        pending += map(step.children().apply, range(step.children().size()))
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            sizes.append(step.metrics().apply("shuffleRecordsWritten").value())
+    return sizes
+
+
 def unreachable_web():
     """A transport that gets no answer."""
 

@@ -7,11 +7,19 @@ import pytest
 from tagloom.operators import word_index
 from tagloom.plans import saved_indexes, saved_indexes_sql
 from tagloom.sources import storage
-from tests.support import assert_matches_sql, at, rows_of
+from tests.support import (
+    assert_matches_sql,
+    at,
+    recorded_writes,
+    rows_of,
+    session_settings,
+    shuffle_sizes,
+)
 from tests.test_word_index import dense_searches, files_below, recorded_scratch_sizes
 
 CATALOG = "image_id bigint, host string, url string, title string, popularity int"
 QUERIES = ["red", "boots red", "clogs", "site:a.example boots"]
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def plain_answers(catalog: dict[int, tuple]) -> list[tuple]:
@@ -118,3 +126,31 @@ def test_withdrawn_photos_are_masked_once_for_all_searches(spark, tables):
         found = saved_indexes.search_rolling_index(spark, tables.dir)
     assert max(sizes) <= n_photos
     assert_matches_sql(found, tables.dir, saved_indexes_sql.SEARCH_ROLLING_INDEX)
+
+
+def test_numbered_photos_are_shuffled_only_once_and_as_bitmaps(spark, update, answers):
+    catalog = {n: ("a.example", f"u{n}", "red boots red", n % 7) for n in range(2_000)}
+    short_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+    with session_settings(spark, AS_IF_LARGE | short_batches):
+        with recorded_writes() as written:
+            update(catalog)
+        postings, images = (rows for rows in written if {"shard", "part"} & set(rows.columns))
+        sizes = shuffle_sizes(postings) + shuffle_sizes(images)
+    n_bitmaps = postings.count()
+    assert n_bitmaps == 4 * 32
+    assert n_bitmaps <= sum(sizes) < 2 * n_bitmaps
+    assert answers() == plain_answers(catalog)
+
+
+def test_a_merge_shuffles_no_row_per_word_and_photo(spark, output_dir, update, answers):
+    common = " ".join(f"w{n}" for n in range(10))
+    titles = [f"{common} red boots", f"{common} clogs", None]
+    photos = {n: ("a.example", f"u{n}", titles[n % 3], n % 101) for n in range(3_000)}
+    kept = {n: photo for n, photo in photos.items() if n % 10}
+    update({n: photo for n, photo in photos.items() if n % 2 == 0})
+    update(kept)
+    with session_settings(spark, AS_IF_LARGE):
+        with recorded_writes() as written:
+            word_index.merge_loads(spark, output_dir)
+        assert max(size for rows in written for size in shuffle_sizes(rows)) <= len(photos)
+    assert answers() == plain_answers(kept)
