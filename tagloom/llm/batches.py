@@ -1,6 +1,7 @@
 """Working on the texts of a task a few megabytes at a time, without a Python object per word."""
 
 import threading
+import uuid
 import weakref
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -28,6 +29,7 @@ NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 NOT_PUNCTUATION = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _found = weakref.WeakKeyDictionary()
 _setting = threading.Lock()
 
@@ -128,6 +130,31 @@ def store(rows: DataFrame, purpose: str, until: ExitStack | None = None) -> Data
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def store_in_buckets(
+    rows: DataFrame, purpose: str, key: str, n_buckets: int, until: ExitStack
+) -> DataFrame:
+    """`store` as a bucketed table, which can be grouped by its key without a shuffle.
+
+    The rows are not moved, so they should come with one bucket to a task.
+    """
+    spark, name = rows.sparkSession, f"tagloom_{uuid.uuid4().hex}"
+    location = until.enter_context(temporary_folder(spark, purpose))
+    with _freeing_shuffles(spark), ExitStack() as meanwhile:
+        # Spark takes bucketing only from its catalog. The table is external, so its files stay.
+        spark.sql(
+            f"""CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet
+            CLUSTERED BY ({key}) INTO {n_buckets} BUCKETS LOCATION {{location}}""",
+            location=location,
+        )
+        meanwhile.callback(spark.sql, f"DROP TABLE {name}")
+        if spark.conf.get(_OPEN_FILES) == "0":
+            # Unless it may open a second file, a task sorts its rows even if they share a bucket.
+            spark.conf.set(_OPEN_FILES, "2")
+            meanwhile.callback(spark.conf.set, _OPEN_FILES, "0")
+        rows.write.insertInto(name)
+        return spark.table(name)
+
+
 def wrap(docs: DataFrame) -> DataFrame:
     """``text``, and all other columns out of the way of any name in a struct ``others``."""
     others = F.struct("*").withField("text", F.lit(""))

@@ -17,6 +17,7 @@ from tagloom.llm import batches, runs
 from tagloom.llm.batches import TALLY_BYTES
 from tagloom.llm.routing import pack, unpack
 from tagloom.llm.suffix_tree import BOUNDARY, Blocks, SuffixTree, grow_tree
+from tagloom.sources.bucketed import MAX_BUCKETS
 from tagloom.tasks import parallelism
 
 MAX_CONTEXT = 4
@@ -29,6 +30,7 @@ _END = " "
 # The others are joined, with equal results.
 _COMMON_SHARE = 5e-7
 _WORDS_PER_TASK = 500_000
+_BLOCKS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,10 @@ def _fill(blocks: Blocks, docs: DataFrame, vocabulary: Vocabulary) -> None:
         n_parts = max(parallelism(docs.sparkSession), vocabulary.n_distinct // _WORDS_PER_TASK)
         rare = vocabulary.rare.repartition(n_parts, "token").hint("shuffle_hash")
         found = wanted.repartition(n_parts, "token").join(rare, "token").drop("token")
-        blocks.replace(runs.update_blocks(rows.drop("uncommon"), found, number_rare))
+        n_tasks = max(parallelism(docs.sparkSession), rows.count() // _BLOCKS_PER_TASK)
+        blocks.n_buckets = min(n_tasks, MAX_BUCKETS)
+        dealt = rows.drop("uncommon").repartition(blocks.n_buckets, "block")
+        blocks.replace(runs.update_blocks(dealt, found, number_rare))
     (n_tokens,) = blocks.rows.select(F.explode("n_tokens").alias("n")).agg(F.sum("n")).first()
     blocks.n_tokens = n_tokens or 0
 

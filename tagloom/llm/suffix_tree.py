@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.batches import store
+from tagloom.llm.batches import store, store_in_buckets
 from tagloom.llm.routing import Routes
 from tagloom.llm.runs import add_weights, count_longer, look_up_longer
 
@@ -23,14 +23,18 @@ DISCOUNT = 0.75
 
 
 class Blocks(ExitStack):
-    """The stored ``rows`` of some blocks of texts. Only their newest state is kept on disk."""
+    """The stored ``rows`` of some blocks of texts. Only their newest state is kept on disk.
+
+    They lie in ``n_buckets`` by their number, so an update shuffles only the news for them.
+    """
 
     rows: DataFrame
+    n_buckets: int
     n_tokens: int
 
     def replace(self, rows: DataFrame) -> None:
         with self.pop_all():
-            self.rows = store(rows, "blocks", self)
+            self.rows = store_in_buckets(rows, "blocks", "block", self.n_buckets, self)
 
 
 @dataclass(frozen=True)

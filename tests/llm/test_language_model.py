@@ -4,11 +4,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tagloom.llm import queries
+from tagloom.llm import queries, runs
 from tagloom.llm.language_model import fit_and_score, fit_language_model, score_texts
 from tagloom.llm.routing import Routes
 from tests.llm.support import ODD_ROWS, docs_of, in_fold, with_clashes, words_of
-from tests.support import assert_same_rows, load, rows_of
+from tests.support import assert_same_rows, load, rows_of, steps_with
 
 EDGE = " "
 
@@ -108,6 +108,28 @@ def test_relays_and_held_out_texts_change_no_score(spark, monkeypatch):
     assert_same_rows(rows_of(scores), [plain.report(*row) for row in rows])
 
 
+def test_the_tokens_of_the_texts_are_shuffled_only_once(spark, monkeypatch):
+    update, is_shuffled = runs.update_blocks, []
+
+    def update_and_look(*arguments):
+        updated = update(*arguments)
+        is_shuffled.append("Exchange" in steps_with("nodes", updated))
+        return updated
+
+    def session_state():
+        open_files = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+        return spark.catalog.listTables(), open_files
+
+    monkeypatch.setattr(runs, "update_blocks", update_and_look)
+    rows = [*TRAINING, *TRAINING[:9], (None, "of the"), (None, None), (1, None), (301, "")]
+    docs, before = docs_of(spark, rows).repartition(5), session_state()
+    _, scores = fit_and_score(docs, docs.doc_id < 300, max_context=2, min_count=2)
+    assert is_shuffled == [True, False, False, False]
+    assert session_state() == before
+    plain = PlainTree((text for n, text in rows if n in range(300)), 2, 2)
+    assert_same_rows(rows_of(scores), [plain.report(*row) for row in rows])
+
+
 def test_nobody_writes_to_more_than_512_receivers():
     for n_tokens in (0, 10**6, 10**8, 10**10, 10**13):
         routes = Routes.for_tokens(n_tokens)
