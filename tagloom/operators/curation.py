@@ -4,7 +4,7 @@ import functools
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.urls import replace_domain
@@ -42,10 +42,37 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] = ("url",)) -> DataF
     return rows.dropna(subset=list(columns))
 
 
+def _pages_within_cap(pages: DataFrame, cap: int) -> DataFrame:
+    """The pages that hold each tag's first hits, with the ``n_before`` hits of earlier turns.
+
+    A turn is one page, unless a query id is repeated. ``turn_sizes`` lists the sizes of a turn's
+    pages, and ``place`` numbers them from the fullest on.
+    """
+    # Every page has a hit, so a tag needs no more pages than hits. That keeps the windows small.
+    last_hits = pages.withColumn("rank", F.col("page_offset") + F.col("page_size"))
+    so_far = Window.partitionBy(*TAG).orderBy("page_offset", "query_id")
+    turn = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    placed = cap_per_tag(last_hits, cap).withColumns(
+        {
+            "n_before": F.sum("page_size").over(so_far) - F.sum("page_size").over(turn),
+            "turn_sizes": F.collect_list("page_size").over(turn),
+            "place": F.max("pos").over(turn) - F.col("pos") + 1,
+        }
+    )
+    return placed.where(F.col("n_before") < cap).drop("page_size", "rank", "pos")
+
+
 def labelled_hits(queries: DataFrame, catalog: DataFrame, cap: int = HITS_PER_TAG) -> DataFrame:
-    """Search, label and cap. Hits without a url use up their place and are then dropped."""
-    pages = search_pages(queries, catalog, max_pages=pages_for(cap))
-    return drop_incomplete(cap_per_tag(flatten_hits(pages), cap))
+    """Search, label and cap. Hits without a url use up their place and are then dropped.
+
+    The cap is worked out from the sizes of the pages, so no hit is shuffled for it.
+    """
+    choose = functools.partial(_pages_within_cap, cap=cap)
+    hits = flatten_hits(search_pages(queries, catalog, max_pages=pages_for(cap), choose=choose))
+    n_above = F.col("rank") - F.col("page_offset") - 1
+    n_ahead = F.aggregate("turn_sizes", "n_before", lambda n, size: n + F.least(size, n_above))
+    hits = hits.withColumn("pos", (n_ahead + F.col("place")).cast("int"))
+    return drop_incomplete(hits.where(F.col("pos") <= cap).drop("n_before", "turn_sizes", "place"))
 
 
 def keep_last_label(hits: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ A query is an optional leading ``site:DOMAIN`` and some words. It finds the imag
 whose title holds every word, most popular first. Queries that mean the same are answered once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tagloom.functions.text import words
 from tagloom.functions.urls import domains_of
 from tagloom.operators.ranking import MAX_RANK, deepest_cut_in_tasks, top_n
 from tagloom.sources.storage import materialize
-from tagloom.tasks import as_lookup, spread
+from tagloom.tasks import as_lookup, count_tasks, spread
 
 PAGE_SIZE = 10
 DEFAULT_PAGES = 100
@@ -20,6 +22,7 @@ PHOTO = "photo"
 _SITE_PREFIX = r"(?U)^\s*[Ss][Ii][Tt][Ee]:(\S+)"
 _ANY_SITE = ""
 _WORD_SAMPLE = 0.02
+_REQUESTS_PER_TASK = 200_000
 
 
 def query_site(query: Column | str) -> Column:
@@ -138,6 +141,16 @@ def _result_pages(
     )
 
 
+def _answered_requests(queries: DataFrame, pages: DataFrame, max_pages: int | None) -> DataFrame:
+    """The `page_requests` that have hits among some pages, and how many as ``page_size``."""
+    totals = pages.groupBy("search").agg(F.sum(F.size("hits.rank")).alias("n_found"))
+    n_tasks = count_tasks(queries, F.greatest(page_count(max_pages), F.lit(0)), _REQUESTS_PER_TASK)
+    found = queries.join(as_lookup(totals), "search").repartition(n_tasks)
+    size = F.least(F.col("n_found") - F.col("page_offset"), F.lit(PAGE_SIZE))
+    requests = page_requests(found, max_pages).withColumn("page_size", size)
+    return requests.where(F.col("page_size") > 0).drop("n_found")
+
+
 def count_hits(queries: DataFrame, catalog: DataFrame, image_type: str = PHOTO) -> DataFrame:
     """Add to each query the ``n_hits`` on all its pages, which takes no ranking."""
     keyed = queries.withColumn("search", search_key("query"))
@@ -156,20 +169,30 @@ def search_pages(
     image_type: str = PHOTO,
     max_pages: int | None = None,
     keep_empty: bool = False,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The queries' columns with ``page_offset`` and ``hits``, a list of rank, image id and url.
 
     ``max_pages`` stops each query early, for callers that use only its first hits. Pages past
     the last hit appear only with ``keep_empty``.
+
+    ``choose`` narrows the pages down before their hits are fetched. It gets the requests that have
+    hits, each with its ``page_size``, and returns the wanted ones. Columns that it adds are kept.
     """
     keyed = queries.withColumn("search", search_key("query"))
     pages = _result_pages(keyed, catalog, image_type, max_pages)
+    if choose is None:
+        requests = page_requests(keyed, max_pages)
+    else:
+        pages = materialize(pages, "pages")
+        requests = choose(_answered_requests(keyed, pages, max_pages))
+    added = requests.drop(*keyed.columns, "page_offset").columns
+    hits = F.coalesce("hits", F.array()).alias("hits")
     return (
-        page_requests(keyed, max_pages)
         # Spark does not reckon with a query's many pages, and would broadcast the requests.
-        .hint("merge")
+        requests.hint("merge")
         .join(pages, ["search", "page_offset"], "left" if keep_empty else "inner")
-        .select(*queries.columns, "page_offset", F.coalesce("hits", F.array()).alias("hits"))
+        .select(*queries.columns, "page_offset", *added, hits)
     )
 
 

@@ -1,11 +1,11 @@
 import pytest
 from pyspark.ml import PipelineModel
 
-from tagloom.operators import stages
+from tagloom.operators import curation, search, stages
 from tagloom.plans import searching, searching_sql
 from tagloom.plans.shared_sql import words
 from tagloom.sources.tables import read_table
-from tests.support import assert_matches_sql, plan_of, rows_of, run_sql
+from tests.support import assert_matches_sql, plan_of, rows_of, run_sql, steps_with
 
 QUERY = "query_id tag_name query pages"
 IMAGE = "image_id host title popularity url"
@@ -120,6 +120,35 @@ def test_hits_are_capped_before_null_urls_go(spark, shop):
     ]
 
 
+@pytest.mark.parametrize("cap", [0, 3, 47, 200])
+def test_capping_shuffles_no_hit_and_equals_a_cap_hit_by_hit(spark, crowded, cap):
+    hats = [(2000 + i, None, "hats", None, f"hat/{i}") for i in range(13)]
+    crowded.add("image_index", IMAGE, *hats, image_type="photo")
+    crowded.add(
+        "search_queries",
+        QUERY,
+        *[(0, "shared", "hats", 5)] * 3,
+        (4, "shared", None, 1),
+        (5, "shared", "unheard", 1),
+        (6, "shared", "hats", -1),
+        (None, None, "hats", None),
+        (7, None, "boots", 4),
+    )
+    queries = read_table(spark, crowded.dir, "search_queries")
+    catalog = read_table(spark, crowded.dir, "image_index")
+    every_hit = search.flatten_hits(search.search_pages(queries, catalog, max_pages=20))
+    expected = curation.drop_incomplete(curation.cap_per_tag(every_hit, cap))
+    hits = curation.labelled_hits(queries, catalog, cap)
+    assert "Exchange" not in steps_with("url", hits)
+    assert hits.dtypes == expected.dtypes and rows_of(hits) == rows_of(expected)
+
+
+def test_different_queries_with_one_id_take_turns_hit_by_hit(spark, shop):
+    shop.add("search_queries", QUERY, (9, "d", "site:shop.example red", 1), (9, "d", "red", 1))
+    hits = searching.labelled_search_urls(spark, shop.dir).where("tag_name = 'd'")
+    assert rows_of(hits, "pos", "image_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
+
+
 def test_every_occurrence_is_rewritten_unless_a_domain_is_missing(spark, shop):
     urls = [row[-1] for row in rows_of(searching.rewrite_urls(spark, shop.dir, cap=4))]
     assert urls == ["cdn/cdn/1", "", *["shop.example/shop.example/1"] * 2]
