merge_training_sources: drop scraped repeats in the merge itself

Symptom: Merging the sources of 0.05 GB of tables shuffled 299 MB.
Evidence: 822,447 scraped examples (20 MB) were shuffled to make them distinct, and at once shuffled again by the same key with the other sources.
Fix: The merge takes scraped examples with their repeats, which its own grouping removes; other callers still get distinct ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1323 -> 1215 s, shuffle 3.93 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.16 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 503 -> 472 MB; at 6 GB of input CPU 6089 -> 4070 s, shuffle 40.34 -> 35.40 GB, spill 2.55 -> 1.29 GB, read 8.03 -> 8.40 GB, longest task 77 -> 41 s, peak JVM execution memory of a task 1644 -> 2010 MB; with hot keys, at 1 GB of input CPU 1218 -> 900 s, shuffle 3.77 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.09 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -133,13 +133,19 @@ def tagged_links(listings: DataFrame, responses: DataFrame) -> DataFrame:
     return seeds.join(pages, "page_url").select(*listings.columns, F.explode("links").alias("url"))
 
 
-def listing_examples(listings: DataFrame, responses: DataFrame) -> DataFrame:
-    """The distinct examples, with ``n_hits``, that give each picture all tags of its pages."""
+def listing_examples(
+    listings: DataFrame, responses: DataFrame, *, distinct: bool = True
+) -> DataFrame:
+    """The distinct examples, with ``n_hits``, that give each picture all tags of its pages.
+
+    A caller that groups the examples anyway saves a shuffle by not asking for ``distinct`` ones.
+    """
     seeds = listings.select("project", "base_url", "path", "tag_names").distinct()
-    return (
+    examples = (
         tagged_links(seeds, responses)
         .withColumn("tag_name", F.explode("tag_names"))
         .where(F.isnotnull("tag_name"))
-        .groupBy(*EXAMPLE)
-        .agg(F.count("*").alias("n_hits"))
     )
+    if not distinct:
+        return examples.select(*EXAMPLE, F.lit(1).cast("long").alias("n_hits"))
+    return examples.groupBy(*EXAMPLE).agg(F.count("*").alias("n_hits"))

@@ -82,14 +82,18 @@ def listing_to_training_set(
     return _add_examples(scrape, tags.listed_tags(listings), input_dir, output_dir)
 
 
-def union_labelled(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Stack the stored, searched and scraped examples, each row marked with its source."""
+def union_labelled(spark: SparkSession, input_dir: str, *, distinct: bool = True) -> DataFrame:
+    """Stack the stored, searched and scraped examples, each row marked with its source.
+
+    Stored examples come once per upload. Without ``distinct``, scraped ones may repeat as well.
+    """
 
     def table(name: str) -> DataFrame:
         return read_table(spark, input_dir, name)
 
     hits = curation.labelled_hits(table("search_queries"), table("image_index"))
-    scraped = crawl.listing_examples(table("listing_paths"), table("http_responses"))
+    listings, responses = table("listing_paths"), table("http_responses")
+    scraped = crawl.listing_examples(listings, responses, distinct=distinct)
     return curation.union_labelled(
         {
             "stored": training_set.named_examples(table("training_images"), table("project_tags")),
@@ -107,7 +111,7 @@ def merge_training_sources(
     output_dir = output_folder(spark, output_dir)
     sources = ("stored", "search", "listing")
     merged = materialize(
-        union_labelled(spark, input_dir)
+        union_labelled(spark, input_dir, distinct=False)
         .groupBy(*EXAMPLE)
         .agg(*(F.bool_or(F.col("source") == source).alias(source) for source in sources)),
         "examples",

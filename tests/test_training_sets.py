@@ -1,11 +1,12 @@
 import logging
+import re
 
 import pytest
 
 from tagloom.operators import training_set
 from tagloom.plans import training_sets, training_sets_sql
 from tests.pages import card, page
-from tests.support import assert_matches_sql, at, rows_of
+from tests.support import assert_matches_sql, at, plan_of, recorded_writes, rows_of
 
 UPLOAD = "upload_id url tag_ids added_at"
 
@@ -88,6 +89,26 @@ def test_listings_use_only_the_newest_page_and_share_the_registry(spark, shop, o
     ]
 
 
+def test_merging_drops_scraped_repeats_without_a_shuffle_of_their_own(spark, shop, output_dir):
+    shop.add("image_index", "image_id title url", (4, "boots", "cdn.example/1"), image_type="photo")
+    again = [(5, "/fine", ["boots", None])] * 2
+    shop.add("listing_paths", "listing_id path tag_names", *again, project="p", base_url="s")
+    again = [(1, "cdn.example/1", ["t1", "gone"], at()), (2, None, ["t1"], at())]
+    shop.add("training_images", UPLOAD, *again, project="p")
+    with recorded_writes() as written:
+        report = training_sets.merge_training_sources(spark, shop.dir, output_dir)
+    assert rows_of(report) == [
+        ("p", "Boots ", 0, 0, 1, 1, 1),
+        ("p", "boots", 1, 1, 1, 0, 1),
+        ("p", "red", 0, 1, 0, 1, 1),
+        ("q", "boots", 0, 0, 1, 1, 1),
+    ]
+    assert len(stored_examples(spark, output_dir)) == 4
+    by_example = r"Exchange hashpartitioning\(project#\d+, url#\d+, tag_name#"
+    # One is for the searched examples, and one for all sources together.
+    assert len(re.findall(by_example, "".join(map(plan_of, written)))) == 2
+
+
 def test_upserting_tags_twice_changes_nothing(spark, shop, output_dir):
     first = training_sets.upsert_tags(spark, shop.dir, output_dir).toArrow()
     assert rows_of(first, "project", "tag_name", "is_new", "is_new_project") == [
